@@ -1,0 +1,44 @@
+"""Sum a model-sized array over all rows of a frame: the one step that every fit here repeats."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from shelfscout.matrices import to_vectors
+
+# No more partial sums than this reach the application.
+LANES = 32
+
+Statistic = Callable[[pa.RecordBatch], np.ndarray]
+
+
+def sum_batches(frame: DataFrame, statistic: Statistic, shape: tuple[int, ...], partitions: int | None = None) -> np.ndarray:
+    """The sum of ``statistic`` over the Arrow batches of ``frame``; zeros if it has none.
+
+    Each task adds up its own batches. Unless the frame is known to have few ``partitions``, a second
+    stage merges the tasks' sums.
+    """
+    sums = _sum_per_task(frame, statistic)
+    if partitions is None or partitions > LANES:
+        sums = _sum_per_task(sums.repartition("lane"), _add_rows)
+    table = sums.toArrow().sort_by("lane")
+    return _add_rows(table).reshape(shape) if len(table) else np.zeros(shape)
+
+
+def _sum_per_task(frame: DataFrame, statistic: Statistic) -> DataFrame:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(statistic(batch) for batch in batches if len(batch))
+        if isinstance(total, np.ndarray):
+            lane = TaskContext.get().partitionId() % LANES
+            yield pa.record_batch({"lane": [lane], "total": to_vectors(total.astype(np.float64).reshape(1, -1))})
+
+    return frame.mapInArrow(add_up, "lane bigint, total array<double>")
+
+
+def _add_rows(sums: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return sum(np.asarray(total.values) for total in sums["total"])

@@ -1,0 +1,65 @@
+"""Training pairs packed into numpy blocks, for fits that pass over them many times."""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from shelfscout.matrices import to_matrix, unit_rows
+from shelfscout.operators.totals import sum_batches
+from shelfscout.workspace import materialize
+
+Block = dict[str, np.ndarray]
+
+VECTOR_PAIR_COLUMNS = ["query_vector", "product_vector", "score", "weight"]
+
+
+class Blocks:
+    """A cached frame with one block per row. A pass over it repeats no join and converts no row."""
+
+    def __init__(self, packed: DataFrame):
+        self._packed = packed
+        self._partitions = packed.rdd.getNumPartitions()
+
+    def sum(self, statistic: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+        """The sum of ``statistic`` over all blocks."""
+
+        def over_batch(batch: pa.RecordBatch) -> np.ndarray:
+            return sum(statistic(pickle.loads(block.as_buffer())) for block in batch["block"])
+
+        return sum_batches(self._packed, over_batch, shape, self._partitions)
+
+
+@contextmanager
+def packed_blocks(pairs: DataFrame, pack: Callable[[pa.RecordBatch], Block]) -> Iterator[Blocks]:
+    """Pack each Arrow batch of ``pairs`` into a block. A lost executor's blocks are reread from a checkpoint."""
+
+    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch({"block": [pickle.dumps(pack(batch), pickle.HIGHEST_PROTOCOL)]})
+
+    packed = materialize(pairs.mapInArrow(pack_batches, "block binary")).persist()
+    try:
+        yield Blocks(packed)
+    finally:
+        packed.unpersist()
+
+
+def unit_pairs(batch: pa.RecordBatch, width: int) -> Block:
+    """A batch with the ``VECTOR_PAIR_COLUMNS`` as arrays, both vectors at unit length."""
+    return {
+        "queries": unit_rows(to_matrix(batch["query_vector"], width)),
+        "products": unit_rows(to_matrix(batch["product_vector"], width)),
+        "scores": np.asarray(batch["score"]),
+        "weights": np.asarray(batch["weight"], dtype=np.float64),
+    }
+
+
+def vector_pair_blocks(pairs: DataFrame, width: int):
+    """``packed_blocks`` of graded vector pairs."""
+    return packed_blocks(pairs.select(*VECTOR_PAIR_COLUMNS), lambda batch: unit_pairs(batch, width))
