@@ -1,4 +1,7 @@
-"""Expressions over vectors, which are arrays of floats or doubles. All arithmetic is in doubles."""
+"""Expressions over vectors, which are arrays of floats or doubles. All arithmetic is in doubles.
+
+Lambda variables start with an underscore, so that they hide none of the caller's columns.
+"""
 
 from __future__ import annotations
 
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 # Sums over wider vectors stay loops, because the generated class would grow too large.
 WIDEST_WRITTEN_OUT = 512
 
+_ADD_SQUARE = "(_sum, _x) -> _sum + double(_x) * _x"
+
 
 def is_finite(vector: str, width: int | None = None) -> Column:
     """True if the vector exists, has ``width`` elements (if given) and none is null, NaN or infinite."""
@@ -34,21 +39,19 @@ def is_searchable(vector: str, width: int) -> Column:
 
 def norm(vector: str) -> Column:
     """Euclidean length."""
-    return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + double(x) * x, total -> sqrt(total))")
+    return F.expr(f"aggregate({vector}, 0D, {_ADD_SQUARE}, _sum -> sqrt(_sum))")
 
 
 def normalize(vector: str) -> Column:
     """The vector at unit length; a zero vector stays as it is."""
-    return F.expr(
-        f"""aggregate({vector}, 0D, (total, x) -> total + double(x) * x,
-                      total -> transform({vector}, x -> x / if(total = 0, 1D, sqrt(total))))"""
-    )
+    scaled = f"transform({vector}, _x -> _x / if(_sum = 0, 1D, sqrt(_sum)))"
+    return F.expr(f"aggregate({vector}, 0D, {_ADD_SQUARE}, _sum -> {scaled})")
 
 
 def rescale(vector: str, factors: Iterable[float]) -> Column:
     """Each element times the factor of its position."""
     literals = ", ".join(f"{float(factor)!r}D" for factor in factors)
-    return F.expr(f"zip_with({vector}, array({literals}), (x, factor) -> x * factor)")
+    return F.expr(f"zip_with({vector}, array({literals}), (_x, _factor) -> _x * _factor)")
 
 
 def dot(left: str, right: str, usual_width: int | None = None) -> Column:
@@ -75,8 +78,8 @@ def _sum_over_elements(left: str, right: str, term: str, usual_width: int | None
 
     Spark interprets lambdas, but compiles a sum that is written out, which is several times faster.
     """
-    terms = f"zip_with({left}, {right}, (x, y) -> {term.format(x='x', y='y')})"
-    looped = f"aggregate({terms}, 0D, (total, term) -> total + term)"
+    terms = f"zip_with({left}, {right}, (_x, _y) -> {term.format(x='_x', y='_y')})"
+    looped = f"aggregate({terms}, 0D, (_sum, _term) -> _sum + _term)"
     if not usual_width or usual_width > WIDEST_WRITTEN_OUT:
         return F.expr(looped)
     written_out = _balanced_sum([term.format(x=f"{left}[{i}]", y=f"{right}[{i}]") for i in range(usual_width)])

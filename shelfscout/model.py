@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from shelfscout.operators.indexing import create_index
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.search import encode_searchable, shown_distance
-from shelfscout.sources.index import BASE, VectorIndex
+from shelfscout.sources.index import BASE, EmptyBuildError, VectorIndex
 from shelfscout.sources.registry import ModelVersion
 
 
@@ -27,11 +29,13 @@ class ProductSearch:
         """Save ``encoder`` in a new ``folder`` and index ``documents`` beside it.
 
         The index is made with the encoder as it was read back, so it is sure to match later queries.
+        Without documents no index is made: the model finds nothing, and cannot be registered.
         """
         spark = documents.sparkSession
         encoder.save(spark, f"{folder}/encoder")
         model = cls.load(spark, folder, variant)
-        create_index(model.index, documents, model.encoder)
+        with suppress(EmptyBuildError):
+            create_index(model.index, documents, model.encoder)
         return model
 
     @classmethod

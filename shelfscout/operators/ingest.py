@@ -68,7 +68,7 @@ class Delivery:
         refused = self._refused_ids.withColumn("refused", F.lit(True))
         lines = with_fields(self._lines.where(_HAS_CONTENT).join(refused, "file_id", "left"))
         faults = " ".join(f"WHEN file_name = '{kind.file_name}' THEN {fault(kind)}" for kind in self._kinds)
-        reason = f"CASE WHEN refused THEN 'bad_header' {faults} END AS reason"
+        reason = f"CASE WHEN refused THEN 'bad_header' WHEN line_no = 1 THEN NULL {faults} END AS reason"
         return lines.selectExpr("file_id", "line_no", "file_name", reason, "line_text").where("reason IS NOT NULL")
 
 

@@ -1,6 +1,6 @@
 """Whole programs that end in a registered search model.
 
-Their ``output_dir`` can be used again and again:
+Their output folder, the home of a search, can be used again and again:
 
     tables/             the ingested catalogue
     models/<run id>/    the encoder and the index of one version
@@ -16,60 +16,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import local_frame
-from shelfscout.encoders import Encoder, load_encoder
+from shelfscout.encoders import Encoder, SentenceModelEncoder, TokenVectorEncoder
 from shelfscout.functions.vectors import is_nonzero
 from shelfscout.model import ProductSearch
 from shelfscout.operators import catalog
 from shelfscout.operators.evaluation import agreement_by_encoder
 from shelfscout.operators.ingest import Delivery
 from shelfscout.plans import inputs
-from shelfscout.sources.delivery import read_delivery
 from shelfscout.sources.index import BASE, TUNED
 from shelfscout.sources.metrics_log import MetricsLog
 from shelfscout.sources.registry import ModelRegistry, ModelVersion
 from shelfscout.sources.segments import total_rows
 from shelfscout.sources.tables import load_table
+from shelfscout.tuning.sentence_head import fine_tune
 from shelfscout.tuning.token_vectors import tune_encoder
 from shelfscout.workspace import materialize, new_id, output_folder
 
+_TUNERS = {TokenVectorEncoder.kind: tune_encoder, SentenceModelEncoder.kind: fine_tune}
 
-def base_search_build(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    files_dir: str | None = None,
-    encoder_path: str | None = None,
-    judged_only: bool = False,
-) -> DataFrame:
-    """From delivered files to the base model in production: ingest, index, evaluate, log and register.
-
-    The files are those in ``files_dir``, or else the table ``feed_lines``. The encoder is the one saved
-    at ``encoder_path``, or else the base token vectors. ``judged_only`` leaves products without a
-    judgment out of the index. Returns one row with the counts and the logged figures.
-    """
-    home = output_folder(spark, output_dir)
-    lines = read_delivery(spark, files_dir) if files_dir else load_table(spark, data_dir, "feed_lines")
-    Delivery(lines).store(f"{home}/tables")
-    products, queries, judgments = inputs.graded_tables(spark, f"{home}/tables")
-    documents = catalog.documents(products)
-    if judged_only:
-        documents = catalog.with_judged_rows(documents, queries, judgments).where("judged")
-    figures = _release(home, BASE, _encoder(spark, data_dir, encoder_path), documents, [products, queries, judgments])
-    return figures.select("variant", "documents", "pairs", "cos_sim", "corr_coef")
 
+def base_search_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From the delivered files in ``feed_lines`` to the base model in production, under the base token vectors."""
+    lines, encoder = load_table(spark, data_dir, "feed_lines"), inputs.token_encoder(spark, data_dir)
+    return build_base_model(lines, encoder, output_folder(spark, output_dir))
 
-def tuned_search_build(spark: SparkSession, data_dir: str, output_dir: str | None = None, encoder_path: str | None = None) -> DataFrame:
-    """From stored tables to the tuned model in production: tune the encoder, index, evaluate, log and register.
 
-    Returns one row with the figures before and after. They are measured on the pairs that were
-    trained on, so they show that tuning took effect, not how it does on new queries.
-    """
-    tables, base = inputs.graded_tables(spark, data_dir), _encoder(spark, data_dir, encoder_path)
-    documents, home = catalog.documents(tables[0]), output_folder(spark, output_dir)
-    figures = _release(home, TUNED, tune_encoder(base, *tables), documents, tables, baseline=base)
-    measures = [F.max(name).alias(name) for name in ("cos_sim", "corr_coef", "loss")]
-    side_by_side = figures.groupBy("pairs", "documents").pivot("variant", [BASE, TUNED]).agg(*measures)
-    return side_by_side.select(F.lit(TUNED).alias("variant"), "*")
+def tuned_search_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """From the stored tables to the tuned model in production, starting from the base token vectors."""
+    return build_tuned_model(spark, data_dir, inputs.token_encoder(spark, data_dir), output_folder(spark, output_dir))
 
 
 def index_model_swap(
@@ -89,13 +63,43 @@ def index_model_swap(
     return reduce(DataFrame.unionByName, (_describe(spark, version, probe) for version in versions.versions()))
 
 
-def registry(spark: SparkSession, output_dir: str, model_name: str) -> ModelRegistry:
-    """The versions of the model 'base' or 'tuned' that were released into ``output_dir``."""
-    return ModelRegistry(spark, f"{output_dir}/registry", model_name)
+def build_base_model(lines: DataFrame, encoder: Encoder, home: str, judged_only: bool = False) -> DataFrame:
+    """Ingest a delivery's ``lines``, then index, evaluate, log and register.
 
+    ``judged_only`` leaves products without a judgment out of the index. Returns one row with the
+    numbers of documents and graded pairs, and the logged figures.
+    """
+    Delivery(lines).store(f"{home}/tables")
+    products, queries, judgments = tables = inputs.graded_tables(lines.sparkSession, f"{home}/tables")
+    documents = catalog.documents(products)
+    if judged_only:
+        documents = catalog.with_judged_rows(documents, queries, judgments).where("judged")
+    figures = _release(home, BASE, encoder, documents, tables)
+    return figures.select("variant", "documents", "pairs", "cos_sim", "corr_coef")
 
-def _encoder(spark: SparkSession, data_dir: str, encoder_path: str | None) -> Encoder:
-    return load_encoder(spark, encoder_path) if encoder_path else inputs.token_encoder(spark, data_dir)
+
+def build_tuned_model(spark: SparkSession, tables_dir: str, base: Encoder, home: str) -> DataFrame:
+    """Tune the ``base`` encoder on the stored tables, then index, evaluate, log and register.
+
+    Returns one row with the figures before and after. They are measured on the pairs that were
+    trained on, so they show that tuning took effect, not how it does on new queries.
+    """
+    if base.kind not in _TUNERS:
+        raise ValueError(f"A {base.kind} encoder has no weights to tune.")
+    tables = inputs.graded_tables(spark, tables_dir)
+    tuned = _TUNERS[base.kind](base, *tables)
+    figures = _release(home, TUNED, tuned, catalog.documents(tables[0]), tables, baseline=base)
+    measures = [
+        F.expr(f"max({name}) FILTER (WHERE variant = '{variant}') AS {variant}_{name}")
+        for variant in (BASE, TUNED)
+        for name in ("cos_sim", "corr_coef", "loss")
+    ]
+    return figures.groupBy("pairs", "documents").agg(*measures).select(F.lit(TUNED).alias("variant"), "*")
+
+
+def registry(spark: SparkSession, home: str, model_name: str) -> ModelRegistry:
+    """The versions of the model 'base' or 'tuned' that were released into ``home``."""
+    return ModelRegistry(spark, f"{home}/registry", model_name)
 
 
 def _release(

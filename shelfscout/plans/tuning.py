@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from functools import reduce
 
 import numpy as np
@@ -19,7 +20,7 @@ from shelfscout.operators.ordering import with_position
 from shelfscout.operators.pairs import scored_judgments, tallied_judgments, with_cosines, with_vectors
 from shelfscout.operators.scoring import Scoring
 from shelfscout.plans import inputs
-from shelfscout.sources.index import BASE, TUNED, VectorIndex
+from shelfscout.sources.index import BASE, TUNED, EmptyBuildError, VectorIndex
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.metrics_log import METRICS, MetricsLog
 from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, load_tables, store_table
@@ -60,7 +61,8 @@ def tuned_index_search(
     path = f"{output_folder(spark, output_dir)}/index"
 
     def build_and_search(variant: str, factors: np.ndarray) -> DataFrame:
-        VectorIndex(spark, path, variant).create(reweighted(products, factors))
+        with suppress(EmptyBuildError):
+            VectorIndex(spark, path, variant).create(reweighted(products, factors))
         indexed = VectorIndex(spark, path, variant).read().where(is_nonzero("embedding"))
         hits = nearest(reweighted(queries, factors).where(is_nonzero("embedding")), indexed, Scoring(width), k)
         return hits.select(F.lit(variant).alias("variant"), "*")

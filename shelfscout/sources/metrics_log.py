@@ -37,5 +37,10 @@ class MetricsLog:
         reader = self._spark.read.schema(SCHEMA).option("basePath", self._path)
         return reader.parquet(self._run_path(run_id) if run_id else self._path)
 
+    def by_run(self) -> DataFrame:
+        """One row per run, variant and split, with a column for each metric."""
+        runs = self.read().groupBy("run_id", "variant", "split", "logged_at", "pairs")
+        return runs.pivot("metric", METRICS).max("metric_value")
+
     def _run_path(self, run_id: str) -> str:
         return f"{self._path}/run_id={run_id}"

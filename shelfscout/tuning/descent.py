@@ -32,17 +32,23 @@ def cosine_loss(queries: np.ndarray, products: np.ndarray, block: Block) -> tupl
 
 
 def minimise(
-    blocks: Blocks, block_loss: BlockLoss, start: np.ndarray, steps: int, mobility: np.ndarray | float = 1.0
+    blocks: Blocks,
+    block_loss: BlockLoss,
+    start: np.ndarray,
+    most_steps: int,
+    target: float = 0.0,
+    mobility: np.ndarray | float = 1.0,
 ) -> np.ndarray:
     """Lower the loss by L-BFGS (Liu and Nocedal, 1989), with one pass over ``blocks`` per step.
 
     ``block_loss`` gives a block's summed loss and its gradient. ``mobility`` says how far each parameter
     should move for the same gradient. A step that does not help is undone and tried again shorter.
+    The descent ends early once the loss is down to the share ``target`` of what it was.
     """
     point, (loss, gradient) = start, _mean_loss(blocks, block_loss, start)
-    history, length = [], 1.0
-    for step in range(1, steps + 1):
-        if not gradient.any():
+    history, length, low_enough = [], 1.0, target * loss
+    for step in range(1, most_steps + 1):
+        if loss <= low_enough or not gradient.any():
             break
         move = length * _direction(loss, gradient, history, mobility)
         new_loss, new_gradient = _mean_loss(blocks, block_loss, point + move)

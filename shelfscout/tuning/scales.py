@@ -52,13 +52,15 @@ def fit_scales(pairs: DataFrame, width: int, rounds: int, progress: Ledger | Non
 def _improve(
     blocks: Blocks, factors: np.ndarray, equations: NormalEquations, damping: float
 ) -> tuple[np.ndarray, NormalEquations, float]:
-    """Try one step. If the loss does not fall, keep the factors and be more careful next time."""
+    """Try one step, and be bolder next time if the loss falls. If not, keep the factors and be more careful."""
     loss, step = equations.mean_squared_error(), equations.solve(damping * equations.mean_squared_feature)
     if loss - equations.mean_squared_error(step) <= SMALLEST_GAIN * loss:
         return factors, equations, damping
     tried = factors * np.exp(step.clip(-1, 1))
     measured = _linearised(blocks, tried)
-    return (tried, measured, damping) if measured.mean_squared_error() < loss else (factors, equations, damping * 10)
+    if measured.mean_squared_error() < loss:
+        return tried, measured, damping / 2
+    return factors, equations, damping * 10
 
 
 def _linearised(blocks: Blocks, factors: np.ndarray) -> NormalEquations:

@@ -18,9 +18,14 @@ from shelfscout.tuning.descent import cosine_loss, minimise
 
 
 def tune_encoder(
-    encoder: TokenVectorEncoder, products: DataFrame, queries: DataFrame, judgments: DataFrame, steps: int = 5
+    encoder: TokenVectorEncoder,
+    products: DataFrame,
+    queries: DataFrame,
+    judgments: DataFrame,
+    target: float = 0.5,
+    most_steps: int = 20,
 ) -> TokenVectorEncoder:
-    """The encoder after ``steps`` passes over all graded pairs.
+    """The encoder after passes over all graded pairs, until their loss is the share ``target`` of what it was.
 
     Its weights also tell which tokens were ``seen`` in a pair. The others keep their vectors.
     """
@@ -30,7 +35,7 @@ def tune_encoder(
     with packed_blocks(_tokenised_pairs(products, queries, judgments), lambda batch: _pack(batch, known)) as blocks:
         occurrences, stiffness = blocks.sum(lambda block: _token_usage(block, vectors), (2, len(known)))
         mobility = 1 / (stiffness + 0.1 * stiffness.mean() + 1e-30)
-        tuned = minimise(blocks, _block_loss, vectors, steps, mobility[:, None])
+        tuned = minimise(blocks, _block_loss, vectors, most_steps, target, mobility[:, None])
     columns = {"token": known, "seen": occurrences > 0, "vector": to_vectors(tuned.astype(np.float32))}
     weights = local_frame(products.sparkSession, "token string, seen boolean, vector array<float>", columns)
     return TokenVectorEncoder(weights, encoder.width)
