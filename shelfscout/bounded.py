@@ -12,16 +12,32 @@ from pyspark.sql.types import StructType
 
 BROADCAST_BYTES_SETTING = "spark.shelfscout.broadcastBytes"
 TASK_BYTES_SETTING = "spark.shelfscout.taskBytes"
+HOT_KEY_ROWS_SETTING = "spark.shelfscout.hotKeyRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most data that is sent to every executor. Anything larger is shuffled."""
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(64 << 20)))
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(128 << 20)))
 
 
 def task_bytes(spark: SparkSession) -> int:
     """The most vector data that one task is handed from each side of a search."""
-    return int(spark.conf.get(TASK_BYTES_SETTING, str(32 << 20)))
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(64 << 20)))
+
+
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows from which a join key is spread over several tasks."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "100000"))
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The optimizer's estimate of a frame's size, which costs no job."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcast_by_spark(frame: DataFrame) -> bool:
+    """Whether a join side passes Spark's own size check for a broadcast."""
+    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def fetch_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
@@ -32,11 +48,17 @@ def fetch_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
     return table.combine_chunks() if table.num_rows <= most_rows and table.nbytes <= budget else None
 
 
-def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int = 32) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
     """Mark a join side of at most ``rows`` rows for broadcast, if that fits the budget."""
     return F.broadcast(frame) if rows * row_bytes <= broadcast_bytes(frame.sparkSession) else frame
 
 
+def lookup_side(frame: DataFrame, row_bytes: int = 1024) -> DataFrame:
+    """A join side that is usually tiny: computed once and broadcast if it is, and left as it is if not."""
+    table = fetch_if_small(frame, row_bytes)
+    return frame if table is None else F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
+
+
 def local_frame(spark: SparkSession, schema: str, columns: Mapping[str, Sequence] | None = None) -> DataFrame:
     """A frame of model-sized values, given by column. Without ``columns`` it is empty."""
     fields = StructType.fromDDL(schema)

@@ -9,6 +9,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscout.functions.vectors import is_nonzero
+from shelfscout.operators.skew import salted_join
 from shelfscout.sources import files
 
 
@@ -22,6 +24,10 @@ class Encoder(ABC):
     def encode(self, frame: DataFrame, text: str, output: str = "embedding") -> DataFrame:
         """Add the column ``output`` with the vector of the column ``text``. A null text is an empty one."""
 
+    def encode_readable(self, frame: DataFrame, text: str) -> DataFrame:
+        """The rows whose text the encoder can read, with its ``embedding``. Only these can search or be found."""
+        return self.encode(frame, text).where(is_nonzero("embedding"))
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the encoder in a new folder. The description comes last and marks it as complete."""
         settings = self._save_weights(spark, path)
@@ -38,16 +44,16 @@ class Encoder(ABC):
 
 
 def read_description(spark: SparkSession, path: str) -> dict:
+    """The kind and the settings of the encoder that is saved at ``path``."""
     return files.read_json(spark, f"{path}/encoder.json")
 
 
 def once_per_text(frame: DataFrame, text: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Run costly work on the distinct texts only, and join its result back to every row.
 
-    ``compute`` takes (text_key, text) and returns text_key with the new columns. The results are
-    shuffled afresh by that key, which lets adaptive execution split the rows of a very common text.
+    ``compute`` takes (text_key, text) and returns text_key with the new columns.
     """
-    texts = frame.selectExpr(f"coalesce({text}, '') AS text").distinct()
-    results = compute(texts.select(F.sha2("text", 256).alias("text_key"), "text"))
-    keyed = frame.withColumn("text_key", F.expr(f"sha2(coalesce({text}, ''), 256)"))
-    return keyed.join(results, "text_key").drop("text_key")
+    filled = F.coalesce(text, F.lit(""))
+    texts = frame.select(filled.alias("text")).distinct().withColumn("text_key", F.sha2("text", 256))
+    keyed = frame.withColumn("text_key", F.sha2(filled, 256))
+    return salted_join(keyed, compute(texts), "text_key").drop("text_key")

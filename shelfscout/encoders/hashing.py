@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.encoders.base import Encoder
-from shelfscout.functions.text import tokens
-from shelfscout.matrices import owners, to_lists, to_vectors, unit_rows
+from shelfscout.encoders.tokenizing import Occurrences
+from shelfscout.matrices import element_rows, to_lists, to_vectors, unit_rows
 
 BUCKETS = 1024
 
@@ -36,43 +36,43 @@ class HashingEncoder(Encoder):
         buckets = self.width
 
         @F.arrow_udf("array<double>")
-        def hash_to_vector(token_lists: pa.Array) -> pa.Array:
-            return to_vectors(unit_rows(sparse_to_matrix(_bucket_sums(token_lists, buckets), buckets)))
+        def hash_to_vector(texts: pa.Array) -> pa.Array:
+            return to_vectors(unit_rows(sparse_to_matrix(_bucket_sums(texts, buckets), buckets)))
 
-        return frame.withColumn(output, hash_to_vector.asNondeterministic()(tokens(text)))
+        return frame.withColumn(output, hash_to_vector.asNondeterministic()(F.lower(text)))
 
     def bucket_sums(self, text: str) -> Column:
-        """The vector in sparse form and not yet scaled: a (bucket, weight) for each sum that is not 0."""
+        """The vector in sparse form and not yet scaled: the ``buckets`` whose sum is not 0, and those ``weights``."""
         buckets = self.width
 
-        @F.arrow_udf("array<struct<bucket: int, weight: bigint>>")
-        def hash_to_buckets(token_lists: pa.Array) -> pa.Array:
-            return _bucket_sums(token_lists, buckets)
+        @F.arrow_udf("buckets array<int>, weights array<bigint>")
+        def hash_to_buckets(texts: pa.Array) -> pa.Array:
+            return _bucket_sums(texts, buckets)
 
-        return hash_to_buckets.asNondeterministic()(tokens(text))
+        return hash_to_buckets.asNondeterministic()(F.lower(text))
 
     def _save_weights(self, spark: SparkSession, path: str) -> dict:
         return {"buckets": self.width}
 
 
-def sparse_to_matrix(sums: pa.Array | pa.ChunkedArray, buckets: int) -> np.ndarray:
+def sparse_to_matrix(sums: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """A column of ``bucket_sums`` as a dense matrix."""
-    entries = pc.list_flatten(sums)
-    matrix = np.zeros((len(sums), buckets))
-    matrix[owners(sums), np.asarray(pc.struct_field(entries, "bucket"))] = pc.struct_field(entries, "weight")
+    buckets, weights = pc.struct_field(sums, "buckets"), pc.struct_field(sums, "weights")
+    matrix = np.zeros((len(sums), width))
+    matrix[element_rows(buckets), np.asarray(pc.list_flatten(buckets))] = pc.list_flatten(weights)
     return matrix
 
 
-def _bucket_sums(token_lists: pa.Array, buckets: int) -> pa.Array:
+def _bucket_sums(lowered: pa.Array, buckets: int) -> pa.Array:
     """Each distinct token of a batch is hashed once."""
-    occurrences = pc.list_flatten(token_lists).dictionary_encode()
-    digests = [hashlib.md5(token.encode(), usedforsecurity=False).hexdigest() for token in occurrences.dictionary.to_pylist()]
+    found = Occurrences.in_texts(lowered)
+    digests = [hashlib.md5(token.encode(), usedforsecurity=False).hexdigest() for token in found.distinct.to_pylist()]
     bucket_of = np.array([int(digest[:8], 16) % buckets for digest in digests], dtype=np.int64)
     sign_of = np.array([1 if digest[8] < "8" else -1 for digest in digests])
-    numbers = np.asarray(occurrences.indices)
 
-    cells, cell_numbers = np.unique(owners(token_lists) * buckets + bucket_of[numbers], return_inverse=True)
-    weights = np.bincount(cell_numbers, sign_of[numbers]).astype(np.int64)
-    texts, filled = np.divmod(cells[weights != 0], buckets)
-    entries = pa.StructArray.from_arrays([filled.astype(np.int32), weights[weights != 0]], ["bucket", "weight"])
-    return to_lists(entries, np.bincount(texts, minlength=len(token_lists)))
+    cells, cell_numbers = np.unique(found.rows * buckets + bucket_of[found.numbers], return_inverse=True)
+    weights = np.bincount(cell_numbers, sign_of[found.numbers]).astype(np.int64)
+    rows, filled = np.divmod(cells[weights != 0], buckets)
+    lengths = np.bincount(rows, minlength=len(lowered))
+    lists = [to_lists(filled.astype(np.int32), lengths), to_lists(weights[weights != 0], lengths)]
+    return pa.StructArray.from_arrays(lists, ["buckets", "weights"])

@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.encoders.base import Encoder, once_per_text
-from shelfscout.matrices import to_vectors, unit_rows
+from shelfscout.matrices import portions, to_vectors, unit_rows
 from shelfscout.sources import files
 
 MODEL_FILES = ("model.onnx", "tokenizer.json")
 LARGEST_BROADCAST_MODEL = 1 << 30
 WINDOW_TOKENS = 128
-WINDOWS_PER_CALL = 64
+WINDOWS_PER_CALL = 32
 
 
 class SentenceModelEncoder(Encoder):
@@ -35,7 +35,7 @@ class SentenceModelEncoder(Encoder):
         self.folder = folder
         self.window = window
         self.head = head
-        self._context = spark.sparkContext
+        self._spark = spark
         paths = [f"{folder}/{name}" for name in MODEL_FILES]
         self._is_mounted = sum(files.size(spark, path) for path in paths) > LARGEST_BROADCAST_MODEL
         self._sources = paths if self._is_mounted else [files.read_bytes(spark, path) for path in paths]
@@ -46,8 +46,17 @@ class SentenceModelEncoder(Encoder):
         head = None if settings["head"] is None else np.array(settings["head"])
         return cls(spark, settings["mounted_folder"] or path, settings["window"], head)
 
+    def with_layer(self, layer: np.ndarray) -> SentenceModelEncoder:
+        """This model, followed by a further linear layer."""
+        head = layer if self.head is None else self.head @ layer
+        return SentenceModelEncoder(self._spark, self.folder, self.window, head)
+
     def encode(self, frame: DataFrame, text: str, output: str = "embedding") -> DataFrame:
-        return once_per_text(frame, text, lambda texts: texts.select("text_key", self._embed("text").alias(output)))
+        return once_per_text(frame, text, lambda texts: self.encode_distinct(texts, "text", output).drop("text"))
+
+    def encode_distinct(self, frame: DataFrame, text: str, output: str = "embedding") -> DataFrame:
+        """Like ``encode``, but without a shuffle, for texts that are known not to repeat."""
+        return frame.withColumn(output, self._embed(text))
 
     def _save_weights(self, spark: SparkSession, path: str) -> dict:
         if not self._is_mounted:
@@ -60,14 +69,14 @@ class SentenceModelEncoder(Encoder):
         }
 
     @cached_property
-    def _embed(self):
-        shared, window, head = self._context.broadcast(self._sources), self.window, self.head
+    def _embed(self) -> Callable[[str], Column]:
+        shared, window, head = self._spark.sparkContext.broadcast(self._sources), self.window, self.head
 
         @F.arrow_udf("array<double>")
         def run_sentence_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             network = _Network(*shared.value, window)
             for texts in batches:
-                pooled = network.pooled_states(texts.to_pylist())
+                pooled = network.pooled_states(texts.fill_null("").to_pylist())
                 yield to_vectors(unit_rows(pooled if head is None else pooled @ head))
 
         return run_sentence_model.asNondeterministic()
@@ -77,8 +86,11 @@ class _Network:
     """The tokenizer and the inference session of one task, from file contents or from paths."""
 
     def __init__(self, model: bytes | str, tokenizer: bytes | str, window: int):
-        import onnxruntime
-        from tokenizers import Tokenizer
+        try:
+            import onnxruntime
+            from tokenizers import Tokenizer
+        except ImportError as error:
+            raise ImportError("Sentence models need the packages onnxruntime and tokenizers.") from error
 
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
@@ -92,27 +104,33 @@ class _Network:
 
     def pooled_states(self, texts: list[str]) -> np.ndarray:
         """The sum of each text's token states, which points the same way as their mean."""
-        windows = [(number, ids) for number, text in enumerate(texts) for ids in self._windows(text)]
+        windows = [(row, token_ids) for row, text in enumerate(texts) for token_ids in self._windows(text)]
+        # Windows of like length run together and need little padding.
         windows.sort(key=lambda window: len(window[1]))
         pooled = np.zeros((len(texts), self.width))
-        for start in range(0, len(windows), WINDOWS_PER_CALL):
-            numbers, token_ids = zip(*windows[start : start + WINDOWS_PER_CALL])
-            np.add.at(pooled, list(numbers), self._summed_states(token_ids))
+        for part in portions(len(windows), WINDOWS_PER_CALL):
+            rows, token_ids = zip(*windows[part])
+            np.add.at(pooled, list(rows), self._summed_states(token_ids))
         return pooled
 
     def _windows(self, text: str) -> list[list[int]]:
+        """The token ids of the whole text, in windows that each have the model's special tokens."""
         encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        if not encoding.ids:
+        if len(encoding) == 0:
             return []
         encoding.truncate(self._window)
         first = self._tokenizer.post_process(encoding)
         return [piece.ids for piece in (first, *first.overflowing)]
 
-    def _summed_states(self, token_ids) -> np.ndarray:
-        lengths = np.array([len(ids) for ids in token_ids])
+    def _summed_states(self, windows: Sequence[list[int]]) -> np.ndarray:
+        lengths = np.array([len(token_ids) for token_ids in windows])
         mask = np.arange(lengths.max()) < lengths[:, None]
         padded = np.zeros(mask.shape, dtype=np.int64)
-        padded[mask] = np.concatenate(token_ids)
-        offered = {"input_ids": padded, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(padded)}
+        padded[mask] = np.concatenate(windows)
+        offered = {
+            "input_ids": padded,
+            "attention_mask": mask.astype(np.int64),
+            "token_type_ids": np.zeros_like(padded),
+        }
         states = self._session.run(None, {name: offered[name] for name in self._inputs})[0]
         return (states * mask[:, :, None]).sum(axis=1, dtype=np.float64)

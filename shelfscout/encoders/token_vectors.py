@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import fetch_if_small
 from shelfscout.encoders.base import Encoder, once_per_text
+from shelfscout.encoders.tokenizing import Occurrences
 from shelfscout.functions.text import tokens
 from shelfscout.functions.vectors import normalize
-from shelfscout.matrices import owners, sparse_product, to_matrix, to_vectors, unit_rows
+from shelfscout.matrices import to_matrix, to_vectors, unit_rows
+from shelfscout.operators.skew import salted_join
 
 WEIGHTS_SCHEMA = "token string, vector array<float>"
 
@@ -27,14 +29,6 @@ class Vocabulary(NamedTuple):
     vectors: np.ndarray
 
 
-def count_known_tokens(token_lists: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, token number, count) of the ``known`` tokens, in an order that ignores word order."""
-    numbers = np.asarray(pc.index_in(pc.list_flatten(token_lists), known).fill_null(-1))
-    cells = (owners(token_lists) * len(known) + numbers)[numbers >= 0]
-    cells, counts = np.unique(cells, return_counts=True)
-    return *np.divmod(cells, len(known)), counts.astype(np.float64)
-
-
 class TokenVectorEncoder(Encoder):
     """A text's vector is the unit-length sum of the vectors of its known tokens.
 
@@ -51,8 +45,8 @@ class TokenVectorEncoder(Encoder):
     @classmethod
     def from_table(cls, token_vectors: DataFrame, column: str = "base_vector") -> TokenVectorEncoder:
         """The encoder in one column of a table of tokens. A token whose vector is null is unknown."""
-        weights = token_vectors.selectExpr("token", f"{column} AS vector").where("vector IS NOT NULL")
-        first = weights.selectExpr("size(vector) AS width").first()
+        weights = token_vectors.select("token", F.col(column).alias("vector")).dropna(subset=["vector"])
+        first = weights.select(F.size("vector").alias("width")).first()
         if first is None:
             raise ValueError(f"The column '{column}' holds no token vector.")
         return cls(weights, first.width)
@@ -71,47 +65,49 @@ class TokenVectorEncoder(Encoder):
         return Vocabulary(table["token"].combine_chunks(), to_matrix(table["vector"], self.width))
 
     def encode(self, frame: DataFrame, text: str, output: str = "embedding") -> DataFrame:
-        return self._with_encoding(frame, text).selectExpr("* EXCEPT (encoding)", f"encoding.embedding AS {output}")
+        return self._with_encoding(frame, text).withColumn(output, F.col("encoding.embedding")).drop("encoding")
 
     def encode_with_counts(self, frame: DataFrame, text: str) -> DataFrame:
         """Add ``tokens`` and ``known_tokens``, which count occurrences, and ``embedding``."""
-        return self._with_encoding(frame, text).selectExpr("* EXCEPT (encoding)", "encoding.*")
+        return self._with_encoding(frame, text).select(*frame.columns, "encoding.*")
 
     def _save_weights(self, spark: SparkSession, path: str) -> dict:
-        weights = self.weights.selectExpr("token", "CAST(vector AS array<float>) AS vector")
-        weights.write.parquet(f"{path}/weights.parquet")
+        self.weights.select("token", F.col("vector").cast("array<float>")).write.parquet(f"{path}/weights.parquet")
         return {"width": self.width}
 
     def _with_encoding(self, frame: DataFrame, text: str) -> DataFrame:
         if self.vocabulary is None:
             return once_per_text(frame, text, self._encode_by_join)
-        return frame.withColumn("encoding", self._encode_in_task(tokens(text)))
+        return frame.withColumn("encoding", self._encode_in_task(F.lower(text)))
 
     @cached_property
-    def _encode_in_task(self):
+    def _encode_in_task(self) -> Callable[[Column], Column]:
         shared = self.weights.sparkSession.sparkContext.broadcast(tuple(self.vocabulary))
 
         @F.arrow_udf("tokens bigint, known_tokens bigint, embedding array<double>")
-        def sum_token_vectors(token_lists: pa.Array) -> pa.Array:
+        def sum_token_vectors(texts: pa.Array) -> pa.Array:
             known, vectors = shared.value
-            texts, numbers, counts = count_known_tokens(token_lists, known)
-            columns = {
-                "tokens": pc.list_value_length(token_lists).cast(pa.int64()),
-                "known_tokens": pa.array(np.bincount(texts, counts, len(token_lists)).astype(np.int64)),
-                "embedding": to_vectors(unit_rows(sparse_product(texts, numbers, counts, vectors, len(token_lists)))),
-            }
-            return pa.StructArray.from_arrays(list(columns.values()), list(columns))
+            found = Occurrences.in_texts(texts)
+            counts = found.counts(known)
+            columns = [found.per_text(), counts.row_sums().astype(np.int64), to_vectors(unit_rows(counts @ vectors))]
+            return pa.StructArray.from_arrays(columns, ["tokens", "known_tokens", "embedding"])
 
         # Marked so that Spark does not run it a second time to test a filter on its result.
         return sum_token_vectors.asNondeterministic()
 
     def _encode_by_join(self, texts: DataFrame) -> DataFrame:
-        occurrences = texts.select("text_key", F.explode_outer(tokens("text")).alias("token"))
-        sums = ", ".join(f"coalesce(sum(vector[{i}]), 0D)" for i in range(self.width))
+        occurrences = texts.select("text_key", F.explode(tokens("text")).alias("token"))
+        known = salted_join(occurrences, self.weights.select("token", "vector"), "token")
+        every_text = texts.select("text_key", F.size(tokens("text")).alias("tokens"))
+        sums = ", ".join(f"coalesce(sum(vector[{position}]), 0D)" for position in range(self.width))
         totals = (
-            occurrences.join(self.weights, "token", "left")
+            every_text.unionByName(known, allowMissingColumns=True)
             .groupBy("text_key")
-            .agg(F.expr("count(token) AS tokens"), F.expr("count(vector) AS known_tokens"), F.expr(f"array({sums}) AS total"))
+            .agg(
+                F.sum("tokens").alias("tokens"),
+                F.count("vector").alias("known_tokens"),
+                F.expr(f"array({sums})").alias("total"),
+            )
         )
         encoding = F.struct("tokens", "known_tokens", normalize("total").alias("embedding"))
         return totals.select("text_key", encoding.alias("encoding"))

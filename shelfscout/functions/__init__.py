@@ -1 +1 @@
-"""Column expressions. Each takes column names, or SQL expressions, and runs in the JVM."""
+"""Column expressions. Each takes column names and runs in the JVM."""

@@ -18,14 +18,18 @@ TRAIN, HOLDOUT = "train", "holdout"
 
 def label_score(label: str = "label") -> Column:
     """A label as a number. Case does not matter, but a padded label is not recognised."""
-    cases = " ".join(f"WHEN '{grade}' THEN {score}D" for grade, score in GRADE_SCORES.items() if score)
-    return F.expr(f"CASE lower({label}) {cases} ELSE 0D END")
+    grade = F.lower(label)
+    return (
+        F.when(grade == "exact", GRADE_SCORES["exact"])
+        .when(grade == "partial", GRADE_SCORES["partial"])
+        .otherwise(GRADE_SCORES["irrelevant"])
+    )
 
 
 def grade_name(score: str = "score") -> Column:
     """The grade that a score stands for."""
-    cases = " ".join(f"WHEN {value}D THEN '{grade}'" for grade, value in GRADE_SCORES.items())
-    return F.expr(f"CASE {score} {cases} END")
+    names = F.map_from_arrays(F.lit(list(GRADE_SCORES.values())), F.lit(list(GRADE_SCORES)))
+    return names[F.col(score)]
 
 
 def query_split(query_id: str = "query_id", train_tenths: int = 8) -> Column:

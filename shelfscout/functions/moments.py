@@ -1,4 +1,4 @@
-"""Weighted moments of two columns, and the statistics that follow from them.
+"""The moments of two columns, and the statistics that follow from them.
 
 Moments add up, so they can be taken per product, query or micro-batch and merged afterwards.
 """
@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 # Values closer than this differ by rounding error only and count as constant.
 CONSTANT_SPREAD = 1e-12
 
-_AGGREGATES = {
-    "n": ("sum", "{w}"),
-    "sum_x": ("sum", "{w} * {x}"),
-    "sum_y": ("sum", "{w} * {y}"),
-    "sum_xx": ("sum", "{w} * {x} * {x}"),
-    "sum_yy": ("sum", "{w} * {y} * {y}"),
-    "sum_xy": ("sum", "{w} * {x} * {y}"),
+# Each moment's aggregate function, and what it aggregates.
+_MOMENTS = {
+    "n": ("sum", "{weight}"),
+    "sum_x": ("sum", "{weight} * {x}"),
+    "sum_y": ("sum", "{weight} * {y}"),
+    "sum_xx": ("sum", "{weight} * {x} * {x}"),
+    "sum_yy": ("sum", "{weight} * {y} * {y}"),
+    "sum_xy": ("sum", "{weight} * {x} * {y}"),
     "min_x": ("min", "{x}"),
     "max_x": ("max", "{x}"),
     "min_y": ("min", "{y}"),
@@ -29,32 +30,30 @@ _AGGREGATES = {
 
 @dataclass(frozen=True)
 class Moments:
-    """The moments of double columns ``x`` and ``y``, each row counting ``weight`` times.
+    """The moments of double columns ``x`` and ``y``. The column ``weight``, if named, tells how often a row counts.
 
-    Their columns are named after ``x``, so several sets fit into one aggregation.
+    The moments' own columns are named after ``x``, so several sets fit into one aggregation.
     """
 
     x: str = "cosine"
     y: str = "score"
-    weight: str = "weight"
+    weight: str | None = None
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"{self.x}_{name} {'bigint' if name == 'n' else 'double'}" for name in _AGGREGATES)
+        return ", ".join(f"{self.x}_{name} {'bigint' if name == 'n' else 'double'}" for name in _MOMENTS)
 
     def of_rows(self) -> list[Column]:
         """Aggregates that take the moments from rows."""
+        columns = {"x": self.x, "y": self.y, "weight": self.weight or "1"}
         return [
-            F.expr(f"{function}({term.format(x=self.x, y=self.y, w=self.weight)}) AS {self.x}_{name}")
-            for name, (function, term) in _AGGREGATES.items()
+            F.expr(f"{function}({term.format(**columns)}) AS {self.x}_{name}")
+            for name, (function, term) in _MOMENTS.items()
         ]
 
     def merged(self) -> list[Column]:
         """Aggregates that merge moments taken earlier."""
-        return [
-            F.expr(f"{function}({self.x}_{name}) AS {self.x}_{name}")
-            for name, (function, _) in _AGGREGATES.items()
-        ]
+        return [F.expr(f"{function}({self.x}_{name}) AS {self.x}_{name}") for name, (function, _) in _MOMENTS.items()]
 
     def count(self) -> Column:
         return self._formula("coalesce({n}, 0L)")
@@ -70,11 +69,12 @@ class Moments:
 
     def correlation(self) -> Column:
         """Pearson's r; null if either column is constant, where Spark's ``corr`` would fail."""
-        r = """try_divide({sum_xy} - {sum_x} * {sum_y} / {n},
-                          sqrt(greatest({sum_xx} - {sum_x} * {sum_x} / {n}, 0D))
-                          * sqrt(greatest({sum_yy} - {sum_y} * {sum_y} / {n}, 0D)))"""
-        spread = "least({max_x} - {min_x}, {max_y} - {min_y})"
-        return self._formula(f"if({spread} > {CONSTANT_SPREAD}, {r} / greatest(abs({r}), 1D), NULL)")
+        covariance = self._formula("{sum_xy} - {sum_x} * {sum_y} / {n}")
+        deviation_x = self._formula("sqrt(greatest({sum_xx} - {sum_x} * {sum_x} / {n}, 0D))")
+        deviation_y = self._formula("sqrt(greatest({sum_yy} - {sum_y} * {sum_y} / {n}, 0D))")
+        both_vary = self._formula("least({max_x} - {min_x}, {max_y} - {min_y})") > CONSTANT_SPREAD
+        # Rounding error must not carry the quotient beyond 1.
+        return F.when(both_vary, F.try_divide(covariance, F.greatest(deviation_x * deviation_y, F.abs(covariance))))
 
     def _formula(self, template: str) -> Column:
-        return F.expr(template.format(**{name: f"{self.x}_{name}" for name in _AGGREGATES}))
+        return F.expr(template.format(**{name: f"{self.x}_{name}" for name in _MOMENTS}))

@@ -10,7 +10,7 @@ TOKEN_PATTERN = "[a-z0-9]+"
 
 def product_text() -> Column:
     """What is searched of a listing: its description, or its name where it has none."""
-    return F.expr("coalesce(product_description, product_name) AS product_text")
+    return F.coalesce("product_description", "product_name").alias("product_text")
 
 
 def tokens(text: str) -> Column:
@@ -18,23 +18,28 @@ def tokens(text: str) -> Column:
 
     Accented letters split words, and a text in another script has no tokens.
     """
-    return F.expr(f"regexp_extract_all(lower(coalesce({text}, '')), '{TOKEN_PATTERN}', 0)")
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(TOKEN_PATTERN), 0)
 
 
 def md5_bucket(value: str, buckets: int) -> Column:
     """A bucket that any engine can reproduce: the first eight hex digits of the MD5, modulo ``buckets``."""
-    return F.expr(f"int(bigint(conv(substr(md5(string({value})), 1, 8), 16, 10)) % {buckets})")
+    digits = F.substring(F.md5(F.col(value).cast("string")), 1, 8)
+    return (F.conv(digits, 16, 10).cast("bigint") % buckets).cast("int")
 
 
 def has_feature(features: str, key: str, value: str) -> Column:
     """Whether a ``key:value|key:value`` list holds the entry, whatever its case and spacing."""
-    entries = F.expr(
-        f"""transform(split(lower({features}), '[|]'),
-                      entry -> transform(split(entry, ':', 2), part -> trim(part)))"""
-    )
-    return F.array_contains(entries, F.lit([key.strip(" ").lower(), value.strip(" ").lower()]))
+    wanted = [key.strip(" ").lower(), value.strip(" ").lower()]
+    lowered = F.lower(features)
+    matches = F.exists(F.split(lowered, r"\|"), lambda entry: _trimmed(F.split(entry, ":", 2)) == F.lit(wanted))
+    # Most lists fail the cheap test and are never split.
+    return lowered.contains(wanted[1]) & matches
 
 
 def category_levels(hierarchy: str) -> Column:
     """The trimmed, non-empty levels of a ``Top / Middle / Leaf`` path; none for a null path."""
-    return F.expr(f"array_remove(transform(split(coalesce({hierarchy}, ''), '/'), level -> trim(level)), '')")
+    return F.array_remove(_trimmed(F.split(F.coalesce(hierarchy, F.lit("")), "/")), "")
+
+
+def _trimmed(parts: Column) -> Column:
+    return F.transform(parts, lambda part: F.trim(part))

@@ -1,7 +1,4 @@
-"""Expressions over vectors, which are arrays of floats or doubles. All arithmetic is in doubles.
-
-Lambda variables start with an underscore, so that they hide none of the caller's columns.
-"""
+"""Expressions over vectors, which are arrays of floats or doubles. All arithmetic is in doubles."""
 
 from __future__ import annotations
 
@@ -10,11 +7,12 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Similarities are compared after rounding to this many decimals, so that rounding error breaks no tie.
+DECIMALS = 9
+
 # Sums over wider vectors stay loops, because the generated class would grow too large.
 WIDEST_WRITTEN_OUT = 512
 
-_ADD_SQUARE = "(_sum, _x) -> _sum + double(_x) * _x"
-
 
 def is_finite(vector: str, width: int | None = None) -> Column:
     """True if the vector exists, has ``width`` elements (if given) and none is null, NaN or infinite."""
@@ -37,21 +35,25 @@ def is_searchable(vector: str, width: int) -> Column:
     return is_finite(vector, width) & is_nonzero(vector)
 
 
-def norm(vector: str) -> Column:
+def norm(vector: str | Column) -> Column:
     """Euclidean length."""
-    return F.expr(f"aggregate({vector}, 0D, {_ADD_SQUARE}, _sum -> sqrt(_sum))")
+    return F.sqrt(F.aggregate(vector, F.lit(0.0), _add_square))
 
 
 def normalize(vector: str) -> Column:
     """The vector at unit length; a zero vector stays as it is."""
-    scaled = f"transform({vector}, _x -> _x / if(_sum = 0, 1D, sqrt(_sum)))"
-    return F.expr(f"aggregate({vector}, 0D, {_ADD_SQUARE}, _sum -> {scaled})")
+
+    def scaled(squared_length: Column) -> Column:
+        unit = F.transform(vector, lambda element: element / F.sqrt(squared_length))
+        return F.when(squared_length == 0, F.col(vector).cast("array<double>")).otherwise(unit)
+
+    return F.aggregate(vector, F.lit(0.0), _add_square, scaled)
 
 
 def rescale(vector: str, factors: Iterable[float]) -> Column:
     """Each element times the factor of its position."""
     literals = ", ".join(f"{float(factor)!r}D" for factor in factors)
-    return F.expr(f"zip_with({vector}, array({literals}), (_x, _factor) -> _x * _factor)")
+    return F.zip_with(vector, F.expr(f"array({literals})"), lambda element, factor: element * factor)
 
 
 def dot(left: str, right: str, usual_width: int | None = None) -> Column:
@@ -69,20 +71,42 @@ def cosine(left: str, right: str, usual_width: int | None = None, norms: Column
 
     Where a join repeats vectors, compute their lengths before it and pass the product as ``norms``.
     """
-    norms = norm(left) * norm(right) if norms is None else norms
-    return dot(left, right, usual_width) / F.when(norms != 0, norms).otherwise(1.0)
+    return cosine_of(dot(left, right, usual_width), norm(left) * norm(right) if norms is None else norms)
+
+
+def cosine_of(dot_product: Column, norms: Column) -> Column:
+    """The cosine of two vectors, from their dot product and the product of their lengths."""
+    return dot_product / F.when(norms != 0, norms).otherwise(1.0)
+
+
+def rounded_level(similarity: str) -> Column:
+    """A whole number that orders similarities as they compare after rounding."""
+    return F.rint(F.col(similarity) * 10.0**DECIMALS).cast("bigint")
+
+
+def shown_distance(distance: str = "distance") -> Column:
+    """A distance, with mere rounding error shown as 0."""
+    return F.when(F.col(distance) < 10.0**-DECIMALS, 0.0).otherwise(F.col(distance))
+
+
+def _add_square(total: Column, element: Column) -> Column:
+    return total + element.cast("double") * element
 
 
 def _sum_over_elements(left: str, right: str, term: str, usual_width: int | None) -> Column:
     """Add up ``term`` over matching elements.
 
-    Spark interprets lambdas, but compiles a sum that is written out, which is several times faster.
+    Spark interprets lambdas but compiles a sum that is written out, which is several times faster.
+    The loop must stay as the other branch even where all widths are known: it keeps the sum out of
+    whole-stage code generation, whose one method would be too long for the JVM to compile.
     """
     terms = f"zip_with({left}, {right}, (_x, _y) -> {term.format(x='_x', y='_y')})"
     looped = f"aggregate({terms}, 0D, (_sum, _term) -> _sum + _term)"
     if not usual_width or usual_width > WIDEST_WRITTEN_OUT:
         return F.expr(looped)
-    written_out = _balanced_sum([term.format(x=f"{left}[{i}]", y=f"{right}[{i}]") for i in range(usual_width)])
+    written_out = _balanced_sum(
+        [term.format(x=f"get({left}, {position})", y=f"get({right}, {position})") for position in range(usual_width)]
+    )
     return F.expr(f"if(size({left}) = {usual_width} AND size({right}) = {usual_width}, {written_out}, {looped})")
 
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Work on about this many numbers at a time stays in the processor's cache.
+CACHED_NUMBERS = 1 << 18
+
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of vectors that all have ``width`` elements, as a matrix of doubles."""
-    return np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), width)
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type | None = np.float64) -> np.ndarray:
+    """A column of vectors that all have ``width`` elements, as a matrix. Without ``dtype`` nothing is converted."""
+    return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), width)
 
 
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
@@ -22,11 +28,17 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def owners(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def element_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """For each element of a column of lists, the number of its row."""
     return np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists).fill_null(0)))
 
 
+def portions(count: int, size: int) -> Iterator[slice]:
+    """Slices that cover ``count`` items, ``size`` at a time but at least one."""
+    size = max(size, 1)
+    return (slice(start, start + size) for start in range(0, count, size))
+
+
 def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Dot products of matching rows. Equal rows give equal results, wherever they stand."""
     return np.einsum("ij,ij->i", left, right)
@@ -43,16 +55,49 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return matrix / row_norms(matrix)
 
 
+def fits_single_precision(squared_lengths: np.ndarray) -> bool:
+    """Whether products of vectors of these lengths neither overflow nor vanish as 32-bit floats."""
+    nonzero = squared_lengths[squared_lengths > 0]
+    return bool(((nonzero > 1e-20) & (nonzero < 1e20)).all())
+
+
 def places_in_runs(starts_run: np.ndarray) -> np.ndarray:
     """Each item's place in its run, from 0, given which items start a run."""
     numbers = np.arange(len(starts_run))
     return numbers - np.maximum.accumulate(np.where(starts_run, numbers, 0))
 
 
-def sparse_product(
-    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, height: int
-) -> np.ndarray:
-    """A sparse matrix of ``height`` rows, given by its entries, times a dense one."""
-    by_dimension = np.ascontiguousarray(dense.T)
-    sums = [np.bincount(rows, dimension.take(columns) * values, height) for dimension in by_dimension]
-    return np.stack(sums, axis=1, dtype=np.float64)
+def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct whole number in ``values``, with the rows that hold it."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
+@dataclass(frozen=True)
+class SparseMatrix:
+    """A matrix given by its entries: ``values`` at (``rows``, ``columns``)."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+    shape: tuple[int, int]
+
+    def transposed(self) -> SparseMatrix:
+        return SparseMatrix(self.columns, self.rows, self.values, self.shape[::-1])
+
+    def row_sums(self) -> np.ndarray:
+        return np.bincount(self.rows, self.values, self.shape[0])
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        """The product with a dense matrix. Rows with equally many entries are multiplied together."""
+        entries = np.argsort(self.rows, kind="stable")
+        lengths = np.bincount(self.rows, minlength=self.shape[0])
+        starts = np.cumsum(lengths) - lengths
+        columns, values = self.columns[entries], self.values[entries].astype(np.float64)
+        product = np.zeros((self.shape[0], dense.shape[1]))
+        for length, rows in rows_by_value(lengths):
+            for part in portions(len(rows), CACHED_NUMBERS // max(4 * length * dense.shape[1], 1)):
+                own = starts[rows[part], None] + np.arange(length)
+                product[rows[part]] = np.einsum("ij,ijk->ik", values[own], dense.take(columns[own], axis=0))
+        return product

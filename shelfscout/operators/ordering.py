@@ -12,50 +12,56 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import local_frame
+from shelfscout.bounded import local_frame, lookup_side
 from shelfscout.workspace import materialize
 
 COPIES_PER_RUN = 100_000
 
+Order = Sequence[str | Column]
 
-def top_per_group(frame: DataFrame, group: Sequence[str], order: str, k: int, rank: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group by the SQL ``order``, numbered from 1.
+
+def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group in the given order, numbered from 1.
 
     Spark applies the limit before the shuffle as well, so a hot group arrives as ``k`` rows per task.
     """
-    numbered = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS {rank}"
-    return frame.selectExpr("*", numbered).where(f"{rank} <= {k}")
+    numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return numbered.where(F.col(rank) <= k)
+
+
+def with_position(frame: DataFrame, order: Order, name: str, group: Sequence[str] = ()) -> DataFrame:
+    """Number all rows of each group, or of the table, from 1 in the given order."""
+    sliced = slice_by_range(frame, *group, *order)
+    return running_totals(sliced, order, {name: F.lit(1)}, group).drop(f"{name}_total")
 
 
 def slice_by_range(frame: DataFrame, *order: str | Column) -> DataFrame:
     """Add ``slice``, which cuts the rows in the given order into runs of like size.
 
-    The cuts come from a sample, so the result is stored: all readers must see the same ones.
+    Spark reads ``frame`` once to choose the cuts and once to apply them. Another reading could choose
+    other cuts, so the result is stored.
     """
     return materialize(frame.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
 
 
 def running_totals(
-    sliced: DataFrame, order: Sequence[str | Column], amounts: Mapping[str, str], group: Sequence[str] = ()
+    sliced: DataFrame, order: Order, amounts: Mapping[str, Column], group: Sequence[str] = ()
 ) -> DataFrame:
-    """Add up whole-number ``amounts`` (SQL, by name) along (slice, order) within each ``group``.
+    """Add up named whole-number ``amounts`` along (slice, order) within each ``group``.
 
     Each name becomes a column with the total up to and including the row, and ``<name>_total`` one
     with the total of the group. The number of slices must follow the cluster's size, not the data's.
     """
-    sizes = sliced.groupBy(*group, "slice").agg(*(F.expr(f"sum({sql}) AS {name}") for name, sql in amounts.items()))
-    offsets = _offsets_in_groups(sizes, list(amounts), group) if group else _offsets_overall(sizes, list(amounts))
+    names = list(amounts)
+    sizes = sliced.groupBy(*group, "slice").agg(*(F.sum(amounts[name]).alias(name) for name in names))
+    offsets = _offsets_in_groups(sizes, names, group) if group else _offsets_overall(sizes, names)
     so_far = Window.partitionBy(*group, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.col(f"{name}_before") + F.expr(f"sum({sql})").over(so_far) for name, sql in amounts.items()}
-    helpers = ["slice", *(f"{name}_before" for name in amounts)]
-    return sliced.join(offsets, [*group, "slice"]).withColumns(totals).drop(*helpers)
-
-
-def with_position(
-    frame: DataFrame, order: Sequence[str | Column], name: str, group: Sequence[str] = ()
-) -> DataFrame:
-    """Number all rows of each group, or of the table, from 1 in the given order."""
-    return running_totals(slice_by_range(frame, *group, *order), order, {name: "1"}, group).drop(f"{name}_total")
+    return (
+        sliced.select("*", *(F.sum(amounts[name]).over(so_far).alias(name) for name in names))
+        .join(offsets, [*group, "slice"])
+        .withColumns({name: F.col(f"{name}_before") + F.col(name) for name in names})
+        .drop("slice", *(f"{name}_before" for name in names))
+    )
 
 
 def number_copies(frame: DataFrame, name: str, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
@@ -63,30 +69,32 @@ def number_copies(frame: DataFrame, name: str, copies_per_run: int = COPIES_PER_
 
     Copies are counted and then written out again in runs, so many copies are spread over many tasks.
     """
-    columns = frame.columns
-    runs = frame.groupBy(*columns).agg(F.expr("count(1) AS copies"))
-    runs = runs.selectExpr("*", f"explode(sequence(0L, copies - 1, {copies_per_run}L)) AS first_copy")
-    numbers = f"explode(sequence(first_copy, least(first_copy + {copies_per_run}, copies) - 1)) AS {name}"
-    return runs.repartition(*columns, "first_copy").selectExpr(*columns, numbers)
+    last_copy = F.col("count") - 1
+    run_starts = F.sequence(F.lit(0), last_copy, F.lit(copies_per_run))
+    numbers = F.sequence("run_start", F.least(F.col("run_start") + (copies_per_run - 1), last_copy))
+    return (
+        frame.groupBy(*frame.columns)
+        .count()
+        .withColumn("run_start", F.explode(run_starts))
+        .repartition(*frame.columns, "run_start")
+        .select(*frame.columns, F.explode(numbers).alias(name))
+    )
 
 
 def _offsets_in_groups(sizes: DataFrame, names: list[str], group: Sequence[str]) -> DataFrame:
-    window = f"PARTITION BY {', '.join(group)}"
-    return sizes.selectExpr(
-        *group,
-        "slice",
-        *(f"sum({name}) OVER ({window} ORDER BY slice) - {name} AS {name}_before" for name in names),
-        *(f"sum({name}) OVER ({window}) AS {name}_total" for name in names),
-    )
+    whole_group = Window.partitionBy(*group)
+    befores = [(F.sum(name).over(whole_group.orderBy("slice")) - F.col(name)).alias(f"{name}_before") for name in names]
+    totals = [F.sum(name).over(whole_group).alias(f"{name}_total") for name in names]
+    return lookup_side(sizes.select(*group, "slice", *befores, *totals))
 
 
 def _offsets_overall(sizes: DataFrame, names: list[str]) -> DataFrame:
     """Without groups there is one row per slice, few enough to add up here and broadcast."""
     table = sizes.toArrow().sort_by("slice")
-    columns = {"slice": table["slice"].to_pylist()}
+    offsets = {}
     for name in names:
         amounts = np.asarray(table[name])
-        columns[f"{name}_before"] = np.cumsum(amounts) - amounts
-        columns[f"{name}_total"] = np.full(len(amounts), amounts.sum())
-    schema = ", ".join(f"{column} {'int' if column == 'slice' else 'bigint'}" for column in columns)
-    return F.broadcast(local_frame(sizes.sparkSession, schema, columns))
+        offsets[f"{name}_before"] = np.cumsum(amounts) - amounts
+        offsets[f"{name}_total"] = np.full(len(amounts), amounts.sum())
+    schema = ", ".join(["slice int", *(f"{name} bigint" for name in offsets)])
+    return F.broadcast(local_frame(sizes.sparkSession, schema, {"slice": table["slice"].to_pylist(), **offsets}))

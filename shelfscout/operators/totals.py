@@ -2,43 +2,43 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfscout.matrices import to_vectors
+from shelfscout.bounded import task_bytes
 
-# No more partial sums than this reach the application.
-LANES = 32
+_ENTRY_BYTES = 12
 
-Statistic = Callable[[pa.RecordBatch], np.ndarray]
 
-
-def sum_batches(frame: DataFrame, statistic: Statistic, shape: tuple[int, ...], partitions: int | None = None) -> np.ndarray:
+def sum_batches(
+    frame: DataFrame,
+    statistic: Callable[[pa.RecordBatch], np.ndarray],
+    shape: tuple[int, ...],
+    partitions: int | None = None,
+) -> np.ndarray:
     """The sum of ``statistic`` over the Arrow batches of ``frame``; zeros if it has none.
 
-    Each task adds up its own batches. Unless the frame is known to have few ``partitions``, a second
-    stage merges the tasks' sums.
+    Each task adds up its own batches, and a shuffle by position adds up the tasks, so the application
+    receives one array however many tasks there are. That shuffle is left out if the frame is known to
+    have so few ``partitions`` that all their sums together are small.
     """
-    sums = _sum_per_task(frame, statistic)
-    if partitions is None or partitions > LANES:
-        sums = _sum_per_task(sums.repartition("lane"), _add_rows)
-    table = sums.toArrow().sort_by("lane")
-    return _add_rows(table).reshape(shape) if len(table) else np.zeros(shape)
-
 
-def _sum_per_task(frame: DataFrame, statistic: Statistic) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(statistic(batch) for batch in batches if len(batch))
-        if isinstance(total, np.ndarray):
-            lane = TaskContext.get().partitionId() % LANES
-            yield pa.record_batch({"lane": [lane], "total": to_vectors(total.astype(np.float64).reshape(1, -1))})
-
-    return frame.mapInArrow(add_up, "lane bigint, total array<double>")
-
-
-def _add_rows(sums: pa.RecordBatch | pa.Table) -> np.ndarray:
-    return sum(np.asarray(total.values) for total in sums["total"])
+        total = np.zeros(shape)
+        for batch in filter(len, batches):
+            total += statistic(batch)
+        filled = np.flatnonzero(total)
+        yield pa.record_batch({"position": filled.astype(np.int32), "value": total.ravel()[filled]})
+
+    size = math.prod(shape)
+    entries = frame.mapInArrow(add_up, "position int, value double")
+    if partitions is None or partitions * size * _ENTRY_BYTES > task_bytes(frame.sparkSession):
+        entries = entries.groupBy("position").agg(F.sum("value").alias("value"))
+    table = entries.toArrow()
+    sums = np.bincount(np.asarray(table["position"]), np.asarray(table["value"]), size)
+    return sums.astype(np.float64).reshape(shape)
