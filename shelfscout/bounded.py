@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -30,14 +30,10 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "100000"))
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate of a frame's size, which costs no job."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def is_broadcast_by_spark(frame: DataFrame) -> bool:
-    """Whether a join side passes Spark's own size check for a broadcast."""
-    return estimated_bytes(frame) <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+def row_bytes_of(frame: DataFrame) -> Column:
+    """The size of each row of a frame of numbers and texts, as a broadcast holds it."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
+    return sum(texts, F.lit(32 + 16 * len(frame.columns)))
 
 
 def fetch_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
@@ -53,10 +49,10 @@ def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int = 64) -> Data
     return F.broadcast(frame) if rows * row_bytes <= broadcast_bytes(frame.sparkSession) else frame
 
 
-def lookup_side(frame: DataFrame, row_bytes: int = 1024) -> DataFrame:
-    """A join side that is usually tiny: computed once and broadcast if it is, and left as it is if not."""
+def broadcast_copy(frame: DataFrame, row_bytes: int = 1024) -> DataFrame | None:
+    """A join side that is usually tiny, computed once and marked for broadcast; None if it exceeds the budget."""
     table = fetch_if_small(frame, row_bytes)
-    return frame if table is None else F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
+    return None if table is None else F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
 
 
 def local_frame(spark: SparkSession, schema: str, columns: Mapping[str, Sequence] | None = None) -> DataFrame:

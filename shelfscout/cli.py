@@ -3,28 +3,38 @@
 from __future__ import annotations
 
 import argparse
-import importlib
 import inspect
 import json
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscout import plans
 from shelfscout.bounded import local_frame
 from shelfscout.encoders import HashingEncoder, SentenceModelEncoder, TokenVectorEncoder
 from shelfscout.model import ProductSearch
 from shelfscout.operators.ingest import Delivery
 from shelfscout.operators.neighbours import TOP_K
-from shelfscout.plans import builds
+from shelfscout.plans import (
+    approximate,
+    builds,
+    catalog,
+    encoding,
+    evaluation,
+    indexing,
+    ingest,
+    search,
+    streams,
+    tuning,
+)
 from shelfscout.session import get_spark
 from shelfscout.sources.delivery import read_delivery
 from shelfscout.sources.index import BASE, TUNED
 from shelfscout.sources.metrics_log import MetricsLog
 
+_JOB_MODULES = (builds, ingest, catalog, encoding, indexing, search, approximate, evaluation, tuning, streams)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -47,12 +57,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs in ``shelfscout.plans``, by name."""
-    names = [module.name for module in pkgutil.iter_modules(plans.__path__) if not module.name.endswith(("_sql", "inputs"))]
     return {
         name: job
-        for module in (importlib.import_module(f"{plans.__name__}.{name}") for name in names)
+        for module in _JOB_MODULES
         for name, job in inspect.getmembers(module, inspect.isfunction)
-        if job.__module__ == module.__name__ and not name.startswith("_") and "data_dir" in inspect.signature(job).parameters
+        if job.__module__ == module.__name__ and not name.startswith("_")
+        if "data_dir" in inspect.signature(job).parameters
     }
 
 
@@ -72,15 +82,17 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    base = ProductSearch.load_version(spark, builds.registry(spark, options.home, BASE).get())
-    return builds.build_tuned_model(spark, f"{options.home}/tables", base.encoder, options.home)
+    base = builds.registry(spark, options.home, BASE).get()
+    encoder = ProductSearch.load_version(spark, base).encoder
+    return builds.build_tuned_model(spark, f"{options.home}/tables", encoder, options.home, base.judged_only)
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     model = ProductSearch.load_version(spark, builds.registry(spark, options.home, options.model).get(options.version))
     if options.table:
         return model.predict(spark.read.parquet(options.table), options.k)
-    return model.predict(local_frame(spark, "query string", {"query": options.query}), options.k).orderBy("query", "rank")
+    requests = local_frame(spark, "query string", {"query": options.query})
+    return model.predict(requests, options.k).orderBy("query", "rank")
 
 
 def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -90,8 +102,8 @@ def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     registry.get()
     versions = [asdict(version) for version in registry.versions()]
     columns = {name: [version[name] for version in versions] for name in ("version", "stage", "run_id")}
-    metrics = MetricsLog(spark, f"{options.home}/metrics").by_run()
-    return local_frame(spark, "version int, stage string, run_id string", columns).join(metrics, "run_id", "left").orderBy("version")
+    registered = local_frame(spark, "version int, stage string, run_id string", columns)
+    return registered.join(MetricsLog(spark, f"{options.home}/metrics").by_run(), "run_id", "left").orderBy("version")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -133,8 +145,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("files", help="folder with product.csv, query.csv and label.csv")
     build.add_argument("--judged-only", action="store_true", help="index only products that have a judgment")
     encoder = build.add_mutually_exclusive_group()
-    encoder.add_argument("--sentence-model", metavar="FOLDER", help="encode with this ONNX model, not by hashing")
-    encoder.add_argument("--token-vectors", metavar="TABLE", help="encode with these (token, base_vector), not by hashing")
+    encoder.add_argument(
+        "--sentence-model", metavar="FOLDER", help="encode with this ONNX model; the default is hashing"
+    )
+    encoder.add_argument("--token-vectors", metavar="TABLE", help="encode with this table of (token, base_vector)")
 
     tune = command("tune", _tune, "tune the base model on the graded pairs and register the result")
 
@@ -156,5 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run one job on a folder of stored tables")
     run.add_argument("job", choices=available_jobs(), metavar="job")
     run.add_argument("tables")
-    run.add_argument("settings", nargs="*", type=_setting, metavar="name=value", help="arguments of the job, as JSON or text")
+    run.add_argument(
+        "settings", nargs="*", type=_setting, metavar="name=value", help="arguments of the job, as JSON or text"
+    )
     return parser

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfscout.functions.vectors import is_nonzero
 from shelfscout.operators.skew import salted_join
 from shelfscout.sources import files
+from shelfscout.workspace import materialize
 
 
 class Encoder(ABC):
@@ -54,6 +55,6 @@ def once_per_text(frame: DataFrame, text: str, compute: Callable[[DataFrame], Da
     ``compute`` takes (text_key, text) and returns text_key with the new columns.
     """
     filled = F.coalesce(text, F.lit(""))
-    texts = frame.select(filled.alias("text")).distinct().withColumn("text_key", F.sha2("text", 256))
-    keyed = frame.withColumn("text_key", F.sha2(filled, 256))
+    keyed = materialize(frame.withColumn("text_key", F.sha2(filled, 256)))
+    texts = keyed.select("text_key", filled.alias("text")).distinct()
     return salted_join(keyed, compute(texts), "text_key").drop("text_key")

@@ -6,6 +6,7 @@ It matches words, not meanings. The method is feature hashing (Weinberger et al.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.encoders.base import Encoder
 from shelfscout.encoders.tokenizing import Occurrences
-from shelfscout.matrices import element_rows, to_lists, to_vectors, unit_rows
+from shelfscout.matrices import Lists, element_rows, to_lists, to_vectors
 
 BUCKETS = 1024
 
@@ -37,42 +38,55 @@ class HashingEncoder(Encoder):
 
         @F.arrow_udf("array<double>")
         def hash_to_vector(texts: pa.Array) -> pa.Array:
-            return to_vectors(unit_rows(sparse_to_matrix(_bucket_sums(texts, buckets), buckets)))
+            return to_vectors(_unit_weights(_bucket_sums(texts, buckets), pa.array(range(buckets), pa.int32())))
 
-        return frame.withColumn(output, hash_to_vector.asNondeterministic()(F.lower(text)))
+        return frame.withColumn(output, hash_to_vector.asNondeterministic()(text))
 
     def bucket_sums(self, text: str) -> Column:
-        """The vector in sparse form and not yet scaled: the ``buckets`` whose sum is not 0, and those ``weights``."""
+        """The vector in sparse form: the ``buckets`` whose sum is not 0, those ``weights``, and their ``norm``."""
         buckets = self.width
 
-        @F.arrow_udf("buckets array<int>, weights array<bigint>")
+        @F.arrow_udf("buckets array<int>, weights array<int>, norm double")
         def hash_to_buckets(texts: pa.Array) -> pa.Array:
             return _bucket_sums(texts, buckets)
 
-        return hash_to_buckets.asNondeterministic()(F.lower(text))
+        return hash_to_buckets.asNondeterministic()(text)
 
     def _save_weights(self, spark: SparkSession, path: str) -> dict:
         return {"buckets": self.width}
 
 
-def sparse_to_matrix(sums: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """A column of ``bucket_sums`` as a dense matrix."""
-    buckets, weights = pc.struct_field(sums, "buckets"), pc.struct_field(sums, "weights")
-    matrix = np.zeros((len(sums), width))
-    matrix[element_rows(buckets), np.asarray(pc.list_flatten(buckets))] = pc.list_flatten(weights)
+def read_asked_buckets(queries: Lists, width: int) -> tuple[np.ndarray, Callable[[Lists], np.ndarray]]:
+    """Let a search read ``bucket_sums`` as unit vectors, leaving out the buckets that no query uses.
+
+    Dot products, which are the cosines, stay the same.
+    """
+    asked = pc.unique(pc.list_flatten(pc.struct_field(queries, "buckets")))
+    return _unit_weights(queries, asked), lambda products: _unit_weights(products, asked)
+
+
+def _unit_weights(sums: Lists, wanted: pa.Array) -> np.ndarray:
+    """The ``wanted`` buckets of unit-length vectors, as a dense matrix."""
+    buckets, weights, norms = (pc.struct_field(sums, name) for name in ("buckets", "weights", "norm"))
+    columns = np.asarray(pc.index_in(pc.list_flatten(buckets), wanted).fill_null(-1))
+    kept = columns >= 0
+    rows = element_rows(buckets)[kept]
+    matrix = np.zeros((len(sums), len(wanted)))
+    matrix[rows, columns[kept]] = np.asarray(pc.list_flatten(weights))[kept] / np.asarray(norms)[rows]
     return matrix
 
 
-def _bucket_sums(lowered: pa.Array, buckets: int) -> pa.Array:
+def _bucket_sums(texts: pa.Array, buckets: int) -> pa.Array:
     """Each distinct token of a batch is hashed once."""
-    found = Occurrences.in_texts(lowered)
+    found = Occurrences.in_texts(texts)
     digests = [hashlib.md5(token.encode(), usedforsecurity=False).hexdigest() for token in found.distinct.to_pylist()]
     bucket_of = np.array([int(digest[:8], 16) % buckets for digest in digests], dtype=np.int64)
     sign_of = np.array([1 if digest[8] < "8" else -1 for digest in digests])
 
     cells, cell_numbers = np.unique(found.rows * buckets + bucket_of[found.numbers], return_inverse=True)
-    weights = np.bincount(cell_numbers, sign_of[found.numbers]).astype(np.int64)
-    rows, filled = np.divmod(cells[weights != 0], buckets)
-    lengths = np.bincount(rows, minlength=len(lowered))
-    lists = [to_lists(filled.astype(np.int32), lengths), to_lists(weights[weights != 0], lengths)]
-    return pa.StructArray.from_arrays(lists, ["buckets", "weights"])
+    sums = np.bincount(cell_numbers, sign_of[found.numbers])
+    (rows, filled), weights = np.divmod(cells[sums != 0], buckets), sums[sums != 0]
+    lengths = np.bincount(rows, minlength=len(texts))
+    lists = [to_lists(values.astype(np.int32), lengths) for values in (filled, weights)]
+    norms = np.sqrt(np.bincount(rows, weights**2, len(texts)))
+    return pa.StructArray.from_arrays([*lists, norms], ["buckets", "weights", "norm"])

@@ -78,10 +78,10 @@ class TokenVectorEncoder(Encoder):
     def _with_encoding(self, frame: DataFrame, text: str) -> DataFrame:
         if self.vocabulary is None:
             return once_per_text(frame, text, self._encode_by_join)
-        return frame.withColumn("encoding", self._encode_in_task(F.lower(text)))
+        return frame.withColumn("encoding", self._encode_in_task(text))
 
     @cached_property
-    def _encode_in_task(self) -> Callable[[Column], Column]:
+    def _encode_in_task(self) -> Callable[[str], Column]:
         shared = self.weights.sparkSession.sparkContext.broadcast(tuple(self.vocabulary))
 
         @F.arrow_udf("tokens bigint, known_tokens bigint, embedding array<double>")

@@ -16,7 +16,11 @@ import pyarrow.compute as pc
 from shelfscout.functions.text import TOKEN_PATTERN
 from shelfscout.matrices import SparseMatrix, element_rows
 
-_SEPARATORS_TO_SPACES = bytes(byte if re.fullmatch(TOKEN_PATTERN, chr(byte)) else ord(" ") for byte in range(256))
+# What each byte becomes: a letter its lower case, a digit itself, and any other a space.
+_TOKEN_BYTES = bytes(byte if re.fullmatch(TOKEN_PATTERN, chr(byte)) else ord(" ") for byte in bytes(range(256)).lower())
+
+# The only letters beyond ASCII whose lower case holds an ASCII letter.
+_LOWERED_INTO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
 
 
 @dataclass(frozen=True)
@@ -29,16 +33,17 @@ class Occurrences:
     text_count: int
 
     @classmethod
-    def in_texts(cls, lowered: pa.Array) -> Occurrences:
-        """The occurrences in texts that are lower-cased already. A null text has none."""
-        validity, offsets, characters = lowered.buffers()
-        spaced = pa.py_buffer(bytes(characters or b"").translate(_SEPARATORS_TO_SPACES))
-        texts = pa.Array.from_buffers(lowered.type, len(lowered), [validity, offsets, spaced], offset=lowered.offset)
-        pieces = pc.ascii_split_whitespace(texts)
+    def in_texts(cls, texts: pa.Array) -> Occurrences:
+        """The occurrences in a column of texts. A null text has none."""
+        for letter in _LOWERED_INTO_ASCII:
+            texts = pc.replace_substring(texts, letter, letter.lower())
+        validity, offsets, characters = texts.buffers()
+        buffers = [validity, offsets, pa.py_buffer(bytes(characters or b"").translate(_TOKEN_BYTES))]
+        pieces = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset))
         coded = pc.list_flatten(pieces).dictionary_encode()
         numbers = np.asarray(coded.indices)
         is_token = numbers != coded.dictionary.index("").as_py()
-        return cls(element_rows(pieces)[is_token], numbers[is_token], coded.dictionary, len(lowered))
+        return cls(element_rows(pieces)[is_token], numbers[is_token], coded.dictionary, len(texts))
 
     def per_text(self) -> np.ndarray:
         return np.bincount(self.rows, minlength=self.text_count)

@@ -1 +1 @@
-"""Column expressions. Each takes column names and runs in the JVM."""
+"""Column expressions over texts, grades and vectors. Each takes the names of its input columns."""

@@ -18,10 +18,13 @@ TRAIN, HOLDOUT = "train", "holdout"
 
 def label_score(label: str = "label") -> Column:
     """A label as a number. Case does not matter, but a padded label is not recognised."""
-    grade = F.lower(label)
+
+    def reads(grade: str) -> Column:
+        return F.col(label).rlike(rf"(?i)\A{grade}\z")
+
     return (
-        F.when(grade == "exact", GRADE_SCORES["exact"])
-        .when(grade == "partial", GRADE_SCORES["partial"])
+        F.when(reads("partial"), GRADE_SCORES["partial"])
+        .when(reads("exact"), GRADE_SCORES["exact"])
         .otherwise(GRADE_SCORES["irrelevant"])
     )
 

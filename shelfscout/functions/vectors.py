@@ -1,17 +1,25 @@
-"""Expressions over vectors, which are arrays of floats or doubles. All arithmetic is in doubles."""
+"""Expressions over vectors, which are arrays of floats or doubles. All arithmetic is in doubles.
 
-from __future__ import annotations
+The checks run in the JVM. The arithmetic runs on Arrow batches, because Spark has no vector functions and
+interprets the lambdas of ``aggregate`` and ``zip_with`` element by element, which is several times slower.
+A vector that is null or holds a null, NaN or infinite element gives null.
+"""
 
-from collections.abc import Iterable
+from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfscout import matrices
+from shelfscout.matrices import Lists, row_dots, row_norms, row_squares
+
 # Similarities are compared after rounding to this many decimals, so that rounding error breaks no tie.
 DECIMALS = 9
 
-# Sums over wider vectors stay loops, because the generated class would grow too large.
-WIDEST_WRITTEN_OUT = 512
+MEASURES_SCHEMA = "cosine double, dot double, distance double"
 
 
 def is_finite(vector: str, width: int | None = None) -> Column:
@@ -27,7 +35,7 @@ def is_finite(vector: str, width: int | None = None) -> Column:
 
 def is_nonzero(vector: str) -> Column:
     """True if some element is not zero."""
-    return F.expr(f"coalesce(array_max({vector}) > 0 OR array_min({vector}) < 0, false)")
+    return F.expr(f"coalesce(get({vector}, 0) != 0 OR array_max({vector}) > 0 OR array_min({vector}) < 0, false)")
 
 
 def is_searchable(vector: str, width: int) -> Column:
@@ -35,48 +43,41 @@ def is_searchable(vector: str, width: int) -> Column:
     return is_finite(vector, width) & is_nonzero(vector)
 
 
-def norm(vector: str | Column) -> Column:
+def norm(vector: str) -> Column:
     """Euclidean length."""
-    return F.sqrt(F.aggregate(vector, F.lit(0.0), _add_square))
+
+    @F.arrow_udf("double")
+    def vector_norm(vectors: pa.Array) -> pa.Array:
+        return pa.array(_norms(vectors), from_pandas=True)
+
+    return vector_norm(vector)
 
 
 def normalize(vector: str) -> Column:
     """The vector at unit length; a zero vector stays as it is."""
 
-    def scaled(squared_length: Column) -> Column:
-        unit = F.transform(vector, lambda element: element / F.sqrt(squared_length))
-        return F.when(squared_length == 0, F.col(vector).cast("array<double>")).otherwise(unit)
+    @F.arrow_udf("array<double>")
+    def unit_vector(vectors: pa.Array) -> pa.Array:
+        norms, lengths = _norms(vectors), matrices.list_lengths(vectors)
+        scaled = np.asarray(pc.list_flatten(vectors)) / np.repeat(np.where(norms == 0, 1.0, norms), lengths)
+        return matrices.to_lists(scaled, lengths, is_null=np.isnan(norms))
 
-    return F.aggregate(vector, F.lit(0.0), _add_square, scaled)
+    return unit_vector(vector)
 
 
-def rescale(vector: str, factors: Iterable[float]) -> Column:
-    """Each element times the factor of its position."""
-    literals = ", ".join(f"{float(factor)!r}D" for factor in factors)
-    return F.zip_with(vector, F.expr(f"array({literals})"), lambda element, factor: element * factor)
+def cosine(left: str, right: str) -> Column:
+    """Cosine similarity: 0 with a zero vector, and null if the widths differ."""
+    return _measures(left, right)["cosine"]
 
 
-def dot(left: str, right: str, usual_width: int | None = None) -> Column:
-    """Dot product; null if the widths differ. Vectors of ``usual_width`` take a faster path."""
-    return _sum_over_elements(left, right, "double({x}) * double({y})", usual_width)
+def dot(left: str, right: str) -> Column:
+    """Dot product; null if the widths differ."""
+    return _measures(left, right)["dot"]
 
 
-def squared_distance(left: str, right: str, usual_width: int | None = None) -> Column:
+def squared_distance(left: str, right: str) -> Column:
     """Squared Euclidean distance; null if the widths differ."""
-    return _sum_over_elements(left, right, "power(double({x}) - double({y}), 2D)", usual_width)
-
-
-def cosine(left: str, right: str, usual_width: int | None = None, norms: Column | None = None) -> Column:
-    """Cosine similarity, 0 with a zero vector.
-
-    Where a join repeats vectors, compute their lengths before it and pass the product as ``norms``.
-    """
-    return cosine_of(dot(left, right, usual_width), norm(left) * norm(right) if norms is None else norms)
-
-
-def cosine_of(dot_product: Column, norms: Column) -> Column:
-    """The cosine of two vectors, from their dot product and the product of their lengths."""
-    return dot_product / F.when(norms != 0, norms).otherwise(1.0)
+    return _measures(left, right)["distance"]
 
 
 def rounded_level(similarity: str) -> Column:
@@ -89,29 +90,35 @@ def shown_distance(distance: str = "distance") -> Column:
     return F.when(F.col(distance) < 10.0**-DECIMALS, 0.0).otherwise(F.col(distance))
 
 
-def _add_square(total: Column, element: Column) -> Column:
-    return total + element.cast("double") * element
-
-
-def _sum_over_elements(left: str, right: str, term: str, usual_width: int | None) -> Column:
-    """Add up ``term`` over matching elements.
-
-    Spark interprets lambdas but compiles a sum that is written out, which is several times faster.
-    The loop must stay as the other branch even where all widths are known: it keeps the sum out of
-    whole-stage code generation, whose one method would be too long for the JVM to compile.
-    """
-    terms = f"zip_with({left}, {right}, (_x, _y) -> {term.format(x='_x', y='_y')})"
-    looped = f"aggregate({terms}, 0D, (_sum, _term) -> _sum + _term)"
-    if not usual_width or usual_width > WIDEST_WRITTEN_OUT:
-        return F.expr(looped)
-    written_out = _balanced_sum(
-        [term.format(x=f"get({left}, {position})", y=f"get({right}, {position})") for position in range(usual_width)]
-    )
-    return F.expr(f"if(size({left}) = {usual_width} AND size({right}) = {usual_width}, {written_out}, {looped})")
-
-
-def _balanced_sum(terms: list[str]) -> str:
-    if len(terms) == 1:
-        return terms[0]
-    half = len(terms) // 2
-    return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})"
+def measure_pairs(left: Lists, right: Lists, left_rows: np.ndarray, right_rows: np.ndarray) -> pa.RecordBatch:
+    """Inside a task: the ``MEASURES_SCHEMA`` of the given pairs of rows, for vectors of any equal width."""
+    measures = np.full((3, len(left_rows)), np.nan)
+    for width in filter(None, np.intersect1d(matrices.list_lengths(left), matrices.list_lengths(right))):
+        left_fits, lefts = matrices.vectors_of_width(left, width)
+        right_fits, rights = matrices.vectors_of_width(right, width)
+        left_places, right_places = np.cumsum(left_fits) - 1, np.cumsum(right_fits) - 1
+        pairs = np.flatnonzero(left_fits[left_rows] & right_fits[right_rows])
+        for part in matrices.portions(len(pairs), matrices.CACHED_NUMBERS // width):
+            own = pairs[part]
+            x, y = lefts[left_places[left_rows[own]]], rights[right_places[right_rows[own]]]
+            with np.errstate(invalid="ignore"):
+                dots = row_dots(x, y)
+                measures[:, own] = dots / (row_norms(x) * row_norms(y))[:, 0], dots, row_squares(x - y)
+    unusable = ~np.isfinite(measures).all(axis=0)
+    return pa.record_batch([pa.array(values, mask=unusable) for values in measures], ["cosine", "dot", "distance"])
+
+
+def _measures(left: str, right: str) -> Column:
+    @F.arrow_udf(MEASURES_SCHEMA)
+    def compare_vectors(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        rows = np.arange(len(lefts))
+        return measure_pairs(lefts, rights, rows, rows).to_struct_array()
+
+    return compare_vectors(left, right)
+
+
+def _norms(vectors: pa.Array) -> np.ndarray:
+    """NaN stands for an unusable vector."""
+    squares = np.square(np.asarray(pc.list_flatten(vectors)), dtype=np.float64)
+    norms = np.sqrt(np.bincount(matrices.element_rows(vectors), squares, len(vectors)))
+    return np.where(np.isfinite(norms) & np.asarray(vectors.is_valid()), norms, np.nan)

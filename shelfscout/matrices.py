@@ -10,17 +10,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Work on about this many numbers at a time stays in the processor's cache.
-CACHED_NUMBERS = 1 << 18
+CACHED_NUMBERS = 1 << 15
 
+Lists = pa.Array | pa.ChunkedArray
 
-def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type | None = np.float64) -> np.ndarray:
+
+def to_matrix(vectors: Lists, width: int, dtype: type | None = np.float64) -> np.ndarray:
     """A column of vectors that all have ``width`` elements, as a matrix. Without ``dtype`` nothing is converted."""
     return np.asarray(pc.list_flatten(vectors), dtype=dtype).reshape(len(vectors), width)
 
 
-def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.Array:
+def vectors_of_width(vectors: Lists, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of any vectors have ``width`` elements, and those as a matrix. A null element is NaN."""
+    lengths = list_lengths(vectors)
+    elements = np.asarray(pc.list_flatten(vectors))[np.repeat(lengths == width, lengths)]
+    return lengths == width, elements.astype(np.float64, copy=False).reshape(-1, width)
+
+
+def usable_matrix(vectors: Lists, width: int) -> np.ndarray:
+    """Any vectors as a matrix, with a zero row for each that is null, of another width or not finite."""
+    fits, fitting = vectors_of_width(vectors, width)
+    fitting[~np.isfinite(fitting).all(axis=1)] = 0
+    if fits.all():
+        return fitting
+    matrix = np.zeros((len(vectors), width))
+    matrix[fits] = fitting
+    return matrix
+
+
+def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
     """A column of lists that take ``lengths`` of the ``values`` in turn."""
-    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)), pa.int32()), values)
+    offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
+    return pa.ListArray.from_arrays(offsets, values, mask=None if is_null is None else pa.array(is_null))
 
 
 def to_vectors(matrix: np.ndarray) -> pa.Array:
@@ -28,9 +49,14 @@ def to_vectors(matrix: np.ndarray) -> pa.Array:
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
 
-def element_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def list_lengths(lists: Lists) -> np.ndarray:
+    """The length of each list; 0 for a null one."""
+    return np.asarray(pc.list_value_length(lists).fill_null(0))
+
+
+def element_rows(lists: Lists) -> np.ndarray:
     """For each element of a column of lists, the number of its row."""
-    return np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists).fill_null(0)))
+    return np.repeat(np.arange(len(lists)), list_lengths(lists))
 
 
 def portions(count: int, size: int) -> Iterator[slice]:
@@ -44,21 +70,43 @@ def row_dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
+def row_squares(matrix: np.ndarray) -> np.ndarray:
+    """Squared lengths of the rows."""
+    return row_dots(matrix, matrix)
+
+
+def pair_dots(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """Dot products of the given pairs of rows."""
+    dots = np.empty(len(left_rows))
+    for part in portions(len(dots), CACHED_NUMBERS // left.shape[1]):
+        dots[part] = row_dots(left.take(left_rows[part], axis=0), right.take(right_rows[part], axis=0))
+    return dots
+
+
 def row_norms(matrix: np.ndarray) -> np.ndarray:
     """Lengths of the rows as a divisor: a column, with infinity for a zero row, which so stays zero."""
-    lengths = np.sqrt(row_dots(matrix, matrix))
+    lengths = np.sqrt(row_squares(matrix))
     return np.where(lengths > 0, lengths, np.inf)[:, None]
 
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """The rows at unit length; zero rows stay zero."""
+    """The rows at unit length, in double precision; zero rows stay zero."""
+    matrix = matrix.astype(np.float64, copy=False)
     return matrix / row_norms(matrix)
 
 
-def fits_single_precision(squared_lengths: np.ndarray) -> bool:
-    """Whether products of vectors of these lengths neither overflow nor vanish as 32-bit floats."""
-    nonzero = squared_lengths[squared_lengths > 0]
-    return bool(((nonzero > 1e-20) & (nonzero < 1e20)).all())
+def fastest_precision(*squared_lengths: np.ndarray) -> type:
+    """32-bit floats, unless products of vectors of these lengths would overflow or vanish in them."""
+    squares = np.concatenate(squared_lengths)
+    return np.float32 if ((squares == 0) | ((squares > 1e-20) & (squares < 1e20))).all() else np.float64
+
+
+def rare_trues(flags: np.ndarray) -> np.ndarray:
+    """Like ``flatnonzero``, but several times faster where few flags are set, as it skips eight at a time."""
+    packed = np.packbits(flags)
+    filled = np.flatnonzero(packed != 0)
+    byte_numbers, bits = np.divmod(np.flatnonzero(np.unpackbits(packed[filled]).view(bool)), 8)
+    return 8 * filled[byte_numbers] + bits
 
 
 def places_in_runs(starts_run: np.ndarray) -> np.ndarray:
@@ -70,8 +118,8 @@ def places_in_runs(starts_run: np.ndarray) -> np.ndarray:
 def rows_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct whole number in ``values``, with the rows that hold it."""
     order = np.argsort(values, kind="stable")
-    distinct, starts = np.unique(values[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, starts[1:]))
+    starts = np.flatnonzero(np.diff(values[order], prepend=np.inf))
+    return zip(values[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
 @dataclass(frozen=True)
@@ -91,13 +139,13 @@ class SparseMatrix:
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
         """The product with a dense matrix. Rows with equally many entries are multiplied together."""
-        entries = np.argsort(self.rows, kind="stable")
+        entries = np.argsort(self.rows.astype(np.min_scalar_type(self.shape[0])), kind="stable")
         lengths = np.bincount(self.rows, minlength=self.shape[0])
         starts = np.cumsum(lengths) - lengths
         columns, values = self.columns[entries], self.values[entries].astype(np.float64)
         product = np.zeros((self.shape[0], dense.shape[1]))
         for length, rows in rows_by_value(lengths):
-            for part in portions(len(rows), CACHED_NUMBERS // max(4 * length * dense.shape[1], 1)):
+            for part in portions(len(rows), 2 * CACHED_NUMBERS // max(length * dense.shape[1], 1)):
                 own = starts[rows[part], None] + np.arange(length)
-                product[rows[part]] = np.einsum("ij,ijk->ik", values[own], dense.take(columns[own], axis=0))
+                product[rows[part]] = (values[own][:, None] @ dense.take(columns[own], axis=0))[:, 0]
         return product

@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.encoders import Encoder, load_encoder
-from shelfscout.functions.vectors import is_nonzero
+from shelfscout.functions.vectors import shown_distance
 from shelfscout.operators.indexing import create_index
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.scoring import Scoring
-from shelfscout.operators.search import encode_searchable, shown_distance
+from shelfscout.operators.skew import fetch_details, salted_join
 from shelfscout.sources.index import BASE, EmptyBuildError, VectorIndex
 from shelfscout.sources.registry import ModelVersion
+from shelfscout.workspace import materialize
 
 
 class ProductSearch:
@@ -40,29 +41,33 @@ class ProductSearch:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, variant: str = BASE) -> ProductSearch:
+        """Reopen the encoder and the index that ``build`` stored."""
         return cls(load_encoder(spark, f"{folder}/encoder"), VectorIndex(spark, f"{folder}/index", variant))
 
     @classmethod
     def load_version(cls, spark: SparkSession, version: ModelVersion) -> ProductSearch:
+        """Reopen a registered model."""
         return cls.load(spark, version.folder, version.variant)
 
-    def predict(self, queries: DataFrame, k: int = TOP_K, metric: str = "l2sq", with_texts: bool = True) -> DataFrame:
-        """The ``k`` best products for every row of ``queries``, which has a ``query`` column.
+    def search(self, queries: DataFrame, k: int = TOP_K, metric: str = "l2sq") -> DataFrame:
+        """The ``k`` best products for distinct rows with a ``query`` column: adds rank, product_id and ``score``.
 
-        Adds rank, product_id, product_name and product_description (``with_texts``), and ``score``: by default the squared
-        distance, so smaller is nearer. Each distinct text is searched once. A text in which the
-        encoder can read nothing gets no hits.
+        By default the score is the squared distance, so smaller is nearer. A text in which the encoder can
+        read nothing gets no hits.
         """
         scoring = Scoring(self.encoder.width, metric)
-        indexed = self.index.read()
-        texts = indexed.selectExpr("product_id", "product_name", "product_text AS product_description")
-        hits = nearest(
-            encode_searchable(queries.select("query").distinct(), self.encoder, "query"),
-            indexed.where(is_nonzero("embedding")),
-            scoring,
-            k,
-            details=texts if with_texts else None,
-        )
+        hits = nearest(self.encoder.encode_readable(queries, "query"), self.index.read(), scoring, k)
         score = shown_distance() if metric == "l2sq" else F.col(scoring.column)
-        shown = texts.columns if with_texts else ["product_id"]
-        return queries.join(hits, "query").select(*queries.columns, "rank", *shown, score.alias("score"))
+        return hits.select(*queries.columns, "rank", "product_id", score.alias("score"))
+
+    def predict(self, requests: DataFrame, k: int = TOP_K, metric: str = "l2sq", with_texts: bool = True) -> DataFrame:
+        """Like ``search``, for any rows: a text is searched once however many requests share it.
+
+        ``with_texts`` adds each hit's product_name, and its indexed text as product_description.
+        """
+        requests = materialize(requests)
+        hits, shown = self.search(requests.select("query").distinct(), k, metric), ["product_id"]
+        if with_texts:
+            texts = self.index.read().selectExpr("product_id", "product_name", "product_text AS product_description")
+            hits, shown = fetch_details(hits, texts, "product_id"), texts.columns
+        return salted_join(requests, hits, "query").select(*requests.columns, "rank", *shown, "score")

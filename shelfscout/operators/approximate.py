@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.encoders import Encoder
+from shelfscout.functions.vectors import shown_distance
+from shelfscout.operators.catalog import distinct_requests
 from shelfscout.operators.cell_index import FEWEST_CANDIDATES
-from shelfscout.operators.cells import Cells, probes_for_recall, train_cells
+from shelfscout.operators.cells import Cells, calibration_sample, probes_for_recall, train_cells
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import top_per_group
 from shelfscout.operators.scoring import Scoring
-from shelfscout.operators.search import distinct_requests, encode_searchable, shown_distance
+from shelfscout.operators.skew import lookup_join, salted_join
 from shelfscout.workspace import materialize
 
 # Cells for searching need to be compact, not settled.
@@ -28,12 +30,12 @@ def answer_requests_approximately(
     Each distinct text searches the cells near it. How many is measured beforehand: as few as give
     ``recall`` on a sample of the traffic.
     """
-    products = materialize(encode_searchable(documents, encoder, "product_text").select("product_id", "embedding"))
+    products = materialize(encoder.encode_readable(documents, "product_text").select("product_id", "embedding"))
     cells = train_cells(products, encoder.width, seed=seed, most_passes=LAYOUT_PASSES)
-    requests = distinct_requests(requests)
-    traffic = requests.orderBy(F.xxhash64(F.lit(seed), "request_id")).limit(1000)
-    probes = probes_for_recall(cells, encode_searchable(traffic, encoder, "query"), "request_id", products, k, recall, seed)
-    texts = encode_searchable(requests.select("query").distinct(), encoder, "query")
+    requests = materialize(distinct_requests(requests))
+    traffic = encoder.encode_readable(calibration_sample(requests, "request_id", seed), "query")
+    probes = probes_for_recall(cells, traffic, products, k, recall)
+    texts = encoder.encode_readable(requests.select("query").distinct(), "query")
     hits = nearest(
         cells.route(texts, probes, max(k, FEWEST_CANDIDATES)),
         cells.assign(products).withColumnRenamed("cell", "group"),
@@ -41,7 +43,7 @@ def answer_requests_approximately(
         k,
         groups_per_district=cells.per_district(requests.sparkSession),
     )
-    return requests.join(hits, "query").select("request_id", "rank", "product_id", "distance", "candidates")
+    return salted_join(requests, hits, "query").select("request_id", "rank", "product_id", "distance", "candidates")
 
 
 def similar_to_each(vectors: DataFrame, width: int, k: int = TOP_K, recall: float = 0.96, seed: int = 0) -> DataFrame:
@@ -50,26 +52,10 @@ def similar_to_each(vectors: DataFrame, width: int, k: int = TOP_K, recall: floa
     Of products with equal vectors only the first ``k + 1`` take part in the search, since no other
     can be anyone's neighbour. The rest have their neighbours among those, at distance 0.
     """
-    searched = materialize(top_per_group(vectors, ["embedding"], "product_id", k + 1, rank="copy_no"))
-    cells = train_cells(searched, width, seed=seed, most_passes=LAYOUT_PASSES)
-    recall_with_itself = (k * recall + 1) / (k + 1)
-    probes = probes_for_recall(cells, searched, "product_id", searched, k + 1, recall_with_itself, seed)
-    routed = materialize(cells.route(searched, probes, max(k + 1, FEWEST_CANDIDATES)))
-    hits = nearest(
-        routed.selectExpr("product_id AS source_id", "embedding", "groups"),
-        routed.selectExpr("product_id", "embedding", "groups[0] AS `group`"),
-        Scoring(width),
-        k + 1,
-        groups_per_district=cells.per_district(vectors.sparkSession),
-        broadcast_queries=False,
-    )
-    others = top_per_group(hits.where("product_id != source_id").drop("rank"), ["source_id"], "distance, product_id", k)
-    found = others.select(
-        F.col("source_id").alias("product_id"),
-        "rank",
-        F.col("product_id").alias("neighbour_id"),
-        shown_distance().alias("distance"),
-    )
+    halves = (F.hex(F.xxhash64(F.lit(half), "embedding")) for half in range(2))
+    vectors = vectors.withColumn("fingerprint", F.concat_ws("-", *halves))
+    searched = materialize(top_per_group(vectors, ["fingerprint"], ["product_id"], k + 1, rank="copy_no"))
+    found = _near_others(searched.select("product_id", "embedding"), width, k, recall, seed)
     return found.unionByName(_neighbours_of_surplus_copies(vectors, searched, k))
 
 
@@ -82,36 +68,60 @@ def recall_curve(
     each ring once yields the result of every setting, and the exact one, from a single scan.
     """
     ends = sorted({*probe_counts, max(len(cells), *probe_counts)})
-    rings = ", ".join(f"{end}, slice(groups, {start + 1}, {end - start})" for start, end in zip([0, *ends], ends))
-    sizes = f"CAST(array({', '.join(f'{size}L' for size in cells.sizes)}) AS array<bigint>)"
+    rings = [
+        F.struct(F.lit(end).alias("ring"), F.slice("groups", start + 1, end - start).alias("groups"))
+        for start, end in zip([0, *ends], ends)
+    ]
+    sizes = F.lit(cells.sizes.tolist()).cast("array<bigint>")
     visits = (
         cells.route(queries, ends[-1])
-        .selectExpr("query_id", "embedding", f"stack({len(ends)}, {rings}) AS (ring, groups)")
-        .selectExpr("*", f"aggregate(groups, 0L, (total, cell) -> total + {sizes}[cell]) AS scored")
+        .select("query_id", "embedding", F.inline(F.array(*rings)))
+        .withColumn("scored", F.aggregate("groups", F.lit(0).cast("bigint"), lambda total, cell: total + sizes[cell]))
     )
     hits = nearest(visits, cells.assign(products).withColumnRenamed("cell", "group"), Scoring(cells.width), k)
-    per_query = hits.groupBy("query_id").agg(
-        F.expr("sort_array(collect_list(struct(distance, ring, if(rank = 1, scored, 0L) AS scored))) AS hits")
+
+    is_searched = F.col("ring") <= F.col("probes")
+    per_query = (
+        hits.withColumn("as_near_as_exact", F.rank().over(Window.partitionBy("query_id").orderBy("distance")) <= k)
+        .withColumn("probes", F.explode(F.lit(list(probe_counts))))
+        .groupBy("query_id", "probes")
+        .agg(
+            F.least(F.count("*"), F.lit(k)).alias("exact_hits"),
+            F.least(F.count_if(is_searched & F.col("as_near_as_exact")), F.lit(k)).alias("found_hits"),
+            F.sum(F.when(is_searched & (F.col("rank") == 1), F.col("scored"))).alias("scored"),
+        )
     )
-    settings = per_query.selectExpr(
-        "hits", f"least(size(hits), {k}) AS exact_hits", f"explode(array({', '.join(map(str, probe_counts))})) AS probes"
-    ).selectExpr(
-        "probes",
-        "exact_hits",
-        f"least(size(filter(hits, h -> h.ring <= probes AND h.distance <= hits[exact_hits - 1].distance)), {k}) AS found",
-        "aggregate(hits, 0L, (total, h) -> total + if(h.ring <= probes, h.scored, 0L)) AS scored",
+    return per_query.groupBy("probes").agg(
+        F.sum("exact_hits").alias("exact_hits"),
+        F.sum("found_hits").alias("found_hits"),
+        (F.sum("found_hits") / F.sum("exact_hits")).alias("recall"),
+        F.try_divide(F.avg("scored"), F.lit(int(cells.sizes.sum()))).alias("scored_share"),
     )
-    return settings.groupBy("probes").agg(
-        F.expr("sum(exact_hits) AS exact_hits"),
-        F.expr("sum(found) AS found_hits"),
-        F.expr("sum(found) / sum(exact_hits) AS recall"),
-        F.expr(f"try_divide(avg(scored), {cells.sizes.sum()}L) AS scored_share"),
+
+
+def _near_others(vectors: DataFrame, width: int, k: int, recall: float, seed: int) -> DataFrame:
+    """Each product asks for one hit more, because it finds itself."""
+    cells = train_cells(vectors, width, seed=seed, most_passes=LAYOUT_PASSES)
+    calibration = calibration_sample(vectors, "product_id", seed)
+    probes = probes_for_recall(cells, calibration, vectors, k + 1, recall=(k * recall + 1) / (k + 1))
+    routed = materialize(cells.route(vectors, probes, max(k + 1, FEWEST_CANDIDATES)))
+    hits = nearest(
+        routed.selectExpr("product_id AS source_id", "embedding", "groups"),
+        routed.selectExpr("product_id", "embedding", "groups[0] AS `group`"),
+        Scoring(width),
+        k + 1,
+        groups_per_district=cells.per_district(vectors.sparkSession),
+        broadcast_queries=False,
     )
+    others = top_per_group(hits.where("product_id != source_id"), ["source_id"], ["distance", "product_id"], k)
+    ranked = others.select("source_id", "rank", "product_id", shown_distance())
+    return ranked.toDF("product_id", "rank", "neighbour_id", "distance")
 
 
 def _neighbours_of_surplus_copies(vectors: DataFrame, searched: DataFrame, k: int) -> DataFrame:
-    full = searched.join(searched.where(f"copy_no = {k + 1}").select("embedding"), "embedding", "left_semi")
-    firsts = materialize(full.groupBy("embedding").agg(F.expr("sort_array(collect_list(product_id)) AS first_ids")))
-    surplus = vectors.join(firsts, "embedding").where(f"product_id > first_ids[{k}]")
-    places = surplus.selectExpr("product_id", f"posexplode(slice(first_ids, 1, {k})) AS (place, neighbour_id)")
+    """``searched`` holds at most ``k + 1`` products per fingerprint, which bounds the lists."""
+    firsts = searched.groupBy("fingerprint").agg(F.sort_array(F.collect_list("product_id")).alias("first_ids"))
+    copies = lookup_join(vectors.drop("embedding"), firsts.where(F.size("first_ids") > k), "fingerprint")
+    surplus = copies.where(F.col("product_id") > F.get("first_ids", k))
+    places = surplus.select("product_id", F.posexplode(F.slice("first_ids", 1, k)).alias("place", "neighbour_id"))
     return places.selectExpr("product_id", "place + 1 AS rank", "neighbour_id", "0D AS distance")

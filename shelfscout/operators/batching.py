@@ -2,59 +2,45 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.functions.grades import label_score
-from shelfscout.operators.catalog import listings
-from shelfscout.operators.ordering import number_copies, running_totals, with_position
+from shelfscout.operators.ordering import Order, repeat_rows, with_position
+from shelfscout.operators.pairs import JudgedPairs
+from shelfscout.operators.skew import Salting, lookup_join
+from shelfscout.workspace import materialize
 
 # Pairs per training batch.
 TRAINING_BATCH_SIZE = 16
 
-_SLICES_PER_TASK = 16
-
 
-def with_insert_batch(documents: DataFrame, batch_size: int) -> DataFrame:
-    """Add ``batch_no``: consecutive batches of ``batch_size`` documents in product_id order."""
-    _check_batch_size(batch_size)
-    numbered = with_position(documents, ["product_id"], "position")
-    return numbered.selectExpr("* EXCEPT (position)", f"(position - 1) DIV {batch_size} AS batch_no")
+def with_batch_no(rows: DataFrame, order: Order, batch_size: int) -> DataFrame:
+    """Add ``batch_no``: consecutive batches of ``batch_size`` rows in the given order, numbered from 0."""
+    if batch_size < 1:
+        raise ValueError(f"A batch holds at least one row, not {batch_size}.")
+    numbered = with_position(rows, order, "position")
+    return numbered.withColumn("batch_no", F.expr(f"(position - 1) DIV {batch_size}")).drop("position")
 
 
-def shuffled_pair_batches(
-    products: DataFrame,
-    queries: DataFrame,
-    judgments: DataFrame,
-    batch_size: int = TRAINING_BATCH_SIZE,
-    seed: int = 0,
-) -> DataFrame:
-    """All graded text pairs, shuffled as a whole: (query_id, product_id, query, product_text, score, batch_no).
+def shuffled_pair_batches(pairs: JudgedPairs, batch_size: int = TRAINING_BATCH_SIZE, seed: int = 0) -> DataFrame:
+    """All ``text_pairs``, shuffled as a whole: (query_id, product_id, query, product_text, score, batch_no).
 
-    A pair's place follows from a hash of the seed, its content and its number among its copies. So
-    copies are dealt apart, and neither row order nor partitioning changes the batches.
+    A pair's place follows from a hash of the seed, its content and its number among its copies. So copies are
+    dealt apart, and neither row order nor partitioning changes the batches. Product texts are joined last, so
+    they are shuffled once per product and not once per pair.
     """
-    _check_batch_size(batch_size)
-    slices = _SLICES_PER_TASK * int(judgments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    graded = judgments.select("query_id", "product_id", label_score().alias("score"))
-    pairs = (
-        _with_row_hash(graded, "judgment_hash")
-        .join(_with_row_hash(listings(products).drop("product_name"), "product_hash"), "product_id")
-        .join(_with_row_hash(queries.select("query_id", "query").dropna(), "query_hash"), "query_id")
-        .selectExpr("*", f"xxhash64({seed}L, judgment_hash, product_hash, query_hash) AS lot")
-        .selectExpr("*", f"int(pmod(lot, {slices})) AS slice")
-    )
-    placed = running_totals(pairs, ["lot", "judgment_hash", "product_hash", "query_hash"], {"position": "1"})
-    return placed.selectExpr(
-        "query_id", "product_id", "query", "product_text", "score", f"(position - 1) DIV {batch_size} AS batch_no"
-    )
-
-
-def _with_row_hash(frame: DataFrame, name: str) -> DataFrame:
-    columns = frame.columns
-    return number_copies(frame, "copy_no").selectExpr(*columns, f"xxhash64({', '.join(columns)}, copy_no) AS {name}")
-
-
-def _check_batch_size(batch_size: int) -> None:
-    if batch_size < 1:
-        raise ValueError(f"A batch holds at least one row, not {batch_size}.")
+    texts = materialize(pairs.products.withColumn("listing", F.xxhash64("product_id", "product_text")))
+    tallies = pairs.pairs.groupBy("query_id", "product_id", "score").count()
+    listed = texts.select("product_id", "listing", F.col("weight").alias("product_rows"))
+    with_listings = replace(pairs.salting, hot_in_left=None).join(tallies, listed)
+
+    content = ["listing", "product_id", "query_id", "query", "score"]
+    copies = F.expr("count * product_rows * weight AS copies")
+    distinct = materialize(lookup_join(with_listings, pairs.queries, "query_id").select(*content, copies))
+    lot = F.xxhash64(F.lit(seed), *content, "copy_no").alias("lot")
+    dealt = with_batch_no(repeat_rows(distinct, "copies", "copy_no").select(lot, *content), ["lot"], batch_size)
+
+    joined = Salting.measure("listing", dealt).join(dealt.drop("lot"), texts, "product_id")
+    return joined.select("query_id", "product_id", "query", "product_text", "score", "batch_no")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.grades import label_score
 from shelfscout.functions.text import product_text
+from shelfscout.operators.skew import Salting, lookup_join
 
 logger = logging.getLogger(__name__)
 
@@ -20,12 +21,12 @@ _NO_PRODUCT_TEXT = "product_name IS NULL AND product_description IS NULL"
 def listings(products: DataFrame) -> DataFrame:
     """(product_id, product_name, product_text) of the rows that have an id and a text."""
     rows = products.select("product_id", "product_name", product_text())
-    return rows.where("product_id IS NOT NULL AND product_text IS NOT NULL")
+    return rows.dropna(subset=["product_id", "product_text"])
 
 
 def documents(products: DataFrame) -> DataFrame:
     """One listing per product: the smallest by name, then text, so that every run picks the same."""
-    first = F.expr("min(struct(product_name, product_text)) AS listing")
+    first = F.min(F.struct("product_name", "product_text")).alias("listing")
     return listings(products).groupBy("product_id").agg(first).select("product_id", "listing.*")
 
 
@@ -47,39 +48,45 @@ def query_texts(queries: DataFrame) -> DataFrame:
     return queries.select("query_id", "query").dropna().distinct()
 
 
-def graded_rows(products: DataFrame, queries: DataFrame, judgments: DataFrame) -> DataFrame:
-    """Every judgment with each row of its product and of its query, and its score.
+def distinct_requests(requests: DataFrame) -> DataFrame:
+    """(request_id, query) of the requests that have a text. Those delivered twice count once."""
+    return requests.select("request_id", "query").dropna().distinct()
 
-    Both joins read plain scans, the shape in which adaptive execution splits a hot key.
-    """
-    return (
-        judgments.select("query_id", "product_id", label_score().alias("score"))
-        .join(products.select("product_id", "product_name", product_text()), "product_id")
-        .join(queries.select("query_id", "query"), "query_id")
-        .select("query_id", "product_id", "query", "product_name", "product_text", "score")
-    )
+
+def request_counts(requests: DataFrame) -> DataFrame:
+    """Each distinct ``query`` text, with the number of ``requests`` that typed it."""
+    return distinct_requests(requests).groupBy("query").agg(F.count("*").alias("requests"))
+
+
+def graded_rows(products: DataFrame, queries: DataFrame, judgments: DataFrame) -> DataFrame:
+    """Every judgment with each row of its product and of its query, and its score."""
+    scored = judgments.select("query_id", "product_id", label_score().alias("score"))
+    texts = products.select("product_id", "product_name", product_text())
+    with_products = Salting.measure("product_id", judgments, products).join(scored, texts)
+    joined = lookup_join(with_products, queries.select("query_id", "query"), "query_id")
+    return joined.select("query_id", "product_id", "query", "product_name", "product_text", "score")
 
 
 def with_judged_rows(product_documents: DataFrame, queries: DataFrame, judgments: DataFrame) -> DataFrame:
     """Add how many judgments of known queries each document has, and whether it has any."""
-    known = judgments.join(queries.select("query_id"), "query_id", "left_semi")
-    counts = known.groupBy("product_id").agg(F.expr("count(1) AS judged_rows"))
+    known = lookup_join(judgments, queries.select("query_id").distinct(), "query_id")
+    counts = known.groupBy("product_id").agg(F.count("*").alias("judged_rows"))
     counted = product_documents.join(counts, "product_id", "left").fillna(0, ["judged_rows"])
-    return counted.selectExpr("*", "judged_rows > 0 AS judged")
+    return counted.withColumn("judged", F.col("judged_rows") > 0)
 
 
 def deciding_updates(updates: DataFrame) -> DataFrame:
     """Per product, the merchant's last change that withdraws it or gives it a text."""
     usable = _updates_with_text(updates).where("withdrawn OR product_text IS NOT NULL")
-    last = F.expr("max(struct(changed_at, update_id, withdrawn, product_name, product_text)) AS change")
-    return usable.groupBy("product_id").agg(last).select("product_id", "change.*")
+    last = F.max(F.struct("changed_at", "update_id", "withdrawn", "product_name", "product_text"))
+    return usable.groupBy("product_id").agg(last.alias("change")).select("product_id", "change.*")
 
 
 def first_listings(updates: DataFrame) -> DataFrame:
     """Per product, the first update to arrive that lists it with a text."""
     usable = _updates_with_text(updates).where("NOT withdrawn AND product_text IS NOT NULL")
-    first = F.expr("min(struct(received_at, update_id, changed_at, product_name, product_text)) AS change")
-    return usable.groupBy("product_id").agg(first).select("product_id", "change.*").drop("received_at")
+    first = F.min(F.struct("received_at", "update_id", "changed_at", "product_name", "product_text"))
+    return usable.groupBy("product_id").agg(first.alias("change")).select("product_id", "change.*").drop("received_at")
 
 
 def integrity_findings(products: DataFrame, queries: DataFrame, judgments: DataFrame) -> DataFrame:
@@ -89,7 +96,7 @@ def integrity_findings(products: DataFrame, queries: DataFrame, judgments: DataF
     """
     by_product = _key_figures(products, judgments, "product_id", _NO_PRODUCT_TEXT)
     by_query = _key_figures(queries, judgments, "query_id", "query IS NULL")
-    by_judgment = judgments.groupBy("id").agg(F.expr("count(1) AS own_rows")).agg(*_id_figures("id"))
+    by_judgment = judgments.groupBy("id").agg(F.count("*").alias("own_rows")).agg(*_id_figures("id"))
     return reduce(
         DataFrame.unionByName,
         [
@@ -113,8 +120,8 @@ def _id_figures(key: str) -> list[Column]:
 
 
 def _key_figures(table: DataFrame, judgments: DataFrame, key: str, lacks_text: str) -> DataFrame:
-    own = table.groupBy(key).agg(F.expr("count(1) AS own_rows"), F.expr(f"count_if({lacks_text}) AS textless_rows"))
-    judged = judgments.groupBy(key).agg(F.expr("count(1) AS judged_rows"))
+    own = table.groupBy(key).agg(F.count("*").alias("own_rows"), F.expr(f"count_if({lacks_text}) AS textless_rows"))
+    judged = judgments.groupBy(key).agg(F.count("*").alias("judged_rows"))
     return own.join(judged, key, "full").agg(
         *_id_figures(key),
         F.expr("sum(textless_rows) AS no_text"),
@@ -125,9 +132,14 @@ def _key_figures(table: DataFrame, judgments: DataFrame, key: str, lacks_text: s
 
 
 def _findings(figures: DataFrame, table_name: str, orphans: str | None = None) -> DataFrame:
+    """One row of figures as one row per finding. Orphans are rows of the judgments."""
+
+    def finding(table: str, name: str, affected: str, total: str) -> Column:
+        counts = F.col(affected).alias("affected_rows"), F.col(total).alias("total_rows")
+        return F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("finding"), *counts)
+
     own = [name for name in ("null_id", "repeated_id", "no_text", "unjudged") if name in figures.columns]
-    rows = [f"'{table_name}', '{name}', {name}, total" for name in own]
+    rows = [finding(table_name, name, name, "total") for name in own]
     if orphans:
-        rows.append(f"'judgments', '{orphans}', orphans, all_judgments")
-    stacked = f"stack({len(rows)}, {', '.join(rows)}) AS (table_name, finding, affected_rows, total_rows)"
-    return figures.fillna(0).selectExpr(stacked)
+        rows.append(finding("judgments", orphans, "orphans", "all_judgments"))
+    return figures.fillna(0).select(F.inline(F.array(*rows)))

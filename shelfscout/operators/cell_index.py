@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfscout.bounded import local_frame
 from shelfscout.matrices import to_matrix, to_vectors
@@ -14,7 +14,7 @@ from shelfscout.operators.cells import Cells
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.scoring import Scoring
 from shelfscout.sources.ledger import Ledger
-from shelfscout.sources.segments import ROWS_PER_FILE, SegmentFolder
+from shelfscout.sources.segments import Segment, SegmentFolder
 
 # Below this many candidates a search saves nothing worth the hits that it would miss.
 FEWEST_CANDIDATES = 160
@@ -34,26 +34,22 @@ class CellIndex:
 
     def build(self, vectors: DataFrame, cells: Cells) -> None:
         """Store (product_id, embedding) grouped by cell, together with the cells."""
-        segment = self._vectors.write(self._grouped(vectors, cells))
-        emptied = Cells(cells.anchors, cells.centres, np.zeros_like(cells.sizes))
-        self._publish(emptied.counting(self._vectors.read([segment])), [segment])
+        self._store(vectors, replace(cells, sizes=np.zeros_like(cells.sizes)), earlier=[])
 
     def add(self, vectors: DataFrame) -> None:
         """Put further products into the existing cells. Those already held are left as they are."""
-        cells = self.cells()
         new = vectors.join(self.vectors().select("product_id"), "product_id", "left_anti")
-        segment = self._vectors.write(cells.assign(new).sortWithinPartitions("cell"))
-        self._publish(cells.counting(self._vectors.read([segment])), [*self._build()["vectors"], segment])
+        self._store(new, self.cells(), earlier=self._builds.newest()["vectors"])
 
     def cells(self) -> Cells:
-        build = self._build()
+        build = self._builds.newest()
         table = self._cells.read([build["cells"]]).toArrow().sort_by("cell")
         anchors, centres = (to_matrix(table[name], build["width"]) for name in ("anchor", "centre"))
         return Cells(anchors, centres, np.array(table["size"]))
 
     def vectors(self) -> DataFrame:
         """(product_id, embedding, cell, distance to the cell's centre)."""
-        return self._vectors.read(self._build()["vectors"]).drop("segment")
+        return self._vectors.read(self._builds.newest()["vectors"]).drop("segment")
 
     def search(
         self, queries: DataFrame, k: int = TOP_K, probes: int | None = None, min_candidates: int = 0
@@ -76,18 +72,10 @@ class CellIndex:
         )
         return hits.withColumnRenamed("group", "cell")
 
-    def _grouped(self, vectors: DataFrame, cells: Cells) -> DataFrame:
-        """Sort by cell into files of like size, so that a search skips row groups and a hot cell is spread."""
-        assigned, rows = cells.assign(vectors), int(cells.sizes.sum())
-        if rows == 0:
-            return assigned.repartitionByRange("cell", "product_id").sortWithinPartitions("cell")
-        files = max(math.ceil(rows / ROWS_PER_FILE), min(self._spark.sparkContext.defaultParallelism, len(cells)))
-        columns = {"cell": range(len(cells)), "start": np.cumsum(cells.sizes) - cells.sizes, "size": cells.sizes}
-        extents = F.broadcast(local_frame(self._spark, "cell int, start bigint, size bigint", columns))
-        file_no = F.expr(f"int((start + pmod(xxhash64(product_id), greatest(size, 1))) DIV {rows // files + 1})")
-        return assigned.join(extents, "cell").repartitionById(files, file_no).sortWithinPartitions("cell")
-
-    def _publish(self, cells: Cells, vector_segments: list) -> None:
+    def _store(self, vectors: DataFrame, cells: Cells, earlier: list[Segment]) -> None:
+        """Files are sorted by cell, so a search skips row groups. Rebalancing spreads a hot cell over several."""
+        added = self._vectors.write(cells.assign(vectors).hint("rebalance", "cell").sortWithinPartitions("cell"))
+        cells = cells.counting(self._vectors.read([added]))
         columns = {
             "cell": range(len(cells)),
             "anchor": to_vectors(cells.anchors),
@@ -95,7 +83,4 @@ class CellIndex:
             "size": cells.sizes,
         }
         segment = self._cells.write(local_frame(self._spark, _CELLS_SCHEMA, columns))
-        self._builds.append({"width": cells.width, "cells": segment, "vectors": vector_segments})
-
-    def _build(self) -> dict:
-        return self._builds.read(self._builds.last_number())
+        self._builds.append({"width": cells.width, "cells": segment, "vectors": [*earlier, added]})

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import local_frame, task_bytes
-from shelfscout.matrices import row_dots, to_lists, to_matrix, to_vectors
+from shelfscout.matrices import fastest_precision, row_squares, to_lists, to_matrix, to_vectors
 from shelfscout.operators import clustering
+from shelfscout.operators.blocks import StoredBlocks
 from shelfscout.operators.neighbours import nearest
 from shelfscout.operators.scoring import Scoring
 
@@ -55,10 +56,10 @@ class Cells:
             matrix = to_matrix(embeddings, width)
             cells = clustering.nearest_points(matrix, anchors)
             gaps = matrix - centres[cells]
-            return pa.StructArray.from_arrays([cells.astype(np.int32), row_dots(gaps, gaps)], ["cell", "distance"])
+            return pa.StructArray.from_arrays([cells.astype(np.int32), row_squares(gaps)], ["cell", "distance"])
 
         placed = vectors.withColumn("home", find_cell.asNondeterministic()("embedding"))
-        return placed.selectExpr("* EXCEPT (home)", "home.*")
+        return placed.select(*vectors.columns, "home.*")
 
     def route(self, queries: DataFrame, probes: int, min_candidates: int = 0) -> DataFrame:
         """Add ``groups``, the cells that a query searches, nearest first, and their ``candidates``.
@@ -76,7 +77,9 @@ class Cells:
 
         @F.arrow_udf("groups array<int>, candidates bigint")
         def find_near_cells(embeddings: pa.Array) -> pa.Array:
-            chunks = clustering.distance_chunks(to_matrix(embeddings, width), anchors)
+            matrix = to_matrix(embeddings, width)
+            precision = fastest_precision(row_squares(matrix), row_squares(anchors))
+            chunks = clustering.distance_chunks(matrix, anchors, precision)
             cells = np.concatenate([_smallest_in_order(chunk, depth) for chunk in chunks])
             held = sizes[cells]
             wanted = (np.arange(depth) < probes) | (np.cumsum(held, axis=1) - held < min_candidates)
@@ -85,7 +88,7 @@ class Cells:
             return pa.StructArray.from_arrays([groups, (held * searched).sum(axis=1)], ["groups", "candidates"])
 
         routed = queries.withColumn("route", find_near_cells.asNondeterministic()("embedding"))
-        return routed.selectExpr("* EXCEPT (route)", "route.*")
+        return routed.select(*queries.columns, "route.*")
 
     def counting(self, assigned: DataFrame) -> Cells:
         """These cells with the rows of ``assigned`` added to their sizes."""
@@ -96,8 +99,8 @@ class Cells:
 
     def per_district(self, spark: SparkSession) -> int:
         """How many neighbouring cells share a tile: half a task's fill, yet enough tiles for all cores."""
-        tiles = max(2 * self.sizes.sum() * 8 * self.width / task_bytes(spark), 2 * spark.sparkContext.defaultParallelism)
-        return max(int(len(self) / tiles), 1)
+        half_full_tiles = 2 * self.sizes.sum() * 8 * self.width / task_bytes(spark)
+        return max(int(len(self) / max(half_full_tiles, 2 * spark.sparkContext.defaultParallelism)), 1)
 
 
 def train_cells(
@@ -112,29 +115,29 @@ def train_cells(
 
     No cell is empty; there are fewer only if there are fewer distinct vectors. Passes over all rows go
     on until moving every vector to its nearest centre would gain at most ``tolerance`` of the summed
-    squared distances, or ``most_passes`` are made. Pass a stored frame, as it is read repeatedly.
+    squared distances, or ``most_passes`` are made.
     """
-    rows, partitions = vectors.count(), vectors.rdd.getNumPartitions()
-    count = min(math.ceil(2 * math.sqrt(rows)), MOST_CELLS) if count is None else count
-    if rows == 0:
+    blocks = clustering.store_vectors(vectors, width, seed)
+    count = min(math.ceil(2 * math.sqrt(blocks.rows)), MOST_CELLS) if count is None else count
+    if blocks.rows == 0:
         return Cells(np.zeros((0, width)), np.zeros((0, width)), np.zeros(0, dtype=np.int64))
     if not 1 <= count <= MOST_CELLS:
         raise ValueError(f"The number of cells must be from 1 to {MOST_CELLS}, not {count}.")
-    sample = _varied_sample(vectors, rows, count, width, seed)
+    sample = _varied_sample(vectors, blocks, count, width, seed)
     anchors = clustering.starting_points(sample, count, seed)
     anchors = anchors[clustering.neighbourly_order(anchors)]
 
     cells, spread, passes = None, math.inf, 0
     while cells is None or passes < most_passes:
-        totals, passes = clustering.table_totals(vectors, anchors, partitions), passes + 1
+        totals, passes = _table_totals(blocks, anchors), passes + 1
         sizes, cost = totals[:, 0].astype(np.int64), totals[:, 1].sum()
         if cells is not None and spread - cost <= tolerance * spread:
             break
         centres = clustering.cluster_means(totals, anchors)
         cells = Cells(anchors, centres, sizes) if sizes.all() else None
-        spread = cost - sizes @ row_dots(centres - anchors, centres - anchors)
+        spread = cost - sizes @ row_squares(centres - anchors)
         anchors = _with_empty_cells_moved(centres, sizes, sample)
-    logger.info("Grouped %d vectors into %d cells in %d passes", rows, len(cells), passes)
+    logger.info("Grouped %d vectors into %d cells in %d passes", blocks.rows, len(cells), passes)
     return cells
 
 
@@ -150,15 +153,18 @@ def random_cells(width: int, count: int, seed: int = 0) -> Cells:
     return Cells(anchors, anchors, np.zeros(count, dtype=np.int64))
 
 
-def probes_for_recall(
-    cells: Cells, queries: DataFrame, query_key: str, products: DataFrame, k: int, recall: float, seed: int = 0
-) -> int:
-    """The fewest probes with which a sample of ``queries`` finds the share ``recall`` of its exact hits."""
-    sample = clustering.sample_vectors(queries, query_key, _CALIBRATION_QUERIES, cells.width, seed)
+def calibration_sample(queries: DataFrame, key: str, seed: int = 0) -> DataFrame:
+    """The few rows on which ``probes_for_recall`` measures."""
+    return queries.orderBy(clustering.lot(key, seed)).limit(_CALIBRATION_QUERIES)
+
+
+def probes_for_recall(cells: Cells, calibration: DataFrame, products: DataFrame, k: int, recall: float) -> int:
+    """The fewest probes with which a ``calibration_sample`` finds the share ``recall`` of its exact hits."""
+    sample = to_matrix(calibration.select("embedding").toArrow()["embedding"], cells.width)
     if len(sample) == 0 or len(cells) == 0:
         return 1
     columns = {"draw": np.arange(len(sample)), "embedding": to_vectors(sample)}
-    drawn = local_frame(queries.sparkSession, "draw bigint, embedding array<double>", columns)
+    drawn = local_frame(products.sparkSession, "draw bigint, embedding array<double>", columns)
     hits = nearest(drawn, products, Scoring(cells.width), k, carry=["embedding"]).toArrow()
     homes = clustering.nearest_points(to_matrix(hits["embedding"], cells.width), cells.anchors)
     distances = np.concatenate(list(clustering.distance_chunks(sample, cells.anchors)))
@@ -168,14 +174,19 @@ def probes_for_recall(
     return probes
 
 
-def _varied_sample(vectors: DataFrame, rows: int, count: int, width: int, seed: int) -> np.ndarray:
+def _table_totals(blocks: StoredBlocks, anchors: np.ndarray) -> np.ndarray:
+    shape = (len(anchors), anchors.shape[1] + 2)
+    return blocks.sum(lambda block: clustering.cluster_totals(block["vectors"], anchors), shape)
+
+
+def _varied_sample(vectors: DataFrame, blocks: StoredBlocks, count: int, width: int, seed: int) -> np.ndarray:
     """A sample with at least ``count`` distinct vectors, if the table has them."""
     size = max(_SAMPLE_PER_CELL * count, _SMALLEST_SAMPLE)
-    sample = clustering.sample_vectors(vectors, "product_id", size, width, seed, rows)
-    if len(sample) == rows or len(np.unique(sample, axis=0)) >= count:
+    sample = clustering.sample_of(blocks, size, width)
+    if len(sample) == blocks.rows or len(np.unique(sample, axis=0)) >= count:
         return sample
     distinct = vectors.select("embedding").distinct()
-    return clustering.sample_vectors(distinct, "embedding", size, width, seed, distinct.count())
+    return clustering.lowest_lots(distinct.select("embedding", clustering.lot("embedding", seed)), size, width)
 
 
 def _with_empty_cells_moved(centres: np.ndarray, sizes: np.ndarray, sample: np.ndarray) -> np.ndarray:

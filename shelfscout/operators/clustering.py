@@ -2,65 +2,76 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfscout.matrices import row_dots, to_matrix
-from shelfscout.operators.totals import sum_batches
+from shelfscout.matrices import SparseMatrix, portions, row_squares, to_matrix, to_vectors
+from shelfscout.operators.blocks import Block, Blocks, StoredBlocks
 
-_SCORES_AT_ONCE = 1 << 19
+_SCORES_AT_ONCE = 1 << 17
 _SEEDING_STEPS = 64
 _SAMPLE_PASSES = 6
 
 
-def distance_chunks(vectors: np.ndarray, points: np.ndarray):
-    """Per chunk of vectors, their squared distances to all points, less each vector's own squared length."""
-    scaled, squares = -2 * points.T, row_dots(points, points)
-    step = max(_SCORES_AT_ONCE // len(points), 1)
-    for start in range(0, max(len(vectors), 1), step):
-        chunk = vectors[start : start + step] @ scaled
-        chunk += squares
-        yield chunk
+def lot(key: str, seed: int) -> Column:
+    """A number from 0 to 1 that looks random, but follows from ``key`` and so not from the partitioning."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), key), 11) / 2.0**53).alias("lot")
 
 
-def nearest_points(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """For each vector, the number of the nearest point."""
-    return np.concatenate([chunk.argmin(axis=1) for chunk in distance_chunks(vectors, points)])
+def store_vectors(vectors: DataFrame, width: int, seed: int) -> StoredBlocks:
+    """Usable (product_id, embedding) as blocks of ``vectors`` and the ``lots`` by which they are sampled."""
 
+    def pack(batch: pa.RecordBatch) -> list[Block]:
+        return [{"vectors": to_matrix(batch["embedding"], width, dtype=None), "lots": np.asarray(batch["lot"])}]
 
-def cluster_totals(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Per point, over the vectors nearest to it: their number, their summed squared distance, their sum."""
-    homes = nearest_points(vectors, points)
-    gaps = vectors - points[homes]
-    columns = [np.ones(len(vectors)), row_dots(gaps, gaps), *vectors.T]
-    return np.stack([np.bincount(homes, column, len(points)) for column in columns], axis=1)
+    return Blocks(vectors.select("embedding", lot("product_id", seed)), pack).stored("lots", rebalance=True)
 
 
-def cluster_means(totals: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The mean of each cluster; a point without members stays where it is."""
-    sizes = totals[..., :1]
-    return np.where(sizes > 0, totals[..., 2:] / np.maximum(sizes, 1), points)
+def sample_of(blocks: StoredBlocks, size: int, width: int) -> np.ndarray:
+    """The ``size`` stored vectors with the lowest lots. Tasks discard most others without sorting them."""
+    highest = (1.25 * size + 100) / max(blocks.rows, 1)
+
+    def draw(block: Block) -> pa.RecordBatch:
+        drawn = block["lots"] <= highest
+        vectors = to_vectors(block["vectors"][drawn].astype(np.float64))
+        return pa.record_batch({"embedding": vectors, "lot": block["lots"][drawn]})
+
+    return lowest_lots(blocks.map(draw, "embedding array<double>, lot double"), size, width)
 
 
-def table_totals(vectors: DataFrame, points: np.ndarray, partitions: int | None = None) -> np.ndarray:
-    """``cluster_totals`` over the ``embedding`` of all rows."""
-    width = points.shape[1]
+def lowest_lots(drawn: DataFrame, size: int, width: int) -> np.ndarray:
+    """The ``size`` embeddings with the lowest ``lot``."""
+    return to_matrix(drawn.orderBy("lot").limit(size).toArrow()["embedding"], width)
 
-    def statistic(batch: pa.RecordBatch) -> np.ndarray:
-        return cluster_totals(to_matrix(batch["embedding"], width), points)
 
-    return sum_batches(vectors.select("embedding"), statistic, (len(points), width + 2), partitions)
+def distance_chunks(vectors: np.ndarray, points: np.ndarray, precision: type = np.float64) -> Iterator[np.ndarray]:
+    """Per chunk of vectors, their squared distances to all points, less each vector's own squared length."""
+    factors = np.vstack([-2 * points.T, row_squares(points)], dtype=precision)
+    extended = np.hstack([vectors, np.ones((len(vectors), 1))], dtype=precision)
+    return (extended[part] @ factors for part in portions(max(len(vectors), 1), _SCORES_AT_ONCE // len(points) + 64))
+
+
+def nearest_points(vectors: np.ndarray, points: np.ndarray, precision: type = np.float64) -> np.ndarray:
+    """For each vector, the number of the nearest point."""
+    return np.concatenate([chunk.argmin(axis=1) for chunk in distance_chunks(vectors, points, precision)])
+
 
+def cluster_totals(vectors: np.ndarray, points: np.ndarray, precision: type = np.float64) -> np.ndarray:
+    """Per point, over the vectors nearest to it: their number, their summed squared distance, their sum."""
+    homes, ones = nearest_points(vectors, points, precision), np.ones(len(vectors))
+    membership = SparseMatrix(homes, np.arange(len(vectors)), ones, (len(points), len(vectors)))
+    return membership @ np.column_stack([ones, row_squares(vectors - points[homes]), vectors])
 
-def sample_vectors(vectors: DataFrame, key: str, size: int, width: int, seed: int, rows: int | None = None) -> np.ndarray:
-    """The ``size`` vectors whose ``key`` hashes lowest, whatever the partitioning.
 
-    Given the number of ``rows``, tasks discard most vectors without sorting them.
-    """
-    share = min(1.0, (1.25 * size + 100) / rows) if rows else 1.0
-    drawn = vectors.selectExpr("embedding", f"shiftrightunsigned(xxhash64({seed}L, {key}), 11) / {2.0**53}D AS lot")
-    return to_matrix(drawn.where(f"lot <= {share}D").orderBy("lot").limit(size).toArrow()["embedding"], width)
+def cluster_means(totals: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The mean of each cluster; a point without members stays where it is."""
+    sizes = totals[..., :1]
+    return np.where(sizes > 0, totals[..., 2:] / np.maximum(sizes, 1), points)
 
 
 def starting_points(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
@@ -68,11 +79,11 @@ def starting_points(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
     distinct, copies = np.unique(sample, axis=0, return_counts=True)
     if len(distinct) <= count:
         return distinct
-    random = np.random.default_rng(seed)
+    random, picks_per_step = np.random.default_rng(seed), math.ceil(count / _SEEDING_STEPS)
     gaps, chosen = np.ones(len(distinct)), np.zeros(len(distinct), dtype=bool)
     while missing := count - chosen.sum():
         odds = np.where(chosen, 0.0, copies * gaps / gaps.max() + 1e-30)
-        picks = random.choice(len(distinct), min(missing, -(-count // _SEEDING_STEPS)), False, odds / odds.sum())
+        picks = random.choice(len(distinct), min(missing, picks_per_step), replace=False, p=odds / odds.sum())
         new_gaps = squared_gaps(distinct, distinct[picks])
         gaps = np.minimum(gaps, new_gaps) if chosen.any() else new_gaps
         chosen[picks] = True
@@ -84,8 +95,7 @@ def starting_points(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
 
 def squared_gaps(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
     """Each vector's squared distance to its nearest point."""
-    gaps = vectors - points[nearest_points(vectors, points)]
-    return row_dots(gaps, gaps)
+    return row_squares(vectors - points[nearest_points(vectors, points)])
 
 
 def neighbourly_order(points: np.ndarray) -> np.ndarray:
@@ -93,7 +103,7 @@ def neighbourly_order(points: np.ndarray) -> np.ndarray:
     if len(points) <= 4:
         return np.arange(len(points))
     centred = points - points.mean(axis=0)
-    axis = centred[row_dots(centred, centred).argmax()]
+    axis = centred[row_squares(centred).argmax()]
     for _ in range(4):
         axis = centred.T @ np.sign(centred @ axis)
     halves = np.array_split(np.argsort(centred @ axis, kind="stable"), 2)

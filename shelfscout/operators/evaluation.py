@@ -1,4 +1,4 @@
-"""How well similarity follows the human grades. Unless noted, ``pairs`` has cosine, score and weight."""
+"""How well similarity follows the human grades. Unless noted, ``pairs`` has a ``cosine`` and a ``score`` per row."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ from shelfscout.encoders import Encoder
 from shelfscout.functions.grades import GRADE_SCORES, grade_name, query_split
 from shelfscout.functions.moments import Moments
 from shelfscout.functions.text import category_levels
-from shelfscout.operators.ordering import running_totals, with_position
-from shelfscout.operators.pairs import scored_judgments, text_cosines
-from shelfscout.operators.search import DECIMALS
+from shelfscout.functions.vectors import rounded_level
+from shelfscout.operators.ordering import running_total, with_position
+from shelfscout.operators.pairs import JudgedPairs, scored_judgments, with_text_cosines
 from shelfscout.sources.index import BASE, TUNED
 from shelfscout.workspace import materialize
 
@@ -26,127 +26,123 @@ _LEVELS_PER_SLICE = 500_000
 
 
 def agreement(moments: Moments = COSINE) -> list[Column]:
-    """The logged figures, from aggregated moments: pairs, cos_sim and corr_coef."""
-    return [moments.count().alias("pairs"), moments.mean_x().alias("cos_sim"), moments.correlation().alias("corr_coef")]
+    """The figures that follow from aggregated moments: pairs, cos_sim, corr_coef and loss."""
+    return [
+        moments.count().alias("pairs"),
+        moments.mean_x().alias("cos_sim"),
+        moments.correlation().alias("corr_coef"),
+        moments.mean_squared_difference().alias("loss"),
+    ]
 
 
-def overall_agreement(pairs: DataFrame) -> DataFrame:
-    return pairs.agg(*COSINE.of_rows()).select(*agreement())
+def agreement_by_variant(pairs: DataFrame, variants: Mapping[str, Moments]) -> DataFrame:
+    """The figures over all pairs, with one row for each named cosine."""
+    aggregates = [aggregate for moments in variants.values() for aggregate in moments.of_rows()]
+    return pairs.agg(*aggregates).select(_row_per_variant(variants))
+
+
+def agreement_by_split_and_variant(pairs: DataFrame) -> DataFrame:
+    """The figures of ``cosine`` (base) and ``tuned_cosine`` (tuned), for training and held-out queries apart."""
+    per_query = pairs.groupBy("query_id").agg(*COSINE.of_rows(), *TUNED_COSINE.of_rows())
+    per_split = per_query.groupBy(query_split().alias("split")).agg(*COSINE.merged(), *TUNED_COSINE.merged())
+    return per_split.select("split", _row_per_variant({BASE: COSINE, TUNED: TUNED_COSINE}))
 
 
 def agreement_by_query(pairs: DataFrame) -> DataFrame:
-    count, cos_sim, corr_coef = agreement()
-    loss = COSINE.mean_squared_difference().alias("loss")
+    """The figures and the mean score of each query."""
     moments = pairs.groupBy("query_id").agg(*COSINE.of_rows())
-    return moments.select("query_id", count, cos_sim, COSINE.mean_y().alias("mean_score"), loss, corr_coef)
+    return moments.select("query_id", *agreement(), COSINE.mean_y().alias("mean_score"))
 
 
 def agreement_by_category(pairs: DataFrame, products: DataFrame) -> DataFrame:
     """The figures for every node of the category tree, with the root as path '' at depth 0.
 
-    Pairs are reduced to products, and those to leaf categories, before anything is repeated per level.
+    Pairs are reduced to products, and those to their categories, before anything is repeated per level.
     """
-    categories = products.groupBy("product_id").agg(F.expr("min(category_hierarchy) AS hierarchy"))
+    categories = products.groupBy("product_id").agg(F.min("category_hierarchy").alias("hierarchy"))
     leaves = (
         pairs.groupBy("product_id")
         .agg(*COSINE.of_rows())
         .join(categories, "product_id", "left")
-        .groupBy(category_levels("hierarchy").alias("levels"))
-        .agg(F.expr("count(1) AS products"), *COSINE.merged())
+        .groupBy("hierarchy")
+        .agg(F.count("*").alias("products"), *COSINE.merged())
+        .withColumn("levels", category_levels("hierarchy"))
     )
     nodes = (
-        leaves.selectExpr("*", "explode(sequence(0, size(levels))) AS depth")
-        .groupBy(F.expr("array_join(slice(levels, 1, depth), ' / ')").alias("path"), "depth")
-        .agg(F.expr("sum(products) AS products"), *COSINE.merged())
+        leaves.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("levels"))))
+        .groupBy(F.array_join(F.slice("levels", 1, "depth"), " / ").alias("path"), "depth")
+        .agg(F.sum("products").alias("products"), *COSINE.merged())
     )
-    count, cos_sim, corr_coef = agreement()
-    return nodes.select("path", "depth", count, "products", cos_sim, corr_coef)
+    return nodes.select("path", "depth", "products", *agreement())
 
 
-def agreement_by_encoder(
-    products: DataFrame, queries: DataFrame, judgments: DataFrame, encoders: Mapping[str, Encoder]
-) -> DataFrame:
-    """Per named encoder, on the same graded text pairs: pairs, cos_sim, corr_coef, loss and zero_pairs."""
+def agreement_by_encoder(text_pairs: JudgedPairs, encoders: Mapping[str, Encoder]) -> DataFrame:
+    """The figures of each named ``encoder`` on the same text pairs, and the ``zero_pairs`` that it cannot read."""
     aggregates, rows = [], []
     for name in encoders:
-        moments = Moments(f"{name}_cosine")
+        moments = Moments(f"{name}_cosine", weight="weight")
         aggregates += [*moments.of_rows(), F.expr(f"sum(weight) FILTER (WHERE {name}_blind) AS {name}_zero_pairs")]
-        rows.append(
-            F.struct(
-                F.lit(name).alias("encoder"),
-                *agreement(moments),
-                moments.mean_squared_difference().alias("loss"),
-                F.expr(f"coalesce({name}_zero_pairs, 0L)").alias("zero_pairs"),
-            )
-        )
-    return text_cosines(products, queries, judgments, encoders).agg(*aggregates).select(F.inline(F.array(*rows)))
+        zero_pairs = F.coalesce(f"{name}_zero_pairs", F.lit(0)).alias("zero_pairs")
+        rows.append(F.struct(F.lit(name).alias("encoder"), *agreement(moments), zero_pairs))
+    return with_text_cosines(text_pairs, encoders).agg(*aggregates).select(F.inline(F.array(*rows)))
 
 
-def agreement_by_split_and_variant(pairs: DataFrame) -> DataFrame:
-    """The figures of ``cosine`` (base) and ``tuned_cosine`` (tuned), for training and held-out queries apart."""
-    per_query = pairs.groupBy("query_id").agg(*COSINE.of_rows(), *TUNED_COSINE.of_rows())
-    per_split = per_query.groupBy(query_split().alias("split")).agg(*COSINE.merged(), *TUNED_COSINE.merged())
-    variants = {BASE: COSINE, TUNED: TUNED_COSINE}
-    rows = [F.struct(F.lit(name).alias("variant"), *agreement(moments)) for name, moments in variants.items()]
-    return per_split.select("split", F.inline(F.array(*rows)))
-
-
-def rank_agreement(pairs: DataFrame) -> DataFrame:
+def rank_agreement(pairs: DataFrame, weight: str | None = None) -> DataFrame:
     """Spearman's correlation and the area under the ROC curve, exactly and with ties.
 
-    Pairs are counted per rounded cosine and grade. Running totals over those levels give every
-    cosine its mean rank, and both figures follow from the ranks' moments within the three grades.
+    Pairs are counted per rounded cosine and grade. A running total over those levels gives every
+    cosine its mean rank, and both figures follow from the sums of the ranks within the three grades.
     """
-    counts = [f"sum(if(score = {score}D, weight, 0L)) AS {grade}" for grade, score in GRADE_SCORES.items()]
+    counts = [f"sum(if(score = {score}D, {weight or 1}, 0)) AS {grade}" for grade, score in GRADE_SCORES.items()]
     levels = pairs.groupBy(rounded_level("cosine").alias("level")).agg(*map(F.expr, counts))
-    sliced = materialize(levels.selectExpr("*", f"int(floor(level / {_LEVELS_PER_SLICE})) AS slice"))
-    tied = " + ".join(GRADE_SCORES)
-    grades = ", ".join(f"{score}D, {grade}" for grade, score in GRADE_SCORES.items())
-    ranks = running_totals(sliced, ["level"], {"up_to": tied}).selectExpr(
-        f"up_to - ({tied} + up_to_total) / 2D AS centred_rank", f"stack({len(GRADE_SCORES)}, {grades}) AS (score, weight)"
-    )
-    sums = ranks.agg(
-        F.expr("coalesce(sum(weight), 0L) AS pairs"),
-        F.expr("coalesce(sum(weight) FILTER (WHERE score > 0), 0L) AS relevant_pairs"),
-        F.expr("sum(weight * centred_rank) FILTER (WHERE score > 0) AS relevant_ranks"),
-        F.expr("sum(weight * centred_rank * centred_rank) AS rank_squares"),
-        F.array(*map(_grade_ranks, GRADE_SCORES.values())).alias("grades"),
+    sliced = materialize(levels.withColumn("slice", F.floor(F.col("level") / _LEVELS_PER_SLICE).cast("int")))
+    tied = F.expr("exact + partial + irrelevant")
+    centred_rank = F.col("up_to") - (tied + F.col("up_to_total")) / 2
+    sums = running_total(sliced, ["level"], tied, "up_to").agg(
+        *(F.coalesce(F.sum(grade), F.lit(0)).alias(grade) for grade in GRADE_SCORES),
+        *(F.sum(F.col(grade) * centred_rank).alias(f"{grade}_ranks") for grade in GRADE_SCORES),
+        F.sum(tied * centred_rank**2).alias("rank_squares"),
     )
-    covariance = "aggregate(grades, 0D, (total, g) -> total + g.own_rank * g.cosine_ranks)"
-    grade_squares = "aggregate(grades, 0D, (total, g) -> total + g.own_rank * g.own_rank * g.pairs)"
-    return sums.selectExpr(
-        "pairs",
-        "relevant_pairs",
-        f"try_divide({covariance}, sqrt(rank_squares) * sqrt({grade_squares})) AS spearman",
-        "0.5D + try_divide(relevant_ranks, double(relevant_pairs) * (pairs - relevant_pairs)) AS auc",
+
+    exact, partial, irrelevant = F.col("exact"), F.col("partial"), F.col("irrelevant")
+    grade_ranks = {
+        "exact": (partial + irrelevant) / 2,
+        "partial": (irrelevant - exact) / 2,
+        "irrelevant": -(exact + partial) / 2,
+    }
+    covariance = sum(rank * F.col(f"{grade}_ranks") for grade, rank in grade_ranks.items())
+    grade_squares = sum(rank**2 * F.col(grade) for grade, rank in grade_ranks.items())
+    return sums.select(
+        tied.alias("pairs"),
+        (exact + partial).alias("relevant_pairs"),
+        F.try_divide(covariance, F.sqrt("rank_squares") * F.sqrt(grade_squares)).alias("spearman"),
+        F.expr("0.5D + try_divide(exact_ranks + partial_ranks, double(exact + partial) * irrelevant) AS auc"),
     )
 
 
 def precision_by_cutoff(pairs: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Per cut-off: the pairs whose cosine reaches it, and their precision and recall."""
-    reached = " + ".join(f"int(cosine >= {percent / 100}D)" for percent in percents)
-    bands = (
-        pairs.groupBy(F.expr(reached).alias("reached"))
-        .agg(F.expr("sum(weight) AS pairs"), F.expr("sum(if(score > 0, weight, 0L)) AS relevant"))
-        .agg(F.expr("collect_list(struct(reached, pairs, relevant)) AS bands"), F.expr("sum(relevant) AS relevant"))
-    )
-    cutoffs = bands.selectExpr("*", f"posexplode(array({', '.join(map(str, sorted(percents)))})) AS (lower, cutoff_percent)")
-    kept = "aggregate(bands, 0L, (total, band) -> total + if(band.reached > lower, band.{}, 0L))"
-    return cutoffs.selectExpr(
-        "cutoff_percent",
-        f"{kept.format('pairs')} AS kept",
-        f"{kept.format('relevant')} AS kept_relevant",
-        "try_divide(kept_relevant, kept) AS kept_precision",
-        "try_divide(kept_relevant, relevant) AS kept_recall",
+    counts = [
+        F.expr(
+            f"""struct({percent} AS cutoff_percent,
+                       count_if(cosine >= {percent / 100}D) AS kept,
+                       count_if(cosine >= {percent / 100}D AND score > 0) AS kept_relevant)"""
+        )
+        for percent in percents
+    ]
+    totals = pairs.agg(F.array(*counts).alias("cutoffs"), F.count_if(F.col("score") > 0).alias("relevant"))
+    return (
+        totals.select(F.inline("cutoffs"), "relevant")
+        .withColumn("kept_precision", F.try_divide("kept_relevant", "kept"))
+        .withColumn("kept_recall", F.try_divide("kept_relevant", "relevant"))
+        .drop("relevant")
     )
 
 
-def cosine_quantiles(rows: DataFrame, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
-    """Per grade, quantiles of the cosine over unweighted rows, off by at most 1/``accuracy`` of the rows."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    sketched = rows.groupBy("score").agg(
-        F.expr("count(1) AS pairs"), F.expr(f"percentile_approx(cosine, array({shares}), {accuracy}) AS quantiles")
-    )
+def cosine_quantiles(pairs: DataFrame, percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
+    """Per grade, quantiles of the cosine, whose ranks are off by at most 1/``accuracy`` of the pairs."""
+    quantiles = F.percentile_approx("cosine", [percent / 100 for percent in percents], accuracy)
+    sketched = pairs.groupBy("score").agg(F.count("*").alias("pairs"), quantiles.alias("quantiles"))
     by_percent = F.map_from_arrays(F.lit(list(percents)), "quantiles")
     listed = sketched.select(grade_name().alias("grade"), "pairs", F.explode(by_percent).alias("pct", "cosine"))
     return listed.select("grade", "pct", "pairs", "cosine")
@@ -157,59 +153,47 @@ def gain_interval(pairs: DataFrame, resamples: int = 2000, confidence: float = 0
 
     The pairs are read once, into moments per query. A resample only adds up the moments it draws.
     """
-    merged = [*COSINE.merged(), *TUNED_COSINE.merged()]
-    gain = (TUNED_COSINE.correlation() - COSINE.correlation()).alias("gain")
-    per_query = materialize(pairs.groupBy("query_id").agg(*COSINE.of_rows(), *TUNED_COSINE.of_rows()))
+    moments = pairs.groupBy("query_id").agg(*COSINE.of_rows(), *TUNED_COSINE.of_rows())
+    per_query = with_position(moments, ["query_id"], "position")
     queries = per_query.count()
-    numbered = broadcast_if_small(with_position(per_query, ["query_id"], "position"), queries, row_bytes=200)
 
     # Resample 0 takes every query once, and so gives the observed gain.
     size = max(queries, 1)
     draws = pairs.sparkSession.range((resamples + 1) * queries).selectExpr(
         f"id DIV {size} AS resample", f"if(id < {size}, id, pmod(xxhash64({seed}L, id), {size})) + 1 AS position"
     )
-    gains = draws.join(numbered, "position").groupBy("resample").agg(*merged).select("resample", gain)
-    tail = (1 - confidence) / 2
-    return gains.selectExpr(
-        f"{queries}L AS queries",
-        "max(gain) FILTER (WHERE resample = 0) AS gain",
-        f"percentile(gain, {tail}D) FILTER (WHERE resample > 0) AS gain_low",
-        f"percentile(gain, {1 - tail}D) FILTER (WHERE resample > 0) AS gain_high",
+    gains = (
+        draws.join(broadcast_if_small(per_query, queries, row_bytes=200), "position")
+        .groupBy("resample")
+        .agg(*COSINE.merged(), *TUNED_COSINE.merged())
+        .select("resample", (TUNED_COSINE.correlation() - COSINE.correlation()).alias("gain"))
+    )
+    is_observed, tail = F.col("resample") == 0, (1 - confidence) / 2
+    return gains.agg(
+        F.lit(queries).cast("bigint").alias("queries"),
+        F.max(F.when(is_observed, F.col("gain"))).alias("gain"),
+        F.percentile(F.when(~is_observed, F.col("gain")), tail).alias("gain_low"),
+        F.percentile(F.when(~is_observed, F.col("gain")), 1 - tail).alias("gain_high"),
     )
 
 
 def conflicting_judgments(judgments: DataFrame) -> DataFrame:
-    """The pairs that have more than one score, with the votes, their mean and the majority."""
-    exact, partial = GRADE_SCORES["exact"], GRADE_SCORES["partial"]
+    """The pairs that have more than one score, with the votes, their mean and the majority (the lower in a tie)."""
+    scores = {"exact_rows": GRADE_SCORES["exact"], "partial_rows": GRADE_SCORES["partial"], "zero_rows": 0.0}
     votes = (
         scored_judgments(judgments)
         .groupBy("query_id", "product_id")
         .agg(
-            F.expr("count(1) AS judged_rows"),
-            F.expr(f"count_if(score = {exact}D) AS exact_rows"),
-            F.expr(f"count_if(score = {partial}D) AS partial_rows"),
-            F.expr("count_if(score = 0) AS zero_rows"),
+            F.count("*").alias("judged_rows"),
+            *(F.count_if(F.col("score") == score).alias(name) for name, score in scores.items()),
+            F.avg("score").alias("mean_score"),
         )
     )
-    majority = f"""CASE greatest(exact_rows, partial_rows, zero_rows)
-                   WHEN zero_rows THEN 0D WHEN partial_rows THEN {partial}D ELSE {exact}D END"""
-    return votes.where("greatest(exact_rows, partial_rows, zero_rows) < judged_rows").selectExpr(
-        "*",
-        f"(exact_rows * {exact}D + partial_rows * {partial}D) / judged_rows AS mean_score",
-        f"{majority} AS majority_score",
-    )
-
+    most_votes = F.greatest(*scores)
+    majority = F.least(*(F.when(F.col(name) == most_votes, score) for name, score in scores.items()))
+    return votes.where(most_votes < F.col("judged_rows")).withColumn("majority_score", majority)
 
-def rounded_level(value: str) -> Column:
-    """A whole number that orders values as they compare after rounding."""
-    return F.expr(f"bigint(rint({value} * 1e{DECIMALS}))")
 
-
-def _grade_ranks(score: float) -> Column:
-    """For one grade: its pairs, its own centred mean rank, and the summed centred ranks of its cosines."""
-    return F.expr(
-        f"""named_struct(
-            'pairs', sum(if(score = {score}D, weight, 0L)),
-            'own_rank', sum(weight * signum({score}D - score)) / 2,
-            'cosine_ranks', sum(if(score = {score}D, weight * centred_rank, 0D)))"""
-    )
+def _row_per_variant(variants: Mapping[str, Moments]) -> Column:
+    rows = [F.struct(F.lit(name).alias("variant"), *agreement(moments)) for name, moments in variants.items()]
+    return F.inline(F.array(*rows))

@@ -2,8 +2,8 @@
 
 ``queries`` has ``embedding``, and its other columns identify a query. ``products`` has ``product_id``
 and ``embedding``. If products also have a ``group`` and queries a list of ``groups``, a query searches
-those groups only, which is how classes, cells and buckets narrow a search. All vectors must be finite
-and of the scoring's width.
+those groups only, which is how classes, cells and buckets narrow a search. A vector that is null, of
+another width, not finite or zero neither searches nor is found.
 
 Pairs are scored inside tasks and never become rows: a task emits at most ``k`` hits per query.
 Queries that fit the broadcast budget go to every task, and the products are scanned where they lie.
@@ -12,12 +12,13 @@ Otherwise both sides are shuffled into tiles of bounded size, and a large group
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +32,8 @@ TOP_K = 5
 
 _MOST_GROUPS_IN_A_FILTER = 1000
 
+TaskSearch = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def nearest(
     queries: DataFrame,
@@ -39,36 +42,30 @@ def nearest(
     k: int = TOP_K,
     *,
     carry: Sequence[str] = (),
-    details: DataFrame | None = None,
     groups_per_district: int = 1,
     broadcast_queries: bool = True,
 ) -> DataFrame:
     """Each query's ``k`` best products: its own columns, rank, product_id and the scoring's column.
 
-    Ties go to the smaller product_id. ``carry`` names small product columns to keep. Bulky ones belong
-    in ``details``, which is joined to the final hits by product_id. Where groups are numbers and near
-    numbers tend to be searched together, ``groups_per_district`` of them share a tile, so a query is
+    Ties go to the smaller product_id. ``carry`` names small product columns to keep. Where groups are numbers
+    and near numbers tend to be searched together, ``groups_per_district`` of them share a tile, so a query is
     shuffled fewer times. Turn ``broadcast_queries`` off for stored queries that are known to be many.
     """
     if k < 1:
         raise ValueError(f"A search returns at least one hit per query, not {k}.")
-    found, query_count = _search(queries, products, scoring, k, carry, groups_per_district, broadcast_queries)
+    found = _hits_of_all_tasks(queries, products, scoring, k, carry, groups_per_district, broadcast_queries)
     keys = _key_columns(queries)
-    hits = top_per_group(found, keys, "cost, product_id", k).select(*keys, "rank", "product_id", scoring.column, *carry)
-    if details is None:
-        return hits
-    if query_count is not None:
-        hits = broadcast_if_small(hits, query_count * k, row_bytes=128)
-    return hits.join(details, "product_id")
+    best = top_per_group(found, keys, ["cost", "product_id"], k)
+    return best.select(*keys, "rank", "product_id", scoring.column, *carry)
 
 
 def within_radius(queries: DataFrame, products: DataFrame, scoring: Scoring, radius: float) -> DataFrame:
     """Every product whose value is no worse than ``radius``, ranked within its query however many there are."""
-    found, _ = _search(queries, products, replace(scoring, cutoff=radius), k=None)
-    return with_position(materialize(found), ["cost", "product_id"], "rank", _key_columns(queries)).drop("cost")
+    found = _hits_of_all_tasks(queries, products, replace(scoring, cutoff=radius), k=None)
+    return with_position(found, ["cost", "product_id"], "rank", _key_columns(queries)).drop("cost")
 
 
-def _search(
+def _hits_of_all_tasks(
     queries: DataFrame,
     products: DataFrame,
     scoring: Scoring,
@@ -76,87 +73,79 @@ def _search(
     carry: Sequence[str] = (),
     groups_per_district: int = 1,
     broadcast_queries: bool = True,
-) -> tuple[DataFrame, int | None]:
-    """The hits of all tasks, and the number of queries if they were broadcast."""
+) -> DataFrame:
     grouping = ["group"] if "groups" in queries.columns else []
     products = products.select(*dict.fromkeys(["product_id", "embedding", *grouping, *carry]))
     fields = [queries.schema[name] for name in _key_columns(queries)]
     fields += [products.schema[name] for name in ("product_id", *carry)]
     schema = StructType(fields).add(scoring.column, "double").add("cost", "double")
+    search, vector_bytes = partial(search_batches, scoring=scoring, k=k, carry=carry), 8 * scoring.width + 64
     if broadcast_queries:
-        table = fetch_if_small(queries, _vector_bytes(scoring))
+        table = fetch_if_small(queries, vector_bytes)
         if table is not None:
-            return _search_in_place(table, products, scoring, k, carry, schema), len(table)
+            return _search_in_place(table, products, search, schema)
         queries = materialize(queries)
-    return _search_in_tiles(queries, products, scoring, k, carry, schema, groups_per_district), None
+    tile_rows = max(task_bytes(queries.sparkSession) // vector_bytes, 1)
+    return _search_in_tiles(*_by_district(queries, products, groups_per_district), tile_rows, search, schema)
 
 
-def _search_in_place(
-    queries: pa.Table, products: DataFrame, scoring: Scoring, k: int | None, carry: Sequence[str], schema: StructType
-) -> DataFrame:
+def _search_in_place(queries: pa.Table, products: DataFrame, search: TaskSearch, schema: StructType) -> DataFrame:
     if len(queries) == 0:
-        products = products.where("false")
-    elif "groups" in queries.column_names:
+        return products.sparkSession.createDataFrame([], schema)
+    if "groups" in queries.column_names:
         searched = pc.unique(pc.list_flatten(queries["groups"])).drop_null()
         if pa.types.is_integer(searched.type) and 0 < len(searched) <= _MOST_GROUPS_IN_A_FILTER:
             products = products.where(f"`group` IN ({', '.join(map(str, searched.to_pylist()))})")
     shared = products.sparkSession.sparkContext.broadcast(queries)
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from search_batches(shared.value, batches, scoring, k, carry)
+        return search(shared.value, batches)
 
     return products.mapInArrow(search_partition, schema)
 
 
 def _search_in_tiles(
-    queries: DataFrame,
-    products: DataFrame,
-    scoring: Scoring,
-    k: int | None,
-    carry: Sequence[str],
-    schema: StructType,
-    groups_per_district: int,
+    askers: DataFrame, items: DataFrame, tile_rows: int, search: TaskSearch, schema: StructType
 ) -> DataFrame:
-    query_hash = f"xxhash64({', '.join(f'asker.{key}' for key in _key_columns(queries))})"
-    askers, items = _by_district(queries, products, groups_per_district)
-    splits = _splits_of_large_districts(askers, items, max(task_bytes(queries.sparkSession) // _vector_bytes(scoring), 1))
-    askers = askers.join(splits, "district", "left").selectExpr(
-        "district",
-        f"pmod({query_hash}, coalesce(asker_parts, 1L)) AS asker_part",
-        "explode(sequence(0L, coalesce(item_parts, 1L) - 1)) AS item_part",
-        "asker",
-    )
-    items = items.join(splits, "district", "left").selectExpr(
-        "district",
-        "explode(sequence(0L, coalesce(asker_parts, 1L) - 1)) AS asker_part",
-        "pmod(xxhash64(item.product_id), coalesce(item_parts, 1L)) AS item_part",
-        "item",
-    )
+    """A tile is one part of a district's queries together with one part of its products."""
+    splits = _splits_of_large_districts(askers, items, tile_rows)
+
+    def dealt(rows: DataFrame, side: str, other_side: str) -> DataFrame:
+        own_parts, other_parts = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (side, other_side))
+        return rows.join(splits, "district", "left").select(
+            "district",
+            F.pmod("row_hash", own_parts).alias(f"{side}_part"),
+            F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other_side}_part"),
+            side,
+        )
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(list(batches))
         asking, offered = tile["asker"].drop_null(), tile["item"].drop_null()
         if len(asking) and len(offered):
-            blocks = pa.Table.from_struct_array(offered).combine_chunks().to_batches()
-            yield from search_batches(pa.Table.from_struct_array(asking).combine_chunks(), blocks, scoring, k, carry)
+            queries, products = (pa.Table.from_struct_array(side).combine_chunks() for side in (asking, offered))
+            yield from search(queries, products.to_batches())
 
-    both = askers.unionByName(items, allowMissingColumns=True)
+    both = dealt(askers, "asker", "item").unionByName(dealt(items, "item", "asker"), allowMissingColumns=True)
     return both.groupBy("district", "asker_part", "item_part").applyInArrow(search_tile, schema)
 
 
 def _by_district(queries: DataFrame, products: DataFrame, groups_per_district: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides as (district, whole row). A query has one row for each district that it searches."""
-    if "groups" not in queries.columns:
-        return (
-            queries.selectExpr("0 AS district", "struct(*) AS asker"),
-            products.selectExpr("0 AS district", "struct(*) AS item"),
-        )
-    district = "{}" if groups_per_district == 1 else f"{{}} DIV {groups_per_district}"
-    visits = queries.selectExpr("*", f"explode(array_distinct(transform(groups, g -> {district.format('g')}))) AS district")
-    visits = visits.withColumn("groups", F.expr(f"filter(groups, g -> {district.format('g')} = district)"))
+    """Both sides as (district, row_hash, whole row). A query has one row for each district that it searches."""
+
+    def district_of(group: Column) -> Column:
+        return group if groups_per_district == 1 else F.floor(group / groups_per_district)
+
+    if "groups" in queries.columns:
+        visits = queries.withColumn("district", F.explode(F.array_distinct(F.transform("groups", district_of))))
+        visits = visits.withColumn("groups", F.filter("groups", lambda group: district_of(group) == F.col("district")))
+        placed = products.withColumn("district", district_of(F.col("group")))
+    else:
+        visits, placed = (side.withColumn("district", F.lit(0)) for side in (queries, products))
+    query_hash, product_hash = F.xxhash64(*_key_columns(queries)), F.xxhash64("product_id")
     return (
-        visits.select("district", F.struct(*queries.columns).alias("asker")),
-        products.selectExpr(f"{district.format('`group`')} AS district", "struct(*) AS item"),
+        visits.select("district", query_hash.alias("row_hash"), F.struct(*queries.columns).alias("asker")),
+        placed.select("district", product_hash.alias("row_hash"), F.struct(*products.columns).alias("item")),
     )
 
 
@@ -164,8 +153,8 @@ def _splits_of_large_districts(askers: DataFrame, items: DataFrame, tile_rows: i
     """Into how many parts each side is cut, for the districts that exceed one tile."""
     sides = askers.selectExpr("district", "true AS asks").unionByName(items.selectExpr("district", "false AS asks"))
     parts = sides.groupBy("district").agg(
-        F.expr(f"greatest(ceil(count_if(asks) / {tile_rows}), 1L) AS asker_parts"),
-        F.expr(f"greatest(ceil(count_if(NOT asks) / {tile_rows}), 1L) AS item_parts"),
+        F.greatest(F.ceil(F.count_if("asks") / tile_rows), F.lit(1)).alias("asker_parts"),
+        F.greatest(F.ceil(F.count_if(~F.col("asks")) / tile_rows), F.lit(1)).alias("item_parts"),
     )
     large = materialize(parts.where("asker_parts > 1 OR item_parts > 1"))
     return broadcast_if_small(large, large.count(), row_bytes=128)
@@ -173,7 +162,3 @@ def _splits_of_large_districts(askers: DataFrame, items: DataFrame, tile_rows: i
 
 def _key_columns(queries: DataFrame) -> list[str]:
     return [name for name in queries.columns if name not in ("embedding", "groups")]
-
-
-def _vector_bytes(scoring: Scoring) -> int:
-    return 8 * scoring.width + 64

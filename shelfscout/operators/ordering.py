@@ -6,17 +6,15 @@ plus the totals of the slices before it.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import local_frame, lookup_side
+from shelfscout.bounded import broadcast_copy, hot_key_rows, local_frame
 from shelfscout.workspace import materialize
 
-COPIES_PER_RUN = 100_000
-
 Order = Sequence[str | Column]
 
 
@@ -31,70 +29,75 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int,
 
 def with_position(frame: DataFrame, order: Order, name: str, group: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group, or of the table, from 1 in the given order."""
-    sliced = slice_by_range(frame, *group, *order)
-    return running_totals(sliced, order, {name: F.lit(1)}, group).drop(f"{name}_total")
+    return number_sorted(sort_into_slices(frame, *group, *order), name, group).drop("slice", f"{name}_total")
+
+
+def sort_into_slices(frame: DataFrame, *order: str | Column) -> DataFrame:
+    """The rows sorted and stored, with ``slice``, which cuts them into runs of like size.
+
+    ``frame`` is stored first, because Spark reads it once to choose the cuts and once to apply them.
+    """
+    ranges = materialize(frame).repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
 
-def slice_by_range(frame: DataFrame, *order: str | Column) -> DataFrame:
-    """Add ``slice``, which cuts the rows in the given order into runs of like size.
+def number_sorted(rows: DataFrame, name: str, group: Sequence[str] = ()) -> DataFrame:
+    """Number the rows of ``sort_into_slices`` from 1 in each group, and add the group's size as ``<name>_total``.
 
-    Spark reads ``frame`` once to choose the cuts and once to apply them. Another reading could choose
-    other cuts, so the result is stored.
+    The rows are counted as they lie in their stored slices, which needs no further shuffle.
     """
-    return materialize(frame.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    counted = rows.withColumn(name, F.monotonically_increasing_id())
+    sizes = counted.groupBy(*group, "slice").agg(F.count("*").alias("amount"), F.max(name).alias("last_count"))
+    return _continued_over_slices(counted, sizes, name, group)
 
 
-def running_totals(
-    sliced: DataFrame, order: Order, amounts: Mapping[str, Column], group: Sequence[str] = ()
-) -> DataFrame:
-    """Add up named whole-number ``amounts`` along (slice, order) within each ``group``.
+def running_total(sliced: DataFrame, order: Order, amount: Column, name: str, group: Sequence[str] = ()) -> DataFrame:
+    """Add up a whole-number ``amount`` along (slice, order) within each ``group``.
 
-    Each name becomes a column with the total up to and including the row, and ``<name>_total`` one
-    with the total of the group. The number of slices must follow the cluster's size, not the data's.
+    The column ``name`` has the total up to and including the row, and ``<name>_total`` that of the group.
+    The number of slices must follow the cluster's size, not the data's.
     """
-    names = list(amounts)
-    sizes = sliced.groupBy(*group, "slice").agg(*(F.sum(amounts[name]).alias(name) for name in names))
-    offsets = _offsets_in_groups(sizes, names, group) if group else _offsets_overall(sizes, names)
-    so_far = Window.partitionBy(*group, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.select("*", *(F.sum(amounts[name]).over(so_far).alias(name) for name in names))
-        .join(offsets, [*group, "slice"])
-        .withColumns({name: F.col(f"{name}_before") + F.col(name) for name in names})
-        .drop("slice", *(f"{name}_before" for name in names))
-    )
-
-
-def number_copies(frame: DataFrame, name: str, copies_per_run: int = COPIES_PER_RUN) -> DataFrame:
-    """The same rows, with equal ones told apart by a number from 0.
-
-    Copies are counted and then written out again in runs, so many copies are spread over many tasks.
+    so_far = Window.partitionBy("slice", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    sizes = sliced.groupBy(*group, "slice").agg(F.sum(amount).alias("amount"), F.sum(amount).alias("last_count"))
+    return _continued_over_slices(sliced.withColumn(name, F.sum(amount).over(so_far)), sizes, name, group)
+
+
+def repeat_rows(frame: DataFrame, times: str, name: str) -> DataFrame:
+    """Each row as many ``times`` as that column says, told apart by a number from 0.
+
+    A row with very many repeats is first cut into runs, which different tasks write out. ``frame`` is read twice.
     """
-    last_copy = F.col("count") - 1
-    run_starts = F.sequence(F.lit(0), last_copy, F.lit(copies_per_run))
-    numbers = F.sequence("run_start", F.least(F.col("run_start") + (copies_per_run - 1), last_copy))
-    return (
-        frame.groupBy(*frame.columns)
-        .count()
-        .withColumn("run_start", F.explode(run_starts))
-        .repartition(*frame.columns, "run_start")
-        .select(*frame.columns, F.explode(numbers).alias(name))
-    )
-
-
-def _offsets_in_groups(sizes: DataFrame, names: list[str], group: Sequence[str]) -> DataFrame:
+    run_length = hot_key_rows(frame.sparkSession)
+    is_heavy, last = F.col(times) > run_length, F.col(times) - 1
+    light = frame.where(~is_heavy).withColumn("run_start", F.lit(0))
+    runs = frame.where(is_heavy).withColumn("run_start", F.explode(F.sequence(F.lit(0), last, F.lit(run_length))))
+    numbers = F.sequence("run_start", F.least(F.col("run_start") + (run_length - 1), last))
+    spread = light.unionByName(runs.repartition(*runs.columns))
+    return spread.withColumn(name, F.explode(numbers)).drop("run_start", times)
+
+
+def _continued_over_slices(counted: DataFrame, sizes: DataFrame, name: str, group: Sequence[str]) -> DataFrame:
+    """Shift a count that restarts in each slice, so that its ``last_count`` becomes the total up to that slice."""
+    shifts = _shifts_in_groups(sizes, group) if group else _shifts_overall(sizes)
+    shifted = counted.join(shifts, [*group, "slice"]).withColumn(name, F.col(name) + F.col("shift"))
+    return shifted.select(*counted.columns, F.col("group_total").alias(f"{name}_total"))
+
+
+def _shifts_in_groups(sizes: DataFrame, group: Sequence[str]) -> DataFrame:
     whole_group = Window.partitionBy(*group)
-    befores = [(F.sum(name).over(whole_group.orderBy("slice")) - F.col(name)).alias(f"{name}_before") for name in names]
-    totals = [F.sum(name).over(whole_group).alias(f"{name}_total") for name in names]
-    return lookup_side(sizes.select(*group, "slice", *befores, *totals))
+    shift = F.sum("amount").over(whole_group.orderBy("slice")) - F.col("last_count")
+    shifts = sizes.select(*group, "slice", shift.alias("shift"), F.sum("amount").over(whole_group).alias("group_total"))
+    shared = broadcast_copy(shifts, row_bytes=64)
+    return shifts if shared is None else shared
 
 
-def _offsets_overall(sizes: DataFrame, names: list[str]) -> DataFrame:
+def _shifts_overall(sizes: DataFrame) -> DataFrame:
     """Without groups there is one row per slice, few enough to add up here and broadcast."""
     table = sizes.toArrow().sort_by("slice")
-    offsets = {}
-    for name in names:
-        amounts = np.asarray(table[name])
-        offsets[f"{name}_before"] = np.cumsum(amounts) - amounts
-        offsets[f"{name}_total"] = np.full(len(amounts), amounts.sum())
-    schema = ", ".join(["slice int", *(f"{name} bigint" for name in offsets)])
-    return F.broadcast(local_frame(sizes.sparkSession, schema, {"slice": table["slice"].to_pylist(), **offsets}))
+    amounts = np.asarray(table["amount"])
+    shifts = {
+        "slice": np.asarray(table["slice"]),
+        "shift": np.cumsum(amounts) - np.asarray(table["last_count"]),
+        "group_total": np.full(len(amounts), amounts.sum()),
+    }
+    return F.broadcast(local_frame(sizes.sparkSession, "slice int, shift bigint, group_total bigint", shifts))

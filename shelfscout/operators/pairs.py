@@ -1,143 +1,233 @@
-"""Graded pairs of a query and a product, with their vectors or texts.
+"""Judged pairs of a query and a product, brought together with the vectors or texts of both.
 
-Judgments are counted before they are joined. However many rows a product has, it then has at most a
-few per query, so no join meets a hot key. ``weight`` tells how many judgment rows a pair stands for.
+A vector is far larger than a judgment, and a product has many judgments. So the judgments are gathered into short
+lists per product before the join, and each product's vector travels once per list instead of once per pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfscout.bounded import fetch_if_small, local_frame
 from shelfscout.encoders import Encoder
-from shelfscout.functions import vectors
 from shelfscout.functions.grades import label_score
+from shelfscout.functions.vectors import MEASURES_SCHEMA, is_finite, measure_pairs
+from shelfscout.matrices import element_rows, pair_dots, to_matrix, unit_rows
+from shelfscout.operators.blocks import Block, Blocks, StoredBlocks
 from shelfscout.operators.catalog import listings
+from shelfscout.operators.skew import Salting, salted_join
+
+# No list is longer than this, however many judgments a product has.
+LIST_ROWS = 20_000
+
+_QUERY_BYTES = 4096
+
+
+@dataclass(frozen=True)
+class PairBatch:
+    """Some pairs inside a task: pair ``i`` is of ``queries[query_rows[i]]`` and ``products[product_rows[i]]``."""
+
+    pairs: pa.RecordBatch
+    queries: pa.RecordBatch
+    products: pa.RecordBatch
+    query_rows: np.ndarray
+    product_rows: np.ndarray
+
+    def take(self, pairs: np.ndarray) -> PairBatch:
+        """Only the pairs with these numbers."""
+        chosen = self.pairs.take(pairs)
+        return replace(self, pairs=chosen, query_rows=self.query_rows[pairs], product_rows=self.product_rows[pairs])
+
+    def vectors(self, width: int, column: str = "embedding") -> list[np.ndarray]:
+        """A vector column of the queries and of the products, as matrices in the stored precision."""
+        return [to_matrix(side[column], width, dtype=None) for side in (self.queries, self.products)]
+
+    def cosines(self, queries: np.ndarray, products: np.ndarray) -> np.ndarray:
+        """Each pair's cosine; 0 with a zero vector."""
+        return pair_dots(unit_rows(queries), unit_rows(products), self.query_rows, self.product_rows).clip(-1, 1)
+
+    def weights(self) -> np.ndarray:
+        """For how many rows each pair stands: the product of the ``weight`` columns of the pair and its sides."""
+        weights = np.ones(len(self.pairs), dtype=np.int64)
+        for table, rows in ((self.pairs, ...), (self.queries, self.query_rows), (self.products, self.product_rows)):
+            if "weight" in table.column_names:
+                weights *= np.asarray(table["weight"])[rows]
+        return weights
+
+    def grades(self) -> Block:
+        """What every fit needs of the pairs."""
+        return {
+            "query_rows": self.query_rows.astype(np.int32),
+            "product_rows": self.product_rows.astype(np.int32),
+            "scores": np.asarray(self.pairs["score"]),
+            "weights": self.weights().astype(np.float64),
+        }
+
+    def vector_block(self, width: int) -> Block:
+        """The ``grades``, with the embeddings as ``queries`` and ``products``."""
+        queries, products = self.vectors(width)
+        return self.grades() | {"queries": queries, "products": products}
+
+
+@dataclass(frozen=True)
+class JudgedPairs:
+    """The inner join of ``pairs`` with ``queries`` on query_id and with ``products`` on product_id."""
+
+    pairs: DataFrame
+    queries: DataFrame
+    products: DataFrame
+    salting: Salting
+
+    def encoded(self, encoder: Encoder, output: str = "embedding") -> JudgedPairs:
+        """Text pairs with the vectors of both sides. Texts are encoded before the join, not once per pair."""
+        queries = encoder.encode(self.queries, "query", output)
+        return replace(self, queries=queries, products=encoder.encode(self.products, "product_text", output))
+
+    def without_texts(self) -> JudgedPairs:
+        return replace(self, queries=self.queries.drop("query"), products=self.products.drop("product_text"))
+
+    def with_columns(self, compute: Callable[[PairBatch], Mapping], schema: str) -> DataFrame:
+        """The joined rows of ``pairs``, with the further columns of ``schema`` that ``compute`` gives."""
+        joined, read = self._joined()
+        names = self.pairs.columns
+
+        def measure_judged_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in map(read, filter(len, batches)):
+                own = batch.pairs.append_column("product_id", batch.products["product_id"].take(batch.product_rows))
+                own = own.append_column("query_id", batch.queries["query_id"].take(batch.query_rows))
+                yield pa.record_batch({**{name: own[name] for name in names}, **compute(batch)})
+
+        return joined.mapInArrow(measure_judged_pairs, f"{self.pairs.schema.toNullable().toDDL()}, {schema}")
+
+    def blocks(self, pack: Callable[[PairBatch], Iterable[Block]]) -> Blocks:
+        """The joined pairs as the blocks that ``pack`` makes of them."""
+        joined, read = self._joined()
+        return Blocks(joined, lambda batch: pack(read(batch)))
+
+    def stored_vectors(self, width: int) -> StoredBlocks:
+        """Every ``vector_block``, stored for a fit that takes many passes."""
+        return self.blocks(lambda batch: [batch.vector_block(width)]).stored("scores")
+
+    def _joined(self) -> tuple[DataFrame, Callable[[pa.RecordBatch], PairBatch]]:
+        """The products with a list of ``judged`` pairs, and how a task reads them."""
+        carried = [name for name in self.pairs.columns if name not in ("query_id", "product_id")]
+        pairs, products, salts = self.salting.apply(self.pairs, self.products)
+        pairs, shared = _with_asker(pairs, self.queries)
+        keys = ["product_id", *salts]
+        lists = (
+            pairs.repartition(*keys)
+            .sortWithinPartitions("product_id")
+            .withColumn("list_no", F.expr(f"monotonically_increasing_id() DIV {LIST_ROWS}"))
+            .groupBy(*keys, "list_no")
+            .agg(F.collect_list(F.struct("asker", *carried)).alias("judged"))
+        )
+        return lists.join(products, keys).drop("list_no", *salts), lambda batch: _read_pairs(batch, shared)
 
 
 def scored_judgments(judgments: DataFrame) -> DataFrame:
     """(query_id, product_id, score) of the rows that have both ids."""
-    scored = judgments.select("query_id", "product_id", label_score().alias("score"))
-    return scored.where("query_id IS NOT NULL AND product_id IS NOT NULL")
-
-
-def tallied_judgments(judgments: DataFrame) -> DataFrame:
-    """(query_id, product_id, score, weight)."""
-    return scored_judgments(judgments).groupBy("query_id", "product_id", "score").agg(F.expr("count(1) AS weight"))
+    return judgments.select("query_id", "product_id", label_score().alias("score")).dropna()
 
 
 def pair_grades(judgments: DataFrame) -> DataFrame:
-    """(query_id, product_id, grade), where the grade is the mean score of the pair's rows."""
-    return scored_judgments(judgments).groupBy("query_id", "product_id").agg(F.expr("avg(score) AS grade"))
+    """One row per judged (query_id, product_id): the mean ``score`` of its rows, and their number as ``weight``."""
+    pairs = scored_judgments(judgments).groupBy("query_id", "product_id")
+    return pairs.agg(F.avg("score").alias("score"), F.count("*").alias("weight"))
 
 
-def with_vectors(pairs: DataFrame, query_vectors: DataFrame, product_vectors: DataFrame, width: int) -> DataFrame:
-    """The pairs whose two embeddings have ``width`` finite elements, with those and their lengths."""
-    return pairs.join(_side(product_vectors, "product", width), "product_id").join(
-        _side(query_vectors, "query", width), "query_id"
-    )
+def vector_pairs(judgments: DataFrame, query_vectors: DataFrame, product_vectors: DataFrame, width: int) -> JudgedPairs:
+    """Every scored judgment row whose two embeddings have ``width`` finite elements."""
+    usable, salting = is_finite("embedding", width), Salting.measure("product_id", judgments)
+    return JudgedPairs(scored_judgments(judgments), query_vectors.where(usable), product_vectors.where(usable), salting)
 
 
-def with_cosines(
-    pairs: DataFrame,
-    query_vectors: DataFrame,
-    product_vectors: DataFrame,
-    width: int,
-    factors: np.ndarray | None = None,
-) -> DataFrame:
-    """Add ``cosine`` to the pairs that ``with_vectors`` keeps, and with ``factors`` also ``tuned_cosine``.
+def distinct_pairs(judgments: DataFrame, queries: DataFrame, products: DataFrame) -> JudgedPairs:
+    """The ``pair_grades`` with two sides. A product has one pair per query at most, so none is hot."""
+    return JudgedPairs(pair_grades(judgments), queries, products, Salting("product_id"))
 
-    The tuned dot product takes both factors on the query's side, so only one product vector is joined.
-    """
-    queries, products = _side(query_vectors, "query", width), _side(product_vectors, "product", width)
-    cosines = {"cosine": vectors.cosine("query_vector", "product_vector", width, F.expr("query_norm * product_norm"))}
-    if factors is not None:
-        queries = _with_tuned_norm(queries, "query", factors)
-        queries = queries.withColumn("weighted_query", vectors.rescale("query_vector", factors**2))
-        products = _with_tuned_norm(products, "product", factors)
-        norms = F.expr("tuned_query_norm * tuned_product_norm")
-        cosines["tuned_cosine"] = vectors.cosine("weighted_query", "product_vector", width, norms)
-    joined = pairs.join(products, "product_id").join(queries, "query_id")
-    return joined.select(*pairs.columns, *(cosine.alias(name) for name, cosine in cosines.items()))
-
-
-def similarities(judgments: DataFrame, query_vectors: DataFrame, product_vectors: DataFrame, usual_width: int) -> DataFrame:
-    """Per judgment row with two stored embeddings: score, cosine, dot and distance.
 
-    The three measures are null if an embedding is unusable or the widths differ.
-    """
-    usable = vectors.is_finite("embedding") & (F.size("embedding") > 0)
-    queries, products = (
-        _named(table.withColumn("embedding", F.when(usable, F.col("embedding"))), side)
-        for table, side in ((query_vectors, "query"), (product_vectors, "product"))
+def text_pairs(products: DataFrame, queries: DataFrame, judgments: DataFrame) -> JudgedPairs:
+    """Every scored judgment row with each text of its query and of its product. Repeated texts become weights."""
+    weight = F.count("*").alias("weight")
+    return JudgedPairs(
+        scored_judgments(judgments),
+        queries.select("query_id", "query").dropna().groupBy("query_id", "query").agg(weight),
+        listings(products).groupBy("product_id", "product_text").agg(weight),
+        Salting.measure("product_id", judgments, products),
     )
-    measured = (
-        judgments.join(products, "product_id")
-        .join(queries, "query_id")
-        .select(
-            "id",
-            "query_id",
-            "product_id",
-            label_score().alias("score"),
-            F.expr("query_norm * product_norm AS norms"),
-            vectors.dot("query_vector", "product_vector", usual_width).alias("dot"),
-            vectors.squared_distance("query_vector", "product_vector", usual_width).alias("distance"),
-        )
-    )
-    cosine = "dot / if(norms = 0, 1D, norms) AS cosine"
-    return measured.selectExpr("id", "query_id", "product_id", "score", cosine, "dot", "distance")
 
 
-def text_sides(products: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The distinct (product_id, product_text) and (query_id, query), each with its number of rows."""
-    product_side = listings(products).groupBy("product_id", "product_text").agg(F.expr("count(1) AS product_rows"))
-    query_side = queries.select("query_id", "query").dropna().groupBy("query_id", "query")
-    return product_side, query_side.agg(F.expr("count(1) AS query_rows"))
+def with_cosines(pairs: JudgedPairs, width: int, factors: np.ndarray | None = None) -> DataFrame:
+    """The pairs with their ``cosine``, and with ``factors`` also the ``tuned_cosine`` after both sides are rescaled."""
+    scalings = {"cosine": np.ones(width)} | ({} if factors is None else {"tuned_cosine": factors})
 
+    def cosines(batch: PairBatch) -> dict[str, np.ndarray]:
+        queries, products = batch.vectors(width)
+        return {name: batch.cosines(queries * scale, products * scale) for name, scale in scalings.items()}
 
-def join_text_sides(tallies: DataFrame, product_side: DataFrame, query_side: DataFrame) -> DataFrame:
-    """Join ``text_sides`` to tallied judgments. Repeated product and query rows multiply the weight."""
-    joined = tallies.join(product_side, "product_id").join(query_side, "query_id")
-    return joined.withColumn("weight", F.expr("weight * product_rows * query_rows")).drop("product_rows", "query_rows")
+    return pairs.with_columns(cosines, ", ".join(f"{name} double" for name in scalings))
 
 
-def text_cosines(
-    products: DataFrame, queries: DataFrame, judgments: DataFrame, encoders: Mapping[str, Encoder]
-) -> DataFrame:
-    """Graded text pairs as (score, weight), with ``<name>_cosine`` and ``<name>_blind`` per encoder.
+def with_text_cosines(pairs: JudgedPairs, encoders: Mapping[str, Encoder]) -> DataFrame:
+    """``text_pairs`` with their ``weight``, and per encoder ``<name>_cosine`` and ``<name>_blind``.
 
-    A pair is blind if the encoder can read nothing on one side. Texts are encoded before the join,
-    once each, and one join serves all encoders.
+    A pair is blind if the encoder can read nothing on one side. One join serves all encoders.
     """
-    product_side, query_side = text_sides(products, queries)
-    measures = []
+    widths = {name: encoder.width for name, encoder in encoders.items()}
     for name, encoder in encoders.items():
-        product_side = _with_text_vector(product_side, encoder, "product_text", f"{name}_product")
-        query_side = _with_text_vector(query_side, encoder, "query", f"{name}_query")
-        measures += [
-            vectors.dot(f"{name}_query", f"{name}_product", encoder.width).alias(f"{name}_cosine"),
-            F.expr(f"NOT ({name}_query_is_read AND {name}_product_is_read) AS {name}_blind"),
-        ]
-    pairs = join_text_sides(tallied_judgments(judgments), product_side.drop("product_text"), query_side.drop("query"))
-    return pairs.select("score", "weight", *measures)
-
-
-def _side(table: DataFrame, side: str, width: int) -> DataFrame:
-    return _named(table.where(vectors.is_finite("embedding", width)), side)
+        pairs = pairs.encoded(encoder, f"{name}_vector")
 
+    def cosines(batch: PairBatch) -> dict[str, np.ndarray]:
+        columns = {"weight": batch.weights()}
+        for name, width in widths.items():
+            queries, products = batch.vectors(width, f"{name}_vector")
+            is_read = queries.any(axis=1)[batch.query_rows] & products.any(axis=1)[batch.product_rows]
+            columns |= {f"{name}_cosine": batch.cosines(queries, products), f"{name}_blind": ~is_read}
+        return columns
 
-def _named(table: DataFrame, side: str) -> DataFrame:
-    length = vectors.norm("embedding").alias(f"{side}_norm")
-    return table.select(f"{side}_id", F.col("embedding").alias(f"{side}_vector"), length)
+    measures = ", ".join(f"{name}_cosine double, {name}_blind boolean" for name in encoders)
+    return pairs.without_texts().with_columns(cosines, f"weight bigint, {measures}")
 
 
-def _with_tuned_norm(table: DataFrame, side: str, factors: np.ndarray) -> DataFrame:
-    tuned = table.withColumn("tuned", vectors.rescale(f"{side}_vector", factors))
-    return tuned.withColumn(f"tuned_{side}_norm", vectors.norm("tuned")).drop("tuned")
+def similarities(judgments: DataFrame, query_vectors: DataFrame, product_vectors: DataFrame) -> DataFrame:
+    """Per judgment row with two stored embeddings: score, cosine, dot and distance.
 
+    The three measures are null if an embedding is unusable or the widths differ.
+    """
 
-def _with_text_vector(side: DataFrame, encoder: Encoder, text: str, output: str) -> DataFrame:
-    return encoder.encode(side, text, output).withColumn(f"{output}_is_read", vectors.is_nonzero(output))
+    def measures(batch: PairBatch) -> dict[str, pa.Array]:
+        queries, products = batch.queries["embedding"], batch.products["embedding"]
+        measured = measure_pairs(queries, products, batch.query_rows, batch.product_rows)
+        return dict(zip(measured.column_names, measured.columns))
+
+    rows = judgments.select("id", "query_id", "product_id", label_score().alias("score"))
+    pairs = JudgedPairs(rows, query_vectors, product_vectors, Salting.measure("product_id", judgments))
+    return pairs.with_columns(measures, MEASURES_SCHEMA)
+
+
+def _with_asker(pairs: DataFrame, queries: DataFrame) -> tuple[DataFrame, Broadcast | None]:
+    """Add ``asker``: a row number in the broadcast queries, or if those exceed the budget, the query's whole row."""
+    spark, table = pairs.sparkSession, fetch_if_small(queries, _QUERY_BYTES)
+    pairs = pairs.dropna(subset=["product_id"])
+    if table is None:
+        return salted_join(pairs, queries.select("query_id", F.struct("*").alias("asker")), "query_id"), None
+    numbers = {"query_id": table["query_id"], "asker": np.arange(len(table))}
+    numbered = F.broadcast(local_frame(spark, "query_id bigint, asker int", numbers))
+    return pairs.join(numbered, "query_id"), spark.sparkContext.broadcast(table)
+
+
+def _read_pairs(batch: pa.RecordBatch, shared_queries: Broadcast | None) -> PairBatch:
+    pairs = pa.RecordBatch.from_struct_array(batch["judged"].flatten())
+    if shared_queries is None:
+        queries, query_rows = pa.RecordBatch.from_struct_array(pairs["asker"]), np.arange(len(pairs))
+    else:
+        asked = pairs["asker"].dictionary_encode()
+        [queries], query_rows = shared_queries.value.take(asked.dictionary).to_batches(), np.asarray(asked.indices)
+    return PairBatch(pairs, queries, batch, query_rows, element_rows(batch["judged"]))

@@ -5,6 +5,8 @@ A vector is cut into pieces, and each piece is stored as the one-byte number of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +14,13 @@ from pyspark.sql import functions as F
 
 from shelfscout.bounded import local_frame
 from shelfscout.functions.vectors import squared_distance
-from shelfscout.matrices import to_matrix, to_vectors
+from shelfscout.matrices import Lists, fastest_precision, row_squares, to_matrix, to_vectors, usable_matrix
 from shelfscout.operators import clustering
+from shelfscout.operators.blocks import Block, StoredBlocks
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import top_per_group
-from shelfscout.operators.scoring import Scoring
-from shelfscout.operators.totals import sum_batches
+from shelfscout.operators.scoring import Reader, Scoring
+from shelfscout.operators.skew import fetch_details
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.segments import SegmentFolder
 
@@ -29,7 +32,7 @@ _CODES_SCHEMA = "product_id bigint, code binary"
 
 
 class CompressedIndex:
-    """Codes of ``code_bytes`` bytes per product, and the codebooks that all of them share."""
+    """Codes of ``pieces`` bytes per product, and the codebooks that all of them share."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -37,19 +40,19 @@ class CompressedIndex:
         self._codes = SegmentFolder(spark, f"{path}/codes", _CODES_SCHEMA)
         self._builds = Ledger(spark, f"{path}/builds")
 
-    def build(self, vectors: DataFrame, width: int, code_bytes: int = CODE_BYTES, passes: int = 2, seed: int = 0) -> None:
-        """Fit the codebooks in ``passes`` over all (product_id, embedding), then store them and the codes."""
-        if width % code_bytes:
-            raise ValueError(f"{width} elements cannot be cut into {code_bytes} equal pieces.")
-        codebooks = _fit_codebooks(vectors, width, code_bytes, passes, seed)
+    def build(self, vectors: DataFrame, width: int, pieces: int = CODE_BYTES, passes: int = 2, seed: int = 0) -> None:
+        """Fit the codebooks in ``passes`` over all usable (product_id, embedding), then store them and the codes."""
+        if width % pieces:
+            raise ValueError(f"{width} elements cannot be cut into {pieces} equal pieces.")
+        codebooks = _fit_codebooks(clustering.store_vectors(vectors, width, seed), width, pieces, passes, seed)
 
         @F.arrow_udf("binary")
         def compress(embeddings: pa.Array) -> pa.Array:
-            pieces = _pieces(to_matrix(embeddings, width), code_bytes)
-            codes = np.stack(list(map(clustering.nearest_points, pieces, codebooks)), axis=1).astype(np.uint8)
-            return pa.Array.from_buffers(pa.binary(code_bytes), len(codes), [None, pa.py_buffer(codes)]).cast(pa.binary())
+            matrix = to_matrix(embeddings, width)
+            codes = np.stack(_for_each_piece(clustering.nearest_points, matrix, codebooks), axis=1).astype(np.uint8)
+            return pa.Array.from_buffers(pa.binary(pieces), len(codes), [None, pa.py_buffer(codes)]).cast(pa.binary())
 
-        columns = {"piece": range(code_bytes), "codewords": to_vectors(codebooks.reshape(code_bytes, -1))}
+        columns = {"piece": range(pieces), "codewords": to_vectors(codebooks.reshape(pieces, -1))}
         self._builds.append(
             {
                 "width": width,
@@ -60,61 +63,57 @@ class CompressedIndex:
 
     def codes(self) -> DataFrame:
         """(product_id, code)."""
-        return self._codes.read([self._build()["codes"]]).drop("segment")
+        return self._codes.read([self._builds.newest()["codes"]]).drop("segment")
 
     def search(self, queries: DataFrame, vectors: DataFrame, k: int = TOP_K, shortlist: int | None = None) -> DataFrame:
         """Pick a short list per (query_id, embedding) from the codes, and rank it by the full ``vectors``.
 
         By default the list grows from 100 to 1,000 products with the catalogue, as near ones crowd.
         """
-        build = self._build()
+        build = self._builds.newest()
         width, products = build["width"], build["codes"]["rows"]
-        shortlist = max(k, min(max(products // 500, 100), 1000) if shortlist is None else shortlist)
+        shortlist = max(k, min(max(products // 2000, 100), 1000) if shortlist is None else shortlist)
         table = self._codebooks.read([build["codebooks"]]).toArrow().sort_by("piece")
         pieces = len(table)
-        codebooks = to_matrix(table["codewords"], CODEWORDS * width // pieces).reshape(pieces, CODEWORDS, -1)
+        codewords = to_matrix(table["codewords"], CODEWORDS * width // pieces).reshape(pieces * CODEWORDS, -1)
 
-        def expand(codes: pa.Array, width: int) -> np.ndarray:
+        def expand(codes: pa.Array) -> np.ndarray:
             packed = codes.cast(pa.binary(pieces))
             numbers = np.frombuffer(packed.buffers()[1], np.uint8, len(codes) * pieces, packed.offset * pieces)
-            return codebooks[np.arange(pieces), numbers.reshape(-1, pieces)].reshape(-1, width)
-
-        listed = nearest(
-            queries,
-            self.codes().withColumnRenamed("code", "embedding"),
-            Scoring(width, read_products=expand),
-            shortlist,
-            details=vectors.selectExpr("product_id", "embedding AS full_vector"),
-        )
-        distance = squared_distance("embedding", "full_vector", width).alias("distance")
-        rescored = listed.join(queries, "query_id").select("query_id", "product_id", distance)
-        hits = top_per_group(rescored, ["query_id"], "distance, product_id", k)
-        return hits.selectExpr("query_id", "rank", "product_id", "distance", f"{min(shortlist, products)}L AS candidates")
+            return codewords.take(numbers.reshape(-1, pieces) + CODEWORDS * np.arange(pieces), 0).reshape(-1, width)
 
-    def _build(self) -> dict:
-        return self._builds.read(self._builds.last_number())
+        def read_codes(embeddings: Lists, width: int) -> tuple[np.ndarray, Reader]:
+            return usable_matrix(embeddings, width), expand
 
+        coded = self.codes().withColumnRenamed("code", "embedding")
+        listed = nearest(queries, coded, Scoring(width, read=read_codes), shortlist).select("query_id", "product_id")
+        rescored = (
+            fetch_details(listed, vectors.withColumnRenamed("embedding", "full_vector"), "product_id")
+            .join(queries, "query_id")
+            .select("query_id", "product_id", squared_distance("embedding", "full_vector").alias("distance"))
+        )
+        hits = top_per_group(rescored, ["query_id"], ["distance", "product_id"], k)
+        candidates = F.lit(min(shortlist, products)).cast("bigint").alias("candidates")
+        return hits.select("query_id", "rank", "product_id", "distance", candidates)
 
-def _fit_codebooks(vectors: DataFrame, width: int, pieces: int, passes: int, seed: int) -> np.ndarray:
+
+def _fit_codebooks(blocks: StoredBlocks, width: int, pieces: int, passes: int, seed: int) -> np.ndarray:
     """k-means on every piece at once, starting from sampled vectors; shape (piece, codeword, element)."""
-    sample = clustering.sample_vectors(vectors, "product_id", 4 * CODEWORDS, width, seed)
+    sample = clustering.sample_of(blocks, 4 * CODEWORDS, width)
     distinct = np.random.default_rng(seed).permutation(np.unique(sample, axis=0))
-    codebooks = _pieces(np.resize(distinct, (CODEWORDS, width)), pieces)
-    partitions = vectors.rdd.getNumPartitions()
+    codebooks = np.stack(np.hsplit(np.resize(distinct, (CODEWORDS, width)), pieces))
     for _ in range(passes):
-        codebooks = clustering.cluster_means(_piece_totals(vectors, codebooks, partitions), codebooks)
+        codebooks = clustering.cluster_means(_piece_totals(blocks, codebooks), codebooks)
     return codebooks
 
 
-def _piece_totals(vectors: DataFrame, codebooks: np.ndarray, partitions: int) -> np.ndarray:
-    pieces, _, piece_width = codebooks.shape
-
-    def statistic(batch: pa.RecordBatch) -> np.ndarray:
-        cut = _pieces(to_matrix(batch["embedding"], pieces * piece_width), pieces)
-        return np.stack(list(map(clustering.cluster_totals, cut, codebooks)))
+def _piece_totals(blocks: StoredBlocks, codebooks: np.ndarray) -> np.ndarray:
+    def statistic(block: Block) -> np.ndarray:
+        return np.stack(_for_each_piece(clustering.cluster_totals, block["vectors"].astype(np.float64), codebooks))
 
-    return sum_batches(vectors.select("embedding"), statistic, (pieces, CODEWORDS, piece_width + 2), partitions)
+    return blocks.sum(statistic, (len(codebooks), CODEWORDS, codebooks.shape[2] + 2))
 
 
-def _pieces(matrix: np.ndarray, pieces: int) -> np.ndarray:
-    return np.ascontiguousarray(matrix.reshape(len(matrix), pieces, matrix.shape[1] // pieces).swapaxes(0, 1))
+def _for_each_piece(step: Callable[..., np.ndarray], matrix: np.ndarray, codebooks: np.ndarray) -> list[np.ndarray]:
+    precision = fastest_precision(row_squares(matrix), row_squares(np.hstack(codebooks)))
+    return [step(piece, codewords, precision) for piece, codewords in zip(np.hsplit(matrix, len(codebooks)), codebooks)]

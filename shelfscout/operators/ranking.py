@@ -1,77 +1,69 @@
-"""The quality of ranked lists. ``grades`` has one (query_id, product_id, grade) per judged pair."""
+"""The quality of ranked lists. ``grades`` has one (query_id, product_id) per judged pair, with its mean ``score``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import broadcast_if_small
 from shelfscout.functions.grades import RELEVANT_GRADE
-from shelfscout.operators.evaluation import rounded_level
-from shelfscout.operators.ordering import running_totals, slice_by_range, top_per_group
+from shelfscout.functions.vectors import rounded_level
+from shelfscout.operators.ordering import number_sorted, sort_into_slices, top_per_group
 from shelfscout.workspace import materialize
 
-_IS_RELEVANT = f"grade >= {RELEVANT_GRADE}D"
-_DISCOUNTED_GAIN = "sum(grade / log2(rank + 1))"
-
 
 def list_quality(queries: DataFrame, hits: DataFrame, grades: DataFrame, k: int) -> DataFrame:
-    """Per query: judged hits, precision, recall, reciprocal rank and normalised gain of its ``k`` hits.
+    """Per row of ``queries``: judged hits, precision, recall, reciprocal rank and normalised gain of its ``k`` hits.
 
     An unjudged hit has grade 0. Recall and the ideal gain count all judged products, found or not.
     """
     achieved = (
         hits.join(grades, ["query_id", "product_id"])
-        .groupBy("query_id")
+        .groupBy(*queries.columns)
         .agg(
-            F.expr("int(count(1)) AS judged_hits"),
-            F.expr(f"count_if({_IS_RELEVANT}) AS relevant_hits"),
-            F.expr(f"1 / min(rank) FILTER (WHERE {_IS_RELEVANT}) AS reciprocal_rank"),
-            F.expr(f"{_DISCOUNTED_GAIN} AS gain"),
+            F.count("*").cast("int").alias("judged_hits"),
+            F.count_if(_is_relevant()).alias("relevant_hits"),
+            F.max(F.when(_is_relevant(), 1 / F.col("rank"))).alias("reciprocal_rank"),
+            _discounted_gain().alias("gain"),
         )
     )
-    per_grade = grades.groupBy("query_id", "grade").agg(F.expr("count(1) AS products"))
-    relevant = per_grade.groupBy("query_id").agg(F.expr(f"sum(if({_IS_RELEVANT}, products, 0)) AS relevant"))
-    best = per_grade.selectExpr("query_id", f"explode(array_repeat(grade, int(least(products, {k})))) AS grade")
-    ideal = top_per_group(best, ["query_id"], "grade DESC", k).groupBy("query_id")
     return (
-        queries.select("query_id")
-        .join(achieved, "query_id", "left")
-        .join(relevant, "query_id", "left")
-        .join(ideal.agg(F.expr(f"{_DISCOUNTED_GAIN} AS ideal_gain")), "query_id", "left")
+        queries.join(achieved, queries.columns, "left")
+        .join(_attainable(grades, k), "query_id", "left")
         .fillna(0)
-        .selectExpr(
-            "query_id",
+        .select(
+            *queries.columns,
             "judged_hits",
-            f"relevant_hits / {k} AS precision_at_{k}",
-            f"try_divide(relevant_hits, relevant) AS recall_at_{k}",
+            (F.col("relevant_hits") / k).alias(f"precision_at_{k}"),
+            F.try_divide("relevant_hits", "relevant").alias(f"recall_at_{k}"),
             "reciprocal_rank",
-            f"try_divide(gain, ideal_gain) AS ndcg_at_{k}",
+            F.try_divide("gain", "ideal_gain").alias(f"ndcg_at_{k}"),
         )
     )
 
 
 def average_precision(graded_cosines: DataFrame) -> DataFrame:
     """Per query, average precision and R-precision of all its judged products, ranked by ``cosine``."""
-    remoteness = (-rounded_level("cosine")).alias("remoteness")
-    listed = graded_cosines.select("query_id", "product_id", remoteness, F.expr(f"{_IS_RELEVANT} AS is_relevant"))
-    order = ["remoteness", "product_id"]
-    sliced = slice_by_range(materialize(listed), "query_id", *order)
-    placed = running_totals(sliced, order, {"place": "1", "found": "int(is_relevant)"}, ["query_id"])
-    return placed.groupBy("query_id").agg(
-        F.expr("count(1) AS products"),
-        F.expr("count_if(is_relevant) AS relevant"),
-        F.expr("avg(found / place) FILTER (WHERE is_relevant) AS average_precision"),
-        F.expr("max(found / place) FILTER (WHERE place = found_total) AS r_precision"),
+    level, is_relevant = rounded_level("cosine").alias("level"), _is_relevant().alias("is_relevant")
+    listed = graded_cosines.select("query_id", "product_id", level, is_relevant)
+    placed = number_sorted(sort_into_slices(listed, "query_id", F.desc("level"), "product_id"), "place", ["query_id"])
+    relevant = number_sorted(placed.where("is_relevant"), "found", ["query_id"])
+    precisions = relevant.groupBy("query_id").agg(
+        F.count("*").alias("relevant"),
+        F.avg(F.col("found") / F.col("place")).alias("average_precision"),
+        F.avg((F.col("place") <= F.col("found_total")).cast("int")).alias("r_precision"),
     )
+    lengths = placed.where("place = 1").select("query_id", F.col("place_total").alias("products"))
+    return lengths.join(precisions, "query_id", "left").fillna(0, ["relevant"])
 
 
 def largest_disagreements(graded_cosines: DataFrame, products: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     """The ``count`` pairs whose cosine lies farthest from their grade, ranked and with their texts."""
-    gaps = graded_cosines.withColumn("gap", F.expr("abs(cosine - grade)")).withColumn("closeness", -rounded_level("gap"))
+    gaps = graded_cosines.selectExpr("query_id", "product_id", "cosine", "score AS grade", "abs(cosine - score) AS gap")
     order = ["closeness", "query_id", "product_id"]
-    worst = gaps.orderBy(*order).limit(count).select(F.struct(*order, "cosine", "grade", "gap").alias("pair"))
-    listed = worst.agg(F.expr("sort_array(collect_list(pair)) AS pairs")).selectExpr("posexplode(pairs) AS (place, pair)")
+    worst = gaps.withColumn("closeness", -rounded_level("gap")).orderBy(*order).limit(count)
+    in_order = F.sort_array(F.collect_list(F.struct(*order, "cosine", "grade", "gap")))
+    listed = worst.agg(in_order.alias("pairs")).select(F.posexplode("pairs").alias("place", "pair"))
     ranked = materialize(listed.selectExpr("place + 1 AS rank", "pair.*"))
 
     def smallest(table: DataFrame, key: str, column: str) -> DataFrame:
@@ -83,3 +75,20 @@ def largest_disagreements(graded_cosines: DataFrame, products: DataFrame, querie
         .join(smallest(products, "product_id", "product_name"), "product_id", "left")
         .select("rank", "query_id", "product_id", "query", "product_name", "cosine", "grade", "gap")
     )
+
+
+def _attainable(grades: DataFrame, k: int) -> DataFrame:
+    """Per query: its number of ``relevant`` products, and the ``ideal_gain`` of its ``k`` best."""
+    per_grade = materialize(grades.groupBy("query_id", "score").agg(F.count("*").alias("products")))
+    relevant = per_grade.where(_is_relevant()).groupBy("query_id").agg(F.sum("products").alias("relevant"))
+    scores = F.explode(F.array_repeat("score", F.least("products", F.lit(k)).cast("int")))
+    best = top_per_group(per_grade.select("query_id", scores.alias("score")), ["query_id"], [F.desc("score")], k)
+    return best.groupBy("query_id").agg(_discounted_gain().alias("ideal_gain")).join(relevant, "query_id", "left")
+
+
+def _is_relevant() -> Column:
+    return F.col("score") >= RELEVANT_GRADE
+
+
+def _discounted_gain() -> Column:
+    return F.sum(F.col("score") / F.log2(F.col("rank") + 1))

@@ -13,14 +13,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shelfscout.matrices import owners, places_in_runs, row_dots, to_matrix, unit_rows
+from shelfscout import matrices
+from shelfscout.matrices import Lists, portions, row_dots, row_squares, rows_by_value
 
 # The name of the result column under each metric.
 METRIC_COLUMNS = {"l2sq": "distance", "cosine": "cosine", "dot": "dot"}
 
-_TILE_PRODUCTS = 4096
-_TILE_SCORES = 1 << 19
-_BLOCK_ELEMENTS = 1 << 21
+_PRODUCTS_AT_ONCE = 2048
+_SCORES_AT_ONCE = 1 << 17
+_NUMBERS_PER_BLOCK = 1 << 21
+
+Reader = Callable[[Lists], np.ndarray]
+
+# Some query numbers, and the product rows with which all of them are compared.
+Run = tuple[np.ndarray, np.ndarray]
+
+
+def read_dense(queries: Lists, width: int) -> tuple[np.ndarray, Reader]:
+    """The matrix of the query embeddings, and how to read that of some product embeddings."""
+    return matrices.usable_matrix(queries, width), lambda products: matrices.usable_matrix(products, width)
 
 
 @dataclass(frozen=True)
@@ -28,15 +39,14 @@ class Scoring:
     """How vectors are compared.
 
     Values are ranked after rounding to ``decimals``, and those worse than ``cutoff`` do not count.
-    The two readers turn a side's ``embedding`` column into a matrix, so it may be sparse or coded.
+    With another ``read`` than ``read_dense``, embeddings may be sparse or coded.
     """
 
     width: int
     metric: str = "l2sq"
     decimals: int | None = None
     cutoff: float | None = None
-    read_queries: Callable[[pa.Array, int], np.ndarray] = to_matrix
-    read_products: Callable[[pa.Array, int], np.ndarray] = to_matrix
+    read: Callable[[Lists, int], tuple[np.ndarray, Reader]] = read_dense
 
     def __post_init__(self):
         if self.metric not in METRIC_COLUMNS:
@@ -46,20 +56,18 @@ class Scoring:
     def column(self) -> str:
         return METRIC_COLUMNS[self.metric]
 
+    def prepared(self, vectors: np.ndarray) -> np.ndarray:
+        return matrices.unit_rows(vectors) if self.metric == "cosine" else vectors
+
     def values(self, queries: np.ndarray, products: np.ndarray) -> np.ndarray:
-        if self.metric == "l2sq":
-            gaps = queries - products
-            return row_dots(gaps, gaps)
-        return row_dots(queries, products)
+        """The metric for matching rows of prepared vectors."""
+        return row_squares(queries - products) if self.metric == "l2sq" else row_dots(queries, products)
 
     def costs(self, values: np.ndarray) -> np.ndarray:
         """What is ranked: smaller is better."""
         signed = values if self.metric == "l2sq" else -values
         return signed if self.decimals is None else np.round(signed, self.decimals) + 0.0
 
-    def prepared(self, vectors: np.ndarray) -> np.ndarray:
-        return unit_rows(vectors) if self.metric == "cosine" else vectors
-
 
 def search_batches(
     queries: pa.Table, products: Iterable[pa.RecordBatch], scoring: Scoring, k: int | None, carry: Sequence[str]
@@ -69,13 +77,11 @@ def search_batches(
     Rows have the query's own columns, then product_id and the ``carry`` columns, the value and its cost.
     """
     keys = queries.drop_columns([name for name in ("embedding", "groups") if name in queries.column_names])
-    screen, held = None, []
-    for block in _blocks(products, max(_BLOCK_ELEMENTS // scoring.width, 1)):
-        screen = screen or _Screen(queries, scoring, k)
+    screen, held, block_rows = _Screen(queries, scoring, k), [], _NUMBERS_PER_BLOCK // scoring.width
+    for block in (batch[part] for batch in products for part in portions(len(batch), block_rows)):
         for numbers, rows, values in screen.matches(block):
-            found = pa.table(block.select(["product_id", *carry]).take(rows))
-            found = found.append_column(scoring.column, [values]).append_column("cost", [scoring.costs(values)])
-            held.append(found.append_column("query_no", [numbers]))
+            found = {name: block[name].take(rows) for name in ("product_id", *carry)}
+            held.append(pa.table(found | {scoring.column: values, "cost": scoring.costs(values), "query_no": numbers}))
             if k is None:
                 yield from _with_keys(held.pop(), keys)
             elif sum(map(len, held)) > 2 * k * len(keys):
@@ -89,106 +95,94 @@ class _Screen:
 
     def __init__(self, queries: pa.Table, scoring: Scoring, k: int | None):
         self.scoring, self.k = scoring, k
-        self.vectors = scoring.prepared(scoring.read_queries(queries["embedding"], scoring.width))
-        self.squares = row_dots(self.vectors, self.vectors)
-        self.used_dimensions = self.vectors.any(axis=0)
+        vectors, self.read_products = scoring.read(queries["embedding"], scoring.width)
+        self.vectors = scoring.prepared(vectors)
+        self.squares = row_squares(self.vectors)
         self.worst = np.inf if scoring.cutoff is None else float(scoring.costs(np.float64(scoring.cutoff)))
         self.half_step = 0.0 if scoring.decimals is None else 0.51 * 10.0**-scoring.decimals
-        self.limit = np.full(len(queries), self.worst + self.half_step)
-        self.searchers = _searchers_by_group(queries) if "groups" in queries.column_names else None
+        self.limit = np.where(self.squares > 0, self.worst + self.half_step, -np.inf)
+        self.groups = _searchers_by_group(queries["groups"]) if "groups" in queries.column_names else None
         self.left_factors = {}
 
     def matches(self, block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(query number, row of the block, exact value) of the pairs that pass, in bounded portions."""
-        vectors = self.scoring.prepared(self.scoring.read_products(block["embedding"], self.scoring.width))
-        portion = max(_BLOCK_ELEMENTS // self.scoring.width, 1)
-        for numbers, rows, floors in _gathered(self._candidates(block, vectors), portion):
+        vectors = self.scoring.prepared(self.read_products(block["embedding"]))
+        for numbers, rows, floors in _gathered(self._candidates(self._runs(block, vectors), vectors), _SCORES_AT_ONCE):
             still_open = np.flatnonzero(floors <= self.limit[numbers])
-            for start in range(0, len(still_open), portion):
-                chosen = still_open[start : start + portion]
+            for part in portions(len(still_open), matrices.CACHED_NUMBERS // self.scoring.width):
+                chosen = still_open[part]
                 values = self.scoring.values(self.vectors[numbers[chosen]], vectors[rows[chosen]])
                 counts = self.scoring.costs(values) <= self.worst
                 yield numbers[chosen[counts]], rows[chosen[counts]], values[counts]
 
     def keep_best(self, hits: pa.Table) -> pa.Table:
         """Reduce ``hits`` to ``k`` per query, whose last then sets that query's limit."""
+        hits = hits.combine_chunks().sort_by([(name, "ascending") for name in ("query_no", "cost", "product_id")])
         numbers, costs = np.asarray(hits["query_no"]), np.asarray(hits["cost"])
-        order = np.lexsort((np.asarray(hits["product_id"]), costs, numbers))
-        places = places_in_runs(np.diff(numbers[order], prepend=-1) != 0)
-        last = order[places == self.k - 1]
-        self._tighten(numbers[last], costs[last] + self.half_step)
-        return hits.take(order[places < self.k])
-
-    def _candidates(self, block: pa.RecordBatch, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        squares = row_dots(vectors, vectors)
-        left, right, error = self._factors(vectors, squares)
-        for searchers, rows in self._tiles(block, vectors):
-            tile, step = right[rows].T, max(_TILE_SCORES // len(rows), 1)
-            for start in range(0, len(searchers), step):
-                numbers = searchers[start : start + step]
-                floors = left[numbers] @ tile
+        places = matrices.places_in_runs(np.diff(numbers, prepend=-1) != 0)
+        self._tighten(numbers[places == self.k - 1], costs[places == self.k - 1] + self.half_step)
+        return hits.filter(places < self.k)
+
+    def _candidates(self, runs: Iterable[Run], vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """(query number, row, lower bound) of the pairs whose lower bound is within their query's limit."""
+        squares = row_squares(vectors)
+        left, right, error = self._bounding_factors(vectors, squares)
+        for searchers, rows in runs:
+            products, largest = right[rows].T, squares[rows].max()
+            for part in portions(len(searchers), _SCORES_AT_ONCE // len(rows)):
+                numbers = searchers[part]
+                floors = left.take(numbers, axis=0) @ products
                 passing = floors <= self.limit[numbers, None].astype(floors.dtype)
-                if self.k and len(rows) > self.k and np.count_nonzero(passing) > 3 * self.k * len(numbers):
-                    best = np.argpartition(floors, self.k - 1, axis=1)[:, : self.k]
-                    doubt = 2 * error * (self.squares[numbers, None] + squares[rows[best]])
-                    ceilings = np.take_along_axis(floors, best, axis=1) + doubt
-                    self._tighten(numbers, ceilings.max(axis=1) + 2 * self.half_step)
+                if self.k and np.count_nonzero(passing) > 2 * self.k * len(numbers):
+                    # The k-th lowest bound, plus its doubt, is itself a limit.
+                    loose = np.flatnonzero(passing.sum(axis=1, dtype=np.int32) > self.k)
+                    kth = np.partition(floors[loose], self.k - 1, axis=1)[:, self.k - 1]
+                    doubt = 2 * error * (self.squares[numbers[loose]] + largest) + 2 * self.half_step
+                    self._tighten(numbers[loose], kth + doubt)
                     passing = floors <= self.limit[numbers, None].astype(floors.dtype)
-                cells = np.flatnonzero(passing)
-                yield numbers[cells // len(rows)], rows[cells % len(rows)], floors.ravel()[cells]
+                askers, columns = np.divmod(matrices.rare_trues(passing), len(rows))
+                yield numbers[askers], rows[columns], floors[askers, columns]
 
-    def _factors(self, vectors: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    def _bounding_factors(self, vectors: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Matrices whose product is each cost less ``error`` times both squared lengths: a lower bound."""
-        sizes = np.concatenate([squares[squares > 0], self.squares[self.squares > 0], [1.0]])
-        single_suffices = self.scoring.decimals is None and 1e-20 < sizes.min() and sizes.max() < 1e20
-        precision = np.float32 if single_suffices else np.float64
+        precision = matrices.fastest_precision(self.squares, squares) if self.scoring.decimals is None else np.float64
         error = 2 * (self.scoring.width + 8) * float(np.finfo(precision).eps)
-        lengths, products = (1.0, -2.0) if self.scoring.metric == "l2sq" else (0.0, -1.0)
+        of_squares, of_dot = (1.0 - error, -2.0) if self.scoring.metric == "l2sq" else (-error, -1.0)
         if precision not in self.left_factors:
-            columns = products * self.vectors[:, self.used_dimensions], (lengths - error) * self.squares
-            self.left_factors[precision] = np.column_stack([*columns, np.ones(len(self.vectors))]).astype(precision)
-        right = np.column_stack([vectors[:, self.used_dimensions], np.ones(len(vectors)), (lengths - error) * squares])
-        return self.left_factors[precision], right.astype(precision), error
-
-    def _tiles(self, block: pa.RecordBatch, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Runs of the block's rows, each with the queries that search them."""
-        if self.searchers is None:
-            groups, searchers = np.zeros(len(block), dtype=int), [np.arange(len(self.vectors))]
+            left = [of_dot * self.vectors, of_squares * self.squares[:, None], np.ones((len(self.vectors), 1))]
+            self.left_factors[precision] = np.hstack(left, dtype=precision)
+        right = np.hstack([vectors, np.ones((len(vectors), 1)), of_squares * squares[:, None]], dtype=precision)
+        return self.left_factors[precision], right, error
+
+    def _runs(self, block: pa.RecordBatch, vectors: np.ndarray) -> Iterator[Run]:
+        if self.groups is None:
+            groups, searchers = np.zeros(len(block), dtype=int), {0: np.arange(len(self.vectors))}
         else:
-            names, searchers = self.searchers
+            names, searchers = self.groups
             groups = np.asarray(pc.index_in(block["group"], names).fill_null(-1))
         rows = _rows_that_can_win(groups, np.asarray(block["product_id"]), vectors, self.k or len(block))
-        for run in np.split(rows, np.flatnonzero(np.diff(groups[rows])) + 1):
-            for start in range(0, len(run), _TILE_PRODUCTS):
-                yield searchers[groups[run[0]]], run[start : start + _TILE_PRODUCTS]
+        for group, members in rows_by_value(groups[rows]):
+            yield from ((searchers[group], rows[members[part]]) for part in portions(len(members), _PRODUCTS_AT_ONCE))
 
     def _tighten(self, numbers: np.ndarray, limits: np.ndarray) -> None:
         self.limit[numbers] = np.minimum(self.limit[numbers], limits)
 
 
 def _rows_that_can_win(groups: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-    """The searched rows in group order. Of equal vectors only the ``k`` smallest ids can be hits."""
+    """The non-zero rows of searched groups. Of equal vectors in a group only the ``k`` smallest ids can be hits."""
     fingerprints = np.einsum("ij,j->i", vectors, np.sqrt(np.arange(vectors.shape[1]) + 2.0))
     order = np.lexsort((ids, fingerprints, groups))
-    order = order[groups[order] >= 0]
+    order = order[((groups >= 0) & vectors.any(axis=1))[order]]
     alike = np.flatnonzero((np.diff(fingerprints[order]) == 0) & (np.diff(groups[order]) == 0))
     starts_run = np.ones(len(order), dtype=bool)
     starts_run[alike + 1] = (vectors[order[alike]] != vectors[order[alike + 1]]).any(axis=1)
-    return order[places_in_runs(starts_run) < k]
-
-
-def _searchers_by_group(queries: pa.Table) -> tuple[pa.Array, list[np.ndarray]]:
-    """The searched groups, and for each the numbers of the queries that list it."""
-    listed = pc.list_flatten(queries["groups"].combine_chunks()).dictionary_encode()
-    groups = np.asarray(listed.indices)
-    numbers = owners(queries["groups"])[np.argsort(groups, kind="stable")]
-    return listed.dictionary, np.split(numbers, np.cumsum(np.bincount(groups))[:-1])
+    return order[matrices.places_in_runs(starts_run) < k]
 
 
-def _blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), rows):
-            yield batch.slice(start, rows)
+def _searchers_by_group(groups: Lists) -> tuple[pa.Array, dict[int, np.ndarray]]:
+    """The searched groups, and by their place the numbers of the queries that list them."""
+    listed, numbers = pc.list_flatten(groups.combine_chunks()).dictionary_encode(), matrices.element_rows(groups)
+    return listed.dictionary, {place: numbers[entries] for place, entries in rows_by_value(np.asarray(listed.indices))}
 
 
 def _gathered(parts: Iterable[tuple[np.ndarray, ...]], at_least: int) -> Iterator[list[np.ndarray]]:
@@ -205,6 +199,6 @@ def _gathered(parts: Iterable[tuple[np.ndarray, ...]], at_least: int) -> Iterato
 
 
 def _with_keys(hits: pa.Table, keys: pa.Table) -> Iterator[pa.RecordBatch]:
-    for batch in hits.to_batches(max_chunksize=_TILE_PRODUCTS * 4):
+    for batch in hits.to_batches(max_chunksize=matrices.CACHED_NUMBERS):
         own, found = keys.take(batch["query_no"]), batch.drop_columns("query_no")
         yield from pa.table(own.columns + found.columns, own.column_names + found.column_names).to_batches()

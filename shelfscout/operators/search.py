@@ -13,41 +13,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.encoders import Encoder, HashingEncoder
-from shelfscout.encoders.hashing import sparse_to_matrix
+from shelfscout.encoders.hashing import read_asked_buckets
 from shelfscout.functions.text import has_feature
-from shelfscout.functions.vectors import is_nonzero, is_searchable
+from shelfscout.functions.vectors import DECIMALS, rounded_level
 from shelfscout.matrices import to_matrix, unit_rows
+from shelfscout.operators.catalog import request_counts
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import top_per_group
 from shelfscout.operators.scoring import Scoring
 
-# Similarities are compared after rounding to this many decimals, so that rounding error breaks no tie.
-DECIMALS = 9
-
 # The constant of reciprocal rank fusion (Cormack, Clarke and Büttcher, 2009).
 FUSION_OFFSET = 60
 
 
-def searchable(vectors: DataFrame, width: int) -> DataFrame:
-    """The rows whose ``embedding`` can search or be found."""
-    return vectors.where(is_searchable("embedding", width))
-
-
-def encode_searchable(frame: DataFrame, encoder: Encoder, text: str) -> DataFrame:
-    """The rows whose text the encoder can read, with its ``embedding``."""
-    return encoder.encode(frame, text).where(is_nonzero("embedding"))
-
-
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """(request_id, query) of the requests that have a text. Those delivered twice count once."""
-    return requests.select("request_id", "query").where("query IS NOT NULL").distinct()
-
-
-def shown_distance() -> Column:
-    """``distance``, with mere rounding error shown as 0."""
-    return F.expr("if(distance < 1e-9, 0D, distance)")
-
-
 @dataclass(frozen=True)
 class ProductFilter:
     """A shopper's conditions. A product qualifies if one of its rows meets all of them."""
@@ -76,8 +54,8 @@ def nearest_in_class(
     k: int = TOP_K,
 ) -> DataFrame:
     """Each query's nearest products among those of a class that it asks for, in any case."""
-    asked = queries.selectExpr("query_id", "lower(query_class) AS class").dropna().distinct()
-    offered = products.selectExpr("product_id", "lower(product_class) AS `group`").dropna().distinct()
+    asked = queries.select("query_id", F.lower("query_class").alias("class")).dropna().distinct()
+    offered = products.select("product_id", F.lower("product_class").alias("group")).dropna().distinct()
     per_class = nearest(
         query_vectors.join(asked, "query_id").withColumn("groups", F.array("class")),
         product_vectors.join(offered, "product_id"),
@@ -85,40 +63,29 @@ def nearest_in_class(
         k,
     )
     candidates = per_class.select("query_id", "product_id", "distance").distinct()
-    return top_per_group(candidates, ["query_id"], "distance, product_id", k)
+    return top_per_group(candidates, ["query_id"], ["distance", "product_id"], k)
 
 
 def collapse_copies(vectors: DataFrame) -> DataFrame:
     """One row per distinct embedding, with its smallest product_id and its number of ``copies``."""
-    return vectors.groupBy("embedding").agg(F.expr("min(product_id) AS product_id"), F.expr("count(1) AS copies"))
+    return vectors.groupBy("embedding").agg(F.min("product_id").alias("product_id"), F.count("*").alias("copies"))
 
 
 def lexical_hits(queries: DataFrame, documents: DataFrame, encoder: HashingEncoder, k: int = TOP_K) -> DataFrame:
     """The documents of greatest cosine under the hashing encoder. Only cosines above 0 count."""
-    scoring = Scoring(
-        encoder.width,
-        "cosine",
-        DECIMALS,
-        cutoff=10.0**-DECIMALS,
-        read_queries=sparse_to_matrix,
-        read_products=sparse_to_matrix,
-    )
-    return nearest(
-        queries.withColumn("embedding", encoder.bucket_sums("query")).where("size(embedding) > 0"),
+    hits = nearest(
+        queries.withColumn("embedding", encoder.bucket_sums("query")),
         documents.withColumn("embedding", encoder.bucket_sums("product_text")),
-        scoring,
+        Scoring(encoder.width, "dot", DECIMALS, cutoff=10.0**-DECIMALS, read=read_asked_buckets),
         k,
     )
+    return hits.withColumnRenamed("dot", "cosine")
 
 
 def semantic_hits(queries: DataFrame, documents: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
     """The nearest documents for each row of ``queries``, encoding both sides on the way."""
-    return nearest(
-        encode_searchable(queries, encoder, "query"),
-        encode_searchable(documents, encoder, "product_text"),
-        Scoring(encoder.width),
-        k,
-    )
+    products = encoder.encode(documents, "product_text")
+    return nearest(encoder.encode(queries, "query"), products, Scoring(encoder.width), k)
 
 
 def fuse_rankings(rankings: Mapping[str, DataFrame], keys: list[str], k: int = TOP_K) -> DataFrame:
@@ -127,11 +94,9 @@ def fuse_rankings(rankings: Mapping[str, DataFrame], keys: list[str], k: int = T
         DataFrame.unionByName,
         (hits.select(*keys, "product_id", "rank", F.lit(name).alias("list")) for name, hits in rankings.items()),
     )
-    merged = listed.groupBy(*keys, "product_id").agg(
-        F.expr(f"sum(1D / ({FUSION_OFFSET} + rank)) AS fused"),
-        *(F.expr(f"min(rank) FILTER (WHERE list = '{name}') AS {name}_rank") for name in rankings),
-    )
-    return top_per_group(merged, keys, f"round(fused, {DECIMALS}) DESC, product_id", k)
+    fused = F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("fused")
+    merged = listed.groupBy(*keys, "product_id").agg(fused, *map(_rank_in_list, rankings))
+    return top_per_group(merged, keys, [rounded_level("fused").desc(), "product_id"], k)
 
 
 def diversified_hits(
@@ -167,35 +132,32 @@ def rank_movements(
     hits are then merged with those among the replaced listings, and with those among the new ones.
     """
     keys = queries.columns
-    touched = changes.selectExpr("product_id", "'old' AS `group`")
+    touched = changes.select("product_id", F.lit("old").alias("group"))
     before = documents.join(touched, "product_id", "left").fillna("both", ["group"])
-    after = changes.where("NOT withdrawn").selectExpr("product_id", "product_text", "'new' AS `group`")
-    parts = encode_searchable(queries, encoder, "query").selectExpr("*", "explode(array('old', 'both', 'new')) AS part")
-    hits = nearest(
-        parts.withColumn("groups", F.array("part")),
-        encode_searchable(before.select(*after.columns).unionByName(after), encoder, "product_text"),
-        Scoring(encoder.width),
-        k,
-    )
-    sides = "explode(if(part = 'both', array('old', 'new'), array(part))) AS side"
-    ranked = top_per_group(hits.selectExpr(*keys, "product_id", "distance", sides), [*keys, "side"], "distance, product_id", k)
-    ranks = ranked.groupBy(*keys, "product_id").agg(
-        *(F.expr(f"min(rank) FILTER (WHERE side = '{side}') AS {side}_rank") for side in ("old", "new"))
-    )
-    movement = "CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left' ELSE 'moved' END"
-    return ranks.where("old_rank IS DISTINCT FROM new_rank").selectExpr("*", f"{movement} AS movement")
+    after = changes.where("NOT withdrawn").select("product_id", "product_text", F.lit("new").alias("group"))
+    parts = queries.withColumn("part", F.explode(F.lit(["old", "both", "new"]))).withColumn("groups", F.array("part"))
+    hits = semantic_hits(parts, before.select(*after.columns).unionByName(after), encoder, k)
+
+    lists = F.when(F.col("part") == "both", F.lit(["old", "new"])).otherwise(F.array("part"))
+    ranked = top_per_group(hits.withColumn("list", F.explode(lists)), [*keys, "list"], ["distance", "product_id"], k)
+    ranks = ranked.groupBy(*keys, "product_id").agg(_rank_in_list("old"), _rank_in_list("new"))
+    movement = F.when(F.isnull("old_rank"), "entered").when(F.isnull("new_rank"), "left").otherwise("moved")
+    return ranks.where("old_rank IS DISTINCT FROM new_rank").withColumn("movement", movement)
 
 
 def exposure(requests: DataFrame, documents: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
     """Per document: the requests it is shown to, those where it comes first, and their distinct texts."""
-    texts = distinct_requests(requests).groupBy("query").agg(F.expr("count(1) AS requests"))
     counts = (
-        semantic_hits(texts, documents, encoder, k)
+        semantic_hits(request_counts(requests), documents, encoder, k)
         .groupBy("product_id")
         .agg(
-            F.expr("sum(requests) AS shown"),
-            F.expr("sum(requests) FILTER (WHERE rank = 1) AS shown_first"),
-            F.expr("count(1) AS query_texts"),
+            F.sum("requests").alias("shown"),
+            F.sum(F.when(F.col("rank") == 1, F.col("requests"))).alias("shown_first"),
+            F.count("*").alias("query_texts"),
         )
     )
     return documents.select("product_id").join(counts, "product_id", "left").fillna(0)
+
+
+def _rank_in_list(name: str) -> Column:
+    return F.min(F.when(F.col("list") == name, F.col("rank"))).alias(f"{name}_rank")

@@ -1,75 +1,94 @@
-"""A join that spreads the rows of a very frequent key over many tasks, and loses none of them.
+"""Joins that spread the rows of a very frequent key over many tasks, and lose none of them.
 
-Adaptive execution splits a partition only once it is several times the median, and by default only
-if no later step relies on the join's partitioning. Salting the hot keys depends on neither.
+Adaptive execution splits a partition only once it is several times the median, and only if nothing else in the
+stage relies on its partitioning. Salting the hot keys depends on neither.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import estimated_bytes, hot_key_rows, is_broadcast_by_spark
+from shelfscout.bounded import broadcast_bytes, broadcast_copy, hot_key_rows, row_bytes_of
+from shelfscout.workspace import materialize_with_total
 
-# Only this many keys are salted. Each of the others then holds less than a ten-thousandth of the rows.
-MOST_HOT_KEYS = 10_000
+# This bounds the broadcast list of hot keys. Any other key holds under a millionth of the rows and is joined unsalted.
+MOST_HOT_KEYS = 1_000_000
 
-_DRAWS_PER_HOT_KEY = 50
-_PARTS_PER_PARTITION = 8
-_STORED_BYTES_PER_ROW = 10
+_DRAWS_PER_PART = 50
 
 
-def salted_join(
-    left: DataFrame, right: DataFrame, key: str, *, right_repeats: bool = False, clustered: bool = False
-) -> DataFrame:
-    """The inner join of ``left``, in which one key may hold a large share of the rows, with ``right``.
+@dataclass(frozen=True)
+class Salting:
+    """How a join on ``key`` is spread. Without hot keys it is a plain join.
 
-    The rows of a hot key are dealt into parts, and its rows on the other side are repeated for each
-    part. Hot keys are found by one pass over the key column, so a side should be cheap to read.
-    Set ``right_repeats`` if ``right`` can have hot keys too. With ``clustered``, the rows of a key, or
-    of one of its parts, come out next to each other even where a broadcast would have done.
+    The rows of a hot key are dealt into parts, and its rows on the other side are repeated for each part.
     """
-    if not clustered and (is_broadcast_by_spark(right) or (_is_tiny(left) and is_broadcast_by_spark(left))):
-        return left.join(right, key)
 
-    left, right = left.dropna(subset=[key]), right.dropna(subset=[key])
-    hot_in_left = _hot_keys(left, key)
-    hot_in_right = _hot_keys(right, key) if right_repeats else None
-    salts = []
-    if hot_in_left is not None:
-        salts.append("left_part")
-        left, right = _salted(left, right, key, hot_in_left, "left_part")
-    if hot_in_right is not None:
-        salts.append("right_part")
-        right, left = _salted(right, left, key, hot_in_right, "right_part")
-    return left.join(right.hint("merge"), [key, *salts]).drop(*salts)
+    key: str
+    hot_in_left: DataFrame | None = None
+    hot_in_right: DataFrame | None = None
+
+    @classmethod
+    def measure(cls, key: str, left: DataFrame | None, right: DataFrame | None = None) -> Salting:
+        """Find the hot keys of the given sides, by a pass over their key column. An error costs only speed."""
+        return cls(key, *(None if side is None else _hot_keys(side, key) for side in (left, right)))
+
+    def apply(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides with their salt columns, and the names of those."""
+        salts = []
+        if self.hot_in_left is not None:
+            left, right = _salted(left, right, self.key, self.hot_in_left, f"{self.key}_left_part")
+            salts.append(f"{self.key}_left_part")
+        if self.hot_in_right is not None:
+            right, left = _salted(right, left, self.key, self.hot_in_right, f"{self.key}_right_part")
+            salts.append(f"{self.key}_right_part")
+        # A broadcast would leave all parts of a hot key with the task that holds its other side.
+        return left, right.hint("merge") if salts else right, salts
+
+    def join(self, left: DataFrame, right: DataFrame, *further_keys: str) -> DataFrame:
+        """The inner join of the two sides."""
+        left, right, salts = self.apply(left, right)
+        return left.join(right, [self.key, *further_keys, *salts]).drop(*salts)
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join with a ``left`` that may have hot keys. It is read twice, so it should be stored."""
+    return Salting.measure(key, left).join(left, right)
+
+
+def lookup_join(left: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The inner join with a side that is usually tiny: a broadcast if it is, and a salted join if not."""
+    shared = broadcast_copy(lookup)
+    return salted_join(left, lookup, key) if shared is None else left.join(shared, key)
 
 
-def _is_tiny(frame: DataFrame) -> bool:
-    """Whether all of ``frame`` is no more than one task's share of a hot key."""
-    return estimated_bytes(frame) <= _STORED_BYTES_PER_ROW * hot_key_rows(frame.sparkSession)
+def fetch_details(hits: DataFrame, details: DataFrame, key: str) -> DataFrame:
+    """Join hits to the bulky ``details`` of their ``key``. Few hits are broadcast, so that only a scan is needed."""
+    hits, size = materialize_with_total(hits, row_bytes_of(hits))
+    if size <= broadcast_bytes(hits.sparkSession):
+        return F.broadcast(hits).join(details, key)
+    return salted_join(hits, details, key)
 
 
 def _hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
-    """(key_hash, parts) of the keys that need several tasks, or None. An estimate that errs costs only speed."""
-    if _is_tiny(frame):
-        return None
-    spark = frame.sparkSession
-    draws_per_part = min(_DRAWS_PER_HOT_KEY, hot_key_rows(spark))
-    most_parts = _PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = F.least(F.ceil(F.col("count") / draws_per_part), F.lit(most_parts))
+    """(key_hash, key_parts) of the keys that need several tasks, estimated from a sample; None if none does."""
+    part_rows = hot_key_rows(frame.sparkSession)
+    draws = min(_DRAWS_PER_PART, part_rows)
     hot = (
         frame.select(key)
-        .sample(draws_per_part / hot_key_rows(spark), seed=0)
-        .groupBy(F.xxhash64(key).alias("key_hash"))
-        .count()
-        .where(F.col("count") > draws_per_part)
-        .orderBy(F.desc("count"))
+        .dropna()
+        .sample(draws / part_rows, seed=0)
+        .groupBy(F.xxhash64(F.col(key).cast("string")).alias("key_hash"))
+        .agg(F.expr(f"int(ceil(count(1) / {draws})) AS key_parts"))
+        .where("key_parts > 1")
+        .orderBy(F.desc("key_parts"))
         .limit(MOST_HOT_KEYS)
-        .select("key_hash", parts.cast("int").alias("key_parts"))
         .toArrow()
     )
-    return F.broadcast(spark.createDataFrame(hot)) if len(hot) else None
+    return F.broadcast(frame.sparkSession.createDataFrame(hot)) if len(hot) else None
 
 
 def _salted(dealt: DataFrame, repeated: DataFrame, key: str, hot: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:
@@ -78,12 +97,11 @@ def _salted(dealt: DataFrame, repeated: DataFrame, key: str, hot: DataFrame, sal
     A row's part follows from its content and its input partition. That separates even exact copies,
     and unlike a random number it stays the same when a lost task is run again.
     """
-    # Both sides hash the same type, so that a narrower key on one of them finds the same entry.
-    is_listed = F.xxhash64(F.col(key).try_cast(dealt.schema[key].dataType)) == F.col("key_hash")
+    is_listed = F.xxhash64(F.col(key).cast("string")) == F.col("key_hash")
     parts = F.coalesce("key_parts", F.lit(1))
     own_part = F.when(parts > 1, F.pmod(F.hash(F.spark_partition_id(), *dealt.columns), parts)).otherwise(0)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     return (
-        dealt.join(hot, is_listed, "left").select(*dealt.columns, own_part.alias(salt)),
-        repeated.join(hot, is_listed, "left").select(*repeated.columns, every_part.alias(salt)),
+        dealt.dropna(subset=[key]).join(hot, is_listed, "left").select(*dealt.columns, own_part.alias(salt)),
+        repeated.dropna(subset=[key]).join(hot, is_listed, "left").select(*repeated.columns, every_part.alias(salt)),
     )

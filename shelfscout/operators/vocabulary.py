@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.functions.text import tokens
-from shelfscout.operators.search import distinct_requests
+from shelfscout.operators.catalog import request_counts
 
 
 def unknown_tokens(documents: DataFrame, requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -16,37 +16,36 @@ def unknown_tokens(documents: DataFrame, requests: DataFrame, vocabulary: DataFr
     in_documents = (
         documents.select(F.explode(F.array_distinct(tokens("product_text"))).alias("token"))
         .groupBy("token")
-        .agg(F.expr("count(1) AS documents"))
+        .agg(F.count("*").alias("documents"))
         .join(vocabulary.select("token"), "token", "left_anti")
     )
-    texts = distinct_requests(requests).groupBy("query").agg(F.expr("count(1) AS requests"))
-    words = texts.select("*", F.explode(F.array_distinct(tokens("query"))).alias("token"))
+    words = request_counts(requests).withColumn("token", F.explode(F.array_distinct(tokens("query"))))
+    is_blind = F.count("known").over(Window.partitionBy("query")) == 0
     in_requests = (
         _marking_known(words, vocabulary)
-        .selectExpr("*", "if(count(known) OVER (PARTITION BY query) = 0, requests, 0L) AS blind_requests")
-        .where("known IS NULL")
+        .withColumn("blind_requests", F.when(is_blind, F.col("requests")))
+        .where(F.isnull("known"))
         .select("token", "requests", "blind_requests")
     )
-    sums = [F.expr(f"coalesce(sum({name}), 0L) AS {name}") for name in ("documents", "requests", "blind_requests")]
-    return in_documents.unionByName(in_requests, allowMissingColumns=True).groupBy("token").agg(*sums)
+    sums = [F.sum(name).alias(name) for name in ("documents", "requests", "blind_requests")]
+    return in_documents.unionByName(in_requests, allowMissingColumns=True).groupBy("token").agg(*sums).fillna(0)
 
 
 def readability(requests: DataFrame, vocabulary: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per value of ``by``: requests, those without a known token, tokens, and unknown tokens."""
-    texts = requests.groupBy(*by, "query").agg(F.expr("count(1) AS requests"))
-    words = texts.select("*", F.explode_outer(tokens("query")).alias("token"))
+    texts = requests.groupBy(*by, "query").agg(F.count("*").alias("requests"))
     counted = (
-        _marking_known(words, vocabulary)
+        _marking_known(texts.withColumn("token", F.explode_outer(tokens("query"))), vocabulary)
         .groupBy(*by, "query", "requests")
-        .agg(F.expr("count(token) AS words"), F.expr("count(known) AS known_words"))
+        .agg(F.count("token").alias("words"), F.count("known").alias("known_words"))
     )
     return counted.groupBy(*by).agg(
         F.expr("sum(requests) AS requests"),
-        F.expr("sum(if(known_words = 0, requests, 0L)) AS blind_requests"),
+        F.expr("sum(if(known_words = 0, requests, 0)) AS blind_requests"),
         F.expr("sum(requests * words) AS tokens"),
         F.expr("sum(requests * (words - known_words)) AS unknown_tokens"),
     )
 
 
 def _marking_known(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return words.join(vocabulary.selectExpr("token", "true AS known"), "token", "left")
+    return words.join(vocabulary.select("token", F.lit(True).alias("known")), "token", "left")

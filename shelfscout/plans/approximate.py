@@ -19,7 +19,12 @@ from shelfscout.workspace import output_folder
 
 
 def train_index_cells(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cells: int = 32, seed: int = 0, width: int = DELIVERED_WIDTH
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cells: int = 32,
+    seed: int = 0,
+    width: int = DELIVERED_WIDTH,
 ) -> DataFrame:
     """Group the product vectors into settled cells and store them so; returns each product's cell and distance."""
     products = inputs.searchable_products(spark, data_dir, width)
@@ -78,7 +83,8 @@ def knn_compressed_approx(
 def batch_search_approx(spark: SparkSession, data_dir: str, k: int = TOP_K, recall: float = 0.9) -> DataFrame:
     """Answer all requests from raw texts, comparing each with only as many documents as ``recall`` takes."""
     requests, documents = load_table(spark, data_dir, "search_requests"), inputs.documents(spark, data_dir)
-    return approximate.answer_requests_approximately(requests, documents, inputs.token_encoder(spark, data_dir), k, recall)
+    encoder = inputs.token_encoder(spark, data_dir)
+    return approximate.answer_requests_approximately(requests, documents, encoder, k, recall)
 
 
 def similar_products(

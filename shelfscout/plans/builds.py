@@ -22,12 +22,13 @@ from shelfscout.model import ProductSearch
 from shelfscout.operators import catalog
 from shelfscout.operators.evaluation import agreement_by_encoder
 from shelfscout.operators.ingest import Delivery
+from shelfscout.operators.pairs import JudgedPairs
 from shelfscout.plans import inputs
 from shelfscout.sources.index import BASE, TUNED
 from shelfscout.sources.metrics_log import MetricsLog
 from shelfscout.sources.registry import ModelRegistry, ModelVersion
 from shelfscout.sources.segments import total_rows
-from shelfscout.sources.tables import load_table
+from shelfscout.sources.tables import load_table, load_tables
 from shelfscout.tuning.sentence_head import fine_tune
 from shelfscout.tuning.token_vectors import tune_encoder
 from shelfscout.workspace import materialize, new_id, output_folder
@@ -57,8 +58,8 @@ def index_model_swap(
     home, documents = output_folder(spark, output_dir), inputs.documents(spark, data_dir)
     versions = registry(spark, home, BASE)
     for column in ("base_vector", "alt_vector"):
-        run_id = new_id()
-        model = ProductSearch.build(documents, inputs.token_encoder(spark, data_dir, column), f"{home}/models/{run_id}")
+        run_id, encoder = new_id(), inputs.token_encoder(spark, data_dir, column)
+        model = ProductSearch.build(documents, encoder, f"{home}/models/{run_id}")
         versions.register(f"{home}/models/{run_id}", model.index, run_id)
     return reduce(DataFrame.unionByName, (_describe(spark, version, probe) for version in versions.versions()))
 
@@ -69,16 +70,15 @@ def build_base_model(lines: DataFrame, encoder: Encoder, home: str, judged_only:
     ``judged_only`` leaves products without a judgment out of the index. Returns one row with the
     numbers of documents and graded pairs, and the logged figures.
     """
-    Delivery(lines).store(f"{home}/tables")
-    products, queries, judgments = tables = inputs.graded_tables(lines.sparkSession, f"{home}/tables")
-    documents = catalog.documents(products)
-    if judged_only:
-        documents = catalog.with_judged_rows(documents, queries, judgments).where("judged")
-    figures = _release(home, BASE, encoder, documents, tables)
+    spark, tables_dir = lines.sparkSession, f"{home}/tables"
+    Delivery(lines).store(tables_dir)
+    figures = _release(spark, tables_dir, home, {BASE: encoder}, inputs.text_pairs(spark, tables_dir), judged_only)
     return figures.select("variant", "documents", "pairs", "cos_sim", "corr_coef")
 
 
-def build_tuned_model(spark: SparkSession, tables_dir: str, base: Encoder, home: str) -> DataFrame:
+def build_tuned_model(
+    spark: SparkSession, tables_dir: str, base: Encoder, home: str, judged_only: bool = False
+) -> DataFrame:
     """Tune the ``base`` encoder on the stored tables, then index, evaluate, log and register.
 
     Returns one row with the figures before and after. They are measured on the pairs that were
@@ -86,11 +86,11 @@ def build_tuned_model(spark: SparkSession, tables_dir: str, base: Encoder, home:
     """
     if base.kind not in _TUNERS:
         raise ValueError(f"A {base.kind} encoder has no weights to tune.")
-    tables = inputs.graded_tables(spark, tables_dir)
-    tuned = _TUNERS[base.kind](base, *tables)
-    figures = _release(home, TUNED, tuned, catalog.documents(tables[0]), tables, baseline=base)
+    pairs = inputs.text_pairs(spark, tables_dir)
+    tuned = _TUNERS[base.kind](base, pairs)
+    figures = _release(spark, tables_dir, home, {BASE: base, TUNED: tuned}, pairs, judged_only)
     measures = [
-        F.expr(f"max({name}) FILTER (WHERE variant = '{variant}') AS {variant}_{name}")
+        F.max(F.when(F.col("variant") == variant, F.col(name))).alias(f"{variant}_{name}")
         for variant in (BASE, TUNED)
         for name in ("cos_sim", "corr_coef", "loss")
     ]
@@ -103,24 +103,30 @@ def registry(spark: SparkSession, home: str, model_name: str) -> ModelRegistry:
 
 
 def _release(
-    home: str, variant: str, encoder: Encoder, documents: DataFrame, tables: list[DataFrame], baseline: Encoder | None = None
+    spark: SparkSession, tables_dir: str, home: str, encoders: dict[str, Encoder], pairs: JudgedPairs, judged_only: bool
 ) -> DataFrame:
-    """Index, evaluate, log and register, in that order, so that a failure leaves production as it was."""
-    spark, run_id = documents.sparkSession, new_id()
-    model = ProductSearch.build(documents, encoder, f"{home}/models/{run_id}", variant)
-    encoders = {variant: model.encoder} | ({BASE: baseline} if baseline else {})
-    figures = materialize(agreement_by_encoder(*tables, encoders).withColumnRenamed("encoder", "variant"))
+    """Release the last of the ``encoders`` as the variant of its name, and return the figures of all.
+
+    Registering comes last, so that a failure leaves production as it was.
+    """
+    variant, run_id, documents = list(encoders)[-1], new_id(), inputs.documents(spark, tables_dir)
+    if judged_only:
+        queries, judgments = load_tables(spark, tables_dir, "search_queries", "judgments")
+        documents = catalog.with_judged_rows(documents, queries, judgments).where("judged")
+    model = ProductSearch.build(documents, encoders[variant], f"{home}/models/{run_id}", variant)
+    figures = agreement_by_encoder(pairs, encoders | {variant: model.encoder})
+    figures = materialize(figures.withColumnRenamed("encoder", "variant"))
     MetricsLog(spark, f"{home}/metrics").append(figures.where(F.col("variant") == variant), run_id)
-    registry(spark, home, variant).register(f"{home}/models/{run_id}", model.index, run_id)
+    registry(spark, home, variant).register(f"{home}/models/{run_id}", model.index, run_id, judged_only)
     return figures.withColumn("documents", F.lit(total_rows(model.index.snapshot().documents)).cast("bigint"))
 
 
 def _describe(spark: SparkSession, version: ModelVersion, probe: str) -> DataFrame:
     model = ProductSearch.load_version(spark, version)
-    best = model.predict(local_frame(spark, "query string", {"query": [probe]}), k=1, with_texts=False)
+    best = model.search(local_frame(spark, "query string", {"query": [probe]}), k=1)
     contents = model.index.read().agg(
-        F.expr("max(size(embedding)) AS width"),
-        F.expr("count(1) AS documents"),
+        F.max(F.size("embedding")).alias("width"),
+        F.count("*").alias("documents"),
         F.count_if(~is_nonzero("embedding")).alias("zero_vectors"),
     )
     return contents.select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.grades import label_score, query_split
 from shelfscout.operators import catalog
-from shelfscout.operators.batching import TRAINING_BATCH_SIZE, shuffled_pair_batches, with_insert_batch
+from shelfscout.operators.batching import TRAINING_BATCH_SIZE, shuffled_pair_batches, with_batch_no
 from shelfscout.plans import inputs
 from shelfscout.sources.tables import load_table, store_table
 from shelfscout.workspace import output_folder
@@ -30,10 +30,13 @@ def product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.with_judged_rows(catalog.documents(products), queries, judgments)
 
 
-def training_batches(spark: SparkSession, data_dir: str, batch_size: int = TRAINING_BATCH_SIZE, seed: int = 0) -> DataFrame:
+def training_batches(
+    spark: SparkSession, data_dir: str, batch_size: int = TRAINING_BATCH_SIZE, seed: int = 0
+) -> DataFrame:
     """One epoch of training examples: each graded [query, product text] with its label, in shuffled batches."""
-    pairs = shuffled_pair_batches(*inputs.graded_tables(spark, data_dir), batch_size, seed)
-    return pairs.selectExpr("query_id", "product_id", "array(query, product_text) AS texts", "score AS label", "batch_no")
+    pairs = shuffled_pair_batches(inputs.text_pairs(spark, data_dir), batch_size, seed)
+    texts = F.array("query", "product_text").alias("texts")
+    return pairs.select("query_id", "product_id", texts, F.col("score").alias("label"), "batch_no")
 
 
 def train_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -45,8 +48,8 @@ def train_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | No
     split = judgments.withColumn("split", query_split())
     stored = store_table(split, output_folder(spark, output_dir), "split_judgments", partition_by=["split"])
     return stored.groupBy("query_id", "split").agg(
-        F.expr("count(1) AS judged_rows"),
-        F.expr("count(DISTINCT product_id) AS products"),
+        F.count("*").alias("judged_rows"),
+        F.count_distinct("product_id").alias("products"),
         F.avg(label_score()).alias("mean_score"),
     )
 
@@ -55,12 +58,12 @@ def insert_batches(spark: SparkSession, data_dir: str, batch_size: int = 100) ->
     """Plan an upload to a store that takes ``batch_size`` documents at a time: each batch's ids and size."""
     sizes = inputs.documents(spark, data_dir).selectExpr("product_id", "length(product_text) AS characters")
     return (
-        with_insert_batch(sizes, batch_size)
+        with_batch_no(sizes, ["product_id"], batch_size)
         .groupBy("batch_no")
         .agg(
-            F.expr("count(1) AS documents"),
-            F.expr("min(product_id) AS first_product_id"),
-            F.expr("max(product_id) AS last_product_id"),
-            F.expr("sum(characters) AS characters"),
+            F.count("*").alias("documents"),
+            F.min("product_id").alias("first_product_id"),
+            F.max("product_id").alias("last_product_id"),
+            F.sum("characters").alias("characters"),
         )
     )

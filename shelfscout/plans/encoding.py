@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from shelfscout.encoders import HashingEncoder, SentenceModelEncoder, load_encoder
 from shelfscout.encoders.hashing import BUCKETS
 from shelfscout.functions.text import product_text
-from shelfscout.functions.vectors import is_finite, norm, normalize
+from shelfscout.functions.vectors import norm, normalize
 from shelfscout.operators.pairs import similarities
 from shelfscout.operators.vocabulary import unknown_tokens
 from shelfscout.plans import inputs
-from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, load_tables
+from shelfscout.sources.tables import load_table, load_tables
 from shelfscout.workspace import output_folder
 
 
@@ -29,7 +29,7 @@ def encode_texts(spark: SparkSession, data_dir: str, encoder_path: str | None =
 
 def encode_sentence_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
     """Encode each distinct query and product text, whole, with the ONNX sentence model at ``model_path``."""
-    return _as_floats(SentenceModelEncoder(spark, model_path).encode(_distinct_texts(spark, data_dir), "text"))
+    return _as_floats(SentenceModelEncoder(spark, model_path).encode_distinct(_distinct_texts(spark, data_dir), "text"))
 
 
 def encode_hashed(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -> DataFrame:
@@ -37,28 +37,29 @@ def encode_hashed(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) ->
 
     ``unit_weight`` is the count in the unit-length vector. A zero vector has one row of zeros.
     """
-    sums = inputs.documents(spark, data_dir).select("product_id", HashingEncoder(buckets).bucket_sums("product_text").alias("sums"))
-    entries = sums.select("product_id", norm("sums.weight").alias("length"), "sums").selectExpr("*", "inline_outer(sums)")
-    return entries.selectExpr("product_id", "bucket", "weight", "weight / length AS unit_weight").fillna(0)
+    sums = HashingEncoder(buckets).bucket_sums("product_text")
+    return (
+        inputs.documents(spark, data_dir)
+        .select("product_id", sums.alias("sums"))
+        .select("product_id", "sums.weights", "sums.norm", F.posexplode_outer("sums.buckets").alias("place", "bucket"))
+        .selectExpr("product_id", "bucket", "bigint(weights[place]) AS weight", "weights[place] / norm AS unit_weight")
+        .fillna(0)
+    )
 
 
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the product vectors to unit length, so that distance and cosine rank alike. Unusable ones give nulls."""
-    usable = is_finite("embedding")
-    return load_table(spark, data_dir, "product_vectors").select(
-        "product_id",
-        F.when(usable, norm("embedding")).alias("norm"),
-        F.when(usable, normalize("embedding")).alias("unit_vector"),
-    )
+    vectors = load_table(spark, data_dir, "product_vectors")
+    return vectors.select("product_id", norm("embedding").alias("norm"), normalize("embedding").alias("unit_vector"))
 
 
-def pair_similarities(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
+def pair_similarities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each judgment the cosine, dot product and squared distance of its two vectors."""
-    return similarities(load_table(spark, data_dir, "judgments"), *inputs.delivered_vectors(spark, data_dir), width)
+    return similarities(load_table(spark, data_dir, "judgments"), *inputs.delivered_vectors(spark, data_dir))
 
 
 def vocabulary_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the words of documents and requests that the encoder does not know, and whom they leave without results."""
+    """List the words of documents and requests that the encoder does not know, and the requests left unanswered."""
     requests, vocabulary = load_tables(spark, data_dir, "search_requests", "token_vectors")
     return unknown_tokens(inputs.documents(spark, data_dir), requests, vocabulary)
 
@@ -69,4 +70,4 @@ def _distinct_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _as_floats(encoded: DataFrame) -> DataFrame:
-    return encoded.withColumn("embedding", F.expr("CAST(embedding AS array<float>)"))
+    return encoded.withColumn("embedding", F.col("embedding").cast("array<float>"))

@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from shelfscout.functions.vectors import is_searchable
 from shelfscout.operators import evaluation, ranking
 from shelfscout.operators.neighbours import TOP_K, nearest
-from shelfscout.operators.pairs import pair_grades, scored_judgments, tallied_judgments, with_cosines
+from shelfscout.operators.pairs import distinct_pairs, pair_grades, with_cosines
 from shelfscout.operators.scoring import Scoring
 from shelfscout.plans import inputs
 from shelfscout.sources.index import BASE
@@ -22,21 +22,25 @@ from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, load_tables
 from shelfscout.workspace import output_folder
 
 
-def evaluate_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH) -> DataFrame:
+def evaluate_vectors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH
+) -> DataFrame:
     """Log the mean cosine of the judged pairs and its correlation with their grades; returns this run's rows."""
-    figures = evaluation.overall_agreement(_pairs(spark, data_dir, width)).withColumn("variant", F.lit(BASE))
+    figures = evaluation.agreement_by_variant(_pairs(spark, data_dir, width), {BASE: evaluation.COSINE})
     log = MetricsLog(spark, f"{output_folder(spark, output_dir)}/metrics")
     return log.read(log.append(figures)).select("metric", "metric_value", "pairs", "variant", "run_id")
 
 
 def metrics_by_query(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
     """The quality figures and the loss of each query, to find those on which the vectors do badly."""
-    return evaluation.agreement_by_query(_pairs(spark, data_dir, width))
+    figures = evaluation.agreement_by_query(_pairs(spark, data_dir, width))
+    return figures.select("query_id", "pairs", "cos_sim", "mean_score", "loss", "corr_coef")
 
 
 def metrics_by_category(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
     """The quality figures for every level of the category tree."""
-    return evaluation.agreement_by_category(_pairs(spark, data_dir, width), load_table(spark, data_dir, "products"))
+    figures = evaluation.agreement_by_category(_pairs(spark, data_dir, width), load_table(spark, data_dir, "products"))
+    return figures.select("path", "depth", "pairs", "products", "cos_sim", "corr_coef")
 
 
 def rank_correlation(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
@@ -55,15 +59,15 @@ def cosine_quantiles_by_grade(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95), width: int = DELIVERED_WIDTH
 ) -> DataFrame:
     """Approximate quantiles of the cosine within each grade, which show how far the grades overlap."""
-    rows = scored_judgments(load_table(spark, data_dir, "judgments"))
-    return evaluation.cosine_quantiles(with_cosines(rows, *inputs.delivered_vectors(spark, data_dir), width), percents)
+    return evaluation.cosine_quantiles(_pairs(spark, data_dir, width), percents)
 
 
 def ranking_quality(spark: SparkSession, data_dir: str, k: int = TOP_K, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Score the hits that exact search returns for each query: precision, recall, reciprocal rank and NDCG."""
-    queries, products = inputs.searchable_vectors(spark, data_dir, width)
+    queries, products = inputs.delivered_vectors(spark, data_dir)
+    asked = queries.where(is_searchable("embedding", width)).select("query_id")
     grades = pair_grades(load_table(spark, data_dir, "judgments"))
-    return ranking.list_quality(queries, nearest(queries, products, Scoring(width), k), grades, k)
+    return ranking.list_quality(asked, nearest(queries, products, Scoring(width), k), grades, k)
 
 
 def judged_average_precision(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
@@ -80,7 +84,7 @@ def worst_pairs(spark: SparkSession, data_dir: str, count: int = 100, width: int
 def encoder_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the base and the alternative text encoder on the same graded text pairs."""
     encoders = {name: inputs.token_encoder(spark, data_dir, f"{name}_vector") for name in ("base", "alt")}
-    figures = evaluation.agreement_by_encoder(*inputs.graded_tables(spark, data_dir), encoders)
+    figures = evaluation.agreement_by_encoder(inputs.text_pairs(spark, data_dir), encoders)
     return figures.select("encoder", "pairs", "zero_pairs", "cos_sim", "corr_coef")
 
 
@@ -90,10 +94,9 @@ def judgment_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pairs(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
-    tallies = tallied_judgments(load_table(spark, data_dir, "judgments"))
-    return with_cosines(tallies, *inputs.delivered_vectors(spark, data_dir), width)
+    return with_cosines(inputs.vector_pairs(spark, data_dir, width), width)
 
 
 def _graded_cosines(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
-    grades = pair_grades(load_table(spark, data_dir, "judgments"))
-    return with_cosines(grades, *inputs.searchable_vectors(spark, data_dir, width), width)
+    judgments = load_table(spark, data_dir, "judgments")
+    return with_cosines(distinct_pairs(judgments, *inputs.searchable_vectors(spark, data_dir, width)), width)

@@ -64,8 +64,8 @@ FROM ranked""",
 
 CUTOFF_CURVE = statement(
     PAIRS,
-    """SELECT cutoff_percent::INT AS cutoff_percent, count(cosine) AS kept, count(*) FILTER (score > 0) AS kept_relevant,
-       kept_relevant / nullif(kept, 0) AS kept_precision,
+    """SELECT cutoff_percent::INT AS cutoff_percent, count(cosine) AS kept,
+       count(*) FILTER (score > 0) AS kept_relevant, kept_relevant / nullif(kept, 0) AS kept_precision,
        kept_relevant / nullif((SELECT count(*) FROM pairs WHERE score > 0), 0) AS kept_recall
 FROM range(5, 100, 5) AS cutoffs(cutoff_percent) LEFT JOIN pairs ON cosine >= cutoff_percent / 100
 GROUP BY cutoff_percent""",
@@ -110,9 +110,11 @@ FROM graded LEFT JOIN texts USING (query_id) LEFT JOIN names USING (product_id)
 )
 
 ENCODER_COMPARISON = statement(
-    *(text_pairs(f"{name}_pairs", f"{name}_vector", "products", "search_queries", "judgments") for name in ("base", "alt")),
+    text_pairs("base_pairs", "base_vector", "products", "search_queries", "judgments"),
+    text_pairs("alt_pairs", "alt_vector", "products", "search_queries", "judgments"),
     "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS encoder, count(*) AS pairs, count(*) FILTER (is_zero) AS zero_pairs, {AGREEMENT} FROM {name}_pairs"
+        f"""SELECT '{name}' AS encoder, count(*) AS pairs, count(*) FILTER (is_zero) AS zero_pairs, {AGREEMENT}
+FROM {name}_pairs"""
         for name in ("base", "alt")
     ),
 )

@@ -68,8 +68,10 @@ def index_build_resume(
     return indexed.selectExpr(*DOCUMENT_COLUMNS, "batch_no", "run_no")
 
 
-def vector_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH) -> DataFrame:
-    """Check delivered vectors against the catalogue: index the good ones, and quarantine the rest with their status."""
+def vector_validation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH
+) -> DataFrame:
+    """Check delivered vectors against the catalogue: index the good ones, quarantine the rest with their status."""
     folder = output_folder(spark, output_dir)
     statuses = materialize(vector_statuses(*load_tables(spark, data_dir, "products", "product_vectors"), width))
     store_table(statuses.where("status NOT IN ('ok', 'missing')"), folder, "quarantined_vectors")

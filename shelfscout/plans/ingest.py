@@ -46,7 +46,9 @@ def ingest_malformed_lines(spark: SparkSession, data_dir: str, output_dir: str |
     return store_table(faulty, output_folder(spark, output_dir), "quarantined_lines")
 
 
-def _ingest(spark: SparkSession, data_dir: str, output_dir: str | None, kind: FileKind, multiline: bool = False) -> DataFrame:
+def _ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None, kind: FileKind, multiline: bool = False
+) -> DataFrame:
     delivery = Delivery(load_table(spark, data_dir, "feed_lines"), [kind])
     stored = delivery.store(output_folder(spark, output_dir), multiline)
     return stored[kind.table].drop("file_id", "line_no", "fault")

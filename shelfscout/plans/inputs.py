@@ -6,8 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.encoders import TokenVectorEncoder
-from shelfscout.operators import catalog
-from shelfscout.operators.search import searchable
+from shelfscout.functions.grades import query_split
+from shelfscout.functions.vectors import is_searchable
+from shelfscout.operators import catalog, pairs
+from shelfscout.operators.pairs import JudgedPairs
 from shelfscout.sources.tables import load_table, load_tables
 from shelfscout.tuning.reweighting import factors_of
 
@@ -36,11 +38,22 @@ def delivered_vectors(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 def searchable_vectors(spark: SparkSession, data_dir: str, width: int) -> list[DataFrame]:
     """The query vectors and product vectors that can search or be found."""
-    return [searchable(vectors, width) for vectors in delivered_vectors(spark, data_dir)]
+    return [vectors.where(is_searchable("embedding", width)) for vectors in delivered_vectors(spark, data_dir)]
 
 
 def searchable_products(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
-    return searchable(load_table(spark, data_dir, "product_vectors"), width)
+    return load_table(spark, data_dir, "product_vectors").where(is_searchable("embedding", width))
+
+
+def text_pairs(spark: SparkSession, data_dir: str) -> JudgedPairs:
+    return pairs.text_pairs(*graded_tables(spark, data_dir))
+
+
+def vector_pairs(spark: SparkSession, data_dir: str, width: int, split: str | None = None) -> JudgedPairs:
+    """The judgment rows that have two usable vectors: all of them, or those of one ``split`` of the queries."""
+    queries, products = delivered_vectors(spark, data_dir)
+    queries = queries.where(query_split() == split) if split else queries
+    return pairs.vector_pairs(load_table(spark, data_dir, "judgments"), queries, products, width)
 
 
 def configured_factors(spark: SparkSession, data_dir: str, width: int) -> np.ndarray:

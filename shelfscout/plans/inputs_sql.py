@@ -59,14 +59,19 @@ def encoded(name: str, source: str, text: str, column: str = "base_vector") -> s
         f"""SELECT rows.*, coalesce(sums.embedding, zero.embedding) AS embedding
     FROM {source} AS rows
     LEFT JOIN (
-        SELECT text, list(total ORDER BY dim) AS embedding
-        FROM (SELECT text, dim, sum(element::DOUBLE) AS total
-              FROM (SELECT text, unnest({tokens("text")}) AS token
-                    FROM (SELECT DISTINCT {text} AS text FROM {source}))
-              JOIN (SELECT token, unnest({column}) AS element, generate_subscripts({column}, 1) AS dim
-                    FROM token_vectors) USING (token)
-              GROUP BY text, dim)
-        GROUP BY text) AS sums ON sums.text = rows.{text},
+        WITH distinct_texts AS MATERIALIZED (
+            SELECT row_number() OVER () AS text_no, text FROM (SELECT DISTINCT {text} AS text FROM {source})),
+        token_counts AS MATERIALIZED (
+            SELECT text_no, token, count(*)::DOUBLE AS occurrences
+            FROM (SELECT text_no, unnest({tokens("text")}) AS token FROM distinct_texts) GROUP BY ALL),
+        elements AS MATERIALIZED (
+            SELECT token, unnest({column})::DOUBLE AS element, unnest(range(len({column}))) AS dim FROM token_vectors),
+        totals AS (
+            SELECT text_no, dim, sum(occurrences * element) AS total
+            FROM token_counts JOIN elements USING (token) GROUP BY ALL)
+        SELECT text, embedding
+        FROM (SELECT text_no, list(total ORDER BY dim) AS embedding FROM totals GROUP BY ALL)
+        JOIN distinct_texts USING (text_no)) AS sums ON sums.text = rows.{text},
     (SELECT list_transform(any_value({column}), lambda x: 0::DOUBLE) AS embedding FROM token_vectors) AS zero""",
     )
 

@@ -1,8 +1,13 @@
-"""Exact searches, from texts and from delivered vectors. Ties always go to the smaller product_id."""
+"""Exact searches, from texts and from delivered vectors.
+
+Ties always go to the smaller product_id. A vector that is unusable or zero neither searches nor is found.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +15,7 @@ from shelfscout.bounded import local_frame
 from shelfscout.encoders import HashingEncoder
 from shelfscout.model import ProductSearch
 from shelfscout.operators import search
-from shelfscout.operators.catalog import deciding_updates
+from shelfscout.operators.catalog import deciding_updates, distinct_requests
 from shelfscout.operators.neighbours import TOP_K, nearest, within_radius
 from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.search import ProductFilter
@@ -18,8 +23,6 @@ from shelfscout.plans import inputs
 from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, load_tables
 from shelfscout.workspace import output_folder
 
-WELL_RATED_OAK = ProductFilter(min_rating=4, min_rating_count=10, features={"material": "oak"})
-
 _HIT_COLUMNS = ["query_id", "rank", "product_id", "distance"]
 
 
@@ -28,7 +31,7 @@ def batch_search(spark: SparkSession, data_dir: str, model_dir: str | None = Non
 
     ``model_dir`` holds a saved encoder and index. By default one is built from the catalogue first.
     """
-    requests = search.distinct_requests(load_table(spark, data_dir, "search_requests"))
+    requests = distinct_requests(load_table(spark, data_dir, "search_requests"))
     return _model(spark, data_dir, model_dir).predict(requests, k).drop("query")
 
 
@@ -42,12 +45,12 @@ def single_query_search(
 
 def knn_squared_distance(spark: SparkSession, data_dir: str, k: int = TOP_K, width: int = DELIVERED_WIDTH) -> DataFrame:
     """The nearest product vectors for every query vector, by squared Euclidean distance."""
-    return nearest(*inputs.searchable_vectors(spark, data_dir, width), Scoring(width), k)
+    return nearest(*inputs.delivered_vectors(spark, data_dir), Scoring(width), k)
 
 
 def knn_cosine_and_dot(spark: SparkSession, data_dir: str, k: int = TOP_K, width: int = DELIVERED_WIDTH) -> DataFrame:
     """The most similar products by cosine and by dot product, which differ where vectors are not of unit length."""
-    queries, products = inputs.searchable_vectors(spark, data_dir, width)
+    queries, products = inputs.delivered_vectors(spark, data_dir)
 
     def hits(metric: str) -> DataFrame:
         found = nearest(queries, products, Scoring(width, metric), k)
@@ -58,7 +61,8 @@ def knn_cosine_and_dot(spark: SparkSession, data_dir: str, k: int = TOP_K, width
 
 def search_hashed_text(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """Search the catalogue by shared words, with the hashing encoder and so without any model."""
-    return search.lexical_hits(inputs.query_texts(spark, data_dir), inputs.documents(spark, data_dir), HashingEncoder(), k)
+    queries, documents = inputs.query_texts(spark, data_dir), inputs.documents(spark, data_dir)
+    return search.lexical_hits(queries, documents, HashingEncoder(), k)
 
 
 def search_hybrid(spark: SparkSession, data_dir: str, k: int = TOP_K, list_length: int = 20) -> DataFrame:
@@ -74,34 +78,43 @@ def search_hybrid(spark: SparkSession, data_dir: str, k: int = TOP_K, list_lengt
 
 def search_within_class(spark: SparkSession, data_dir: str, k: int = TOP_K, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Search only among the products of the class that each query asks for."""
-    query_vectors, product_vectors = inputs.searchable_vectors(spark, data_dir, width)
+    query_vectors, product_vectors = inputs.delivered_vectors(spark, data_dir)
     queries, products = load_tables(spark, data_dir, "search_queries", "products")
     return search.nearest_in_class(query_vectors, queries, product_vectors, products, width, k).select(*_HIT_COLUMNS)
 
 
 def search_filtered(
-    spark: SparkSession, data_dir: str, wanted: ProductFilter = WELL_RATED_OAK, k: int = TOP_K, width: int = DELIVERED_WIDTH
+    spark: SparkSession,
+    data_dir: str,
+    min_rating: float | None = 4,
+    min_rating_count: float | None = 10,
+    features: Mapping[str, str] = MappingProxyType({"material": "oak"}),
+    k: int = TOP_K,
+    width: int = DELIVERED_WIDTH,
 ) -> DataFrame:
     """Search only among the products that pass a shopper's filter on ratings and features."""
-    queries, products = inputs.searchable_vectors(spark, data_dir, width)
+    queries, products = inputs.delivered_vectors(spark, data_dir)
+    wanted = ProductFilter(min_rating, min_rating_count, features)
     return nearest(queries, wanted.apply(products, load_table(spark, data_dir, "products")), Scoring(width), k)
 
 
 def search_radius(spark: SparkSession, data_dir: str, radius: float = 0.8, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Every product within a squared distance of each query, ranked, however many there are."""
-    hits = within_radius(*inputs.searchable_vectors(spark, data_dir, width), Scoring(width), radius)
+    hits = within_radius(*inputs.delivered_vectors(spark, data_dir), Scoring(width), radius)
     return hits.select("query_id", "product_id", "rank", "distance")
 
 
-def search_collapse_copies(spark: SparkSession, data_dir: str, k: int = TOP_K, width: int = DELIVERED_WIDTH) -> DataFrame:
+def search_collapse_copies(
+    spark: SparkSession, data_dir: str, k: int = TOP_K, width: int = DELIVERED_WIDTH
+) -> DataFrame:
     """Show products with equal vectors as one hit with their number, so that copies cannot fill a list."""
-    queries, products = inputs.searchable_vectors(spark, data_dir, width)
+    queries, products = inputs.delivered_vectors(spark, data_dir)
     return nearest(queries, search.collapse_copies(products), Scoring(width), k, carry=["copies"])
 
 
 def search_diversified(spark: SparkSession, data_dir: str, k: int = TOP_K, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Pick results one by one that are near the query and unlike those picked before."""
-    return search.diversified_hits(*inputs.searchable_vectors(spark, data_dir, width), width, k)
+    return search.diversified_hits(*inputs.delivered_vectors(spark, data_dir), width, k)
 
 
 def search_results_refresh(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
@@ -120,4 +133,5 @@ def product_exposure(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
 def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> ProductSearch:
     if model_dir:
         return ProductSearch.load(spark, model_dir)
-    return ProductSearch.build(inputs.documents(spark, data_dir), inputs.token_encoder(spark, data_dir), output_folder(spark, None))
+    documents, encoder = inputs.documents(spark, data_dir), inputs.token_encoder(spark, data_dir)
+    return ProductSearch.build(documents, encoder, output_folder(spark, None))

@@ -123,7 +123,8 @@ WHERE distance <= 0.8""",
 
 SEARCH_COLLAPSE_COPIES = statement(
     VECTORS,
-    "alike AS (SELECT embedding, norm, min(product_id) AS product_id, count(*) AS copies FROM usable_product GROUP BY ALL)",
+    """alike AS (
+    SELECT embedding, norm, min(product_id) AS product_id, count(*) AS copies FROM usable_product GROUP BY ALL)""",
     nearest("hits", "usable_query", "q.query_id", "alike"),
     "SELECT hits.*, copies FROM hits JOIN alike USING (product_id)",
 )

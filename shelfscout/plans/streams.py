@@ -20,8 +20,8 @@ from shelfscout.workspace import output_folder
 
 def stream_search_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the requests as they arrive, each exactly once, and return the results table."""
-    folder = output_folder(spark, output_dir)
-    model = ProductSearch.build(inputs.documents(spark, data_dir), inputs.token_encoder(spark, data_dir), f"{folder}/model")
+    folder, encoder = output_folder(spark, output_dir), inputs.token_encoder(spark, data_dir)
+    model = ProductSearch.build(inputs.documents(spark, data_dir), encoder, f"{folder}/model")
     return replay_rows(RequestAnswering(spark, folder, model), load_table(spark, data_dir, "search_requests"))
 
 

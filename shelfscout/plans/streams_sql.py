@@ -29,10 +29,12 @@ FROM pairs LEFT JOIN classes USING (query_id) GROUP BY 1""",
 
 STREAM_SEARCH_HEALTH = statement(
     REQUESTS,
-    f"typed AS (SELECT request_id, coalesce(requested_at, received_at) AS made_at, {tokens('query')} AS words FROM requests)",
+    f"""typed AS (
+    SELECT request_id, coalesce(requested_at, received_at) AS made_at, {tokens("query")} AS words FROM requests)""",
     """known AS (
     SELECT request_id, count(*) AS known_words
-    FROM (SELECT request_id, unnest(words) AS token FROM typed) JOIN token_vectors USING (token) GROUP BY request_id)""",
+    FROM (SELECT request_id, unnest(words) AS token FROM typed) JOIN token_vectors USING (token)
+    GROUP BY request_id)""",
     """SELECT made_at::DATE AS request_day, hour(made_at)::INT AS request_hour, count(*) AS requests,
        count(*) - count(known_words) AS blind_requests, sum(len(words))::BIGINT AS tokens,
        sum(len(words) - coalesce(known_words, 0))::BIGINT AS unknown_tokens

@@ -4,39 +4,41 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import suppress
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import local_frame
-from shelfscout.encoders import SentenceModelEncoder, load_encoder
-from shelfscout.functions.grades import HOLDOUT, TRAIN, query_split
-from shelfscout.functions.vectors import cosine, is_finite, is_nonzero, norm
+from shelfscout.encoders import SentenceModelEncoder
+from shelfscout.functions.grades import HOLDOUT, TRAIN
+from shelfscout.functions.moments import Moments
+from shelfscout.functions.vectors import is_finite
 from shelfscout.operators import evaluation
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import with_position
-from shelfscout.operators.pairs import scored_judgments, tallied_judgments, with_cosines, with_vectors
+from shelfscout.operators.pairs import distinct_pairs, with_cosines
 from shelfscout.operators.scoring import Scoring
 from shelfscout.plans import inputs
 from shelfscout.sources.index import BASE, TUNED, EmptyBuildError, VectorIndex
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.metrics_log import METRICS, MetricsLog
-from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, load_tables, store_table
-from shelfscout.tuning import reranker
+from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, store_table
+from shelfscout.tuning import sentence_head
 from shelfscout.tuning.least_squares import cross_validate, fit_dimension_weights
 from shelfscout.tuning.projection import fit_projection_matrix
-from shelfscout.tuning.reweighting import report_clamped, reweighted
+from shelfscout.tuning.reranker import predict_held_out
+from shelfscout.tuning.reweighting import report_clamped, reweight, reweighted
 from shelfscout.tuning.scales import fit_scales
-from shelfscout.tuning.sentence_head import fine_tune
 from shelfscout.tuning.token_vectors import tune_encoder
-from shelfscout.workspace import materialize, output_folder
+from shelfscout.workspace import output_folder
 
 
-def fit_reweighting(spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH) -> DataFrame:
+def fit_reweighting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH
+) -> DataFrame:
     """Fit and save one weight per dimension on the training queries. Negative ones are marked ``clamped``."""
-    weights = fit_dimension_weights(_vector_pairs(spark, data_dir, width, TRAIN), width)
+    weights = fit_dimension_weights(inputs.vector_pairs(spark, data_dir, width, TRAIN), width)
     report_clamped(weights)
     columns = {"dim_no": range(width), "weight": weights, "clamped": weights < 0}
     fitted = local_frame(spark, "dim_no int, weight double, clamped boolean", columns)
@@ -46,11 +48,9 @@ def fit_reweighting(spark: SparkSession, data_dir: str, output_dir: str | None =
 def apply_reweighting(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Tune the stored product vectors by the configured dimension weights, and tell how far each turned."""
     vectors = load_table(spark, data_dir, "product_vectors").where(is_finite("embedding", width))
-    return reweighted(vectors, inputs.configured_factors(spark, data_dir, width), "tuned").select(
-        "product_id",
-        F.expr("CAST(tuned AS array<float>) AS tuned_embedding"),
-        cosine("embedding", "tuned", width, norms=norm("embedding")).alias("cosine_to_base"),
-    )
+    tuned = vectors.withColumn("tuned", reweight("embedding", inputs.configured_factors(spark, data_dir, width)))
+    as_floats = F.col("tuned.embedding").cast("array<float>")
+    return tuned.select("product_id", as_floats.alias("tuned_embedding"), "tuned.cosine_to_base")
 
 
 def tuned_index_search(
@@ -63,16 +63,18 @@ def tuned_index_search(
     def build_and_search(variant: str, factors: np.ndarray) -> DataFrame:
         with suppress(EmptyBuildError):
             VectorIndex(spark, path, variant).create(reweighted(products, factors))
-        indexed = VectorIndex(spark, path, variant).read().where(is_nonzero("embedding"))
-        hits = nearest(reweighted(queries, factors).where(is_nonzero("embedding")), indexed, Scoring(width), k)
+        hits = nearest(reweighted(queries, factors), VectorIndex(spark, path, variant).read(), Scoring(width), k)
         return hits.select(F.lit(variant).alias("variant"), "*")
 
-    variants = {BASE: np.ones(width), TUNED: inputs.configured_factors(spark, data_dir, width)}
-    both = reduce(DataFrame.unionByName, map(build_and_search, variants, variants.values()))
-    return both.selectExpr("*", "int(nullif(sum(rank) OVER (PARTITION BY query_id, product_id) - rank, 0)) AS other_rank")
+    base = build_and_search(BASE, np.ones(width))
+    tuned = build_and_search(TUNED, inputs.configured_factors(spark, data_dir, width))
+    both_ranks = F.sum("rank").over(Window.partitionBy("query_id", "product_id"))
+    return base.unionByName(tuned).withColumn("other_rank", F.nullifzero((both_ranks - F.col("rank")).cast("int")))
 
 
-def compare_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH) -> DataFrame:
+def compare_variants(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH
+) -> DataFrame:
     """Log and compare the quality of stored and of reweighted vectors, on training and held-out queries apart."""
     log = MetricsLog(spark, f"{output_folder(spark, output_dir)}/metrics")
     logged = log.read(log.append(evaluation.agreement_by_split_and_variant(_reweighted_pairs(spark, data_dir, width))))
@@ -93,10 +95,8 @@ def tuning_gain_interval(
 
 def tuned_pair_scores(spark: SparkSession, data_dir: str, steps: int = 3, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Fit dimension factors on the training queries, and give each held-out pair its cosine before and after."""
-    factors = np.array(fit_scales(_vector_pairs(spark, data_dir, width, TRAIN), width, steps)[-1]["factors"])
-    queries, products = inputs.delivered_vectors(spark, data_dir)
-    rows = scored_judgments(load_table(spark, data_dir, "judgments"))
-    scored = with_cosines(rows, queries.where(query_split() == HOLDOUT), products, width, factors)
+    factors = np.array(fit_scales(inputs.vector_pairs(spark, data_dir, width, TRAIN), width, steps)[-1]["factors"])
+    scored = with_cosines(inputs.vector_pairs(spark, data_dir, width, HOLDOUT), width, factors)
     return scored.withColumnRenamed("cosine", "base_cosine")
 
 
@@ -108,7 +108,7 @@ def tuning_cross_validation(
     width: int = DELIVERED_WIDTH,
 ) -> DataFrame:
     """Compare penalties for the dimension weights by cross-validation over queries, in one pass over the pairs."""
-    return cross_validate(_vector_pairs(spark, data_dir, width), width, penalty_exponents, folds)
+    return cross_validate(inputs.vector_pairs(spark, data_dir, width), width, penalty_exponents, folds)
 
 
 def fit_cosine_scales(
@@ -119,10 +119,10 @@ def fit_cosine_scales(
     Every step is saved in ``output_dir``, and a run that was stopped goes on from there.
     """
     progress = Ledger(spark, f"{output_folder(spark, output_dir)}/scales")
-    history = fit_scales(_vector_pairs(spark, data_dir, width), width, steps, progress)
-    round_no, dim_no = np.indices((len(history), width)).reshape(2, -1)
+    history = fit_scales(inputs.vector_pairs(spark, data_dir, width), width, steps, progress)
+    step_no, dim_no = np.indices((len(history), width)).reshape(2, -1)
     columns = {
-        "round_no": round_no,
+        "round_no": step_no,
         "dim_no": dim_no,
         "factor": np.ravel([step["factors"] for step in history]),
         "loss": np.repeat([step["loss"] for step in history], width),
@@ -130,9 +130,11 @@ def fit_cosine_scales(
     return local_frame(spark, "round_no int, dim_no int, factor double, loss double", columns)
 
 
-def fit_projection(spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH) -> DataFrame:
+def fit_projection(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH
+) -> DataFrame:
     """Learn and save, from the training queries, a map to half the width that also follows the grades better."""
-    matrix = fit_projection_matrix(_vector_pairs(spark, data_dir, width, TRAIN), width, width // 2)
+    matrix = fit_projection_matrix(inputs.vector_pairs(spark, data_dir, width, TRAIN), width, width // 2)
     in_dim, out_dim = np.indices(matrix.shape).reshape(2, -1)
     columns = {"in_dim": in_dim, "out_dim": out_dim, "weight": matrix.ravel()}
     entries = local_frame(spark, "in_dim int, out_dim int, weight double", columns)
@@ -141,42 +143,34 @@ def fit_projection(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def tune_token_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fine-tune the base encoder on all graded text pairs, and save it in a new folder for ``load_encoder``."""
-    tuned = tune_encoder(inputs.token_encoder(spark, data_dir), *inputs.graded_tables(spark, data_dir))
+    tuned = tune_encoder(inputs.token_encoder(spark, data_dir), inputs.text_pairs(spark, data_dir))
     tuned.save(spark, output_folder(spark, output_dir))
     return tuned.weights.withColumnRenamed("vector", "tuned_vector")
 
 
-def fine_tune_sentence_model(spark: SparkSession, data_dir: str, model_path: str, output_dir: str | None = None) -> DataFrame:
-    """Fine-tune the ONNX sentence model at ``model_path`` for one epoch and save it in a new folder.
+def fine_tune_sentence_model(
+    spark: SparkSession, data_dir: str, model_path: str, output_dir: str | None = None
+) -> DataFrame:
+    """Train a layer on top of the ONNX sentence model at ``model_path`` for one epoch, and save both in a new folder.
 
     Returns the quality figures and the loss over all graded text pairs, before and after.
     """
-    tables, path = inputs.graded_tables(spark, data_dir), output_folder(spark, output_dir)
     base = SentenceModelEncoder(spark, model_path)
-    fine_tune(base, *tables).save(spark, path)
-    figures = evaluation.agreement_by_encoder(*tables, {BASE: base, TUNED: load_encoder(spark, path)})
-    return figures.selectExpr("encoder AS variant", "pairs", "cos_sim", "corr_coef", "loss")
+    pairs = sentence_head.encode_pairs(base, inputs.text_pairs(spark, data_dir))
+    layer = sentence_head.train_layer(pairs, base.width)
+    base.with_layer(layer).save(spark, output_folder(spark, output_dir))
+    variants = {BASE: Moments("cosine", weight="weight"), TUNED: Moments("tuned_cosine", weight="weight")}
+    return evaluation.agreement_by_variant(sentence_head.cosines_with_and_without(pairs, layer), variants)
 
 
 def learned_reranker(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Learn to predict grades on the training queries, and reorder the products judged for held-out ones."""
-    products, queries = load_tables(spark, data_dir, "products", "search_queries")
-    pairs = materialize(reranker.with_features(_vector_pairs(spark, data_dir, width), products, queries, width).withColumn("split", query_split()))
-    predicted = reranker.fit_and_predict(pairs.where(F.col("split") == TRAIN), pairs.where(F.col("split") == HOLDOUT))
-    per_pair = predicted.groupBy("query_id", "product_id").agg(
-        F.expr("sum(weight) AS judged_rows"),
-        F.expr("sum(weight * score) / sum(weight) AS mean_score"),
-        F.expr("max(predicted) AS predicted"),
-    )
-    return with_position(per_pair, [F.desc("predicted"), "product_id"], "rank", ["query_id"])
-
-
-def _vector_pairs(spark: SparkSession, data_dir: str, width: int, split: str | None = None) -> DataFrame:
-    queries, products = inputs.delivered_vectors(spark, data_dir)
-    queries = queries.where(query_split() == split) if split else queries
-    return with_vectors(tallied_judgments(load_table(spark, data_dir, "judgments")), queries, products, width)
+    products, queries, judgments = inputs.graded_tables(spark, data_dir)
+    sides = [vectors.where(is_finite("embedding", width)) for vectors in inputs.delivered_vectors(spark, data_dir)]
+    predicted = predict_held_out(distinct_pairs(judgments, *sides), products, queries, width)
+    return with_position(predicted, [F.desc("predicted"), "product_id"], "rank", ["query_id"])
 
 
 def _reweighted_pairs(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
-    tallies, factors = tallied_judgments(load_table(spark, data_dir, "judgments")), inputs.configured_factors(spark, data_dir, width)
-    return with_cosines(tallies, *inputs.delivered_vectors(spark, data_dir), width, factors)
+    factors = inputs.configured_factors(spark, data_dir, width)
+    return with_cosines(inputs.vector_pairs(spark, data_dir, width), width, factors)

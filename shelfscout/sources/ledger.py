@@ -26,6 +26,10 @@ class Ledger:
     def read(self, number: int) -> dict:
         return files.read_json(self._spark, self._path(number))
 
+    def newest(self) -> dict:
+        """The last record; FileNotFoundError if there is none."""
+        return self.read(max(self.last_number(), 1))
+
     def read_all(self) -> list[dict]:
         return [self.read(number) for number in range(1, self.last_number() + 1)]
 

@@ -15,11 +15,14 @@ PRODUCTION, ARCHIVED = "Production", "Archived"
 
 @dataclass(frozen=True)
 class ModelVersion:
+    """``folder`` holds its encoder and index, and ``run_id`` leads to its figures in the metrics table."""
+
     version: int
     stage: str
     folder: str
     variant: str
     run_id: str
+    judged_only: bool
 
 
 class ModelRegistry:
@@ -32,12 +35,12 @@ class ModelRegistry:
         self.name = name
         self._ledger = Ledger(spark, f"{path}/{name}")
 
-    def register(self, folder: str, index: VectorIndex, run_id: str) -> ModelVersion:
+    def register(self, folder: str, index: VectorIndex, run_id: str, judged_only: bool = False) -> ModelVersion:
         """Make the encoder and finished ``index`` in ``folder`` the production version, archiving the others."""
         if index.snapshot().number == 0:
             raise ValueError(f"The index at {index.path} is not complete and cannot go to production.")
         number, state = self._state()
-        entry = {"folder": folder, "variant": index.variant, "run_id": run_id}
+        entry = {"folder": folder, "variant": index.variant, "run_id": run_id, "judged_only": judged_only}
         versions = [*state["versions"], entry]
         self._ledger.append({"versions": versions, "production": len(versions)}, after=number)
         return ModelVersion(len(versions), PRODUCTION, **entry)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.operators.evaluation import COSINE, agreement
 from shelfscout.operators.ingest import Delivery
-from shelfscout.operators.pairs import tallied_judgments, with_cosines
+from shelfscout.operators.pairs import vector_pairs, with_cosines
 from shelfscout.sources.delimited import LABELS
 from shelfscout.sources.delivery import located_text, number_lines
 from shelfscout.streaming.base import StreamJob
@@ -29,12 +29,12 @@ class LabelIngest(StreamJob):
         return located_text(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        labels = Delivery(number_lines(batch, LABELS), [LABELS]).records(LABELS).dropna(subset=["query_id", "product_id"])
-        votes = labels.selectExpr("query_id", "product_id", "1L AS judged_rows", "label_score AS score_sum")
+        labels = Delivery(number_lines(batch, LABELS), [LABELS]).records(LABELS)
+        votes = labels.selectExpr("query_id", "product_id", "1L AS judged_rows", "label_score AS score_sum").dropna()
         self._grades.add(_sum_by_pair(votes), batch_id)
 
     def result(self) -> DataFrame:
-        return self._grades.read().selectExpr("query_id", "product_id", "judged_rows", "score_sum / judged_rows AS mean_score")
+        return self._grades.read().withColumn("mean_score", F.col("score_sum") / F.col("judged_rows")).drop("score_sum")
 
 
 class JudgmentMetrics(StreamJob):
@@ -44,7 +44,7 @@ class JudgmentMetrics(StreamJob):
         self, folder: str, queries: DataFrame, query_vectors: DataFrame, product_vectors: DataFrame, width: int
     ):
         super().__init__(folder)
-        self._classes = queries.groupBy("query_id").agg(F.expr("min(query_class) AS query_class"))
+        self._classes = queries.groupBy("query_id").agg(F.min("query_class").alias("query_class"))
         self._query_vectors = query_vectors
         self._product_vectors = product_vectors
         self._width = width
@@ -52,16 +52,18 @@ class JudgmentMetrics(StreamJob):
         self._moments = StreamTable(queries.sparkSession, f"{folder}/moments", schema, _merge_by_class)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = with_cosines(tallied_judgments(batch), self._query_vectors, self._product_vectors, self._width)
-        classed = pairs.join(self._classes, "query_id", "left").fillna("unknown", ["query_class"])
-        self._moments.add(classed.groupBy("query_class").agg(*COSINE.of_rows()), batch_id)
+        pairs = vector_pairs(batch, self._query_vectors, self._product_vectors, self._width)
+        per_query = with_cosines(pairs, self._width).groupBy("query_id").agg(*COSINE.of_rows())
+        classed = per_query.join(self._classes, "query_id", "left").fillna("unknown", ["query_class"])
+        self._moments.add(_merge_by_class(classed), batch_id)
 
     def result(self) -> DataFrame:
-        return self._moments.read().select("query_class", *agreement())
+        return self._moments.read().select("query_class", *agreement()).drop("loss")
 
 
 def _sum_by_pair(votes: DataFrame) -> DataFrame:
-    return votes.groupBy("query_id", "product_id").agg(*(F.sum(name).alias(name) for name in ("judged_rows", "score_sum")))
+    sums = [F.sum(name).alias(name) for name in ("judged_rows", "score_sum")]
+    return votes.groupBy("query_id", "product_id").agg(*sums)
 
 
 def _merge_by_class(moments: DataFrame) -> DataFrame:

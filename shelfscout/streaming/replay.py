@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from shelfscout.sources import files
 from shelfscout.sources.delivery import export_files
@@ -17,22 +18,23 @@ def replay_rows(job: StreamJob, table: DataFrame, arrivals: int = ARRIVALS) -> D
     spark = table.sparkSession
     dealt = table.withColumn("arrival", F.pmod(F.xxhash64(*table.columns), arrivals))
     dealt.write.partitionBy("arrival").parquet(_waiting(job))
-    return _replay(job, lambda: spark.readStream.schema(table.schema).parquet(_inbox(job), recursiveFileLookup=True), spark)
+    return _replay(spark, job, spark.readStream.format("parquet").schema(table.schema))
 
 
 def replay_files(job: StreamJob, lines: DataFrame, arrivals: int = ARRIVALS) -> DataFrame:
     """Feed a table of lines to ``job`` as the text files that they came from, and return its result."""
     spark = lines.sparkSession
-    export_files(lines.withColumn("arrival", F.pmod("file_id", F.lit(arrivals))), _waiting(job), group_by=("arrival",))
-    return _replay(job, lambda: spark.readStream.text(_inbox(job), recursiveFileLookup=True), spark)
+    dealt = lines.withColumn("arrival", F.pmod("file_id", F.lit(arrivals)))
+    export_files(dealt, _waiting(job), group_by=("arrival",))
+    return _replay(spark, job, spark.readStream.format("text"))
 
 
-def _replay(job: StreamJob, open_stream, spark) -> DataFrame:
+def _replay(spark: SparkSession, job: StreamJob, reader: DataStreamReader) -> DataFrame:
     """Let the arrivals into the inbox one at a time. The job is stopped before the last and started again."""
     arrivals = [name for name in files.list_names(spark, _waiting(job)) if name.startswith("arrival=")]
     files.make_folder(spark, _inbox(job))
     for run in filter(None, (arrivals[:-1], arrivals[-1:])):
-        query = job.start(open_stream())
+        query = job.start(reader.load(_inbox(job), recursiveFileLookup=True))
         try:
             for name in run:
                 files.move(spark, f"{_waiting(job)}/{name}", f"{_inbox(job)}/{name}")

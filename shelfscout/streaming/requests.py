@@ -19,19 +19,21 @@ _COUNTS = ["requests", "blind_requests", "tokens", "unknown_tokens"]
 class RequestAnswering(StreamJob):
     """Answers each request once and appends its hits to a results table."""
 
-    def __init__(self, spark: SparkSession, folder: str, model: ProductSearch, k: int = TOP_K, copies_within: str | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str, model: ProductSearch, k: int = TOP_K, copies_within: str | None = None
+    ):
         super().__init__(folder)
         self._model = model
         self._k = k
         self._copies_within = copies_within
-        self._hits = StreamTable(spark, f"{folder}/hits", "request_id bigint, rank int, product_id bigint, score double")
+        schema = "request_id bigint, rank int, product_id bigint, score double"
+        self._hits = StreamTable(spark, f"{folder}/hits", schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(stream.select("request_id", "query").where("query IS NOT NULL"), self._copies_within)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Stored first: the search reads the batch twice, and the state must advance exactly once.
-        self._hits.add(self._model.predict(materialize(batch), self._k, with_texts=False), batch_id)
+        self._hits.add(self._model.predict(batch, self._k, with_texts=False), batch_id)
 
     def result(self) -> DataFrame:
         return self._hits.read()
@@ -51,9 +53,9 @@ class SearchHealth(StreamJob):
         self._counts = StreamTable(spark, f"{folder}/counts", schema, _sum_by_hour)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        time = "coalesce(requested_at, received_at)"
-        timed = stream.selectExpr("request_id", "query", f"date({time}) AS request_day", f"hour({time}) AS request_hour")
-        return first_arrivals(timed, self._copies_within)
+        time = F.coalesce("requested_at", "received_at")
+        hours = F.to_date(time).alias("request_day"), F.hour(time).alias("request_hour")
+        return first_arrivals(stream.select("request_id", "query", *hours), self._copies_within)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Stored first: the state must advance even if the table already has this batch.

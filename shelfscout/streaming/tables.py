@@ -20,7 +20,9 @@ class StreamTable:
     merged on reading: a batch then costs what it holds, not what the table holds.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None
+    ):
         self._segments = SegmentFolder(spark, f"{path}/data", schema)
         self._batches = Ledger(spark, f"{path}/batches")
         self._combine = combine or (lambda rows: rows)

@@ -7,8 +7,8 @@ from collections.abc import Callable
 
 import numpy as np
 
-from shelfscout.matrices import row_dots, row_norms
-from shelfscout.tuning.blocks import Block, Blocks
+from shelfscout.matrices import SparseMatrix, pair_dots, row_dots, row_norms
+from shelfscout.operators.blocks import Block, Blocks
 
 logger = logging.getLogger(__name__)
 
@@ -23,11 +23,11 @@ def cosine_loss(queries: np.ndarray, products: np.ndarray, block: Block) -> tupl
     """The weighted sum of (cosine - score)², and its gradients by the query rows and by the product rows."""
     query_norms, product_norms = row_norms(queries), row_norms(products)
     queries, products = queries / query_norms, products / product_norms
-    cosines = row_dots(queries, products)
-    errors = cosines - block["scores"]
-    pull, cosines = (2 * block["weights"] * errors)[:, None], cosines[:, None]
-    by_query = pull / query_norms * (products - cosines * queries)
-    by_product = pull / product_norms * (queries - cosines * products)
+    query_rows, product_rows = block["query_rows"], block["product_rows"]
+    errors = pair_dots(queries, products, query_rows, product_rows) - block["scores"]
+    pulls = SparseMatrix(query_rows, product_rows, 2 * block["weights"] * errors, (len(queries), len(products)))
+    by_query = _turning_part(pulls @ products, queries) / query_norms
+    by_product = _turning_part(pulls.transposed() @ queries, products) / product_norms
     return block["weights"] @ errors**2, by_query, by_product
 
 
@@ -62,6 +62,11 @@ def minimise(
     return point
 
 
+def _turning_part(pulls: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """A pull along a vector only changes its length, which no cosine notices."""
+    return pulls - directions * row_dots(pulls, directions)[:, None]
+
+
 def _mean_loss(blocks: Blocks, block_loss: BlockLoss, point: np.ndarray) -> tuple[float, np.ndarray]:
     def statistic(block: Block) -> np.ndarray:
         loss, gradient = block_loss(block, point)

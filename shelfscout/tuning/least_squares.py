@@ -5,18 +5,18 @@ A single pass gathers the normal equations. Every fit and every error then follo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import local_frame
 from shelfscout.functions.text import md5_bucket
-from shelfscout.operators.totals import sum_batches
-from shelfscout.tuning.blocks import VECTOR_PAIR_COLUMNS, unit_pairs
+from shelfscout.matrices import CACHED_NUMBERS, portions, rows_by_value, unit_rows
+from shelfscout.operators.blocks import Block
+from shelfscout.operators.pairs import JudgedPairs, PairBatch
 
 
 @dataclass(frozen=True)
@@ -28,7 +28,8 @@ class NormalEquations:
     @staticmethod
     def sums_of(features: np.ndarray, targets: np.ndarray, weights: np.ndarray) -> np.ndarray:
         columns = np.column_stack([features, targets, np.ones(len(targets))])
-        return columns.T @ (columns * weights[:, None])
+        columns *= np.sqrt(weights)[:, None]
+        return columns.T @ columns
 
     @property
     def rows(self) -> int:
@@ -52,30 +53,46 @@ class NormalEquations:
         return self.sums / max(self.rows, 1)
 
 
-def fit_dimension_weights(pairs: DataFrame, width: int, penalty: float = 0.0) -> np.ndarray:
+def unit_pairs(block: Block, factors: np.ndarray | float = 1.0) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """A block's pairs, a few at a time: which they are, and their query and product vectors, rescaled to length 1."""
+    queries, products = unit_rows(block["queries"] * factors), unit_rows(block["products"] * factors)
+    for part in portions(len(block["scores"]), CACHED_NUMBERS // queries.shape[1]):
+        yield part, queries.take(block["query_rows"][part], axis=0), products.take(block["product_rows"][part], axis=0)
+
+
+def fit_dimension_weights(pairs: JudgedPairs, width: int, penalty: float = 0.0) -> np.ndarray:
     """The weights that fit the graded vector ``pairs`` best; all 1 if there is nothing to learn from."""
     equations = NormalEquations(_sums_by_fold(pairs, width, F.lit(0), 1)[0])
     return equations.solve(penalty) if equations.rows else np.ones(width)
 
 
-def cross_validate(pairs: DataFrame, width: int, penalty_exponents: Sequence[int], folds: int) -> DataFrame:
+def cross_validate(pairs: JudgedPairs, width: int, penalty_exponents: Sequence[int], folds: int) -> DataFrame:
     """The error outside and inside each fold of queries, for each penalty of 10 to the given power."""
     sums = _sums_by_fold(pairs, width, md5_bucket("query_id", folds), folds)
     names = ("penalty_exponent", "fold", "test_pairs", "train_error", "test_error")
     rows = []
     for fold in range(folds):
         test, train = NormalEquations(sums[fold]), NormalEquations(np.delete(sums, fold, axis=0).sum(axis=0))
-        for exponent in penalty_exponents if test.rows and train.rows else ():
+        if not (test.rows and train.rows):
+            continue
+        for exponent in penalty_exponents:
             weights = train.solve(10.0**exponent)
-            rows.append((exponent, fold, test.rows, train.mean_squared_error(weights), test.mean_squared_error(weights)))
+            rows.append((exponent, fold, test.rows, *(part.mean_squared_error(weights) for part in (train, test))))
     schema = "penalty_exponent int, fold int, test_pairs bigint, train_error double, test_error double"
-    return local_frame(pairs.sparkSession, schema, dict(zip(names, zip(*rows))))
+    return local_frame(pairs.queries.sparkSession, schema, dict(zip(names, zip(*rows))))
+
+
+def _sums_by_fold(pairs: JudgedPairs, width: int, fold_of_query: Column, folds: int) -> np.ndarray:
+    shape = (folds, width + 2, width + 2)
 
+    def pack(batch: PairBatch) -> Iterator[Block]:
+        for fold, members in rows_by_value(np.asarray(batch.queries["fold"])[batch.query_rows]):
+            yield batch.take(members).vector_block(width) | {"fold": np.array(fold)}
 
-def _sums_by_fold(pairs: DataFrame, width: int, fold: Column, folds: int) -> np.ndarray:
-    def statistic(batch: pa.RecordBatch) -> np.ndarray:
-        block = unit_pairs(batch, width)
-        features, members = block["queries"] * block["products"], np.asarray(batch["fold"]) == np.arange(folds)[:, None]
-        return np.stack([NormalEquations.sums_of(features[m], block["scores"][m], block["weights"][m]) for m in members])
+    def statistic(block: Block) -> np.ndarray:
+        sums, scores, weights = np.zeros(shape), block["scores"], block["weights"]
+        for part, queries, products in unit_pairs(block):
+            sums[block["fold"]] += NormalEquations.sums_of(queries * products, scores[part], weights[part])
+        return sums
 
-    return sum_batches(pairs.select(*VECTOR_PAIR_COLUMNS, fold.alias("fold")), statistic, (folds, width + 2, width + 2))
+    return replace(pairs, queries=pairs.queries.withColumn("fold", fold_of_query)).blocks(pack).sum(statistic, shape)

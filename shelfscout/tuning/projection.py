@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from shelfscout.tuning.blocks import Block, vector_pair_blocks
+from shelfscout.matrices import SparseMatrix, unit_rows
+from shelfscout.operators.blocks import Block
+from shelfscout.operators.pairs import JudgedPairs
 from shelfscout.tuning.descent import cosine_loss, minimise
 
 
-def fit_projection_matrix(pairs: DataFrame, width: int, output_width: int, steps: int = 4) -> np.ndarray:
+def fit_projection_matrix(pairs: JudgedPairs, width: int, output_width: int, steps: int = 4) -> np.ndarray:
     """A (width, output_width) matrix for query and product vectors alike.
 
     It starts as the directions along which relevant pairs agree most. A few ``steps`` on the cosine
     loss refine it; many would fit the training queries rather than new ones.
     """
-    with vector_pair_blocks(pairs, width) as blocks:
-        agreement = blocks.sum(_agreement, (width, width))
-        strongest = np.linalg.eigh(agreement + agreement.T).eigenvectors[:, ::-1][:, :output_width]
-        return minimise(blocks, projected_loss, strongest, steps)
+    blocks = pairs.stored_vectors(width)
+    agreement = blocks.sum(_agreement, (width, width))
+    strongest = np.linalg.eigh(agreement + agreement.T).eigenvectors[:, ::-1][:, :output_width]
+    return minimise(blocks, projected_loss, strongest, steps)
 
 
 def projected_loss(block: Block, matrix: np.ndarray) -> tuple[float, np.ndarray]:
@@ -28,4 +29,6 @@ def projected_loss(block: Block, matrix: np.ndarray) -> tuple[float, np.ndarray]
 
 
 def _agreement(block: Block) -> np.ndarray:
-    return block["queries"].T @ (block["products"] * (block["weights"] * block["scores"])[:, None])
+    queries, products, relevance = block["queries"], block["products"], block["weights"] * block["scores"]
+    graded = SparseMatrix(block["query_rows"], block["product_rows"], relevance, (len(queries), len(products)))
+    return unit_rows(queries).T @ (graded @ unit_rows(products))

@@ -1,75 +1,142 @@
-"""A model that predicts a pair's grade from its vectors, texts, classes and ratings."""
+"""A logistic model that predicts a pair's grade from its vectors, texts, classes and ratings.
+
+Besides a few signals it has one feature per dimension. Those are formed anew in each pass, from vectors that
+a block holds once per query and product, because storing them per pair would take many times the space.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from dataclasses import replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.functions.text import tokens
-from shelfscout.functions.vectors import cosine
+from shelfscout.encoders.tokenizing import Occurrences
+from shelfscout.functions.grades import TRAIN, query_split
+from shelfscout.matrices import element_rows, list_lengths, rows_by_value, to_lists
+from shelfscout.operators.blocks import Block, Blocks
+from shelfscout.operators.pairs import JudgedPairs, PairBatch
+from shelfscout.tuning.least_squares import NormalEquations, unit_pairs
 
-# The ridge penalty is worth this many pairs, so it steadies a small training set and fades in a large one.
-PRIOR_PAIRS = 10
+# The ridge penalty does not grow with the pairs, so it steadies a small training set and fades in a large one.
+PENALTY = 2.0
 FIT_PASSES = 3
 
 _TEXT_FIELDS = ("product_name", "product_description", "product_features")
+_RATING_SIGNALS = {
+    "unrated": "average_rating IS NULL",
+    "rating": "least(greatest(nanvl(average_rating, 0), 0), 5)",
+    "popularity": "log1p(least(greatest(nanvl(rating_count, 0), 0), 1e9))",
+}
+_PAIR_SIGNALS = ("intercept", "cosine", "squared_cosine", "blind", "same_class", "other_class", "query_length")
+_SIGNALS = (*_PAIR_SIGNALS, *_TEXT_FIELDS, *_RATING_SIGNALS)
 
 
-def with_features(pairs: DataFrame, products: DataFrame, queries: DataFrame, width: int) -> DataFrame:
-    """(query_id, product_id, score, weight, features) of graded vector pairs, listed in the tables or not."""
-    described = (
-        pairs.join(_product_facts(products), "product_id", "left")
-        .join(_query_facts(queries), "query_id", "left")
-        .withColumn("norms", F.expr("query_norm * product_norm"))
-        .withColumn("cosine", cosine("query_vector", "product_vector", width, F.col("norms")))
-    )
-    signals = [
-        "cosine",
-        "cosine * cosine",
-        "norms = 0",
-        "query_class = product_class",
-        "query_class != product_class",
-        "average_rating IS NULL",
-        "least(greatest(nanvl(average_rating, 0), 0), 5)",
-        "log1p(least(greatest(nanvl(rating_count, 0), 0), 1e9))",
-        "log1p(array_size(query_words))",
-        *(f"try_divide(array_size(array_intersect({field}, query_words)), array_size(query_words))" for field in _TEXT_FIELDS),
-    ]
-    listed = ", ".join(f"coalesce(double({signal}), 0D)" for signal in signals)
-    by_dimension = "zip_with(query_vector, product_vector, (q, p) -> double(q) * p / if(norms = 0, 1D, norms))"
-    features = array_to_vector(F.expr(f"concat(array({listed}), {by_dimension})"))
-    return described.select("query_id", "product_id", "score", "weight", features.alias("features"))
-
-
-def fit_and_predict(train: DataFrame, unseen: DataFrame) -> DataFrame:
-    """Add ``predicted``, from 0 to 1, to the ``unseen`` pairs, by a logistic regression fitted to ``train``."""
-    totals = train.selectExpr("sum(weight) AS pairs", "min(score) AS lowest", "max(score) AS highest").first()
-    if totals.lowest == totals.highest:
-        return unseen.withColumn("predicted", F.lit(totals.lowest or 0.0))
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        labelCol="score",
-        weightCol="weight",
-        predictionCol="predicted",
-        regParam=PRIOR_PAIRS / totals.pairs,
-        maxIter=FIT_PASSES,
+def predict_held_out(pairs: JudgedPairs, products: DataFrame, queries: DataFrame, width: int) -> DataFrame:
+    """Fit the model to the distinct ``pairs`` of training queries, and predict those of the others.
+
+    Returns (query_id, product_id, judged_rows, mean_score, predicted), with predictions from 0 to 1.
+    """
+    described = replace(
+        pairs, queries=_with_query_facts(pairs.queries, queries), products=_with_product_facts(pairs.products, products)
     )
-    return regression.fit(train).transform(unseen)
+    blocks = described.blocks(lambda batch: _blocks_by_split(batch, width)).stored("scores")
+    coefficients = np.zeros(len(_SIGNALS) + width)
+    for _ in range(FIT_PASSES):
+        coefficients = _newton_step(blocks.where(lambda block: block["trains"]), coefficients)
+
+    def predict(block: Block) -> pa.RecordBatch:
+        log_odds = np.concatenate([np.einsum("ij,j->i", features, coefficients) for _, features in _features(block)])
+        return pa.record_batch(
+            {
+                "query_id": block["query_ids"][block["query_rows"]],
+                "product_id": block["product_ids"][block["product_rows"]],
+                "judged_rows": block["weights"].astype(np.int64),
+                "mean_score": block["scores"],
+                "predicted": _logistic(log_odds),
+            }
+        )
+
+    schema = "query_id bigint, product_id bigint, judged_rows bigint, mean_score double, predicted double"
+    return blocks.where(lambda block: not block["trains"]).map(predict, schema)
+
+
+def _with_product_facts(vectors: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the fields of one listing per product, if it has any."""
+    listing = F.max(F.struct(*_TEXT_FIELDS, "product_class", "average_rating", "rating_count"))
+    facts = products.groupBy("product_id").agg(listing.alias("listing")).select("product_id", "listing.*")
+    ratings = [F.expr(signal).cast("double").alias(name) for name, signal in _RATING_SIGNALS.items()]
+    return vectors.join(facts, "product_id", "left").select(*vectors.columns, *_TEXT_FIELDS, "product_class", *ratings)
+
+
+def _with_query_facts(vectors: DataFrame, queries: DataFrame) -> DataFrame:
+    facts = queries.groupBy("query_id").agg(*(F.min(name).alias(name) for name in ("query", "query_class")))
+    return vectors.join(facts, "query_id", "left").withColumn("trains", (query_split() == TRAIN).cast("int"))
+
+
+def _blocks_by_split(batch: PairBatch, width: int) -> Iterator[Block]:
+    signals = _signals(batch, width)
+    ids = {"query_ids": np.asarray(batch.queries["query_id"]), "product_ids": np.asarray(batch.products["product_id"])}
+    for trains, members in rows_by_value(np.asarray(batch.queries["trains"])[batch.query_rows]):
+        yield batch.take(members).vector_block(width) | ids | {"signals": signals[members], "trains": np.array(trains)}
+
+
+def _signals(batch: PairBatch, width: int) -> np.ndarray:
+    """The ``_SIGNALS`` of each pair. That of a text field is the share of the query's words that it holds."""
+    cosines = batch.cosines(*batch.vectors(width))
+    asked_class = pc.utf8_lower(batch.queries["query_class"]).take(batch.query_rows)
+    same_class = pc.equal(asked_class, pc.utf8_lower(batch.products["product_class"]).take(batch.product_rows))
+
+    asked = Occurrences.in_texts(batch.queries["query"])
+    in_queries = asked.counts(asked.distinct)
+    query_words = to_lists(in_queries.columns, np.bincount(in_queries.rows, minlength=asked.text_count))
+    words = query_words.take(batch.query_rows)
+    word_pairs, word_counts = element_rows(words), list_lengths(words)
+    sought = batch.product_rows[word_pairs] * len(asked.distinct) + np.asarray(words.flatten())
+
+    signals = {
+        "intercept": np.ones(len(cosines)),
+        "cosine": cosines,
+        "squared_cosine": cosines**2,
+        "blind": cosines == 0,
+        "same_class": np.asarray(same_class.fill_null(False)),
+        "other_class": ~np.asarray(same_class.fill_null(True)),
+        "query_length": np.log1p(word_counts),
+        **{name: np.asarray(batch.products[name])[batch.product_rows] for name in _RATING_SIGNALS},
+    }
+    for field in _TEXT_FIELDS:
+        held = Occurrences.in_texts(batch.products[field]).counts(asked.distinct)
+        found = np.isin(sought, held.rows * len(asked.distinct) + held.columns)
+        signals[field] = np.bincount(word_pairs, found, len(words)) / word_counts.clip(min=1)
+    return np.stack([signals[name] for name in _SIGNALS], axis=1, dtype=np.float32)
+
+
+def _features(block: Block) -> Iterator[tuple[slice, np.ndarray]]:
+    for part, queries, products in unit_pairs(block):
+        yield part, np.hstack([block["signals"][part], queries * products])
 
 
-def _product_facts(products: DataFrame) -> DataFrame:
-    """One row per product, from its fullest listing, with the text fields as sets of words."""
-    listing = F.expr(f"max(struct({', '.join(_TEXT_FIELDS)}, product_class, average_rating, rating_count)) AS listing")
-    facts = products.groupBy("product_id").agg(listing).select("product_id", "listing.*")
-    return facts.withColumns({"product_class": F.lower("product_class"), **{field: _words(field) for field in _TEXT_FIELDS}})
+def _newton_step(blocks: Blocks, coefficients: np.ndarray) -> np.ndarray:
+    """One pass of iteratively reweighted least squares."""
+    shape = (len(coefficients) + 2, len(coefficients) + 2)
 
+    def statistic(block: Block) -> np.ndarray:
+        sums = np.zeros(shape)
+        for part, features in _features(block):
+            log_odds = features @ coefficients
+            predicted = _logistic(log_odds)
+            slopes = (predicted * (1 - predicted)).clip(min=1e-6)
+            targets = log_odds + (block["scores"][part] - predicted) / slopes
+            sums += NormalEquations.sums_of(features, targets, block["weights"][part] * slopes)
+        return sums
 
-def _query_facts(queries: DataFrame) -> DataFrame:
-    facts = queries.groupBy("query_id").agg(F.expr("min(query) AS query"), F.expr("min(lower(query_class)) AS query_class"))
-    return facts.select("query_id", "query_class", _words("query").alias("query_words"))
+    equations = NormalEquations(blocks.sum(statistic, shape))
+    return equations.solve(PENALTY / max(equations.rows, 1))
 
 
-def _words(text: str) -> Column:
-    return F.array_distinct(tokens(text))
+def _logistic(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2

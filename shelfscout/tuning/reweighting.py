@@ -5,16 +5,18 @@ from __future__ import annotations
 import logging
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from shelfscout.functions.vectors import normalize, rescale
+from shelfscout.matrices import row_dots, to_matrix, to_vectors, unit_rows
 
 logger = logging.getLogger(__name__)
 
 
 def factors_of(dimension_weights: DataFrame, width: int) -> np.ndarray:
     """The factor of each position: the root of its weight, with a missing weight as 1 and a negative one as 0."""
-    given = dimension_weights.where(f"dim_no BETWEEN 0 AND {width - 1}").select("dim_no", "weight").toArrow()
+    given = dimension_weights.where(F.col("dim_no").between(0, width - 1)).select("dim_no", "weight").toArrow()
     weights = np.ones(width)
     weights[np.asarray(given["dim_no"])] = given["weight"]
     report_clamped(weights)
@@ -29,6 +31,22 @@ def report_clamped(weights: np.ndarray) -> int:
     return clamped
 
 
-def reweighted(vectors: DataFrame, factors: np.ndarray, output: str = "embedding") -> DataFrame:
-    """Set ``output`` to ``embedding`` times the factors, at unit length. Zero stays zero."""
-    return vectors.withColumn(output, rescale("embedding", factors)).withColumn(output, normalize(output))
+def reweight(vector: str, factors: np.ndarray) -> Column:
+    """A finite vector times the factors, at unit length, as ``embedding``, and its ``cosine_to_base``.
+
+    A zero vector stays zero, and its cosine is 0.
+    """
+
+    @F.arrow_udf("embedding array<double>, cosine_to_base double")
+    def reweight_vector(vectors: pa.Array) -> pa.Array:
+        base = to_matrix(vectors, len(factors))
+        tuned = unit_rows(base * factors)
+        columns = [to_vectors(tuned), row_dots(unit_rows(base), tuned)]
+        return pa.StructArray.from_arrays(columns, ["embedding", "cosine_to_base"])
+
+    return reweight_vector(vector)
+
+
+def reweighted(vectors: DataFrame, factors: np.ndarray) -> DataFrame:
+    """The rows with their ``embedding`` reweighted."""
+    return vectors.withColumn("embedding", reweight("embedding", factors)["embedding"])

@@ -9,12 +9,12 @@ from __future__ import annotations
 from typing import TypedDict
 
 import numpy as np
-from pyspark.sql import DataFrame
 
-from shelfscout.matrices import row_dots, unit_rows
+from shelfscout.matrices import row_dots
+from shelfscout.operators.blocks import Block, Blocks
+from shelfscout.operators.pairs import JudgedPairs
 from shelfscout.sources.ledger import Ledger
-from shelfscout.tuning.blocks import Block, Blocks, vector_pair_blocks
-from shelfscout.tuning.least_squares import NormalEquations
+from shelfscout.tuning.least_squares import NormalEquations, unit_pairs
 
 FIRST_DAMPING = 0.1
 
@@ -22,30 +22,30 @@ FIRST_DAMPING = 0.1
 SMALLEST_GAIN = 1e-4
 
 
-class Round(TypedDict):
+class Step(TypedDict):
     factors: list[float]
     loss: float
     damping: float
 
 
-def fit_scales(pairs: DataFrame, width: int, rounds: int, progress: Ledger | None = None) -> list[Round]:
-    """The factors and their loss after 0 to ``rounds`` rounds. The loss never rises.
+def fit_scales(pairs: JudgedPairs, width: int, steps: int, progress: Ledger | None = None) -> list[Step]:
+    """The factors and their loss after 0 to ``steps`` steps. The loss never rises.
 
-    Every round is saved to ``progress``, and a fit that finds rounds there goes on from the last.
+    Every step is saved to ``progress``, and a fit that finds steps there goes on from the last.
     """
-    history: list[Round] = progress.read_all() if progress else []
-    if len(history) > rounds:
-        return history[: rounds + 1]
+    history: list[Step] = progress.read_all() if progress else []
+    if len(history) > steps:
+        return history[: steps + 1]
     factors = np.array(history[-1]["factors"]) if history else np.ones(width)
     damping = history[-1]["damping"] if history else FIRST_DAMPING
-    with vector_pair_blocks(pairs, width) as blocks:
-        equations = _linearised(blocks, factors)
-        while len(history) <= rounds:
-            if history:
-                factors, equations, damping = _improve(blocks, factors, equations, damping)
-            history.append(Round(factors=factors.tolist(), loss=equations.mean_squared_error(), damping=damping))
-            if progress:
-                progress.append(history[-1], after=len(history) - 1)
+    blocks = pairs.stored_vectors(width)
+    equations = _linearised(blocks, factors)
+    while len(history) <= steps:
+        if history:
+            factors, equations, damping = _improve(blocks, factors, equations, damping)
+        history.append(Step(factors=factors.tolist(), loss=equations.mean_squared_error(), damping=damping))
+        if progress:
+            progress.append(history[-1], after=len(history) - 1)
     return history
 
 
@@ -65,11 +65,14 @@ def _improve(
 
 def _linearised(blocks: Blocks, factors: np.ndarray) -> NormalEquations:
     """The regression of each pair's remaining error on how its cosine moves with the log factors."""
+    shape = (len(factors) + 2, len(factors) + 2)
 
     def statistic(block: Block) -> np.ndarray:
-        queries, products = unit_rows(block["queries"] * factors), unit_rows(block["products"] * factors)
-        cosines = row_dots(queries, products)
-        slopes = 2 * queries * products - cosines[:, None] * (queries**2 + products**2)
-        return NormalEquations.sums_of(slopes, block["scores"] - cosines, block["weights"])
-
-    return NormalEquations(blocks.sum(statistic, (len(factors) + 2, len(factors) + 2)))
+        sums = np.zeros(shape)
+        for part, queries, products in unit_pairs(block, factors):
+            cosines = row_dots(queries, products)
+            slopes = 2 * queries * products - cosines[:, None] * (queries**2 + products**2)
+            sums += NormalEquations.sums_of(slopes, block["scores"][part] - cosines, block["weights"][part])
+        return sums
+
+    return NormalEquations(blocks.sum(statistic, shape))

@@ -1,7 +1,7 @@
 """Fine-tune a sentence model by training a linear layer on top of its frozen network.
 
-The shuffled batches of one epoch are dealt to parallel workers. Each trains on its own batches, and
-their layers are averaged at a few points along the way (local SGD; Stich, 2019).
+Each task shuffles its own share of the pairs and trains on them in small batches. The tasks' layers are
+averaged at a few points along the epoch (local SGD; Stich, 2019).
 """
 
 from __future__ import annotations
@@ -9,27 +9,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfscout.encoders import SentenceModelEncoder
-from shelfscout.matrices import to_matrix, to_vectors
-from shelfscout.operators.batching import TRAINING_BATCH_SIZE, shuffled_pair_batches
-from shelfscout.operators.totals import sum_batches
-from shelfscout.tuning.blocks import VECTOR_PAIR_COLUMNS, unit_pairs
-from shelfscout.tuning.projection import projected_loss
-from shelfscout.workspace import materialize
+from shelfscout.matrices import pair_dots, portions, row_dots, row_norms, unit_rows
+from shelfscout.operators.batching import TRAINING_BATCH_SIZE
+from shelfscout.operators.blocks import Block, StoredBlocks
+from shelfscout.operators.pairs import JudgedPairs
 
 # Steps over which the learning rate rises from 0.
 WARMUP_STEPS = 100
 
+# The vectors of a few pairs, first all queries and then all products, with the pairs' scores and weights.
+Batch = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Schedule:
-    """A learning rate that rises over the warm-up and then falls to 0 at the end of the epoch."""
+    """A learning rate that rises over the warm-up and then falls to almost 0 at the end of the epoch."""
 
     peak_rate: float
     warmup_steps: int
@@ -38,66 +39,86 @@ class Schedule:
     def rate(self, step: int) -> float:
         if step < self.warmup_steps:
             return self.peak_rate * (step + 1) / self.warmup_steps
-        return self.peak_rate * (self.steps - step) / (self.steps - self.warmup_steps)
+        return self.peak_rate * max(self.steps - step, 1) / max(self.steps - self.warmup_steps, 1)
+
+
+def fine_tune(encoder: SentenceModelEncoder, text_pairs: JudgedPairs) -> SentenceModelEncoder:
+    """The encoder after one epoch of the cosine loss over all graded text pairs."""
+    return encoder.with_layer(train_layer(encode_pairs(encoder, text_pairs), encoder.width))
+
 
+def encode_pairs(encoder: SentenceModelEncoder, text_pairs: JudgedPairs) -> StoredBlocks:
+    """The network is frozen, so it reads each text once, however often the layer is trained or measured."""
+    return text_pairs.encoded(encoder).without_texts().stored_vectors(encoder.width)
 
-def fine_tune(
-    encoder: SentenceModelEncoder,
-    products: DataFrame,
-    queries: DataFrame,
-    judgments: DataFrame,
+
+def train_layer(
+    pairs: StoredBlocks,
+    width: int,
     batch_size: int = TRAINING_BATCH_SIZE,
     warmup_steps: int = WARMUP_STEPS,
     peak_rate: float = 0.005,
-    averagings: int = 2,
+    stages: int = 2,
     seed: int = 0,
-) -> SentenceModelEncoder:
-    """The encoder after one epoch of the cosine loss over all graded text pairs."""
-    spark = judgments.sparkSession
-    pairs = shuffled_pair_batches(products, queries, judgments, batch_size, seed).withColumn("weight", F.lit(1))
-    pairs = encoder.encode(encoder.encode(materialize(pairs), "query", "query_vector"), "product_text", "product_vector")
-    pairs = materialize(pairs.select("batch_no", *VECTOR_PAIR_COLUMNS))
-
-    batches = math.ceil(pairs.count() / batch_size)
-    workers = max(min(spark.sparkContext.defaultParallelism, batches // (4 * max(warmup_steps, 1))), 1)
-    schedule = Schedule(peak_rate, warmup_steps, steps=math.ceil(batches / workers))
-    dealt = pairs.selectExpr("*", f"int(batch_no % {workers}) AS worker", f"batch_no DIV {workers} AS step")
-    head, stride = np.eye(encoder.width), max(math.ceil(schedule.steps / averagings), 1)
-    for first in range(0, schedule.steps, stride):
-        head = _train_and_average(dealt.where(F.col("step").between(first, first + stride - 1)), head, schedule, workers)
-    return SentenceModelEncoder(spark, encoder.folder, encoder.window, head if encoder.head is None else encoder.head @ head)
-
-
-def _train_and_average(dealt: DataFrame, head: np.ndarray, schedule: Schedule, workers: int) -> np.ndarray:
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trained, steps = _adam(head, _training_batches(batches), schedule)
-        yield pa.record_batch({"weighted": to_vectors(steps * np.append(1.0, trained)[None])})
-
-    by_worker = dealt.repartitionById(workers, "worker").sortWithinPartitions("step")
-    results = by_worker.mapInArrow(train, "weighted array<double>")
-    size = head.size + 1
-    total = sum_batches(results, lambda batch: to_matrix(batch["weighted"], size).sum(axis=0), (size,), workers)
-    return (total[1:] / total[0]).reshape(head.shape)
-
-
-def _adam(head: np.ndarray, batches: Iterable[pa.Table], schedule: Schedule) -> tuple[np.ndarray, int]:
+) -> np.ndarray:
+    """The layer after one epoch, starting from the identity. The tasks' layers are averaged after each stage."""
+    schedule = Schedule(peak_rate, warmup_steps, math.ceil(pairs.rows / batch_size / max(pairs.partitions, 1)))
+
+    def train_task(blocks: Iterator[Block], start: np.ndarray, stage: int) -> np.ndarray:
+        batches = (batch for block in blocks for batch in _shuffled_batches(block, batch_size, stage, stages, seed))
+        trained, steps = _adam(start, batches, schedule, first_step=stage * schedule.steps // stages)
+        return steps * np.append(1.0, trained)
+
+    layer = np.eye(width)
+    for stage in range(stages):
+        total = pairs.sum_over_tasks(partial(train_task, start=layer, stage=stage), (layer.size + 1,))
+        layer = (total[1:] / total[0]).reshape(layer.shape) if total[0] else layer
+    return layer
+
+
+def cosines_with_and_without(pairs: StoredBlocks, layer: np.ndarray) -> DataFrame:
+    """Each pair's score and weight, its ``cosine`` before the layer and its ``tuned_cosine`` after it."""
+
+    def measure(block: Block) -> pa.RecordBatch:
+        def cosines(queries: np.ndarray, products: np.ndarray) -> np.ndarray:
+            return pair_dots(unit_rows(queries), unit_rows(products), block["query_rows"], block["product_rows"])
+
+        sides = block["queries"], block["products"]
+        measured = {"cosine": cosines(*sides), "tuned_cosine": cosines(*(side @ layer for side in sides))}
+        return pa.record_batch({"score": block["scores"], "weight": block["weights"].astype(np.int64), **measured})
+
+    return pairs.map(measure, "score double, weight bigint, cosine double, tuned_cosine double")
+
+
+def batch_gradient(layer: np.ndarray, batch: Batch) -> np.ndarray:
+    """The gradient of a batch's mean (cosine - score)² by the layer."""
+    vectors, scores, weights = batch
+    mapped = vectors @ layer
+    norms = row_norms(mapped)
+    sides = (mapped / norms).reshape(2, len(scores), -1)
+    cosines = row_dots(*sides)
+    pulls = 2 * weights * (cosines - scores) / weights.sum()
+    turns = pulls[:, None] * (sides[::-1] - cosines[:, None] * sides)
+    return vectors.T @ (turns.reshape(mapped.shape) / norms)
+
+
+def _shuffled_batches(block: Block, batch_size: int, stage: int, stages: int, seed: int) -> Iterator[Batch]:
+    """The share of a block's batches that belongs to one stage."""
+    in_order = np.lexsort((block["scores"], block["product_rows"]))
+    shuffled = np.random.default_rng(seed).permutation(in_order)
+    vectors = np.concatenate([block["queries"], block["products"]])
+    rows = np.stack([block["query_rows"], len(block["queries"]) + block["product_rows"]])
+    for part in list(portions(len(shuffled), batch_size))[stage::stages]:
+        chosen = shuffled[part]
+        yield vectors[rows[:, chosen].ravel()], block["scores"][chosen], block["weights"][chosen]
+
+
+def _adam(layer: np.ndarray, batches: Iterable[Batch], schedule: Schedule, first_step: int) -> tuple[np.ndarray, int]:
     """One Adam step (Kingma and Ba, 2015) per batch; returns the layer and the number of steps."""
-    mean, square, taken = np.zeros_like(head), np.zeros_like(head), 0
+    mean, square, taken = np.zeros_like(layer), np.zeros_like(layer), 0
     for taken, batch in enumerate(batches, start=1):
-        gradient = projected_loss(unit_pairs(batch, len(head)), head)[1] / len(batch)
+        gradient = batch_gradient(layer, batch)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        move = mean / (1 - 0.9**taken) / (np.sqrt(square / (1 - 0.999**taken)) + 1e-8)
-        head = head - schedule.rate(batch["step"][0].as_py()) * move
-    return head, taken
-
-
-def _training_batches(arrow_batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup rows that are sorted by ``step`` into one table per step."""
-    unfinished = []
-    for arrow_batch in filter(len, arrow_batches):
-        rows = pa.concat_tables([*unfinished, pa.table(arrow_batch)])
-        starts = np.flatnonzero(np.diff(np.asarray(rows["step"]), prepend=-1))
-        for start, end in zip(starts, starts[1:]):
-            yield rows.slice(start, end - start)
-        unfinished = [rows.slice(starts[-1])]
-    yield from unfinished
+        rate = schedule.rate(first_step + taken - 1) * math.sqrt(1 - 0.999**taken) / (1 - 0.9**taken)
+        layer = layer - rate * mean / (np.sqrt(square) + 1e-9)
+    return layer, taken

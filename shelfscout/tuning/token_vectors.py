@@ -4,26 +4,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfscout.bounded import BROADCAST_BYTES_SETTING, local_frame
-from shelfscout.encoders.token_vectors import TokenVectorEncoder, count_known_tokens
-from shelfscout.functions.text import tokens
-from shelfscout.matrices import row_norms, sparse_product, to_vectors
-from shelfscout.operators.pairs import join_text_sides, tallied_judgments, text_sides
-from shelfscout.tuning.blocks import Block, packed_blocks
+from shelfscout.encoders.token_vectors import TokenVectorEncoder
+from shelfscout.encoders.tokenizing import Occurrences
+from shelfscout.matrices import SparseMatrix, row_norms, to_vectors
+from shelfscout.operators.blocks import Block
+from shelfscout.operators.pairs import JudgedPairs, PairBatch
 from shelfscout.tuning.descent import cosine_loss, minimise
 
 
 def tune_encoder(
-    encoder: TokenVectorEncoder,
-    products: DataFrame,
-    queries: DataFrame,
-    judgments: DataFrame,
-    target: float = 0.5,
-    most_steps: int = 20,
+    encoder: TokenVectorEncoder, text_pairs: JudgedPairs, target: float = 0.5, most_steps: int = 20
 ) -> TokenVectorEncoder:
     """The encoder after passes over all graded pairs, until their loss is the share ``target`` of what it was.
 
@@ -32,53 +24,38 @@ def tune_encoder(
     if encoder.vocabulary is None:
         raise ValueError(f"Tuning sends the token vectors to every task; raise {BROADCAST_BYTES_SETTING}.")
     known, vectors = encoder.vocabulary
-    with packed_blocks(_tokenised_pairs(products, queries, judgments), lambda batch: _pack(batch, known)) as blocks:
-        occurrences, stiffness = blocks.sum(lambda block: _token_usage(block, vectors), (2, len(known)))
-        mobility = 1 / (stiffness + 0.1 * stiffness.mean() + 1e-30)
-        tuned = minimise(blocks, _block_loss, vectors, most_steps, target, mobility[:, None])
+    blocks = text_pairs.blocks(lambda batch: [_pack(batch, known)]).stored("scores")
+    occurrences, stiffness = blocks.sum(lambda block: _token_usage(block, vectors), (2, len(known)))
+    mobility = 1 / (stiffness + 0.1 * stiffness.mean() + 1e-30)
+    tuned = minimise(blocks, _block_loss, vectors, most_steps, target, mobility[:, None])
     columns = {"token": known, "seen": occurrences > 0, "vector": to_vectors(tuned.astype(np.float32))}
-    weights = local_frame(products.sparkSession, "token string, seen boolean, vector array<float>", columns)
+    weights = local_frame(encoder.weights.sparkSession, "token string, seen boolean, vector array<float>", columns)
     return TokenVectorEncoder(weights, encoder.width)
 
 
-def _tokenised_pairs(products: DataFrame, queries: DataFrame, judgments: DataFrame) -> DataFrame:
-    """The pairs with their texts as tokens joined by spaces. A product's pairs are adjacent and share a block."""
-    product_side, query_side = (
-        side.withColumn(text, F.array_join(tokens(text), " "))
-        for side, text in zip(text_sides(products, queries), ("product_text", "query"))
-    )
-    pairs = join_text_sides(tallied_judgments(judgments).repartition("product_id"), product_side, query_side)
-    return pairs.sortWithinPartitions("product_id").select("query", "product_text", "score", "weight")
+def _pack(batch: PairBatch, known: pa.Array) -> Block:
+    """The pairs, and the token counts of their texts: first the queries, then the products."""
+    texts = pa.concat_arrays([batch.queries["query"], batch.products["product_text"]])
+    counts = Occurrences.in_texts(texts).counts(known)
+    entries = {"texts": counts.rows, "tokens": counts.columns, "counts": counts.values}
+    narrowed = {name: values.astype(np.min_scalar_type(values.max(initial=0))) for name, values in entries.items()}
+    return batch.grades() | narrowed | {"sides": np.array([len(batch.queries), len(batch.products)])}
 
 
-def _pack(batch: pa.RecordBatch, known: pa.Array) -> Block:
-    """Each distinct text of the batch once, as token counts, and the pairs as numbers of texts."""
-    texts = pa.concat_arrays([batch["query"], batch["product_text"]]).dictionary_encode()
-    text_numbers, token_numbers, counts = count_known_tokens(pc.split_pattern(texts.dictionary, " "), known)
-    return {
-        "sides": np.asarray(texts.indices),
-        "texts": text_numbers.astype(np.int32),
-        "tokens": token_numbers.astype(np.int32),
-        "counts": counts,
-        "scores": np.asarray(batch["score"]),
-        "weights": np.asarray(batch["weight"], dtype=np.float64),
-    }
-
-
-def _text_sums(block: Block, vectors: np.ndarray) -> np.ndarray:
-    return sparse_product(block["texts"], block["tokens"], block["counts"], vectors, block["sides"].max() + 1)
+def _token_counts(block: Block, tokens: int) -> SparseMatrix:
+    return SparseMatrix(block["texts"], block["tokens"], block["counts"], (block["sides"].sum(), tokens))
 
 
 def _block_loss(block: Block, vectors: np.ndarray) -> tuple[float, np.ndarray]:
-    sums, sides = _text_sums(block, vectors), block["sides"]
-    loss, *by_side = cosine_loss(*np.split(sums[sides], 2), block)
-    by_text = sparse_product(sides, np.arange(len(sides)), 1.0, np.concatenate(by_side), len(sums))
-    return loss, sparse_product(block["tokens"], block["texts"], block["counts"], by_text, len(vectors))
+    counts = _token_counts(block, len(vectors))
+    queries, products = np.split(counts @ vectors, block["sides"][:1])
+    loss, by_query, by_product = cosine_loss(queries, products, block)
+    return loss, counts.transposed() @ np.concatenate([by_query, by_product])
 
 
 def _token_usage(block: Block, vectors: np.ndarray) -> np.ndarray:
     """Per token: its occurrences, and a bound on the loss's curvature, by which frequent tokens move less."""
-    texts, counts = block["texts"], block["counts"]
-    influence = np.bincount(block["sides"], np.tile(block["weights"], 2)) / row_norms(_text_sums(block, vectors))[:, 0] ** 2
-    curvature = counts * (influence * np.bincount(texts, counts, len(influence)))[texts]
-    return np.stack([np.bincount(block["tokens"], amounts, len(vectors)) for amounts in (counts, curvature)])
+    counts, rows = _token_counts(block, len(vectors)), (block["query_rows"], block["product_rows"])
+    pairs = np.concatenate([np.bincount(side, block["weights"], size) for side, size in zip(rows, block["sides"])])
+    influence = pairs * counts.row_sums() / row_norms(counts @ vectors)[:, 0] ** 2
+    return (counts.transposed() @ np.column_stack([np.ones(len(pairs)), influence])).T

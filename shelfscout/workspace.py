@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def new_id() -> str:
@@ -35,3 +36,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def materialize_with_total(frame: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """``materialize``, adding up an ``amount`` over the rows on the way."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, F.sum(amount).alias("total")))
+    return stored, seen.get["total"] or 0

@@ -20,8 +20,25 @@ WORDS = "navy velvet couch oak table lamp red wool rug brass hook pine shelf 42
 PRODUCT_IDS = [-7, 0, *range(1, 58), 2**40, 2**63 - 1]
 QUERY_IDS = [-3, 0, *range(1, 22), 2**35]
 CLASSES = ["Sofa", "SOFA", "sofa ", "Table", "Lamp", "", None]
-CATEGORIES = ["Living / Seats", "Living/Seats/ Sofa", " / Living // Tables /", "living", "", " / ", "Café / Décor", None]
-FEATURES = ["material:oak", " Material : OAK |x", "a|material:oak:dark", "||material:pine|material:oak", "oak", "", None]
+CATEGORIES = [
+    "Living / Seats",
+    "Living/Seats/ Sofa",
+    " / Living // Tables /",
+    "living",
+    "",
+    " / ",
+    "Café / Décor",
+    None,
+]
+FEATURES = [
+    "material:oak",
+    " Material : OAK |x",
+    "a|material:oak:dark",
+    "||material:pine|material:oak",
+    "oak",
+    "",
+    None,
+]
 LABEL_TEXTS = ["Exact", "EXACT", "Partial", "partial", "Irrelevant", "Irrelevant", " exact", "Unsure", "", None]
 ODD_TEXTS = [None, "", "   ", "??", "диван", "zzz qqq", "CAFÉ-oak table", "🛋 couch", "Navy, VELVET couch!"]
 ARROW_TYPES = {
@@ -59,11 +76,27 @@ FEED = [
     ),
     (PRODUCTS, [PRODUCTS.header.replace("category hierarchy", "category_hierarchy"), "10\trefused", ""]),
     (PRODUCTS, [PRODUCTS.header]),
-    (QUERIES, [QUERIES.header, "1\toak table\tTable", "2\t wool RUG \t", '3\t"navy\tcouch"\tSofa', "1\tlamp\t", "x\t\t", "4"]),
+    (
+        QUERIES,
+        [QUERIES.header, "1\toak table\tTable", "2\t wool RUG \t", '3\t"navy\tcouch"\tSofa', "1\tlamp\t", "x\t\t", "4"],
+    ),
     (QUERIES, ["", QUERIES.header, "5\tlate header\t"]),
     (QUERIES, ["6\tno header\t"]),
-    (LABELS, [LABELS.header, *["1\t1\t1\tExact"] * 9, "2\t2\t2\tPARTIAL", "3\t3\t3\t exact", "4.0\t+1\t002\tpartial", "\t\t\tExact"]),
-    (LABELS, [LABELS.header, '5\t"2"\t"1"\t"Exact"\tmore', "6\t1\t1", "7\t1\tnone\tExact", LABELS.header, "8\t3\t99\tExact"]),
+    (
+        LABELS,
+        [
+            LABELS.header,
+            *["1\t1\t1\tExact"] * 9,
+            "2\t2\t2\tPARTIAL",
+            "3\t3\t3\t exact",
+            "4.0\t+1\t002\tpartial",
+            "\t\t\tExact",
+        ],
+    ),
+    (
+        LABELS,
+        [LABELS.header, '5\t"2"\t"1"\t"Exact"\tmore', "6\t1\t1", "7\t1\tnone\tExact", LABELS.header, "8\t3\t99\tExact"],
+    ),
     (LABELS, ["id\tproduct_id\tquery_id\tlabel", "9\t1\t2\tExact"]),
     (LABELS, [LABELS.header + " "]),
 ]
@@ -72,7 +105,9 @@ FEED = [
 def write(folder: Path, seed: int = 0, empty: tuple[str, ...] = ()) -> str:
     """Store all tables in ``folder``; those named in ``empty`` get no rows."""
     for name, rows in _tables(random.Random(seed)).items():
-        schema = pa.schema([(column.split()[0], ARROW_TYPES[column.split()[1]]) for column in SCHEMAS[name].split(", ")])
+        schema = pa.schema(
+            [(column.split()[0], ARROW_TYPES[column.split()[1]]) for column in SCHEMAS[name].split(", ")]
+        )
         records = [] if name in empty else [dict(zip(schema.names, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, schema), table_path(str(folder), name))
     return str(folder)
@@ -93,14 +128,24 @@ def _tables(draw: random.Random) -> dict[str, list[tuple]]:
 
     def vectors(ids: list[int]) -> list[tuple]:
         common = vector()
-        odd = [None, [], [0.0] * 64, [-0.0] * 64, vector(32), vector(65), *(vector(63) + [bad] for bad in (None, NAN, -INF))]
+        odd = [
+            None,
+            [],
+            [0.0] * 64,
+            [-0.0] * 64,
+            vector(32),
+            vector(65),
+            *(vector(63) + [bad] for bad in (None, NAN, -INF)),
+        ]
         usable = [common if draw.random() < 1 / 3 else vector() for _ in ids[len(odd) :]]
         return list(zip(ids, usable + odd))
 
     def product(product_id: int | None) -> tuple:
         ratings = draw.choice([9.0, 10.0, 50.0, 50.0, NAN, None]), draw.choice([3.5, 4.0, 5.0, 5.0, NAN, None]), 1.0
         description = "oak table lamp" if draw.random() < 1 / 3 else draw.choice([text(), text(), None])
-        return product_id, text(), draw.choice(CLASSES), draw.choice(CATEGORIES), description, draw.choice(FEATURES), *ratings
+        return product_id, text(), draw.choice(CLASSES), draw.choice(
+            CATEGORIES
+        ), description, draw.choice(FEATURES), *ratings
 
     def update(update_id: int) -> tuple:
         withdrawn = draw.random() < 0.3
@@ -111,13 +156,23 @@ def _tables(draw: random.Random) -> dict[str, list[tuple]]:
         return draw.sample(rows + rows[:5] + rows[:2], len(rows) + 7)
 
     judgments = [
-        (draw.choice([number, 5, None]), skewed([*QUERY_IDS, 77, None]), skewed([*PRODUCT_IDS, 777, None]), draw.choice(LABEL_TEXTS))
+        (
+            draw.choice([number, 5, None]),
+            skewed([*QUERY_IDS, 77, None]),
+            skewed([*PRODUCT_IDS, 777, None]),
+            draw.choice(LABEL_TEXTS),
+        )
         for number in range(900)
     ]
-    requests = [(number, draw.choice([time(), time(), None]), time(), skewed([text(), text(), text(), "oak lamp"])) for number in range(80)]
+    requests = [
+        (number, draw.choice([time(), time(), None]), time(), skewed([text(), text(), text(), "oak lamp"]))
+        for number in range(80)
+    ]
     return {
         "products": with_copies([*map(product, [*PRODUCT_IDS, None, None, *[2] * 20, 3, 4]), (70, *[None] * 8)]),
-        "search_queries": with_copies([(query_id, text(), draw.choice(CLASSES)) for query_id in [*QUERY_IDS, None, 1, 1, 2, 55]]),
+        "search_queries": with_copies(
+            [(query_id, text(), draw.choice(CLASSES)) for query_id in [*QUERY_IDS, None, 1, 1, 2, 55]]
+        ),
         "judgments": with_copies(judgments),
         "feed_lines": [
             (file_id, line_no, kind.file_name, line)

@@ -45,7 +45,9 @@ class Pairs:
         return Pairs(self.rows[kept], self.queries[kept], self.products[kept])
 
     def buckets(self, count: int) -> np.ndarray:
-        return np.array([int(hashlib.md5(str(query).encode()).hexdigest()[:8], 16) % count for query in self.rows.query_id])
+        return np.array(
+            [int(hashlib.md5(str(query).encode()).hexdigest()[:8], 16) % count for query in self.rows.query_id]
+        )
 
     def split(self) -> tuple[Pairs, Pairs]:
         trains = self.buckets(10) < 8
@@ -87,7 +89,11 @@ def stored_vectors(data_dir: str, side: str) -> Vectors:
 @cache
 def vector_pairs(data_dir: str) -> Pairs:
     rows = run_sql(data_dir, statement(PAIRS, "SELECT * FROM pairs")).to_pandas()
-    return Pairs(rows, stored_vectors(data_dir, "query").of(rows.query_id), stored_vectors(data_dir, "product").of(rows.product_id))
+    return Pairs(
+        rows,
+        stored_vectors(data_dir, "query").of(rows.query_id),
+        stored_vectors(data_dir, "product").of(rows.product_id),
+    )
 
 
 @cache
@@ -122,5 +128,7 @@ def document_vectors(data_dir: str) -> Vectors:
 
 
 def request_vectors(data_dir: str) -> Vectors:
-    rows = run_sql(data_dir, "SELECT DISTINCT request_id, query FROM search_requests WHERE query IS NOT NULL").to_pandas()
+    rows = run_sql(
+        data_dir, "SELECT DISTINCT request_id, query FROM search_requests WHERE query IS NOT NULL"
+    ).to_pandas()
     return Vectors(rows.request_id.to_numpy(), encode(rows["query"], base_weights(data_dir)))

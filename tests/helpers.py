@@ -51,7 +51,9 @@ def final_plan(result: DataFrame) -> str:
 
 
 def _column_types(table: pa.Table) -> list[tuple]:
-    return [(field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema]
+    return [
+        (field.name, [field.type.value_type] if pa.types.is_list(field.type) else field.type) for field in table.schema
+    ]
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -18,14 +18,18 @@ from tests.brute_force import Vectors, kth_distances, squared_distances, stored_
 from tests.helpers import frame, rows_of
 
 
-def checked_recall(hits: pd.DataFrame, key: str, queries: Vectors, products: Vectors, found: str = "product_id") -> float:
+def checked_recall(
+    hits: pd.DataFrame, key: str, queries: Vectors, products: Vectors, found: str = "product_id"
+) -> float:
     """Check that each query has five well-ranked hits with true distances; returns their recall."""
     hits = hits.sort_values([key, "rank"], ignore_index=True)
     assert hits[key].tolist() == np.repeat(np.sort(queries.ids), 5).tolist()
     assert hits["rank"].tolist() == [1, 2, 3, 4, 5] * len(queries.ids)
     assert not hits.duplicated([key, found]).any()
     assert hits.sort_values([key, "distance", found]).index.is_monotonic_increasing
-    np.testing.assert_allclose(hits.distance, squared_distances(queries.of(hits[key]), products.of(hits[found])), atol=1e-12)
+    np.testing.assert_allclose(
+        hits.distance, squared_distances(queries.of(hits[key]), products.of(hits[found])), atol=1e-12
+    )
     counts_itself = queries is products
     fifth = kth_distances(queries.of(np.sort(queries.ids)), products.matrix, 5 + counts_itself)
     return (hits.distance <= np.repeat(fifth, 5) + 1e-9).mean()
@@ -62,7 +66,9 @@ def test_vector_search_finds_most_exact_hits(spark, request, data, job, least_re
 @pytest.mark.parametrize("data", ["tables", "awkward_tables"])
 def test_requests_get_most_exact_hits(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    requests, documents = brute_force.request_vectors(data_dir).nonzero(), brute_force.document_vectors(data_dir).nonzero()
+    requests, documents = brute_force.request_vectors(
+        data_dir
+    ).nonzero(), brute_force.document_vectors(data_dir).nonzero()
     hits = approximate.batch_search_approx(spark, data_dir).toPandas()
     assert checked_recall(hits, "request_id", requests, documents) >= 0.8
     if len(documents.ids) >= 1000:
@@ -156,7 +162,9 @@ def test_recall_curve_matches_a_search_per_setting(spark, tables):
 
     found, scored = np.zeros(len(curve)), np.zeros(len(curve))
     for query in queries.matrix:
-        distances, cell_places = squared_distances(query, products.matrix), squared_distances(query, anchors).argsort().argsort()
+        distances, cell_places = squared_distances(
+            query, products.matrix
+        ), squared_distances(query, anchors).argsort().argsort()
         searched = cell_places[homes] < curve.index.to_numpy()[:, None]
         found += np.minimum((searched & (distances <= np.sort(distances)[4])).sum(axis=1), 5)
         scored += searched.mean(axis=1) / len(queries.ids)

@@ -25,7 +25,9 @@ def test_a_rerun_replaces_production_and_a_failed_run_does_not(spark, awkward_ta
     first, second = (builds.base_search_build(spark, awkward_tables, home).first() for _ in range(2))
     assert first.asDict() == pytest.approx(second.asDict())
     assert stages(spark, home) == ["Archived", "Production"]
-    assert [run.cos_sim for run in MetricsLog(spark, f"{home}/metrics").by_run().collect()] == pytest.approx([first.cos_sim] * 2)
+    assert [
+        run.cos_sim for run in MetricsLog(spark, f"{home}/metrics").by_run().collect()
+    ] == pytest.approx([first.cos_sim] * 2)
 
     with pytest.raises(ValueError, match="not complete"):
         builds.base_search_build(spark, awkward_catalog.write(tmp_path, empty=("feed_lines",)), home)
@@ -70,7 +72,9 @@ def test_an_empty_index_gives_no_hits(spark, tmp_path):
 
 
 def test_predict_answers_every_row_under_any_metric(spark, tmp_path):
-    documents = frame(spark, "product_id bigint, product_name string, product_text string", [(1, "A", "oak"), (2, "B", "lamp")])
+    documents = frame(
+        spark, "product_id bigint, product_name string, product_text string", [(1, "A", "oak"), (2, "B", "lamp")]
+    )
     model = ProductSearch.build(documents, HashingEncoder(), str(tmp_path))
     queries = frame(spark, "asker int, query string", [(1, "oak"), (2, "oak"), (3, "Lamp!"), (4, "??"), (5, None)])
     for metric, best in (("l2sq", 0.0), ("cosine", 1.0)):
@@ -92,7 +96,9 @@ def test_the_command_line_goes_from_files_to_answers(spark, awkward_tables, tmp_
     cli.main(["build", str(files), home, "--judged-only", "--token-vectors", f"{awkward_tables}/token_vectors.parquet"])
     cli.main(["tune", home])
     cli.main(["search", home, "--model", "tuned", "--query", "brass lamp", "--save", f"{tmp_path}/hits"])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/hits").select("rank", "product_name")) == [(1, "Lamp"), (2, "Oak table")]
+    assert rows_of(
+        spark.read.parquet(f"{tmp_path}/hits").select("rank", "product_name")
+    ) == [(1, "Lamp"), (2, "Oak table")]
 
     cli.main(["run", "insert_batches", f"{home}/tables", "batch_size=2", "--save", f"{tmp_path}/batches"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/batches").select("batch_no", "documents")) == [(0, 2), (1, 1)]

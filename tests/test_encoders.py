@@ -37,29 +37,42 @@ def test_token_vectors_add_up(spark, configure, awkward_tables, tmp_path, budget
     configure({BROADCAST_BYTES_SETTING: budget})
     encoder = reloaded(spark, inputs.token_encoder(spark, awkward_tables), tmp_path)
     assert encoder.width == 48 and (encoder.vocabulary is None) == (budget == 1)
-    np.testing.assert_allclose(encoded(spark, encoder), expected_vectors(brute_force.base_weights(awkward_tables)), atol=1e-12)
+    np.testing.assert_allclose(
+        encoded(spark, encoder), expected_vectors(brute_force.base_weights(awkward_tables)), atol=1e-12
+    )
 
 
 def test_hashing_adds_signed_counts(spark, tmp_path):
     digests = {word: hashlib.md5(word.encode()).hexdigest() for word in "oak table lamp zzz red vase".split()}
-    weights = {word: np.eye(4)[int(digest[:8], 16) % 4] * (1 if int(digest[8], 16) < 8 else -1) for word, digest in digests.items()}
+    weights = {
+        word: np.eye(4)[int(digest[:8], 16) % 4] * (1 if int(digest[8], 16) < 8 else -1)
+        for word, digest in digests.items()
+    }
     np.testing.assert_allclose(encoded(spark, reloaded(spark, HashingEncoder(4), tmp_path)), expected_vectors(weights))
 
 
 @pytest.mark.parametrize("largest_broadcast", [1 << 30, 0], ids=["broadcast", "mounted"])
-def test_a_sentence_model_pools_all_windows_and_no_padding(spark, awkward_tables, tmp_path, monkeypatch, largest_broadcast):
+def test_a_sentence_model_pools_all_windows_and_no_padding(
+    spark, awkward_tables, tmp_path, monkeypatch, largest_broadcast
+):
     monkeypatch.setattr(sentence_model, "LARGEST_BROADCAST_MODEL", largest_broadcast)
     weights = brute_force.base_weights(awkward_tables)
-    encoder = reloaded(spark, SentenceModelEncoder(spark, tiny_model.write(tmp_path / "model", weights), window=16), tmp_path)
+    encoder = reloaded(
+        spark, SentenceModelEncoder(spark, tiny_model.write(tmp_path / "model", weights), window=16), tmp_path
+    )
     assert encoder.width == 48
     np.testing.assert_allclose(encoded(spark, encoder), expected_vectors(weights), atol=1e-9)
 
 
 def test_fine_tuning_a_sentence_model_lowers_the_true_loss(spark, tables, tmp_path):
     weights = brute_force.base_weights(tables)
-    result = tuning.fine_tune_sentence_model(spark, tables, tiny_model.write(tmp_path / "model", weights), f"{tmp_path}/tuned")
+    result = tuning.fine_tune_sentence_model(
+        spark, tables, tiny_model.write(tmp_path / "model", weights), f"{tmp_path}/tuned"
+    )
     losses, pairs = {row.variant: row.loss for row in result.collect()}, brute_force.text_pairs(tables, weights)
-    assert losses == pytest.approx({"base": pairs.loss(), "tuned": pairs.loss(load_encoder(spark, f"{tmp_path}/tuned").head)})
+    assert losses == pytest.approx(
+        {"base": pairs.loss(), "tuned": pairs.loss(load_encoder(spark, f"{tmp_path}/tuned").head)}
+    )
     assert losses["tuned"] < 0.8 * losses["base"]
 
 

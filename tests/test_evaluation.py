@@ -28,7 +28,9 @@ def test_each_evaluation_is_logged_as_a_new_run(spark, awkward_tables, small_tab
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, request, data):
     data_dir = request.getfixturevalue(data)
     pairs, quantiles = vector_pairs(data_dir).rows, rows_of(evaluation.cosine_quantiles_by_grade(spark, data_dir))
-    assert [row[:2] for row in quantiles] == [(grade, pct) for grade in sorted(GRADE_SCORES) for pct in (5, 25, 50, 75, 95)]
+    assert [row[:2] for row in quantiles] == [
+        (grade, pct) for grade in sorted(GRADE_SCORES) for pct in (5, 25, 50, 75, 95)
+    ]
     for grade, pct, count, quantile in quantiles:
         cosines = pairs.cosine[pairs.score == GRADE_SCORES[grade]]
         assert count == len(cosines)
@@ -47,4 +49,5 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, request, data)
     ids=["no pairs", "one grade", "one cosine", "billions of pairs"],
 )
 def test_rank_agreement_at_the_edges(spark, pairs, expected):
-    assert_same_rows(rows_of(rank_agreement(frame(spark, "cosine double, score double, weight bigint", pairs))), [expected])
+    weighted = frame(spark, "cosine double, score double, weight bigint", pairs)
+    assert_same_rows(rows_of(rank_agreement(weighted, "weight")), [expected])

@@ -17,11 +17,14 @@ NAN, INF = float("nan"), float("inf")
 def evaluate(spark, schema: str, cases: list[tuple], expression) -> None:
     """Each case has the input columns and then the expected value."""
     rows = frame(spark, f"number int, {schema}", [(number, *case[:-1]) for number, case in enumerate(cases)])
-    assert_same_rows(rows_of(rows.select("number", expression)), [(number, case[-1]) for number, case in enumerate(cases)])
+    expected = [(number, case[-1]) for number, case in enumerate(cases)]
+    for layout in (rows, rows.coalesce(1)):
+        assert_same_rows(rows_of(layout.select("number", expression)), expected)
 
 
 def test_label_score(spark):
-    cases = [("Exact", 1.0), ("EXACT", 1.0), ("PARTIAL", 0.75), ("irrelevant", 0.0), ("other", 0.0), (" exact", 0.0), (None, 0.0)]
+    cases = [("Exact", 1.0), ("EXACT", 1.0), ("PARTIAL", 0.75)]
+    cases += [(label, 0.0) for label in ("irrelevant", "other", " exact", "exact\n", "inexact", None)]
     evaluate(spark, "label string", cases, label_score())
 
 
@@ -31,12 +34,19 @@ def test_tokens(spark):
 
 
 def test_has_feature(spark):
-    cases = [("a:b| Material : OAK ", True), ("material:oak:dark", False), ("topmaterial:oak", False), ("material|oak", False)]
+    cases = [
+        ("a:b| Material : OAK ", True),
+        ("material:oak:dark", False),
+        ("topmaterial:oak", False),
+        ("material|oak", False),
+    ]
     evaluate(spark, "features string", cases, has_feature("features", "material", "Oak"))
 
 
 def test_category_levels(spark):
-    evaluate(spark, "path string", [(" / A /b//C d ", ["A", "b", "C d"]), ("", []), (None, [])], category_levels("path"))
+    evaluate(
+        spark, "path string", [(" / A /b//C d ", ["A", "b", "C d"]), ("", []), (None, [])], category_levels("path")
+    )
 
 
 def test_is_finite(spark):
@@ -49,24 +59,32 @@ def test_normalize(spark):
     evaluate(spark, "x array<float>", cases, vectors.normalize("x"))
 
 
-@pytest.mark.parametrize("usual_width", [None, 2, 3])
-def test_cosine(spark, usual_width):
-    cases = [([3, 4], [6, 8], 1.0), ([1, 0], [-2, 0], -1.0), ([0, 0], [1, 2], 0.0), ([1, 2], [1, 2, 3], None), (None, [1, 2], None)]
-    evaluate(spark, "x array<float>, y array<float>", cases, vectors.cosine("x", "y", usual_width))
+def test_norm(spark):
+    cases = [([3, 4], 5.0), ([], 0.0), (None, None), ([0], 0.0), *(([1, bad], None) for bad in (None, NAN, -INF))]
+    evaluate(spark, "x array<float>", cases, vectors.norm("x"))
+
+
+def test_cosine(spark):
+    cases = [([3, 4], [6, 8], 1.0), ([1, 0], [-2, 0], -1.0), ([0, 0], [1, 2], 0.0), ([1, 2, 2], [0, 0, 1], 2 / 3)]
+    cases += [([1, 2], unusable, None) for unusable in ([1, 2, 3], [], None, [1, None], [NAN, 1], [INF, 1])]
+    cases += [(None, [1, 2], None), ([], [], None), ([0, 0], [INF, 1], None)]
+    evaluate(spark, "x array<float>, y array<float>", cases, vectors.cosine("x", "y"))
 
 
 def test_distance_and_cosine_agree_on_unit_vectors_as_wide_as_a_sentence_model_makes_them(spark):
     left, right = np.random.default_rng(0).normal(size=(2, 5, 384))
     pairs = frame(spark, "x array<double>, y array<double>", list(zip(left.tolist(), right.tolist())))
     units = pairs.select(vectors.normalize("x").alias("x"), vectors.normalize("y").alias("y"))
-    for distance, cosine in units.select(vectors.squared_distance("x", "y", 384), vectors.dot("x", "y", 384)).collect():
+    for distance, cosine in units.select(vectors.squared_distance("x", "y"), vectors.dot("x", "y")).collect():
         assert distance == pytest.approx(2 - 2 * cosine)
 
 
 def test_weighted_moments_merge_to_the_statistics_of_the_repeated_rows(spark):
-    random, moments = np.random.default_rng(0), Moments()
+    random, moments = np.random.default_rng(0), Moments(weight="weight")
     x, y, weights = random.random(50), random.random(50), random.integers(1, 9, 50)
-    rows = frame(spark, "part int, cosine double, score double, weight bigint", list(zip(np.arange(50) % 4, x, y, weights)))
+    rows = frame(
+        spark, "part int, cosine double, score double, weight bigint", list(zip(np.arange(50) % 4, x, y, weights))
+    )
     merged = rows.groupBy("part").agg(*moments.of_rows()).agg(*moments.merged())
     x, y = np.repeat(x, weights), np.repeat(y, weights)
     figures = merged.select(moments.count(), moments.mean_x(), moments.mean_squared_difference(), moments.correlation())
@@ -74,6 +92,9 @@ def test_weighted_moments_merge_to_the_statistics_of_the_repeated_rows(spark):
 
 
 def test_correlation_is_null_where_it_is_undefined(spark):
-    rows = [(1, 0.3, 1.0, 5), (2, 0.1, 0.75, 3), (2, 0.7, 0.75, 7), (3, 0.1, 0.0, 3), (3, 0.1, 1.0, 7), (4, 0.1, 1.0, 1), (4, 0.2, 0.0, 1)]
-    groups = frame(spark, "part int, cosine double, score double, weight bigint", rows).groupBy("part").agg(*Moments().of_rows())
-    assert_same_rows(rows_of(groups.select("part", Moments().correlation())), [(1, None), (2, None), (3, None), (4, -1.0)])
+    rows = [(1, 0.3, 1.0, 5), (2, 0.1, 0.75, 3), (2, 0.7, 0.75, 7), (3, 0.1, 0.0, 3), (3, 0.1, 1.0, 7)]
+    rows += [(4, 0.1, 1.0, 1), (4, 0.2, 0.0, 1)]
+    moments = Moments(weight="weight")
+    groups = frame(spark, "part int, cosine double, score double, weight bigint", rows).groupBy("part")
+    correlations = groups.agg(*moments.of_rows()).select("part", moments.correlation())
+    assert_same_rows(rows_of(correlations), [(1, None), (2, None), (3, None), (4, -1.0)])

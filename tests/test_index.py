@@ -29,7 +29,9 @@ class LengthEncoder(HashingEncoder):
 
     def encode(self, rows, text, output="embedding"):
         self.given.append(rows)
-        return rows.withColumn(output, F.expr(f"array(double(if({text} = 'poison', raise_error('poison'), length({text}))))"))
+        return rows.withColumn(
+            output, F.expr(f"array(double(if({text} = 'poison', raise_error('poison'), length({text}))))")
+        )
 
 
 @pytest.fixture
@@ -43,7 +45,10 @@ def documents(spark, texts: dict[int, str]):
 
 def updates(spark, *changes: tuple[int, int, int, str | None]):
     """From (update_id, product_id, day of the change, text); no text withdraws the product."""
-    rows = [(update, product, datetime(2024, 3, day), datetime(2024, 4, 1), text is None, None, text) for update, product, day, text in changes]
+    rows = [
+        (update, product, datetime(2024, 3, day), datetime(2024, 4, 1), text is None, None, text)
+        for update, product, day, text in changes
+    ]
     return frame(spark, "product_updates", rows)
 
 
@@ -125,7 +130,9 @@ def test_compaction_keeps_rows_and_withdrawals(spark, index, compact):
 def test_a_resumed_build_encodes_only_unfinished_batches(spark, index, tmp_path):
     texts, folder = {number: f"text {number}" for number in range(60)}, str(tmp_path / "build")
     create_index(index, documents(spark, {999: "old"}), LengthEncoder())
-    assert not BatchedBuild(spark, folder, index, LengthEncoder()).run(documents(spark, texts), 4, lambda batch_no: batch_no == 2)
+    assert not BatchedBuild(spark, folder, index, LengthEncoder()).run(
+        documents(spark, texts), 4, lambda batch_no: batch_no == 2
+    )
     assert texts_in(index) == [(999, "old")]
 
     encoder = LengthEncoder()
@@ -143,7 +150,8 @@ def test_the_rehearsed_recovery_gives_the_uninterrupted_index(spark, small_table
 
 
 def test_rows_left_out_of_the_index_are_counted(spark, awkward_tables, caplog):
-    sql = "SELECT count(*) - count(product_id), count(product_id) FILTER (coalesce(product_name, product_description) IS NULL) FROM products"
+    sql = """SELECT count(*) - count(product_id),
+                    count(product_id) FILTER (coalesce(product_name, product_description) IS NULL) FROM products"""
     [(no_id, no_text)] = rows_of(run_sql(awkward_tables, sql))
     with caplog.at_level(logging.WARNING):
         indexing.index_create(spark, awkward_tables)
@@ -159,7 +167,9 @@ def test_validation_indexes_good_vectors_and_quarantines_the_others(spark, awkwa
 
 def test_a_ledger_counts_its_records_and_refuses_a_writer_that_fell_behind(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
-    assert [(ledger.last_number(), ledger.append({"step": step})) for step in range(10)] == [(n, n + 1) for n in range(10)]
+    assert [
+        (ledger.last_number(), ledger.append({"step": step})) for step in range(10)
+    ] == [(n, n + 1) for n in range(10)]
     with pytest.raises(FileExistsError):
         ledger.append({"step": "stale"}, after=9)
     assert ledger.read_all() == [{"step": step} for step in range(10)]

@@ -18,7 +18,11 @@ from tests.helpers import frame, rows_of
 
 
 def lines_of(spark, kind, *files: list[str]):
-    rows = [(file_id, number, kind.file_name, line) for file_id, lines in enumerate(files) for number, line in enumerate(lines, 1)]
+    rows = [
+        (file_id, number, kind.file_name, line)
+        for file_id, lines in enumerate(files)
+        for number, line in enumerate(lines, 1)
+    ]
     return frame(spark, "feed_lines", rows)
 
 
@@ -59,7 +63,9 @@ def test_fields_match_a_character_by_character_reading(spark):
 def test_records_over_several_lines_do_not_depend_on_how_a_file_is_cut(spark, stretch_lines):
     files = [random_lines(seed, 150) for seed in range(12)]
     records = with_fields(join_broken_records(lines_of(spark, QUERIES, *files), stretch_lines))
-    expected = [(file_id, *record) for file_id, lines in enumerate(files) for record in read_by_character("\n".join(lines))]
+    expected = [
+        (file_id, *record) for file_id, lines in enumerate(files) for record in read_by_character("\n".join(lines))
+    ]
     assert rows_of(records.select("file_id", "line_no", "fields")) == expected
 
 
@@ -93,7 +99,10 @@ def test_files_with_a_wrong_header_are_refused_and_reported(spark, caplog):
 def test_a_second_ingest_gives_the_same_tables(spark, awkward_tables, tmp_path):
     def run() -> list:
         report = rows_of(ingest.catalog_ingest(spark, awkward_tables, str(tmp_path)))
-        return [report, *(rows_of(load_table(spark, str(tmp_path), kind.table)) for kind in (PRODUCTS, QUERIES, LABELS))]
+        return [
+            report,
+            *(rows_of(load_table(spark, str(tmp_path), kind.table)) for kind in (PRODUCTS, QUERIES, LABELS)),
+        ]
 
     assert run() == run()
 
@@ -117,6 +126,8 @@ def test_real_files_keep_their_line_numbers_when_split_over_tasks(spark, configu
 
 
 def test_a_long_file_is_exported_in_parts_that_repeat_its_first_line(spark, tmp_path):
-    export_files(lines_of(spark, LABELS, ["head", "a", "", "c", "d", "e"], ["alone"]), str(tmp_path / "out"), lines_per_file=2)
+    export_files(
+        lines_of(spark, LABELS, ["head", "a", "", "c", "d", "e"], ["alone"]), str(tmp_path / "out"), lines_per_file=2
+    )
     written = [path.read_text() for path in sorted((tmp_path / "out").rglob("part-*.txt"))]
     assert written == ["head\na\n\n", "head\nc\nd\n", "head\ne\n", "alone\n"]

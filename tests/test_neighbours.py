@@ -56,7 +56,9 @@ def ranked(query: np.ndarray, products: np.ndarray, metric: str = "l2sq", among=
 @pytest.mark.parametrize("metric", ["l2sq", "cosine", "dot"])
 def test_nearest_matches_brute_force(spark, layout, points, metric):
     hits = nearest(*frames(spark, points), Scoring(4, metric, 9 if metric == "cosine" else None), k=6)
-    expected = [(number, *hit) for number, query in enumerate(points[0]) for hit in ranked(query, points[1], metric)[:6]]
+    expected = [
+        (number, *hit) for number, query in enumerate(points[0]) for hit in ranked(query, points[1], metric)[:6]
+    ]
     assert_same_rows(rows_of(hits), expected)
 
 
@@ -81,7 +83,9 @@ def test_a_query_searches_only_its_groups(spark, layout, points, groups_per_dist
 
 def test_radius_search_misses_nothing_up_to_the_boundary(spark, layout, points):
     hits = within_radius(*frames(spark, points), Scoring(4), 9.0).select("query_id", "rank", "product_id", "distance")
-    expected = [(number, *hit) for number, query in enumerate(points[0]) for hit in ranked(query, points[1]) if hit[2] <= 9]
+    expected = [
+        (number, *hit) for number, query in enumerate(points[0]) for hit in ranked(query, points[1]) if hit[2] <= 9
+    ]
     assert_same_rows(rows_of(hits), expected)
 
 

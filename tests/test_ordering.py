@@ -8,8 +8,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscout.bounded import HOT_KEY_ROWS_SETTING
 from shelfscout.operators.batching import shuffled_pair_batches
-from shelfscout.operators.ordering import number_copies, running_totals, slice_by_range, with_position
+from shelfscout.operators.ordering import number_sorted, repeat_rows, running_total, sort_into_slices, with_position
+from shelfscout.operators.pairs import text_pairs
 from shelfscout.plans import catalog, inputs
 from tests.brute_force import graded_texts
 from tests.helpers import frame, rows_of
@@ -22,8 +24,12 @@ def many_slices(configure):
 
 def test_a_hot_group_with_tied_values_is_spread_and_still_summed_in_order(spark, many_slices):
     draw = random.Random(0)
-    rows = sorted((draw.choice("aaaabc"), draw.choice([0, 0, 0, 1, 2]), number, draw.randrange(4)) for number in range(2000))
-    sliced = slice_by_range(frame(spark, "key string, value int, id int, amount int", rows[::-1]), "key", "value", "id")
+    rows = sorted(
+        (draw.choice("aaaabc"), draw.choice([0, 0, 0, 1, 2]), number, draw.randrange(4)) for number in range(2000)
+    )
+    sliced = sort_into_slices(
+        frame(spark, "key string, value int, id int, amount int", rows[::-1]), "key", "value", "id"
+    )
     assert max(count for _, count in rows_of(sliced.groupBy("slice").count())) < 400
 
     expected = []
@@ -31,9 +37,14 @@ def test_a_hot_group_with_tied_values_is_spread_and_still_summed_in_order(spark,
         members = list(group)
         totals = list(itertools.accumulate(row[3] for row in members))
         expected += [(*row, total, totals[-1]) for row, total in zip(members, totals)]
-    summed = running_totals(sliced, ["value", "id"], {"so_far": "amount"}, ["key"])
+    summed = running_total(sliced, ["value", "id"], F.col("amount"), "so_far", ["key"])
     assert rows_of(summed.select("key", "value", "id", "amount", "so_far", "so_far_total")) == expected
 
+    numbered = number_sorted(sliced.where("amount > 1"), "place", ["key"])
+    groups = [[row[2] for row in rows if row[0] == key and row[3] > 1] for key in "abc"]
+    places = [(number, place, len(group)) for group in groups for place, number in enumerate(group, start=1)]
+    assert rows_of(numbered.select("id", "place", "place_total")) == sorted(places)
+
 
 def test_positions_over_a_whole_table(spark, many_slices):
     numbered = with_position(spark.range(1000), [F.desc("id")], "place")
@@ -41,8 +52,9 @@ def test_positions_over_a_whole_table(spark, many_slices):
     assert with_position(spark.range(0), ["id"], "place").count() == 0
 
 
-def test_copies_are_numbered_across_runs(spark):
-    numbered = number_copies(frame(spark, "text string", [("a",)] * 7 + [(None,)] * 3 + [("b",)]), "copy", copies_per_run=3)
+def test_copies_are_numbered_across_runs(spark, configure):
+    configure({HOT_KEY_ROWS_SETTING: 3})
+    numbered = repeat_rows(frame(spark, "text string, times bigint", [("a", 7), (None, 3), ("b", 1)]), "times", "copy")
     assert rows_of(numbered) == [*(("a", n) for n in range(7)), ("b", 0), *((None, n) for n in range(3))]
 
 
@@ -59,6 +71,7 @@ def test_training_batches_hold_every_pair_in_a_shuffled_order(spark, request, da
 
 def test_the_seed_alone_decides_the_batches(spark, small_tables):
     tables = inputs.graded_tables(spark, small_tables)
-    first = rows_of(shuffled_pair_batches(*tables, seed=1))
-    assert rows_of(shuffled_pair_batches(*(table.repartition(3) for table in tables), seed=1)) == first
-    assert rows_of(shuffled_pair_batches(*tables, seed=2)) != first
+    pairs, rearranged = text_pairs(*tables), text_pairs(*(table.repartition(3) for table in tables))
+    first = rows_of(shuffled_pair_batches(pairs, seed=1))
+    assert rows_of(shuffled_pair_batches(rearranged, seed=1)) == first
+    assert rows_of(shuffled_pair_batches(pairs, seed=2)) != first

@@ -44,7 +44,9 @@ def test_a_crash_loses_and_repeats_no_hit(spark, tmp_path, published):
     documents = frame(spark, "product_id bigint, product_text string", [(7, "oak table"), (8, "red lamp")])
     model, folder = ProductSearch.build(documents, HashingEncoder(64), f"{tmp_path}/model"), f"{tmp_path}/job"
     with pytest.raises(StreamingQueryException, match="power cut"):
-        deliver_and_run(spark, Crashing(spark, folder, model, k=1), [(1, NOON, "oak"), (1, NOON, "oak"), (2, NOON, None)])
+        deliver_and_run(
+            spark, Crashing(spark, folder, model, k=1), [(1, NOON, "oak"), (1, NOON, "oak"), (2, NOON, None)]
+        )
     job = RequestAnswering(spark, folder, model, k=1)
     deliver_and_run(spark, job, [(1, NOON, "oak"), (3, LAST_YEAR, "LAMP")])
     assert rows_of(job.result().select("request_id", "product_id")) == [(1, 7), (3, 8)]
@@ -76,7 +78,9 @@ def test_each_label_file_counts_once(spark, tmp_path):
 
 
 def test_a_stream_table_skips_replays_and_merges_its_segments(spark, tmp_path):
-    table = StreamTable(spark, str(tmp_path), "key int, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+    table = StreamTable(
+        spark, str(tmp_path), "key int, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    )
     for batch_id in [0, 0, *range(1, SEGMENTS_PER_MERGE + 2), 3]:
         table.add(frame(spark, "key int, n bigint", [(batch_id % 2, 1)]), batch_id)
     assert rows_of(table.read()) == [(0, 5), (1, 5)]

@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfscout.encoders import load_encoder
+from shelfscout.operators.pairs import JudgedPairs
+from shelfscout.operators.skew import Salting
 from shelfscout.plans import tuning
 from shelfscout.plans.inputs_sql import split
 from shelfscout.sources.ledger import Ledger
@@ -17,6 +19,7 @@ from shelfscout.sources.tables import table_path
 from shelfscout.tuning.projection import projected_loss
 from shelfscout.tuning.reweighting import factors_of, reweighted
 from shelfscout.tuning.scales import fit_scales
+from shelfscout.tuning.sentence_head import batch_gradient
 from tests import awkward_catalog, brute_force
 from tests.brute_force import unit, vector_pairs
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql
@@ -71,8 +74,12 @@ def test_scales_recover_the_factors_that_made_the_grades(spark):
     random, truth = np.random.default_rng(0), np.array([2.0, 1.0, 1.0, 0.5, 0.25, 1.5])
     queries, products = random.normal(size=(2, 500, 6))
     scores = (unit(queries * truth) * unit(products * truth)).sum(axis=1)
-    schema = "query_vector array<double>, product_vector array<double>, score double, weight bigint"
-    pairs = frame(spark, schema, list(zip(queries.tolist(), products.tolist(), scores, [1] * 500)))
+    pairs = JudgedPairs(
+        frame(spark, "query_id bigint, product_id bigint, score double", list(zip(range(500), range(500), scores))),
+        frame(spark, "query_vectors", list(enumerate(queries.tolist()))),
+        frame(spark, "product_vectors", list(enumerate(products.tolist()))),
+        Salting("product_id"),
+    )
     factors = np.array(fit_scales(pairs, 6, 10)[-1]["factors"])
     np.testing.assert_allclose(factors / factors[1], truth, atol=0.02)
 
@@ -87,15 +94,20 @@ def test_tuned_cosines_are_better_on_held_out_queries(spark, tables):
     assert mean_squared(scored.tuned_cosine - scored.score) <= 0.9 * holdout.loss()
 
 
-def test_the_projection_gradient_matches_finite_differences():
+def test_the_gradients_of_a_linear_map_match_finite_differences():
     random = np.random.default_rng(1)
     queries, products = random.normal(size=(2, 20, 5))
     queries[0] = 0
     block = {"queries": queries, "products": products, "scores": random.random(20), "weights": np.arange(1.0, 21)}
+    block |= {"query_rows": np.arange(20) % 6, "product_rows": random.integers(0, 20, 20)}
     matrix, nudge = random.normal(size=(5, 3)), 1e-6 * random.normal(size=(5, 3))
     rise = projected_loss(block, matrix + nudge)[0] - projected_loss(block, matrix - nudge)[0]
     assert rise / 2 == pytest.approx(np.vdot(projected_loss(block, matrix)[1], nudge))
 
+    vectors = np.concatenate([queries[block["query_rows"]], products[block["product_rows"]]])
+    mean_gradient = batch_gradient(matrix, (vectors, block["scores"], block["weights"]))
+    assert rise / 2 == pytest.approx(np.vdot(mean_gradient, nudge) * block["weights"].sum())
+
 
 def test_projection_halves_the_width_and_lowers_the_loss(spark, tables):
     train, holdout = vector_pairs(tables).split()
@@ -135,7 +147,9 @@ def test_reranker_beats_a_line_on_the_cosine(spark, tables):
 
     line = np.poly1d(np.polyfit(train.cosines(), train.scores, 1))
     predicted = holdout.rows.merge(ranked, on=["query_id", "product_id"])
-    assert mean_squared(predicted.predicted - predicted.score) <= 0.95 * mean_squared(line(holdout.cosines()) - holdout.scores)
+    assert mean_squared(predicted.predicted - predicted.score) <= 0.95 * mean_squared(
+        line(holdout.cosines()) - holdout.scores
+    )
 
 
 @pytest.mark.parametrize(
@@ -160,7 +174,9 @@ def test_held_out_labels_have_no_influence(spark, awkward_tables, tmp_path, job,
 def test_gain_interval_matches_a_long_bootstrap(spark, tables):
     pairs = vector_pairs(tables)
     weights = run_sql(tables, "SELECT weight FROM dimension_weights ORDER BY dim_no")["weight"].to_numpy()
-    columns = np.column_stack([np.ones(len(pairs.rows)), pairs.cosines(), pairs.cosines(np.diag(np.sqrt(weights.clip(0)))), pairs.scores])
+    columns = np.column_stack(
+        [np.ones(len(pairs.rows)), pairs.cosines(), pairs.cosines(np.diag(np.sqrt(weights.clip(0)))), pairs.scores]
+    )
     groups = list(pairs.rows.groupby("query_id").indices.values())
     sums = np.stack([columns[rows].T @ columns[rows] for rows in groups])
 

@@ -38,7 +38,9 @@ def _port(name: bytes, element_type: int) -> bytes:
 def _message(*fields: tuple[int, int | bytes]) -> bytes:
     """Numbered fields in the protocol buffer wire format."""
     return b"".join(
-        _varint(number << 3) + _varint(value) if isinstance(value, int) else _varint(number << 3 | 2) + _varint(len(value)) + value
+        _varint(number << 3) + _varint(value) if isinstance(value, int) else _varint(
+            number << 3 | 2
+        ) + _varint(len(value)) + value
         for number, value in fields
     )
 
