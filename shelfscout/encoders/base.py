@@ -57,4 +57,5 @@ def once_per_text(frame: DataFrame, text: str, compute: Callable[[DataFrame], Da
     filled = F.coalesce(text, F.lit(""))
     keyed = materialize(frame.withColumn("text_key", F.sha2(filled, 256)))
     texts = keyed.select("text_key", filled.alias("text")).distinct()
-    return salted_join(keyed, compute(texts), "text_key").drop("text_key")
+    # Spark underestimates the size of vectors, and must not broadcast them.
+    return salted_join(keyed, compute(texts).hint("merge"), "text_key").drop("text_key")

@@ -36,7 +36,8 @@ class Occurrences:
     def in_texts(cls, texts: pa.Array) -> Occurrences:
         """The occurrences in a column of texts. A null text has none."""
         for letter in _LOWERED_INTO_ASCII:
-            texts = pc.replace_substring(texts, letter, letter.lower())
+            if re.search(letter.encode(), texts.buffers()[-1] or b""):
+                texts = pc.replace_substring(texts, letter, letter.lower())
         validity, offsets, characters = texts.buffers()
         buffers = [validity, offsets, pa.py_buffer(bytes(characters or b"").translate(_TOKEN_BYTES))]
         pieces = pc.ascii_split_whitespace(pa.Array.from_buffers(texts.type, len(texts), buffers, offset=texts.offset))

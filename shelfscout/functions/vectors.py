@@ -7,6 +7,8 @@ A vector that is null or holds a null, NaN or infinite element gives null.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -65,6 +67,18 @@ def normalize(vector: str) -> Column:
     return unit_vector(vector)
 
 
+def fingerprint(vector: str, width: int) -> Column:
+    """16 bytes that equal vectors share, and that are cheaper to group by; null unless the vector is searchable."""
+
+    @F.arrow_udf("binary")
+    def hash_vector(vectors: pa.Array) -> pa.Array:
+        matrix = matrices.usable_matrix(vectors, width)
+        digests = [hashlib.blake2b(row, digest_size=16).digest() for row in matrices.row_bytes(matrix).tolist()]
+        return pa.array(digests, pa.binary(), mask=~matrix.any(axis=1))
+
+    return hash_vector.asNondeterministic()(vector)
+
+
 def cosine(left: str, right: str) -> Column:
     """Cosine similarity: 0 with a zero vector, and null if the widths differ."""
     return _measures(left, right)["cosine"]

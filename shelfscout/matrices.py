@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +38,24 @@ def usable_matrix(vectors: Lists, width: int) -> np.ndarray:
     return matrix
 
 
+def finite_rows(vectors: Lists, width: int) -> np.ndarray:
+    """Which of any vectors have ``width`` elements, all of them finite."""
+    fits, fitting = vectors_of_width(vectors, width)
+    fits[fits] = np.isfinite(fitting).all(axis=1)
+    return fits
+
+
+def row_bytes(matrix: np.ndarray) -> np.ndarray:
+    """Each row as one value of raw bytes. Equal rows give equal bytes: adding 0 turns -0 into 0."""
+    return (matrix + 0.0).view(f"V{matrix.itemsize * matrix.shape[1]}").ravel()
+
+
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and how often each occurs."""
+    _, firsts, copies = np.unique(row_bytes(matrix), return_index=True, return_counts=True)
+    return matrix[firsts], copies
+
+
 def to_lists(values: np.ndarray | pa.Array, lengths: np.ndarray, is_null: np.ndarray | None = None) -> pa.Array:
     """A column of lists that take ``lengths`` of the ``values`` in turn."""
     offsets = pa.array(np.append(0, np.cumsum(lengths)), pa.int32())
@@ -75,12 +93,19 @@ def row_squares(matrix: np.ndarray) -> np.ndarray:
     return row_dots(matrix, matrix)
 
 
+def for_row_pairs(
+    measure: Callable, left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray
+) -> np.ndarray:
+    """A ``measure`` of matching rows for the given pairs of rows, without gathering all of those at once."""
+    values = np.empty(len(left_rows))
+    for part in portions(len(values), CACHED_NUMBERS // left.shape[1]):
+        values[part] = measure(left.take(left_rows[part], axis=0), right.take(right_rows[part], axis=0))
+    return values
+
+
 def pair_dots(left: np.ndarray, right: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
     """Dot products of the given pairs of rows."""
-    dots = np.empty(len(left_rows))
-    for part in portions(len(dots), CACHED_NUMBERS // left.shape[1]):
-        dots[part] = row_dots(left.take(left_rows[part], axis=0), right.take(right_rows[part], axis=0))
-    return dots
+    return for_row_pairs(row_dots, left, right, left_rows, right_rows)
 
 
 def row_norms(matrix: np.ndarray) -> np.ndarray:

@@ -8,19 +8,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscout.encoders import Encoder
-from shelfscout.functions.vectors import shown_distance
+from shelfscout.functions.vectors import fingerprint, shown_distance
+from shelfscout.matrices import to_matrix
 from shelfscout.operators.catalog import distinct_requests
 from shelfscout.operators.cell_index import FEWEST_CANDIDATES
-from shelfscout.operators.cells import Cells, calibration_sample, probes_for_recall, train_cells
+from shelfscout.operators.cells import Cells, probes_for_recall, train_cells
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import top_per_group
 from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.skew import lookup_join, salted_join
+from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.workspace import materialize
 
 # Cells for searching need to be compact, not settled.
 LAYOUT_PASSES = 2
 
+# This many queries are searched exactly, to measure how many cells all the others need.
+CALIBRATION_QUERIES = 400
+
 
 def answer_requests_approximately(
     requests: DataFrame, documents: DataFrame, encoder: Encoder, k: int = TOP_K, recall: float = 0.9, seed: int = 0
@@ -30,11 +35,12 @@ def answer_requests_approximately(
     Each distinct text searches the cells near it. How many is measured beforehand: as few as give
     ``recall`` on a sample of the traffic.
     """
-    products = materialize(encoder.encode_readable(documents, "product_text").select("product_id", "embedding"))
-    cells = train_cells(products, encoder.width, seed=seed, most_passes=LAYOUT_PASSES)
+    products = StoredVectors.of(encoder.encode(documents, "product_text"), encoder.width)
+    cells = train_cells(products, seed=seed, most_passes=LAYOUT_PASSES)
     requests = materialize(distinct_requests(requests))
-    traffic = encoder.encode_readable(calibration_sample(requests, "request_id", seed), "query")
-    probes = probes_for_recall(cells, traffic, products, k, recall)
+    traffic = requests.orderBy(F.xxhash64(F.lit(seed), "request_id")).limit(CALIBRATION_QUERIES)
+    sample = to_matrix(encoder.encode_readable(traffic, "query").toArrow()["embedding"], encoder.width)
+    probes = probes_for_recall(cells, sample, products.rows(), k, recall)
     texts = encoder.encode_readable(requests.select("query").distinct(), "query")
     hits = nearest(
         cells.route(texts, probes, max(k, FEWEST_CANDIDATES)),
@@ -52,15 +58,15 @@ def similar_to_each(vectors: DataFrame, width: int, k: int = TOP_K, recall: floa
     Of products with equal vectors only the first ``k + 1`` take part in the search, since no other
     can be anyone's neighbour. The rest have their neighbours among those, at distance 0.
     """
-    halves = (F.hex(F.xxhash64(F.lit(half), "embedding")) for half in range(2))
-    vectors = vectors.withColumn("fingerprint", F.concat_ws("-", *halves))
+    marked = vectors.withColumn("fingerprint", fingerprint("embedding", width))
+    vectors = materialize(marked.where("fingerprint IS NOT NULL"))
     searched = materialize(top_per_group(vectors, ["fingerprint"], ["product_id"], k + 1, rank="copy_no"))
     found = _near_others(searched.select("product_id", "embedding"), width, k, recall, seed)
     return found.unionByName(_neighbours_of_surplus_copies(vectors, searched, k))
 
 
 def recall_curve(
-    queries: DataFrame, products: DataFrame, cells: Cells, probe_counts: Sequence[int], k: int = TOP_K
+    queries: DataFrame, products: StoredVectors, cells: Cells, probe_counts: Sequence[int], k: int = TOP_K
 ) -> DataFrame:
     """For each number of probes, the recall against exact search and the share of pairs scored.
 
@@ -101,9 +107,11 @@ def recall_curve(
 
 def _near_others(vectors: DataFrame, width: int, k: int, recall: float, seed: int) -> DataFrame:
     """Each product asks for one hit more, because it finds itself."""
-    cells = train_cells(vectors, width, seed=seed, most_passes=LAYOUT_PASSES)
-    calibration = calibration_sample(vectors, "product_id", seed)
-    probes = probes_for_recall(cells, calibration, vectors, k + 1, recall=(k * recall + 1) / (k + 1))
+    stored = StoredVectors.of(vectors, width)
+    cells = train_cells(stored, seed=seed, most_passes=LAYOUT_PASSES)
+    # Another seed, because the vectors that the cells started from fit them better than the rest.
+    sample = stored.sample(CALIBRATION_QUERIES, seed + 1)
+    probes = probes_for_recall(cells, sample, vectors, k + 1, recall=(k * recall + 1) / (k + 1))
     routed = materialize(cells.route(vectors, probes, max(k + 1, FEWEST_CANDIDATES)))
     hits = nearest(
         routed.selectExpr("product_id AS source_id", "embedding", "groups"),
@@ -120,8 +128,9 @@ def _near_others(vectors: DataFrame, width: int, k: int, recall: float, seed: in
 
 def _neighbours_of_surplus_copies(vectors: DataFrame, searched: DataFrame, k: int) -> DataFrame:
     """``searched`` holds at most ``k + 1`` products per fingerprint, which bounds the lists."""
-    firsts = searched.groupBy("fingerprint").agg(F.sort_array(F.collect_list("product_id")).alias("first_ids"))
-    copies = lookup_join(vectors.drop("embedding"), firsts.where(F.size("first_ids") > k), "fingerprint")
+    full = lookup_join(searched, searched.where(F.col("copy_no") > k).select("fingerprint"), "fingerprint")
+    firsts = full.groupBy("fingerprint").agg(F.sort_array(F.collect_list("product_id")).alias("first_ids"))
+    copies = lookup_join(vectors.drop("embedding"), firsts, "fingerprint")
     surplus = copies.where(F.col("product_id") > F.get("first_ids", k))
     places = surplus.select("product_id", F.posexplode(F.slice("first_ids", 1, k)).alias("place", "neighbour_id"))
     return places.selectExpr("product_id", "place + 1 AS rank", "neighbour_id", "0D AS distance")

@@ -13,6 +13,7 @@ from shelfscout.matrices import to_matrix, to_vectors
 from shelfscout.operators.cells import Cells
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.scoring import Scoring
+from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.segments import Segment, SegmentFolder
 
@@ -32,14 +33,15 @@ class CellIndex:
         self._vectors = SegmentFolder(spark, f"{path}/vectors", _VECTORS_SCHEMA)
         self._builds = Ledger(spark, f"{path}/builds")
 
-    def build(self, vectors: DataFrame, cells: Cells) -> None:
-        """Store (product_id, embedding) grouped by cell, together with the cells."""
+    def build(self, vectors: StoredVectors, cells: Cells) -> None:
+        """Store the vectors grouped by cell, together with the cells."""
         self._store(vectors, replace(cells, sizes=np.zeros_like(cells.sizes)), earlier=[])
 
     def add(self, vectors: DataFrame) -> None:
-        """Put further products into the existing cells. Those already held are left as they are."""
+        """Put further (product_id, embedding) into the existing cells. Those already held are left as they are."""
         new = vectors.join(self.vectors().select("product_id"), "product_id", "left_anti")
-        self._store(new, self.cells(), earlier=self._builds.newest()["vectors"])
+        cells = self.cells()
+        self._store(StoredVectors.of(new, cells.width), cells, earlier=self._builds.newest()["vectors"])
 
     def cells(self) -> Cells:
         build = self._builds.newest()
@@ -72,7 +74,7 @@ class CellIndex:
         )
         return hits.withColumnRenamed("group", "cell")
 
-    def _store(self, vectors: DataFrame, cells: Cells, earlier: list[Segment]) -> None:
+    def _store(self, vectors: StoredVectors, cells: Cells, earlier: list[Segment]) -> None:
         """Files are sorted by cell, so a search skips row groups. Rebalancing spreads a hot cell over several."""
         added = self._vectors.write(cells.assign(vectors).hint("rebalance", "cell").sortWithinPartitions("cell"))
         cells = cells.counting(self._vectors.read([added]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import local_frame, task_bytes
-from shelfscout.matrices import fastest_precision, row_squares, to_lists, to_matrix, to_vectors
+from shelfscout.matrices import distinct_rows, fastest_precision, row_squares, to_lists, to_matrix, to_vectors
 from shelfscout.operators import clustering
-from shelfscout.operators.blocks import StoredBlocks
 from shelfscout.operators.neighbours import nearest
 from shelfscout.operators.scoring import Scoring
+from shelfscout.operators.stored_vectors import StoredVectors
 
 logger = logging.getLogger(__name__)
 
@@ -25,7 +26,6 @@ MOST_CELLS = 16_384
 
 _SAMPLE_PER_CELL = 12
 _SMALLEST_SAMPLE = 1024
-_CALIBRATION_QUERIES = 400
 
 
 @dataclass(frozen=True)
@@ -47,19 +47,15 @@ class Cells:
     def width(self) -> int:
         return self.anchors.shape[1]
 
-    def assign(self, vectors: DataFrame) -> DataFrame:
-        """Add each vector's ``cell``, and its squared ``distance`` to that cell's centre."""
-        anchors, centres, width = self.anchors, self.centres, self.width
+    def assign(self, vectors: StoredVectors) -> DataFrame:
+        """(product_id, embedding) with each vector's ``cell``, and its squared ``distance`` to that cell's centre."""
+        anchors, centres = self.anchors, self.centres
 
-        @F.arrow_udf("cell int, distance double")
-        def find_cell(embeddings: pa.Array) -> pa.Array:
-            matrix = to_matrix(embeddings, width)
-            cells = clustering.nearest_points(matrix, anchors)
-            gaps = matrix - centres[cells]
-            return pa.StructArray.from_arrays([cells.astype(np.int32), row_squares(gaps)], ["cell", "distance"])
+        def find_cells(matrix: np.ndarray) -> dict:
+            cells = clustering.nearest_points(matrix, anchors).astype(np.int32)
+            return {"embedding": to_vectors(matrix), "cell": cells, "distance": row_squares(matrix - centres[cells])}
 
-        placed = vectors.withColumn("home", find_cell.asNondeterministic()("embedding"))
-        return placed.select(*vectors.columns, "home.*")
+        return vectors.select(find_cells, f"embedding {vectors.embedding_type}, cell int, distance double")
 
     def route(self, queries: DataFrame, probes: int, min_candidates: int = 0) -> DataFrame:
         """Add ``groups``, the cells that a query searches, nearest first, and their ``candidates``.
@@ -104,32 +100,27 @@ class Cells:
 
 
 def train_cells(
-    vectors: DataFrame,
-    width: int,
-    count: int | None = None,
-    seed: int = 0,
-    tolerance: float = 0.003,
-    most_passes: int = 200,
+    vectors: StoredVectors, count: int | None = None, seed: int = 0, tolerance: float = 0.003, most_passes: int = 200
 ) -> Cells:
-    """Group (product_id, embedding) into ``count`` compact cells, by default twice the root of their number.
+    """Group the vectors into ``count`` compact cells by k-means, by default twice the root of their number.
 
     No cell is empty; there are fewer only if there are fewer distinct vectors. Passes over all rows go
     on until moving every vector to its nearest centre would gain at most ``tolerance`` of the summed
     squared distances, or ``most_passes`` are made.
     """
-    blocks = clustering.store_vectors(vectors, width, seed)
-    count = min(math.ceil(2 * math.sqrt(blocks.rows)), MOST_CELLS) if count is None else count
-    if blocks.rows == 0:
-        return Cells(np.zeros((0, width)), np.zeros((0, width)), np.zeros(0, dtype=np.int64))
+    count = min(math.ceil(2 * math.sqrt(len(vectors))), MOST_CELLS) if count is None else count
+    if len(vectors) == 0:
+        return Cells(np.zeros((0, vectors.width)), np.zeros((0, vectors.width)), np.zeros(0, dtype=np.int64))
     if not 1 <= count <= MOST_CELLS:
         raise ValueError(f"The number of cells must be from 1 to {MOST_CELLS}, not {count}.")
-    sample = _varied_sample(vectors, blocks, count, width, seed)
+    sample = _varied_sample(vectors, count, seed)
     anchors = clustering.starting_points(sample, count, seed)
     anchors = anchors[clustering.neighbourly_order(anchors)]
 
     cells, spread, passes = None, math.inf, 0
     while cells is None or passes < most_passes:
-        totals, passes = _table_totals(blocks, anchors), passes + 1
+        totals = vectors.sum(partial(clustering.cluster_totals, points=anchors), (len(anchors), vectors.width + 2))
+        passes += 1
         sizes, cost = totals[:, 0].astype(np.int64), totals[:, 1].sum()
         if cells is not None and spread - cost <= tolerance * spread:
             break
@@ -137,7 +128,7 @@ def train_cells(
         cells = Cells(anchors, centres, sizes) if sizes.all() else None
         spread = cost - sizes @ row_squares(centres - anchors)
         anchors = _with_empty_cells_moved(centres, sizes, sample)
-    logger.info("Grouped %d vectors into %d cells in %d passes", blocks.rows, len(cells), passes)
+    logger.info("Grouped %d vectors into %d cells in %d passes", len(vectors), len(cells), passes)
     return cells
 
 
@@ -153,14 +144,8 @@ def random_cells(width: int, count: int, seed: int = 0) -> Cells:
     return Cells(anchors, anchors, np.zeros(count, dtype=np.int64))
 
 
-def calibration_sample(queries: DataFrame, key: str, seed: int = 0) -> DataFrame:
-    """The few rows on which ``probes_for_recall`` measures."""
-    return queries.orderBy(clustering.lot(key, seed)).limit(_CALIBRATION_QUERIES)
-
-
-def probes_for_recall(cells: Cells, calibration: DataFrame, products: DataFrame, k: int, recall: float) -> int:
-    """The fewest probes with which a ``calibration_sample`` finds the share ``recall`` of its exact hits."""
-    sample = to_matrix(calibration.select("embedding").toArrow()["embedding"], cells.width)
+def probes_for_recall(cells: Cells, sample: np.ndarray, products: DataFrame, k: int, recall: float) -> int:
+    """The fewest probes with which a ``sample`` of query vectors finds the share ``recall`` of its exact hits."""
     if len(sample) == 0 or len(cells) == 0:
         return 1
     columns = {"draw": np.arange(len(sample)), "embedding": to_vectors(sample)}
@@ -174,19 +159,14 @@ def probes_for_recall(cells: Cells, calibration: DataFrame, products: DataFrame,
     return probes
 
 
-def _table_totals(blocks: StoredBlocks, anchors: np.ndarray) -> np.ndarray:
-    shape = (len(anchors), anchors.shape[1] + 2)
-    return blocks.sum(lambda block: clustering.cluster_totals(block["vectors"], anchors), shape)
-
-
-def _varied_sample(vectors: DataFrame, blocks: StoredBlocks, count: int, width: int, seed: int) -> np.ndarray:
+def _varied_sample(vectors: StoredVectors, count: int, seed: int) -> np.ndarray:
     """A sample with at least ``count`` distinct vectors, if the table has them."""
     size = max(_SAMPLE_PER_CELL * count, _SMALLEST_SAMPLE)
-    sample = clustering.sample_of(blocks, size, width)
-    if len(sample) == blocks.rows or len(np.unique(sample, axis=0)) >= count:
+    sample = vectors.sample(size, seed)
+    if len(sample) == len(vectors) or len(distinct_rows(sample)[0]) >= count:
         return sample
-    distinct = vectors.select("embedding").distinct()
-    return clustering.lowest_lots(distinct.select("embedding", clustering.lot("embedding", seed)), size, width)
+    distinct = vectors.rows().groupBy("embedding").agg(F.min("product_id").alias("product_id"))
+    return StoredVectors.of(distinct, vectors.width).sample(size, seed)
 
 
 def _with_empty_cells_moved(centres: np.ndarray, sizes: np.ndarray, sample: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""k-means over a table of vectors: seeded from a bounded sample, then refined over all rows."""
+"""The steps of k-means on the vectors of one block or sample. Their totals add up over the blocks of a table."""
 
 from __future__ import annotations
 
@@ -6,49 +6,14 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from shelfscout.matrices import SparseMatrix, portions, row_squares, to_matrix, to_vectors
-from shelfscout.operators.blocks import Block, Blocks, StoredBlocks
+from shelfscout.matrices import SparseMatrix, distinct_rows, portions, row_squares
 
 _SCORES_AT_ONCE = 1 << 17
 _SEEDING_STEPS = 64
 _SAMPLE_PASSES = 6
 
 
-def lot(key: str, seed: int) -> Column:
-    """A number from 0 to 1 that looks random, but follows from ``key`` and so not from the partitioning."""
-    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed).cast("bigint"), key), 11) / 2.0**53).alias("lot")
-
-
-def store_vectors(vectors: DataFrame, width: int, seed: int) -> StoredBlocks:
-    """Usable (product_id, embedding) as blocks of ``vectors`` and the ``lots`` by which they are sampled."""
-
-    def pack(batch: pa.RecordBatch) -> list[Block]:
-        return [{"vectors": to_matrix(batch["embedding"], width, dtype=None), "lots": np.asarray(batch["lot"])}]
-
-    return Blocks(vectors.select("embedding", lot("product_id", seed)), pack).stored("lots", rebalance=True)
-
-
-def sample_of(blocks: StoredBlocks, size: int, width: int) -> np.ndarray:
-    """The ``size`` stored vectors with the lowest lots. Tasks discard most others without sorting them."""
-    highest = (1.25 * size + 100) / max(blocks.rows, 1)
-
-    def draw(block: Block) -> pa.RecordBatch:
-        drawn = block["lots"] <= highest
-        vectors = to_vectors(block["vectors"][drawn].astype(np.float64))
-        return pa.record_batch({"embedding": vectors, "lot": block["lots"][drawn]})
-
-    return lowest_lots(blocks.map(draw, "embedding array<double>, lot double"), size, width)
-
-
-def lowest_lots(drawn: DataFrame, size: int, width: int) -> np.ndarray:
-    """The ``size`` embeddings with the lowest ``lot``."""
-    return to_matrix(drawn.orderBy("lot").limit(size).toArrow()["embedding"], width)
-
-
 def distance_chunks(vectors: np.ndarray, points: np.ndarray, precision: type = np.float64) -> Iterator[np.ndarray]:
     """Per chunk of vectors, their squared distances to all points, less each vector's own squared length."""
     factors = np.vstack([-2 * points.T, row_squares(points)], dtype=precision)
@@ -76,7 +41,7 @@ def cluster_means(totals: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 def starting_points(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
     """Up to ``count`` well-spread points: k-means++ (Arthur and Vassilvitskii, 2007) on the sample."""
-    distinct, copies = np.unique(sample, axis=0, return_counts=True)
+    distinct, copies = distinct_rows(sample)
     if len(distinct) <= count:
         return distinct
     random, picks_per_step = np.random.default_rng(seed), math.ceil(count / _SEEDING_STEPS)
@@ -99,12 +64,9 @@ def squared_gaps(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 def neighbourly_order(points: np.ndarray) -> np.ndarray:
-    """An order in which near points tend to stand together: halve along the widest spread, and repeat."""
-    if len(points) <= 4:
-        return np.arange(len(points))
-    centred = points - points.mean(axis=0)
-    axis = centred[row_squares(centred).argmax()]
-    for _ in range(4):
-        axis = centred.T @ np.sign(centred @ axis)
-    halves = np.array_split(np.argsort(centred @ axis, kind="stable"), 2)
-    return np.concatenate([half[neighbourly_order(points[half])] for half in halves])
+    """An order in which near points tend to stand together: a walk that always goes on to the nearest new one."""
+    order, squares = [0], row_squares(points)
+    while len(order) < len(points):
+        squares[order[-1]] = np.inf
+        order.append((squares - 2 * np.einsum("ij,j->i", points, points[order[-1]])).argmin())
+    return np.array(order)

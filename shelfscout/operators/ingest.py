@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import broadcast_if_small
@@ -19,6 +19,7 @@ logger = logging.getLogger(__name__)
 
 _HAS_CONTENT = r"line_text RLIKE r'\S'"
 _REFUSALS_LOGGED = 20
+_LINES_PER_RUN = 1000
 
 
 class Delivery:
@@ -31,10 +32,8 @@ class Delivery:
     def __init__(self, lines: DataFrame, kinds: Sequence[FileKind] = FILE_KINDS):
         self._kinds = kinds
         self._lines = lines.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
-        headers = " ".join(f"WHEN '{kind.file_name}' THEN '{kind.header}'" for kind in kinds)
-        self.files = self._lines.where("line_no = 1").selectExpr(
-            "* EXCEPT (line_no, line_text)", f"line_text = CASE file_name {headers} END AS accepted"
-        )
+        accepted = F.col("line_text") == self._by_kind(lambda kind: kind.header)
+        self.files = self._lines.where("line_no = 1").withColumn("accepted", accepted).drop("line_no", "line_text")
         refused = self.files.where("NOT accepted").drop("accepted")
         self._refused_ids = broadcast_if_small(refused.select("file_id"), _report_refusals(refused))
 
@@ -43,9 +42,12 @@ class Delivery:
 
         With ``multiline``, a quoted field may run over several lines. Labels get their ``label_score``.
         """
-        lines = self._lines.where(f"file_name = '{kind.file_name}' AND line_no > 1")
+        lines = self._lines.where(F.col("file_name") == kind.file_name).where("line_no > 1")
         lines = lines.join(self._refused_ids, "file_id", "left_anti")
-        lines = join_broken_records(lines).where("line_text != ''") if multiline else lines.where(_HAS_CONTENT)
+        if multiline:
+            lines = join_broken_records(lines).where("line_text != ''")
+        else:
+            lines = self._on_all_cores(lines.where(_HAS_CONTENT))
         rows = parse_records(lines, kind)
         return rows.withColumn("label_score", label_score()) if kind == LABELS else rows
 
@@ -58,7 +60,7 @@ class Delivery:
         delivered = self._lines.where(f"line_no > 1 AND {_HAS_CONTENT}").groupBy("file_id")
         counts = reduce(DataFrame.unionByName, map(_count_stored_rows, stored.values()))
         return (
-            self.files.join(delivered.agg(F.expr("count(1) AS data_lines")), "file_id", "left")
+            self.files.join(delivered.agg(F.count("*").alias("data_lines")), "file_id", "left")
             .join(counts, "file_id", "left")
             .fillna(0)
         )
@@ -66,10 +68,18 @@ class Delivery:
     def faulty_lines(self) -> DataFrame:
         """Every line that does not fit its schema, taken on its own, with the ``reason``."""
         refused = self._refused_ids.withColumn("refused", F.lit(True))
-        lines = with_fields(self._lines.where(_HAS_CONTENT).join(refused, "file_id", "left"))
-        faults = " ".join(f"WHEN file_name = '{kind.file_name}' THEN {fault(kind)}" for kind in self._kinds)
-        reason = f"CASE WHEN refused THEN 'bad_header' WHEN line_no = 1 THEN NULL {faults} END AS reason"
-        return lines.selectExpr("file_id", "line_no", "file_name", reason, "line_text").where("reason IS NOT NULL")
+        lines = with_fields(self._on_all_cores(self._lines.where(_HAS_CONTENT)).join(refused, "file_id", "left"))
+        reason = F.when(F.col("refused"), "bad_header").when(F.col("line_no") > 1, self._by_kind(fault))
+        checked = lines.select("file_id", "line_no", "file_name", reason.alias("reason"), "line_text")
+        return checked.where("reason IS NOT NULL")
+
+    def _on_all_cores(self, lines: DataFrame) -> DataFrame:
+        """Parsing costs far more than a shuffle, so lines that come from fewer files than there are cores get one."""
+        comes_from_few_files = 0 < len(self._lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism
+        return lines.repartition("file_id", F.expr(f"line_no DIV {_LINES_PER_RUN}")) if comes_from_few_files else lines
+
+    def _by_kind(self, value_for: Callable[[FileKind], Column | str]) -> Column:
+        return F.coalesce(*(F.when(F.col("file_name") == kind.file_name, value_for(kind)) for kind in self._kinds))
 
 
 def _report_refusals(refused: DataFrame) -> int:
@@ -82,10 +92,9 @@ def _report_refusals(refused: DataFrame) -> int:
 
 
 def _count_stored_rows(table: DataFrame) -> DataFrame:
-    score = "label_score" if "label_score" in table.columns else "0D"
     return table.groupBy("file_id").agg(
-        F.expr("count(1) AS stored_rows"),
-        F.expr("count(fault) AS malformed_rows"),
-        F.expr(f"count_if({table.columns[0]} IS NULL) AS null_id_rows"),
-        F.expr(f"sum({score}) AS score_sum"),
+        F.count("*").alias("stored_rows"),
+        F.count("fault").alias("malformed_rows"),
+        F.count_if(F.isnull(table.columns[0])).alias("null_id_rows"),
+        F.sum("label_score" if "label_score" in table.columns else F.lit(0.0)).alias("score_sum"),
     )

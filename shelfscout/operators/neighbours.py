@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from shelfscout.bounded import broadcast_if_small, fetch_if_small, task_bytes
 from shelfscout.operators.ordering import top_per_group, with_position
@@ -116,6 +116,7 @@ def _search_in_tiles(
             "district",
             F.pmod("row_hash", own_parts).alias(f"{side}_part"),
             F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(f"{other_side}_part"),
+            "item_parts",
             side,
         )
 
@@ -127,7 +128,17 @@ def _search_in_tiles(
             yield from search(queries, products.to_batches())
 
     both = dealt(askers, "asker", "item").unionByName(dealt(items, "item", "asker"), allowMissingColumns=True)
-    return both.groupBy("district", "asker_part", "item_part").applyInArrow(search_tile, schema)
+    tiles = _dealt_to_tasks(both).groupBy("district", "asker_part", "item_part", "task")
+    return tiles.applyInArrow(search_tile, schema)
+
+
+def _dealt_to_tasks(tiles: DataFrame) -> DataFrame:
+    """Deal the tiles out in turn. They are few and costly, so hashing would leave some tasks with twice the work."""
+    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_numbered = isinstance(tiles.schema["district"].dataType, IntegralType)
+    first_tile = F.pmod("district" if is_numbered else F.hash("district"), F.lit(tasks))
+    task = F.pmod(first_tile + F.expr("asker_part * coalesce(item_parts, 1) + item_part"), F.lit(tasks))
+    return tiles.withColumn("task", task.cast("int")).drop("item_parts").repartitionById(tasks, "task")
 
 
 def _by_district(queries: DataFrame, products: DataFrame, groups_per_district: int) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from shelfscout.bounded import fetch_if_small, local_frame
 from shelfscout.encoders import Encoder
 from shelfscout.functions.grades import label_score
-from shelfscout.functions.vectors import MEASURES_SCHEMA, is_finite, measure_pairs
+from shelfscout.functions.vectors import MEASURES_SCHEMA, is_finite, is_searchable, measure_pairs
 from shelfscout.matrices import element_rows, pair_dots, to_matrix, unit_rows
 from shelfscout.operators.blocks import Block, Blocks, StoredBlocks
 from shelfscout.operators.catalog import listings
@@ -78,12 +80,16 @@ class PairBatch:
 
 @dataclass(frozen=True)
 class JudgedPairs:
-    """The inner join of ``pairs`` with ``queries`` on query_id and with ``products`` on product_id."""
+    """The inner join of ``pairs`` with ``queries`` on query_id and with ``products`` on product_id.
+
+    ``keeps`` tells inside a task which products of a batch count, for tests that are much cheaper there.
+    """
 
     pairs: DataFrame
     queries: DataFrame
     products: DataFrame
     salting: Salting
+    keeps: Callable[[pa.RecordBatch], np.ndarray] | None = None
 
     def encoded(self, encoder: Encoder, output: str = "embedding") -> JudgedPairs:
         """Text pairs with the vectors of both sides. Texts are encoded before the join, not once per pair."""
@@ -99,7 +105,7 @@ class JudgedPairs:
         names = self.pairs.columns
 
         def measure_judged_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in map(read, filter(len, batches)):
+            for batch in chain.from_iterable(map(read, batches)):
                 own = batch.pairs.append_column("product_id", batch.products["product_id"].take(batch.product_rows))
                 own = own.append_column("query_id", batch.queries["query_id"].take(batch.query_rows))
                 yield pa.record_batch({**{name: own[name] for name in names}, **compute(batch)})
@@ -109,13 +115,13 @@ class JudgedPairs:
     def blocks(self, pack: Callable[[PairBatch], Iterable[Block]]) -> Blocks:
         """The joined pairs as the blocks that ``pack`` makes of them."""
         joined, read = self._joined()
-        return Blocks(joined, lambda batch: pack(read(batch)))
+        return Blocks(joined, lambda batch: chain.from_iterable(map(pack, read(batch))))
 
     def stored_vectors(self, width: int) -> StoredBlocks:
         """Every ``vector_block``, stored for a fit that takes many passes."""
         return self.blocks(lambda batch: [batch.vector_block(width)]).stored("scores")
 
-    def _joined(self) -> tuple[DataFrame, Callable[[pa.RecordBatch], PairBatch]]:
+    def _joined(self) -> tuple[DataFrame, Callable[[pa.RecordBatch], Iterator[PairBatch]]]:
         """The products with a list of ``judged`` pairs, and how a task reads them."""
         carried = [name for name in self.pairs.columns if name not in ("query_id", "product_id")]
         pairs, products, salts = self.salting.apply(self.pairs, self.products)
@@ -128,12 +134,15 @@ class JudgedPairs:
             .groupBy(*keys, "list_no")
             .agg(F.collect_list(F.struct("asker", *carried)).alias("judged"))
         )
-        return lists.join(products, keys).drop("list_no", *salts), lambda batch: _read_pairs(batch, shared)
+        # Spark counts an array as one element when it estimates sizes, and would broadcast far too much.
+        joined = lists.join(products.hint("merge"), keys).drop("list_no", *salts)
+        return joined, partial(_read_pairs, shared_queries=shared, keeps=self.keeps)
 
 
 def scored_judgments(judgments: DataFrame) -> DataFrame:
     """(query_id, product_id, score) of the rows that have both ids."""
-    return judgments.select("query_id", "product_id", label_score().alias("score")).dropna()
+    complete = judgments.where("query_id IS NOT NULL AND product_id IS NOT NULL")
+    return complete.select("query_id", "product_id", label_score().alias("score"))
 
 
 def pair_grades(judgments: DataFrame) -> DataFrame:
@@ -142,15 +151,31 @@ def pair_grades(judgments: DataFrame) -> DataFrame:
     return pairs.agg(F.avg("score").alias("score"), F.count("*").alias("weight"))
 
 
-def vector_pairs(judgments: DataFrame, query_vectors: DataFrame, product_vectors: DataFrame, width: int) -> JudgedPairs:
-    """Every scored judgment row whose two embeddings have ``width`` finite elements."""
-    usable, salting = is_finite("embedding", width), Salting.measure("product_id", judgments)
-    return JudgedPairs(scored_judgments(judgments), query_vectors.where(usable), product_vectors.where(usable), salting)
+def vector_pairs(
+    judgments: DataFrame,
+    query_vectors: DataFrame,
+    product_vectors: DataFrame,
+    width: int,
+    *,
+    distinct: bool = False,
+    nonzero: bool = False,
+) -> JudgedPairs:
+    """Every scored judgment row whose two embeddings have ``width`` finite elements, and are ``nonzero`` if asked.
+
+    With ``distinct`` these are the ``pair_grades``. A product then has one pair per query at most, so none is hot.
+    """
 
+    def is_usable(products: pa.RecordBatch) -> np.ndarray:
+        vectors = to_matrix(products["embedding"], width, dtype=None)
+        return np.isfinite(vectors).all(axis=1) & (vectors.any(axis=1) | (not nonzero))
 
-def distinct_pairs(judgments: DataFrame, queries: DataFrame, products: DataFrame) -> JudgedPairs:
-    """The ``pair_grades`` with two sides. A product has one pair per query at most, so none is hot."""
-    return JudgedPairs(pair_grades(judgments), queries, products, Salting("product_id"))
+    return JudgedPairs(
+        pair_grades(judgments) if distinct else scored_judgments(judgments),
+        query_vectors.where(is_searchable("embedding", width) if nonzero else is_finite("embedding", width)),
+        product_vectors.where(F.size("embedding") == width),
+        Salting("product_id") if distinct else Salting.measure("product_id", judgments),
+        is_usable,
+    )
 
 
 def text_pairs(products: DataFrame, queries: DataFrame, judgments: DataFrame) -> JudgedPairs:
@@ -215,7 +240,7 @@ def similarities(judgments: DataFrame, query_vectors: DataFrame, product_vectors
 def _with_asker(pairs: DataFrame, queries: DataFrame) -> tuple[DataFrame, Broadcast | None]:
     """Add ``asker``: a row number in the broadcast queries, or if those exceed the budget, the query's whole row."""
     spark, table = pairs.sparkSession, fetch_if_small(queries, _QUERY_BYTES)
-    pairs = pairs.dropna(subset=["product_id"])
+    pairs = pairs.where("product_id IS NOT NULL")
     if table is None:
         return salted_join(pairs, queries.select("query_id", F.struct("*").alias("asker")), "query_id"), None
     numbers = {"query_id": table["query_id"], "asker": np.arange(len(table))}
@@ -223,11 +248,14 @@ def _with_asker(pairs: DataFrame, queries: DataFrame) -> tuple[DataFrame, Broadc
     return pairs.join(numbered, "query_id"), spark.sparkContext.broadcast(table)
 
 
-def _read_pairs(batch: pa.RecordBatch, shared_queries: Broadcast | None) -> PairBatch:
+def _read_pairs(batch: pa.RecordBatch, shared_queries: Broadcast | None, keeps: Callable | None) -> Iterator[PairBatch]:
+    batch = batch.filter(keeps(batch)) if keeps else batch
+    if len(batch) == 0:
+        return
     pairs = pa.RecordBatch.from_struct_array(batch["judged"].flatten())
     if shared_queries is None:
         queries, query_rows = pa.RecordBatch.from_struct_array(pairs["asker"]), np.arange(len(pairs))
     else:
         asked = pairs["asker"].dictionary_encode()
         [queries], query_rows = shared_queries.value.take(asked.dictionary).to_batches(), np.asarray(asked.indices)
-    return PairBatch(pairs, queries, batch, query_rows, element_rows(batch["judged"]))
+    yield PairBatch(pairs, queries, batch, query_rows, element_rows(batch["judged"]))

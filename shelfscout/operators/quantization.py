@@ -6,21 +6,23 @@ A vector is cut into pieces, and each piece is stored as the one-byte number of
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscout import matrices
 from shelfscout.bounded import local_frame
 from shelfscout.functions.vectors import squared_distance
-from shelfscout.matrices import Lists, fastest_precision, row_squares, to_matrix, to_vectors, usable_matrix
+from shelfscout.matrices import Lists, row_squares, to_matrix, to_vectors
 from shelfscout.operators import clustering
-from shelfscout.operators.blocks import Block, StoredBlocks
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import top_per_group
 from shelfscout.operators.scoring import Reader, Scoring
 from shelfscout.operators.skew import fetch_details
+from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.segments import SegmentFolder
 
@@ -40,24 +42,23 @@ class CompressedIndex:
         self._codes = SegmentFolder(spark, f"{path}/codes", _CODES_SCHEMA)
         self._builds = Ledger(spark, f"{path}/builds")
 
-    def build(self, vectors: DataFrame, width: int, pieces: int = CODE_BYTES, passes: int = 2, seed: int = 0) -> None:
-        """Fit the codebooks in ``passes`` over all usable (product_id, embedding), then store them and the codes."""
-        if width % pieces:
-            raise ValueError(f"{width} elements cannot be cut into {pieces} equal pieces.")
-        codebooks = _fit_codebooks(clustering.store_vectors(vectors, width, seed), width, pieces, passes, seed)
+    def build(self, vectors: StoredVectors, pieces: int = CODE_BYTES, passes: int = 2, seed: int = 0) -> None:
+        """Fit the codebooks in ``passes`` over all vectors, then store them and the codes."""
+        if vectors.width % pieces:
+            raise ValueError(f"{vectors.width} elements cannot be cut into {pieces} equal pieces.")
+        codebooks = _fit_codebooks(vectors, pieces, passes, seed)
 
-        @F.arrow_udf("binary")
-        def compress(embeddings: pa.Array) -> pa.Array:
-            matrix = to_matrix(embeddings, width)
-            codes = np.stack(_for_each_piece(clustering.nearest_points, matrix, codebooks), axis=1).astype(np.uint8)
-            return pa.Array.from_buffers(pa.binary(pieces), len(codes), [None, pa.py_buffer(codes)]).cast(pa.binary())
+        def compress(matrix: np.ndarray) -> dict[str, pa.Array]:
+            codes = _for_each_piece(clustering.nearest_points, codebooks, matrix).T.astype(np.uint8, order="C")
+            packed = pa.Array.from_buffers(pa.binary(pieces), len(codes), [None, pa.py_buffer(codes)])
+            return {"code": packed.cast(pa.binary())}
 
         columns = {"piece": range(pieces), "codewords": to_vectors(codebooks.reshape(pieces, -1))}
         self._builds.append(
             {
-                "width": width,
+                "width": vectors.width,
                 "codebooks": self._codebooks.write(local_frame(self._spark, _CODEBOOKS_SCHEMA, columns)),
-                "codes": self._codes.write(vectors.select("product_id", compress("embedding").alias("code"))),
+                "codes": self._codes.write(vectors.select(compress, "code binary")),
             }
         )
 
@@ -83,7 +84,7 @@ class CompressedIndex:
             return codewords.take(numbers.reshape(-1, pieces) + CODEWORDS * np.arange(pieces), 0).reshape(-1, width)
 
         def read_codes(embeddings: Lists, width: int) -> tuple[np.ndarray, Reader]:
-            return usable_matrix(embeddings, width), expand
+            return matrices.usable_matrix(embeddings, width), expand
 
         coded = self.codes().withColumnRenamed("code", "embedding")
         listed = nearest(queries, coded, Scoring(width, read=read_codes), shortlist).select("query_id", "product_id")
@@ -97,23 +98,19 @@ class CompressedIndex:
         return hits.select("query_id", "rank", "product_id", "distance", candidates)
 
 
-def _fit_codebooks(blocks: StoredBlocks, width: int, pieces: int, passes: int, seed: int) -> np.ndarray:
+def _fit_codebooks(vectors: StoredVectors, pieces: int, passes: int, seed: int) -> np.ndarray:
     """k-means on every piece at once, starting from sampled vectors; shape (piece, codeword, element)."""
-    sample = clustering.sample_of(blocks, 4 * CODEWORDS, width)
-    distinct = np.random.default_rng(seed).permutation(np.unique(sample, axis=0))
-    codebooks = np.stack(np.hsplit(np.resize(distinct, (CODEWORDS, width)), pieces))
+    distinct, _ = matrices.distinct_rows(vectors.sample(4 * CODEWORDS, seed))
+    start = np.resize(np.random.default_rng(seed).permutation(distinct), (CODEWORDS, vectors.width))
+    codebooks, shape = np.stack(np.hsplit(start, pieces)), (pieces, CODEWORDS, vectors.width // pieces + 2)
     for _ in range(passes):
-        codebooks = clustering.cluster_means(_piece_totals(blocks, codebooks), codebooks)
+        totals = vectors.sum(partial(_for_each_piece, clustering.cluster_totals, codebooks), shape)
+        codebooks = clustering.cluster_means(totals, codebooks)
     return codebooks
 
 
-def _piece_totals(blocks: StoredBlocks, codebooks: np.ndarray) -> np.ndarray:
-    def statistic(block: Block) -> np.ndarray:
-        return np.stack(_for_each_piece(clustering.cluster_totals, block["vectors"].astype(np.float64), codebooks))
-
-    return blocks.sum(statistic, (len(codebooks), CODEWORDS, codebooks.shape[2] + 2))
-
-
-def _for_each_piece(step: Callable[..., np.ndarray], matrix: np.ndarray, codebooks: np.ndarray) -> list[np.ndarray]:
-    precision = fastest_precision(row_squares(matrix), row_squares(np.hstack(codebooks)))
-    return [step(piece, codewords, precision) for piece, codewords in zip(np.hsplit(matrix, len(codebooks)), codebooks)]
+def _for_each_piece(step: Callable[..., np.ndarray], codebooks: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    matrix = matrix.astype(np.float64, copy=False)
+    precision = matrices.fastest_precision(row_squares(matrix), row_squares(np.hstack(codebooks)))
+    pieces = np.hsplit(matrix, len(codebooks))
+    return np.stack([step(piece, codewords, precision) for piece, codewords in zip(pieces, codebooks)])

@@ -17,6 +17,7 @@ def list_quality(queries: DataFrame, hits: DataFrame, grades: DataFrame, k: int)
 
     An unjudged hit has grade 0. Recall and the ideal gain count all judged products, found or not.
     """
+    grades = materialize(grades)
     achieved = (
         hits.join(grades, ["query_id", "product_id"])
         .groupBy(*queries.columns)
@@ -79,8 +80,8 @@ def largest_disagreements(graded_cosines: DataFrame, products: DataFrame, querie
 
 def _attainable(grades: DataFrame, k: int) -> DataFrame:
     """Per query: its number of ``relevant`` products, and the ``ideal_gain`` of its ``k`` best."""
-    per_grade = materialize(grades.groupBy("query_id", "score").agg(F.count("*").alias("products")))
-    relevant = per_grade.where(_is_relevant()).groupBy("query_id").agg(F.sum("products").alias("relevant"))
+    per_grade = grades.groupBy("query_id", "score").agg(F.count("*").alias("products"))
+    relevant = per_grade.groupBy("query_id").agg(F.sum(F.when(_is_relevant(), F.col("products"))).alias("relevant"))
     scores = F.explode(F.array_repeat("score", F.least("products", F.lit(k)).cast("int")))
     best = top_per_group(per_grade.select("query_id", scores.alias("score")), ["query_id"], [F.desc("score")], k)
     return best.groupBy("query_id").agg(_discounted_gain().alias("ideal_gain")).join(relevant, "query_id", "left")

@@ -107,13 +107,13 @@ class _Screen:
     def matches(self, block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(query number, row of the block, exact value) of the pairs that pass, in bounded portions."""
         vectors = self.scoring.prepared(self.read_products(block["embedding"]))
-        for numbers, rows, floors in _gathered(self._candidates(self._runs(block, vectors), vectors), _SCORES_AT_ONCE):
-            still_open = np.flatnonzero(floors <= self.limit[numbers])
-            for part in portions(len(still_open), matrices.CACHED_NUMBERS // self.scoring.width):
-                chosen = still_open[part]
-                values = self.scoring.values(self.vectors[numbers[chosen]], vectors[rows[chosen]])
-                counts = self.scoring.costs(values) <= self.worst
-                yield numbers[chosen[counts]], rows[chosen[counts]], values[counts]
+        candidates = self._candidates(self._runs(block, vectors), vectors)
+        for numbers, rows, floors in _gathered(candidates, _NUMBERS_PER_BLOCK):
+            still_open = floors <= self.limit[numbers]
+            numbers, rows = numbers[still_open], rows[still_open]
+            values = matrices.for_row_pairs(self.scoring.values, self.vectors, vectors, numbers, rows)
+            counts = self.scoring.costs(values) <= self.worst
+            yield numbers[counts], rows[counts], values[counts]
 
     def keep_best(self, hits: pa.Table) -> pa.Table:
         """Reduce ``hits`` to ``k`` per query, whose last then sets that query's limit."""

@@ -32,9 +32,9 @@ class Salting:
     hot_in_right: DataFrame | None = None
 
     @classmethod
-    def measure(cls, key: str, left: DataFrame | None, right: DataFrame | None = None) -> Salting:
+    def measure(cls, key: str, left: DataFrame, right: DataFrame | None = None) -> Salting:
         """Find the hot keys of the given sides, by a pass over their key column. An error costs only speed."""
-        return cls(key, *(None if side is None else _hot_keys(side, key) for side in (left, right)))
+        return cls(key, _hot_keys(left, key), None if right is None else _hot_keys(right, key))
 
     def apply(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides with their salt columns, and the names of those."""

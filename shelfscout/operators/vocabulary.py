@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscout.encoders.tokenizing import Occurrences
 from shelfscout.functions.text import tokens
 from shelfscout.operators.catalog import request_counts
 
@@ -14,9 +17,10 @@ from shelfscout.operators.catalog import request_counts
 def unknown_tokens(documents: DataFrame, requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Per unknown token: the documents and requests that hold it, and those requests that hold nothing known."""
     in_documents = (
-        documents.select(F.explode(F.array_distinct(tokens("product_text"))).alias("token"))
+        documents.select("product_text")
+        .mapInArrow(_count_documents_per_token, "token string, documents bigint")
         .groupBy("token")
-        .agg(F.count("*").alias("documents"))
+        .agg(F.sum("documents").alias("documents"))
         .join(vocabulary.select("token"), "token", "left_anti")
     )
     words = request_counts(requests).withColumn("token", F.explode(F.array_distinct(tokens("query"))))
@@ -47,5 +51,13 @@ def readability(requests: DataFrame, vocabulary: DataFrame, by: Sequence[str]) -
     )
 
 
+def _count_documents_per_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counting per batch saves making a row of every word in the catalogue."""
+    for batch in batches:
+        found = Occurrences.in_texts(batch["product_text"])
+        documents = np.bincount(found.counts(found.distinct).columns, minlength=len(found.distinct))
+        yield pa.record_batch({"token": found.distinct, "documents": documents}).filter(documents > 0)
+
+
 def _marking_known(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return words.join(vocabulary.select("token", F.lit(True).alias("known")), "token", "left")

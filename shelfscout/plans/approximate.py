@@ -29,7 +29,7 @@ def train_index_cells(
     """Group the product vectors into settled cells and store them so; returns each product's cell and distance."""
     products = inputs.searchable_products(spark, data_dir, width)
     index = CellIndex(spark, output_folder(spark, output_dir))
-    index.build(products, train_cells(products, width, cells, seed))
+    index.build(products, train_cells(products, cells, seed))
     return index.vectors().select("product_id", "cell", "distance")
 
 
@@ -42,10 +42,10 @@ def knn_cells_approx(
     width: int = DELIVERED_WIDTH,
 ) -> DataFrame:
     """Store an index of trained cells, and answer each query from the ``probes`` cells nearest to it."""
-    queries, products = inputs.searchable_vectors(spark, data_dir, width)
+    products = inputs.searchable_products(spark, data_dir, width)
     path = output_folder(spark, output_dir)
-    CellIndex(spark, path).build(products, train_cells(products, width, most_passes=LAYOUT_PASSES))
-    hits = CellIndex(spark, path).search(queries, k, probes)
+    CellIndex(spark, path).build(products, train_cells(products, most_passes=LAYOUT_PASSES))
+    hits = CellIndex(spark, path).search(inputs.searchable_queries(spark, data_dir, width), k, probes)
     return hits.select("query_id", "rank", "product_id", "distance", "cell", "candidates")
 
 
@@ -63,9 +63,10 @@ def knn_projection_approx(
 
     Untrained buckets are looser than cells, so a larger share of them must be searched.
     """
-    queries, products = inputs.searchable_vectors(spark, data_dir, width)
+    products = inputs.searchable_products(spark, data_dir, width)
     index = CellIndex(spark, output_folder(spark, output_dir))
     index.build(products, random_cells(width, buckets, seed))
+    queries = inputs.searchable_queries(spark, data_dir, width)
     hits = index.search(queries, k, probes=math.ceil(searched_share * buckets), min_candidates=50 * k)
     return hits.select("query_id", "rank", "product_id", "distance", "candidates")
 
@@ -74,10 +75,10 @@ def knn_compressed_approx(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K, width: int = DELIVERED_WIDTH
 ) -> DataFrame:
     """Search 16-byte codes for a short list per query, and rank that by the full vectors."""
-    queries, products = inputs.searchable_vectors(spark, data_dir, width)
+    products = inputs.searchable_products(spark, data_dir, width)
     index = CompressedIndex(spark, output_folder(spark, output_dir))
-    index.build(products, width)
-    return index.search(queries, products, k)
+    index.build(products)
+    return index.search(*inputs.delivered_vectors(spark, data_dir), k)
 
 
 def batch_search_approx(spark: SparkSession, data_dir: str, k: int = TOP_K, recall: float = 0.9) -> DataFrame:
@@ -91,7 +92,7 @@ def similar_products(
     spark: SparkSession, data_dir: str, k: int = TOP_K, recall: float = 0.96, width: int = DELIVERED_WIDTH
 ) -> DataFrame:
     """Precompute the products most like each product, for its "similar items" shelf."""
-    return approximate.similar_to_each(inputs.searchable_products(spark, data_dir, width), width, k, recall)
+    return approximate.similar_to_each(load_table(spark, data_dir, "product_vectors"), width, k, recall)
 
 
 def approx_recall_curve(
@@ -103,6 +104,6 @@ def approx_recall_curve(
     width: int = DELIVERED_WIDTH,
 ) -> DataFrame:
     """Measure recall and work for each number of searched cells, to choose that setting."""
-    queries, products = inputs.searchable_vectors(spark, data_dir, width)
-    layout = train_cells(products, width, cells, most_passes=LAYOUT_PASSES)
-    return approximate.recall_curve(queries, products, layout, probes, k)
+    products = inputs.searchable_products(spark, data_dir, width)
+    layout = train_cells(products, cells, most_passes=LAYOUT_PASSES)
+    return approximate.recall_curve(inputs.searchable_queries(spark, data_dir, width), products, layout, probes, k)

@@ -10,10 +10,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfscout.functions.vectors import is_searchable
 from shelfscout.operators import evaluation, ranking
 from shelfscout.operators.neighbours import TOP_K, nearest
-from shelfscout.operators.pairs import distinct_pairs, pair_grades, with_cosines
+from shelfscout.operators.pairs import pair_grades, vector_pairs, with_cosines
 from shelfscout.operators.scoring import Scoring
 from shelfscout.plans import inputs
 from shelfscout.sources.index import BASE
@@ -64,10 +63,9 @@ def cosine_quantiles_by_grade(
 
 def ranking_quality(spark: SparkSession, data_dir: str, k: int = TOP_K, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Score the hits that exact search returns for each query: precision, recall, reciprocal rank and NDCG."""
-    queries, products = inputs.delivered_vectors(spark, data_dir)
-    asked = queries.where(is_searchable("embedding", width)).select("query_id")
-    grades = pair_grades(load_table(spark, data_dir, "judgments"))
-    return ranking.list_quality(asked, nearest(queries, products, Scoring(width), k), grades, k)
+    hits = nearest(*inputs.delivered_vectors(spark, data_dir), Scoring(width), k)
+    asked = inputs.searchable_queries(spark, data_dir, width).select("query_id")
+    return ranking.list_quality(asked, hits, pair_grades(load_table(spark, data_dir, "judgments")), k)
 
 
 def judged_average_precision(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
@@ -98,5 +96,5 @@ def _pairs(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
 
 
 def _graded_cosines(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
-    judgments = load_table(spark, data_dir, "judgments")
-    return with_cosines(distinct_pairs(judgments, *inputs.searchable_vectors(spark, data_dir, width)), width)
+    judgments, vectors = load_table(spark, data_dir, "judgments"), inputs.delivered_vectors(spark, data_dir)
+    return with_cosines(vector_pairs(judgments, *vectors, width, distinct=True, nonzero=True), width)

@@ -10,6 +10,7 @@ from shelfscout.functions.grades import query_split
 from shelfscout.functions.vectors import is_searchable
 from shelfscout.operators import catalog, pairs
 from shelfscout.operators.pairs import JudgedPairs
+from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.sources.tables import load_table, load_tables
 from shelfscout.tuning.reweighting import factors_of
 
@@ -36,13 +37,14 @@ def delivered_vectors(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return load_tables(spark, data_dir, "query_vectors", "product_vectors")
 
 
-def searchable_vectors(spark: SparkSession, data_dir: str, width: int) -> list[DataFrame]:
-    """The query vectors and product vectors that can search or be found."""
-    return [vectors.where(is_searchable("embedding", width)) for vectors in delivered_vectors(spark, data_dir)]
+def searchable_queries(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
+    """The query vectors that can search."""
+    return load_table(spark, data_dir, "query_vectors").where(is_searchable("embedding", width))
 
 
-def searchable_products(spark: SparkSession, data_dir: str, width: int) -> DataFrame:
-    return load_table(spark, data_dir, "product_vectors").where(is_searchable("embedding", width))
+def searchable_products(spark: SparkSession, data_dir: str, width: int) -> StoredVectors:
+    """The product vectors that can be found, ready for the many passes of an index build."""
+    return StoredVectors.of(load_table(spark, data_dir, "product_vectors"), width)
 
 
 def text_pairs(spark: SparkSession, data_dir: str) -> JudgedPairs:

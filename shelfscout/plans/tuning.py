@@ -13,11 +13,10 @@ from shelfscout.bounded import local_frame
 from shelfscout.encoders import SentenceModelEncoder
 from shelfscout.functions.grades import HOLDOUT, TRAIN
 from shelfscout.functions.moments import Moments
-from shelfscout.functions.vectors import is_finite
 from shelfscout.operators import evaluation
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import with_position
-from shelfscout.operators.pairs import distinct_pairs, with_cosines
+from shelfscout.operators.pairs import vector_pairs, with_cosines
 from shelfscout.operators.scoring import Scoring
 from shelfscout.plans import inputs
 from shelfscout.sources.index import BASE, TUNED, EmptyBuildError, VectorIndex
@@ -28,7 +27,7 @@ from shelfscout.tuning import sentence_head
 from shelfscout.tuning.least_squares import cross_validate, fit_dimension_weights
 from shelfscout.tuning.projection import fit_projection_matrix
 from shelfscout.tuning.reranker import predict_held_out
-from shelfscout.tuning.reweighting import report_clamped, reweight, reweighted
+from shelfscout.tuning.reweighting import report_clamped, reweighted, reweighted_with_cosine
 from shelfscout.tuning.scales import fit_scales
 from shelfscout.tuning.token_vectors import tune_encoder
 from shelfscout.workspace import output_folder
@@ -47,17 +46,16 @@ def fit_reweighting(
 
 def apply_reweighting(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Tune the stored product vectors by the configured dimension weights, and tell how far each turned."""
-    vectors = load_table(spark, data_dir, "product_vectors").where(is_finite("embedding", width))
-    tuned = vectors.withColumn("tuned", reweight("embedding", inputs.configured_factors(spark, data_dir, width)))
-    as_floats = F.col("tuned.embedding").cast("array<float>")
-    return tuned.select("product_id", as_floats.alias("tuned_embedding"), "tuned.cosine_to_base")
+    vectors, factors = load_table(spark, data_dir, "product_vectors"), inputs.configured_factors(spark, data_dir, width)
+    as_floats = F.col("embedding").cast("array<float>").alias("tuned_embedding")
+    return reweighted_with_cosine(vectors, factors).select("product_id", as_floats, "cosine_to_base")
 
 
 def tuned_index_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K, width: int = DELIVERED_WIDTH
 ) -> DataFrame:
     """Keep a base and a tuned variant of the index side by side, and show each hit's rank in the other."""
-    queries, products = inputs.searchable_vectors(spark, data_dir, width)
+    queries, products = inputs.delivered_vectors(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/index"
 
     def build_and_search(variant: str, factors: np.ndarray) -> DataFrame:
@@ -166,8 +164,8 @@ def fine_tune_sentence_model(
 def learned_reranker(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Learn to predict grades on the training queries, and reorder the products judged for held-out ones."""
     products, queries, judgments = inputs.graded_tables(spark, data_dir)
-    sides = [vectors.where(is_finite("embedding", width)) for vectors in inputs.delivered_vectors(spark, data_dir)]
-    predicted = predict_held_out(distinct_pairs(judgments, *sides), products, queries, width)
+    pairs = vector_pairs(judgments, *inputs.delivered_vectors(spark, data_dir), width, distinct=True)
+    predicted = predict_held_out(pairs, products, queries, width)
     return with_position(predicted, [F.desc("predicted"), "product_id"], "rank", ["query_id"])
 
 

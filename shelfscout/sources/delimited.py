@@ -8,8 +8,10 @@ null. Unlike Spark's CSV reader, this keeps each record's place and tells what i
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.sources.tables import SCHEMAS
@@ -17,6 +19,8 @@ from shelfscout.sources.tables import SCHEMAS
 
 @dataclass(frozen=True)
 class FileKind:
+    """A kind of delivered file, and the table that it is stored in."""
+
     file_name: str
     table: str
     header_names: tuple[str, ...]
@@ -60,46 +64,45 @@ _NUMBER_PATTERNS = {
     "float": r"^[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z",
 }
 
-_FIELDS = rf"""
-    CASE WHEN NOT contains(line_text, '"') THEN split(line_text, '\t')
-    ELSE transform(
-        regexp_extract_all(concat('\t', line_text), r'{_FIELD_AFTER_TAB}', 1),
-        field -> if(startswith(field, '"'),
-                    replace(regexp_extract(field, r'{_QUOTED_PARTS}', 1), '""', '"')
-                        || regexp_extract(field, r'{_QUOTED_PARTS}', 2),
-                    field))
-    END"""
-
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add ``fields``, the unquoted fields of ``line_text``."""
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit("\t"), "line_text"), F.lit(_FIELD_AFTER_TAB), 1)
+    is_plain = ~F.col("line_text").contains('"')
+    fields = F.when(is_plain, F.split("line_text", "\t")).otherwise(F.transform(quoted_fields, _unquoted))
     # Behind a generator the split runs once; a later filter would otherwise repeat it per field.
-    return records.selectExpr("*", f"explode(array({_FIELDS})) AS fields")
+    return records.withColumn("fields", F.explode(F.array(fields)))
 
 
-def fault(kind: FileKind) -> str:
-    """SQL for what is wrong with ``fields`` as a record of this kind; null if nothing is."""
-    unreadable = " OR ".join(
-        f"(get(fields, {position}) != '' AND {_typed_field(position, type_name)} IS NULL)"
+def fault(kind: FileKind) -> Column:
+    """What is wrong with ``fields`` as a record of this kind; null if nothing is."""
+    unreadable = [
+        (F.get("fields", position) != "") & _typed_field(position, type_name).isNull()
         for position, type_name in enumerate(kind.columns.values())
         if type_name in _NUMBER_PATTERNS
+    ]
+    return (
+        F.when(F.size("fields") < len(kind.columns), "too_few_fields")
+        .when(F.size("fields") > len(kind.columns), "too_many_fields")
+        .when(reduce(or_, unreadable), "bad_number")
     )
-    return f"""CASE WHEN size(fields) < {len(kind.columns)} THEN 'too_few_fields'
-                    WHEN size(fields) > {len(kind.columns)} THEN 'too_many_fields'
-                    WHEN {unreadable} THEN 'bad_number' END"""
 
 
 def parse_records(records: DataFrame, kind: FileKind) -> DataFrame:
     """The typed columns of each (file_id, line_no, line_text), with its place and its ``fault``."""
     columns = [
-        F.expr(f"{_typed_field(position, type_name)} AS {name}")
-        for position, (name, type_name) in enumerate(kind.columns.items())
+        _typed_field(position, type_name).alias(name) for position, (name, type_name) in enumerate(kind.columns.items())
     ]
-    return with_fields(records).select(*columns, "file_id", "line_no", F.expr(f"{fault(kind)} AS fault"))
+    return with_fields(records).select(*columns, "file_id", "line_no", fault(kind).alias("fault"))
+
+
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, _QUOTED_PARTS, part) for part in (1, 2))
+    return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)
 
 
-def _typed_field(position: int, type_name: str) -> str:
+def _typed_field(position: int, type_name: str) -> Column:
     field = f"get(fields, {position})"
     if type_name in _NUMBER_PATTERNS:
-        return f"if({field} RLIKE r'{_NUMBER_PATTERNS[type_name]}', try_cast({field} AS {type_name}), NULL)"
-    return f"if({field} = '', NULL, {field})"
+        return F.expr(f"if({field} RLIKE r'{_NUMBER_PATTERNS[type_name]}', try_cast({field} AS {type_name}), NULL)")
+    return F.expr(f"if({field} = '', NULL, {field})")

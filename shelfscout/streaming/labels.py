@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscout.bounded import broadcast_if_small
 from shelfscout.operators.evaluation import COSINE, agreement
 from shelfscout.operators.ingest import Delivery
-from shelfscout.operators.pairs import vector_pairs, with_cosines
+from shelfscout.operators.pairs import scored_judgments, vector_pairs, with_cosines
 from shelfscout.sources.delimited import LABELS
 from shelfscout.sources.delivery import located_text, number_lines
 from shelfscout.streaming.base import StreamJob
@@ -30,7 +31,7 @@ class LabelIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         labels = Delivery(number_lines(batch, LABELS), [LABELS]).records(LABELS)
-        votes = labels.selectExpr("query_id", "product_id", "1L AS judged_rows", "label_score AS score_sum").dropna()
+        votes = scored_judgments(labels).selectExpr("query_id", "product_id", "1L AS judged_rows", "score AS score_sum")
         self._grades.add(_sum_by_pair(votes), batch_id)
 
     def result(self) -> DataFrame:
@@ -52,7 +53,10 @@ class JudgmentMetrics(StreamJob):
         self._moments = StreamTable(queries.sparkSession, f"{folder}/moments", schema, _merge_by_class)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        pairs = vector_pairs(batch, self._query_vectors, self._product_vectors, self._width)
+        # A small batch needs few of the product vectors, and only those are shuffled.
+        judged = broadcast_if_small(batch.select("product_id").distinct(), batch.count())
+        products = self._product_vectors.join(judged, "product_id", "left_semi")
+        pairs = vector_pairs(batch, self._query_vectors, products, self._width)
         per_query = with_cosines(pairs, self._width).groupBy("query_id").agg(*COSINE.of_rows())
         classed = per_query.join(self._classes, "query_id", "left").fillna("unknown", ["query_class"])
         self._moments.add(_merge_by_class(classed), batch_id)

@@ -6,10 +6,10 @@ import logging
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.matrices import row_dots, to_matrix, to_vectors, unit_rows
+from shelfscout.matrices import finite_rows, row_dots, to_vectors, unit_rows, usable_matrix
 
 logger = logging.getLogger(__name__)
 
@@ -31,22 +31,20 @@ def report_clamped(weights: np.ndarray) -> int:
     return clamped
 
 
-def reweight(vector: str, factors: np.ndarray) -> Column:
-    """A finite vector times the factors, at unit length, as ``embedding``, and its ``cosine_to_base``.
-
-    A zero vector stays zero, and its cosine is 0.
-    """
+def reweighted(vectors: DataFrame, factors: np.ndarray) -> DataFrame:
+    """The rows with one finite element per factor, their ``embedding`` multiplied by those and at unit length."""
+    return reweighted_with_cosine(vectors, factors).drop("cosine_to_base")
 
-    @F.arrow_udf("embedding array<double>, cosine_to_base double")
-    def reweight_vector(vectors: pa.Array) -> pa.Array:
-        base = to_matrix(vectors, len(factors))
-        tuned = unit_rows(base * factors)
-        columns = [to_vectors(tuned), row_dots(unit_rows(base), tuned)]
-        return pa.StructArray.from_arrays(columns, ["embedding", "cosine_to_base"])
 
-    return reweight_vector(vector)
+def reweighted_with_cosine(vectors: DataFrame, factors: np.ndarray) -> DataFrame:
+    """``reweighted``, with the ``cosine_to_base`` between each vector and what it was. A zero vector stays zero."""
 
+    @F.arrow_udf("embedding array<double>, cosine_to_base double, is_finite boolean")
+    def reweight_vector(embeddings: pa.Array) -> pa.Array:
+        base = usable_matrix(embeddings, len(factors))
+        tuned = unit_rows(base * factors)
+        columns = [to_vectors(tuned), row_dots(unit_rows(base), tuned), finite_rows(embeddings, len(factors))]
+        return pa.StructArray.from_arrays(columns, ["embedding", "cosine_to_base", "is_finite"])
 
-def reweighted(vectors: DataFrame, factors: np.ndarray) -> DataFrame:
-    """The rows with their ``embedding`` reweighted."""
-    return vectors.withColumn("embedding", reweight("embedding", factors)["embedding"])
+    usable = vectors.withColumn("tuned", reweight_vector.asNondeterministic()("embedding")).where("tuned.is_finite")
+    return usable.withColumns({name: F.col("tuned")[name] for name in ("embedding", "cosine_to_base")}).drop("tuned")

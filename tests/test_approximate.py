@@ -12,6 +12,7 @@ from shelfscout.operators.cells import random_cells, train_cells
 from shelfscout.operators.neighbours import nearest
 from shelfscout.operators.quantization import CompressedIndex
 from shelfscout.operators.scoring import Scoring
+from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.plans import approximate, inputs
 from tests import brute_force
 from tests.brute_force import Vectors, kth_distances, squared_distances, stored_vectors
@@ -108,14 +109,15 @@ def test_trained_cells_have_settled(spark, request, data):
 
 def test_a_seed_repeats_the_cells_whatever_the_partitioning(spark, small_tables):
     products = inputs.searchable_products(spark, small_tables, 64)
-    first, again = (train_cells(rows, 64, 8, seed=3) for rows in (products, products.repartition(5)))
+    rearranged = StoredVectors.of(products.rows().repartition(5), 64)
+    first, again = (train_cells(vectors, 8, seed=3) for vectors in (products, rearranged))
     np.testing.assert_allclose(first.centres, again.centres, atol=1e-12)
-    assert not np.allclose(first.centres, train_cells(products, 64, 8, seed=4).centres)
+    assert not np.allclose(first.centres, train_cells(products, 8, seed=4).centres)
 
 
 def test_rare_vectors_get_cells_although_copies_fill_the_sample(spark):
     copies = spark.range(60_000).selectExpr("id AS product_id", "array(float(if(id < 5, id + 2, 1)), 1F) AS embedding")
-    assert sorted(train_cells(copies, 2, 8).sizes) == [1, 1, 1, 1, 1, 59_995]
+    assert sorted(train_cells(StoredVectors.of(copies, 2), 8).sizes) == [1, 1, 1, 1, 1, 59_995]
 
 
 def test_a_rebuild_with_fewer_cells_leaves_no_stale_cell(spark, small_tables, tmp_path):
@@ -127,10 +129,11 @@ def test_a_rebuild_with_fewer_cells_leaves_no_stale_cell(spark, small_tables, tm
 
 
 def test_probing_all_cells_is_exact_and_one_cell_still_fills_the_list(spark, small_tables, tmp_path):
-    queries, products = inputs.searchable_vectors(spark, small_tables, 64)
+    queries = inputs.searchable_queries(spark, small_tables, 64)
+    products = inputs.searchable_products(spark, small_tables, 64)
     index = CellIndex(spark, str(tmp_path))
-    index.build(products, train_cells(products, 64, 50))
-    exact = nearest(queries, products, Scoring(64))
+    index.build(products, train_cells(products, 50))
+    exact = nearest(*inputs.delivered_vectors(spark, small_tables), Scoring(64))
     assert rows_of(index.search(queries, probes=50).select(exact.columns)) == rows_of(exact)
 
     narrow = index.search(queries, probes=1).toPandas()
@@ -142,21 +145,21 @@ def test_products_added_to_random_buckets_are_found_as_if_built_in(spark, tmp_pa
     matrix = np.random.default_rng(0).normal(size=(300, 8))
     queries = vector_frame(spark, matrix[::10]).withColumnRenamed("product_id", "query_id")
     whole, grown = (CellIndex(spark, str(tmp_path / name)) for name in ("whole", "grown"))
-    whole.build(vector_frame(spark, matrix), random_cells(8, 64))
-    grown.build(vector_frame(spark, matrix[:200]), random_cells(8, 64))
+    whole.build(StoredVectors.of(vector_frame(spark, matrix), 8), random_cells(8, 64))
+    grown.build(StoredVectors.of(vector_frame(spark, matrix[:200]), 8), random_cells(8, 64))
     grown.add(vector_frame(spark, matrix[150:], first_id=150))
     assert rows_of(grown.search(queries, probes=4)) == rows_of(whole.search(queries, probes=4))
 
 
 def test_codes_take_sixteen_bytes(spark, small_tables, tmp_path):
     index = CompressedIndex(spark, str(tmp_path))
-    index.build(inputs.searchable_products(spark, small_tables, 64), 64)
+    index.build(inputs.searchable_products(spark, small_tables, 64))
     assert rows_of(index.codes().selectExpr("length(code)").distinct()) == [(16,)]
 
 
 def test_recall_curve_matches_a_search_per_setting(spark, tables):
     queries, products = searchable(tables)
-    anchors = train_cells(inputs.searchable_products(spark, tables, 64), 64, 32, most_passes=2).anchors
+    anchors = train_cells(inputs.searchable_products(spark, tables, 64), 32, most_passes=2).anchors
     homes = np.argmin([squared_distances(anchor, products.matrix) for anchor in anchors], axis=0)
     curve = approximate.approx_recall_curve(spark, tables).toPandas().set_index("probes").sort_index()
 
