@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.bounded import local_frame
@@ -47,12 +48,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     try:
         result = options.action(get_spark(options.master), options)
-    except (FileNotFoundError, FileExistsError, LookupError, ValueError) as error:
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.show, truncate=80)
+    except (AnalysisException, FileNotFoundError, FileExistsError, LookupError, ValueError) as error:
         parser.exit(1, f"shelfscout: {error}\n")
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.show, truncate=80)
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:

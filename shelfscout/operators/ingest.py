@@ -53,7 +53,10 @@ class Delivery:
 
     def store(self, data_dir: str, multiline: bool = False) -> dict[str, DataFrame]:
         """Overwrite one Parquet table per kind in ``data_dir``; returns them by name, as read back."""
-        return {kind.table: store_table(self.records(kind, multiline), data_dir, kind.table) for kind in self._kinds}
+        return {
+            kind.table: store_table(self.records(kind, multiline), data_dir, kind.table, overwrite=True)
+            for kind in self._kinds
+        }
 
     def account(self, stored: dict[str, DataFrame]) -> DataFrame:
         """Per file: its delivered lines against what the ``stored`` tables hold of them."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +12,7 @@ from shelfscout.bounded import broadcast_if_small
 from shelfscout.functions.grades import RELEVANT_GRADE
 from shelfscout.functions.vectors import rounded_level
 from shelfscout.operators.ordering import number_sorted, sort_into_slices, top_per_group
+from shelfscout.operators.skew import fetch_details
 from shelfscout.workspace import materialize
 
 
@@ -43,6 +47,22 @@ def list_quality(queries: DataFrame, hits: DataFrame, grades: DataFrame, k: int)
     )
 
 
+def quality_by_method(queries: DataFrame, rankings: Mapping[str, DataFrame], grades: DataFrame, k: int) -> DataFrame:
+    """The mean ``list_quality`` of each named ``method`` of searching. A query without hits counts against it."""
+    named = [found.withColumn("method", F.lit(name)) for name, found in rankings.items()]
+    hits = reduce(DataFrame.union, (found.select(*queries.columns, "method", "rank", "product_id") for found in named))
+    asked = queries.withColumn("method", F.explode(F.lit(list(rankings))))
+    means = [F.avg(name).alias(name) for name in (f"precision_at_{k}", "reciprocal_rank", f"ndcg_at_{k}")]
+    counts = [F.count("*").alias("queries"), F.sum("judged_hits").alias("judged_hits")]
+    return list_quality(asked, hits, grades, k).groupBy("method").agg(*counts, *means)
+
+
+def unjudged_hits(hits: DataFrame, judgments: DataFrame, documents: DataFrame) -> DataFrame:
+    """The hits whose query and product have no judgment, with the columns of their documents."""
+    pair = ["query_id", "product_id"]
+    return fetch_details(hits.join(judgments.select(*pair).distinct(), pair, "left_anti"), documents, "product_id")
+
+
 def average_precision(graded_cosines: DataFrame) -> DataFrame:
     """Per query, average precision and R-precision of all its judged products, ranked by ``cosine``."""
     level, is_relevant = rounded_level("cosine").alias("level"), _is_relevant().alias("is_relevant")

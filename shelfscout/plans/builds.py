@@ -57,8 +57,8 @@ def index_model_swap(
     """
     home, documents = output_folder(spark, output_dir), inputs.documents(spark, data_dir)
     versions = registry(spark, home, BASE)
-    for column in ("base_vector", "alt_vector"):
-        run_id, encoder = new_id(), inputs.token_encoder(spark, data_dir, column)
+    for encoder in inputs.token_encoders(spark, data_dir).values():
+        run_id = new_id()
         model = ProductSearch.build(documents, encoder, f"{home}/models/{run_id}")
         versions.register(f"{home}/models/{run_id}", model.index, run_id)
     return reduce(DataFrame.unionByName, (_describe(spark, version, probe) for version in versions.versions()))

@@ -10,10 +10,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfscout.encoders import HashingEncoder
 from shelfscout.operators import evaluation, ranking
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.pairs import pair_grades, vector_pairs, with_cosines
 from shelfscout.operators.scoring import Scoring
+from shelfscout.operators.search import lexical_hits, semantic_hits
 from shelfscout.plans import inputs
 from shelfscout.sources.index import BASE
 from shelfscout.sources.metrics_log import MetricsLog
@@ -68,6 +70,26 @@ def ranking_quality(spark: SparkSession, data_dir: str, k: int = TOP_K, width: i
     return ranking.list_quality(asked, hits, pair_grades(load_table(spark, data_dir, "judgments")), k)
 
 
+def text_search_quality(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Compare search by shared words and by each text encoder on the lists that shoppers would really get.
+
+    An encoder whose cosines follow the grades well overall can still put the wrong products on top.
+    """
+    queries, documents = inputs.query_texts(spark, data_dir), inputs.documents(spark, data_dir)
+    rankings = {"hashing": lexical_hits(queries, documents, HashingEncoder(), k)}
+    for name, encoder in inputs.token_encoders(spark, data_dir).items():
+        rankings[name] = semantic_hits(queries, documents, encoder, k)
+    return ranking.quality_by_method(queries, rankings, pair_grades(load_table(spark, data_dir, "judgments")), k)
+
+
+def unjudged_top_hits(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """The hits of text search that nobody has graded. Until raters do, the ranking figures count them as wrong."""
+    documents = inputs.documents(spark, data_dir)
+    hits = semantic_hits(inputs.query_texts(spark, data_dir), documents, inputs.token_encoder(spark, data_dir), k)
+    unjudged = ranking.unjudged_hits(hits, load_table(spark, data_dir, "judgments"), documents)
+    return unjudged.select("query_id", "query", "rank", "product_id", "product_name", "product_text")
+
+
 def judged_average_precision(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
     """Rank all judged products of each query by cosine, each once, and measure the whole list."""
     return ranking.average_precision(_graded_cosines(spark, data_dir, width))
@@ -81,7 +103,7 @@ def worst_pairs(spark: SparkSession, data_dir: str, count: int = 100, width: int
 
 def encoder_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the base and the alternative text encoder on the same graded text pairs."""
-    encoders = {name: inputs.token_encoder(spark, data_dir, f"{name}_vector") for name in ("base", "alt")}
+    encoders = inputs.token_encoders(spark, data_dir)
     figures = evaluation.agreement_by_encoder(inputs.text_pairs(spark, data_dir), encoders)
     return figures.select("encoder", "pairs", "zero_pairs", "cos_sim", "corr_coef")
 

@@ -2,7 +2,19 @@
 
 from __future__ import annotations
 
-from shelfscout.plans.inputs_sql import PAIRS, SCORE, VECTORS, correlation, cosine, nearest, statement, text_pairs
+from shelfscout.plans.inputs_sql import (
+    INDEXED,
+    PAIRS,
+    SCORE,
+    VECTORS,
+    correlation,
+    cosine,
+    encoded,
+    nearest,
+    statement,
+    text_pairs,
+)
+from shelfscout.plans.search_sql import ENCODED_QUERIES, TEXT_KEYS, lexical_hits
 
 AGREEMENT = f"avg(cosine) AS cos_sim, {correlation('cosine')} AS corr_coef"
 
@@ -17,6 +29,12 @@ graded AS (
     FROM grades JOIN usable_query AS q USING (query_id) JOIN usable_product AS p USING (product_id)
     WHERE q.norm > 0 AND p.norm > 0)"""
 
+_IDEAL = """ideal AS (
+    SELECT query_id, count(*) FILTER (is_relevant) AS relevant,
+           sum(grade / log2(place + 1)) FILTER (place <= 5) AS ideal_gain
+    FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS place FROM grades)
+    GROUP BY query_id)"""
+
 # The logged rows without their run id, which is new each time.
 VECTOR_METRICS = statement(
     PAIRS,
@@ -75,11 +93,7 @@ RANKING_QUALITY = statement(
     VECTORS,
     _GRADES,
     nearest("hits", "usable_query", "q.query_id", "usable_product"),
-    """ideal AS (
-    SELECT query_id, count(*) FILTER (is_relevant) AS relevant,
-           sum(grade / log2(place + 1)) FILTER (place <= 5) AS ideal_gain
-    FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS place FROM grades)
-    GROUP BY query_id)""",
+    _IDEAL,
     "graded_hits AS (SELECT * FROM hits JOIN grades USING (query_id, product_id))",
     """SELECT query_id, count(grade)::INT AS judged_hits, count(*) FILTER (is_relevant) / 5 AS precision_at_5,
        count(*) FILTER (is_relevant) / nullif(relevant, 0) AS recall_at_5,
@@ -89,6 +103,41 @@ FROM usable_query LEFT JOIN graded_hits USING (query_id) LEFT JOIN ideal USING (
 WHERE norm > 0 GROUP BY query_id, relevant, ideal_gain""",
 )
 
+TEXT_SEARCH_QUALITY = statement(
+    INDEXED,
+    ENCODED_QUERIES,
+    encoded("alt_indexed", "product_documents", "product_text", "alt_vector"),
+    encoded("alt_asked", "query_texts", "query", "alt_vector"),
+    lexical_hits(5),
+    nearest("base_hits", "asked", TEXT_KEYS, "indexed"),
+    nearest("alt_hits", "alt_asked", TEXT_KEYS, "alt_indexed"),
+    _GRADES,
+    _IDEAL,
+    """graded_hits AS (
+    FROM (SELECT 'hashing' AS method, * FROM lexical
+          UNION ALL SELECT 'base', * FROM base_hits
+          UNION ALL SELECT 'alt', * FROM alt_hits)
+    JOIN grades USING (query_id, product_id))""",
+    """lists AS (
+    SELECT method, count(grade) AS judged_hits, count(*) FILTER (is_relevant) / 5 AS precision_at_5,
+           coalesce(1 / min(rank) FILTER (is_relevant), 0) AS reciprocal_rank,
+           coalesce(sum(grade / log2(rank + 1)), 0) / nullif(ideal_gain, 0) AS ndcg_at_5
+    FROM (SELECT *, unnest(['hashing', 'base', 'alt']) AS method FROM query_texts)
+    LEFT JOIN graded_hits USING (method, query_id, query) LEFT JOIN ideal USING (query_id)
+    GROUP BY method, query_id, query, ideal_gain)""",
+    """SELECT method, count(*) AS queries, sum(judged_hits)::BIGINT AS judged_hits,
+       avg(precision_at_5) AS precision_at_5, avg(reciprocal_rank) AS reciprocal_rank, avg(ndcg_at_5) AS ndcg_at_5
+FROM lists GROUP BY method""",
+)
+
+UNJUDGED_TOP_HITS = statement(
+    INDEXED,
+    ENCODED_QUERIES,
+    nearest("hits", "asked", TEXT_KEYS, "indexed"),
+    """SELECT query_id, query, rank, product_id, product_name, product_text
+FROM hits JOIN product_documents USING (product_id) ANTI JOIN judgments USING (query_id, product_id)""",
+)
+
 JUDGED_AVERAGE_PRECISION = statement(
     _GRADED_COSINES,
     """placed AS (

@@ -27,6 +27,11 @@ def token_encoder(spark: SparkSession, data_dir: str, column: str = "base_vector
     return TokenVectorEncoder.from_table(load_table(spark, data_dir, "token_vectors"), column)
 
 
+def token_encoders(spark: SparkSession, data_dir: str) -> dict[str, TokenVectorEncoder]:
+    """The base encoder and the alternative one, by name."""
+    return {name: token_encoder(spark, data_dir, f"{name}_vector") for name in ("base", "alt")}
+
+
 def graded_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Products, queries and judgments."""
     return load_tables(spark, data_dir, "products", "search_queries", "judgments")

@@ -17,8 +17,8 @@ from shelfscout.plans.inputs_sql import (
     statement,
 )
 
-_ENCODED_QUERIES = f"{QUERY_TEXTS},\n{encoded('asked', 'query_texts', 'query')}"
-_TEXT_KEYS = "q.query_id, q.query"
+ENCODED_QUERIES = f"{QUERY_TEXTS},\n{encoded('asked', 'query_texts', 'query')}"
+TEXT_KEYS = "q.query_id, q.query"
 _SHOWN = f"rank, product_id, product_name, product_text AS product_description, {SHOWN_DISTANCE} AS score"
 
 ANSWERED_REQUESTS = ",\n".join(
@@ -32,7 +32,7 @@ ANSWERED_REQUESTS = ",\n".join(
 )
 
 
-def _lexical_hits(k: int) -> str:
+def lexical_hits(k: int) -> str:
     return f"""{hashed("document_sums", "product_documents", "product_id", "product_text")},
 {hashed("query_sums", "query_texts", "query_id, query", "query")},
 lexical AS (
@@ -80,13 +80,13 @@ KNN_COSINE_AND_DOT = statement(
 FROM scored QUALIFY rank <= 5""",
 )
 
-SEARCH_HASHED_TEXT = statement(DOCUMENTS, QUERY_TEXTS, _lexical_hits(5), "SELECT * FROM lexical")
+SEARCH_HASHED_TEXT = statement(DOCUMENTS, QUERY_TEXTS, lexical_hits(5), "SELECT * FROM lexical")
 
 SEARCH_HYBRID = statement(
     INDEXED,
-    _ENCODED_QUERIES,
-    _lexical_hits(20),
-    nearest("semantic", "asked", _TEXT_KEYS, "indexed", 20),
+    ENCODED_QUERIES,
+    lexical_hits(20),
+    nearest("semantic", "asked", TEXT_KEYS, "indexed", 20),
     """merged AS (
     SELECT query_id, query, product_id, lexical.rank AS lexical_rank, semantic.rank AS semantic_rank,
            coalesce(1 / (60 + lexical.rank), 0) + coalesce(1 / (60 + semantic.rank), 0) AS fused
@@ -133,9 +133,9 @@ SEARCH_RESULTS_REFRESH = statement(
     INDEXED,
     UPDATED_DOCUMENTS,
     encoded("reindexed", "updated_documents", "product_text"),
-    _ENCODED_QUERIES,
-    nearest("old_hits", "asked", _TEXT_KEYS, "indexed"),
-    nearest("new_hits", "asked", _TEXT_KEYS, "reindexed"),
+    ENCODED_QUERIES,
+    nearest("old_hits", "asked", TEXT_KEYS, "indexed"),
+    nearest("new_hits", "asked", TEXT_KEYS, "reindexed"),
     """SELECT query_id, query, product_id, old_hits.rank AS old_rank, new_hits.rank AS new_rank,
        CASE WHEN old_rank IS NULL THEN 'entered' WHEN new_rank IS NULL THEN 'left' ELSE 'moved' END AS movement
 FROM old_hits FULL JOIN new_hits USING (query_id, query, product_id)

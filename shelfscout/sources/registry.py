@@ -38,7 +38,7 @@ class ModelRegistry:
     def register(self, folder: str, index: VectorIndex, run_id: str, judged_only: bool = False) -> ModelVersion:
         """Make the encoder and finished ``index`` in ``folder`` the production version, archiving the others."""
         if index.snapshot().number == 0:
-            raise ValueError(f"The index at {index.path} is not complete and cannot go to production.")
+            raise ValueError(f"The index at {index.path} is empty or not complete, and cannot go to production.")
         number, state = self._state()
         entry = {"folder": folder, "variant": index.variant, "run_id": run_id, "judged_only": judged_only}
         versions = [*state["versions"], entry]

@@ -52,8 +52,10 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def store_table(rows: DataFrame, data_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the content of a table, and return that as read back."""
+def store_table(
+    rows: DataFrame, data_dir: str, name: str, partition_by: Sequence[str] = (), overwrite: bool = False
+) -> DataFrame:
+    """Write ``rows`` as a table and return it as read back. Without ``overwrite``, the table must be new."""
     path = table_path(data_dir, name)
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite" if overwrite else "errorifexists").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

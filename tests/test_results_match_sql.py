@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from shelfscout import plans
+from shelfscout.cli import available_jobs
 from tests.helpers import assert_same_result, run_sql
 
 
 def jobs_with_sql():
-    for module in pkgutil.iter_modules(plans.__path__, "shelfscout.plans."):
-        if module.name.endswith("_sql"):
-            jobs = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, sql in vars(importlib.import_module(module.name)).items():
-                job = getattr(jobs, name.lower(), None)
-                if name.isupper() and getattr(job, "__module__", None) == jobs.__name__:
-                    yield pytest.param(job, sql, id=name.lower())
+    for name, job in available_jobs().items():
+        module = f"{job.__module__}_sql"
+        if find_spec(module) and (sql := getattr(import_module(module), name.upper(), None)):
+            yield pytest.param(job, sql, id=name)
 
 
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
