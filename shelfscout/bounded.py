@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
+
+from shelfscout.workspace import materialize_with_total
 
 BROADCAST_BYTES_SETTING = "spark.shelfscout.broadcastBytes"
 TASK_BYTES_SETTING = "spark.shelfscout.taskBytes"
@@ -30,29 +32,26 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "100000"))
 
 
-def row_bytes_of(frame: DataFrame) -> Column:
-    """The size of each row of a frame of numbers and texts, as a broadcast holds it."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in frame.dtypes if kind == "string"]
-    return sum(texts, F.lit(32 + 16 * len(frame.columns)))
-
+def store_and_weigh(frame: DataFrame, least_row_bytes: int = 0) -> tuple[DataFrame, bool]:
+    """Compute ``frame`` once into the shared folder, and tell whether its bytes fit the broadcast budget.
 
-def fetch_if_small(frame: DataFrame, row_bytes: int) -> pa.Table | None:
-    """All rows of ``frame`` if they fit the broadcast budget, else None."""
-    budget = broadcast_bytes(frame.sparkSession)
-    most_rows = budget // row_bytes
-    table = frame.limit(most_rows + 1).toArrow()
-    return table.combine_chunks() if table.num_rows <= most_rows and table.nbytes <= budget else None
+    ``least_row_bytes`` accounts for rows that take more room in a task than they do here.
+    """
+    row_bytes = " + ".join(["32", *(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)])
+    stored, size = materialize_with_total(frame, F.expr(f"greatest({row_bytes}, {least_row_bytes})"))
+    return stored, size <= broadcast_bytes(frame.sparkSession)
 
 
-def broadcast_if_small(frame: DataFrame, rows: int, row_bytes: int = 64) -> DataFrame:
-    """Mark a join side of at most ``rows`` rows for broadcast, if that fits the budget."""
-    return F.broadcast(frame) if rows * row_bytes <= broadcast_bytes(frame.sparkSession) else frame
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """A join side, computed once, and marked for broadcast if its measured size fits the budget."""
+    stored, is_small = store_and_weigh(frame)
+    return F.broadcast(stored) if is_small else stored
 
 
-def broadcast_copy(frame: DataFrame, row_bytes: int = 1024) -> DataFrame | None:
-    """A join side that is usually tiny, computed once and marked for broadcast; None if it exceeds the budget."""
-    table = fetch_if_small(frame, row_bytes)
-    return None if table is None else F.broadcast(frame.sparkSession.createDataFrame(table, frame.schema))
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """A join side of numbers that is known to have at most ``rows`` rows, marked for broadcast if those fit."""
+    row_bytes = 32 + 8 * len(frame.columns)
+    return F.broadcast(frame) if rows * row_bytes <= broadcast_bytes(frame.sparkSession) else frame
 
 
 def local_frame(spark: SparkSession, schema: str, columns: Mapping[str, Sequence] | None = None) -> DataFrame:
@@ -61,3 +60,18 @@ def local_frame(spark: SparkSession, schema: str, columns: Mapping[str, Sequence
     arrow_schema = to_arrow_schema(fields)
     table = pa.table(columns, schema=arrow_schema) if columns else arrow_schema.empty_table()
     return spark.createDataFrame(table, fields)
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes in memory."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"16 + coalesce(octet_length({value}), 0)"
+        case ArrayType(elementType=NumericType()):
+            return f"24 + 8L * coalesce(array_size({value}), 0)"
+        case ArrayType() | MapType():
+            return _bytes_of(f"string({value})", StringType())
+        case StructType():
+            return " + ".join(["16", *(_bytes_of(f"{value}.`{field.name}`", field.dataType) for field in kind)])
+        case _:
+            return "8"

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import fetch_if_small
+from shelfscout.bounded import store_and_weigh
 from shelfscout.encoders.base import Encoder, once_per_text
 from shelfscout.encoders.tokenizing import Occurrences
 from shelfscout.functions.text import tokens
@@ -58,10 +58,10 @@ class TokenVectorEncoder(Encoder):
     @cached_property
     def vocabulary(self) -> Vocabulary | None:
         """The weights in memory, or None if they exceed the broadcast budget."""
-        table = fetch_if_small(self.weights, row_bytes=8 * self.width + 32)
-        if table is None:
+        weights, is_small = store_and_weigh(self.weights)
+        if not is_small:
             return None
-        table = table.sort_by("token")
+        table = weights.toArrow().sort_by("token")
         return Vocabulary(table["token"].combine_chunks(), to_matrix(table["vector"], self.width))
 
     def encode(self, frame: DataFrame, text: str, output: str = "embedding") -> DataFrame:

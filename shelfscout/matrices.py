@@ -163,12 +163,12 @@ class SparseMatrix:
         return np.bincount(self.rows, self.values, self.shape[0])
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        """The product with a dense matrix. Rows with equally many entries are multiplied together."""
+        """The product with a dense matrix, in its precision. Rows with equally many entries are multiplied together."""
         entries = np.argsort(self.rows.astype(np.min_scalar_type(self.shape[0])), kind="stable")
         lengths = np.bincount(self.rows, minlength=self.shape[0])
         starts = np.cumsum(lengths) - lengths
-        columns, values = self.columns[entries], self.values[entries].astype(np.float64)
-        product = np.zeros((self.shape[0], dense.shape[1]))
+        columns, values = self.columns[entries], self.values[entries].astype(dense.dtype)
+        product = np.zeros((self.shape[0], dense.shape[1]), dense.dtype)
         for length, rows in rows_by_value(lengths):
             for part in portions(len(rows), 2 * CACHED_NUMBERS // max(length * dense.shape[1], 1)):
                 own = starts[rows[part], None] + np.arange(length)

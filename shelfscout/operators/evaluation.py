@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import broadcast_if_small
+from shelfscout.bounded import broadcast_if_few
 from shelfscout.encoders import Encoder
 from shelfscout.functions.grades import GRADE_SCORES, grade_name, query_split
 from shelfscout.functions.moments import Moments
@@ -163,7 +163,7 @@ def gain_interval(pairs: DataFrame, resamples: int = 2000, confidence: float = 0
         f"id DIV {size} AS resample", f"if(id < {size}, id, pmod(xxhash64({seed}L, id), {size})) + 1 AS position"
     )
     gains = (
-        draws.join(broadcast_if_small(per_query, queries, row_bytes=200), "position")
+        draws.join(broadcast_if_few(per_query, queries), "position")
         .groupBy("resample")
         .agg(*COSINE.merged(), *TUNED_COSINE.merged())
         .select("resample", (TUNED_COSINE.correlation() - COSINE.correlation()).alias("gain"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import broadcast_if_small
+from shelfscout.bounded import broadcast_if_few
 from shelfscout.functions.grades import label_score
 from shelfscout.sources.delimited import FILE_KINDS, LABELS, FileKind, fault, parse_records, with_fields
 from shelfscout.sources.multiline import join_broken_records
@@ -35,7 +35,7 @@ class Delivery:
         accepted = F.col("line_text") == self._by_kind(lambda kind: kind.header)
         self.files = self._lines.where("line_no = 1").withColumn("accepted", accepted).drop("line_no", "line_text")
         refused = self.files.where("NOT accepted").drop("accepted")
-        self._refused_ids = broadcast_if_small(refused.select("file_id"), _report_refusals(refused))
+        self._refused_ids = broadcast_if_few(refused.select("file_id"), _report_refusals(refused))
 
     def records(self, kind: FileKind, multiline: bool = False) -> DataFrame:
         """One typed row per record of the accepted files, malformed ones too, with its place and ``fault``.
@@ -77,9 +77,13 @@ class Delivery:
         return checked.where("reason IS NOT NULL")
 
     def _on_all_cores(self, lines: DataFrame) -> DataFrame:
-        """Parsing costs far more than a shuffle, so lines that come from fewer files than there are cores get one."""
-        comes_from_few_files = 0 < len(self._lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism
-        return lines.repartition("file_id", F.expr(f"line_no DIV {_LINES_PER_RUN}")) if comes_from_few_files else lines
+        """In a small table, the lines of one kind fall to a task or two. Parsing them costs more than a shuffle."""
+        return lines.repartition("file_id", F.expr(f"line_no DIV {_LINES_PER_RUN}")) if self._is_small_table else lines
+
+    @cached_property
+    def _is_small_table(self) -> bool:
+        cores = self._lines.sparkSession.sparkContext.defaultParallelism
+        return bool(self._lines.inputFiles()) and self._lines.rdd.getNumPartitions() <= cores
 
     def _by_kind(self, value_for: Callable[[FileKind], Column | str]) -> Column:
         return F.coalesce(*(F.when(F.col("file_name") == kind.file_name, value_for(kind)) for kind in self._kinds))

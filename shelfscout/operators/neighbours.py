@@ -22,15 +22,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from shelfscout.bounded import broadcast_if_small, fetch_if_small, task_bytes
+from shelfscout.bounded import broadcast_if_small, store_and_weigh, task_bytes
 from shelfscout.operators.ordering import top_per_group, with_position
 from shelfscout.operators.scoring import Scoring, search_batches
-from shelfscout.workspace import materialize
 
 # Hits per query.
 TOP_K = 5
 
 _MOST_GROUPS_IN_A_FILTER = 1000
+_ROW_BYTES = 64
 
 TaskSearch = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -79,14 +79,18 @@ def _hits_of_all_tasks(
     fields = [queries.schema[name] for name in _key_columns(queries)]
     fields += [products.schema[name] for name in ("product_id", *carry)]
     schema = StructType(fields).add(scoring.column, "double").add("cost", "double")
-    search, vector_bytes = partial(search_batches, scoring=scoring, k=k, carry=carry), 8 * scoring.width + 64
+    search = partial(search_batches, scoring=scoring, k=k, carry=carry)
+
+    # A task holds every vector as doubles, and beside each query its hits so far.
+    vector_bytes = 8 * scoring.width + _ROW_BYTES
+    query_bytes = vector_bytes + (k or 0) * (vector_bytes if "embedding" in carry else _ROW_BYTES)
     if broadcast_queries:
-        table = fetch_if_small(queries, vector_bytes)
-        if table is not None:
-            return _search_in_place(table, products, search, schema)
-        queries = materialize(queries)
-    tile_rows = max(task_bytes(queries.sparkSession) // vector_bytes, 1)
-    return _search_in_tiles(*_by_district(queries, products, groups_per_district), tile_rows, search, schema)
+        queries, is_small = store_and_weigh(queries, query_bytes)
+        if is_small:
+            return _search_in_place(queries.toArrow().combine_chunks(), products, search, schema)
+    askers, items = _by_district(queries, products, groups_per_district)
+    splits = _splits_of_large_districts(askers, items, query_bytes, vector_bytes)
+    return _search_in_tiles(askers, items, splits, search, schema)
 
 
 def _search_in_place(queries: pa.Table, products: DataFrame, search: TaskSearch, schema: StructType) -> DataFrame:
@@ -105,10 +109,9 @@ def _search_in_place(queries: pa.Table, products: DataFrame, search: TaskSearch,
 
 
 def _search_in_tiles(
-    askers: DataFrame, items: DataFrame, tile_rows: int, search: TaskSearch, schema: StructType
+    askers: DataFrame, items: DataFrame, splits: DataFrame, search: TaskSearch, schema: StructType
 ) -> DataFrame:
     """A tile is one part of a district's queries together with one part of its products."""
-    splits = _splits_of_large_districts(askers, items, tile_rows)
 
     def dealt(rows: DataFrame, side: str, other_side: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{name}_parts", F.lit(1)) for name in (side, other_side))
@@ -160,15 +163,15 @@ def _by_district(queries: DataFrame, products: DataFrame, groups_per_district: i
     )
 
 
-def _splits_of_large_districts(askers: DataFrame, items: DataFrame, tile_rows: int) -> DataFrame:
+def _splits_of_large_districts(askers: DataFrame, items: DataFrame, asker_bytes: int, item_bytes: int) -> DataFrame:
     """Into how many parts each side is cut, for the districts that exceed one tile."""
+    most_askers, most_items = (max(task_bytes(askers.sparkSession) // size, 1) for size in (asker_bytes, item_bytes))
     sides = askers.selectExpr("district", "true AS asks").unionByName(items.selectExpr("district", "false AS asks"))
     parts = sides.groupBy("district").agg(
-        F.greatest(F.ceil(F.count_if("asks") / tile_rows), F.lit(1)).alias("asker_parts"),
-        F.greatest(F.ceil(F.count_if(~F.col("asks")) / tile_rows), F.lit(1)).alias("item_parts"),
+        F.greatest(F.ceil(F.count_if("asks") / most_askers), F.lit(1)).alias("asker_parts"),
+        F.greatest(F.ceil(F.count_if(~F.col("asks")) / most_items), F.lit(1)).alias("item_parts"),
     )
-    large = materialize(parts.where("asker_parts > 1 OR item_parts > 1"))
-    return broadcast_if_small(large, large.count(), row_bytes=128)
+    return broadcast_if_small(parts.where("asker_parts > 1 OR item_parts > 1"))
 
 
 def _key_columns(queries: DataFrame) -> list[str]:

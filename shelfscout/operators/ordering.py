@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import broadcast_copy, hot_key_rows, local_frame
+from shelfscout.bounded import broadcast_if_small, hot_key_rows, local_frame
 from shelfscout.workspace import materialize
 
 Order = Sequence[str | Column]
@@ -87,8 +87,7 @@ def _shifts_in_groups(sizes: DataFrame, group: Sequence[str]) -> DataFrame:
     whole_group = Window.partitionBy(*group)
     shift = F.sum("amount").over(whole_group.orderBy("slice")) - F.col("last_count")
     shifts = sizes.select(*group, "slice", shift.alias("shift"), F.sum("amount").over(whole_group).alias("group_total"))
-    shared = broadcast_copy(shifts, row_bytes=64)
-    return shifts if shared is None else shared
+    return broadcast_if_small(shifts)
 
 
 def _shifts_overall(sizes: DataFrame) -> DataFrame:

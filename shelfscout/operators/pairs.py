@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import fetch_if_small, local_frame
+from shelfscout.bounded import local_frame, store_and_weigh
 from shelfscout.encoders import Encoder
 from shelfscout.functions.grades import label_score
 from shelfscout.functions.vectors import MEASURES_SCHEMA, is_finite, is_searchable, measure_pairs
@@ -29,8 +29,6 @@ from shelfscout.operators.skew import Salting, salted_join
 # No list is longer than this, however many judgments a product has.
 LIST_ROWS = 20_000
 
-_QUERY_BYTES = 4096
-
 
 @dataclass(frozen=True)
 class PairBatch:
@@ -97,6 +95,7 @@ class JudgedPairs:
         return replace(self, queries=queries, products=encoder.encode(self.products, "product_text", output))
 
     def without_texts(self) -> JudgedPairs:
+        """Encoded pairs without their texts, which then need not be shuffled."""
         return replace(self, queries=self.queries.drop("query"), products=self.products.drop("product_text"))
 
     def with_columns(self, compute: Callable[[PairBatch], Mapping], schema: str) -> DataFrame:
@@ -239,10 +238,11 @@ def similarities(judgments: DataFrame, query_vectors: DataFrame, product_vectors
 
 def _with_asker(pairs: DataFrame, queries: DataFrame) -> tuple[DataFrame, Broadcast | None]:
     """Add ``asker``: a row number in the broadcast queries, or if those exceed the budget, the query's whole row."""
-    spark, table = pairs.sparkSession, fetch_if_small(queries, _QUERY_BYTES)
+    queries, is_small = store_and_weigh(queries)
     pairs = pairs.where("product_id IS NOT NULL")
-    if table is None:
+    if not is_small:
         return salted_join(pairs, queries.select("query_id", F.struct("*").alias("asker")), "query_id"), None
+    spark, table = pairs.sparkSession, queries.toArrow().combine_chunks()
     numbers = {"query_id": table["query_id"], "asker": np.arange(len(table))}
     numbered = F.broadcast(local_frame(spark, "query_id bigint, asker int", numbers))
     return pairs.join(numbered, "query_id"), spark.sparkContext.broadcast(table)

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import broadcast_if_small
+from shelfscout.bounded import broadcast_if_few
 from shelfscout.functions.grades import RELEVANT_GRADE
 from shelfscout.functions.vectors import rounded_level
 from shelfscout.operators.ordering import number_sorted, sort_into_slices, top_per_group
@@ -88,7 +88,7 @@ def largest_disagreements(graded_cosines: DataFrame, products: DataFrame, querie
     ranked = materialize(listed.selectExpr("place + 1 AS rank", "pair.*"))
 
     def smallest(table: DataFrame, key: str, column: str) -> DataFrame:
-        wanted = table.join(broadcast_if_small(ranked.select(key), count), key, "left_semi")
+        wanted = table.join(broadcast_if_few(ranked.select(key), count), key, "left_semi")
         return wanted.groupBy(key).agg(F.min(column).alias(column))
 
     return (

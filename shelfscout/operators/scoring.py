@@ -130,19 +130,21 @@ class _Screen:
         for searchers, rows in runs:
             products, largest = right[rows].T, squares[rows].max()
             for part in portions(len(searchers), _SCORES_AT_ONCE // len(rows)):
-                numbers = searchers[part]
-                floors = left.take(numbers, axis=0) @ products
+                numbers, floors = self._with_a_chance(searchers[part], left.take(searchers[part], axis=0) @ products)
                 passing = floors <= self.limit[numbers, None].astype(floors.dtype)
                 if self.k and np.count_nonzero(passing) > 2 * self.k * len(numbers):
                     # The k-th lowest bound, plus its doubt, is itself a limit.
-                    loose = np.flatnonzero(passing.sum(axis=1, dtype=np.int32) > self.k)
-                    kth = np.partition(floors[loose], self.k - 1, axis=1)[:, self.k - 1]
-                    doubt = 2 * error * (self.squares[numbers[loose]] + largest) + 2 * self.half_step
-                    self._tighten(numbers[loose], kth + doubt)
+                    kth = np.partition(floors, self.k - 1, axis=1)[:, self.k - 1]
+                    self._tighten(numbers, kth + 2 * error * (self.squares[numbers] + largest) + 2 * self.half_step)
                     passing = floors <= self.limit[numbers, None].astype(floors.dtype)
                 askers, columns = np.divmod(matrices.rare_trues(passing), len(rows))
                 yield numbers[askers], rows[columns], floors[askers, columns]
 
+    def _with_a_chance(self, numbers: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Once limits are tight, most queries are done with a run after one look at their lowest bound."""
+        hopeful = floors.min(axis=1) <= self.limit[numbers]
+        return numbers[hopeful], floors[hopeful]
+
     def _bounding_factors(self, vectors: np.ndarray, squares: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
         """Matrices whose product is each cost less ``error`` times both squared lengths: a lower bound."""
         precision = matrices.fastest_precision(self.squares, squares) if self.scoring.decimals is None else np.float64

@@ -11,8 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import broadcast_bytes, broadcast_copy, hot_key_rows, row_bytes_of
-from shelfscout.workspace import materialize_with_total
+from shelfscout.bounded import hot_key_rows, store_and_weigh
 
 # This bounds the broadcast list of hot keys. Any other key holds under a millionth of the rows and is joined unsalted.
 MOST_HOT_KEYS = 1_000_000
@@ -61,16 +60,14 @@ def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
 def lookup_join(left: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The inner join with a side that is usually tiny: a broadcast if it is, and a salted join if not."""
-    shared = broadcast_copy(lookup)
-    return salted_join(left, lookup, key) if shared is None else left.join(shared, key)
+    lookup, is_small = store_and_weigh(lookup)
+    return left.join(F.broadcast(lookup), key) if is_small else salted_join(left, lookup, key)
 
 
 def fetch_details(hits: DataFrame, details: DataFrame, key: str) -> DataFrame:
     """Join hits to the bulky ``details`` of their ``key``. Few hits are broadcast, so that only a scan is needed."""
-    hits, size = materialize_with_total(hits, row_bytes_of(hits))
-    if size <= broadcast_bytes(hits.sparkSession):
-        return F.broadcast(hits).join(details, key)
-    return salted_join(hits, details, key)
+    hits, is_small = store_and_weigh(hits)
+    return F.broadcast(hits).join(details, key) if is_small else salted_join(hits, details, key)
 
 
 def _hot_keys(frame: DataFrame, key: str) -> DataFrame | None:

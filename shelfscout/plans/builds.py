@@ -22,7 +22,6 @@ from shelfscout.model import ProductSearch
 from shelfscout.operators import catalog
 from shelfscout.operators.evaluation import agreement_by_encoder
 from shelfscout.operators.ingest import Delivery
-from shelfscout.operators.pairs import JudgedPairs
 from shelfscout.plans import inputs
 from shelfscout.sources.index import BASE, TUNED
 from shelfscout.sources.metrics_log import MetricsLog
@@ -72,8 +71,9 @@ def build_base_model(lines: DataFrame, encoder: Encoder, home: str, judged_only:
     """
     spark, tables_dir = lines.sparkSession, f"{home}/tables"
     Delivery(lines).store(tables_dir)
-    figures = _release(spark, tables_dir, home, {BASE: encoder}, inputs.text_pairs(spark, tables_dir), judged_only)
-    return figures.select("variant", "documents", "pairs", "cos_sim", "corr_coef")
+    figures = agreement_by_encoder(inputs.text_pairs(spark, tables_dir), {BASE: encoder})
+    released = _release(home, BASE, encoder, figures.withColumnRenamed("encoder", "variant"), tables_dir, judged_only)
+    return released.select("variant", "documents", "pairs", "cos_sim", "corr_coef")
 
 
 def build_tuned_model(
@@ -86,9 +86,8 @@ def build_tuned_model(
     """
     if base.kind not in _TUNERS:
         raise ValueError(f"A {base.kind} encoder has no weights to tune.")
-    pairs = inputs.text_pairs(spark, tables_dir)
-    tuned = _TUNERS[base.kind](base, pairs)
-    figures = _release(spark, tables_dir, home, {BASE: base, TUNED: tuned}, pairs, judged_only)
+    outcome = _TUNERS[base.kind](base, inputs.text_pairs(spark, tables_dir))
+    figures = _release(home, TUNED, outcome.encoder, outcome.figures(), tables_dir, judged_only)
     measures = [
         F.max(F.when(F.col("variant") == variant, F.col(name))).alias(f"{variant}_{name}")
         for variant in (BASE, TUNED)
@@ -103,19 +102,19 @@ def registry(spark: SparkSession, home: str, model_name: str) -> ModelRegistry:
 
 
 def _release(
-    spark: SparkSession, tables_dir: str, home: str, encoders: dict[str, Encoder], pairs: JudgedPairs, judged_only: bool
+    home: str, variant: str, encoder: Encoder, figures: DataFrame, tables_dir: str, judged_only: bool
 ) -> DataFrame:
-    """Release the last of the ``encoders`` as the variant of its name, and return the figures of all.
+    """Save, index, log and register, in that order, so that a failure leaves production as it was.
 
-    Registering comes last, so that a failure leaves production as it was.
+    Returns the ``figures``, of which the row of this ``variant`` is logged, with the number of documents.
     """
-    variant, run_id, documents = list(encoders)[-1], new_id(), inputs.documents(spark, tables_dir)
+    spark, run_id = figures.sparkSession, new_id()
+    documents = inputs.documents(spark, tables_dir)
     if judged_only:
         queries, judgments = load_tables(spark, tables_dir, "search_queries", "judgments")
         documents = catalog.with_judged_rows(documents, queries, judgments).where("judged")
-    model = ProductSearch.build(documents, encoders[variant], f"{home}/models/{run_id}", variant)
-    figures = agreement_by_encoder(pairs, encoders | {variant: model.encoder})
-    figures = materialize(figures.withColumnRenamed("encoder", "variant"))
+    model = ProductSearch.build(documents, encoder, f"{home}/models/{run_id}", variant)
+    figures = materialize(figures)
     MetricsLog(spark, f"{home}/metrics").append(figures.where(F.col("variant") == variant), run_id)
     registry(spark, home, variant).register(f"{home}/models/{run_id}", model.index, run_id, judged_only)
     return figures.withColumn("documents", F.lit(total_rows(model.index.snapshot().documents)).cast("bigint"))

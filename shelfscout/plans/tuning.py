@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from shelfscout.bounded import local_frame
 from shelfscout.encoders import SentenceModelEncoder
 from shelfscout.functions.grades import HOLDOUT, TRAIN
-from shelfscout.functions.moments import Moments
 from shelfscout.operators import evaluation
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import with_position
@@ -23,12 +22,12 @@ from shelfscout.sources.index import BASE, TUNED, EmptyBuildError, VectorIndex
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.metrics_log import METRICS, MetricsLog
 from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, store_table
-from shelfscout.tuning import sentence_head
 from shelfscout.tuning.least_squares import cross_validate, fit_dimension_weights
 from shelfscout.tuning.projection import fit_projection_matrix
 from shelfscout.tuning.reranker import predict_held_out
 from shelfscout.tuning.reweighting import report_clamped, reweighted, reweighted_with_cosine
 from shelfscout.tuning.scales import fit_scales
+from shelfscout.tuning.sentence_head import fine_tune
 from shelfscout.tuning.token_vectors import tune_encoder
 from shelfscout.workspace import output_folder
 
@@ -141,7 +140,7 @@ def fit_projection(
 
 def tune_token_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fine-tune the base encoder on all graded text pairs, and save it in a new folder for ``load_encoder``."""
-    tuned = tune_encoder(inputs.token_encoder(spark, data_dir), inputs.text_pairs(spark, data_dir))
+    tuned = tune_encoder(inputs.token_encoder(spark, data_dir), inputs.text_pairs(spark, data_dir)).encoder
     tuned.save(spark, output_folder(spark, output_dir))
     return tuned.weights.withColumnRenamed("vector", "tuned_vector")
 
@@ -153,12 +152,9 @@ def fine_tune_sentence_model(
 
     Returns the quality figures and the loss over all graded text pairs, before and after.
     """
-    base = SentenceModelEncoder(spark, model_path)
-    pairs = sentence_head.encode_pairs(base, inputs.text_pairs(spark, data_dir))
-    layer = sentence_head.train_layer(pairs, base.width)
-    base.with_layer(layer).save(spark, output_folder(spark, output_dir))
-    variants = {BASE: Moments("cosine", weight="weight"), TUNED: Moments("tuned_cosine", weight="weight")}
-    return evaluation.agreement_by_variant(sentence_head.cosines_with_and_without(pairs, layer), variants)
+    outcome = fine_tune(SentenceModelEncoder(spark, model_path), inputs.text_pairs(spark, data_dir))
+    outcome.encoder.save(spark, output_folder(spark, output_dir))
+    return outcome.figures()
 
 
 def learned_reranker(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:

@@ -15,6 +15,7 @@ SETTINGS = {
     # A narrow shuffled row stands for much vector work, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Both make the calls between Python and the JVM cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
 }

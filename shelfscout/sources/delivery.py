@@ -5,7 +5,7 @@ Every ingest job works on such a table, so a large file is spread over many task
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import broadcast_if_small
@@ -42,15 +42,19 @@ def number_lines(located: DataFrame, kind: FileKind | None = None) -> DataFrame:
     """
     read = materialize(located.withColumn("read_no", F.monotonically_increasing_id()))
     splits = read.groupBy("file_path", "split_start").agg(
-        F.expr("count(1) AS lines"), F.expr("max(read_no) AS last_read_no")
+        F.count("*").alias("lines"), F.max("read_no").alias("last_read_no")
     )
-    lines_so_far = "sum(lines) OVER (PARTITION BY file_path ORDER BY split_start)"
-    shifts = materialize(splits.selectExpr("file_path", "split_start", f"{lines_so_far} - last_read_no AS shift"))
-    file_name = f"'{kind.file_name}'" if kind else f"regexp_extract(file_path, r'{_KIND_IN_PATH}', 1) || '.csv'"
-    named = shifts.selectExpr("*", "xxhash64(file_path) AS file_id", f"{file_name} AS file_name")
-    return read.join(broadcast_if_small(named, shifts.count(), 1024), ["file_path", "split_start"]).selectExpr(
-        "file_id", "read_no + shift AS line_no", "file_name", "line_text", "file_path"
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
+    name_in_path = F.concat(F.regexp_extract("file_path", _KIND_IN_PATH, 1), F.lit(".csv"))
+    described = splits.withColumns(
+        {
+            "shift": lines_so_far - F.col("last_read_no"),
+            "file_id": F.xxhash64("file_path"),
+            "file_name": F.lit(kind.file_name) if kind else name_in_path,
+        }
     )
+    numbered = read.join(broadcast_if_small(described), ["file_path", "split_start"])
+    return numbered.selectExpr("file_id", "read_no + shift AS line_no", "file_name", "line_text", "file_path")
 
 
 def export_files(

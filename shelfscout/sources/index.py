@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import broadcast_if_small
+from shelfscout.bounded import broadcast_if_few
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.segments import ROWS_PER_FILE, Segment, SegmentFolder, total_rows
 
@@ -111,7 +111,7 @@ class VectorIndex:
         if not snapshot.changes:
             return documents
         changed_ids = self.segments.read(snapshot.changes).select("product_id")
-        changed_ids = broadcast_if_small(changed_ids, total_rows(snapshot.changes))
+        changed_ids = broadcast_if_few(changed_ids, total_rows(snapshot.changes))
         return documents.join(changed_ids, "product_id", "left_anti").unionByName(self._newest_changes(snapshot))
 
     def _newest_changes(self, snapshot: Snapshot) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.sources.delimited import QUOTED_BODY
 
-STRETCH_LINES = 50_000
+STRETCH_LINES = 10_000
 
 _CLOSED_FIELD = rf'(?:"{QUOTED_BODY}"|(?!"))[^\t]*+'
 _ENDS_INSIDE_QUOTES = rf'^(?:{_CLOSED_FIELD}\t)*+"{QUOTED_BODY}\z'

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import broadcast_if_small
+from shelfscout.bounded import broadcast_if_few
 from shelfscout.operators.evaluation import COSINE, agreement
 from shelfscout.operators.ingest import Delivery
 from shelfscout.operators.pairs import scored_judgments, vector_pairs, with_cosines
@@ -54,7 +54,7 @@ class JudgmentMetrics(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # A small batch needs few of the product vectors, and only those are shuffled.
-        judged = broadcast_if_small(batch.select("product_id").distinct(), batch.count())
+        judged = broadcast_if_few(batch.select("product_id").distinct(), batch.count())
         products = self._product_vectors.join(judged, "product_id", "left_semi")
         pairs = vector_pairs(batch, self._query_vectors, products, self._width)
         per_query = with_cosines(pairs, self._width).groupBy("query_id").agg(*COSINE.of_rows())

@@ -12,14 +12,13 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from shelfscout.encoders import SentenceModelEncoder
-from shelfscout.matrices import pair_dots, portions, row_dots, row_norms, unit_rows
+from shelfscout.matrices import portions, row_dots, row_norms
 from shelfscout.operators.batching import TRAINING_BATCH_SIZE
 from shelfscout.operators.blocks import Block, StoredBlocks
 from shelfscout.operators.pairs import JudgedPairs
+from shelfscout.tuning.outcome import TuningOutcome
 
 # Steps over which the learning rate rises from 0.
 WARMUP_STEPS = 100
@@ -42,14 +41,16 @@ class Schedule:
         return self.peak_rate * max(self.steps - step, 1) / max(self.steps - self.warmup_steps, 1)
 
 
-def fine_tune(encoder: SentenceModelEncoder, text_pairs: JudgedPairs) -> SentenceModelEncoder:
-    """The encoder after one epoch of the cosine loss over all graded text pairs."""
-    return encoder.with_layer(train_layer(encode_pairs(encoder, text_pairs), encoder.width))
-
-
-def encode_pairs(encoder: SentenceModelEncoder, text_pairs: JudgedPairs) -> StoredBlocks:
-    """The network is frozen, so it reads each text once, however often the layer is trained or measured."""
-    return text_pairs.encoded(encoder).without_texts().stored_vectors(encoder.width)
+def fine_tune(encoder: SentenceModelEncoder, text_pairs: JudgedPairs) -> TuningOutcome:
+    """One epoch of the cosine loss over all graded text pairs. The frozen network reads each text once."""
+    pairs = text_pairs.encoded(encoder).without_texts().stored_vectors(encoder.width)
+    layer = train_layer(pairs, encoder.width)
+    return TuningOutcome(
+        encoder.with_layer(layer),
+        pairs,
+        before=lambda block: (block["queries"], block["products"]),
+        after=lambda block: (block["queries"] @ layer, block["products"] @ layer),
+    )
 
 
 def train_layer(
@@ -76,20 +77,6 @@ def train_layer(
     return layer
 
 
-def cosines_with_and_without(pairs: StoredBlocks, layer: np.ndarray) -> DataFrame:
-    """Each pair's score and weight, its ``cosine`` before the layer and its ``tuned_cosine`` after it."""
-
-    def measure(block: Block) -> pa.RecordBatch:
-        def cosines(queries: np.ndarray, products: np.ndarray) -> np.ndarray:
-            return pair_dots(unit_rows(queries), unit_rows(products), block["query_rows"], block["product_rows"])
-
-        sides = block["queries"], block["products"]
-        measured = {"cosine": cosines(*sides), "tuned_cosine": cosines(*(side @ layer for side in sides))}
-        return pa.record_batch({"score": block["scores"], "weight": block["weights"].astype(np.int64), **measured})
-
-    return pairs.map(measure, "score double, weight bigint, cosine double, tuned_cosine double")
-
-
 def batch_gradient(layer: np.ndarray, batch: Batch) -> np.ndarray:
     """The gradient of a batch's mean (cosine - score)² by the layer."""
     vectors, scores, weights = batch

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 
@@ -12,14 +14,15 @@ from shelfscout.matrices import SparseMatrix, row_norms, to_vectors
 from shelfscout.operators.blocks import Block
 from shelfscout.operators.pairs import JudgedPairs, PairBatch
 from shelfscout.tuning.descent import cosine_loss, minimise
+from shelfscout.tuning.outcome import TuningOutcome
 
 
 def tune_encoder(
     encoder: TokenVectorEncoder, text_pairs: JudgedPairs, target: float = 0.5, most_steps: int = 20
-) -> TokenVectorEncoder:
-    """The encoder after passes over all graded pairs, until their loss is the share ``target`` of what it was.
+) -> TuningOutcome:
+    """Pass over all graded pairs, until their loss is the share ``target`` of what it was.
 
-    Its weights also tell which tokens were ``seen`` in a pair. The others keep their vectors.
+    The new weights also tell which tokens were ``seen`` in a pair. The others keep their vectors.
     """
     if encoder.vocabulary is None:
         raise ValueError(f"Tuning sends the token vectors to every task; raise {BROADCAST_BYTES_SETTING}.")
@@ -27,10 +30,11 @@ def tune_encoder(
     blocks = text_pairs.blocks(lambda batch: [_pack(batch, known)]).stored("scores")
     occurrences, stiffness = blocks.sum(lambda block: _token_usage(block, vectors), (2, len(known)))
     mobility = 1 / (stiffness + 0.1 * stiffness.mean() + 1e-30)
-    tuned = minimise(blocks, _block_loss, vectors, most_steps, target, mobility[:, None])
-    columns = {"token": known, "seen": occurrences > 0, "vector": to_vectors(tuned.astype(np.float32))}
+    tuned = minimise(blocks, _block_loss, vectors, most_steps, target, mobility[:, None]).astype(np.float32)
+    columns = {"token": known, "seen": occurrences > 0, "vector": to_vectors(tuned)}
     weights = local_frame(encoder.weights.sparkSession, "token string, seen boolean, vector array<float>", columns)
-    return TokenVectorEncoder(weights, encoder.width)
+    before, after = (partial(_text_sums, vectors=table.astype(np.float64)) for table in (vectors, tuned))
+    return TuningOutcome(TokenVectorEncoder(weights, encoder.width), blocks, before, after)
 
 
 def _pack(batch: PairBatch, known: pa.Array) -> Block:
@@ -46,11 +50,15 @@ def _token_counts(block: Block, tokens: int) -> SparseMatrix:
     return SparseMatrix(block["texts"], block["tokens"], block["counts"], (block["sides"].sum(), tokens))
 
 
+def _text_sums(block: Block, vectors: np.ndarray) -> list[np.ndarray]:
+    """The summed token vectors of the queries, and of the products."""
+    return np.split(_token_counts(block, len(vectors)) @ vectors, block["sides"][:1])
+
+
 def _block_loss(block: Block, vectors: np.ndarray) -> tuple[float, np.ndarray]:
-    counts = _token_counts(block, len(vectors))
-    queries, products = np.split(counts @ vectors, block["sides"][:1])
-    loss, by_query, by_product = cosine_loss(queries, products, block)
-    return loss, counts.transposed() @ np.concatenate([by_query, by_product])
+    """Single precision is enough to find the way down."""
+    loss, by_query, by_product = cosine_loss(*_text_sums(block, vectors.astype(np.float32)), block)
+    return loss, _token_counts(block, len(vectors)).transposed() @ np.concatenate([by_query, by_product])
 
 
 def _token_usage(block: Block, vectors: np.ndarray) -> np.ndarray:

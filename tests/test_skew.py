@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, TASK_BYTES_SETTING, fetch_if_small
+from shelfscout.bounded import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, TASK_BYTES_SETTING, store_and_weigh
 from shelfscout.operators import pairs
 from shelfscout.operators.skew import Salting, fetch_details, lookup_join
 from shelfscout.plans import (
@@ -56,10 +56,13 @@ def test_a_side_is_broadcast_only_within_the_budget(spark, configure, join, budg
     assert joined.count() == 50
 
 
-def test_few_but_long_rows_exceed_the_budget(spark, configure):
+@pytest.mark.parametrize(
+    "value", ["repeat('oak', n)", "array_repeat(1D, n)", "array_repeat('oak', n)", "struct(array_repeat(1, n) AS x)"]
+)
+def test_one_long_row_exceeds_the_budget(spark, configure, value):
     configure({BROADCAST_BYTES_SETTING: 1000})
-    assert fetch_if_small(frame(spark, "text string", [("oak",)]), row_bytes=10) is not None
-    assert fetch_if_small(frame(spark, "text string", [("oak" * 500,)]), row_bytes=10) is None
+    rows = (frame(spark, "n int", [(length,), (None,)]).selectExpr(f"{value} AS value") for length in (1, 500))
+    assert [is_small for _, is_small in map(store_and_weigh, rows)] == [True, False]
 
 
 def test_the_judgments_of_one_product_reach_tasks_in_bounded_lists(spark, monkeypatch):
