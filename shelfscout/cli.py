@@ -43,8 +43,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfscout").setLevel(logging.INFO)
     if options.command == "jobs":
-        for name, job in available_jobs().items():
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in available_jobs().items()))
         return
     try:
         result = options.action(get_spark(options.master), options)

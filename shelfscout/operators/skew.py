@@ -72,11 +72,13 @@ def fetch_details(hits: DataFrame, details: DataFrame, key: str) -> DataFrame:
 
 def _hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
     """(key_hash, key_parts) of the keys that need several tasks, estimated from a sample; None if none does."""
-    part_rows = hot_key_rows(frame.sparkSession)
+    keys, part_rows = frame.select(key), hot_key_rows(frame.sparkSession)
+    if keys.rdd.getNumPartitions() <= 1:
+        # One task reads this side whole, so one task can also take any key of it.
+        return None
     draws = min(_DRAWS_PER_PART, part_rows)
     hot = (
-        frame.select(key)
-        .dropna()
+        keys.dropna()
         .sample(draws / part_rows, seed=0)
         .groupBy(F.xxhash64(F.col(key).cast("string")).alias("key_hash"))
         .agg(F.expr(f"int(ceil(count(1) / {draws})) AS key_parts"))

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from shelfscout.sources import files
 from shelfscout.sources.index import VectorIndex
 from shelfscout.sources.ledger import Ledger
 
@@ -33,6 +34,7 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, path: str, name: str):
         self.name = name
+        self._spark = spark
         self._ledger = Ledger(spark, f"{path}/{name}")
 
     def register(self, folder: str, index: VectorIndex, run_id: str, judged_only: bool = False) -> ModelVersion:
@@ -40,6 +42,7 @@ class ModelRegistry:
         if index.snapshot().number == 0:
             raise ValueError(f"The index at {index.path} is empty or not complete, and cannot go to production.")
         number, state = self._state()
+        folder = files.absolute(self._spark, folder)
         entry = {"folder": folder, "variant": index.variant, "run_id": run_id, "judged_only": judged_only}
         versions = [*state["versions"], entry]
         self._ledger.append({"versions": versions, "production": len(versions)}, after=number)

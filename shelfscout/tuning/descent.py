@@ -16,6 +16,9 @@ logger = logging.getLogger(__name__)
 FIRST_GAIN = 0.25
 STEP_BACK = 0.3
 
+# The descent has stalled once two successful steps together take less than this share off the loss.
+STALLED_GAIN = 0.02
+
 BlockLoss = Callable[[Block, np.ndarray], tuple[float, np.ndarray]]
 
 
@@ -43,12 +46,13 @@ def minimise(
 
     ``block_loss`` gives a block's summed loss and its gradient. ``mobility`` says how far each parameter
     should move for the same gradient. A step that does not help is undone and tried again shorter.
-    The descent ends early once the loss is down to the share ``target`` of what it was.
+    The descent ends early once it stalls, or the loss is down to the share ``target`` of what it was.
     """
     point, (loss, gradient) = start, _mean_loss(blocks, block_loss, start)
-    history, length, low_enough = [], 1.0, target * loss
+    history, length, losses = [], 1.0, [loss]
     for step in range(1, most_steps + 1):
-        if loss <= low_enough or not gradient.any():
+        has_stalled = len(losses) > 2 and loss > (1 - STALLED_GAIN) * losses[-3]
+        if has_stalled or loss <= target * losses[0] or not gradient.any():
             break
         move = length * _direction(loss, gradient, history, mobility)
         new_loss, new_gradient = _mean_loss(blocks, block_loss, point + move)
@@ -59,6 +63,7 @@ def minimise(
         if np.vdot(move, new_gradient - gradient) > 0:
             history.append((move, new_gradient - gradient))
         point, loss, gradient, length = point + move, new_loss, new_gradient, 1.0
+        losses.append(loss)
     return point
 
 

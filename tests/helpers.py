@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
@@ -44,10 +46,17 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert [(got, wanted) for got, wanted in pairs if not _close(got, wanted)][:3] == []
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of ``result``, as far as adaptive execution has settled it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan with which ``result`` was computed."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(result)
 
 
 def _column_types(table: pa.Table) -> list[tuple]:

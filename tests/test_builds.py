@@ -32,6 +32,7 @@ def test_a_rerun_replaces_production_and_a_failed_run_does_not(spark, awkward_ta
     with pytest.raises(ValueError, match="not complete"):
         builds.base_search_build(spark, awkward_catalog.write(tmp_path, empty=("feed_lines",)), home)
     registry = builds.registry(spark, home, "base")
+    assert registry.get().folder.startswith(f"file:{home}/models/")
     assert ProductSearch.load_version(spark, registry.get()).index.read().count() == first.documents
 
     registry.promote(1)

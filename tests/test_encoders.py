@@ -5,10 +5,13 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfscout.bounded import BROADCAST_BYTES_SETTING
 from shelfscout.encoders import HashingEncoder, SentenceModelEncoder, load_encoder, sentence_model
+from shelfscout.encoders.tokenizing import Occurrences
+from shelfscout.functions.text import tokens
 from shelfscout.plans import inputs, tuning
 from shelfscout.tuning.sentence_head import Schedule
 from tests import brute_force, tiny_model
@@ -32,6 +35,17 @@ def reloaded(spark, encoder, tmp_path):
     return load_encoder(spark, f"{tmp_path}/saved")
 
 
+def test_tasks_find_the_same_tokens_as_the_column_expression(spark):
+    characters = [chr(code) for code in range(0x2200)]
+    texts = [None, "", " ", *(f"A{character}b {character}" for character in characters)]
+    found = Occurrences.in_texts(pa.array(["sliced off", *texts])[1:])
+    in_task = [[] for _ in texts]
+    for row, token in zip(found.rows, found.distinct.take(found.numbers).to_pylist()):
+        in_task[row].append(token)
+    rows = frame(spark, "number int, text string", list(enumerate(texts))).orderBy("number")
+    assert in_task == [row[0] for row in rows.select(tokens("text")).collect()]
+
+
 @pytest.mark.parametrize("budget", [1 << 20, 1], ids=["broadcast", "joined"])
 def test_token_vectors_add_up(spark, configure, awkward_tables, tmp_path, budget):
     configure({BROADCAST_BYTES_SETTING: budget})

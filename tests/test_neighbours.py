@@ -96,6 +96,12 @@ def test_short_and_empty_sides(spark, layout, points):
     assert nearest(queries.where("query_id < 0"), products, Scoring(4)).count() == 0
 
 
+def test_unusable_and_zero_vectors_neither_search_nor_are_found(spark, layout):
+    vectors = list(enumerate([[1, 2], None, [], [1], [1, 2, 3], [0, -0.0], [1, None], [1, np.nan], [1, np.inf]]))
+    queries, products = (frame(spark, table, vectors) for table in ("query_vectors", "product_vectors"))
+    assert rows_of(nearest(queries, products, Scoring(2))) == [(0, 1, 0, 0.0)]
+
+
 def test_an_unknown_metric_is_refused():
     with pytest.raises(ValueError, match="manhattan"):
         Scoring(4, "manhattan")

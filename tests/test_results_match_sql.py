@@ -1,14 +1,18 @@
-"""Every job whose result SQL can state returns that result, on odd rows and on ordinary ones."""
+"""Every job whose result SQL can state returns that result, on odd rows and on ordinary ones.
+
+None of them gets there by a cross join or a row-at-a-time Python function.
+"""
 
 from __future__ import annotations
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from shelfscout.cli import available_jobs
-from tests.helpers import assert_same_result, run_sql
+from tests.helpers import assert_same_result, plan_of, run_sql
 
 
 def jobs_with_sql():
@@ -24,4 +28,6 @@ def test_job_matches_its_sql(spark, request, data, job, sql):
     data_dir = request.getfixturevalue(data)
     expected = run_sql(data_dir, sql)
     assert expected.num_rows > 0
-    assert_same_result(job(spark, data_dir), expected)
+    result = job(spark, data_dir)
+    assert_same_result(result, expected)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))

@@ -90,5 +90,6 @@ def test_the_judgments_of_one_product_reach_tasks_in_bounded_lists(spark, monkey
 )
 def test_jobs_keep_their_results_when_nothing_is_small(spark, configure, awkward_tables, job, sql):
     budgets = {BROADCAST_BYTES_SETTING: 1, TASK_BYTES_SETTING: 20_000, HOT_KEY_ROWS_SETTING: 5}
-    configure(budgets | {"spark.sql.autoBroadcastJoinThreshold": -1})
+    many_tasks = {"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    configure(budgets | many_tasks | {"spark.sql.autoBroadcastJoinThreshold": -1})
     assert_same_result(job(spark, awkward_tables), run_sql(awkward_tables, sql))
