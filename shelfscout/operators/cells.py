@@ -27,6 +27,9 @@ MOST_CELLS = 16_384
 _SAMPLE_PER_CELL = 12
 _SMALLEST_SAMPLE = 1024
 
+# A cell that is still empty after this many passes is given up.
+_PASSES_TO_FILL = 10
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -104,7 +107,7 @@ def train_cells(
 ) -> Cells:
     """Group the vectors into ``count`` compact cells by k-means, by default twice the root of their number.
 
-    No cell is empty; there are fewer only if there are fewer distinct vectors. Passes over all rows go
+    No cell is empty; there are fewer only if fewer vectors can be told apart. Passes over all rows go
     on until moving every vector to its nearest centre would gain at most ``tolerance`` of the summed
     squared distances, or ``most_passes`` are made.
     """
@@ -117,7 +120,7 @@ def train_cells(
     anchors = clustering.starting_points(sample, count, seed)
     anchors = anchors[clustering.neighbourly_order(anchors)]
 
-    cells, spread, passes = None, math.inf, 0
+    cells, spread, passes, misses = None, math.inf, 0, 0
     while cells is None or passes < most_passes:
         totals = vectors.sum(partial(clustering.cluster_totals, points=anchors), (len(anchors), vectors.width + 2))
         passes += 1
@@ -127,7 +130,8 @@ def train_cells(
         centres = clustering.cluster_means(totals, anchors)
         cells = Cells(anchors, centres, sizes) if sizes.all() else None
         spread = cost - sizes @ row_squares(centres - anchors)
-        anchors = _with_empty_cells_moved(centres, sizes, sample)
+        misses += cells is None
+        anchors = _with_empty_cells_moved(centres, sizes, sample) if misses < _PASSES_TO_FILL else centres[sizes > 0]
     logger.info("Grouped %d vectors into %d cells in %d passes", len(vectors), len(cells), passes)
     return cells
 

@@ -158,13 +158,17 @@ class _Screen:
 
     def _runs(self, block: pa.RecordBatch, vectors: np.ndarray) -> Iterator[Run]:
         if self.groups is None:
-            groups, searchers = np.zeros(len(block), dtype=int), {0: np.arange(len(self.vectors))}
+            groups, turns = np.zeros(len(block), dtype=int), [{0: np.arange(len(self.vectors))}]
         else:
-            names, searchers = self.groups
+            names, turns = self.groups
             groups = np.asarray(pc.index_in(block["group"], names).fill_null(-1))
         rows = _rows_that_can_win(groups, np.asarray(block["product_id"]), vectors, self.k or len(block))
-        for group, members in rows_by_value(groups[rows]):
-            yield from ((searchers[group], rows[members[part]]) for part in portions(len(members), _PRODUCTS_AT_ONCE))
+        runs = [
+            (group, rows[members[part]])
+            for group, members in rows_by_value(groups[rows])
+            for part in portions(len(members), _PRODUCTS_AT_ONCE)
+        ]
+        return ((searchers[group], run) for searchers in turns for group, run in runs if group in searchers)
 
     def _tighten(self, numbers: np.ndarray, limits: np.ndarray) -> None:
         self.limit[numbers] = np.minimum(self.limit[numbers], limits)
@@ -181,10 +185,19 @@ def _rows_that_can_win(groups: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
     return order[matrices.places_in_runs(starts_run) < k]
 
 
-def _searchers_by_group(groups: Lists) -> tuple[pa.Array, dict[int, np.ndarray]]:
-    """The searched groups, and by their place the numbers of the queries that list them."""
+def _searchers_by_group(groups: pa.ChunkedArray) -> tuple[pa.Array, list[dict[int, np.ndarray]]]:
+    """The searched groups, and for each of two turns the numbers of the queries that search each group.
+
+    A query's first group has the first turn. It tends to hold the best hits, which set a tight limit for the rest.
+    """
     listed, numbers = pc.list_flatten(groups.combine_chunks()).dictionary_encode(), matrices.element_rows(groups)
-    return listed.dictionary, {place: numbers[entries] for place, entries in rows_by_value(np.asarray(listed.indices))}
+
+    def by_group(places: np.ndarray, searchers: np.ndarray) -> dict[int, np.ndarray]:
+        return {place: searchers[entries] for place, entries in rows_by_value(places)}
+
+    is_first = np.diff(numbers, prepend=-1) != 0
+    turns = [by_group(np.asarray(listed.indices)[turn], numbers[turn]) for turn in (is_first, ~is_first)]
+    return listed.dictionary, turns
 
 
 def _gathered(parts: Iterable[tuple[np.ndarray, ...]], at_least: int) -> Iterator[list[np.ndarray]]:

@@ -102,9 +102,14 @@ FEED = [
 ]
 
 
-def write(folder: Path, seed: int = 0, empty: tuple[str, ...] = ()) -> str:
-    """Store all tables in ``folder``; those named in ``empty`` get no rows."""
-    for name, rows in _tables(random.Random(seed)).items():
+def write(folder: Path, seed: int = 0, empty: tuple[str, ...] = (), learnable: bool = False) -> str:
+    """Store all tables in ``folder``; those named in ``empty`` get no rows.
+
+    The odd rows are graded at random. ``learnable`` adds rows whose grades follow a rule.
+    """
+    added = _learnable_rows(random.Random(seed)) if learnable else {}
+    for name, odd_rows in _tables(random.Random(seed)).items():
+        rows = odd_rows + added.get(name, [])
         schema = pa.schema(
             [(column.split()[0], ARROW_TYPES[column.split()[1]]) for column in SCHEMAS[name].split(", ")]
         )
@@ -113,6 +118,25 @@ def write(folder: Path, seed: int = 0, empty: tuple[str, ...] = ()) -> str:
     return str(folder)
 
 
+def _learnable_rows(draw: random.Random) -> dict[str, list[tuple]]:
+    """A pair is exact if both are of the same kind. The first 16 elements tell the kind, and the rest is noise."""
+    kinds = [[draw.choice([-0.17, 0.17]) for _ in range(16)] for _ in range(4)]
+    queries, products = range(1000, 1080), range(1000, 1200)
+
+    def vectors(ids: range) -> list[tuple]:
+        return [(number, kinds[number % 4] + [draw.gauss(0, 0.15) for _ in range(48)]) for number in ids]
+
+    def judgment(number: int) -> tuple:
+        query, product = draw.choice(queries), draw.choice(products)
+        return number, query, product, "Exact" if query % 4 == product % 4 else "Irrelevant"
+
+    return {
+        "query_vectors": vectors(queries),
+        "product_vectors": vectors(products),
+        "judgments": list(map(judgment, range(1000, 5000))),
+    }
+
+
 def _tables(draw: random.Random) -> dict[str, list[tuple]]:
     def vector(width: int = 64) -> list[float]:
         return [draw.randint(-500, 700) / 4096 for _ in range(width)]

@@ -38,6 +38,17 @@ def awkward_tables(tmp_path_factory) -> str:
     return awkward_catalog.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def learnable_tables(tmp_path_factory) -> str:
+    return awkward_catalog.write(tmp_path_factory.mktemp("learnable"), learnable=True)
+
+
+@pytest.fixture
+def data_dir(request) -> str:
+    """The folder of the fixture that ``runs_on`` names."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""

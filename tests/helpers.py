@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -15,6 +16,11 @@ from shelfscout.bounded import local_frame
 from shelfscout.sources.tables import SCHEMAS, table_path
 
 
+def runs_on(*fixtures: str):
+    """Run a test once for each named folder of tables, which it gets as ``data_dir``."""
+    return pytest.mark.parametrize("data_dir", fixtures, indirect=True)
+
+
 def frame(spark, schema: str, rows: list[tuple]) -> DataFrame:
     """A frame from row tuples. ``schema`` is a DDL string or the name of a stored table."""
     schema = SCHEMAS.get(schema, schema)

@@ -16,7 +16,7 @@ from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.plans import approximate, inputs
 from tests import brute_force
 from tests.brute_force import Vectors, kth_distances, squared_distances, stored_vectors
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, runs_on
 
 
 def checked_recall(
@@ -53,9 +53,8 @@ def vector_frame(spark, matrix: np.ndarray, first_id: int = 0):
     ],
     ids=["cells", "random buckets", "compressed"],
 )
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
-def test_vector_search_finds_most_exact_hits(spark, request, data, job, least_recall, most_candidates):
-    data_dir = request.getfixturevalue(data)
+@runs_on("tables", "awkward_tables")
+def test_vector_search_finds_most_exact_hits(spark, data_dir, job, least_recall, most_candidates):
     queries, products = searchable(data_dir)
     hits = job(spark, data_dir).toPandas()
     assert checked_recall(hits, "query_id", queries, products) >= least_recall
@@ -64,9 +63,8 @@ def test_vector_search_finds_most_exact_hits(spark, request, data, job, least_re
         assert hits.candidates.mean() <= most_candidates(len(products.ids))
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
-def test_requests_get_most_exact_hits(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@runs_on("tables", "awkward_tables")
+def test_requests_get_most_exact_hits(spark, data_dir):
     requests, documents = brute_force.request_vectors(
         data_dir
     ).nonzero(), brute_force.document_vectors(data_dir).nonzero()
@@ -76,9 +74,8 @@ def test_requests_get_most_exact_hits(spark, request, data):
         assert hits.candidates.mean() <= len(documents.ids) / 3
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
-def test_every_product_gets_similar_ones(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@runs_on("tables", "awkward_tables")
+def test_every_product_gets_similar_ones(spark, data_dir):
     _, products = searchable(data_dir)
     hits = approximate.similar_products(spark, data_dir).toPandas()
     assert (hits.product_id != hits.neighbour_id).all()
@@ -90,9 +87,8 @@ def test_similar_products_of_a_tiny_catalogue_are_all_the_others(spark):
     assert rows_of(hits) == [(0, 1, 1, 0), (0, 2, 2, 5), (1, 1, 0, 0), (1, 2, 2, 5), (2, 1, 0, 5), (2, 2, 1, 5)]
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
-def test_trained_cells_have_settled(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@runs_on("tables", "awkward_tables")
+def test_trained_cells_have_settled(spark, data_dir):
     _, products = searchable(data_dir)
     placed = approximate.train_index_cells(spark, data_dir).toPandas().sort_values("product_id")
     assert placed.product_id.tolist() == products.ids.tolist()
@@ -120,6 +116,11 @@ def test_rare_vectors_get_cells_although_copies_fill_the_sample(spark):
     assert sorted(train_cells(StoredVectors.of(copies, 2), 8).sizes) == [1, 1, 1, 1, 1, 59_995]
 
 
+def test_vectors_too_close_to_tell_apart_share_a_cell(spark):
+    twins = StoredVectors.of(vector_frame(spark, np.array([[1, 1e-30], [1, 2e-30], [0, 1]])), 2)
+    assert sorted(train_cells(twins, 3).sizes) == [1, 2]
+
+
 def test_a_rebuild_with_fewer_cells_leaves_no_stale_cell(spark, small_tables, tmp_path):
     approximate.train_index_cells(spark, small_tables, str(tmp_path), cells=12)
     placed = approximate.train_index_cells(spark, small_tables, str(tmp_path), cells=3).toPandas()
@@ -157,11 +158,12 @@ def test_codes_take_sixteen_bytes(spark, small_tables, tmp_path):
     assert rows_of(index.codes().selectExpr("length(code)").distinct()) == [(16,)]
 
 
-def test_recall_curve_matches_a_search_per_setting(spark, tables):
-    queries, products = searchable(tables)
-    anchors = train_cells(inputs.searchable_products(spark, tables, 64), 32, most_passes=2).anchors
+@runs_on("tables", "learnable_tables")
+def test_recall_curve_matches_a_search_per_setting(spark, data_dir):
+    queries, products = searchable(data_dir)
+    anchors = train_cells(inputs.searchable_products(spark, data_dir, 64), 32, most_passes=2).anchors
     homes = np.argmin([squared_distances(anchor, products.matrix) for anchor in anchors], axis=0)
-    curve = approximate.approx_recall_curve(spark, tables).toPandas().set_index("probes").sort_index()
+    curve = approximate.approx_recall_curve(spark, data_dir).toPandas().set_index("probes").sort_index()
 
     found, scored = np.zeros(len(curve)), np.zeros(len(curve))
     for query in queries.matrix:
@@ -177,4 +179,5 @@ def test_recall_curve_matches_a_search_per_setting(spark, tables):
     assert curve.found_hits.tolist() == found.tolist()
     np.testing.assert_allclose(curve.scored_share, scored)
     assert curve.recall[32] == curve.scored_share[32] == 1
-    assert curve.recall[8] >= 0.9 and curve.scored_share[8] <= 0.5
+    if len(products.ids) >= 1000:
+        assert curve.recall[8] >= 0.9 and curve.scored_share[8] <= 0.5

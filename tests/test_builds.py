@@ -13,7 +13,7 @@ from shelfscout.sources.delimited import LABELS, PRODUCTS, QUERIES
 from shelfscout.sources.metrics_log import MetricsLog
 from shelfscout.sources.tables import MissingTableError
 from tests import awkward_catalog, brute_force
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, runs_on
 
 
 def stages(spark, home, name: str = "base") -> list[str]:
@@ -41,14 +41,15 @@ def test_a_rerun_replaces_production_and_a_failed_run_does_not(spark, awkward_ta
         registry.promote(3)
 
 
-def test_the_tuned_build_reports_true_figures_of_the_registered_model(spark, tables, tmp_path):
-    result = builds.tuned_search_build(spark, tables, str(tmp_path)).first().asDict()
+@runs_on("tables", "awkward_tables")
+def test_the_tuned_build_reports_true_figures_of_the_registered_model(spark, data_dir, tmp_path):
+    result = builds.tuned_search_build(spark, data_dir, str(tmp_path)).first().asDict()
     model = ProductSearch.load_version(spark, builds.registry(spark, str(tmp_path), "tuned").get())
     tuned = {row.token: np.array(row.vector) for row in model.encoder.weights.collect()}
 
-    expected = {"variant": "tuned", "documents": len(brute_force.document_vectors(tables).ids)}
-    for variant, weights in (("base", brute_force.base_weights(tables)), ("tuned", tuned)):
-        pairs = brute_force.text_pairs(tables, weights)
+    expected = {"variant": "tuned", "documents": len(brute_force.document_vectors(data_dir).ids)}
+    for variant, weights in (("base", brute_force.base_weights(data_dir)), ("tuned", tuned)):
+        pairs = brute_force.text_pairs(data_dir, weights)
         expected["pairs"] = len(pairs.rows)
         expected[f"{variant}_cos_sim"] = pairs.cosines().mean()
         expected[f"{variant}_corr_coef"] = np.corrcoef(pairs.cosines(), pairs.scores)[0, 1]

@@ -10,7 +10,7 @@ from shelfscout.plans import evaluation
 from shelfscout.plans.evaluation_sql import VECTOR_METRICS
 from shelfscout.sources.metrics_log import MetricsLog
 from tests.brute_force import vector_pairs
-from tests.helpers import assert_same_result, assert_same_rows, frame, rows_of, run_sql
+from tests.helpers import assert_same_result, assert_same_rows, frame, rows_of, run_sql, runs_on
 
 
 def test_each_evaluation_is_logged_as_a_new_run(spark, awkward_tables, small_tables, tmp_path):
@@ -24,9 +24,8 @@ def test_each_evaluation_is_logged_as_a_new_run(spark, awkward_tables, small_tab
     assert rows_of(everything.select("run_id")) == sorted(run_ids)
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
-def test_quantiles_are_within_half_a_percent_of_their_rank(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@runs_on("tables", "awkward_tables")
+def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
     pairs, quantiles = vector_pairs(data_dir).rows, rows_of(evaluation.cosine_quantiles_by_grade(spark, data_dir))
     assert [row[:2] for row in quantiles] == [
         (grade, pct) for grade in sorted(GRADE_SCORES) for pct in (5, 25, 50, 75, 95)

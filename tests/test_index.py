@@ -17,7 +17,7 @@ from shelfscout.plans.indexing_sql import INDEX_CREATE
 from shelfscout.sources.index import EmptyBuildError, VectorIndex
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.tables import table_path
-from tests.helpers import assert_same_result, frame, rows_of, run_sql
+from tests.helpers import assert_same_result, frame, rows_of, run_sql, runs_on
 
 
 class LengthEncoder(HashingEncoder):
@@ -143,9 +143,10 @@ def test_a_resumed_build_encodes_only_unfinished_batches(spark, index, tmp_path)
     assert texts_in(index) == list(texts.items())
 
 
-def test_the_rehearsed_recovery_gives_the_uninterrupted_index(spark, small_tables):
-    resumed = indexing.index_build_resume(spark, small_tables)
-    assert_same_result(resumed.drop("batch_no", "run_no"), run_sql(small_tables, INDEX_CREATE).drop_columns("variant"))
+@runs_on("small_tables", "awkward_tables")
+def test_the_rehearsed_recovery_gives_the_uninterrupted_index(spark, data_dir):
+    resumed = indexing.index_build_resume(spark, data_dir)
+    assert_same_result(resumed.drop("batch_no", "run_no"), run_sql(data_dir, INDEX_CREATE).drop_columns("variant"))
     assert rows_of(resumed.select("batch_no", "run_no").distinct()) == [(0, 1), (1, 2), (2, 2)]
 
 

@@ -14,7 +14,7 @@ from shelfscout.operators.neighbours import nearest, within_radius
 from shelfscout.operators.scoring import Scoring, search_batches
 from shelfscout.plans import search
 from tests.brute_force import squared_distances, stored_vectors, unit
-from tests.helpers import assert_same_rows, frame, rows_of
+from tests.helpers import assert_same_rows, frame, rows_of, runs_on
 
 LAYOUTS = {
     "broadcast": {},
@@ -130,9 +130,8 @@ def test_the_single_precision_screen_never_loses_a_hit(seed, metric, k, batch_ro
     assert rows_of(pa.Table.from_batches(found).select(["query_id", "product_id"])) == sorted(expected)
 
 
-@pytest.mark.parametrize("data", ["small_tables", "awkward_tables"])
-def test_diversified_picks_match_brute_force(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@runs_on("small_tables", "awkward_tables")
+def test_diversified_picks_match_brute_force(spark, data_dir):
     queries, products = (stored_vectors(data_dir, side).nonzero() for side in ("query", "product"))
     directions, expected = unit(products.matrix), []
     for query_id, query in zip(queries.ids, queries.matrix):

@@ -14,7 +14,7 @@ from shelfscout.operators.ordering import number_sorted, repeat_rows, running_to
 from shelfscout.operators.pairs import text_pairs
 from shelfscout.plans import catalog, inputs
 from tests.brute_force import graded_texts
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, rows_of, runs_on
 
 
 @pytest.fixture
@@ -58,9 +58,8 @@ def test_copies_are_numbered_across_runs(spark, configure):
     assert rows_of(numbered) == [*(("a", n) for n in range(7)), ("b", 0), *((None, n) for n in range(3))]
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
-def test_training_batches_hold_every_pair_in_a_shuffled_order(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@runs_on("tables", "awkward_tables")
+def test_training_batches_hold_every_pair_in_a_shuffled_order(spark, data_dir):
     pairs, dealt = graded_texts(data_dir), catalog.training_batches(spark, data_dir).toPandas()
     assert sorted(zip(dealt.query_id, dealt.product_id, map(tuple, dealt.texts), dealt.label)) == sorted(
         zip(pairs.query_id, pairs.product_id, zip(pairs["query"], pairs.product_text), pairs.score)

@@ -12,7 +12,7 @@ from importlib.util import find_spec
 import pytest
 
 from shelfscout.cli import available_jobs
-from tests.helpers import assert_same_result, plan_of, run_sql
+from tests.helpers import assert_same_result, plan_of, run_sql, runs_on
 
 
 def jobs_with_sql():
@@ -23,9 +23,8 @@ def jobs_with_sql():
 
 
 @pytest.mark.parametrize(("job", "sql"), list(jobs_with_sql()))
-@pytest.mark.parametrize("data", ["awkward_tables", "small_tables"])
-def test_job_matches_its_sql(spark, request, data, job, sql):
-    data_dir = request.getfixturevalue(data)
+@runs_on("awkward_tables", "small_tables")
+def test_job_matches_its_sql(spark, data_dir, job, sql):
     expected = run_sql(data_dir, sql)
     assert expected.num_rows > 0
     result = job(spark, data_dir)

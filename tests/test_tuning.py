@@ -22,16 +22,17 @@ from shelfscout.tuning.scales import fit_scales
 from shelfscout.tuning.sentence_head import batch_gradient
 from tests import awkward_catalog, brute_force
 from tests.brute_force import unit, vector_pairs
-from tests.helpers import assert_same_rows, frame, rows_of, run_sql
+from tests.helpers import assert_same_rows, frame, rows_of, run_sql, runs_on
 
 
 def mean_squared(errors) -> float:
     return float(np.mean(np.square(errors)))
 
 
-def test_fitted_weights_reach_the_least_training_error(spark, tables, tmp_path):
-    train, _ = vector_pairs(tables).split()
-    fitted = tuning.fit_reweighting(spark, tables, str(tmp_path)).toPandas().sort_values("dim_no")
+@runs_on("tables", "learnable_tables")
+def test_fitted_weights_reach_the_least_training_error(spark, data_dir, tmp_path):
+    train, _ = vector_pairs(data_dir).split()
+    fitted = tuning.fit_reweighting(spark, data_dir, str(tmp_path)).toPandas().sort_values("dim_no")
     best = np.linalg.lstsq(train.features(), train.scores)[0]
     assert fitted.dim_no.tolist() == list(range(64))
     np.testing.assert_allclose(fitted.weight, best, atol=1e-8)
@@ -39,8 +40,9 @@ def test_fitted_weights_reach_the_least_training_error(spark, tables, tmp_path):
     assert spark.read.parquet(table_path(str(tmp_path), "fitted_weights")).count() == 64
 
 
-def test_cross_validation_matches_one_ridge_fit_per_fold(spark, tables):
-    pairs, expected = vector_pairs(tables), []
+@runs_on("tables", "learnable_tables")
+def test_cross_validation_matches_one_ridge_fit_per_fold(spark, data_dir):
+    pairs, expected = vector_pairs(data_dir), []
     for fold in range(5):
         test, train = pairs.where(pairs.buckets(5) == fold), pairs.where(pairs.buckets(5) != fold)
         features = train.features()
@@ -49,12 +51,13 @@ def test_cross_validation_matches_one_ridge_fit_per_fold(spark, tables):
             weights = np.linalg.solve(penalised, features.T @ train.scores)
             errors = [mean_squared(part.features() @ weights - part.scores) for part in (train, test)]
             expected.append((exponent, fold, len(test.rows), *errors))
-    assert_same_rows(rows_of(tuning.tuning_cross_validation(spark, tables)), expected)
+    assert_same_rows(rows_of(tuning.tuning_cross_validation(spark, data_dir)), expected)
 
 
-def test_scales_lower_the_true_loss_step_by_step(spark, tables):
-    pairs = vector_pairs(tables)
-    steps = tuning.fit_cosine_scales(spark, tables).toPandas().sort_values(["round_no", "dim_no"])
+@runs_on("tables", "learnable_tables")
+def test_scales_lower_the_true_loss_step_by_step(spark, data_dir):
+    pairs = vector_pairs(data_dir)
+    steps = tuning.fit_cosine_scales(spark, data_dir).toPandas().sort_values(["round_no", "dim_no"])
     factors, losses = steps.factor.to_numpy().reshape(11, 64), steps.loss.to_numpy()[::64]
     assert (factors[0] == 1).all() and (factors >= 0).all()
     np.testing.assert_allclose(losses, [pairs.loss(np.diag(row)) for row in factors], rtol=1e-9)
@@ -84,9 +87,10 @@ def test_scales_recover_the_factors_that_made_the_grades(spark):
     np.testing.assert_allclose(factors / factors[1], truth, atol=0.02)
 
 
-def test_tuned_cosines_are_better_on_held_out_queries(spark, tables):
-    _, holdout = vector_pairs(tables).split()
-    result = tuning.tuned_pair_scores(spark, tables)
+@runs_on("tables", "learnable_tables")
+def test_tuned_cosines_are_better_on_held_out_queries(spark, data_dir):
+    _, holdout = vector_pairs(data_dir).split()
+    result = tuning.tuned_pair_scores(spark, data_dir)
     assert_same_rows(rows_of(result.drop("tuned_cosine")), list(holdout.rows.itertuples(index=False, name=None)))
     scored = result.toPandas()
     assert scored.tuned_cosine.between(-1, 1).all()
@@ -109,18 +113,18 @@ def test_the_gradients_of_a_linear_map_match_finite_differences():
     assert rise / 2 == pytest.approx(np.vdot(mean_gradient, nudge) * block["weights"].sum())
 
 
-def test_projection_halves_the_width_and_lowers_the_loss(spark, tables):
-    train, holdout = vector_pairs(tables).split()
-    entries = tuning.fit_projection(spark, tables).toPandas()
+@runs_on("tables", "learnable_tables")
+def test_projection_halves_the_width_and_lowers_the_loss(spark, data_dir):
+    train, holdout = vector_pairs(data_dir).split()
+    entries = tuning.fit_projection(spark, data_dir).toPandas()
     matrix = entries.pivot(index="in_dim", columns="out_dim", values="weight").to_numpy()
     assert matrix.shape == (64, 32)
     assert train.loss(matrix) <= 0.75 * train.loss()
     assert holdout.loss(matrix) <= 0.9 * holdout.loss()
 
 
-@pytest.mark.parametrize("data", ["tables", "awkward_tables"])
-def test_tuned_token_vectors_lower_the_loss_and_load_like_the_base(spark, request, data, tmp_path):
-    data_dir = request.getfixturevalue(data)
+@runs_on("tables", "awkward_tables")
+def test_tuned_token_vectors_lower_the_loss_and_load_like_the_base(spark, data_dir, tmp_path):
     base = brute_force.base_weights(data_dir)
     result = tuning.tune_token_vectors(spark, data_dir, str(tmp_path)).toPandas()
     tuned = {token: np.array(vector, dtype=float) for token, vector in zip(result.token, result.tuned_vector)}
@@ -135,9 +139,10 @@ def test_tuned_token_vectors_lower_the_loss_and_load_like_the_base(spark, reques
     np.testing.assert_allclose(reloaded.first().embedding, brute_force.encode(["oak table"], tuned)[0], atol=1e-12)
 
 
-def test_reranker_beats_a_line_on_the_cosine(spark, tables):
-    train, holdout = vector_pairs(tables).split()
-    ranked = tuning.learned_reranker(spark, tables).toPandas()
+@runs_on("tables", "learnable_tables")
+def test_reranker_beats_a_line_on_the_cosine(spark, data_dir):
+    train, holdout = vector_pairs(data_dir).split()
+    ranked = tuning.learned_reranker(spark, data_dir).toPandas()
     judged = holdout.rows.groupby(["query_id", "product_id"], as_index=False).score.agg(["size", "mean"])
     assert_same_rows(list(ranked.iloc[:, :4].itertuples(index=False)), list(judged.itertuples(index=False)))
 
@@ -171,9 +176,11 @@ def test_held_out_labels_have_no_influence(spark, awkward_tables, tmp_path, job,
     assert_same_rows(rows_of(job(spark, relabelled).select(learned)), original)
 
 
-def test_gain_interval_matches_a_long_bootstrap(spark, tables):
-    pairs = vector_pairs(tables)
-    weights = run_sql(tables, "SELECT weight FROM dimension_weights ORDER BY dim_no")["weight"].to_numpy()
+@runs_on("tables", "learnable_tables")
+def test_gain_interval_matches_a_long_bootstrap(spark, data_dir):
+    pairs = vector_pairs(data_dir)
+    given = dict(rows_of(run_sql(data_dir, "SELECT dim_no, weight FROM dimension_weights")))
+    weights = np.array([given.get(dim_no, 1.0) for dim_no in range(64)])
     columns = np.column_stack(
         [np.ones(len(pairs.rows)), pairs.cosines(), pairs.cosines(np.diag(np.sqrt(weights.clip(0)))), pairs.scores]
     )
@@ -188,7 +195,7 @@ def test_gain_interval_matches_a_long_bootstrap(spark, tables):
 
     draws = np.random.default_rng(0).multinomial(len(groups), np.full(len(groups), 1 / len(groups)), 20_000)
     low, high = np.percentile(list(map(gain, draws)), [2.5, 97.5])
-    result = tuning.tuning_gain_interval(spark, tables).first()
+    result = tuning.tuning_gain_interval(spark, data_dir).first()
     assert result.queries == len(groups)
     assert result.gain == pytest.approx(gain(np.ones(len(groups))))
     assert [result.gain_low, result.gain_high] == pytest.approx([low, high], abs=(high - low) / 10)
