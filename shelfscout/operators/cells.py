@@ -30,6 +30,9 @@ _SMALLEST_SAMPLE = 1024
 # A cell that is still empty after this many passes is given up.
 _PASSES_TO_FILL = 10
 
+# Single precision cannot rank anchors whose squared distance is below this share of their squared length.
+_CLOSE_ANCHORS = 1e-4
+
 
 @dataclass(frozen=True)
 class Cells:
@@ -73,11 +76,12 @@ class Cells:
         anchors, sizes, width = self.anchors, self.sizes, self.width
         surely_enough = np.searchsorted(np.cumsum(np.sort(sizes)), min_candidates) + 1
         depth = min(max(probes, int(surely_enough)), len(self))
+        are_close = (row_squares(np.diff(anchors, axis=0)) < _CLOSE_ANCHORS * row_squares(anchors[1:])).any()
 
         @F.arrow_udf("groups array<int>, candidates bigint")
         def find_near_cells(embeddings: pa.Array) -> pa.Array:
             matrix = to_matrix(embeddings, width)
-            precision = fastest_precision(row_squares(matrix), row_squares(anchors))
+            precision = np.float64 if are_close else fastest_precision(row_squares(matrix), row_squares(anchors))
             chunks = clustering.distance_chunks(matrix, anchors, precision)
             cells = np.concatenate([_smallest_in_order(chunk, depth) for chunk in chunks])
             held = sizes[cells]

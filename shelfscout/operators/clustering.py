@@ -40,14 +40,17 @@ def cluster_means(totals: np.ndarray, points: np.ndarray) -> np.ndarray:
 
 
 def starting_points(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """Up to ``count`` well-spread points: k-means++ (Arthur and Vassilvitskii, 2007) on the sample."""
+    """Up to ``count`` well-spread points: k-means++ (Arthur and Vassilvitskii, 2007) on the sample.
+
+    Half the odds are even, so that a dense cloud of near copies gets many points and not one huge cluster.
+    """
     distinct, copies = distinct_rows(sample)
     if len(distinct) <= count:
         return distinct
     random, picks_per_step = np.random.default_rng(seed), math.ceil(count / _SEEDING_STEPS)
     gaps, chosen = np.ones(len(distinct)), np.zeros(len(distinct), dtype=bool)
     while missing := count - chosen.sum():
-        odds = np.where(chosen, 0.0, copies * gaps / gaps.max() + 1e-30)
+        odds = np.where(chosen, 0.0, copies * gaps / (copies @ gaps) + 1 / len(distinct))
         picks = random.choice(len(distinct), min(missing, picks_per_step), replace=False, p=odds / odds.sum())
         new_gaps = squared_gaps(distinct, distinct[picks])
         gaps = np.minimum(gaps, new_gaps) if chosen.any() else new_gaps

@@ -91,7 +91,11 @@ def search_batches(
 
 
 class _Screen:
-    """The queries of a task, each with the ``limit`` that a product's cost must not exceed."""
+    """The queries of a task, each with the ``limit`` that a product's cost must not exceed.
+
+    A limit starts at the cutoff and falls as hits are found. Where costs are rounded it lies half a rounding step
+    higher, so that a product which would tie still passes.
+    """
 
     def __init__(self, queries: pa.Table, scoring: Scoring, k: int | None):
         self.scoring, self.k = scoring, k

@@ -116,6 +116,20 @@ def test_rare_vectors_get_cells_although_copies_fill_the_sample(spark):
     assert sorted(train_cells(StoredVectors.of(copies, 2), 8).sizes) == [1, 1, 1, 1, 1, 59_995]
 
 
+def test_a_dense_cloud_of_near_copies_is_split_and_still_searched_well(spark):
+    random = np.random.default_rng(0)
+    matrix = random.normal(size=(6000, 4))
+    matrix[::3] = 1 + 1e-4 * matrix[::3]
+    products = Vectors(np.arange(6000), matrix.astype(np.float32).astype(float))
+    rows = vector_frame(spark, products.matrix)
+    assert train_cells(StoredVectors.of(rows, 4)).sizes.max() < 300
+    hits = similar_to_each(rows, 4).toPandas()
+    distances = squared_distances(products.of(hits.product_id), products.of(hits.neighbour_id))
+    fifth = kth_distances(products.matrix, products.matrix, 6)[hits.product_id]
+    assert len(hits) == 5 * 6000
+    assert (distances <= fifth + 1e-13).mean() >= 0.9
+
+
 def test_vectors_too_close_to_tell_apart_share_a_cell(spark):
     twins = StoredVectors.of(vector_frame(spark, np.array([[1, 1e-30], [1, 2e-30], [0, 1]])), 2)
     assert sorted(train_cells(twins, 3).sizes) == [1, 2]
