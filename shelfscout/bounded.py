@@ -32,13 +32,23 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, "100000"))
 
 
-def store_and_weigh(frame: DataFrame, least_row_bytes: int = 0) -> tuple[DataFrame, bool]:
-    """Compute ``frame`` once into the shared folder, and tell whether its bytes fit the broadcast budget.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session wants after a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def store_and_measure(frame: DataFrame, least_row_bytes: int = 0) -> tuple[DataFrame, int]:
+    """Compute ``frame`` once into the shared folder, and count the bytes that it takes in memory.
 
     ``least_row_bytes`` accounts for rows that take more room in a task than they do here.
     """
     row_bytes = " + ".join(["32", *(_bytes_of(f"`{field.name}`", field.dataType) for field in frame.schema)])
-    stored, size = materialize_with_total(frame, F.expr(f"greatest({row_bytes}, {least_row_bytes})"))
+    return materialize_with_total(frame, F.expr(f"greatest({row_bytes}, {least_row_bytes})"))
+
+
+def store_and_weigh(frame: DataFrame, least_row_bytes: int = 0) -> tuple[DataFrame, bool]:
+    """``store_and_measure``, telling whether the bytes fit the broadcast budget."""
+    stored, size = store_and_measure(frame, least_row_bytes)
     return stored, size <= broadcast_bytes(frame.sparkSession)
 
 

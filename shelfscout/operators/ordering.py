@@ -8,11 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import broadcast_if_small, hot_key_rows, local_frame
+from shelfscout.bounded import broadcast_if_few, broadcast_if_small, hot_key_rows, shuffle_partitions
 from shelfscout.workspace import materialize
 
 Order = Sequence[str | Column]
@@ -29,26 +28,30 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int,
 
 def with_position(frame: DataFrame, order: Order, name: str, group: Sequence[str] = ()) -> DataFrame:
     """Number all rows of each group, or of the table, from 1 in the given order."""
-    return number_sorted(sort_into_slices(frame, *group, *order), name, group).drop("slice", f"{name}_total")
+    counted = sort_into_slices(frame, *group, *order).withColumnRenamed("row_no", name)
+    sizes = counted.groupBy(*group, "slice").agg(F.count("*").alias("amount"), F.max(name).alias("last_count"))
+    return _continued_over_slices(counted, sizes, name, group).drop("slice", f"{name}_total")
 
 
 def sort_into_slices(frame: DataFrame, *order: str | Column) -> DataFrame:
-    """The rows sorted and stored, with ``slice``, which cuts them into runs of like size.
+    """The rows sorted and stored. ``slice`` cuts them into runs of like size, within which ``row_no`` rises by one.
 
-    ``frame`` is stored first, because Spark reads it once to choose the cuts and once to apply them.
+    Both are stored with the rows, so nothing later depends on where a row physically lies. ``frame`` is stored
+    first, because Spark reads it once to choose the cuts and once to apply them.
     """
     ranges = materialize(frame).repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
+    return materialize(ranges.withColumns({"slice": F.spark_partition_id(), "row_no": F.monotonically_increasing_id()}))
 
 
-def number_sorted(rows: DataFrame, name: str, group: Sequence[str] = ()) -> DataFrame:
-    """Number the rows of ``sort_into_slices`` from 1 in each group, and add the group's size as ``<name>_total``.
+def slice_of_hash(frame: DataFrame, hashes: str) -> Column:
+    """Slices that follow the order of a column of 64-bit hashes. Those are spread evenly, so no sort is needed."""
+    slices = shuffle_partitions(frame.sparkSession)
+    return F.shiftright(F.shiftright(hashes, 32) * slices, 32).cast("int")
 
-    The rows are counted as they lie in their stored slices, which needs no further shuffle.
-    """
-    counted = rows.withColumn(name, F.monotonically_increasing_id())
-    sizes = counted.groupBy(*group, "slice").agg(F.count("*").alias("amount"), F.max(name).alias("last_count"))
-    return _continued_over_slices(counted, sizes, name, group)
+
+def number_sorted(rows: DataFrame, name: str, group: Sequence[str] = ()) -> DataFrame:
+    """Number any rows of ``sort_into_slices`` from 1 in each group, and add the group's size as ``<name>_total``."""
+    return running_total(rows, ["row_no"], F.lit(1), name, group)
 
 
 def running_total(sliced: DataFrame, order: Order, amount: Column, name: str, group: Sequence[str] = ()) -> DataFrame:
@@ -77,26 +80,13 @@ def repeat_rows(frame: DataFrame, times: str, name: str) -> DataFrame:
 
 
 def _continued_over_slices(counted: DataFrame, sizes: DataFrame, name: str, group: Sequence[str]) -> DataFrame:
-    """Shift a count that restarts in each slice, so that its ``last_count`` becomes the total up to that slice."""
-    shifts = _shifts_in_groups(sizes, group) if group else _shifts_overall(sizes)
-    shifted = counted.join(shifts, [*group, "slice"]).withColumn(name, F.col(name) + F.col("shift"))
-    return shifted.select(*counted.columns, F.col("group_total").alias(f"{name}_total"))
-
+    """Shift a count that restarts in each slice, so that its ``last_count`` becomes the total up to that slice.
 
-def _shifts_in_groups(sizes: DataFrame, group: Sequence[str]) -> DataFrame:
-    whole_group = Window.partitionBy(*group)
+    These windows see one row per slice. The join key is a struct, so that a null group matches itself.
+    """
+    whole_group, key = Window.partitionBy(*group), F.struct(*group, "slice").alias("group_slice")
     shift = F.sum("amount").over(whole_group.orderBy("slice")) - F.col("last_count")
-    shifts = sizes.select(*group, "slice", shift.alias("shift"), F.sum("amount").over(whole_group).alias("group_total"))
-    return broadcast_if_small(shifts)
-
-
-def _shifts_overall(sizes: DataFrame) -> DataFrame:
-    """Without groups there is one row per slice, few enough to add up here and broadcast."""
-    table = sizes.toArrow().sort_by("slice")
-    amounts = np.asarray(table["amount"])
-    shifts = {
-        "slice": np.asarray(table["slice"]),
-        "shift": np.cumsum(amounts) - np.asarray(table["last_count"]),
-        "group_total": np.full(len(amounts), amounts.sum()),
-    }
-    return F.broadcast(local_frame(sizes.sparkSession, "slice int, shift bigint, group_total bigint", shifts))
+    shifts = sizes.select(key, shift.alias("shift"), F.sum("amount").over(whole_group).alias("group_total"))
+    shifts = broadcast_if_small(shifts) if group else broadcast_if_few(shifts, shuffle_partitions(sizes.sparkSession))
+    shifted = counted.select("*", key).join(shifts, "group_slice").withColumn(name, F.col(name) + F.col("shift"))
+    return shifted.select(*counted.columns, F.col("group_total").alias(f"{name}_total"))
