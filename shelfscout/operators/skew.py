@@ -47,21 +47,21 @@ class Salting:
         # A broadcast would leave all parts of a hot key with the task that holds its other side.
         return left, right.hint("merge") if salts else right, salts
 
-    def join(self, left: DataFrame, right: DataFrame, *further_keys: str) -> DataFrame:
-        """The inner join of the two sides."""
+    def join(self, left: DataFrame, right: DataFrame, *further_keys: str, how: str = "inner") -> DataFrame:
+        """Join the two sides. Any join but an inner one needs a salting of the left side alone."""
         left, right, salts = self.apply(left, right)
-        return left.join(right, [self.key, *further_keys, *salts]).drop(*salts)
+        return left.join(right, [self.key, *further_keys, *salts], how).drop(*salts)
 
 
-def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """The inner join with a ``left`` that may have hot keys. It is read twice, so it should be stored."""
-    return Salting.measure(key, left).join(left, right)
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join of a ``left`` that may have hot keys. It is read twice, so it should be stored."""
+    return Salting.measure(key, left).join(left, right, how=how)
 
 
-def lookup_join(left: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """The inner join with a side that is usually tiny: a broadcast if it is, and a salted join if not."""
+def lookup_join(left: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join with a side that is usually tiny: a broadcast if it is, and a salted join if not."""
     lookup, is_small = store_and_weigh(lookup)
-    return left.join(F.broadcast(lookup), key) if is_small else salted_join(left, lookup, key)
+    return left.join(F.broadcast(lookup), key, how) if is_small else salted_join(left, lookup, key, how)
 
 
 def fetch_details(hits: DataFrame, details: DataFrame, key: str) -> DataFrame:
@@ -78,8 +78,7 @@ def _hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
         return None
     draws = min(_DRAWS_PER_PART, part_rows)
     hot = (
-        keys.dropna()
-        .sample(draws / part_rows, seed=0)
+        keys.sample(draws / part_rows, seed=0)
         .groupBy(F.xxhash64(F.col(key).cast("string")).alias("key_hash"))
         .agg(F.expr(f"int(ceil(count(1) / {draws})) AS key_parts"))
         .where("key_parts > 1")
@@ -101,6 +100,6 @@ def _salted(dealt: DataFrame, repeated: DataFrame, key: str, hot: DataFrame, sal
     own_part = F.when(parts > 1, F.pmod(F.hash(F.spark_partition_id(), *dealt.columns), parts)).otherwise(0)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     return (
-        dealt.dropna(subset=[key]).join(hot, is_listed, "left").select(*dealt.columns, own_part.alias(salt)),
+        dealt.join(hot, is_listed, "left").select(*dealt.columns, own_part.alias(salt)),
         repeated.dropna(subset=[key]).join(hot, is_listed, "left").select(*repeated.columns, every_part.alias(salt)),
     )

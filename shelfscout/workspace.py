@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Under this setting, a query's shuffle files go when it ends and not at some later garbage collection.
+FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def new_id() -> str:
     """A name that no earlier run has used."""
@@ -43,3 +48,16 @@ def materialize_with_total(frame: DataFrame, amount: Column) -> tuple[DataFrame,
     seen = Observation()
     stored = materialize(frame.observe(seen, F.sum(amount).alias("total")))
     return stored, seen.get["total"] or 0
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the work that is started inside, and then put back the session's own."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
