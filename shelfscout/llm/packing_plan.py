@@ -58,7 +58,7 @@ def best_fit_decreasing(counts: np.ndarray) -> list[Pattern]:
             each = min(room // length, left)
             filled = min(pattern.sequences, left // each)
             insort(by_room, (room - each * length, Pattern((*pattern.runs, (length, each)), filled)))
-            if filled < pattern.sequences:
+            if pattern.runs and filled < pattern.sequences:
                 insort(by_room, (room, Pattern(pattern.runs, pattern.sequences - filled)))
             left -= each * filled
     return [pattern for _, pattern in by_room]
