@@ -157,11 +157,13 @@ class _BlockJoin:
     def _link(self, blocks: list[pa.StructArray]) -> pa.RecordBatch:
         """Per linked ``node`` of one block or two: its ``links`` there, and an ``other`` that connects it."""
         members = pa.concat_arrays(blocks)
-        nodes, copies, embeddings = np.asarray(members.field("node")), members.field("copies"), members.field("embedding")
-        units, copies = directions(embeddings, len(embeddings[0])), np.asarray(copies)
+        nodes, copies = (np.asarray(members.field(name)) for name in ("node", "copies"))
+        embeddings = members.field("embedding")
+        units = directions(embeddings, len(embeddings[0]))
+        points = np.asfortranarray(units[:, : len(self.axes)] @ self.axes[: units.shape[1]])
         links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
         sides = slice(0, len(blocks[0])), slice(len(nodes) - len(blocks[-1]), len(nodes))
-        for first, second in close_intervals(np.asfortranarray(units @ self.axes), *sides, self.epsilon):
+        for first, second in close_intervals(points, *sides, self.epsilon):
             is_link = units[first] @ units[second].T >= self.least_cosine
             if is_link.any():
                 left, right = np.nonzero(np.triu(is_link, 1) if first == second else is_link)
