@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from shelfscout.bounded import local_frame
 from shelfscout.llm.arrays import binary_column, spans
 from shelfscout.llm.packing_plan import Pattern, plan_packing
-from shelfscout.llm.tokens import TextEncoder, Vocabulary
+from shelfscout.llm.tokens import PORTION_BYTES, TextEncoder, Vocabulary
 from shelfscout.llm.words import text_portions
 from shelfscout.operators.ordering import running_total, slice_of_hash
 from shelfscout.workspace import materialize
@@ -34,7 +34,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for portion in text_portions(batches, 2 << 20):
+        for portion in text_portions(batches, PORTION_BYTES):
             encoder = encoder or TextEncoder(vocabulary)
             ids, bounds = encoder.encode(portion["text"])
             counts = -(-np.diff(bounds) // capacity)

@@ -26,7 +26,7 @@ from shelfscout.llm.arrays import binary_column, bounds_of, bytes_and_bounds, ru
 from shelfscout.llm.parcels import bucket_count, for_each_bucket
 from shelfscout.llm.perfect_hash import PerfectHash
 from shelfscout.llm.shard_files import map_arrays, new_folder, open_file, published, write_arrays
-from shelfscout.llm.tokens import ID_TYPE, TextEncoder, Vocabulary
+from shelfscout.llm.tokens import ID_TYPE, PORTION_BYTES, TextEncoder, Vocabulary
 from shelfscout.llm.words import corpus_size, text_portions
 from shelfscout.matrices import rows_by_value
 from shelfscout.operators.unique import one_row_per_key
@@ -117,7 +117,7 @@ class TokenStore:
             return
         shard, encoder, written = TaskContext.get().partitionId(), TextEncoder(vocabulary), 0
         with published(self._shard_address(shard)) as stream:
-            for docs in text_portions(chain([first], batches), 2 << 20):
+            for docs in text_portions(chain([first], batches), PORTION_BYTES):
                 ids, bounds = encoder.encode(docs["text"])
                 stream.write(ids.astype(self.id_type))
                 place = {"shard": np.full(len(docs), shard, np.int32), "offset": written + bounds[:-1]}

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -13,24 +13,27 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from shelfscout.llm.arrays import binary_column, bytes_and_bounds
-from shelfscout.matrices import portions
+from shelfscout.llm.arrays import binary_column, bounds_of, bytes_and_bounds
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Ids travel between operators as binary values of little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_PIECES = 400_000
-_PIECES_PER_CALL = 2_000
+# This much text at a time repays going through the remembered pieces.
+PORTION_BYTES = 4 << 20
+
+_REMEMBERED_BYTES = 4 << 20
+_PIECES_PER_CALL = 128
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer file on its way to the executors, and the id that is appended to every text."""
+    """A tokenizer file and the bytes of each of its tokens, on their way to the executors. ``end_id`` ends a text."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
     largest_id: int
     cuts_at_spaces: bool
@@ -39,8 +42,13 @@ class Vocabulary:
     def load(cls, spark: SparkSession, path: str | None = None, end_id: int = 0) -> Vocabulary:
         """Read a local tokenizer file; by default the byte-level one in the folder that TOKENIZER_DIR names."""
         text = Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        largest_id = max(end_id, *Tokenizer.from_str(text).get_vocab().values())
-        return cls(spark.sparkContext.broadcast(text), end_id, largest_id, _cuts_at_spaces(json.loads(text)))
+        definition, ids = json.loads(text), Tokenizer.from_str(text).get_vocab()
+        token_bytes = np.zeros(max(ids.values()) + 1, np.int32)
+        token_bytes[list(ids.values())] = list(map(len, ids))
+        for added in definition["added_tokens"]:
+            token_bytes[added["id"]] = len(added["content"].encode())
+        shared = spark.sparkContext.broadcast((text, token_bytes))
+        return cls(shared, end_id, max(end_id, len(token_bytes) - 1), _cuts_at_spaces(definition))
 
 
 class TextEncoder:
@@ -51,66 +59,66 @@ class TextEncoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
+        definition, self._token_bytes = vocabulary.shared.value
         self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition.value)
+        self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[str, bytes] = {}
+        self._known_pieces = self._known_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and where each text lies in them. Null is empty."""
-        if self._vocabulary.cuts_at_spaces:
-            encoded, bounds = self._encode_by_piece(texts)
-        else:
-            encoded, bounds = bytes_and_bounds(pa.array(self._ids_of(texts.fill_null("").to_pylist()), pa.binary()))
-        bounds = bounds // ID_TYPE.itemsize
-        ids = np.insert(encoded.view(np.uint32), bounds[1:], self._vocabulary.end_id)
-        return ids.astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
-
-    def _encode_by_piece(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        content, text_bounds = bytes_and_bounds(texts)
-        cuts = _piece_bounds(content, text_bounds)
-        pieces = binary_column(content, cuts).dictionary_encode()
-        distinct = pieces.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self._remembered.get, distinct))
-        unknown = [place for place, known in enumerate(ids) if known is None]
-        for place, fresh in zip(unknown, self._ids_of([distinct[place] for place in unknown])):
-            ids[place] = fresh
-            if len(self._remembered) < _REMEMBERED_PIECES and len(fresh) <= 64:
-                self._remembered[distinct[place]] = fresh
-        encoded, piece_bounds = bytes_and_bounds(pa.array(ids, pa.large_binary()).take(pieces.indices))
-        return encoded, piece_bounds[np.searchsorted(cuts, text_bounds)]
-
-    def _ids_of(self, texts: list[str]) -> list[bytes]:
-        return [
-            array("I", encoding.ids).tobytes()
-            for part in portions(len(texts), _PIECES_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(texts[part], add_special_tokens=False)
-        ]
-
-
-def _piece_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """The bounds of the texts, and every space or line feed after a character that surely is no white space."""
+        encode = self._encode_by_piece if self._vocabulary.cuts_at_spaces else self._encode_whole
+        ids, bounds = encode(*bytes_and_bounds(texts))
+        return np.insert(ids, bounds[1:], self._vocabulary.end_id), bounds + np.arange(len(bounds))
+
+    def _encode_whole(self, content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        texts = binary_column(content, bounds).cast(pa.string()).to_pylist()
+        ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))
+
+    def _encode_by_piece(self, content: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        is_cut, known = _is_safe_cut(content), len(self._known_pieces)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        pieces = pa.concat_arrays([self._known_pieces, binary_column(content, cuts)]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_new(*bytes_and_bounds(pieces.dictionary[known:]))])
+        # The pieces that came first are mostly the frequent ones, so those are remembered.
+        kept = np.searchsorted(bytes_and_bounds(pieces.dictionary)[1], _REMEMBERED_BYTES) - 1
+        self._known_pieces, self._known_ids = pieces.dictionary[:kept], ids[:kept]
+        encoded, piece_bounds = bytes_and_bounds(ids.take(pieces.indices[known:]))
+        return encoded.view(ID_TYPE), piece_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
+
+    def _encode_new(self, content: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """Pieces are encoded in a row wherever their seam is a safe cut, and told apart by the bytes of their ids."""
+        is_break = ~_is_safe_cut(content)[bounds]
+        is_break[::_PIECES_PER_CALL] = True
+        ids, _ = self._encode_whole(content, bounds[is_break])
+        return binary_column(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _is_safe_cut(content: np.ndarray) -> np.ndarray:
+    """For each byte and the end: is it a space or line feed after a character that surely is no white space?"""
     follows_word = np.zeros(len(content) + 3, bool)
     # Visible ASCII, two-byte characters from U+00C0 and three-byte characters from U+4000, by their first byte.
     follows_word[1:-2] = (content > 0x20) & (content < 0x7F)
     follows_word[2:-1] |= content >= 0xC3
     follows_word[3:] |= content >= 0xE4
-    is_cut = follows_word[:-2] & np.append((content == ord(" ")) | (content == ord("\n")), False)
-    is_cut[text_bounds] = True
-    return np.flatnonzero(is_cut)
+    return follows_word[:-2] & np.append((content == ord(" ")) | (content == ord("\n")), False)
 
 
 def _cuts_at_spaces(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    """Whether the tokenizer splits by the byte-level pattern alone, and its tokens spell exactly the text's bytes."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        and not (splitter.get("add_prefix_space") or definition["normalizer"])
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(
             token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition.get("added_tokens", [])
+            for token in definition["added_tokens"]
         )
     )
