@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.bounded import local_frame
 from shelfscout.encoders import HashingEncoder, SentenceModelEncoder, TokenVectorEncoder
-from shelfscout.model import ProductSearch
+from shelfscout.model import APPROXIMATE, EXACT
+from shelfscout.operators.indexing import compact_index
 from shelfscout.operators.ingest import Delivery
 from shelfscout.operators.neighbours import TOP_K
 from shelfscout.plans import (
@@ -26,15 +27,17 @@ from shelfscout.plans import (
     indexing,
     ingest,
     search,
+    serving,
     streams,
     tuning,
 )
+from shelfscout.releases import Releases
 from shelfscout.session import get_spark
 from shelfscout.sources.delivery import read_delivery
 from shelfscout.sources.index import BASE, TUNED
-from shelfscout.sources.metrics_log import MetricsLog
+from shelfscout.sources.tables import SCHEMAS
 
-_JOB_MODULES = (builds, ingest, catalog, encoding, indexing, search, approximate, evaluation, tuning, streams)
+_JOB_MODULES = (builds, serving, ingest, catalog, encoding, indexing, search, approximate, evaluation, tuning, streams)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -82,28 +85,49 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    base = builds.registry(spark, options.home, BASE).get()
-    encoder = ProductSearch.load_version(spark, base).encoder
-    return builds.build_tuned_model(spark, f"{options.home}/tables", encoder, options.home, base.judged_only)
+    base = Releases(spark, options.home, BASE)
+    encoder, judged_only = base.load().encoder, base.registry.get().judged_only
+    return builds.build_tuned_model(spark, f"{options.home}/tables", encoder, options.home, judged_only)
 
 
 def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    model = ProductSearch.load_version(spark, builds.registry(spark, options.home, options.model).get(options.version))
+    model = Releases(spark, options.home, options.model).load(options.version)
     if options.table:
-        return model.predict(spark.read.parquet(options.table), options.k)
+        return model.predict(spark.read.parquet(options.table), options.k, mode=options.mode)
     requests = local_frame(spark, "query string", {"query": options.query})
-    return model.predict(requests, options.k).orderBy("query", "rank")
+    return model.predict(requests, options.k, mode=options.mode).orderBy("query", "rank")
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    releases = Releases(spark, options.home, options.model)
+    releases.update_production(spark.read.schema(SCHEMAS["product_updates"]).parquet(options.updates))
+    return _list_versions(spark, releases)
+
+
+def _cells(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    model = Releases(spark, options.home, options.model).load()
+    model.build_cells()
+    return model.cells.members().selectExpr("count(*) AS products", "count(DISTINCT cell) AS cells")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    before, after = compact_index(Releases(spark, options.home, options.model).load().index)
+    return local_frame(spark, "files_before int, files_after int", {"files_before": [before], "files_after": [after]})
 
 
 def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    registry = builds.registry(spark, options.home, options.model)
+    releases = Releases(spark, options.home, options.model)
     if options.promote is not None:
-        registry.promote(options.promote)
-    registry.get()
-    versions = [asdict(version) for version in registry.versions()]
+        releases.registry.promote(options.promote)
+    releases.registry.get()
+    return _list_versions(spark, releases)
+
+
+def _list_versions(spark: SparkSession, releases: Releases) -> DataFrame:
+    versions = [asdict(version) for version in releases.registry.versions()]
     columns = {name: [version[name] for version in versions] for name in ("version", "stage", "run_id")}
     registered = local_frame(spark, "version int, stage string, run_id string", columns)
-    return registered.join(MetricsLog(spark, f"{options.home}/metrics").by_run(), "run_id", "left").orderBy("version")
+    return registered.join(releases.metrics.by_run(), "run_id", "left").orderBy("version")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -158,13 +182,19 @@ def _parser() -> argparse.ArgumentParser:
     asked.add_argument("--table", help="a Parquet table with a query column")
     search.add_argument("--version", type=int, help="by default the version in production")
     search.add_argument("-k", type=int, default=TOP_K, help="hits per query")
+    search.add_argument("--mode", choices=[EXACT, APPROXIMATE], default=EXACT, help="approximate needs 'cells' first")
+
+    update = command("update", _update, "merge listing updates into production, and release that as a new version")
+    update.add_argument("updates", help="a Parquet table of changed, new and withdrawn listings")
+    cells = command("cells", _cells, "build the approximate index of the version in production")
+    compact = command("compact", _compact, "fold the changes of the production index into its documents")
 
     versions = command("versions", _versions, "list a model's versions with their logged figures")
     versions.add_argument("--promote", metavar="VERSION", type=int, help="first put this version into production")
 
-    for sub in (build, tune, search, versions):
+    for sub in (build, tune, search, update, cells, compact, versions):
         sub.add_argument("home", help="folder of the tables, models, metrics and registry")
-    for sub in (search, versions):
+    for sub in (search, update, cells, compact, versions):
         sub.add_argument("--model", choices=[BASE, TUNED], default=BASE)
 
     run = command("run", _run, "run one job on a folder of stored tables")

@@ -17,4 +17,4 @@ _KINDS = {encoder.kind: encoder for encoder in (HashingEncoder, SentenceModelEnc
 def load_encoder(spark: SparkSession, path: str) -> Encoder:
     """Load an encoder of any kind from the folder that its ``save`` wrote."""
     description = read_description(spark, path)
-    return _KINDS[description["kind"]].load(spark, path, description["settings"])
+    return _KINDS[description["kind"]].load(spark, f"{path}/{description['folder']}", description["settings"])

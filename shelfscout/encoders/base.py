@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from shelfscout.functions.vectors import is_nonzero
 from shelfscout.operators.skew import salted_join
-from shelfscout.sources import files
-from shelfscout.workspace import materialize
+from shelfscout.sources.ledger import Ledger
+from shelfscout.workspace import materialize, new_id
 
 
 class Encoder(ABC):
@@ -29,24 +29,34 @@ class Encoder(ABC):
         """The rows whose text the encoder can read, with its ``embedding``. Only these can search or be found."""
         return self.encode(frame, text).where(is_nonzero("embedding"))
 
+    @property
+    def identity(self) -> dict:
+        """What an index records of its encoder. It is equal for encoders that give the same vectors."""
+        return {"kind": self.kind, "width": self.width, "digest": self._digest()}
+
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the encoder in a new folder. The description comes last and marks it as complete."""
-        settings = self._save_weights(spark, path)
-        files.write_json(spark, f"{path}/encoder.json", {"kind": self.kind, "settings": settings})
+        """Store the encoder with its weights, as the newest in ``path``. The description marks it as complete."""
+        folder = new_id()
+        settings = self._save_weights(spark, f"{path}/{folder}")
+        Ledger(spark, f"{path}/saves").append({"kind": self.kind, "folder": folder, "settings": settings})
 
     @classmethod
     @abstractmethod
     def load(cls, spark: SparkSession, path: str, settings: dict) -> Encoder:
         """Rebuild a saved encoder of this kind."""
 
+    def _digest(self) -> str | None:
+        """A checksum of the weights, if there are any."""
+        return None
+
     @abstractmethod
     def _save_weights(self, spark: SparkSession, path: str) -> dict:
         """Write any weights below ``path`` and return the settings that ``load`` needs."""
 
 
 def read_description(spark: SparkSession, path: str) -> dict:
-    """The kind and the settings of the encoder that is saved at ``path``."""
-    return files.read_json(spark, f"{path}/encoder.json")
+    """The kind, the folder and the settings of the encoder that was last saved in ``path``."""
+    return Ledger(spark, f"{path}/saves").newest()
 
 
 def once_per_text(frame: DataFrame, text: str, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import cached_property
+import copy
+import hashlib
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.encoders.base import Encoder, once_per_text
 from shelfscout.matrices import portions, to_vectors, unit_rows
 from shelfscout.sources import files
+from shelfscout.workspace import new_id, shared_folder
 
 MODEL_FILES = ("model.onnx", "tokenizer.json")
-LARGEST_BROADCAST_MODEL = 1 << 30
 WINDOW_TOKENS = 128
 WINDOWS_PER_CALL = 32
 
@@ -26,7 +28,7 @@ class SentenceModelEncoder(Encoder):
     The network takes ``input_ids`` (and, if it wants them, ``attention_mask`` and ``token_type_ids``)
     and returns one state per token as its first output. A text longer than ``window`` tokens is read
     in several windows, never cut. ``head`` is an optional linear layer after pooling, which
-    fine-tuning trains. A model too large to broadcast must be mounted at ``folder`` on every machine.
+    fine-tuning trains. Spark ships the files to each executor once, whatever their size.
     """
 
     kind = "sentence_model"
@@ -35,21 +37,20 @@ class SentenceModelEncoder(Encoder):
         self.folder = folder
         self.window = window
         self.head = head
-        self._spark = spark
-        paths = [f"{folder}/{name}" for name in MODEL_FILES]
-        self._is_mounted = sum(files.size(spark, path) for path in paths) > LARGEST_BROADCAST_MODEL
-        self._sources = paths if self._is_mounted else [files.read_bytes(spark, path) for path in paths]
-        self.width = _Network(*self._sources, window).width if head is None else head.shape[1]
+        self._shipped = [_ship(spark, f"{folder}/{name}") for name in MODEL_FILES]
+        self.width = _Network(self._shipped, window).width if head is None else head.shape[1]
+        self._file_digests = b"".join(map(_file_digest, self._shipped))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, settings: dict) -> SentenceModelEncoder:
         head = None if settings["head"] is None else np.array(settings["head"])
-        return cls(spark, settings["mounted_folder"] or path, settings["window"], head)
+        return cls(spark, path, settings["window"], head)
 
     def with_layer(self, layer: np.ndarray) -> SentenceModelEncoder:
         """This model, followed by a further linear layer."""
-        head = layer if self.head is None else self.head @ layer
-        return SentenceModelEncoder(self._spark, self.folder, self.window, head)
+        extended = copy.copy(self)
+        extended.head, extended.width = layer if self.head is None else self.head @ layer, layer.shape[1]
+        return extended
 
     def encode(self, frame: DataFrame, text: str, output: str = "embedding") -> DataFrame:
         return once_per_text(frame, text, lambda texts: self.encode_distinct(texts, "text", output).drop("text"))
@@ -58,45 +59,57 @@ class SentenceModelEncoder(Encoder):
         """Like ``encode``, but without a shuffle, for texts that are known not to repeat."""
         return frame.withColumn(output, self._embed(text))
 
+    def _digest(self) -> str:
+        head = b"" if self.head is None else self.head.tobytes()
+        return hashlib.sha256(self._file_digests + head + str(self.window).encode()).hexdigest()
+
     def _save_weights(self, spark: SparkSession, path: str) -> dict:
-        if not self._is_mounted:
-            for name, content in zip(MODEL_FILES, self._sources):
-                files.write_bytes(spark, f"{path}/{name}", content)
-        return {
-            "mounted_folder": self.folder if self._is_mounted else None,
-            "window": self.window,
-            "head": None if self.head is None else self.head.tolist(),
-        }
+        for name, shipped in zip(MODEL_FILES, self._shipped):
+            files.copy(spark, f"file:{SparkFiles.get(shipped)}", f"{path}/{name}")
+        return {"window": self.window, "head": None if self.head is None else self.head.tolist()}
 
-    @cached_property
-    def _embed(self) -> Callable[[str], Column]:
-        shared, window, head = self._spark.sparkContext.broadcast(self._sources), self.window, self.head
+    def _embed(self, text: str) -> Column:
+        shipped, window, head = self._shipped, self.window, self.head
 
         @F.arrow_udf("array<double>")
         def run_sentence_model(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            network = _Network(*shared.value, window)
+            network = _Network(shipped, window)
             for texts in batches:
                 pooled = network.pooled_states(texts.fill_null("").to_pylist())
                 yield to_vectors(unit_rows(pooled if head is None else pooled @ head))
 
-        return run_sentence_model.asNondeterministic()
+        return run_sentence_model.asNondeterministic()(text)
+
+
+def _ship(spark: SparkSession, path: str) -> str:
+    """Have Spark send a file to the executors. Files are known there by name, so it goes as a copy with a new one."""
+    name = f"shelfscout-{new_id()}"
+    files.copy(spark, path, staged := files.absolute(spark, f"{shared_folder(spark)}/{name}"))
+    spark.sparkContext.addFile(staged)
+    return name
+
+
+def _file_digest(shipped: str) -> bytes:
+    with open(SparkFiles.get(shipped), "rb") as content:
+        return hashlib.file_digest(content, "sha256").digest()
 
 
 class _Network:
-    """The tokenizer and the inference session of one task, from file contents or from paths."""
+    """The tokenizer and the inference session of one task, from the shipped files."""
 
-    def __init__(self, model: bytes | str, tokenizer: bytes | str, window: int):
+    def __init__(self, shipped: Sequence[str], window: int):
         try:
             import onnxruntime
             from tokenizers import Tokenizer
         except ImportError as error:
             raise ImportError("Sentence models need the packages onnxruntime and tokenizers.") from error
 
+        model, tokenizer = map(SparkFiles.get, shipped)
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
         self._session = onnxruntime.InferenceSession(model, options, providers=["CPUExecutionProvider"])
         self._inputs = [expected.name for expected in self._session.get_inputs()]
-        self._tokenizer = (Tokenizer.from_buffer if isinstance(tokenizer, bytes) else Tokenizer.from_file)(tokenizer)
+        self._tokenizer = Tokenizer.from_file(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._window = window - self._tokenizer.num_special_tokens_to_add(False)

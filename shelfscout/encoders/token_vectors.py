@@ -8,10 +8,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import store_and_weigh
+from shelfscout.bounded import broadcast_bytes
 from shelfscout.encoders.base import Encoder, once_per_text
 from shelfscout.encoders.tokenizing import Occurrences
 from shelfscout.functions.text import tokens
@@ -58,10 +58,9 @@ class TokenVectorEncoder(Encoder):
     @cached_property
     def vocabulary(self) -> Vocabulary | None:
         """The weights in memory, or None if they exceed the broadcast budget."""
-        weights, is_small = store_and_weigh(self.weights)
-        if not is_small:
+        if self._summary.bytes > broadcast_bytes(self.weights.sparkSession):
             return None
-        table = weights.toArrow().sort_by("token")
+        table = self.weights.toArrow().sort_by("token")
         return Vocabulary(table["token"].combine_chunks(), to_matrix(table["vector"], self.width))
 
     def encode(self, frame: DataFrame, text: str, output: str = "embedding") -> DataFrame:
@@ -71,6 +70,14 @@ class TokenVectorEncoder(Encoder):
         """Add ``tokens`` and ``known_tokens``, which count occurrences, and ``embedding``."""
         return self._with_encoding(frame, text).select(*frame.columns, "encoding.*")
 
+    @cached_property
+    def _summary(self) -> Row:
+        size = f"coalesce(sum({72 + 8 * self.width} + octet_length(token)), 0) AS bytes"
+        return self.weights.selectExpr(size, "hex(bit_xor(xxhash64(token, vector))) AS digest").first()
+
+    def _digest(self) -> str:
+        return self._summary.digest
+
     def _save_weights(self, spark: SparkSession, path: str) -> dict:
         self.weights.select("token", F.col("vector").cast("array<float>")).write.parquet(f"{path}/weights.parquet")
         return {"width": self.width}

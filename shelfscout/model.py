@@ -9,65 +9,122 @@ from pyspark.sql import functions as F
 
 from shelfscout.encoders import Encoder, load_encoder
 from shelfscout.functions.vectors import shown_distance
-from shelfscout.operators.indexing import create_index
+from shelfscout.operators.cell_tree import TEXT_REACH, CellTree
+from shelfscout.operators.indexing import create_index, merge_updates
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.skew import fetch_details, salted_join
+from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.sources.index import BASE, EmptyBuildError, VectorIndex
 from shelfscout.sources.registry import ModelVersion
 from shelfscout.workspace import materialize
 
+EXACT, APPROXIMATE = "exact", "approximate"
+
 
 class ProductSearch:
-    """Answers tables of query texts from a stored index."""
+    """Answers tables of query texts from the stored ``index``, or approximately from the ``cells`` built over it."""
 
-    def __init__(self, encoder: Encoder, index: VectorIndex):
+    def __init__(self, encoder: Encoder, index: VectorIndex, cells: CellTree):
         self.encoder = encoder
         self.index = index
+        self.cells = cells
 
     @classmethod
     def build(cls, documents: DataFrame, encoder: Encoder, folder: str, variant: str = BASE) -> ProductSearch:
-        """Save ``encoder`` in a new ``folder`` and index ``documents`` beside it.
+        """Save ``encoder`` in ``folder`` and index ``documents`` beside it.
 
         The index is made with the encoder as it was read back, so it is sure to match later queries.
-        Without documents no index is made: the model finds nothing, and cannot be registered.
+        Without documents no index is made: the model finds nothing, and cannot go to production.
         """
-        spark = documents.sparkSession
-        encoder.save(spark, f"{folder}/encoder")
-        model = cls.load(spark, folder, variant)
-        with suppress(EmptyBuildError):
-            create_index(model.index, documents, model.encoder)
+        model = cls.start(documents.sparkSession, encoder, folder, variant)
+        model.index_all(documents)
         return model
 
+    @classmethod
+    def start(cls, spark: SparkSession, encoder: Encoder, folder: str, variant: str = BASE) -> ProductSearch:
+        """Save ``encoder`` in ``folder``, and return the model that it gives as read back, still without an index."""
+        encoder.save(spark, f"{folder}/encoder")
+        return cls.load(spark, folder, variant)
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str, variant: str = BASE) -> ProductSearch:
-        """Reopen the encoder and the index that ``build`` stored."""
-        return cls(load_encoder(spark, f"{folder}/encoder"), VectorIndex(spark, f"{folder}/index", variant))
+        """Reopen the encoder and the indexes in ``folder``."""
+        index, cells = VectorIndex(spark, f"{folder}/index", variant), CellTree(spark, f"{folder}/cells/{variant}")
+        return cls(load_encoder(spark, f"{folder}/encoder"), index, cells)
 
     @classmethod
     def load_version(cls, spark: SparkSession, version: ModelVersion) -> ProductSearch:
         """Reopen a registered model."""
         return cls.load(spark, version.folder, version.variant)
 
-    def search(self, queries: DataFrame, k: int = TOP_K, metric: str = "l2sq") -> DataFrame:
+    @property
+    def is_complete(self) -> bool:
+        return self.index.snapshot().number > 0
+
+    @property
+    def has_current_cells(self) -> bool:
+        return self.cells.source == self.index.snapshot().content
+
+    def index_all(self, documents: DataFrame) -> None:
+        """Replace the index by ``documents``, unless there are none."""
+        with suppress(EmptyBuildError):
+            create_index(self.index, documents, self.encoder)
+
+    def build_cells(self) -> None:
+        """Build the approximate index from the stored vectors. ``update`` keeps it current from then on."""
+        snapshot = self.index.snapshot()
+        vectors = StoredVectors.of(self.index.read(snapshot.number), self.encoder.width)
+        self.cells.build(vectors, source=snapshot.content)
+
+    def update(self, updates: DataFrame) -> int:
+        """Merge changed, new and withdrawn listings into both indexes; returns how many products they changed."""
+        had_current_cells = self.has_current_cells
+        changed = merge_updates(self.index, updates, self.encoder)
+        if changed and had_current_cells:
+            touched = materialize(updates.select("product_id").dropna().distinct())
+            vectors = self.index.read().join(touched, "product_id", "left_semi")
+            self.cells.update(touched, vectors, source=self.index.snapshot().content)
+        return changed
+
+    def copy_to(self, spark: SparkSession, folder: str) -> ProductSearch:
+        """The same model in another folder, where it can change without affecting this one. Nothing is encoded."""
+        copy = self.start(spark, self.encoder, folder, self.index.variant)
+        copy.index.copy_from(self.index)
+        if self.has_current_cells:
+            copy.cells.continue_from(self.cells, source=copy.index.snapshot().content)
+        return copy
+
+    def search(self, queries: DataFrame, k: int = TOP_K, metric: str = "l2sq", mode: str = EXACT) -> DataFrame:
         """The ``k`` best products for distinct rows with a ``query`` column: adds rank, product_id and ``score``.
 
         By default the score is the squared distance, so smaller is nearer. A text in which the encoder can
-        read nothing gets no hits.
+        read nothing gets no hits. The approximate ``mode`` also tells how many ``candidates`` it compared.
         """
-        scoring = Scoring(self.encoder.width, metric)
-        hits = nearest(self.encoder.encode_readable(queries, "query"), self.index.read(), scoring, k)
+        self.index.check_encoder(self.encoder.identity)
+        scoring, asked = Scoring(self.encoder.width, metric), self.encoder.encode_readable(queries, "query")
+        if mode == EXACT:
+            hits, effort = nearest(asked, self.index.read(), scoring, k), []
+        elif mode != APPROXIMATE:
+            raise ValueError(f"Unknown mode '{mode}'; choose '{EXACT}' or '{APPROXIMATE}'.")
+        elif self.has_current_cells:
+            hits, effort = self.cells.search(asked, k, TEXT_REACH, metric=metric), ["candidates"]
+        else:
+            raise LookupError(f"The index at {self.index.path} has no current cells. Build them first.")
         score = shown_distance() if metric == "l2sq" else F.col(scoring.column)
-        return hits.select(*queries.columns, "rank", "product_id", score.alias("score"))
+        return hits.select(*queries.columns, "rank", "product_id", score.alias("score"), *effort)
 
-    def predict(self, requests: DataFrame, k: int = TOP_K, metric: str = "l2sq", with_texts: bool = True) -> DataFrame:
+    def predict(
+        self, requests: DataFrame, k: int = TOP_K, metric: str = "l2sq", with_texts: bool = True, mode: str = EXACT
+    ) -> DataFrame:
         """Like ``search``, for any rows: a text is searched once however many requests share it.
 
         ``with_texts`` adds each hit's product_name, and its indexed text as product_description.
         """
         requests = materialize(requests)
-        hits, shown = self.search(requests.select("query").distinct(), k, metric), ["product_id"]
+        hits, shown = self.search(requests.select("query").distinct(), k, metric, mode), ["product_id"]
+        figures = hits.drop("query", "rank", "product_id").columns
         if with_texts:
             texts = self.index.read().selectExpr("product_id", "product_name", "product_text AS product_description")
             hits, shown = fetch_details(hits, texts, "product_id"), texts.columns
-        return salted_join(requests, hits, "query").select(*requests.columns, "rank", *shown, "score")
+        return salted_join(requests, hits, "query").select(*requests.columns, "rank", *shown, *figures)

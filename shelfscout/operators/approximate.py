@@ -9,50 +9,36 @@ from pyspark.sql import functions as F
 
 from shelfscout.encoders import Encoder
 from shelfscout.functions.vectors import fingerprint, shown_distance
-from shelfscout.matrices import to_matrix
 from shelfscout.operators.catalog import distinct_requests
-from shelfscout.operators.cell_index import FEWEST_CANDIDATES
-from shelfscout.operators.cells import Cells, probes_for_recall, train_cells
+from shelfscout.operators.cell_tree import REACH, TEXT_REACH, CellTree
+from shelfscout.operators.cells import Cells
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import top_per_group
 from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.skew import lookup_join, salted_join
 from shelfscout.operators.stored_vectors import StoredVectors
-from shelfscout.workspace import materialize
-
-# Cells for searching need to be compact, not settled.
-LAYOUT_PASSES = 2
-
-# This many queries are searched exactly, to measure how many cells all the others need.
-CALIBRATION_QUERIES = 400
+from shelfscout.workspace import materialize, output_folder
 
 
 def answer_requests_approximately(
-    requests: DataFrame, documents: DataFrame, encoder: Encoder, k: int = TOP_K, recall: float = 0.9, seed: int = 0
+    requests: DataFrame,
+    documents: DataFrame,
+    encoder: Encoder,
+    k: int = TOP_K,
+    reach: float = TEXT_REACH,
+    seed: int = 0,
 ) -> DataFrame:
     """``k`` near documents per request: (request_id, rank, product_id, distance, candidates).
 
-    Each distinct text searches the cells near it. How many is measured beforehand: as few as give
-    ``recall`` on a sample of the traffic.
+    Each distinct text searches the cells that are within its ``reach``; see ``cell_tree``.
     """
-    products = StoredVectors.of(encoder.encode(documents, "product_text"), encoder.width)
-    cells = train_cells(products, seed=seed, most_passes=LAYOUT_PASSES)
+    tree = _tree_of(encoder.encode(documents, "product_text"), encoder.width, seed)
     requests = materialize(distinct_requests(requests))
-    traffic = requests.orderBy(F.xxhash64(F.lit(seed), "request_id")).limit(CALIBRATION_QUERIES)
-    sample = to_matrix(encoder.encode_readable(traffic, "query").toArrow()["embedding"], encoder.width)
-    probes = probes_for_recall(cells, sample, products.rows(), k, recall)
-    texts = encoder.encode_readable(requests.select("query").distinct(), "query")
-    hits = nearest(
-        cells.route(texts, probes, max(k, FEWEST_CANDIDATES)),
-        cells.assign(products).withColumnRenamed("cell", "group"),
-        Scoring(encoder.width),
-        k,
-        groups_per_district=cells.per_district(requests.sparkSession),
-    )
+    hits = tree.search(encoder.encode(requests.select("query").distinct(), "query"), k, reach)
     return salted_join(requests, hits, "query").select("request_id", "rank", "product_id", "distance", "candidates")
 
 
-def similar_to_each(vectors: DataFrame, width: int, k: int = TOP_K, recall: float = 0.96, seed: int = 0) -> DataFrame:
+def similar_to_each(vectors: DataFrame, width: int, k: int = TOP_K, reach: float = REACH, seed: int = 0) -> DataFrame:
     """``k`` near other products for every product: (product_id, rank, neighbour_id, distance).
 
     Of products with equal vectors only the first ``k + 1`` take part in the search, since no other
@@ -61,7 +47,7 @@ def similar_to_each(vectors: DataFrame, width: int, k: int = TOP_K, recall: floa
     marked = vectors.withColumn("fingerprint", fingerprint("embedding", width))
     vectors = materialize(marked.where("fingerprint IS NOT NULL"))
     searched = materialize(top_per_group(vectors, ["fingerprint"], ["product_id"], k + 1, rank="copy_no"))
-    found = _near_others(searched.select("product_id", "embedding"), width, k, recall, seed)
+    found = _near_others(searched.select("product_id", "embedding"), width, k, reach, seed)
     return found.unionByName(_neighbours_of_surplus_copies(vectors, searched, k))
 
 
@@ -105,22 +91,15 @@ def recall_curve(
     )
 
 
-def _near_others(vectors: DataFrame, width: int, k: int, recall: float, seed: int) -> DataFrame:
+def _tree_of(vectors: DataFrame, width: int, seed: int) -> CellTree:
+    tree = CellTree(vectors.sparkSession, output_folder(vectors.sparkSession, None))
+    tree.build(StoredVectors.of(vectors, width), seed=seed)
+    return tree
+
+
+def _near_others(vectors: DataFrame, width: int, k: int, reach: float, seed: int) -> DataFrame:
     """Each product asks for one hit more, because it finds itself."""
-    stored = StoredVectors.of(vectors, width)
-    cells = train_cells(stored, seed=seed, most_passes=LAYOUT_PASSES)
-    # Another seed, because the vectors that the cells started from fit them better than the rest.
-    sample = stored.sample(CALIBRATION_QUERIES, seed + 1)
-    probes = probes_for_recall(cells, sample, vectors, k + 1, recall=(k * recall + 1) / (k + 1))
-    routed = materialize(cells.route(vectors, probes, max(k + 1, FEWEST_CANDIDATES)))
-    hits = nearest(
-        routed.selectExpr("product_id AS source_id", "embedding", "groups"),
-        routed.selectExpr("product_id", "embedding", "groups[0] AS `group`"),
-        Scoring(width),
-        k + 1,
-        groups_per_district=cells.per_district(vectors.sparkSession),
-        broadcast_queries=False,
-    )
+    hits = _tree_of(vectors, width, seed).search(vectors.withColumnRenamed("product_id", "source_id"), k + 1, reach)
     others = top_per_group(hits.where("product_id != source_id"), ["source_id"], ["distance", "product_id"], k)
     ranked = others.select("source_id", "rank", "product_id", shown_distance())
     return ranked.toDF("product_id", "rank", "neighbour_id", "distance")

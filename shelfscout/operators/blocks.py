@@ -6,6 +6,7 @@ import io
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -34,30 +35,30 @@ class Blocks:
 
     def map(self, compute: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that ``compute`` gives for each block."""
+        return self.map_tasks(partial(map, compute), schema)
+
+    def map_tasks(self, compute: Callable[[Iterator[Block]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+        """The rows that ``compute`` gives for the blocks of each task."""
         read = self.read
 
         def map_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(compute, _blocks_of(batches, read))
+            return compute(_blocks_of(batches, read))
 
         return self.frame.mapInArrow(map_blocks, schema)
 
     def sum(self, statistic: Callable[[Block], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of a model-sized ``statistic`` over all blocks; zeros if there are none."""
-        return self.sum_over_tasks(lambda blocks: sum(map(statistic, blocks), np.zeros(shape)), shape)
-
-    def sum_over_tasks(self, statistic: Callable[[Iterator[Block]], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
-        """The sum of what ``statistic`` gives for the blocks of each task.
+        """The sum of a model-sized ``statistic`` over all blocks; zeros if there are none.
 
         A shuffle by position adds up the tasks, so the application receives one array however many there are.
         """
-        read, size = self.read, math.prod(shape)
+        size = math.prod(shape)
 
-        def summarise_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = statistic(_blocks_of(batches, read)).ravel()
+        def summarise_task(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            total = sum(map(statistic, blocks), np.zeros(shape)).ravel()
             filled = np.flatnonzero(total)
             yield pa.record_batch({"position": filled.astype(np.int32), "value": total[filled]})
 
-        entries = self.frame.mapInArrow(summarise_task, "position int, value double")
+        entries = self.map_tasks(summarise_task, "position int, value double")
         if not self._tasks_fit_one_fetch(size):
             entries = entries.groupBy("position").agg(F.sum("value").alias("value"))
         table = entries.toArrow()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfscout.functions.grades import label_score
 from shelfscout.functions.text import product_text
 from shelfscout.operators.skew import Salting, lookup_join
+from shelfscout.operators.unique import one_row_per_key
 
 logger = logging.getLogger(__name__)
 
@@ -26,21 +26,22 @@ def listings(products: DataFrame) -> DataFrame:
 
 def documents(products: DataFrame) -> DataFrame:
     """One listing per product: the smallest by name, then text, so that every run picks the same."""
-    first = F.min(F.struct("product_name", "product_text")).alias("listing")
-    return listings(products).groupBy("product_id").agg(first).select("product_id", "listing.*")
+    return one_row_per_key(listings(products), "product_id", counted=products)
 
 
-def dropped_row_counts() -> list[Column]:
-    """Aggregates over products that count the rows which ``documents`` leaves out."""
-    return [
-        F.expr("count_if(product_id IS NULL) AS null_id"),
-        F.expr(f"count_if(product_id IS NOT NULL AND {_NO_PRODUCT_TEXT}) AS null_text"),
-    ]
+def updated(product_documents: DataFrame, updates: DataFrame) -> DataFrame:
+    """The documents as they are once each product's deciding update is applied."""
+    changes = deciding_updates(updates)
+    listed = changes.where("NOT withdrawn").select(*product_documents.columns)
+    return product_documents.join(changes.select("product_id"), "product_id", "left_anti").unionByName(listed)
 
 
-def report_dropped_rows(counts: Mapping[str, int]) -> None:
-    level = logging.WARNING if any(counts.values()) else logging.INFO
-    logger.log(level, "Left out %(null_id)d product rows without an id and %(null_text)d without a text", counts)
+def report_dropped_rows(products: DataFrame) -> None:
+    """Log how many rows ``documents`` leaves out."""
+    faults = "product_id IS NULL", f"product_id IS NOT NULL AND {_NO_PRODUCT_TEXT}"
+    counts = products.selectExpr(*(f"count_if({fault})" for fault in faults)).first()
+    level = logging.WARNING if any(counts) else logging.INFO
+    logger.log(level, "Left out %d product rows without an id and %d without a text", *counts)
 
 
 def query_texts(queries: DataFrame) -> DataFrame:
@@ -75,11 +76,15 @@ def with_judged_rows(product_documents: DataFrame, queries: DataFrame, judgments
     return counted.withColumn("judged", F.col("judged_rows") > 0)
 
 
+def counting_updates(updates: DataFrame) -> DataFrame:
+    """The updates that name a product and withdraw it or give it a ``product_text``."""
+    return _updates_with_text(updates).where("withdrawn OR product_text IS NOT NULL")
+
+
 def deciding_updates(updates: DataFrame) -> DataFrame:
     """Per product, the merchant's last change that withdraws it or gives it a text."""
-    usable = _updates_with_text(updates).where("withdrawn OR product_text IS NOT NULL")
     last = F.max(F.struct("changed_at", "update_id", "withdrawn", "product_name", "product_text"))
-    return usable.groupBy("product_id").agg(last.alias("change")).select("product_id", "change.*")
+    return counting_updates(updates).groupBy("product_id").agg(last.alias("change")).select("product_id", "change.*")
 
 
 def first_listings(updates: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
-"""A stored approximate index: product vectors laid out by cell."""
+"""Product vectors stored by one level of given cells: a few settled ones, or untrained buckets."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 import numpy as np
@@ -17,9 +16,6 @@ from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.segments import Segment, SegmentFolder
 
-# Below this many candidates a search saves nothing worth the hits that it would miss.
-FEWEST_CANDIDATES = 160
-
 _CELLS_SCHEMA = "cell int, anchor array<double>, centre array<double>, size bigint"
 _VECTORS_SCHEMA = "product_id bigint, embedding array<float>, cell int, distance double"
 
@@ -53,17 +49,12 @@ class CellIndex:
         """(product_id, embedding, cell, distance to the cell's centre)."""
         return self._vectors.read(self._builds.newest()["vectors"]).drop("segment")
 
-    def search(
-        self, queries: DataFrame, k: int = TOP_K, probes: int | None = None, min_candidates: int = 0
-    ) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = TOP_K, probes: int = 1, min_candidates: int = 0) -> DataFrame:
         """The ``k`` nearest products in each query's ``probes`` nearest cells, with ``cell`` and ``candidates``.
 
         More cells are searched where those hold fewer than ``k``, or ``min_candidates``, products.
-        By default the probes are the root of the number of cells.
         """
         cells = self.cells()
-        if probes is None:
-            probes, min_candidates = math.isqrt(len(cells)) + 1, max(min_candidates, FEWEST_CANDIDATES)
         hits = nearest(
             cells.route(queries, probes, max(min_candidates, k)),
             self.vectors().withColumnRenamed("cell", "group"),

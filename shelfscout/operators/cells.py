@@ -12,21 +12,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import local_frame, task_bytes
-from shelfscout.matrices import distinct_rows, fastest_precision, row_squares, to_lists, to_matrix, to_vectors
+from shelfscout.bounded import task_bytes
+from shelfscout.matrices import fastest_precision, row_squares, to_lists, to_matrix, to_vectors
 from shelfscout.operators import clustering
-from shelfscout.operators.neighbours import nearest
-from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.stored_vectors import StoredVectors
 
 logger = logging.getLogger(__name__)
 
-# The anchors travel with every task, and this bounds their size.
-MOST_CELLS = 16_384
-
-_SAMPLE_PER_CELL = 12
-_SMALLEST_SAMPLE = 1024
-
 # A cell that is still empty after this many passes is given up.
 _PASSES_TO_FILL = 10
 
@@ -42,10 +34,6 @@ class Cells:
     centres: np.ndarray
     sizes: np.ndarray
 
-    def __post_init__(self):
-        if len(self.anchors) > MOST_CELLS:
-            raise ValueError(f"At most {MOST_CELLS} cells are supported, not {len(self.anchors)}.")
-
     def __len__(self) -> int:
         return len(self.anchors)
 
@@ -111,18 +99,16 @@ def train_cells(
 ) -> Cells:
     """Group the vectors into ``count`` compact cells by k-means, by default twice the root of their number.
 
-    No cell is empty; there are fewer only if fewer vectors can be told apart. Passes over all rows go
-    on until moving every vector to its nearest centre would gain at most ``tolerance`` of the summed
-    squared distances, or ``most_passes`` are made.
+    The cells start at distinct vectors that the tasks draw by lot. None is empty; there are fewer only if fewer
+    vectors can be told apart. Passes over all rows go on until moving every vector to its nearest centre would gain
+    at most ``tolerance`` of the summed squared distances, or ``most_passes`` are made.
     """
-    count = min(math.ceil(2 * math.sqrt(len(vectors))), MOST_CELLS) if count is None else count
+    count = math.ceil(2 * math.sqrt(len(vectors))) if count is None else count
     if len(vectors) == 0:
         return Cells(np.zeros((0, vectors.width)), np.zeros((0, vectors.width)), np.zeros(0, dtype=np.int64))
-    if not 1 <= count <= MOST_CELLS:
-        raise ValueError(f"The number of cells must be from 1 to {MOST_CELLS}, not {count}.")
-    sample = _varied_sample(vectors, count, seed)
-    anchors = clustering.starting_points(sample, count, seed)
-    anchors = anchors[clustering.neighbourly_order(anchors)]
+    if count < 1:
+        raise ValueError(f"Vectors need at least one cell, not {count}.")
+    anchors = vectors.lowest(count, partial(clustering.lots, seed=seed))
 
     cells, spread, passes, misses = None, math.inf, 0, 0
     while cells is None or passes < most_passes:
@@ -132,10 +118,13 @@ def train_cells(
         if cells is not None and spread - cost <= tolerance * spread:
             break
         centres = clustering.cluster_means(totals, anchors)
-        cells = Cells(anchors, centres, sizes) if sizes.all() else None
-        spread = cost - sizes @ row_squares(centres - anchors)
-        misses += cells is None
-        anchors = _with_empty_cells_moved(centres, sizes, sample) if misses < _PASSES_TO_FILL else centres[sizes > 0]
+        if sizes.all():
+            cells, spread = Cells(anchors, centres, sizes), cost - sizes @ row_squares(centres - anchors)
+            anchors = centres
+        else:
+            cells, misses, anchors = None, misses + 1, centres[sizes > 0]
+            if misses < _PASSES_TO_FILL:
+                anchors = np.vstack([anchors, _worst_served(vectors, anchors, len(centres) - len(anchors))])
     logger.info("Grouped %d vectors into %d cells in %d passes", len(vectors), len(cells), passes)
     return cells
 
@@ -148,41 +137,11 @@ def random_cells(width: int, count: int, seed: int = 0) -> Cells:
     random = np.random.default_rng(seed)
     rotations = [np.linalg.qr(random.normal(size=(width, width))).Q for _ in range(math.ceil(count / (2 * width)))]
     anchors = np.concatenate([axes for rotation in rotations for axes in (rotation, -rotation)])[:count]
-    anchors = anchors[clustering.neighbourly_order(anchors)]
     return Cells(anchors, anchors, np.zeros(count, dtype=np.int64))
 
 
-def probes_for_recall(cells: Cells, sample: np.ndarray, products: DataFrame, k: int, recall: float) -> int:
-    """The fewest probes with which a ``sample`` of query vectors finds the share ``recall`` of its exact hits."""
-    if len(sample) == 0 or len(cells) == 0:
-        return 1
-    columns = {"draw": np.arange(len(sample)), "embedding": to_vectors(sample)}
-    drawn = local_frame(products.sparkSession, "draw bigint, embedding array<double>", columns)
-    hits = nearest(drawn, products, Scoring(cells.width), k, carry=["embedding"]).toArrow()
-    homes = clustering.nearest_points(to_matrix(hits["embedding"], cells.width), cells.anchors)
-    distances = np.concatenate(list(clustering.distance_chunks(sample, cells.anchors)))
-    needed = [(distances[draw] <= distances[draw, home]).sum() for draw, home in zip(np.asarray(hits["draw"]), homes)]
-    probes = int(np.quantile(needed, recall, method="higher"))
-    logger.info("Searching %d of %d cells reaches a recall of %.2f", probes, len(cells), recall)
-    return probes
-
-
-def _varied_sample(vectors: StoredVectors, count: int, seed: int) -> np.ndarray:
-    """A sample with at least ``count`` distinct vectors, if the table has them."""
-    size = max(_SAMPLE_PER_CELL * count, _SMALLEST_SAMPLE)
-    sample = vectors.sample(size, seed)
-    if len(sample) == len(vectors) or len(distinct_rows(sample)[0]) >= count:
-        return sample
-    distinct = vectors.rows().groupBy("embedding").agg(F.min("product_id").alias("product_id"))
-    return StoredVectors.of(distinct, vectors.width).sample(size, seed)
-
-
-def _with_empty_cells_moved(centres: np.ndarray, sizes: np.ndarray, sample: np.ndarray) -> np.ndarray:
-    """Move the centre of each empty cell onto the sampled vector that is worst served."""
-    centres = centres.copy()
-    for cell in np.flatnonzero(sizes == 0):
-        centres[cell] = sample[clustering.squared_gaps(sample, centres).argmax()]
-    return centres
+def _worst_served(vectors: StoredVectors, anchors: np.ndarray, count: int) -> np.ndarray:
+    return vectors.lowest(count, lambda matrix: -clustering.squared_gaps(matrix, anchors))
 
 
 def _smallest_in_order(scores: np.ndarray, count: int) -> np.ndarray:

@@ -1,17 +1,19 @@
-"""The steps of k-means on the vectors of one block or sample. Their totals add up over the blocks of a table."""
+"""The steps of k-means on the vectors of one task. Their totals add up over the blocks of a table."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
+from pandas.util import hash_array
 
 from shelfscout.matrices import SparseMatrix, distinct_rows, portions, row_squares
 
+# Clusters for searching need to be compact, not settled.
+LAYOUT_TOLERANCE = 0.05
+
 _SCORES_AT_ONCE = 1 << 17
-_SEEDING_STEPS = 64
-_SAMPLE_PASSES = 6
 
 
 def distance_chunks(vectors: np.ndarray, points: np.ndarray, precision: type = np.float64) -> Iterator[np.ndarray]:
@@ -26,6 +28,11 @@ def nearest_points(vectors: np.ndarray, points: np.ndarray, precision: type = np
     return np.concatenate([chunk.argmin(axis=1) for chunk in distance_chunks(vectors, points, precision)])
 
 
+def squared_gaps(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Each vector's squared distance to its nearest point."""
+    return row_squares(vectors - points[nearest_points(vectors, points)])
+
+
 def cluster_totals(vectors: np.ndarray, points: np.ndarray, precision: type = np.float64) -> np.ndarray:
     """Per point, over the vectors nearest to it: their number, their summed squared distance, their sum."""
     homes, ones = nearest_points(vectors, points, precision), np.ones(len(vectors))
@@ -39,37 +46,30 @@ def cluster_means(totals: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.where(sizes > 0, totals[..., 2:] / np.maximum(sizes, 1), points)
 
 
-def starting_points(sample: np.ndarray, count: int, seed: int) -> np.ndarray:
-    """Up to ``count`` well-spread points: k-means++ (Arthur and Vassilvitskii, 2007) on the sample.
+def lots(vectors: np.ndarray, seed: int) -> np.ndarray:
+    """A random number for each vector that depends only on its elements and the seed."""
+    multipliers = np.random.default_rng(seed).integers(0, 2**64, vectors.shape[1], np.uint64) | np.uint64(1)
+    elements = hash_array((vectors.astype(np.float64) + 0.0).ravel()).reshape(vectors.shape)
+    return (elements @ multipliers) / 2.0**64
 
-    Half the odds are even, so that a dense cloud of near copies gets many points and not one huge cluster.
-    """
-    distinct, copies = distinct_rows(sample)
-    if len(distinct) <= count:
-        return distinct
-    random, picks_per_step = np.random.default_rng(seed), math.ceil(count / _SEEDING_STEPS)
-    gaps, chosen = np.ones(len(distinct)), np.zeros(len(distinct), dtype=bool)
-    while missing := count - chosen.sum():
-        odds = np.where(chosen, 0.0, copies * gaps / (copies @ gaps) + 1 / len(distinct))
-        picks = random.choice(len(distinct), min(missing, picks_per_step), replace=False, p=odds / odds.sum())
-        new_gaps = squared_gaps(distinct, distinct[picks])
-        gaps = np.minimum(gaps, new_gaps) if chosen.any() else new_gaps
-        chosen[picks] = True
-    points = distinct[chosen]
-    for _ in range(_SAMPLE_PASSES):
-        points = cluster_means(cluster_totals(sample, points), points)
-    return points
 
+def refine(
+    points: np.ndarray, totals_of: Callable[[np.ndarray], np.ndarray], tolerance: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move the points to their clusters' means until that gains at most ``tolerance`` of the summed squared distances.
 
-def squared_gaps(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Each vector's squared distance to its nearest point."""
-    return row_squares(vectors - points[nearest_points(vectors, points)])
-
-
-def neighbourly_order(points: np.ndarray) -> np.ndarray:
-    """An order in which near points tend to stand together: a walk that always goes on to the nearest new one."""
-    order, squares = [0], row_squares(points)
-    while len(order) < len(points):
-        squares[order[-1]] = np.inf
-        order.append((squares - 2 * np.einsum("ij,j->i", points, points[order[-1]])).argmin())
-    return np.array(order)
+    Returns the last points with their ``cluster_totals``, which ``totals_of`` may compute in a task or across many.
+    """
+    cost = np.inf
+    while True:
+        totals = totals_of(points)
+        cost, before = totals[..., 1].sum(), cost
+        if cost >= (1 - tolerance) * before:
+            return points, totals
+        points = cluster_means(totals, points)
+
+
+def k_means(vectors: np.ndarray, count: int, seed: int, tolerance: float) -> np.ndarray:
+    """Up to ``count`` refined centres of the vectors of one task."""
+    distinct, _ = distinct_rows(vectors)
+    return refine(distinct[np.argsort(lots(distinct, seed))[:count]], partial(cluster_totals, vectors), tolerance)[0]

@@ -12,7 +12,7 @@ from shelfscout.bounded import local_frame
 from shelfscout.encoders import Encoder
 from shelfscout.functions.vectors import is_finite, is_nonzero
 from shelfscout.operators.catalog import deciding_updates
-from shelfscout.sources.index import VectorIndex
+from shelfscout.sources.index import EncoderMismatchError, VectorIndex
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.segments import total_rows
 from shelfscout.workspace import new_id
@@ -26,7 +26,7 @@ MOST_CHANGE_SEGMENTS = 16
 
 def create_index(index: VectorIndex, documents: DataFrame, encoder: Encoder) -> int:
     """Replace the index's variant by ``documents``; returns their number. An empty build is refused."""
-    return total_rows(index.create(encoder.encode(documents, "product_text")).documents)
+    return total_rows(index.create(encoder.encode(documents, "product_text"), encoder.identity).documents)
 
 
 def append_documents(index: VectorIndex, documents: DataFrame, encoder: Encoder) -> int:
@@ -37,29 +37,40 @@ def append_documents(index: VectorIndex, documents: DataFrame, encoder: Encoder)
     if not index.is_populated():
         return 0 if documents.isEmpty() else create_index(index, documents, encoder)
     new = documents.join(index.known_versions().select("product_id"), "product_id", "left_anti")
-    return index.add_documents(encoder.encode(new, "product_text"))
+    return index.add_documents(encoder.encode(new, "product_text"), encoder.identity)
 
 
-def merge_updates(index: VectorIndex, updates: DataFrame, encoder: Encoder) -> int:
-    """Apply changed, new and withdrawn listings; returns how many products they changed.
+def store_changes(index: VectorIndex, updates: DataFrame, encoder: Encoder) -> int:
+    """Apply changed, new and withdrawn listings as one small segment; returns how many products they changed.
 
     An update takes effect only if it is newer than what the index holds, so updates may come late,
-    twice or in any order. The work follows the updates: stored rows are not rewritten until enough
-    changes have gathered.
+    twice or in any order. The work follows the updates: no stored row is rewritten.
     """
     stored = index.known_versions().where("update_id IS NOT NULL").toDF("stored_id", "stored_at", "stored_update")
     outdated = F.expr("product_id = stored_id AND (changed_at, update_id) <= (stored_at, stored_update)")
     newer = deciding_updates(updates).join(stored, outdated, "left_anti")
-    changed = index.add_changes(encoder.encode(newer, "product_text"))
+    return index.add_changes(encoder.encode(newer, "product_text"), encoder.identity)
+
 
-    snapshot = index.snapshot()
+def merge_updates(index: VectorIndex, updates: DataFrame, encoder: Encoder) -> int:
+    """``store_changes``, followed by a compaction once enough changes have gathered."""
+    changed, snapshot = store_changes(index, updates, encoder), index.snapshot()
     if total_rows(snapshot.changes) > COMPACTION_SHARE * total_rows(snapshot.documents):
-        index.compact()
+        compact_index(index)
     elif len(snapshot.changes) > MOST_CHANGE_SEGMENTS:
         index.compact_changes()
     return changed
 
 
+def compact_index(index: VectorIndex) -> tuple[int, int]:
+    """Fold all changes into the documents; logs and returns the number of files in use before and after."""
+    before = len(index.stored_rows().inputFiles())
+    index.compact()
+    after = len(index.stored_rows().inputFiles())
+    logger.info("Variant '%s' of %s used %d files, and now uses %d", index.variant, index.path, before, after)
+    return before, after
+
+
 def vector_statuses(products: DataFrame, vectors: DataFrame, width: int) -> DataFrame:
     """Per product in either table: its ``embedding``, that one's ``width``, and whether it can be indexed."""
     listed = products.select("product_id").dropna().distinct().withColumn("listed", F.lit(True))
@@ -101,6 +112,8 @@ class BatchedBuild:
         if self._published.last_number():
             return True
         plan = self._runs.read(1) if self._runs.last_number() else self._stage(documents, batches)
+        if plan["encoder"] != self._encoder.identity:
+            raise EncoderMismatchError(f"The build in {self._folder} was begun by {plan['encoder']}.")
         run_no = self._runs.append(plan)
         staged = self._spark.read.schema(plan["schema"]).parquet(plan["documents"])
         for batch_no in range(self._finished.last_number(), plan["batches"]):
@@ -110,7 +123,7 @@ class BatchedBuild:
                 logger.info("Run %d stopped before finishing batch %d", run_no, batch_no)
                 return False
             self._finished.append({"batch_no": batch_no, "run_no": run_no, "segment": segment}, after=batch_no)
-        snapshot = self._index.create_from([record["segment"] for record in self._finished.read_all()])
+        snapshot = self._index.create_from([record["segment"] for record in self._finished.read_all()], plan["encoder"])
         self._published.append({"snapshot": snapshot.number})
         return True
 
@@ -125,7 +138,7 @@ class BatchedBuild:
         """Store the documents by batch, so that a batch reads only its own."""
         if batches < 1:
             raise ValueError(f"A build has at least one batch, not {batches}.")
-        path = f"{self._folder}/documents-{new_id()}"
+        path, encoder = f"{self._folder}/documents-{new_id()}", self._encoder.identity
         dealt = documents.selectExpr("*", f"pmod(xxhash64(product_id), {batches}) AS batch_no")
         dealt.write.partitionBy("batch_no").parquet(path)
-        return {"documents": path, "schema": dealt.schema.toDDL(), "batches": batches}
+        return {"documents": path, "schema": dealt.schema.toDDL(), "batches": batches, "encoder": encoder}

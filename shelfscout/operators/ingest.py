@@ -13,12 +13,12 @@ from shelfscout.bounded import broadcast_if_few
 from shelfscout.functions.grades import label_score
 from shelfscout.sources.delimited import FILE_KINDS, LABELS, FileKind, fault, parse_records, with_fields
 from shelfscout.sources.multiline import join_broken_records
-from shelfscout.sources.tables import store_table
+from shelfscout.sources.tables import publish_table, store_table
+from shelfscout.workspace import materialize_with_total
 
 logger = logging.getLogger(__name__)
 
 _HAS_CONTENT = r"line_text RLIKE r'\S'"
-_REFUSALS_LOGGED = 20
 _LINES_PER_RUN = 1000
 
 
@@ -32,10 +32,15 @@ class Delivery:
     def __init__(self, lines: DataFrame, kinds: Sequence[FileKind] = FILE_KINDS):
         self._kinds = kinds
         self._lines = lines.where(F.col("file_name").isin([kind.file_name for kind in kinds]))
-        accepted = F.col("line_text") == self._by_kind(lambda kind: kind.header)
-        self.files = self._lines.where("line_no = 1").withColumn("accepted", accepted).drop("line_no", "line_text")
-        refused = self.files.where("NOT accepted").drop("accepted")
-        self._refused_ids = broadcast_if_few(refused.select("file_id"), _report_refusals(refused))
+        is_header = (F.col("line_no") == 1) & (F.col("line_text") == self._by_kind(lambda kind: kind.header))
+        files = self._lines.groupBy(*lines.drop("line_no", "line_text").columns).agg(
+            F.bool_or(is_header).alias("accepted"), F.expr(f"count_if(line_no > 1 AND {_HAS_CONTENT}) AS data_lines")
+        )
+        self.files, refusals = materialize_with_total(files, F.expr("int(NOT accepted)"))
+        self.refused = self.files.where("NOT accepted").drop("accepted")
+        self._refused_ids = broadcast_if_few(self.refused.select("file_id"), refusals)
+        if refusals:
+            logger.warning("Refused %d file(s) with a wrong header", refusals)
 
     def records(self, kind: FileKind, multiline: bool = False) -> DataFrame:
         """One typed row per record of the accepted files, malformed ones too, with its place and ``fault``.
@@ -52,7 +57,11 @@ class Delivery:
         return rows.withColumn("label_score", label_score()) if kind == LABELS else rows
 
     def store(self, data_dir: str, multiline: bool = False) -> dict[str, DataFrame]:
-        """Overwrite one Parquet table per kind in ``data_dir``; returns them by name, as read back."""
+        """Overwrite one Parquet table per kind in ``data_dir``; returns them by name, as read back.
+
+        All refused files are published beside them, as ``refused_files``.
+        """
+        publish_table(self.refused, data_dir, "refused_files")
         return {
             kind.table: store_table(self.records(kind, multiline), data_dir, kind.table, overwrite=True)
             for kind in self._kinds
@@ -60,13 +69,8 @@ class Delivery:
 
     def account(self, stored: dict[str, DataFrame]) -> DataFrame:
         """Per file: its delivered lines against what the ``stored`` tables hold of them."""
-        delivered = self._lines.where(f"line_no > 1 AND {_HAS_CONTENT}").groupBy("file_id")
         counts = reduce(DataFrame.unionByName, map(_count_stored_rows, stored.values()))
-        return (
-            self.files.join(delivered.agg(F.count("*").alias("data_lines")), "file_id", "left")
-            .join(counts, "file_id", "left")
-            .fillna(0)
-        )
+        return self.files.join(counts, "file_id", "left").fillna(0)
 
     def faulty_lines(self) -> DataFrame:
         """Every line that does not fit its schema, taken on its own, with the ``reason``."""
@@ -89,15 +93,6 @@ class Delivery:
         return F.coalesce(*(F.when(F.col("file_name") == kind.file_name, value_for(kind)) for kind in self._kinds))
 
 
-def _report_refusals(refused: DataFrame) -> int:
-    """Log the refused files and return their number."""
-    named = refused.limit(_REFUSALS_LOGGED).toArrow().to_pylist()
-    count = len(named) if len(named) < _REFUSALS_LOGGED else refused.count()
-    if count:
-        logger.warning("Refused %d file(s) with a wrong header, among them: %s", count, named)
-    return count
-
-
 def _count_stored_rows(table: DataFrame) -> DataFrame:
     return table.groupBy("file_id").agg(
         F.count("*").alias("stored_rows"),

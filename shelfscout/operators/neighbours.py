@@ -3,7 +3,8 @@
 ``queries`` has ``embedding``, and its other columns identify a query. ``products`` has ``product_id``
 and ``embedding``. If products also have a ``group`` and queries a list of ``groups``, a query searches
 those groups only, which is how classes, cells and buckets narrow a search. A vector that is null, of
-another width, not finite or zero neither searches nor is found.
+another width, not finite or zero neither searches nor is found. If queries have a time ``as_of``, a product
+counts only from its ``valid_from`` until just before its ``valid_to``, where null is open.
 
 Pairs are scored inside tasks and never become rows: a task emits at most ``k`` hits per query.
 Queries that fit the broadcast budget go to every task, and the products are scanned where they lie.
@@ -16,20 +17,23 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from shelfscout.bounded import broadcast_if_small, store_and_weigh, task_bytes
+from shelfscout.bounded import broadcast_if_small, shuffle_partitions, store_and_weigh, task_bytes
 from shelfscout.operators.ordering import top_per_group, with_position
 from shelfscout.operators.scoring import Scoring, search_batches
+from shelfscout.operators.skew import salted_join
+from shelfscout.workspace import materialize
 
 # Hits per query.
 TOP_K = 5
 
-_MOST_GROUPS_IN_A_FILTER = 1000
+_RANGES_IN_A_FILTER = 8
 _ROW_BYTES = 64
 
 TaskSearch = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -43,17 +47,16 @@ def nearest(
     *,
     carry: Sequence[str] = (),
     groups_per_district: int = 1,
-    broadcast_queries: bool = True,
 ) -> DataFrame:
     """Each query's ``k`` best products: its own columns, rank, product_id and the scoring's column.
 
     Ties go to the smaller product_id. ``carry`` names small product columns to keep. Where groups are numbers
     and near numbers tend to be searched together, ``groups_per_district`` of them share a tile, so a query is
-    shuffled fewer times. Turn ``broadcast_queries`` off for stored queries that are known to be many.
+    shuffled fewer times.
     """
     if k < 1:
         raise ValueError(f"A search returns at least one hit per query, not {k}.")
-    found = _hits_of_all_tasks(queries, products, scoring, k, carry, groups_per_district, broadcast_queries)
+    found = _hits_of_all_tasks(queries, products, scoring, k, carry, groups_per_district)
     keys = _key_columns(queries)
     best = top_per_group(found, keys, ["cost", "product_id"], k)
     return best.select(*keys, "rank", "product_id", scoring.column, *carry)
@@ -72,25 +75,49 @@ def _hits_of_all_tasks(
     k: int | None,
     carry: Sequence[str] = (),
     groups_per_district: int = 1,
-    broadcast_queries: bool = True,
 ) -> DataFrame:
-    grouping = ["group"] if "groups" in queries.columns else []
-    products = products.select(*dict.fromkeys(["product_id", "embedding", *grouping, *carry]))
-    fields = [queries.schema[name] for name in _key_columns(queries)]
-    fields += [products.schema[name] for name in ("product_id", *carry)]
-    schema = StructType(fields).add(scoring.column, "double").add("cost", "double")
+    narrowing = ["group"] * ("groups" in queries.columns) + ["valid_from", "valid_to"] * ("as_of" in queries.columns)
+    products = products.select(*dict.fromkeys(["product_id", "embedding", *narrowing, *carry]))
     search = partial(search_batches, scoring=scoring, k=k, carry=carry)
 
+    def schema_for(askers: DataFrame) -> StructType:
+        fields = [askers.schema[name] for name in _key_columns(askers)]
+        fields += [products.schema[name] for name in ("product_id", *carry)]
+        return StructType(fields).add(scoring.column, "double").add("cost", "double")
+
+    def in_tiles(askers: DataFrame, items: DataFrame) -> DataFrame:
+        sides = _by_district(askers, items, groups_per_district)
+        splits = _splits_of_large_districts(*sides, query_bytes, vector_bytes)
+        return _search_in_tiles(*sides, splits, search, schema_for(askers))
+
     # A task holds every vector as doubles, and beside each query its hits so far.
     vector_bytes = 8 * scoring.width + _ROW_BYTES
     query_bytes = vector_bytes + (k or 0) * (vector_bytes if "embedding" in carry else _ROW_BYTES)
-    if broadcast_queries:
-        queries, is_small = store_and_weigh(queries, query_bytes)
-        if is_small:
-            return _search_in_place(queries.toArrow().combine_chunks(), products, search, schema)
-    askers, items = _by_district(queries, products, groups_per_district)
-    splits = _splits_of_large_districts(askers, items, query_bytes, vector_bytes)
-    return _search_in_tiles(askers, items, splits, search, schema)
+    queries, is_small = store_and_weigh(queries, query_bytes)
+    if is_small:
+        return _search_in_place(queries.toArrow().combine_chunks(), products, search, schema_for(queries))
+    return in_tiles(queries, products) if narrowing or k is None else _without_copies(queries, products, k, in_tiles)
+
+
+def _without_copies(
+    queries: DataFrame, products: DataFrame, k: int, search: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Where all meet all, each row is shuffled to many tiles, so it pays to take equal vectors out beforehand.
+
+    Equal queries search once. Of equal products, only the ``k`` smallest ids can be hits.
+    """
+    checksums = F.struct(F.xxhash64("embedding").alias("low"), F.xxhash64(F.lit(1), "embedding").alias("high"))
+    keyed = queries.withColumn("vector_key", checksums)
+    askers = keyed.groupBy("vector_key").agg(F.any_value("embedding").alias("embedding"))
+    items = top_per_group(products, ["embedding"], ["product_id"], k, "copy_no").drop("copy_no")
+    hits = top_per_group(search(materialize(askers), materialize(items)), ["vector_key"], ["cost", "product_id"], k)
+    return salted_join(keyed.drop("embedding"), hits.drop("rank"), "vector_key").drop("vector_key")
+
+
+def _covering_ranges(groups: np.ndarray) -> Column:
+    """A few ranges that hold all these sorted groups, cut at their widest gaps. A sorted file is skipped by them."""
+    cuts = np.sort(np.argsort(np.diff(groups))[1 - _RANGES_IN_A_FILTER :]) + 1
+    return F.expr(" OR ".join(f"(`group` >= {run[0]} AND `group` <= {run[-1]})" for run in np.split(groups, cuts)))
 
 
 def _search_in_place(queries: pa.Table, products: DataFrame, search: TaskSearch, schema: StructType) -> DataFrame:
@@ -98,8 +125,8 @@ def _search_in_place(queries: pa.Table, products: DataFrame, search: TaskSearch,
         return products.sparkSession.createDataFrame([], schema)
     if "groups" in queries.column_names:
         searched = pc.unique(pc.list_flatten(queries["groups"])).drop_null()
-        if pa.types.is_integer(searched.type) and 0 < len(searched) <= _MOST_GROUPS_IN_A_FILTER:
-            products = products.where(f"`group` IN ({', '.join(map(str, searched.to_pylist()))})")
+        if pa.types.is_integer(searched.type) and len(searched):
+            products = products.where(_covering_ranges(np.sort(searched)))
     shared = products.sparkSession.sparkContext.broadcast(queries)
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +164,7 @@ def _search_in_tiles(
 
 def _dealt_to_tasks(tiles: DataFrame) -> DataFrame:
     """Deal the tiles out in turn. They are few and costly, so hashing would leave some tasks with twice the work."""
-    tasks = int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(tiles.sparkSession)
     is_numbered = isinstance(tiles.schema["district"].dataType, IntegralType)
     first_tile = F.pmod("district" if is_numbered else F.hash("district"), F.lit(tasks))
     task = F.pmod(first_tile + F.expr("asker_part * coalesce(item_parts, 1) + item_part"), F.lit(tasks))

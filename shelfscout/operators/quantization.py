@@ -15,20 +15,26 @@ from pyspark.sql import functions as F
 
 from shelfscout import matrices
 from shelfscout.bounded import local_frame
-from shelfscout.functions.vectors import squared_distance
 from shelfscout.matrices import Lists, row_squares, to_matrix, to_vectors
 from shelfscout.operators import clustering
+from shelfscout.operators.clustering import LAYOUT_TOLERANCE
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import top_per_group
+from shelfscout.operators.pairs import JudgedPairs, PairBatch
 from shelfscout.operators.scoring import Reader, Scoring
-from shelfscout.operators.skew import fetch_details
+from shelfscout.operators.skew import Salting
 from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.segments import SegmentFolder
+from shelfscout.workspace import materialize
 
 CODE_BYTES = 16
 CODEWORDS = 256
 
+# A short list holds this share of the products, and never fewer than one of its stretches.
+SHORTLIST_SHARE = 0.01
+STRETCH_LENGTH = 100
+
 _CODEBOOKS_SCHEMA = "piece int, codewords array<double>"
 _CODES_SCHEMA = "product_id bigint, code binary"
 
@@ -42,11 +48,13 @@ class CompressedIndex:
         self._codes = SegmentFolder(spark, f"{path}/codes", _CODES_SCHEMA)
         self._builds = Ledger(spark, f"{path}/builds")
 
-    def build(self, vectors: StoredVectors, pieces: int = CODE_BYTES, passes: int = 2, seed: int = 0) -> None:
-        """Fit the codebooks in ``passes`` over all vectors, then store them and the codes."""
+    def build(
+        self, vectors: StoredVectors, pieces: int = CODE_BYTES, tolerance: float = LAYOUT_TOLERANCE, seed: int = 0
+    ) -> None:
+        """Fit the codebooks until a pass over all vectors gains at most ``tolerance``; store them and the codes."""
         if vectors.width % pieces:
             raise ValueError(f"{vectors.width} elements cannot be cut into {pieces} equal pieces.")
-        codebooks = _fit_codebooks(vectors, pieces, passes, seed)
+        codebooks = _fit_codebooks(vectors, pieces, tolerance, seed)
 
         def compress(matrix: np.ndarray) -> dict[str, pa.Array]:
             codes = _for_each_piece(clustering.nearest_points, codebooks, matrix).T.astype(np.uint8, order="C")
@@ -69,13 +77,32 @@ class CompressedIndex:
     def search(self, queries: DataFrame, vectors: DataFrame, k: int = TOP_K, shortlist: int | None = None) -> DataFrame:
         """Pick a short list per (query_id, embedding) from the codes, and rank it by the full ``vectors``.
 
-        By default the list grows from 100 to 1,000 products with the catalogue, as near ones crowd.
+        Near products crowd as a catalogue grows, so by default the list grows with it. It is never gathered or
+        sorted as a whole: the products are dealt at random into hands, and each hand gives its best stretch.
         """
         build = self._builds.newest()
         width, products = build["width"], build["codes"]["rows"]
-        shortlist = max(k, min(max(products // 2000, 100), 1000) if shortlist is None else shortlist)
+        shortlist = max(k, shortlist or max(STRETCH_LENGTH, int(SHORTLIST_SHARE * products)))
+        hands = max(shortlist // max(STRETCH_LENGTH, k), 1)
+        coded = self.codes().selectExpr("product_id", "code AS embedding", f"pmod(hash(product_id), {hands}) `group`")
+        asking = queries.selectExpr("query_id", "embedding", f"explode(sequence(0, {hands - 1})) AS hand")
+        scoring = Scoring(width, read=self._code_reader(build))
+        listed = nearest(asking.withColumn("groups", F.array("hand")), coded, scoring, shortlist // hands)
+        listed = materialize(listed.select("query_id", "product_id"))
+
+        def distances(batch: PairBatch) -> dict[str, np.ndarray]:
+            sides = [side.astype(np.float64) for side in batch.vectors(width)]
+            return {"distance": matrices.for_row_pairs(scoring.values, *sides, batch.query_rows, batch.product_rows)}
+
+        pairs = JudgedPairs(listed, queries, vectors, Salting.measure("product_id", listed))
+        rescored = pairs.with_columns(distances, "distance double")
+        hits = top_per_group(rescored, ["query_id"], ["distance", "product_id"], k)
+        lengths = listed.groupBy("query_id").agg(F.count("*").alias("candidates"))
+        return hits.join(lengths, "query_id").select("query_id", "rank", "product_id", "distance", "candidates")
+
+    def _code_reader(self, build: dict) -> Callable[[Lists, int], tuple[np.ndarray, Reader]]:
         table = self._codebooks.read([build["codebooks"]]).toArrow().sort_by("piece")
-        pieces = len(table)
+        width, pieces = build["width"], len(table)
         codewords = to_matrix(table["codewords"], CODEWORDS * width // pieces).reshape(pieces * CODEWORDS, -1)
 
         def expand(codes: pa.Array) -> np.ndarray:
@@ -83,30 +110,18 @@ class CompressedIndex:
             numbers = np.frombuffer(packed.buffers()[1], np.uint8, len(codes) * pieces, packed.offset * pieces)
             return codewords.take(numbers.reshape(-1, pieces) + CODEWORDS * np.arange(pieces), 0).reshape(-1, width)
 
-        def read_codes(embeddings: Lists, width: int) -> tuple[np.ndarray, Reader]:
-            return matrices.usable_matrix(embeddings, width), expand
+        return lambda embeddings, _: (matrices.usable_matrix(embeddings, width), expand)
 
-        coded = self.codes().withColumnRenamed("code", "embedding")
-        listed = nearest(queries, coded, Scoring(width, read=read_codes), shortlist).select("query_id", "product_id")
-        rescored = (
-            fetch_details(listed, vectors.withColumnRenamed("embedding", "full_vector"), "product_id")
-            .join(queries, "query_id")
-            .select("query_id", "product_id", squared_distance("embedding", "full_vector").alias("distance"))
-        )
-        hits = top_per_group(rescored, ["query_id"], ["distance", "product_id"], k)
-        candidates = F.lit(min(shortlist, products)).cast("bigint").alias("candidates")
-        return hits.select("query_id", "rank", "product_id", "distance", candidates)
-
-
-def _fit_codebooks(vectors: StoredVectors, pieces: int, passes: int, seed: int) -> np.ndarray:
-    """k-means on every piece at once, starting from sampled vectors; shape (piece, codeword, element)."""
-    distinct, _ = matrices.distinct_rows(vectors.sample(4 * CODEWORDS, seed))
-    start = np.resize(np.random.default_rng(seed).permutation(distinct), (CODEWORDS, vectors.width))
-    codebooks, shape = np.stack(np.hsplit(start, pieces)), (pieces, CODEWORDS, vectors.width // pieces + 2)
-    for _ in range(passes):
-        totals = vectors.sum(partial(_for_each_piece, clustering.cluster_totals, codebooks), shape)
-        codebooks = clustering.cluster_means(totals, codebooks)
-    return codebooks
+
+def _fit_codebooks(vectors: StoredVectors, pieces: int, tolerance: float, seed: int) -> np.ndarray:
+    """k-means on every piece at once, starting from vectors drawn by lot; shape (piece, codeword, element)."""
+    start = np.resize(vectors.lowest(CODEWORDS, partial(clustering.lots, seed=seed)), (CODEWORDS, vectors.width))
+
+    def totals_of(codebooks: np.ndarray) -> np.ndarray:
+        shape = (pieces, CODEWORDS, vectors.width // pieces + 2)
+        return vectors.sum(partial(_for_each_piece, clustering.cluster_totals, codebooks), shape)
+
+    return clustering.refine(np.stack(np.hsplit(start, pieces)), totals_of, tolerance)[0]
 
 
 def _for_each_piece(step: Callable[..., np.ndarray], codebooks: np.ndarray, matrix: np.ndarray) -> np.ndarray:

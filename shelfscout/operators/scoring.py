@@ -106,14 +106,15 @@ class _Screen:
         self.half_step = 0.0 if scoring.decimals is None else 0.51 * 10.0**-scoring.decimals
         self.limit = np.where(self.squares > 0, self.worst + self.half_step, -np.inf)
         self.groups = _searchers_by_group(queries["groups"]) if "groups" in queries.column_names else None
+        self.times = np.asarray(queries["as_of"].cast(pa.int64())) if "as_of" in queries.column_names else None
         self.left_factors = {}
 
     def matches(self, block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(query number, row of the block, exact value) of the pairs that pass, in bounded portions."""
         vectors = self.scoring.prepared(self.read_products(block["embedding"]))
-        candidates = self._candidates(self._runs(block, vectors), vectors)
+        candidates = self._candidates(block, vectors)
         for numbers, rows, floors in _gathered(candidates, _NUMBERS_PER_BLOCK):
-            still_open = floors <= self.limit[numbers]
+            still_open = (floors <= self.limit[numbers]) & (floors < np.inf)
             numbers, rows = numbers[still_open], rows[still_open]
             values = matrices.for_row_pairs(self.scoring.values, self.vectors, vectors, numbers, rows)
             counts = self.scoring.costs(values) <= self.worst
@@ -127,14 +128,19 @@ class _Screen:
         self._tighten(numbers[places == self.k - 1], costs[places == self.k - 1] + self.half_step)
         return hits.filter(places < self.k)
 
-    def _candidates(self, runs: Iterable[Run], vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _candidates(self, block: pa.RecordBatch, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """(query number, row, lower bound) of the pairs whose lower bound is within their query's limit."""
         squares = row_squares(vectors)
         left, right, error = self._bounding_factors(vectors, squares)
-        for searchers, rows in runs:
+        starts, ends = (None, None) if self.times is None else _validity(block)
+        for searchers, rows in self._runs(block, vectors):
             products, largest = right[rows].T, squares[rows].max()
             for part in portions(len(searchers), _SCORES_AT_ONCE // len(rows)):
-                numbers, floors = self._with_a_chance(searchers[part], left.take(searchers[part], axis=0) @ products)
+                floors = left.take(searchers[part], axis=0) @ products
+                if self.times is not None:
+                    times = self.times[searchers[part], None]
+                    floors[(times < starts[rows]) | (times >= ends[rows])] = np.inf
+                numbers, floors = self._with_a_chance(searchers[part], floors)
                 passing = floors <= self.limit[numbers, None].astype(floors.dtype)
                 if self.k and np.count_nonzero(passing) > 2 * self.k * len(numbers):
                     # The k-th lowest bound, plus its doubt, is itself a limit.
@@ -166,7 +172,8 @@ class _Screen:
         else:
             names, turns = self.groups
             groups = np.asarray(pc.index_in(block["group"], names).fill_null(-1))
-        rows = _rows_that_can_win(groups, np.asarray(block["product_id"]), vectors, self.k or len(block))
+        winners = self.k if self.k and self.times is None else len(block)
+        rows = _rows_that_can_win(groups, np.asarray(block["product_id"]), vectors, winners)
         runs = [
             (group, rows[members[part]])
             for group, members in rows_by_value(groups[rows])
@@ -178,6 +185,12 @@ class _Screen:
         self.limit[numbers] = np.minimum(self.limit[numbers], limits)
 
 
+def _validity(block: pa.RecordBatch) -> list[np.ndarray]:
+    """When each product starts and stops to count, with the ends of time for open bounds."""
+    limits = {"valid_from": np.iinfo(np.int64).min, "valid_to": np.iinfo(np.int64).max}
+    return [np.asarray(block[name].cast(pa.int64()).fill_null(limit)) for name, limit in limits.items()]
+
+
 def _rows_that_can_win(groups: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     """The non-zero rows of searched groups. Of equal vectors in a group only the ``k`` smallest ids can be hits."""
     fingerprints = np.einsum("ij,j->i", vectors, np.sqrt(np.arange(vectors.shape[1]) + 2.0))

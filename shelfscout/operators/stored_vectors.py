@@ -7,7 +7,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pandas.util import hash_array
 from pyspark.sql import DataFrame
 
 from shelfscout.matrices import to_matrix, to_vectors, usable_matrix
@@ -56,14 +55,16 @@ class StoredVectors:
 
         return self.blocks.map(select_from_block, f"product_id bigint, {schema}")
 
-    def sample(self, size: int, seed: int) -> np.ndarray:
-        """The ``size`` vectors whose ids hash lowest, whatever the partitioning."""
-        highest_lot = (1.25 * size + 100) / max(len(self), 1)
+    def lowest(self, count: int, cost: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Up to ``count`` distinct vectors of lowest ``cost``. Each task offers its best, one for each cost."""
+        width = self.width
 
-        def draw(block: Block) -> pa.RecordBatch:
-            lots = hash_array(hash_array(block["ids"]) + np.uint64(seed)) / 2.0**64
-            drawn = lots <= highest_lot
-            return pa.record_batch({"embedding": to_vectors(block["vectors"][drawn]), "lot": lots[drawn]})
+        def offer(blocks: Iterator[Block]) -> Iterator[pa.RecordBatch]:
+            best, costs = np.zeros((0, width)), np.zeros(0)
+            for vectors in (block["vectors"].astype(np.float64) for block in blocks):
+                costs, firsts = np.unique(np.append(costs, cost(vectors)), return_index=True)
+                best, costs = np.vstack([best, vectors])[firsts[:count]], costs[:count]
+            yield pa.record_batch({"embedding": to_vectors(best), "cost": costs})
 
-        drawn = self.blocks.map(draw, f"embedding {self.embedding_type}, lot double")
-        return to_matrix(drawn.orderBy("lot").limit(size).toArrow()["embedding"], self.width)
+        offered = self.blocks.map_tasks(offer, "embedding array<double>, cost double").distinct()
+        return to_matrix(offered.orderBy("cost", "embedding").limit(count).toArrow()["embedding"], width)

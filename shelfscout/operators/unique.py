@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from shelfscout.bounded import broadcast_bytes, store_and_measure
 
 
-def one_row_per_key(frame: DataFrame, key: str) -> DataFrame:
+def one_row_per_key(frame: DataFrame, key: str, counted: DataFrame | None = None) -> DataFrame:
     """The rows that have a ``key``; of those that share one, the smallest by the other columns, null first.
 
-    The repeated keys are found from the key column alone, and only their rows are aggregated.
+    The repeated keys are found from the key column alone, and only their rows are aggregated. If ``frame`` is
+    filtered by its bulky columns, pass the unfiltered rows as ``counted``.
     """
     keyed = frame.where(F.col(key).isNotNull())
-    repeated, size = store_and_measure(keyed.groupBy(key).count().where("count > 1").select(key))
+    counts = (frame if counted is None else counted).select(key).dropna().groupBy(key).count()
+    repeated, size = store_and_measure(counts.where("count > 1").select(key))
     if not size:
         return keyed
     if size <= broadcast_bytes(frame.sparkSession):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfscout.encoders.tokenizing import Occurrences
 from shelfscout.functions.text import tokens
 from shelfscout.operators.catalog import request_counts
+from shelfscout.operators.skew import lookup_join
 
 
 def unknown_tokens(documents: DataFrame, requests: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -60,4 +61,4 @@ def _count_documents_per_token(batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _marking_known(words: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    return words.join(vocabulary.select("token", F.lit(True).alias("known")), "token", "left")
+    return lookup_join(words, vocabulary.select("token", F.lit(True).alias("known")), "token", "left")

@@ -8,9 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.operators import approximate
-from shelfscout.operators.approximate import LAYOUT_PASSES
 from shelfscout.operators.cell_index import CellIndex
+from shelfscout.operators.cell_tree import REACH, TEXT_REACH, CellTree
 from shelfscout.operators.cells import random_cells, train_cells
+from shelfscout.operators.clustering import LAYOUT_TOLERANCE
 from shelfscout.operators.neighbours import TOP_K
 from shelfscout.operators.quantization import CompressedIndex
 from shelfscout.plans import inputs
@@ -38,36 +39,38 @@ def knn_cells_approx(
     data_dir: str,
     output_dir: str | None = None,
     probes: int | None = None,
+    reach: float = REACH,
+    tolerance: float = LAYOUT_TOLERANCE,
     k: int = TOP_K,
     width: int = DELIVERED_WIDTH,
 ) -> DataFrame:
-    """Store an index of trained cells, and answer each query from the ``probes`` cells nearest to it."""
-    products = inputs.searchable_products(spark, data_dir, width)
+    """Store an index of trained cells, and answer each query from those within ``reach``, or its best ``probes``."""
     path = output_folder(spark, output_dir)
-    CellIndex(spark, path).build(products, train_cells(products, most_passes=LAYOUT_PASSES))
-    hits = CellIndex(spark, path).search(inputs.searchable_queries(spark, data_dir, width), k, probes)
-    return hits.select("query_id", "rank", "product_id", "distance", "cell", "candidates")
+    CellTree(spark, path).build(inputs.searchable_products(spark, data_dir, width), tolerance=tolerance)
+    hits = CellTree(spark, path).search(load_table(spark, data_dir, "query_vectors"), k, reach, probes)
+    return hits.selectExpr("query_id", "rank", "product_id", "distance", "int(cell) AS cell", "candidates")
 
 
 def knn_projection_approx(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    buckets: int = 2048,
-    searched_share: float = 0.2,
+    planned_products: int | None = None,
     k: int = TOP_K,
     seed: int = 0,
     width: int = DELIVERED_WIDTH,
 ) -> DataFrame:
     """Answer each query from buckets around random directions, to which products can be added without any refit.
 
-    Untrained buckets are looser than cells, so a larger share of them must be searched.
+    The index is sized for N ``planned_products``, by default as many as there are. It has 16 √N buckets, and a query
+    searches its nearest ones until they hold 2.75 N^(2/3) products: about 28% of a thousand, and 3% of a million.
     """
     products = inputs.searchable_products(spark, data_dir, width)
+    size = planned_products or len(products)
     index = CellIndex(spark, output_folder(spark, output_dir))
-    index.build(products, random_cells(width, buckets, seed))
+    index.build(products, random_cells(width, max(16 * math.isqrt(size), 4096), seed))
     queries = inputs.searchable_queries(spark, data_dir, width)
-    hits = index.search(queries, k, probes=math.ceil(searched_share * buckets), min_candidates=50 * k)
+    hits = index.search(queries, k, min_candidates=max(math.ceil(2.75 * size ** (2 / 3)), 50 * k))
     return hits.select("query_id", "rank", "product_id", "distance", "candidates")
 
 
@@ -81,18 +84,18 @@ def knn_compressed_approx(
     return index.search(*inputs.delivered_vectors(spark, data_dir), k)
 
 
-def batch_search_approx(spark: SparkSession, data_dir: str, k: int = TOP_K, recall: float = 0.9) -> DataFrame:
-    """Answer all requests from raw texts, comparing each with only as many documents as ``recall`` takes."""
+def batch_search_approx(spark: SparkSession, data_dir: str, k: int = TOP_K, reach: float = TEXT_REACH) -> DataFrame:
+    """Answer all requests from raw texts, comparing each only with the documents in the cells near it."""
     requests, documents = load_table(spark, data_dir, "search_requests"), inputs.documents(spark, data_dir)
     encoder = inputs.token_encoder(spark, data_dir)
-    return approximate.answer_requests_approximately(requests, documents, encoder, k, recall)
+    return approximate.answer_requests_approximately(requests, documents, encoder, k, reach)
 
 
 def similar_products(
-    spark: SparkSession, data_dir: str, k: int = TOP_K, recall: float = 0.96, width: int = DELIVERED_WIDTH
+    spark: SparkSession, data_dir: str, k: int = TOP_K, reach: float = REACH, width: int = DELIVERED_WIDTH
 ) -> DataFrame:
     """Precompute the products most like each product, for its "similar items" shelf."""
-    return approximate.similar_to_each(load_table(spark, data_dir, "product_vectors"), width, k, recall)
+    return approximate.similar_to_each(load_table(spark, data_dir, "product_vectors"), width, k, reach)
 
 
 def approx_recall_curve(
@@ -100,10 +103,11 @@ def approx_recall_curve(
     data_dir: str,
     cells: int = 32,
     probes: Sequence[int] = (1, 2, 4, 8, 16, 32),
+    tolerance: float = 0.01,
     k: int = TOP_K,
     width: int = DELIVERED_WIDTH,
 ) -> DataFrame:
     """Measure recall and work for each number of searched cells, to choose that setting."""
     products = inputs.searchable_products(spark, data_dir, width)
-    layout = train_cells(products, cells, most_passes=LAYOUT_PASSES)
+    layout = train_cells(products, cells, tolerance=tolerance)
     return approximate.recall_curve(inputs.searchable_queries(spark, data_dir, width), products, layout, probes, k)

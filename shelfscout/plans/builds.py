@@ -1,12 +1,4 @@
-"""Whole programs that end in a registered search model.
-
-Their output folder, the home of a search, can be used again and again:
-
-    tables/             the ingested catalogue
-    models/<run id>/    the encoder and the index of one version
-    metrics/            the figures of every run
-    registry/<model>/   the versions of each model, and which is in production
-"""
+"""Whole programs that end in a registered search model. Their output folder is the home of ``Releases``."""
 
 from __future__ import annotations
 
@@ -23,16 +15,15 @@ from shelfscout.operators import catalog
 from shelfscout.operators.evaluation import agreement_by_encoder
 from shelfscout.operators.ingest import Delivery
 from shelfscout.plans import inputs
+from shelfscout.releases import Releases
 from shelfscout.sources.index import BASE, TUNED
-from shelfscout.sources.metrics_log import MetricsLog
-from shelfscout.sources.registry import ModelRegistry, ModelVersion
+from shelfscout.sources.registry import ModelVersion
 from shelfscout.sources.segments import total_rows
 from shelfscout.sources.tables import load_table, load_tables
+from shelfscout.tuning.descent import MOST_STEPS, TOLERANCE, Stopping
 from shelfscout.tuning.sentence_head import fine_tune
 from shelfscout.tuning.token_vectors import tune_encoder
-from shelfscout.workspace import materialize, new_id, output_folder
-
-_TUNERS = {TokenVectorEncoder.kind: tune_encoder, SentenceModelEncoder.kind: fine_tune}
+from shelfscout.workspace import materialize, output_folder
 
 
 def base_search_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,9 +32,16 @@ def base_search_build(spark: SparkSession, data_dir: str, output_dir: str | None
     return build_base_model(lines, encoder, output_folder(spark, output_dir))
 
 
-def tuned_search_build(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def tuned_search_build(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    most_steps: int = MOST_STEPS,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
     """From the stored tables to the tuned model in production, starting from the base token vectors."""
-    return build_tuned_model(spark, data_dir, inputs.token_encoder(spark, data_dir), output_folder(spark, output_dir))
+    encoder, home = inputs.token_encoder(spark, data_dir), output_folder(spark, output_dir)
+    return build_tuned_model(spark, data_dir, encoder, home, stopping=Stopping(most_steps, tolerance))
 
 
 def index_model_swap(
@@ -54,20 +52,17 @@ def index_model_swap(
     Returns one row per registered version: its stage, what its index holds, and its best hit for the
     ``probe`` query, which shows that archived versions can still be searched.
     """
-    home, documents = output_folder(spark, output_dir), inputs.documents(spark, data_dir)
-    versions = registry(spark, home, BASE)
+    releases, documents = Releases(spark, output_folder(spark, output_dir)), inputs.documents(spark, data_dir)
     for encoder in inputs.token_encoders(spark, data_dir).values():
-        run_id = new_id()
-        model = ProductSearch.build(documents, encoder, f"{home}/models/{run_id}")
-        versions.register(f"{home}/models/{run_id}", model.index, run_id)
-    return reduce(DataFrame.unionByName, (_describe(spark, version, probe) for version in versions.versions()))
+        releases.release(documents, encoder)
+    return reduce(DataFrame.unionByName, (_describe(spark, version, probe) for version in releases.registry.versions()))
 
 
 def build_base_model(lines: DataFrame, encoder: Encoder, home: str, judged_only: bool = False) -> DataFrame:
     """Ingest a delivery's ``lines``, then index, evaluate, log and register.
 
-    ``judged_only`` leaves products without a judgment out of the index. Returns one row with the
-    numbers of documents and graded pairs, and the logged figures.
+    ``judged_only`` leaves products without a judgment out of the index. Returns one row with the numbers of
+    documents and graded pairs, and the logged figures. A model without documents is not promoted.
     """
     spark, tables_dir = lines.sparkSession, f"{home}/tables"
     Delivery(lines).store(tables_dir)
@@ -77,16 +72,25 @@ def build_base_model(lines: DataFrame, encoder: Encoder, home: str, judged_only:
 
 
 def build_tuned_model(
-    spark: SparkSession, tables_dir: str, base: Encoder, home: str, judged_only: bool = False
+    spark: SparkSession,
+    tables_dir: str,
+    base: Encoder,
+    home: str,
+    judged_only: bool = False,
+    stopping: Stopping = Stopping(),
 ) -> DataFrame:
     """Tune the ``base`` encoder on the stored tables, then index, evaluate, log and register.
 
-    Returns one row with the figures before and after. They are measured on the pairs that were
-    trained on, so they show that tuning took effect, not how it does on new queries.
+    Token vectors are trained until ``stopping`` says so, and a sentence model for one epoch. Returns one row with
+    the figures before and after. They are measured on the pairs that were trained on, so they show that tuning
+    took effect, not how it does on new queries.
     """
-    if base.kind not in _TUNERS:
+    if isinstance(base, TokenVectorEncoder):
+        outcome = tune_encoder(base, inputs.text_pairs(spark, tables_dir), stopping)
+    elif isinstance(base, SentenceModelEncoder):
+        outcome = fine_tune(base, inputs.text_pairs(spark, tables_dir))
+    else:
         raise ValueError(f"A {base.kind} encoder has no weights to tune.")
-    outcome = _TUNERS[base.kind](base, inputs.text_pairs(spark, tables_dir))
     figures = _release(home, TUNED, outcome.encoder, outcome.figures(), tables_dir, judged_only)
     measures = [
         F.max(F.when(F.col("variant") == variant, F.col(name))).alias(f"{variant}_{name}")
@@ -96,28 +100,18 @@ def build_tuned_model(
     return figures.groupBy("pairs", "documents").agg(*measures).select(F.lit(TUNED).alias("variant"), "*")
 
 
-def registry(spark: SparkSession, home: str, model_name: str) -> ModelRegistry:
-    """The versions of the model 'base' or 'tuned' that were released into ``home``."""
-    return ModelRegistry(spark, f"{home}/registry", model_name)
-
-
 def _release(
     home: str, variant: str, encoder: Encoder, figures: DataFrame, tables_dir: str, judged_only: bool
 ) -> DataFrame:
-    """Save, index, log and register, in that order, so that a failure leaves production as it was.
-
-    Returns the ``figures``, of which the row of this ``variant`` is logged, with the number of documents.
-    """
-    spark, run_id = figures.sparkSession, new_id()
-    documents = inputs.documents(spark, tables_dir)
+    """Returns the ``figures``, of which the row of this ``variant`` is logged, with the number of documents."""
+    spark, figures = figures.sparkSession, materialize(figures)
+    documents, releases = inputs.documents(spark, tables_dir), Releases(spark, home, variant)
     if judged_only:
         queries, judgments = load_tables(spark, tables_dir, "search_queries", "judgments")
         documents = catalog.with_judged_rows(documents, queries, judgments).where("judged")
-    model = ProductSearch.build(documents, encoder, f"{home}/models/{run_id}", variant)
-    figures = materialize(figures)
-    MetricsLog(spark, f"{home}/metrics").append(figures.where(F.col("variant") == variant), run_id)
-    registry(spark, home, variant).register(f"{home}/models/{run_id}", model.index, run_id, judged_only)
-    return figures.withColumn("documents", F.lit(total_rows(model.index.snapshot().documents)).cast("bigint"))
+    released = releases.release(documents, encoder, figures.where(F.col("variant") == variant), judged_only)
+    indexed = total_rows(releases.load(released.version).index.snapshot().documents)
+    return figures.withColumn("documents", F.lit(indexed).cast("bigint"))
 
 
 def _describe(spark: SparkSession, version: ModelVersion, probe: str) -> DataFrame:

@@ -9,7 +9,7 @@ from shelfscout.functions.grades import label_score, query_split
 from shelfscout.operators import catalog
 from shelfscout.operators.batching import TRAINING_BATCH_SIZE, shuffled_pair_batches, with_batch_no
 from shelfscout.plans import inputs
-from shelfscout.sources.tables import load_table, store_table
+from shelfscout.sources.tables import load_table, publish_table
 from shelfscout.workspace import output_folder
 
 
@@ -26,7 +26,7 @@ def search_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """One searchable document per product, with how often it was judged. Rows left out are logged."""
     products, queries, judgments = inputs.graded_tables(spark, data_dir)
-    catalog.report_dropped_rows(products.agg(*catalog.dropped_row_counts()).first().asDict())
+    catalog.report_dropped_rows(products)
     return catalog.with_judged_rows(catalog.documents(products), queries, judgments)
 
 
@@ -46,7 +46,7 @@ def train_holdout_split(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     judgments = load_table(spark, data_dir, "judgments").where("query_id IS NOT NULL")
     split = judgments.withColumn("split", query_split())
-    stored = store_table(split, output_folder(spark, output_dir), "split_judgments", partition_by=["split"])
+    stored = publish_table(split, output_folder(spark, output_dir), "split_judgments", partition_by=["split"])
     return stored.groupBy("query_id", "split").agg(
         F.count("*").alias("judged_rows"),
         F.count_distinct("product_id").alias("products"),

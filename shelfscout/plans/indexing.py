@@ -3,14 +3,27 @@
 from __future__ import annotations
 
 import logging
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfscout.model import ProductSearch
 from shelfscout.operators import catalog
-from shelfscout.operators.indexing import BatchedBuild, append_documents, create_index, merge_updates, vector_statuses
+from shelfscout.operators.indexing import (
+    BatchedBuild,
+    append_documents,
+    compact_index,
+    create_index,
+    merge_updates,
+    store_changes,
+    vector_statuses,
+)
+from shelfscout.operators.neighbours import TOP_K
+from shelfscout.operators.skew import fetch_details
 from shelfscout.plans import inputs
 from shelfscout.sources.index import BASE, EmptyBuildError, VectorIndex
-from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, load_tables, store_table
+from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, load_tables, publish_table
 from shelfscout.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
@@ -20,11 +33,9 @@ DOCUMENT_COLUMNS = ["product_id", "product_name", "product_text", "CAST(embeddin
 
 def index_create(spark: SparkSession, data_dir: str, output_dir: str | None = None, variant: str = BASE) -> DataFrame:
     """Encode the whole catalogue into one variant of the index, and return that as reopened."""
-    path, dropped = _index_path(spark, output_dir), Observation()
-    products = load_table(spark, data_dir, "products").select("product_id", "product_name", "product_description")
-    documents = catalog.documents(products.observe(dropped, *catalog.dropped_row_counts()))
-    create_index(VectorIndex(spark, path, variant), documents, inputs.token_encoder(spark, data_dir))
-    catalog.report_dropped_rows(dropped.get)
+    path, products = _index_path(spark, output_dir), load_table(spark, data_dir, "products")
+    catalog.report_dropped_rows(products)
+    create_index(VectorIndex(spark, path, variant), catalog.documents(products), inputs.token_encoder(spark, data_dir))
     return VectorIndex(spark, path, variant).read().selectExpr("variant", *DOCUMENT_COLUMNS)
 
 
@@ -48,6 +59,32 @@ def index_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return VectorIndex(spark, path).read().selectExpr(*DOCUMENT_COLUMNS, "update_id")
 
 
+def index_compaction(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K) -> DataFrame:
+    """Merge the updates day by day and compact week by week; shows that the last compaction changes no hit.
+
+    Each hit comes with the number of documents, and of the vectors in the files in use, outdated ones included.
+    """
+    documents, queries = inputs.documents(spark, data_dir), inputs.query_texts(spark, data_dir)
+    model = ProductSearch.build(documents, inputs.token_encoder(spark, data_dir), output_folder(spark, output_dir))
+    updates = load_table(spark, data_dir, "product_updates").withColumn("day", F.to_date("received_at"))
+    updates = publish_table(updates.hint("rebalance", "day"), output_folder(spark, None), "updates", ["day"])
+
+    def answers(phase: str) -> DataFrame:
+        current, stored = model.index.read(), model.index.stored_rows().where("withdrawn IS NOT TRUE")
+        hits = fetch_details(model.search(queries, k), current.select("product_id", "update_id"), "product_id")
+        sizes = f"{current.count()}L AS documents", f"{stored.count()}L AS stored_vectors"
+        return hits.selectExpr(f"'{phase}' phase", *queries.columns, "rank", "product_id", "score", "update_id", *sizes)
+
+    days = sorted(row.day for row in updates.select("day").distinct().collect())
+    for _, week in groupby(days, lambda day: day.isocalendar()[:2]):
+        compact_index(model.index)
+        for day in week:
+            store_changes(model.index, updates.where(F.col("day") == day), model.encoder)
+    before = answers("before")
+    compact_index(model.index)
+    return before.union(answers("after"))
+
+
 def index_build_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, stop_in_batch: int = 1
 ) -> DataFrame:
@@ -72,11 +109,11 @@ def vector_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, width: int = DELIVERED_WIDTH
 ) -> DataFrame:
     """Check delivered vectors against the catalogue: index the good ones, quarantine the rest with their status."""
-    folder = output_folder(spark, output_dir)
+    folder, maker = output_folder(spark, output_dir), {"kind": "delivered", "width": width}
     statuses = materialize(vector_statuses(*load_tables(spark, data_dir, "products", "product_vectors"), width))
-    store_table(statuses.where("status NOT IN ('ok', 'missing')"), folder, "quarantined_vectors")
+    publish_table(statuses.where("status NOT IN ('ok', 'missing')"), folder, "quarantined_vectors")
     try:
-        VectorIndex(spark, f"{folder}/index", "delivered").create(statuses.where("status = 'ok'"))
+        VectorIndex(spark, f"{folder}/index", "delivered").create(statuses.where("status = 'ok'"), maker)
     except EmptyBuildError:
         logger.warning("No delivered vector can be indexed; the index stays as it was")
     return statuses.drop("embedding")

@@ -6,9 +6,12 @@ from shelfscout.plans.inputs_sql import (
     DOCUMENTS,
     INDEXED,
     PRODUCT_TEXT,
+    QUERY_TEXTS,
+    SHOWN_DISTANCE,
     UPDATED_DOCUMENTS,
     encoded,
     is_finite,
+    nearest,
     norm,
     statement,
 )
@@ -37,6 +40,33 @@ INDEX_UPSERT = statement(
     f"SELECT {_DOCUMENT_COLUMNS}, update_id FROM indexed",
 )
 
+# Before the last compaction, the files hold the documents of the last week's start and each of its days' changes.
+INDEX_COMPACTION = statement(
+    DOCUMENTS,
+    UPDATED_DOCUMENTS,
+    QUERY_TEXTS,
+    encoded("indexed", "updated_documents", "product_text"),
+    encoded("asked", "query_texts", "query"),
+    nearest("hits", "asked", "q.query_id, q.query", "indexed"),
+    f"""daily AS (
+    SELECT product_id, withdrawn, received_at::DATE AS day, (changed_at, update_id) AS age,
+           received_at >= (SELECT date_trunc('week', max(received_at)) FROM product_updates) AS is_recent
+    FROM (SELECT DISTINCT * FROM product_updates)
+    WHERE product_id IS NOT NULL AND (withdrawn OR {PRODUCT_TEXT} IS NOT NULL)
+    QUALIFY age = max(age) OVER (PARTITION BY product_id ORDER BY day)),
+folded AS (SELECT product_id, arg_max(withdrawn, day) AS withdrawn FROM daily WHERE NOT is_recent GROUP BY ALL),
+phases AS (
+    SELECT 'before' AS phase,
+           (SELECT count(*) FROM product_documents ANTI JOIN folded USING (product_id))
+           + (SELECT count(*) FROM folded WHERE NOT withdrawn)
+           + (SELECT count(*) FROM daily WHERE is_recent AND NOT withdrawn) AS stored_vectors
+    UNION ALL
+    SELECT 'after', count(*) FROM indexed)""",
+    f"""SELECT phase, query_id, query, rank, product_id, {SHOWN_DISTANCE} AS score, update_id,
+       (SELECT count(*) FROM indexed) AS documents, stored_vectors
+FROM hits JOIN indexed USING (product_id), phases""",
+)
+
 VECTOR_VALIDATION = f"""SELECT product_id,
        CASE WHEN delivered.product_id IS NULL THEN 'missing'
             WHEN listed.product_id IS NULL THEN 'stale'

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.operators.ingest import Delivery
 from shelfscout.sources.delimited import LABELS, PRODUCTS, QUERIES, FileKind
-from shelfscout.sources.tables import load_table, store_table
+from shelfscout.sources.tables import load_table, publish_table
 from shelfscout.workspace import output_folder
 
 
@@ -43,7 +43,7 @@ def ingest_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def ingest_malformed_lines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the lines that do not fit their schema, with place and reason, for the sender to mend."""
     faulty = Delivery(load_table(spark, data_dir, "feed_lines")).faulty_lines()
-    return store_table(faulty, output_folder(spark, output_dir), "quarantined_lines")
+    return publish_table(faulty, output_folder(spark, output_dir), "quarantined_lines")
 
 
 def _ingest(

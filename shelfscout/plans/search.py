@@ -16,6 +16,7 @@ from shelfscout.encoders import HashingEncoder
 from shelfscout.model import ProductSearch
 from shelfscout.operators import search
 from shelfscout.operators.catalog import deciding_updates, distinct_requests
+from shelfscout.operators.history import listing_history, replay_requests
 from shelfscout.operators.neighbours import TOP_K, nearest, within_radius
 from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.search import ProductFilter
@@ -130,6 +131,13 @@ def product_exposure(spark: SparkSession, data_dir: str, k: int = TOP_K) -> Data
     return search.exposure(requests, inputs.documents(spark, data_dir), inputs.token_encoder(spark, data_dir), k)
 
 
+def search_history_replay(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """Reconstruct what every request was shown, from the listings that had reached the index when it arrived."""
+    requests, updates = load_tables(spark, data_dir, "search_requests", "product_updates")
+    history = listing_history(inputs.documents(spark, data_dir), updates)
+    return replay_requests(requests, history, inputs.token_encoder(spark, data_dir), k)
+
+
 def _model(spark: SparkSession, data_dir: str, model_dir: str | None) -> ProductSearch:
     if model_dir:
         return ProductSearch.load(spark, model_dir)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from shelfscout.plans.encoding_sql import hashed
 from shelfscout.plans.inputs_sql import (
+    DISTANCE,
     DOCUMENTS,
     INDEXED,
+    PRODUCT_TEXT,
     QUERY_TEXTS,
     REQUESTS,
     SHOWN_DISTANCE,
@@ -141,3 +143,24 @@ SEARCH_RESULTS_REFRESH = statement(
 FROM old_hits FULL JOIN new_hits USING (query_id, query, product_id)
 WHERE old_rank IS DISTINCT FROM new_rank""",
 )
+
+SEARCH_HISTORY_REPLAY = statement(
+    DOCUMENTS,
+    REQUESTS,
+    f"""listings AS (
+    SELECT product_id, product_text, NULL::BIGINT AS update_id, '-infinity'::TIMESTAMP AS changed_at,
+           '-infinity'::TIMESTAMP AS received_at
+    FROM product_documents
+    UNION
+    SELECT product_id, if(withdrawn, NULL, {PRODUCT_TEXT}), update_id, changed_at, received_at
+    FROM product_updates WHERE product_id IS NOT NULL AND (withdrawn OR {PRODUCT_TEXT} IS NOT NULL))""",
+    encoded("versions", "listings", "product_text"),
+    encoded("asked", "requests", "query"),
+    f"""known AS (
+    SELECT request_id, product_id, update_id, {DISTANCE} AS distance, p.norm
+    FROM asked AS q, versions AS p WHERE q.norm > 0 AND p.received_at <= q.received_at
+    QUALIFY row_number() OVER (PARTITION BY request_id, product_id ORDER BY changed_at DESC, update_id DESC) = 1)""",
+    f"""SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY distance, product_id)::INT AS rank,
+       product_id, update_id, {SHOWN_DISTANCE} AS score
+FROM known WHERE norm > 0 QUALIFY rank <= 5""",
+)

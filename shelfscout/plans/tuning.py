@@ -12,20 +12,24 @@ from pyspark.sql import functions as F
 from shelfscout.bounded import local_frame
 from shelfscout.encoders import SentenceModelEncoder
 from shelfscout.functions.grades import HOLDOUT, TRAIN
+from shelfscout.functions.vectors import shown_distance
 from shelfscout.operators import evaluation
+from shelfscout.operators.mapped_index import MappedIndex, load_matrix, save_matrix, with_mapping
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import with_position
 from shelfscout.operators.pairs import vector_pairs, with_cosines
 from shelfscout.operators.scoring import Scoring
+from shelfscout.operators.skew import fetch_details
 from shelfscout.plans import inputs
 from shelfscout.sources.index import BASE, TUNED, EmptyBuildError, VectorIndex
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.metrics_log import METRICS, MetricsLog
-from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, store_table
+from shelfscout.sources.tables import DELIVERED_WIDTH, load_table, publish_table, published_table
+from shelfscout.tuning.descent import MOST_STEPS, TOLERANCE, Stopping
 from shelfscout.tuning.least_squares import cross_validate, fit_dimension_weights
 from shelfscout.tuning.projection import fit_projection_matrix
 from shelfscout.tuning.reranker import predict_held_out
-from shelfscout.tuning.reweighting import report_clamped, reweighted, reweighted_with_cosine
+from shelfscout.tuning.reweighting import factors_of, report_clamped, reweighted, reweighted_with_cosine
 from shelfscout.tuning.scales import fit_scales
 from shelfscout.tuning.sentence_head import fine_tune
 from shelfscout.tuning.token_vectors import tune_encoder
@@ -40,7 +44,7 @@ def fit_reweighting(
     report_clamped(weights)
     columns = {"dim_no": range(width), "weight": weights, "clamped": weights < 0}
     fitted = local_frame(spark, "dim_no int, weight double, clamped boolean", columns)
-    return store_table(fitted, output_folder(spark, output_dir), "fitted_weights")
+    return publish_table(fitted, output_folder(spark, output_dir), "fitted_weights")
 
 
 def apply_reweighting(spark: SparkSession, data_dir: str, width: int = DELIVERED_WIDTH) -> DataFrame:
@@ -59,7 +63,8 @@ def tuned_index_search(
 
     def build_and_search(variant: str, factors: np.ndarray) -> DataFrame:
         with suppress(EmptyBuildError):
-            VectorIndex(spark, path, variant).create(reweighted(products, factors))
+            maker = {"kind": "reweighting", "width": width, "factors": factors.tolist()}
+            VectorIndex(spark, path, variant).create(reweighted(products, factors), maker)
         hits = nearest(reweighted(queries, factors), VectorIndex(spark, path, variant).read(), Scoring(width), k)
         return hits.select(F.lit(variant).alias("variant"), "*")
 
@@ -132,15 +137,50 @@ def fit_projection(
 ) -> DataFrame:
     """Learn and save, from the training queries, a map to half the width that also follows the grades better."""
     matrix = fit_projection_matrix(inputs.vector_pairs(spark, data_dir, width, TRAIN), width, width // 2)
-    in_dim, out_dim = np.indices(matrix.shape).reshape(2, -1)
-    columns = {"in_dim": in_dim, "out_dim": out_dim, "weight": matrix.ravel()}
-    entries = local_frame(spark, "in_dim int, out_dim int, weight double", columns)
-    return store_table(entries, output_folder(spark, output_dir), "projection")
+    return save_matrix(spark, matrix, output_folder(spark, output_dir), "projection")
 
 
-def tune_token_vectors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fine-tune the base encoder on all graded text pairs, and save it in a new folder for ``load_encoder``."""
-    tuned = tune_encoder(inputs.token_encoder(spark, data_dir), inputs.text_pairs(spark, data_dir)).encoder
+def projected_search_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K, width: int = DELIVERED_WIDTH
+) -> DataFrame:
+    """Learn and save the half-width map, build the smaller index from it as reloaded, and answer every query.
+
+    Each hit shows the images of its query and its product before they are scaled to unit length.
+    """
+    folder, (queries, products) = output_folder(spark, output_dir), inputs.delivered_vectors(spark, data_dir)
+    fit_projection(spark, data_dir, folder, width)
+    MappedIndex(spark, f"{folder}/index", "projected").build(products, load_matrix(spark, folder, "projection"))
+
+    index = MappedIndex(spark, f"{folder}/index", "projected")
+    hits, matrix = index.search(queries, k), index.matrix()
+    for side, vectors in (("query", queries), ("product", products)):
+        images = with_mapping(fetch_details(hits, vectors, f"{side}_id"), matrix)
+        hits = images.withColumnRenamed("mapped", f"mapped_{side}").drop("embedding")
+    distance = shown_distance().alias("distance")
+    return hits.select("query_id", "rank", "product_id", distance, "mapped_query", "mapped_product")
+
+
+def reweighted_search_build(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = TOP_K, width: int = DELIVERED_WIDTH
+) -> DataFrame:
+    """Fit and save the dimension weights, build the index from them as reloaded, and answer every query."""
+    folder, (queries, products) = output_folder(spark, output_dir), inputs.delivered_vectors(spark, data_dir)
+    fit_reweighting(spark, data_dir, folder, width)
+    factors = factors_of(published_table(spark, folder, "fitted_weights"), width)
+    MappedIndex(spark, f"{folder}/index", "reweighted").build(products, np.diag(factors))
+    return MappedIndex(spark, f"{folder}/index", "reweighted").search(queries, k)
+
+
+def tune_token_vectors(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    most_steps: int = MOST_STEPS,
+    tolerance: float = TOLERANCE,
+) -> DataFrame:
+    """Fine-tune the base encoder on all graded text pairs until it gains no more, and save it for ``load_encoder``."""
+    base, pairs = inputs.token_encoder(spark, data_dir), inputs.text_pairs(spark, data_dir)
+    tuned = tune_encoder(base, pairs, Stopping(most_steps, tolerance)).encoder
     tuned.save(spark, output_folder(spark, output_dir))
     return tuned.weights.withColumnRenamed("vector", "tuned_vector")
 
@@ -148,7 +188,7 @@ def tune_token_vectors(spark: SparkSession, data_dir: str, output_dir: str | Non
 def fine_tune_sentence_model(
     spark: SparkSession, data_dir: str, model_path: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Train a layer on top of the ONNX sentence model at ``model_path`` for one epoch, and save both in a new folder.
+    """Train a layer on top of the ONNX sentence model at ``model_path`` for one epoch, and save both.
 
     Returns the quality figures and the loss over all graded text pairs, before and after.
     """

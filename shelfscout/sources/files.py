@@ -21,9 +21,12 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def size(spark: SparkSession, path: str) -> int:
-    file_system, location = _locate(spark, path)
-    return file_system.getFileStatus(location).getLen()
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Stream a file of any size to a new path, which may be on another file system."""
+    delete_source, overwrite = False, False
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        *_locate(spark, source), *_locate(spark, target), delete_source, overwrite, spark._jsc.hadoopConfiguration()
+    )
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

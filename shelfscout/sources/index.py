@@ -1,7 +1,7 @@
 """The stored vector index: one row per product and variant, in Parquet.
 
     <path>/<variant>/data/segment=<name>/   rows, never rewritten
-    <path>/<variant>/snapshots/<n>.json     which segments make up the index
+    <path>/<variant>/snapshots/<n>.json     which segments make up the index, and which encoder made them
 
 Every change writes new segments first and a snapshot last. A failed change leaves the index as it
 was, and earlier snapshots stay readable.
@@ -33,13 +33,23 @@ class EmptyBuildError(ValueError):
     """A build without documents was refused, and the index stays as it was."""
 
 
+class EncoderMismatchError(ValueError):
+    """Vectors of different encoders cannot be compared, so an index takes none but those of its own."""
+
+
 @dataclass(frozen=True)
 class Snapshot:
-    """``documents`` hold each product once; rows of ``changes`` supersede them."""
+    """``documents`` hold each product once; rows of ``changes`` supersede them.
+
+    ``encoder`` identifies what made the vectors, with their width. ``content`` is the number of the last snapshot that
+    changed any product, which a compaction does not.
+    """
 
     number: int = 0
     documents: Sequence[Segment] = ()
     changes: Sequence[Segment] = ()
+    encoder: dict | None = None
+    content: int = 0
 
 
 class VectorIndex:
@@ -66,46 +76,65 @@ class VectorIndex:
         snapshot = self.snapshot()
         return bool(snapshot.documents or snapshot.changes) and not self.read(snapshot.number).isEmpty()
 
-    def known_versions(self) -> DataFrame:
-        """(product_id, changed_at, update_id) of every stored row, withdrawals included."""
+    def stored_rows(self) -> DataFrame:
+        """Every row of the files in use, outdated ones and withdrawals included."""
         snapshot = self.snapshot()
-        segments = [*snapshot.documents, *snapshot.changes]
-        return self.segments.read(segments).select("product_id", "changed_at", "update_id")
+        return self.segments.read([*snapshot.documents, *snapshot.changes])
 
-    def create(self, rows: DataFrame) -> Snapshot:
+    def known_versions(self) -> DataFrame:
+        """(product_id, changed_at, update_id) of every stored row."""
+        return self.stored_rows().select("product_id", "changed_at", "update_id")
+
+    def check_encoder(self, encoder: dict) -> None:
+        """Refuse the identity of any encoder but the one that made the stored vectors."""
+        if (own := self.snapshot().encoder) not in (None, encoder):
+            raise EncoderMismatchError(f"Variant '{self.variant}' of {self.path} was made by {own}, not by {encoder}.")
+
+    def create(self, rows: DataFrame, encoder: dict) -> Snapshot:
         """Replace this variant by ``rows``, which hold each product_id once."""
-        return self.create_from([self.segments.write(rows)])
+        return self.create_from([self.segments.write(rows)], encoder)
 
-    def create_from(self, segments: Sequence[Segment]) -> Snapshot:
+    def create_from(self, segments: Sequence[Segment], encoder: dict) -> Snapshot:
         """Replace this variant by segments that are already written."""
         if total_rows(segments) == 0:
             raise EmptyBuildError(f"No documents to build variant '{self.variant}' of {self.path} from.")
-        return self._publish(Snapshot(self._snapshots.last_number(), documents=segments))
+        number = self._snapshots.last_number()
+        return self._publish(Snapshot(number, segments, encoder=encoder, content=number + 1))
 
-    def add_documents(self, rows: DataFrame) -> int:
+    def copy_from(self, other: VectorIndex) -> Snapshot:
+        """Replace this variant by what ``other`` holds now, withdrawals included."""
+        snapshot = other.snapshot()
+        return self.create(other._current_rows(snapshot), snapshot.encoder)
+
+    def add_documents(self, rows: DataFrame, encoder: dict) -> int:
         """Add rows of products that the index has never held; returns their number."""
-        snapshot, segment = self.snapshot(), self.segments.write(rows)
-        if segment["rows"]:
-            self._publish(replace(snapshot, documents=[*snapshot.documents, segment]))
-        return segment["rows"]
+        return self._add("documents", rows, encoder)
 
-    def add_changes(self, rows: DataFrame) -> int:
+    def add_changes(self, rows: DataFrame, encoder: dict) -> int:
         """Add rows that are newer than any stored for their products; returns their number."""
-        snapshot, segment = self.snapshot(), self.segments.write(rows)
-        if segment["rows"]:
-            self._publish(replace(snapshot, changes=[*snapshot.changes, segment]))
-        return segment["rows"]
+        return self._add("changes", rows.withColumn("embedding", F.expr("if(withdrawn, NULL, embedding)")), encoder)
 
     def compact(self) -> Snapshot:
-        """Fold all segments into one, which makes reading a plain scan again."""
+        """Fold all segments into one, which makes reading a plain scan again. Nothing is encoded."""
         snapshot = self.snapshot()
-        return self._publish(Snapshot(snapshot.number, [self.segments.write(self._current_rows(snapshot))]))
+        if len(snapshot.documents) <= 1 and not snapshot.changes:
+            return snapshot
+        folded = self.segments.write(self._current_rows(snapshot).hint("rebalance"))
+        return self._publish(replace(snapshot, documents=[folded], changes=[]))
 
     def compact_changes(self) -> Snapshot:
         """Fold only the changes into one segment, at a cost that does not depend on the catalogue."""
         snapshot = self.snapshot()
         return self._publish(replace(snapshot, changes=[self.segments.write(self._newest_changes(snapshot))]))
 
+    def _add(self, part: str, rows: DataFrame, encoder: dict) -> int:
+        self.check_encoder(encoder)
+        snapshot, segment = self.snapshot(), self.segments.write(rows)
+        if segment["rows"]:
+            grown = {part: [*getattr(snapshot, part), segment]}
+            self._publish(replace(snapshot, **grown, encoder=encoder, content=snapshot.number + 1))
+        return segment["rows"]
+
     def _current_rows(self, snapshot: Snapshot) -> DataFrame:
         documents = self.segments.read(snapshot.documents)
         if not snapshot.changes:
@@ -123,5 +152,5 @@ class VectorIndex:
         return changes.withColumn("age", age).where("age = 1").drop("age")
 
     def _publish(self, changed: Snapshot) -> Snapshot:
-        record = {"documents": changed.documents, "changes": changed.changes}
+        record = {name: value for name, value in vars(changed).items() if name != "number"}
         return replace(changed, number=self._snapshots.append(record, after=changed.number))

@@ -23,12 +23,12 @@ class MetricsLog:
         self._spark = spark
         self._path = path
 
-    def append(self, figures: DataFrame, run_id: str | None = None) -> str:
-        """Log rows of (variant, pairs, cos_sim, corr_coef) and optionally ``split``; returns the run id."""
+    def append(self, figures: DataFrame, run_id: str | None = None, metrics: list[str] = METRICS) -> str:
+        """Log rows of variant, pairs, the ``metrics`` and optionally ``split``; returns the run id."""
         run_id = run_id or new_id()
         if "split" not in figures.columns:
             figures = figures.withColumn("split", F.lit("all"))
-        rows = figures.unpivot(["variant", "split", "pairs"], METRICS, "metric", "metric_value")
+        rows = figures.unpivot(["variant", "split", "pairs"], metrics, "metric", "metric_value")
         rows.withColumn("logged_at", F.current_timestamp()).write.mode("append").parquet(self._run_path(run_id))
         return run_id
 

@@ -14,14 +14,20 @@ from shelfscout.sources.delimited import QUOTED_BODY
 
 STRETCH_LINES = 10_000
 
+# A record must fit one task. One that is larger than this comes from a quote that was never closed.
+MOST_RECORD_BYTES = 128 << 20
+
 _CLOSED_FIELD = rf'(?:"{QUOTED_BODY}"|(?!"))[^\t]*+'
 _ENDS_INSIDE_QUOTES = rf'^(?:{_CLOSED_FIELD}\t)*+"{QUOTED_BODY}\z'
 
 
-def join_broken_records(lines: DataFrame, stretch_lines: int = STRETCH_LINES) -> DataFrame:
+def join_broken_records(
+    lines: DataFrame, stretch_lines: int = STRETCH_LINES, most_bytes: int = MOST_RECORD_BYTES
+) -> DataFrame:
     """One (file_id, line_no, line_text) per record, at the number of its first line.
 
-    Line ends inside quotes become line feeds. A quote that never closes runs to the end of its file.
+    Line ends inside quotes become line feeds. A quote that never closes runs to the end of its file. A record is
+    never cut: one of more than ``most_bytes`` fails the job, which names its file and line.
     """
     steps = lines.selectExpr(
         "file_id",
@@ -42,6 +48,9 @@ def join_broken_records(lines: DataFrame, stretch_lines: int = STRETCH_LINES) ->
         "coalesce(if(opens_inside, start_if_inside, start_if_outside), earlier_start) AS first_line",
         "struct(line_no, line_text) AS line",
     )
+    size = F.expr("sum(octet_length(line.line_text) + 1) OVER (PARTITION BY file_id, first_line)")
+    problem = F.format_string(f"The record at line %d of file %s exceeds {most_bytes} bytes", "first_line", "file_id")
+    placed = placed.withColumn("size", size).where(F.isnull(F.assert_true(F.col("size") <= most_bytes, problem)))
     records = placed.groupBy("file_id", "first_line").agg(F.expr("sort_array(collect_list(line)) AS lines"))
     return records.selectExpr("file_id", "first_line AS line_no", r"array_join(lines.line_text, '\n') AS line_text")
 

@@ -10,8 +10,8 @@ from shelfscout.sources import files
 from shelfscout.sources.index import VectorIndex
 from shelfscout.sources.ledger import Ledger
 
-# The stages of a model version.
-PRODUCTION, ARCHIVED = "Production", "Archived"
+# The stages of a model version: serving, replaced, and never promoted.
+PRODUCTION, ARCHIVED, UNRELEASED = "Production", "Archived", "None"
 
 
 @dataclass(frozen=True)
@@ -29,7 +29,7 @@ class ModelVersion:
 class ModelRegistry:
     """The versions of one named model.
 
-    Each record lists all versions and names the one in production, so there is always exactly one.
+    Each record lists all versions with their stages, so a change of production is a single write.
     """
 
     def __init__(self, spark: SparkSession, path: str, name: str):
@@ -37,28 +37,29 @@ class ModelRegistry:
         self._spark = spark
         self._ledger = Ledger(spark, f"{path}/{name}")
 
-    def register(self, folder: str, index: VectorIndex, run_id: str, judged_only: bool = False) -> ModelVersion:
-        """Make the encoder and finished ``index`` in ``folder`` the production version, archiving the others."""
-        if index.snapshot().number == 0:
-            raise ValueError(f"The index at {index.path} is empty or not complete, and cannot go to production.")
-        number, state = self._state()
+    def register(self, folder: str, variant: str, run_id: str, judged_only: bool = False) -> int:
+        """Record the model in ``folder`` as a new version, without promoting it; returns its number."""
+        number, entries = self._state()
         folder = files.absolute(self._spark, folder)
-        entry = {"folder": folder, "variant": index.variant, "run_id": run_id, "judged_only": judged_only}
-        versions = [*state["versions"], entry]
-        self._ledger.append({"versions": versions, "production": len(versions)}, after=number)
-        return ModelVersion(len(versions), PRODUCTION, **entry)
+        entry = {"folder": folder, "variant": variant, "run_id": run_id, "judged_only": judged_only}
+        self._ledger.append({"versions": [*entries, entry | {"stage": UNRELEASED}]}, after=number)
+        return len(entries) + 1
 
     def promote(self, version: int) -> None:
-        """Put an archived version back into production."""
-        number, state = self._state()
-        self._ledger.append({**state, "production": self.get(version).version}, after=number)
+        """Put a version into production and archive the one that was. Doing so again changes nothing.
+
+        An unknown version raises LookupError, and one without a finished index ValueError.
+        """
+        (number, entries), chosen = self._state(), self.get(version)
+        if not VectorIndex(self._spark, f"{chosen.folder}/index", chosen.variant).snapshot().number:
+            raise ValueError(f"The index of version {version} is empty or not complete, and cannot go to production.")
+        if chosen.stage != PRODUCTION:
+            entries = [entry | {"stage": ARCHIVED} if entry["stage"] == PRODUCTION else entry for entry in entries]
+            entries[version - 1]["stage"] = PRODUCTION
+            self._ledger.append({"versions": entries}, after=number)
 
     def versions(self) -> list[ModelVersion]:
-        _, state = self._state()
-        return [
-            ModelVersion(version, PRODUCTION if version == state["production"] else ARCHIVED, **entry)
-            for version, entry in enumerate(state["versions"], start=1)
-        ]
+        return [ModelVersion(version, **entry) for version, entry in enumerate(self._state()[1], start=1)]
 
     def get(self, version: int | None = None) -> ModelVersion:
         """The given version, by default the one in production."""
@@ -68,6 +69,6 @@ class ModelRegistry:
         wanted = "version in production" if version is None else f"version {version}"
         raise LookupError(f"The model '{self.name}' has no {wanted}.")
 
-    def _state(self) -> tuple[int, dict]:
+    def _state(self) -> tuple[int, list[dict]]:
         number = self._ledger.last_number()
-        return number, self._ledger.read(number) if number else {"versions": [], "production": None}
+        return number, self._ledger.read(number)["versions"] if number else []

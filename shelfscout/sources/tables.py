@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscout.sources import files
+from shelfscout.sources.ledger import Ledger
+from shelfscout.workspace import new_id
 
 # The number of elements in the embeddings that are delivered as product_vectors and query_vectors.
 DELIVERED_WIDTH = 64
@@ -52,10 +54,25 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [load_table(spark, data_dir, name) for name in names]
 
 
-def store_table(
-    rows: DataFrame, data_dir: str, name: str, partition_by: Sequence[str] = (), overwrite: bool = False
-) -> DataFrame:
+def store_table(rows: DataFrame, data_dir: str, name: str, overwrite: bool = False) -> DataFrame:
     """Write ``rows`` as a table and return it as read back. Without ``overwrite``, the table must be new."""
     path = table_path(data_dir, name)
-    rows.write.mode("overwrite" if overwrite else "errorifexists").partitionBy(*partition_by).parquet(path)
+    rows.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def publish_table(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as the newest edition of a job's output, and return it as read back.
+
+    Earlier editions stay, so the job can be run again, and readers never see one that is half written.
+    """
+    spark, edition = rows.sparkSession, new_id()
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/{name}/{edition}")
+    Ledger(spark, f"{folder}/{name}/editions").append({"edition": edition, "schema": rows.schema.toNullable().toDDL()})
+    return published_table(spark, folder, name)
+
+
+def published_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The newest edition that ``publish_table`` wrote; FileNotFoundError if there is none."""
+    record = Ledger(spark, f"{folder}/{name}/editions").newest()
+    return spark.read.schema(record["schema"]).parquet(f"{folder}/{name}/{record['edition']}")

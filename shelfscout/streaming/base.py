@@ -8,6 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfscout.workspace import session_settings
+
+# State lives on the executors' disks and not in their heaps, and a batch saves only what it changed.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A job that keeps its progress and its output in ``folder``. Starting it again resumes it."""
@@ -19,7 +29,8 @@ class StreamJob(ABC):
         """Run the job on ``stream``. Keywords, such as ``availableNow=True``, choose the trigger."""
         writer = self.prepare(stream).writeStream.foreachBatch(self.process)
         writer = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with session_settings(stream.sparkSession, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, such as those with state."""

@@ -11,26 +11,34 @@ from shelfscout.operators.ingest import Delivery
 from shelfscout.operators.pairs import scored_judgments, vector_pairs, with_cosines
 from shelfscout.sources.delimited import LABELS
 from shelfscout.sources.delivery import located_text, number_lines
+from shelfscout.sources.tables import publish_table
 from shelfscout.streaming.base import StreamJob
 from shelfscout.streaming.tables import StreamTable
 
+BUCKET_VECTORS = 50_000
+
 
 class LabelIngest(StreamJob):
     """Takes in tab-separated label files, read as a text stream, and keeps the grades per query and product.
 
-    Each file passes the same header check and declared schema as in a batch ingest.
+    Each file passes the same header check and declared schema as in a batch ingest. Those that fail it are
+    listed in the table ``refused``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(folder)
         schema = "query_id bigint, product_id bigint, judged_rows bigint, score_sum double"
         self._grades = StreamTable(spark, f"{folder}/grades", schema, _sum_by_pair)
+        self.refused = StreamTable(spark, f"{folder}/refused", "file_path string, data_lines bigint")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return located_text(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        labels = Delivery(number_lines(batch, LABELS), [LABELS]).records(LABELS)
+        delivery = Delivery(number_lines(batch, LABELS), [LABELS])
+        if not delivery.refused.isEmpty():
+            self.refused.add(delivery.refused, batch_id)
+        labels = delivery.records(LABELS)
         votes = scored_judgments(labels).selectExpr("query_id", "product_id", "1L AS judged_rows", "score AS score_sum")
         self._grades.add(_sum_by_pair(votes), batch_id)
 
@@ -39,7 +47,10 @@ class LabelIngest(StreamJob):
 
 
 class JudgmentMetrics(StreamJob):
-    """Keeps the mean cosine and its correlation with the grades current, per query class."""
+    """Keeps the mean cosine and its correlation with the grades current, per query class.
+
+    The product vectors are stored once in buckets by id, and a micro-batch reads only the buckets that it needs.
+    """
 
     def __init__(
         self, folder: str, queries: DataFrame, query_vectors: DataFrame, product_vectors: DataFrame, width: int
@@ -47,15 +58,17 @@ class JudgmentMetrics(StreamJob):
         super().__init__(folder)
         self._classes = queries.groupBy("query_id").agg(F.min("query_class").alias("query_class"))
         self._query_vectors = query_vectors
-        self._product_vectors = product_vectors
+        self._bucket = F.pmod(F.hash("product_id"), F.lit(product_vectors.count() // BUCKET_VECTORS + 1))
+        bucketed = product_vectors.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+        self._product_vectors = publish_table(bucketed, folder, "product_vectors", partition_by=["bucket"])
         self._width = width
         schema = f"query_class string, {COSINE.schema}"
         self._moments = StreamTable(queries.sparkSession, f"{folder}/moments", schema, _merge_by_class)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # A small batch needs few of the product vectors, and only those are shuffled.
-        judged = broadcast_if_few(batch.select("product_id").distinct(), batch.count())
-        products = self._product_vectors.join(judged, "product_id", "left_semi")
+        rows, buckets = batch.agg(F.count("*"), F.collect_set(self._bucket)).first()
+        judged = broadcast_if_few(batch.select("product_id").distinct(), rows)
+        products = self._product_vectors.where(F.col("bucket").isin(buckets)).join(judged, "product_id", "left_semi")
         pairs = vector_pairs(batch, self._query_vectors, products, self._width)
         per_query = with_cosines(pairs, self._width).groupBy("query_id").agg(*COSINE.of_rows())
         classed = per_query.join(self._classes, "query_id", "left").fillna("unknown", ["query_class"])

@@ -1,7 +1,12 @@
-"""Replay a stored table through a streaming job, to backfill its output or rehearse a restart."""
+"""Replay a stored table through a streaming job, to backfill its output or rehearse a restart.
+
+A replay that is started again in the same folder goes on with the rows that it staged the first time.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -9,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from shelfscout.sources import files
 from shelfscout.sources.delivery import export_files
 from shelfscout.streaming.base import StreamJob
+from shelfscout.workspace import new_id
 
 ARRIVALS = 3
 
@@ -17,7 +23,7 @@ def replay_rows(job: StreamJob, table: DataFrame, arrivals: int = ARRIVALS) -> D
     """Feed ``table`` to ``job`` as Parquet files, in no particular order, and return the job's result."""
     spark = table.sparkSession
     dealt = table.withColumn("arrival", F.pmod(F.xxhash64(*table.columns), arrivals))
-    dealt.write.partitionBy("arrival").parquet(_waiting(job))
+    _stage_once(spark, job, dealt.write.partitionBy("arrival").parquet)
     return _replay(spark, job, spark.readStream.format("parquet").schema(table.schema))
 
 
@@ -25,15 +31,21 @@ def replay_files(job: StreamJob, lines: DataFrame, arrivals: int = ARRIVALS) ->
     """Feed a table of lines to ``job`` as the text files that they came from, and return its result."""
     spark = lines.sparkSession
     dealt = lines.withColumn("arrival", F.pmod("file_id", F.lit(arrivals)))
-    export_files(dealt, _waiting(job), group_by=("arrival",))
+    _stage_once(spark, job, lambda folder: export_files(dealt, folder, group_by=("arrival",)))
     return _replay(spark, job, spark.readStream.format("text"))
 
 
+def _stage_once(spark: SparkSession, job: StreamJob, write: Callable[[str], None]) -> None:
+    if not files.exists(spark, _waiting(job)):
+        write(draft := f"{job.folder}/_draft-{new_id()}")
+        files.move(spark, draft, _waiting(job))
+
+
 def _replay(spark: SparkSession, job: StreamJob, reader: DataStreamReader) -> DataFrame:
     """Let the arrivals into the inbox one at a time. The job is stopped before the last and started again."""
     arrivals = [name for name in files.list_names(spark, _waiting(job)) if name.startswith("arrival=")]
     files.make_folder(spark, _inbox(job))
-    for run in filter(None, (arrivals[:-1], arrivals[-1:])):
+    for run in (arrivals[:-1], arrivals[-1:]) if len(arrivals) > 1 else [arrivals]:
         query = job.start(reader.load(_inbox(job), recursiveFileLookup=True))
         try:
             for name in run:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -15,10 +17,30 @@ logger = logging.getLogger(__name__)
 # The first step aims to take this share off the loss; later ones follow the measured curvature.
 FIRST_GAIN = 0.25
 STEP_BACK = 0.3
+REMEMBERED_STEPS = 10
+
+MOST_STEPS = 100
+TOLERANCE = 0.01
 
 BlockLoss = Callable[[Block, np.ndarray], tuple[float, np.ndarray]]
 
 
+@dataclass(frozen=True)
+class Stopping:
+    """A descent ends once its last ``patience`` steps gained under ``tolerance`` of the first loss each, on average."""
+
+    most_steps: int = MOST_STEPS
+    tolerance: float = TOLERANCE
+    patience: int = 3
+
+    def is_due(self, losses: Sequence[float]) -> bool:
+        """``losses`` has the lowest loss so far at the start and after each step."""
+        if len(losses) <= min(self.patience, self.most_steps):
+            return False
+        recent = losses[-self.patience - 1 :]
+        return len(losses) > self.most_steps or recent[0] - recent[-1] < self.patience * self.tolerance * losses[0]
+
+
 def cosine_loss(queries: np.ndarray, products: np.ndarray, block: Block) -> tuple[float, np.ndarray, np.ndarray]:
     """The weighted sum of (cosine - score)², and its gradients by the query rows and by the product rows."""
     query_norms, product_norms = row_norms(queries), row_norms(products)
@@ -32,33 +54,26 @@ def cosine_loss(queries: np.ndarray, products: np.ndarray, block: Block) -> tupl
 
 
 def minimise(
-    blocks: Blocks,
-    block_loss: BlockLoss,
-    start: np.ndarray,
-    most_steps: int,
-    target: float = 0.0,
-    mobility: np.ndarray | float = 1.0,
+    blocks: Blocks, block_loss: BlockLoss, start: np.ndarray, stopping: Stopping, mobility: np.ndarray | float = 1.0
 ) -> np.ndarray:
     """Lower the loss by L-BFGS (Liu and Nocedal, 1989), with one pass over ``blocks`` per step.
 
     ``block_loss`` gives a block's summed loss and its gradient. ``mobility`` says how far each parameter
     should move for the same gradient. A step that does not help is undone and tried again shorter.
-    The descent ends early once the loss is down to the share ``target`` of what it was.
     """
     point, (loss, gradient) = start, _mean_loss(blocks, block_loss, start)
-    history, length, low_enough = [], 1.0, target * loss
-    for step in range(1, most_steps + 1):
-        if loss <= low_enough or not gradient.any():
-            break
+    history, length, losses = deque(maxlen=REMEMBERED_STEPS), 1.0, [loss]
+    while gradient.any() and not stopping.is_due(losses):
         move = length * _direction(loss, gradient, history, mobility)
         new_loss, new_gradient = _mean_loss(blocks, block_loss, point + move)
-        logger.info("Step %d: loss %.6f, after %.6f", step, new_loss, loss)
-        if not new_loss < loss:
+        logger.info("Step %d: loss %.6f, after %.6f", len(losses), new_loss, loss)
+        if new_loss < loss:
+            if np.vdot(move, new_gradient - gradient) > 0:
+                history.append((move, new_gradient - gradient))
+            point, loss, gradient, length = point + move, new_loss, new_gradient, 1.0
+        else:
             length *= STEP_BACK
-            continue
-        if np.vdot(move, new_gradient - gradient) > 0:
-            history.append((move, new_gradient - gradient))
-        point, loss, gradient, length = point + move, new_loss, new_gradient, 1.0
+        losses.append(loss)
     return point
 
 
@@ -68,16 +83,19 @@ def _turning_part(pulls: np.ndarray, directions: np.ndarray) -> np.ndarray:
 
 
 def _mean_loss(blocks: Blocks, block_loss: BlockLoss, point: np.ndarray) -> tuple[float, np.ndarray]:
+    shared = blocks.frame.sparkSession.sparkContext.broadcast(point)
+
     def statistic(block: Block) -> np.ndarray:
-        loss, gradient = block_loss(block, point)
+        loss, gradient = block_loss(block, shared.value)
         return np.concatenate([[block["weights"].sum(), loss], gradient.ravel()])
 
     totals = blocks.sum(statistic, (point.size + 2,))
+    shared.unpersist()
     means = totals / max(totals[0], 1)
     return means[1], means[2:].reshape(point.shape)
 
 
-def _direction(loss: float, gradient: np.ndarray, history: list, mobility: np.ndarray | float) -> np.ndarray:
+def _direction(loss: float, gradient: np.ndarray, history: Sequence, mobility: np.ndarray | float) -> np.ndarray:
     if not history:
         return -mobility * gradient * FIRST_GAIN * loss / np.vdot(mobility * gradient, gradient)
     direction, shares = -gradient, []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from shelfscout.functions.moments import Moments
 from shelfscout.matrices import pair_dots, unit_rows
 from shelfscout.operators.blocks import Block, Blocks
 from shelfscout.operators.evaluation import agreement_by_variant
+from shelfscout.operators.pairs import JudgedPairs, PairBatch
 from shelfscout.sources.index import BASE, TUNED
 
 # Gives the vectors of a block's queries and of its products.
@@ -29,8 +31,18 @@ class TuningOutcome:
     before: Sides
     after: Sides
 
+    @classmethod
+    def by_encoding(cls, text_pairs: JudgedPairs, base: Encoder, tuned: Encoder) -> TuningOutcome:
+        """The outcome of a tuning that kept no vectors of its pairs, so that both encoders read their texts."""
+        encoded, width = text_pairs.encoded(base, BASE).encoded(tuned, TUNED).without_texts(), base.width
+
+        def pack(batch: PairBatch) -> list[Block]:
+            return [batch.grades() | {name: batch.vectors(width, name) for name in (BASE, TUNED)}]
+
+        return cls(tuned, encoded.blocks(pack), itemgetter(BASE), itemgetter(TUNED))
+
     def figures(self) -> DataFrame:
-        """pairs, cos_sim, corr_coef and loss of the base and the tuned ``variant``. No text is read again."""
+        """pairs, cos_sim, corr_coef and loss of the base and the tuned ``variant``."""
         sides = {BASE: self.before, TUNED: self.after}
 
         def measure(block: Block) -> pa.RecordBatch:

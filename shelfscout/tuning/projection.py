@@ -7,7 +7,7 @@ import numpy as np
 from shelfscout.matrices import SparseMatrix, unit_rows
 from shelfscout.operators.blocks import Block
 from shelfscout.operators.pairs import JudgedPairs
-from shelfscout.tuning.descent import cosine_loss, minimise
+from shelfscout.tuning.descent import Stopping, cosine_loss, minimise
 
 
 def fit_projection_matrix(pairs: JudgedPairs, width: int, output_width: int, steps: int = 4) -> np.ndarray:
@@ -19,7 +19,7 @@ def fit_projection_matrix(pairs: JudgedPairs, width: int, output_width: int, ste
     blocks = pairs.stored_vectors(width)
     agreement = blocks.sum(_agreement, (width, width))
     strongest = np.linalg.eigh(agreement + agreement.T).eigenvectors[:, ::-1][:, :output_width]
-    return minimise(blocks, projected_loss, strongest, steps)
+    return minimise(blocks, projected_loss, strongest, Stopping(steps, tolerance=0))
 
 
 def projected_loss(block: Block, matrix: np.ndarray) -> tuple[float, np.ndarray]:

@@ -1,28 +1,36 @@
 """Fine-tune a sentence model by training a linear layer on top of its frozen network.
 
-Each task shuffles its own share of the pairs and trains on them in small batches. The tasks' layers are
-averaged at a few points along the epoch (local SGD; Stich, 2019).
+The pairs are shuffled as a whole and cut into small batches. Several lanes train side by side, each taking one batch
+per step, and their layers and optimiser states are averaged at a few points along the epoch (local SGD; Stich, 2019).
+The lanes follow from the number of batches alone, so the result does not depend on the cluster or the partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfscout.encoders import SentenceModelEncoder
-from shelfscout.matrices import portions, row_dots, row_norms
-from shelfscout.operators.batching import TRAINING_BATCH_SIZE
-from shelfscout.operators.blocks import Block, StoredBlocks
+from shelfscout.matrices import row_dots, row_norms, rows_by_value, to_matrix
+from shelfscout.operators.batching import TRAINING_BATCH_SIZE, shuffled_pair_batches
+from shelfscout.operators.blocks import Block, Blocks
 from shelfscout.operators.pairs import JudgedPairs
 from shelfscout.tuning.outcome import TuningOutcome
+from shelfscout.workspace import materialize_with_total
 
 # Steps over which the learning rate rises from 0.
 WARMUP_STEPS = 100
 
+STAGES = 4
+
+# Beyond this many steps, further batches open further lanes. It bounds what a task holds in a stage.
+MOST_LANE_STEPS = 2048
+
 # The vectors of a few pairs, first all queries and then all products, with the pairs' scores and weights.
 Batch = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -41,40 +49,33 @@ class Schedule:
         return self.peak_rate * max(self.steps - step, 1) / max(self.steps - self.warmup_steps, 1)
 
 
-def fine_tune(encoder: SentenceModelEncoder, text_pairs: JudgedPairs) -> TuningOutcome:
+def fine_tune(encoder: SentenceModelEncoder, text_pairs: JudgedPairs, seed: int = 0) -> TuningOutcome:
     """One epoch of the cosine loss over all graded text pairs. The frozen network reads each text once."""
-    pairs = text_pairs.encoded(encoder).without_texts().stored_vectors(encoder.width)
-    layer = train_layer(pairs, encoder.width)
+    dealt, width = shuffled_pair_batches(text_pairs, TRAINING_BATCH_SIZE, seed), encoder.width
+    for text, side in (("product_text", "products"), ("query", "queries")):
+        dealt = encoder.encode(dealt, text, side).drop(text)
+    dealt, pairs = materialize_with_total(dealt.select("batch_no", "queries", "products", "score"), F.lit(1))
+    layer = train_layer(dealt, math.ceil(pairs / TRAINING_BATCH_SIZE), width)
     return TuningOutcome(
         encoder.with_layer(layer),
-        pairs,
+        Blocks(dealt, lambda rows: [_block(rows, width)]),
         before=lambda block: (block["queries"], block["products"]),
         after=lambda block: (block["queries"] @ layer, block["products"] @ layer),
     )
 
 
 def train_layer(
-    pairs: StoredBlocks,
-    width: int,
-    batch_size: int = TRAINING_BATCH_SIZE,
-    warmup_steps: int = WARMUP_STEPS,
-    peak_rate: float = 0.005,
-    stages: int = 2,
-    seed: int = 0,
+    dealt: DataFrame, batches: int, width: int, warmup_steps: int = WARMUP_STEPS, peak_rate: float = 0.005
 ) -> np.ndarray:
-    """The layer after one epoch, starting from the identity. The tasks' layers are averaged after each stage."""
-    schedule = Schedule(peak_rate, warmup_steps, math.ceil(pairs.rows / batch_size / max(pairs.partitions, 1)))
-
-    def train_task(blocks: Iterator[Block], start: np.ndarray, stage: int) -> np.ndarray:
-        batches = (batch for block in blocks for batch in _shuffled_batches(block, batch_size, stage, stages, seed))
-        trained, steps = _adam(start, batches, schedule, first_step=stage * schedule.steps // stages)
-        return steps * np.append(1.0, trained)
-
-    layer = np.eye(width)
-    for stage in range(stages):
-        total = pairs.sum_over_tasks(partial(train_task, start=layer, stage=stage), (layer.size + 1,))
-        layer = (total[1:] / total[0]).reshape(layer.shape) if total[0] else layer
-    return layer
+    """The layer after one epoch over the stored (batch_no, queries, products, score), starting from the identity."""
+    lanes = max(math.ceil(math.sqrt(batches) / 16), math.ceil(batches / MOST_LANE_STEPS), 1)
+    schedule = Schedule(peak_rate, warmup_steps, math.ceil(batches / lanes))
+    stage_steps = max(math.ceil(schedule.steps / STAGES), 1)
+    stepped = dealt.selectExpr("*", f"batch_no DIV {lanes} AS step", f"batch_no % {lanes} AS lane")
+    state = np.stack([np.eye(width), np.zeros((width, width)), np.zeros((width, width))])
+    for first in range(0, schedule.steps, stage_steps):
+        state = _train_stage(stepped.where(F.col("step").between(first, first + stage_steps - 1)), state, schedule)
+    return state[0]
 
 
 def batch_gradient(layer: np.ndarray, batch: Batch) -> np.ndarray:
@@ -89,23 +90,28 @@ def batch_gradient(layer: np.ndarray, batch: Batch) -> np.ndarray:
     return vectors.T @ (turns.reshape(mapped.shape) / norms)
 
 
-def _shuffled_batches(block: Block, batch_size: int, stage: int, stages: int, seed: int) -> Iterator[Batch]:
-    """The share of a block's batches that belongs to one stage."""
-    in_order = np.lexsort((block["scores"], block["product_rows"]))
-    shuffled = np.random.default_rng(seed).permutation(in_order)
-    vectors = np.concatenate([block["queries"], block["products"]])
-    rows = np.stack([block["query_rows"], len(block["queries"]) + block["product_rows"]])
-    for part in list(portions(len(shuffled), batch_size))[stage::stages]:
-        chosen = shuffled[part]
-        yield vectors[rows[:, chosen].ravel()], block["scores"][chosen], block["weights"][chosen]
-
-
-def _adam(layer: np.ndarray, batches: Iterable[Batch], schedule: Schedule, first_step: int) -> tuple[np.ndarray, int]:
-    """One Adam step (Kingma and Ba, 2015) per batch; returns the layer and the number of steps."""
-    mean, square, taken = np.zeros_like(layer), np.zeros_like(layer), 0
-    for taken, batch in enumerate(batches, start=1):
-        gradient = batch_gradient(layer, batch)
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
-        rate = schedule.rate(first_step + taken - 1) * math.sqrt(1 - 0.999**taken) / (1 - 0.9**taken)
-        layer = layer - rate * mean / (np.sqrt(square) + 1e-9)
-    return layer, taken
+def _train_stage(stepped: DataFrame, state: np.ndarray, schedule: Schedule) -> np.ndarray:
+    """The lanes' mean ``state``, which is the layer and both moments of Adam (Kingma and Ba, 2015)."""
+    shared = stepped.sparkSession.sparkContext.broadcast(state)
+
+    def train_lane(rows: pa.Table) -> pa.Table:
+        layer, mean, square = shared.value
+        block = _block(rows, len(layer))
+        for step, own in rows_by_value(np.asarray(rows["step"])):
+            vectors = np.concatenate([block["queries"][own], block["products"][own]])
+            gradient = batch_gradient(layer, (vectors, block["scores"][own], block["weights"][own]))
+            mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
+            rate = schedule.rate(step) * math.sqrt(1 - 0.999 ** (step + 1)) / (1 - 0.9 ** (step + 1))
+            layer = layer - rate * mean / (np.sqrt(square) + 1e-9)
+        return pa.table({"position": np.arange(3 * layer.size), "value": np.ravel([layer, mean, square])})
+
+    trained = stepped.groupBy("lane").applyInArrow(train_lane, "position bigint, value double")
+    means = trained.groupBy("position").agg(F.avg("value").alias("value")).toArrow().sort_by("position")
+    shared.unpersist()
+    return np.reshape(means["value"], state.shape)
+
+
+def _block(rows: pa.Table | pa.RecordBatch, width: int) -> Block:
+    sides = {side: to_matrix(rows[side], width) for side in ("queries", "products")}
+    numbers, scores = np.arange(len(rows)), np.asarray(rows["score"])
+    return sides | {"query_rows": numbers, "product_rows": numbers, "scores": scores, "weights": np.ones(len(rows))}

@@ -5,65 +5,34 @@ from __future__ import annotations
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 
-from shelfscout.bounded import BROADCAST_BYTES_SETTING, local_frame
+from shelfscout.bounded import local_frame
 from shelfscout.encoders.token_vectors import TokenVectorEncoder
-from shelfscout.encoders.tokenizing import Occurrences
-from shelfscout.matrices import SparseMatrix, row_norms, to_vectors
-from shelfscout.operators.blocks import Block
-from shelfscout.operators.pairs import JudgedPairs, PairBatch
-from shelfscout.tuning.descent import cosine_loss, minimise
+from shelfscout.matrices import to_vectors
+from shelfscout.operators.pairs import JudgedPairs
+from shelfscout.tuning.descent import Stopping, minimise
 from shelfscout.tuning.outcome import TuningOutcome
+from shelfscout.tuning.token_blocks import DAMPING, block_loss, text_sums, token_block, token_usage
+from shelfscout.tuning.token_table import tune_table
 
 
 def tune_encoder(
-    encoder: TokenVectorEncoder, text_pairs: JudgedPairs, target: float = 0.5, most_steps: int = 20
+    encoder: TokenVectorEncoder, text_pairs: JudgedPairs, stopping: Stopping = Stopping()
 ) -> TuningOutcome:
-    """Pass over all graded pairs, until their loss is the share ``target`` of what it was.
+    """Pass over all graded pairs until their loss no longer falls.
 
-    The new weights also tell which tokens were ``seen`` in a pair. The others keep their vectors.
+    The new weights also tell which tokens were ``seen`` in a pair. The others keep their vectors. A vocabulary
+    beyond the broadcast budget is trained as a table, and is never in one place.
     """
     if encoder.vocabulary is None:
-        raise ValueError(f"Tuning sends the token vectors to every task; raise {BROADCAST_BYTES_SETTING}.")
+        weights = tune_table(encoder.weights, encoder.width, text_pairs, stopping)
+        return TuningOutcome.by_encoding(text_pairs, encoder, TokenVectorEncoder(weights, encoder.width))
     known, vectors = encoder.vocabulary
-    blocks = text_pairs.blocks(lambda batch: [_pack(batch, known)]).stored("scores")
-    occurrences, stiffness = blocks.sum(lambda block: _token_usage(block, vectors), (2, len(known)))
-    mobility = 1 / (stiffness + 0.1 * stiffness.mean() + 1e-30)
-    tuned = minimise(blocks, _block_loss, vectors, most_steps, target, mobility[:, None]).astype(np.float32)
+    blocks = text_pairs.blocks(lambda batch: [token_block(batch, known)]).stored("scores")
+    occurrences, stiffness = blocks.sum(lambda block: token_usage(block, vectors), (2, len(known)))
+    mobility = 1 / (stiffness + DAMPING * stiffness.mean() + 1e-30)
+    tuned = minimise(blocks, block_loss, vectors, stopping, mobility[:, None]).astype(np.float32)
     columns = {"token": known, "seen": occurrences > 0, "vector": to_vectors(tuned)}
     weights = local_frame(encoder.weights.sparkSession, "token string, seen boolean, vector array<float>", columns)
-    before, after = (partial(_text_sums, vectors=table.astype(np.float64)) for table in (vectors, tuned))
+    before, after = (partial(text_sums, vectors=table.astype(np.float64)) for table in (vectors, tuned))
     return TuningOutcome(TokenVectorEncoder(weights, encoder.width), blocks, before, after)
-
-
-def _pack(batch: PairBatch, known: pa.Array) -> Block:
-    """The pairs, and the token counts of their texts: first the queries, then the products."""
-    texts = pa.concat_arrays([batch.queries["query"], batch.products["product_text"]])
-    counts = Occurrences.in_texts(texts).counts(known)
-    entries = {"texts": counts.rows, "tokens": counts.columns, "counts": counts.values}
-    narrowed = {name: values.astype(np.min_scalar_type(values.max(initial=0))) for name, values in entries.items()}
-    return batch.grades() | narrowed | {"sides": np.array([len(batch.queries), len(batch.products)])}
-
-
-def _token_counts(block: Block, tokens: int) -> SparseMatrix:
-    return SparseMatrix(block["texts"], block["tokens"], block["counts"], (block["sides"].sum(), tokens))
-
-
-def _text_sums(block: Block, vectors: np.ndarray) -> list[np.ndarray]:
-    """The summed token vectors of the queries, and of the products."""
-    return np.split(_token_counts(block, len(vectors)) @ vectors, block["sides"][:1])
-
-
-def _block_loss(block: Block, vectors: np.ndarray) -> tuple[float, np.ndarray]:
-    """Single precision is enough to find the way down."""
-    loss, by_query, by_product = cosine_loss(*_text_sums(block, vectors.astype(np.float32)), block)
-    return loss, _token_counts(block, len(vectors)).transposed() @ np.concatenate([by_query, by_product])
-
-
-def _token_usage(block: Block, vectors: np.ndarray) -> np.ndarray:
-    """Per token: its occurrences, and a bound on the loss's curvature, by which frequent tokens move less."""
-    counts, rows = _token_counts(block, len(vectors)), (block["query_rows"], block["product_rows"])
-    pairs = np.concatenate([np.bincount(side, block["weights"], size) for side, size in zip(rows, block["sides"])])
-    influence = pairs * counts.row_sums() / row_norms(counts @ vectors)[:, 0] ** 2
-    return (counts.transposed() @ np.column_stack([np.ones(len(pairs)), influence])).T

@@ -38,9 +38,9 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into the shared folder, where it outlives any executor."""
+    """Compute ``frame`` once into the shared folder, where it outlives any executor. Literal rows do so as they are."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return frame if frame.isLocal() else frame.checkpoint()
 
 
 def materialize_with_total(frame: DataFrame, amount: Column) -> tuple[DataFrame, int]:
@@ -53,11 +53,14 @@ def materialize_with_total(frame: DataFrame, amount: Column) -> tuple[DataFrame,
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the work that is started inside, and then put back the session's own."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

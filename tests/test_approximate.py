@@ -4,38 +4,27 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
+from shelfscout.bounded import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from shelfscout.matrices import to_vectors
 from shelfscout.operators.approximate import similar_to_each
 from shelfscout.operators.cell_index import CellIndex
+from shelfscout.operators.cell_tree import CellTree
 from shelfscout.operators.cells import random_cells, train_cells
 from shelfscout.operators.neighbours import nearest
 from shelfscout.operators.quantization import CompressedIndex
 from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.plans import approximate, inputs
+from shelfscout.sources.tables import table_path
 from tests import brute_force
-from tests.brute_force import Vectors, kth_distances, squared_distances, stored_vectors
+from tests.brute_force import Vectors, checked_recall, kth_distances, squared_distances, stored_vectors
 from tests.helpers import frame, rows_of, runs_on
 
 
-def checked_recall(
-    hits: pd.DataFrame, key: str, queries: Vectors, products: Vectors, found: str = "product_id"
-) -> float:
-    """Check that each query has five well-ranked hits with true distances; returns their recall."""
-    hits = hits.sort_values([key, "rank"], ignore_index=True)
-    assert hits[key].tolist() == np.repeat(np.sort(queries.ids), 5).tolist()
-    assert hits["rank"].tolist() == [1, 2, 3, 4, 5] * len(queries.ids)
-    assert not hits.duplicated([key, found]).any()
-    assert hits.sort_values([key, "distance", found]).index.is_monotonic_increasing
-    np.testing.assert_allclose(
-        hits.distance, squared_distances(queries.of(hits[key]), products.of(hits[found])), atol=1e-12
-    )
-    counts_itself = queries is products
-    fifth = kth_distances(queries.of(np.sort(queries.ids)), products.matrix, 5 + counts_itself)
-    return (hits.distance <= np.repeat(fifth, 5) + 1e-9).mean()
-
-
 def searchable(data_dir: str) -> tuple[Vectors, Vectors]:
     return stored_vectors(data_dir, "query").nonzero(), stored_vectors(data_dir, "product").nonzero()
 
@@ -63,6 +52,73 @@ def test_vector_search_finds_most_exact_hits(spark, data_dir, job, least_recall,
         assert hits.candidates.mean() <= most_candidates(len(products.ids))
 
 
+def write_vectors(folder, queries: np.ndarray, products: np.ndarray) -> tuple[Vectors, Vectors]:
+    folder.mkdir()
+    sides = {"query": queries.astype(np.float32), "product": products.astype(np.float32)}
+    for side, matrix in sides.items():
+        table = pa.table({f"{side}_id": np.arange(len(matrix)), "embedding": to_vectors(matrix)})
+        pq.write_table(table, table_path(str(folder), f"{side}_vectors"))
+    return tuple(Vectors(np.arange(len(matrix)), matrix.astype(float)) for matrix in sides.values())
+
+
+def test_the_short_list_grows_with_a_catalogue_of_near_copies(spark, tables, tmp_path):
+    queries, originals = searchable(tables)
+    copies = originals.matrix[:600].repeat(200, axis=0) + np.random.default_rng(0).normal(0, 0.01, (120_000, 64))
+    sides = write_vectors(tmp_path / "copies", queries.matrix[:60], copies)
+    hits = approximate.knn_compressed_approx(spark, f"{tmp_path}/copies").toPandas()
+    assert checked_recall(hits, "query_id", *sides) >= 0.9
+    assert set(hits.candidates) == {1200}
+
+
+@pytest.mark.parametrize(
+    ("job", "least_recall", "most_growth"),
+    [(approximate.knn_cells_approx, 0.9, 4), (approximate.knn_projection_approx, 0.8, 10)],
+    ids=["cells", "random buckets"],
+)
+def test_candidates_grow_far_slower_than_the_catalogue(spark, tmp_path, job, least_recall, most_growth):
+    random, candidates = np.random.default_rng(0), []
+    traits = random.normal(size=(4, 24, 64)) * np.array([1, 0.5, 0.4, 0.3])[:, None, None]
+
+    def drawn(count: int) -> np.ndarray:
+        return brute_force.unit(random.normal(sum(random.choice(trait, count) for trait in traits), 0.1))
+
+    for size in (2_000, 50_000):
+        sides = write_vectors(tmp_path / str(size), drawn(100), drawn(size))
+        hits = job(spark, f"{tmp_path}/{size}").toPandas()
+        assert checked_recall(hits, "query_id", *sides) >= least_recall
+        candidates.append(hits.candidates.mean())
+    assert candidates[1] <= most_growth * candidates[0]
+
+
+def test_one_query_reads_only_some_files_of_a_cell_tree(spark, tmp_path):
+    matrix = np.random.default_rng(0).uniform(1, 2, (20_000, 2))
+    tree, query = CellTree(spark, str(tmp_path)), frame(spark, "query_vectors", [(0, [1.5, 1.5])])
+    tree.build(StoredVectors.of(vector_frame(spark, matrix), 2))
+    hits = rows_of(tree.search(query))
+    members = tree.members().toPandas()
+    near = set(members.shelf[squared_distances(1.5, matrix[members.product_id]) < 0.11**2])
+    far = set(members.shelf) - near
+    assert len(hits) == 5 and len(far) >= 4
+    # The files are corrupted on purpose: a search that opened one would fail.
+    for path in (path for shelf in far for path in tmp_path.rglob(f"shelf={shelf}/*.parquet")):
+        path.write_bytes(b"not parquet")
+    assert rows_of(tree.search(query)) == hits
+
+
+def test_a_cell_tree_is_exact_with_all_probes_and_survives_the_withdrawal_of_most_products(spark, configure, tmp_path):
+    configure({HOT_KEY_ROWS_SETTING: 20, BROADCAST_BYTES_SETTING: 1})
+    matrix = np.random.default_rng(0).normal(size=(900, 4))
+    matrix[::3] = matrix[0]
+    products, queries = vector_frame(spark, matrix), vector_frame(spark, matrix[:60]).toDF("query_id", "embedding")
+    tree = CellTree(spark, str(tmp_path))
+    tree.build(StoredVectors.of(products, 4))
+    exact = nearest(queries, products, Scoring(4))
+    assert rows_of(tree.search(queries, probes=900).select(exact.columns)) == rows_of(exact)
+
+    tree.update(products.where("product_id >= 4"), vector_frame(spark, -matrix[:1], first_id=5000))
+    assert rows_of(tree.search(queries).groupBy("product_id").count()) == [(key, 60) for key in (0, 1, 2, 3, 5000)]
+
+
 @runs_on("tables", "awkward_tables")
 def test_requests_get_most_exact_hits(spark, data_dir):
     requests, documents = brute_force.request_vectors(
@@ -175,7 +231,7 @@ def test_codes_take_sixteen_bytes(spark, small_tables, tmp_path):
 @runs_on("tables", "learnable_tables")
 def test_recall_curve_matches_a_search_per_setting(spark, data_dir):
     queries, products = searchable(data_dir)
-    anchors = train_cells(inputs.searchable_products(spark, data_dir, 64), 32, most_passes=2).anchors
+    anchors = train_cells(inputs.searchable_products(spark, data_dir, 64), 32, tolerance=0.01).anchors
     homes = np.argmin([squared_distances(anchor, products.matrix) for anchor in anchors], axis=0)
     curve = approximate.approx_recall_curve(spark, data_dir).toPandas().set_index("probes").sort_index()
 

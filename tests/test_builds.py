@@ -6,21 +6,23 @@ import numpy as np
 import pytest
 
 from shelfscout import cli
+from shelfscout.bounded import BROADCAST_BYTES_SETTING
 from shelfscout.encoders import HashingEncoder
 from shelfscout.model import ProductSearch
 from shelfscout.plans import builds, inputs, search
+from shelfscout.releases import Releases
 from shelfscout.sources.delimited import LABELS, PRODUCTS, QUERIES
 from shelfscout.sources.metrics_log import MetricsLog
 from shelfscout.sources.tables import MissingTableError
 from tests import awkward_catalog, brute_force
-from tests.helpers import frame, rows_of, runs_on
+from tests.helpers import frame, rows_of
 
 
 def stages(spark, home, name: str = "base") -> list[str]:
-    return [version.stage for version in builds.registry(spark, str(home), name).versions()]
+    return [version.stage for version in Releases(spark, str(home), name).registry.versions()]
 
 
-def test_a_rerun_replaces_production_and_a_failed_run_does_not(spark, awkward_tables, tmp_path):
+def test_a_rerun_replaces_production_and_a_run_without_documents_does_not(spark, awkward_tables, tmp_path):
     home = f"{tmp_path}/home"
     first, second = (builds.base_search_build(spark, awkward_tables, home).first() for _ in range(2))
     assert first.asDict() == pytest.approx(second.asDict())
@@ -29,22 +31,29 @@ def test_a_rerun_replaces_production_and_a_failed_run_does_not(spark, awkward_ta
         run.cos_sim for run in MetricsLog(spark, f"{home}/metrics").by_run().collect()
     ] == pytest.approx([first.cos_sim] * 2)
 
+    empty = builds.base_search_build(spark, awkward_catalog.write(tmp_path, empty=("feed_lines",)), home)
+    assert rows_of(empty) == [("base", 0, 0, None, None)]
+    registry = Releases(spark, home).registry
     with pytest.raises(ValueError, match="not complete"):
-        builds.base_search_build(spark, awkward_catalog.write(tmp_path, empty=("feed_lines",)), home)
-    registry = builds.registry(spark, home, "base")
+        registry.promote(3)
     assert registry.get().folder.startswith(f"file:{home}/models/")
     assert ProductSearch.load_version(spark, registry.get()).index.read().count() == first.documents
 
     registry.promote(1)
-    assert stages(spark, home) == ["Production", "Archived"]
-    with pytest.raises(LookupError, match="version 3"):
-        registry.promote(3)
-
-
-@runs_on("tables", "awkward_tables")
-def test_the_tuned_build_reports_true_figures_of_the_registered_model(spark, data_dir, tmp_path):
+    assert stages(spark, home) == ["Production", "Archived", "None"]
+    with pytest.raises(LookupError, match="version 4"):
+        registry.promote(4)
+
+
+@pytest.mark.parametrize(
+    ("data_dir", "budget"),
+    [("tables", 1 << 27), ("awkward_tables", 1 << 27), ("awkward_tables", 1)],
+    indirect=["data_dir"],
+)
+def test_the_tuned_build_reports_true_figures_of_the_registered_model(spark, configure, data_dir, tmp_path, budget):
+    configure({BROADCAST_BYTES_SETTING: budget})
     result = builds.tuned_search_build(spark, data_dir, str(tmp_path)).first().asDict()
-    model = ProductSearch.load_version(spark, builds.registry(spark, str(tmp_path), "tuned").get())
+    model = Releases(spark, str(tmp_path), "tuned").load()
     tuned = {row.token: np.array(row.vector) for row in model.encoder.weights.collect()}
 
     expected = {"variant": "tuned", "documents": len(brute_force.document_vectors(data_dir).ids)}

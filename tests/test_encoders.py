@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from shelfscout.bounded import BROADCAST_BYTES_SETTING
-from shelfscout.encoders import HashingEncoder, SentenceModelEncoder, load_encoder, sentence_model
+from shelfscout.encoders import HashingEncoder, SentenceModelEncoder, load_encoder
 from shelfscout.encoders.tokenizing import Occurrences
 from shelfscout.functions.text import tokens
 from shelfscout.plans import inputs, tuning
@@ -65,15 +65,13 @@ def test_hashing_adds_signed_counts(spark, tmp_path):
     np.testing.assert_allclose(encoded(spark, reloaded(spark, HashingEncoder(4), tmp_path)), expected_vectors(weights))
 
 
-@pytest.mark.parametrize("largest_broadcast", [1 << 30, 0], ids=["broadcast", "mounted"])
-def test_a_sentence_model_pools_all_windows_and_no_padding(
-    spark, awkward_tables, tmp_path, monkeypatch, largest_broadcast
-):
-    monkeypatch.setattr(sentence_model, "LARGEST_BROADCAST_MODEL", largest_broadcast)
+def test_a_saved_sentence_model_holds_its_weights_and_pools_all_windows(spark, awkward_tables, tmp_path):
     weights = brute_force.base_weights(awkward_tables)
     encoder = reloaded(
         spark, SentenceModelEncoder(spark, tiny_model.write(tmp_path / "model", weights), window=16), tmp_path
     )
+    [saved] = (tmp_path / "saved").rglob("model.onnx")
+    assert saved.read_bytes() == (tmp_path / "model" / "model.onnx").read_bytes()
     assert encoder.width == 48
     np.testing.assert_allclose(encoded(spark, encoder), expected_vectors(weights), atol=1e-9)
 
@@ -90,6 +88,17 @@ def test_fine_tuning_a_sentence_model_lowers_the_true_loss(spark, tables, tmp_pa
     assert losses["tuned"] < 0.8 * losses["base"]
 
 
+def test_fine_tuning_does_not_depend_on_the_partitioning(spark, configure, small_tables, tmp_path):
+    model = tiny_model.write(tmp_path / "model", brute_force.base_weights(small_tables))
+
+    def losses(partitions: int) -> dict[str, float]:
+        configure({"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.coalescePartitions.enabled": False})
+        return dict(tuning.fine_tune_sentence_model(spark, small_tables, model).select("variant", "loss").collect())
+
+    few = losses(4)
+    assert few["tuned"] < 0.9 * few["base"] and losses(64) == pytest.approx(few)
+
+
 def test_the_learning_rate_warms_up_and_then_falls():
     rates = [Schedule(1.0, warmup_steps=4, steps=8).rate(step) for step in range(8)]
     assert rates == [0.25, 0.5, 0.75, 1.0, 1.0, 0.75, 0.5, 0.25]

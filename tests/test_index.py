@@ -10,13 +10,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscout.encoders import HashingEncoder
+from shelfscout.encoders import HashingEncoder, TokenVectorEncoder
 from shelfscout.operators.indexing import BatchedBuild, append_documents, create_index, merge_updates
 from shelfscout.plans import indexing
 from shelfscout.plans.indexing_sql import INDEX_CREATE
-from shelfscout.sources.index import EmptyBuildError, VectorIndex
+from shelfscout.sources.index import EmptyBuildError, EncoderMismatchError, VectorIndex
 from shelfscout.sources.ledger import Ledger
-from shelfscout.sources.tables import table_path
+from shelfscout.sources.tables import published_table
 from tests.helpers import assert_same_result, frame, rows_of, run_sql, runs_on
 
 
@@ -84,6 +84,20 @@ def test_an_empty_build_or_a_failed_merge_keeps_the_old_index(spark, index):
     assert texts_in(index) == [(1, "a")]
 
 
+def test_an_index_takes_no_vectors_of_another_encoder(spark, index):
+    def encoder(*vector: float) -> TokenVectorEncoder:
+        return TokenVectorEncoder.from_table(frame(spark, "token_vectors", [("a", list(vector), None)]))
+
+    create_index(index, documents(spark, {1: "a"}), encoder(1, 0))
+    for other in (encoder(0, 1), encoder(1, 0, 0), HashingEncoder(2)):
+        with pytest.raises(EncoderMismatchError):
+            append_documents(index, documents(spark, {2: "a"}), other)
+        with pytest.raises(EncoderMismatchError):
+            merge_updates(index, updates(spark, (1, 1, 1, "b")), other)
+    assert append_documents(index, documents(spark, {2: "a"}), encoder(1, 0)) == 1
+    assert index.snapshot().encoder["width"] == 2
+
+
 def test_files_hold_a_bounded_number_of_rows(spark, tmp_path):
     index = VectorIndex(spark, str(tmp_path), rows_per_file=4)
     create_index(index, documents(spark, dict.fromkeys(range(10), "a")), LengthEncoder())
@@ -162,7 +176,7 @@ def test_rows_left_out_of_the_index_are_counted(spark, awkward_tables, caplog):
 def test_validation_indexes_good_vectors_and_quarantines_the_others(spark, awkward_tables, tmp_path):
     statuses = indexing.vector_validation(spark, awkward_tables, str(tmp_path))
     indexed = VectorIndex(spark, f"{tmp_path}/index", "delivered").read().selectExpr("product_id", "'ok'")
-    quarantined = spark.read.parquet(table_path(str(tmp_path), "quarantined_vectors")).select("product_id", "status")
+    quarantined = published_table(spark, str(tmp_path), "quarantined_vectors").select("product_id", "status")
     assert rows_of(indexed.union(quarantined)) == rows_of(statuses.where("status != 'missing'").drop("width"))
 
 

@@ -13,7 +13,7 @@ from shelfscout.plans import ingest
 from shelfscout.sources.delimited import LABELS, PRODUCTS, QUERIES, with_fields
 from shelfscout.sources.delivery import export_files, read_delivery
 from shelfscout.sources.multiline import join_broken_records
-from shelfscout.sources.tables import load_table
+from shelfscout.sources.tables import load_table, published_table
 from tests.helpers import frame, rows_of
 
 
@@ -88,12 +88,22 @@ def test_labels_are_typed_scored_and_marked(spark):
     assert rows_of(records.drop("file_id", "line_no")) == list(expected.values())
 
 
-def test_files_with_a_wrong_header_are_refused_and_reported(spark, caplog):
+def test_files_with_a_wrong_header_are_refused_and_reported(spark, caplog, tmp_path):
     wrong = [["query\tquery_id\tquery_class", "lamp\t1\tLamp"]] * 25
     with caplog.at_level(logging.WARNING):
         delivery = Delivery(lines_of(spark, QUERIES, [QUERIES.header, "1\toak\tTable"], *wrong))
     assert "Refused 25 file(s)" in caplog.text
     assert rows_of(delivery.records(QUERIES).select("file_id", "query")) == [(0, "oak")]
+    delivery.store(str(tmp_path))
+    refused = published_table(spark, str(tmp_path), "refused_files")
+    assert rows_of(refused) == [(file_id, QUERIES.file_name, 1) for file_id in range(1, 26)]
+
+
+def test_a_record_too_large_for_a_task_fails_with_its_place(spark):
+    lines = lines_of(spark, QUERIES, [QUERIES.header, "1\toak", '2\t"never closed', *["3\tlamp"] * 50])
+    assert join_broken_records(lines, most_bytes=400).count() == 3
+    with pytest.raises(Exception, match="line 3 of file 0"):
+        join_broken_records(lines, most_bytes=300).collect()
 
 
 def test_a_second_ingest_gives_the_same_tables(spark, awkward_tables, tmp_path):

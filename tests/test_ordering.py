@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import itertools
 import random
+import statistics
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import HOT_KEY_ROWS_SETTING
+from shelfscout.bounded import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from shelfscout.operators import ordering
 from shelfscout.operators.batching import shuffled_pair_batches
 from shelfscout.operators.ordering import number_sorted, repeat_rows, running_total, sort_into_slices, with_position
 from shelfscout.operators.pairs import text_pairs
+from shelfscout.operators.ranking import average_precision
 from shelfscout.plans import catalog, inputs
+from shelfscout.workspace import materialize
 from tests.brute_force import graded_texts
-from tests.helpers import frame, rows_of, runs_on
+from tests.helpers import assert_same_rows, frame, rows_of, runs_on
 
 
 @pytest.fixture
@@ -46,6 +50,30 @@ def test_a_hot_group_with_tied_values_is_spread_and_still_summed_in_order(spark,
     assert rows_of(numbered.select("id", "place", "place_total")) == sorted(places)
 
 
+def test_places_do_not_depend_on_how_rows_lie_after_a_join(spark, configure, many_slices, monkeypatch):
+    configure({BROADCAST_BYTES_SETTING: 1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    joined = ordering._continued_over_slices
+
+    def joined_and_scrambled(*arguments):
+        rows = joined(*arguments)
+        return materialize(rows.sortWithinPartitions(F.hash(*rows.columns)))
+
+    monkeypatch.setattr(ordering, "_continued_over_slices", joined_and_scrambled)
+    draw = random.Random(0)
+    rows = [(draw.choice([1, 1, 2, 3]), key, draw.randrange(50) / 50, draw.choice([0.0, 1.0])) for key in range(3000)]
+    graded, expected, places = frame(spark, "query_id int, product_id int, cosine double, score double", rows), [], []
+    for query_id in (1, 2, 3):
+        listed = sorted((row for row in rows if row[0] == query_id), key=lambda row: (-row[2], row[1]))
+        relevant = [place for place, row in enumerate(listed, 1) if row[3]]
+        precision = statistics.mean(found / place for found, place in enumerate(relevant, 1))
+        r_precision = statistics.fmean(place <= len(relevant) for place in relevant)
+        expected.append((query_id, len(listed), len(relevant), precision, r_precision))
+        places += [(row[1], place) for place, row in enumerate(listed, 1)]
+    assert_same_rows(rows_of(average_precision(graded)), expected)
+    numbered = with_position(graded, [F.desc("cosine"), "product_id"], "place", ["query_id"])
+    assert rows_of(numbered.select("product_id", "place")) == sorted(places)
+
+
 def test_positions_over_a_whole_table(spark, many_slices):
     numbered = with_position(spark.range(1000), [F.desc("id")], "place")
     assert rows_of(numbered) == [(number, 1000 - number) for number in range(1000)]

@@ -8,20 +8,23 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from shelfscout.bounded import BROADCAST_BYTES_SETTING
 from shelfscout.encoders import load_encoder
+from shelfscout.operators.mapped_index import load_matrix
 from shelfscout.operators.pairs import JudgedPairs
 from shelfscout.operators.skew import Salting
 from shelfscout.plans import tuning
 from shelfscout.plans.inputs_sql import split
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.metrics_log import MetricsLog
-from shelfscout.sources.tables import table_path
+from shelfscout.sources.tables import published_table, table_path
+from shelfscout.tuning.descent import Stopping
 from shelfscout.tuning.projection import projected_loss
 from shelfscout.tuning.reweighting import factors_of, reweighted
 from shelfscout.tuning.scales import fit_scales
 from shelfscout.tuning.sentence_head import batch_gradient
 from tests import awkward_catalog, brute_force
-from tests.brute_force import unit, vector_pairs
+from tests.brute_force import Vectors, checked_recall, unit, vector_pairs
 from tests.helpers import assert_same_rows, frame, rows_of, run_sql, runs_on
 
 
@@ -37,7 +40,7 @@ def test_fitted_weights_reach_the_least_training_error(spark, data_dir, tmp_path
     assert fitted.dim_no.tolist() == list(range(64))
     np.testing.assert_allclose(fitted.weight, best, atol=1e-8)
     assert fitted.clamped.tolist() == (best < 0).tolist()
-    assert spark.read.parquet(table_path(str(tmp_path), "fitted_weights")).count() == 64
+    assert published_table(spark, str(tmp_path), "fitted_weights").count() == 64
 
 
 @runs_on("tables", "learnable_tables")
@@ -123,8 +126,42 @@ def test_projection_halves_the_width_and_lowers_the_loss(spark, data_dir):
     assert holdout.loss(matrix) <= 0.9 * holdout.loss()
 
 
-@runs_on("tables", "awkward_tables")
-def test_tuned_token_vectors_lower_the_loss_and_load_like_the_base(spark, data_dir, tmp_path):
+def assert_exact_search_under(matrix: np.ndarray, hits, data_dir: str) -> None:
+    sides = (brute_force.stored_vectors(data_dir, side) for side in ("query", "product"))
+    queries, products = (Vectors(side.ids, unit(side.matrix @ matrix)).nonzero() for side in sides)
+    assert checked_recall(hits, "query_id", queries, products) == 1
+
+
+@runs_on("small_tables", "awkward_tables")
+def test_the_projected_index_is_built_and_searched_with_the_saved_matrix(spark, data_dir, tmp_path):
+    hits = tuning.projected_search_build(spark, data_dir, str(tmp_path)).toPandas()
+    matrix = load_matrix(spark, str(tmp_path), "projection")
+    assert matrix.shape == (64, 32)
+    assert_exact_search_under(matrix, hits, data_dir)
+    for side in ("query", "product"):
+        images = brute_force.stored_vectors(data_dir, side).of(hits[f"{side}_id"]) @ matrix
+        np.testing.assert_allclose(np.stack(hits[f"mapped_{side}"]), images, atol=1e-12)
+
+
+def test_the_reweighted_index_is_built_and_searched_with_the_saved_weights(spark, learnable_tables, tmp_path):
+    hits = tuning.reweighted_search_build(spark, learnable_tables, str(tmp_path)).toPandas()
+    weights = published_table(spark, str(tmp_path), "fitted_weights").toPandas().sort_values("dim_no").weight
+    assert_exact_search_under(np.diag(np.sqrt(weights.clip(0))), hits, learnable_tables)
+
+
+def test_a_descent_stops_on_a_lasting_lack_of_gain_or_at_its_limit():
+    stopping = Stopping(most_steps=6, tolerance=0.01, patience=2)
+    assert not any(map(stopping.is_due, ([1], [1, 1], [1, 0.2, 0.1], [1, 0.5, 0.5], [1, 0.9, 0.8, 0.7, 0.6, 0.5])))
+    assert all(map(stopping.is_due, ([1, 1, 1], [1, 0.5, 0.495, 0.49], [1, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4])))
+
+
+@pytest.mark.parametrize(
+    ("data_dir", "budget"),
+    [("tables", 1 << 27), ("awkward_tables", 1 << 27), ("small_tables", 1)],
+    indirect=["data_dir"],
+)
+def test_tuned_token_vectors_lower_the_loss_and_load_like_the_base(spark, configure, data_dir, tmp_path, budget):
+    configure({BROADCAST_BYTES_SETTING: budget})
     base = brute_force.base_weights(data_dir)
     result = tuning.tune_token_vectors(spark, data_dir, str(tmp_path)).toPandas()
     tuned = {token: np.array(vector, dtype=float) for token, vector in zip(result.token, result.tuned_vector)}
