@@ -82,8 +82,9 @@ def lists_by_document(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each (doc_id, text), whose ids must be distinct: its set's size and its weighted lists.
 
     The lists are ordered by length, alike in all documents. So a link's first common list is among the first
-    ``n_probed`` of the larger document and the first ``n_indexed`` of the smaller. ``anchor`` is the heaviest list,
-    which near copies mostly agree on. A document that shares too little for any link gets no lists.
+    ``n_probed`` of the larger document and the first ``n_indexed`` of the smaller. ``anchor`` is a weighted min-hash
+    of all but the rarest lists, so near copies mostly agree on it whatever their edits. A document that shares too
+    little for any link gets no lists.
     """
     spark = docs.sparkSession
     rows, size = corpus_size(docs)
@@ -167,15 +168,18 @@ def _documents(entries: np.ndarray, similarity: Similarity) -> pa.RecordBatch:
     def lists_that_reach(overlaps: np.ndarray) -> np.ndarray:
         return np.bincount(rows[weight_from_here >= overlaps[rows]], minlength=len(sizes)).astype(np.int32)
 
+    n_probed = lists_that_reach(similarity.smallest_partner(sizes))
+    is_rare = spans(0, counts) < n_probed[rows] - 1
+    draws = np.where(is_rare, -1, (scramble(lists) / 2.0**64) ** (1 / weights))
     anchors = np.zeros(len(sizes), np.int64)
-    anchors[counts > 0] = lists[np.lexsort((lists, weights, rows))[ends[counts > 0] - 1]]
+    anchors[counts > 0] = lists[np.lexsort((draws, rows))[ends[counts > 0] - 1]]
     return pa.record_batch(
         {
             "doc_id": doc_ids,
             "n_shingles": sizes,
             "lists": to_lists(lists, counts),
             "weights": to_lists(weights.astype(np.int32), counts),
-            "n_probed": lists_that_reach(similarity.smallest_partner(sizes)),
+            "n_probed": n_probed,
             "n_indexed": lists_that_reach(similarity.required_overlap(sizes, sizes)),
             "anchor": anchors,
         }

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.llm.components import connected_components, replace_by_root
@@ -40,12 +40,12 @@ def near_duplicate_groups(
     """Per document: doc_id, n_shingles, and component_id, the smallest doc_id that links lead to.
 
     A link between documents that are already connected is not looked for. A first search among documents with the
-    same anchor connects most near copies and labels them alike. A second search covers every remaining pair of
-    labels, so the shards of one huge group never meet each other.
+    same anchor connects most near copies and labels them alike. A second search covers all pairs that the first
+    left open, so the shards of one huge group never meet each other.
     """
     listed, shards = _listed(docs, similarity, shard_postings)
     labelled = _label_near_copies(listed.where("size(lists) > 0"), similarity, shards, shard_postings)
-    links = _search_across_labels(labelled, "label", similarity, shards, shard_postings, every_link=False)
+    links = _search_across_circles(labelled, similarity, shards, shard_postings, every_link=False)
     roots = connected_components(links.selectExpr("doc_id AS node", "other_id AS other"))
     members = replace_by_root(labelled.select("doc_id", "label"), "label", roots)
     return listed.join(members, "doc_id", "left").select(
@@ -74,8 +74,9 @@ def similar_pairs(
     sets = materialize(wholly_shared.selectExpr("doc_id", "n_shingles", "md5(string(lists)) AS set"))
     firsts = sets.groupBy("set").agg(F.min("doc_id").alias("other_id"))
     copies = materialize(salted_join(sets, firsts, "set").where("doc_id != other_id"))
-    distinct = materialize(linkable.join(copies, "doc_id", "left_anti").withColumn("label", F.col("doc_id")))
-    links = _search_across_labels(distinct, "anchor", similarity, shards, shard_postings, every_link=True)
+    distinct = materialize(linkable.join(copies, "doc_id", "left_anti"))
+    unlabelled = distinct.selectExpr("*", "doc_id AS label", "doc_id AS circle", "anchor AS party")
+    links = _search_across_circles(unlabelled, similarity, shards, shard_postings, every_link=True)
     return links.union(copies.select("doc_id", "other_id", "n_shingles", "n_shingles"))
 
 
@@ -98,11 +99,16 @@ def _dealt(listed: DataFrame, key: str, shard_postings: int) -> DataFrame:
 
 
 def _label_near_copies(linkable: DataFrame, similarity: Similarity, shards: int, shard_postings: int) -> DataFrame:
-    """Add a ``label``: the smallest doc_id found to be connected. A leader is the guest of its anchor's other parts."""
-    columns = linkable.columns
+    """Search within each anchor, whose leader is a guest in all its parts. Adds three columns.
+
+    ``label`` is the smallest doc_id found to be connected. Documents with the same ``circle`` need no further search
+    among them, because they have been in one part or have one label. Those with the same ``party`` should stay
+    together: an anchor's documents, apart from the crowd that a leader has connected.
+    """
+    columns = [*linkable.columns, "leader"]
 
     def label(shard: pa.Table) -> pa.Table:
-        labels = np.empty(len(shard), np.int64)
+        labels, shard = np.empty(len(shard), np.int64), shard.combine_chunks()
         for _, rows in rows_by_value(np.unique(shard["anchor"], return_inverse=True)[1]):
             documents = list(_documents(shard.take(rows)))
             index = InvertedIndex(documents, similarity)
@@ -117,13 +123,16 @@ def _label_near_copies(linkable: DataFrame, similarity: Similarity, shards: int,
         *columns, "doc_id AS label", "stay = part AS is_home", f"pmod(xxhash64(anchor, stay), {shards}) AS shard"
     )
     schema = placed.select(*columns, "label").schema.toNullable()
-    return materialize(placed.repartition(shards, "shard").groupBy("shard").applyInArrow(label, schema))
+    labelled = materialize(placed.repartition(shards, "shard").groupBy("shard").applyInArrow(label, schema))
+    return labelled.selectExpr(
+        "* EXCEPT (leader)", "if(leader IS NULL, anchor, label) AS circle", "if(label = leader, label, anchor) AS party"
+    )
 
 
-def _search_across_labels(
-    labelled: DataFrame, key: str, similarity: Similarity, shards: int, shard_postings: int, every_link: bool
+def _search_across_circles(
+    labelled: DataFrame, similarity: Similarity, shards: int, shard_postings: int, every_link: bool
 ) -> DataFrame:
-    """Links between labels: all of them, or enough to connect the same labels. Equal ``key``s share their shards."""
+    """Links between the labels of different circles: all of them, or enough to connect the same labels."""
 
     def search(tile: pa.Table) -> pa.Table:
         index, links = InvertedIndex(_documents(tile.filter(tile["is_home"])), similarity), []
@@ -134,10 +143,11 @@ def _search_across_labels(
                     index.groups.join(query.label, match.label)
         return pa.table(dict(zip(_LINKS, np.array(links, np.int64).reshape(-1, len(_LINKS)).T)))
 
-    homes = _dealt(labelled, key, shard_postings).withColumn("shard", F.pmod(F.xxhash64(key, "part"), F.lit(shards)))
+    shard = F.pmod(F.xxhash64("party", "part"), F.lit(shards))
+    homes = _dealt(labelled, "party", shard_postings).withColumn("shard", shard)
     visits = _visits(homes, shard_postings)
-    homes = homes.select(*Document._fields, "shard")
-    visitors = homes.join(visits, ["label", "shard"]).withColumn("is_home", F.lit(False))
+    homes = homes.select(*Document._fields, "party", "shard")
+    visitors = homes.join(visits, ["party", "shard"]).withColumn("is_home", F.lit(False))
     tiles = visits.selectExpr("host AS shard", "host", "sitting").distinct()
     hosts = homes.join(tiles, "shard").withColumn("is_home", F.lit(True))
     tiled = visitors.unionByName(hosts).repartition(shards, "host", "sitting").groupBy("host", "sitting")
@@ -145,29 +155,31 @@ def _search_across_labels(
 
 
 def _visits(homes: DataFrame, shard_postings: int) -> DataFrame:
-    """Which ``host`` shards the documents of each (label, shard) must search. Busy hosts have several sittings."""
+    """Which ``host`` shards the documents of each (party, shard) must search. Busy hosts have several sittings."""
 
-    def first_lists(count: str):
+    def first_lists(count: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_list(F.slice("lists", 1, F.col(count)))))
 
     parties = materialize(
-        homes.groupBy("label", "shard").agg(
+        homes.groupBy("party", "shard").agg(
             first_lists("n_probed").alias("probed"),
             first_lists("n_indexed").alias("indexed"),
             F.sum(F.expr(_LOAD)).alias("load"),
+            F.min("circle").alias("lowest"),
+            F.max("circle").alias("highest"),
         )
     )
     routes = (
-        parties.selectExpr("explode(indexed) AS list", "shard AS host", "label")
+        parties.selectExpr("explode(indexed) AS list", "shard AS host", "lowest", "highest")
         .groupBy("list", "host")
-        .agg(F.min("label").alias("lowest"), F.max("label").alias("highest"))
+        .agg(F.min("lowest").alias("lowest_there"), F.max("highest").alias("highest_there"))
     )
-    probes = parties.selectExpr("explode(probed) AS list", "label", "shard", "load")
-    met = salted_join(probes, routes, "list").where("label != lowest OR label != highest")
-    visits = materialize(met.select("label", "shard", "load", "host").distinct())
+    probes = parties.withColumn("list", F.explode("probed")).drop("probed", "indexed")
+    met = salted_join(probes, routes, "list").where("lowest != highest_there OR highest != lowest_there")
+    visits = materialize(met.select("party", "shard", "load", "host").distinct())
     busy = visits.groupBy("host").agg(F.ceil(F.sum("load") / shard_postings).alias("sittings")).where("sittings > 1")
     return lookup_join(visits, busy, "host", "left").selectExpr(
-        "label", "shard", "host", "pmod(xxhash64(label, shard), coalesce(sittings, 1)) AS sitting"
+        "party", "shard", "host", "pmod(xxhash64(party, shard), coalesce(sittings, 1)) AS sitting"
     )
 
 
