@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import hot_key_rows, store_and_weigh
+from shelfscout.workspace import materialize_with_total
 
 # This bounds the broadcast list of hot keys. Any other key holds under a millionth of the rows and is joined unsalted.
 MOST_HOT_KEYS = 1_000_000
@@ -33,7 +34,8 @@ class Salting:
     @classmethod
     def measure(cls, key: str, left: DataFrame, right: DataFrame | None = None) -> Salting:
         """Find the hot keys of the given sides, by a pass over their key column. An error costs only speed."""
-        return cls(key, _hot_keys(left, key), None if right is None else _hot_keys(right, key))
+        sides = (None if side is None or _is_one_task(side, key) else _hot_keys(side, key) for side in (left, right))
+        return cls(key, *sides)
 
     def apply(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
         """Both sides with their salt columns, and the names of those."""
@@ -61,7 +63,9 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner")
 def lookup_join(left: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """An inner or left join with a side that is usually tiny: a broadcast if it is, and a salted join if not."""
     lookup, is_small = store_and_weigh(lookup)
-    return left.join(F.broadcast(lookup), key, how) if is_small else salted_join(left, lookup, key, how)
+    if is_small:
+        return left.join(F.broadcast(lookup), key, how)
+    return Salting(key, _hot_keys(left, key)).join(left, lookup, how=how)
 
 
 def fetch_details(hits: DataFrame, details: DataFrame, key: str) -> DataFrame:
@@ -70,23 +74,26 @@ def fetch_details(hits: DataFrame, details: DataFrame, key: str) -> DataFrame:
     return F.broadcast(hits).join(details, key) if is_small else salted_join(hits, details, key)
 
 
+def _is_one_task(frame: DataFrame, key: str) -> bool:
+    """If one task reads a side whole, one task can also take any key of it."""
+    return frame.select(key).rdd.getNumPartitions() <= 1
+
+
 def _hot_keys(frame: DataFrame, key: str) -> DataFrame | None:
     """(key_hash, key_parts) of the keys that need several tasks, estimated from a sample; None if none does."""
-    keys, part_rows = frame.select(key), hot_key_rows(frame.sparkSession)
-    if keys.rdd.getNumPartitions() <= 1:
-        # One task reads this side whole, so one task can also take any key of it.
-        return None
+    part_rows = hot_key_rows(frame.sparkSession)
     draws = min(_DRAWS_PER_PART, part_rows)
-    hot = (
-        keys.sample(draws / part_rows, seed=0)
+    hot, count = materialize_with_total(
+        frame.select(key)
+        .sample(draws / part_rows, seed=0)
         .groupBy(F.xxhash64(F.col(key).cast("string")).alias("key_hash"))
         .agg(F.expr(f"int(ceil(count(1) / {draws})) AS key_parts"))
         .where("key_parts > 1")
         .orderBy(F.desc("key_parts"))
-        .limit(MOST_HOT_KEYS)
-        .toArrow()
+        .limit(MOST_HOT_KEYS),
+        F.lit(1),
     )
-    return F.broadcast(frame.sparkSession.createDataFrame(hot)) if len(hot) else None
+    return F.broadcast(hot) if count else None
 
 
 def _salted(dealt: DataFrame, repeated: DataFrame, key: str, hot: DataFrame, salt: str) -> tuple[DataFrame, DataFrame]:

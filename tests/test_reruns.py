@@ -7,23 +7,24 @@ import inspect
 import pytest
 
 from shelfscout.cli import available_jobs
+from shelfscout.plans import builds, serving
 from tests import tiny_model
 from tests.brute_force import base_weights
 from tests.helpers import assert_same_rows, rows_of
 
-# Each run of these registers further versions, which their results show.
-RELEASING = {"index_model_swap", "production_model_update", "model_rollback", "model_release_gate"}
-
 PARAMETERS = {name: inspect.signature(job).parameters for name, job in available_jobs().items()}
 
+# These write each version into a new folder, and their own tests release several.
+RELEASING = {name for name, job in available_jobs().items() if job.__module__ in (builds.__name__, serving.__name__)}
+
 
-@pytest.mark.parametrize("name", [name for name in PARAMETERS if "output_dir" in PARAMETERS[name]])
+@pytest.mark.parametrize("name", sorted({name for name in PARAMETERS if "output_dir" in PARAMETERS[name]} - RELEASING))
 def test_a_job_runs_twice_into_one_folder(spark, configure, awkward_tables, tmp_path, name):
     configure({"spark.sql.shuffle.partitions": 1})
     model_path = tiny_model.write(tmp_path / "model", base_weights(awkward_tables))
     offered = {"output_dir": f"{tmp_path}/out", "steps": 1, "most_steps": 1, "model_path": model_path}
     arguments = {key: value for key, value in offered.items() if key in PARAMETERS[name]}
-    first, second = (rows_of(available_jobs()[name](spark, awkward_tables, **arguments)) for _ in range(2))
-    assert first and second
-    if name not in RELEASING:
-        assert_same_rows(second, first)
+    job = available_jobs()[name]
+    first, second = (rows_of(job(spark, awkward_tables, **arguments).drop("run_id")) for _ in range(2))
+    assert first
+    assert_same_rows(second, first)
