@@ -9,7 +9,6 @@ levels of this recursion as joins, down to pairs of blocks, and a task does the
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from math import sqrt
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfscout.llm.components import connected_components, merge_roots, replace_by_root
 from shelfscout.llm.parcels import bucket_count
 from shelfscout.llm.vectors import directions, is_usable, usual_width
-from shelfscout.matrices import to_vectors
+from shelfscout.matrices import list_lengths, to_vectors
 from shelfscout.operators.ordering import with_position
 from shelfscout.operators.skew import lookup_join
 from shelfscout.operators.unique import one_row_per_key
@@ -106,20 +105,23 @@ def grid_blocks(vectors: DataFrame, axes: np.ndarray, epsilon: float, block_rows
 def close_blocks(boxes: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
     """(space, first, second) of the blocks whose boxes are within ``epsilon``; first is at most second.
 
-    Each level splits the intervals of the surviving pairs, so distant intervals cost one comparison whatever their size.
+    Each level splits the intervals of the surviving pairs, so distant ones cost one comparison whatever their size.
     """
     last_block, length = boxes.agg(F.max("block")).first()[0] or 0, 1
     while length * _BRANCHES <= last_block:
         length *= _BRANCHES
     pairs = boxes.where("block = 0").selectExpr("space", "block AS first", "block AS second")
-    gaps = [f"greatest(0, first_low[{i}] - second_high[{i}], second_low[{i}] - first_high[{i}])" for i in range(dimensions)]
+    gaps = [
+        F.expr(f"greatest(0, first_low[{axis}] - second_high[{axis}], second_low[{axis}] - first_high[{axis}])")
+        for axis in range(dimensions)
+    ]
     while length:
         intervals = boxes.groupBy("space", F.expr(f"block DIV {length}")).agg(*_box("low", "high", dimensions))
         for side in ("first", "second"):
             parts = F.expr(f"explode(sequence({side} * {_BRANCHES}, ({side} + 1) * {_BRANCHES} - 1))")
             own = intervals.toDF("space", side, f"{side}_low", f"{side}_high")
             pairs = pairs.withColumn(side, parts).join(own, ["space", side])
-        is_close = sum(F.expr(gap) ** 2 for gap in gaps) <= epsilon**2
+        is_close = sum(gap**2 for gap in gaps) <= epsilon**2
         pairs = pairs.where(F.expr("first <= second") & is_close).select("space", "first", "second")
         length //= _BRANCHES
     return pairs
@@ -143,49 +145,39 @@ def close_intervals(
         yield from close_intervals(points, *pair, epsilon, leaf_rows)
 
 
-@dataclass(frozen=True)
-class _BlockJoin:
-    axes: np.ndarray
-    least_cosine: float
-    epsilon: float
-
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for blocks in zip(batch["first_members"], batch["second_members"]):
-                yield self._link([block.values for block in blocks if block.is_valid])
-
-    def _link(self, blocks: list[pa.StructArray]) -> pa.RecordBatch:
-        """Per linked ``node`` of one block or two: its ``links`` there, and an ``other`` that connects it."""
-        members = pa.concat_arrays(blocks)
-        nodes, copies = (np.asarray(members.field(name)) for name in ("node", "copies"))
-        embeddings = members.field("embedding")
-        units = directions(embeddings, len(embeddings[0]))
-        points = np.asfortranarray(units[:, : len(self.axes)] @ self.axes[: units.shape[1]])
-        links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-        sides = slice(0, len(blocks[0])), slice(len(nodes) - len(blocks[-1]), len(nodes))
-        for first, second in close_intervals(points, *sides, self.epsilon):
-            is_link = units[first] @ units[second].T >= self.least_cosine
-            if is_link.any():
-                left, right = np.nonzero(np.triu(is_link, 1) if first == second else is_link)
-                left, right = left + first.start, right + second.start
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
-                roots = merge_roots(roots, left, right)
-        return pa.record_batch({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
-
-
 def _link_distinct(vectors: DataFrame, least_cosine: float, axis_count: int, block_rows: int) -> DataFrame:
     axes, epsilon = principal_axes(vectors, axis_count), sqrt(2 - 2 * least_cosine) + _SLACK
     blocks = materialize(grid_blocks(vectors, axes, epsilon, block_rows))
     boxes = materialize(blocks.drop("members"))
     pairs, count = materialize_with_total(close_blocks(boxes, axes.shape[1], epsilon), F.lit(1))
-    pairs = pairs.withColumn("second", F.nullif("second", "first"))
-    for side in ("first", "second"):
-        members = blocks.selectExpr("space", f"block AS {side}", f"members AS {side}_members")
-        pairs = pairs.join(members, ["space", side], "left")
+    needed = pairs.withColumn("block", F.explode(F.array_distinct(F.array("first", "second"))))
     tasks = bucket_count(vectors.sparkSession, count, _BLOCK_PAIRS_PER_TASK)
-    pairs = pairs.repartition(tasks, "space", "first", "second").select("first_members", "second_members")
-    return pairs.mapInArrow(_BlockJoin(axes, least_cosine, epsilon), "node bigint, other bigint, links bigint")
+    return (
+        needed.join(blocks.select("space", "block", "members"), ["space", "block"])
+        .repartition(tasks, *pairs.columns)
+        .groupBy(*pairs.columns)
+        .applyInArrow(lambda pair: _link(pair, axes, least_cosine, epsilon), "node bigint, other bigint, links bigint")
+    )
+
+
+def _link(blocks: pa.Table, axes: np.ndarray, least_cosine: float, epsilon: float) -> pa.Table:
+    """Per linked ``node`` of one block or two: its ``links`` there, and an ``other`` that connects it."""
+    sizes, members = list_lengths(blocks["members"]), blocks["members"].combine_chunks().flatten()
+    nodes, copies = (np.asarray(members.field(name)) for name in ("node", "copies"))
+    embeddings = members.field("embedding")
+    units = directions(embeddings, len(embeddings[0]))
+    points = np.asfortranarray(units[:, : len(axes)] @ axes[: units.shape[1]])
+    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    sides = slice(0, sizes[0]), slice(len(nodes) - sizes[-1], len(nodes))
+    for first, second in close_intervals(points, *sides, epsilon):
+        is_link = units[first] @ units[second].T >= least_cosine
+        if is_link.any():
+            left, right = np.nonzero(np.triu(is_link, 1) if first == second else is_link)
+            left, right = left + first.start, right + second.start
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            roots = merge_roots(roots, left, right)
+    return pa.table({"node": nodes, "other": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _box(low: str, high: str, dimensions: int) -> list[Column]:
