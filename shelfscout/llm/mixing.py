@@ -110,7 +110,8 @@ class Mix:
 
 def _last_draws(sizes: DataFrame, rests: DataFrame) -> DataFrame:
     """Where each source's partial epoch ends. The running size is added up slice by slice, also for a huge source."""
-    drawn = lookup_join(sizes, rests, "source_key").groupBy("source_key", "rest", "draw").agg(F.sum("size").alias("size"))
+    open_sources = lookup_join(sizes, rests, "source_key")
+    drawn = open_sources.groupBy("source_key", "rest", "draw").agg(F.sum("size").alias("size"))
     sliced = drawn.withColumn("slice", slice_of_hash(drawn, "draw"))
     summed = running_total(sliced, ["draw"], F.col("size"), "so_far", ["source_key"])
     return summed.where("so_far - size / 2 < rest").groupBy("source_key").agg(F.max("draw").alias("last_draw"))

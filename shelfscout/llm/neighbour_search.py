@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -26,7 +27,6 @@ from shelfscout.llm.cross_polytope import CrossPolytopes
 from shelfscout.llm.parcels import PARCELS, bucket_count, for_each_bucket, unwrap, wrap
 from shelfscout.llm.vectors import directions, is_usable, usual_width
 from shelfscout.matrices import pair_dots, portions, to_matrix, to_vectors
-from shelfscout.operators.ordering import top_per_group
 from shelfscout.operators.skew import lookup_join
 from shelfscout.operators.unique import one_row_per_key
 from shelfscout.workspace import materialize, materialize_with_total
@@ -74,8 +74,7 @@ class PolytopeIndex:
         """
         queries = materialize(_usable(queries, "query_id"))
         probes = probes or self.probes_for_recall(queries, k, recall, sample_queries)
-        family = self.family
-        probing = _with_buckets(queries, family.width, lambda units: family.probes(units, probes).reshape(len(units), -1))
+        probing = _with_buckets(queries, self.family.width, partial(self.family.probes, count=probes))
         hits = materialize(self._best_in_buckets(self.rows, materialize(probing), k))
         answered = hits.where(F.col("rank") == k).select("query_id")
         unanswered, count = materialize_with_total(queries.join(answered, "query_id", "left_anti"), F.lit(1))
@@ -133,7 +132,7 @@ class PolytopeIndex:
             lookup_join(entries, sizes.drop("vectors", "queries"), "place")
             .selectExpr("*", "pmod(xxhash64(id), if(is_query, queries_parts, vectors_parts)) AS own")
             .selectExpr("*", "explode(sequence(0, if(is_query, vectors_parts, queries_parts) - 1)) AS met")
-            .selectExpr("id", "embedding", "is_query", "place", "if(is_query, array(own, met), array(met, own)) AS tile")
+            .selectExpr(*entries.columns, "if(is_query, array(own, met), array(met, own)) AS tile")
             .repartition(bucket_count(spark, (visits or 0) + (stays or 0), _TILE_ROWS_PER_TASK), "place", "tile")
         )
 
@@ -157,7 +156,8 @@ def _with_buckets(vectors: DataFrame, width: int, choose: Callable[[np.ndarray],
     @F.arrow_udf("array<bigint>")
     def buckets(embeddings: pa.Array) -> pa.Array:
         parts = portions(len(embeddings), (1 << 16) // width)
-        return to_vectors(np.vstack([choose(directions(embeddings[part], width)) for part in parts]))
+        chosen = np.concatenate([choose(directions(embeddings[part], width)) for part in parts])
+        return to_vectors(chosen.reshape(len(embeddings), -1))
 
     return vectors.withColumn("buckets", buckets("embedding"))
 

@@ -59,8 +59,8 @@ def rotate_perspectives(
     Other columns are ignored.
     """
     name = F.regexp_replace(F.coalesce(F.col(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)), r"\R", " ")
-    text = F.coalesce("text", F.lit(""))
-    turns = turns.select("conv_id", "turn", template.defused(name).alias("speaker"), template.defused(text).alias("text"))
+    text = template.defused(F.coalesce("text", F.lit("")))
+    turns = turns.select("conv_id", "turn", template.defused(name).alias("speaker"), text.alias("text"))
     in_order = F.sort_array(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns")
     dialogues = _with_parts(turns, part_turns).groupBy("conv_id", "part").agg(in_order)
     participants = F.array_remove(F.array_distinct("turns.speaker"), SYSTEM)

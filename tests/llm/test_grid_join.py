@@ -50,7 +50,7 @@ def test_the_first_axis_is_that_of_most_variance(spark):
 
 
 def test_only_neighbouring_blocks_of_a_long_line_are_paired(spark):
-    boxes = spark.range(600).selectExpr("0 AS space", "id AS block", "array(id + 0D) AS low", "array(id + 0.9D) AS high")
+    boxes = spark.range(600).selectExpr("0 AS space", "id AS block", "array(id + 0D) low", "array(id + 0.9D) high")
     assert rows_of(close_blocks(boxes, 1, 0.5)) == [
         (0, first, second) for first in range(600) for second in (first, first + 1) if second < 600
     ]

@@ -42,7 +42,8 @@ def assert_examples(result, expected: dict) -> None:
 
 
 def test_three_speakers_by_hand(spark):
-    rows = [(1, 2, "bo", "Hi"), (1, 0, "system", "Rules"), (1, 1, "al", "Hey <<x"), (1, 3, "c\ny", "Yo"), (1, 4, "bo", "")]
+    rows = [(1, 2, "bo", "Hi"), (1, 0, "system", "Rules"), (1, 1, "al", "Hey <<x")]
+    rows += [(1, 3, "c\ny", "Yo"), (1, 4, "bo", "")]
     examples = rotate_perspectives(frame(spark, TURNS, rows), template=ChatTemplate("<<", ">>", "me", "from "))
     by_speaker = {row.perspective: row for row in examples.collect()}
     assert by_speaker.keys() == {"al", "bo", "c y"}

@@ -73,5 +73,6 @@ def test_an_empty_store_holds_nothing_and_is_never_overwritten(spark, tmp_path):
 def test_the_job_reports_every_stored_document(spark, small_tables):
     docs = pq.read_table(table_path(small_tables, "documents")).sort_by("doc_id")
     ids = [np.array(token_ids(text), "<u4") for text in docs["text"].to_pylist()]
-    expected = zip(docs["doc_id"].to_pylist(), accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip(docs["doc_id"].to_pylist(), starts, map(len, ids), map(zlib.crc32, ids))
     assert rows_of(jobs.stored_token_ids(spark, small_tables).drop("shard", "offset")) == list(expected)

@@ -58,11 +58,12 @@ def test_what_a_pattern_covers_and_when(spark):
     rows = [(number or None, url, time) for number, (url, time, _) in enumerate(cases)]
     captures = frame(spark, CAPTURES, rows * 2).withColumns({"pattern": F.lit("clash"), "blocked": F.lit(1)})
     judged = judge_captures(captures, validity_intervals(frame(spark, ENTRIES, entries)))
-    assert sorted((row.page_id or 0, row.blocked) for row in judged.collect()) == list(enumerate(case[2] for case in cases))
+    verdicts = sorted((row.page_id or 0, row.blocked) for row in judged.collect())
+    assert verdicts == list(enumerate(blocked for _, _, blocked in cases))
     assert not re.search("Python|Pandas|Arrow|NestedLoop|Cartesian", plan_of(judged))
 
 
-@pytest.mark.parametrize("budgets", [{}, {BROADCAST_BYTES_SETTING: 1, HOT_KEY_ROWS_SETTING: 50}], ids=["small", "large"])
+@pytest.mark.parametrize("budgets", [{}, {BROADCAST_BYTES_SETTING: 1, HOT_KEY_ROWS_SETTING: 50}])
 def test_verdicts_match_a_replay_of_the_lists(spark, configure, budgets):
     configure(budgets)
     pick, actions = random.Random(0).choice, ["remove", "allow", "block"]
