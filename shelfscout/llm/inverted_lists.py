@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfscout.bounded import hot_key_rows
 from shelfscout.llm.arrays import bounds_of, hash_sequences, run_bounds, scramble, share_of, spans, sum_by_key
 from shelfscout.llm.parcels import PARCELS, bucket_count, for_each_bucket, gathered, unwrap, wrap
-from shelfscout.llm.words import USUAL_WORD_BYTES, Words, corpus_size, text_portions
+from shelfscout.llm.words import USUAL_WORD_BYTES, Words, corpus_size, map_texts
 from shelfscout.matrices import to_lists
 from shelfscout.operators.skew import MOST_HOT_KEYS
 
@@ -91,8 +91,8 @@ def lists_by_document(docs: DataFrame, similarity: Similarity) -> DataFrame:
     buckets = bucket_count(spark, rows + size / USUAL_WORD_BYTES)
     frequent = spark.sparkContext.broadcast(_frequent_shingles(docs, rows, similarity.words))
 
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entries in gathered(_postings(part, similarity.words, frequent.value) for part in text_portions(batches)):
+    def post(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in gathered(_postings(part, similarity.words, frequent.value) for part in portions):
             doc_ids, shingles, _, lengths = entries
             yield wrap(entries, share_of(scramble(np.where(lengths == _NOT_GATHERED, shingles, doc_ids)), buckets))
 
@@ -103,7 +103,7 @@ def lists_by_document(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def describe(_: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
         yield _documents(unwrap(parcels, _FIELDS), similarity)
 
-    by_document = for_each_bucket(docs.mapInArrow(post, PARCELS), buckets, gather, PARCELS)
+    by_document = for_each_bucket(map_texts(docs, post, PARCELS), buckets, gather, PARCELS)
     return for_each_bucket(by_document, buckets, describe, SCHEMA)
 
 
@@ -113,11 +113,11 @@ def _frequent_shingles(docs: DataFrame, rows: int, width: int) -> np.ndarray:
     if rows <= limit:
         return np.zeros(0, np.int64)
 
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"shingle": shingle_sets(part["text"], width)[0]}) for part in text_portions(batches))
+    def shingles(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"shingle": shingle_sets(part["text"], width)[0]}) for part in portions)
 
     draws = min(_DRAWS_PER_FREQUENT_SHINGLE, limit)
-    counts = docs.sample(draws / limit, seed=0).mapInArrow(shingles, "shingle bigint").groupBy("shingle").count()
+    counts = map_texts(docs.sample(draws / limit, seed=0), shingles, "shingle bigint").groupBy("shingle").count()
     found = counts.where(F.col("count") >= draws).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
     return np.sort(found.toArrow()["shingle"])
 

@@ -25,7 +25,7 @@ from shelfscout.llm.hash_arrays import HashArray
 from shelfscout.llm.ngram_counts import CountTables, Table
 from shelfscout.llm.parcels import BUCKET_RECORDS, PARCELS, bucket_count, for_each_bucket, unwrap, wrap
 from shelfscout.llm.shard_files import is_mounted, new_folder
-from shelfscout.llm.words import USUAL_WORD_BYTES, corpus_size, text_portions
+from shelfscout.llm.words import USUAL_WORD_BYTES, corpus_size, map_texts
 from shelfscout.sources import files
 from shelfscout.workspace import materialize
 
@@ -35,6 +35,9 @@ FALLBACK_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
 # About 25 GB of tables. A larger model is not mapped by every worker.
 MOST_MAPPED_SHARDS = 4096
 
+# This much text at a time repays a visit to every shard.
+_SCORED_BYTES = 4 << 20
+
 _FIGURES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 _FIGURE_SCHEMA = ", ".join(map(" ".join, _FIGURES.items()))
 
@@ -103,7 +106,7 @@ class LanguageModel:
         return scored.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
     def _score_in_place(self, docs: DataFrame) -> DataFrame:
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def score(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             mapped = cache(lambda table, shard: HashArray.open(self.counts.address(table, shard)))
 
             def look_up(table: Table, ngrams: list[np.ndarray]) -> np.ndarray:
@@ -113,12 +116,12 @@ class LanguageModel:
                 found = [mapped(table, int(shards[start])).look_up(keys[start:end]) for start, end in parts]
                 return self._terms(table, np.hstack(found)).take(places, axis=1)
 
-            for part in text_portions(batches, 3 << 20):
+            for part in portions:
                 ngrams, lengths = self.counts.ngrams(part["text"])
                 terms = (look_up(table, ngrams) for table in self.counts.tables)
                 yield pa.record_batch({"doc_id": part["doc_id"], **self._figures(terms, lengths)})
 
-        return docs.mapInArrow(score, f"doc_id {docs.dtypes[0][1]}, {_FIGURE_SCHEMA}")
+        return map_texts(docs, score, f"doc_id {docs.dtypes[0][1]}, {_FIGURE_SCHEMA}", _SCORED_BYTES)
 
     def _score_by_shard(self, docs: DataFrame) -> DataFrame:
         """Each token asks every table, by a record (table, row, place, key), and gets (table, row, place, terms).
@@ -128,8 +131,8 @@ class LanguageModel:
         docs, tables = materialize(docs.withColumn("row", F.monotonically_increasing_id())), self.counts.tables
         buckets = bucket_count(docs.sparkSession, len(tables) * _expected_tokens(docs))
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in text_portions(batches):
+        def ask(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in portions:
                 ngrams, lengths = self.counts.ngrams(part["text"])
                 rows = np.asarray(part["row"]).repeat(lengths)
                 places = np.arange(len(rows)) - (np.cumsum(lengths) - lengths).repeat(lengths)
@@ -156,7 +159,7 @@ class LanguageModel:
             terms = (np.ascontiguousarray(each[3:]).view(np.float64) for each in by_table)
             yield pa.record_batch({"row": rows, **self._figures(terms, lengths)})
 
-        answers = for_each_bucket(docs.mapInArrow(ask, PARCELS), buckets, answer, PARCELS)
+        answers = for_each_bucket(map_texts(docs, ask, PARCELS), buckets, answer, PARCELS)
         stretches = for_each_bucket(answers, buckets, combine, f"row bigint, {_FIGURE_SCHEMA}")
         totals = stretches.groupBy("row").agg(*(F.sum(name).alias(name) for name in _FIGURES))
         return docs.select("row", "doc_id").join(totals, "row").drop("row")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfscout.llm.arrays import hash_sequences, scramble, share_of, spans, sum_by_key
 from shelfscout.llm.hash_arrays import HashArray
 from shelfscout.llm.parcels import PARCELS, for_each_bucket, gathered, unwrap, wrap
-from shelfscout.llm.words import Words, text_portions
+from shelfscout.llm.words import Words, map_texts
 from shelfscout.workspace import FREE_SHUFFLES_EARLY, materialize, session_settings
 
 _START, _END = scramble(np.arange(2))
@@ -93,10 +93,10 @@ class CountTables:
             ngrams, _ = self.ngrams(texts, number)
             return np.vstack([*ngrams, np.ones((2, len(ngrams[0])), np.uint64)])
 
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(self._gram_parcels, gathered(records(part["text"]) for part in text_portions(batches)))
+        def read(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return map(self._gram_parcels, gathered(records(part["text"]) for part in portions))
 
-        parcels = docs.mapInArrow(read, f"{PARCELS}, kind string")
+        parcels = map_texts(docs, read, f"{PARCELS}, kind string")
         for order in range(self.order, 1, -1):
             parcels = self._sum_order(parcels, order, range(number * self.pass_shards, (number + 1) * self.pass_shards))
         return parcels

@@ -15,7 +15,7 @@ from shelfscout.bounded import local_frame
 from shelfscout.llm.arrays import binary_column, spans
 from shelfscout.llm.packing_plan import Pattern, plan_packing
 from shelfscout.llm.tokens import PORTION_BYTES, TextEncoder, Vocabulary
-from shelfscout.llm.words import text_portions
+from shelfscout.llm.words import map_texts
 from shelfscout.operators.ordering import running_total, slice_of_hash
 from shelfscout.workspace import materialize
 
@@ -32,9 +32,9 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
     row is a document of its own, even if its doc_id is null or repeated. Other columns are ignored.
     """
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for portion in text_portions(batches, PORTION_BYTES):
+        for portion in portions:
             encoder = encoder or TextEncoder(vocabulary)
             ids, bounds = encoder.encode(portion["text"])
             counts = -(-np.diff(bounds) // capacity)
@@ -46,7 +46,8 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int = SEQUENCE
             yield pa.record_batch(columns)
 
     docs = docs.select("doc_id", "text")
-    return docs.mapInArrow(cut, f"doc_id {docs.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary")
+    schema = f"doc_id {docs.dtypes[0][1]}, piece int, start bigint, length bigint, ids binary"
+    return map_texts(docs, cut, schema, PORTION_BYTES)
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.bounded import broadcast_if_few
 from shelfscout.llm.arrays import GOLDEN_GAMMA, bounds_of, run_bounds, scramble
-from shelfscout.llm.words import Words, text_portions
+from shelfscout.llm.words import Words, limit_batches, map_texts, text_portions
 from shelfscout.sources import files
 from shelfscout.workspace import materialize, materialize_with_total
 
@@ -142,6 +142,7 @@ class QualityModel:
 
     def score_column(self, spark: SparkSession, text: str | Column = "text") -> Column:
         """``scores`` as a column. The weights, whose number is fixed, are broadcast."""
+        limit_batches(spark)
         weights = spark.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf("double")
@@ -170,13 +171,13 @@ def _examples(docs: DataFrame, labels: DataFrame, most_examples: int) -> tuple[D
 def _epoch(examples: DataFrame, state: np.ndarray, learner: Ftrl, bits: int) -> np.ndarray:
     shared = examples.sparkSession.sparkContext.broadcast(state)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def learn(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value.copy()
-        for part in text_portions(batches):
+        for part in portions:
             learner.learn(own, Features.of(part["text"], bits), part["label"].to_pylist())
         yield pa.record_batch({"state": [own.tobytes()]})
 
-    states = examples.mapInArrow(learn, "state binary").toArrow()["state"]
+    states = map_texts(examples, learn, "state binary").toArrow()["state"]
     shared.unpersist()
     return np.mean([np.frombuffer(each.as_buffer(), state.dtype) for each in states], axis=0).reshape(state.shape)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 from hashlib import md5
 from itertools import chain, pairwise
 
@@ -27,7 +28,7 @@ from shelfscout.llm.parcels import bucket_count, for_each_bucket
 from shelfscout.llm.perfect_hash import PerfectHash
 from shelfscout.llm.shard_files import map_arrays, new_folder, open_file, published, write_arrays
 from shelfscout.llm.tokens import ID_TYPE, PORTION_BYTES, TextEncoder, Vocabulary
-from shelfscout.llm.words import corpus_size, text_portions
+from shelfscout.llm.words import corpus_size, map_texts
 from shelfscout.matrices import rows_by_value
 from shelfscout.operators.unique import one_row_per_key
 from shelfscout.sources import files
@@ -69,7 +70,7 @@ class TokenStore:
         shards = bucket_count(spark, size, shard_text_bytes)
         in_order = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
         schema = f"doc_id {_key_type(docs)}, shard int, offset bigint, n_tokens bigint"
-        places = materialize(in_order.mapInArrow(lambda batches: store._write_shard(batches, vocabulary), schema))
+        places = materialize(map_texts(in_order, partial(store._write_shard, vocabulary), schema, PORTION_BYTES))
         documents, tokens = store._write_index(_with_starts(places, shards))
         summary = {"id_type": id_type, "buckets": store.buckets, "documents": documents, "tokens": tokens}
         files.write_json(spark, f"{store.folder}/store.json", summary)
@@ -112,12 +113,12 @@ class TokenStore:
         """A place is far smaller than its ids, so Spark must not size the reading tasks by the places."""
         return bucket_count(keys.sparkSession, self.buckets, 1)
 
-    def _write_shard(self, batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
+    def _write_shard(self, vocabulary: Vocabulary, portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(portions, None)) is None:
             return
         shard, encoder, written = TaskContext.get().partitionId(), TextEncoder(vocabulary), 0
         with published(self._shard_address(shard)) as stream:
-            for docs in text_portions(chain([first], batches), PORTION_BYTES):
+            for docs in chain([first], portions):
                 ids, bounds = encoder.encode(docs["text"])
                 stream.write(ids.astype(self.id_type))
                 place = {"shard": np.full(len(docs), shard, np.int32), "offset": written + bounds[:-1]}

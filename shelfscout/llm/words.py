@@ -5,7 +5,7 @@ A word is a run of characters other than ASCII white space. A to Z count as a to
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
 from itertools import pairwise
@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.llm.arrays import GOLDEN_GAMMA, bounds_of, bytes_and_bounds, run_bounds, scramble, spans
@@ -23,6 +23,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Sizes shuffles before the words are counted. A word with its space takes two bytes at the very least.
 USUAL_WORD_BYTES = 6
 
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 # Words up to this length are hashed together, eight bytes at a time. The few longer ones are hashed singly.
 _LONG_WORD_BYTES = 64
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
@@ -39,6 +41,23 @@ def corpus_size(docs: DataFrame) -> tuple[int, int]:
     return rows, rows + (size or 0)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen otherwise, have it send Python a few megabytes at a time.
+
+    Spark's own limit is 64 MB, and a batch of texts lies several times over outside the heap of each task.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
+def map_texts(
+    docs: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator], schema: str, size: int = 1 << 20
+) -> DataFrame:
+    """The batches that ``work`` gives for the ``text_portions`` of each task."""
+    limit_batches(docs.sparkSession)
+    return docs.mapInArrow(lambda batches: work(text_portions(batches, size)), schema)
+
+
 def text_portions(batches: Iterable[pa.RecordBatch], size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """The rows in portions of about ``size`` bytes of ``text``, which bounds a task's memory. No text is cut."""
     for batch in batches:
