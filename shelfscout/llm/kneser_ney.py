@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import cache
+from functools import cache, lru_cache
 from itertools import pairwise
 from math import ceil
 
@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.llm.arrays import hash_sequences, run_bounds, share_of
-from shelfscout.llm.hash_arrays import HashArray
+from shelfscout.llm.arrays import hash_sequences, run_bounds, share_of, spans
 from shelfscout.llm.ngram_counts import CountTables, Table
 from shelfscout.llm.parcels import BUCKET_RECORDS, PARCELS, bucket_count, for_each_bucket, unwrap, wrap
 from shelfscout.llm.shard_files import is_mounted, new_folder
 from shelfscout.llm.words import USUAL_WORD_BYTES, corpus_size, map_texts
+from shelfscout.matrices import rows_by_value
 from shelfscout.sources import files
 from shelfscout.workspace import materialize
 
@@ -37,6 +37,7 @@ MOST_MAPPED_SHARDS = 4096
 
 # This much text at a time repays a visit to every shard.
 _SCORED_BYTES = 4 << 20
+_STRETCH_TOKENS = 4096
 
 _FIGURES = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
 _FIGURE_SCHEMA = ", ".join(map(" ".join, _FIGURES.items()))
@@ -107,7 +108,7 @@ class LanguageModel:
 
     def _score_in_place(self, docs: DataFrame) -> DataFrame:
         def score(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            mapped = cache(lambda table, shard: HashArray.open(self.counts.address(table, shard)))
+            mapped = cache(self.counts.open)
 
             def look_up(table: Table, ngrams: list[np.ndarray]) -> np.ndarray:
                 keys, places = np.unique(self.counts.keys(table, ngrams), return_inverse=True)
@@ -124,9 +125,9 @@ class LanguageModel:
         return map_texts(docs, score, f"doc_id {docs.dtypes[0][1]}, {_FIGURE_SCHEMA}", _SCORED_BYTES)
 
     def _score_by_shard(self, docs: DataFrame) -> DataFrame:
-        """Each token asks every table, by a record (table, row, place, key), and gets (table, row, place, terms).
+        """Each token asks every table, by a record (row, place, key), and gets (table, row, place, terms).
 
-        The records of a shard are split by row, so that the many that ask for a frequent word share no task.
+        Parcels are answered as they stream by. So Spark is free to split the shard of a frequent word among tasks.
         """
         docs, tables = materialize(docs.withColumn("row", F.monotonically_increasing_id())), self.counts.tables
         buckets = bucket_count(docs.sparkSession, len(tables) * _expected_tokens(docs))
@@ -134,23 +135,21 @@ class LanguageModel:
         def ask(portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in portions:
                 ngrams, lengths = self.counts.ngrams(part["text"])
-                rows = np.asarray(part["row"]).repeat(lengths)
-                places = np.arange(len(rows)) - (np.cumsum(lengths) - lengths).repeat(lengths)
+                rows, places = np.asarray(part["row"]).repeat(lengths), spans(0, lengths)
                 for number, table in enumerate(tables):
                     keys = self.counts.keys(table, ngrams)
-                    yield wrap(np.vstack([np.full_like(rows, number), rows, places, keys.view(np.int64)]), share_of(keys, buckets))
-
-        def answer(_: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
-            asked = unwrap(parcels, 4)
-            asked = asked[:, np.lexsort((asked[3].view(np.uint64), asked[0]))]
-            keys = asked[3].view(np.uint64)
-            shards, terms = share_of(keys, self.counts.shards), np.zeros((2, len(keys)))
-            for start, end in pairwise(run_bounds(asked[0] * self.counts.shards + shards)):
-                table = tables[asked[0, start]]
-                found = HashArray.open(self.counts.address(table, shards[start])).look_up(keys[start:end])
-                terms[:, start:end] = self._terms(table, found)
-            stretches = hash_sequences(np.array([asked[1], asked[2] >> 12], np.uint64))
-            yield wrap(np.vstack([asked[:3], terms.view(np.int64)]), share_of(stretches, buckets))
+                    shard_files = share_of(keys, self.counts.shards) * len(tables) + number
+                    yield wrap(np.vstack([rows, places, keys.view(np.int64)]), shard_files)
+
+        def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            mapped = lru_cache(1)(self.counts.open)
+            for batch in batches:
+                for shard_file, parcels in rows_by_value(np.asarray(batch["bucket"])):
+                    shard, number = divmod(shard_file, len(tables))
+                    rows, places, keys = unwrap(batch.take(parcels), 3, np.uint64)
+                    terms = self._terms(tables[number], mapped(tables[number], shard).look_up(keys))
+                    answers = np.vstack([np.full_like(rows, number), rows, places, terms[[0, -1]].view(np.uint64)])
+                    yield wrap(answers, share_of(hash_sequences([rows, places // _STRETCH_TOKENS]), buckets))
 
         def combine(_: int, parcels: pa.Table) -> Iterator[pa.RecordBatch]:
             answers = unwrap(parcels, 5)
@@ -159,7 +158,8 @@ class LanguageModel:
             terms = (np.ascontiguousarray(each[3:]).view(np.float64) for each in by_table)
             yield pa.record_batch({"row": rows, **self._figures(terms, lengths)})
 
-        answers = for_each_bucket(map_texts(docs, ask, PARCELS), buckets, answer, PARCELS)
+        asked = map_texts(docs, ask, PARCELS).hint("rebalance", "bucket").sortWithinPartitions("bucket")
+        answers = asked.mapInArrow(answer, PARCELS)
         stretches = for_each_bucket(answers, buckets, combine, f"row bigint, {_FIGURE_SCHEMA}")
         totals = stretches.groupBy("row").agg(*(F.sum(name).alias(name) for name in _FIGURES))
         return docs.select("row", "doc_id").join(totals, "row").drop("row")
@@ -218,10 +218,10 @@ def _figures_by_order(spark: SparkSession, counts: CountTables) -> list[list[int
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for order in range(1, counts.order + 1):
-                table = HashArray.open(counts.address(Table("grams", order), shard))
-                values = table.distinct_counts
+                table = counts.open(Table("grams", order), shard)
+                values = table.distinct_counts[[0, -1]]
                 grams = np.bincount(table.codes, minlength=values.shape[1])
-                yield pa.record_batch({"n": np.full_like(grams, order), "grams": grams, "c": values[0], "plain": values[-1]})
+                yield pa.record_batch([np.full_like(grams, order), grams, *values], ["n", "grams", "c", "plain"])
 
     tallies = spark.range(counts.shards).mapInArrow(read, "n bigint, grams bigint, c bigint, plain bigint")
     amounts = [*(f"if(c = {count}, grams, 0)" for count in range(1, 5)), "grams", "grams * c", "grams * plain"]

@@ -64,6 +64,9 @@ class CountTables:
     def address(self, table: Table, shard: int) -> str:
         return f"{self.folder}/{table.kind}-{table.order}/{shard:08d}.arrow"
 
+    def open(self, table: Table, shard: int) -> HashArray:
+        return HashArray.open(self.address(table, shard))
+
     def ngrams(self, texts: pa.Array, in_pass: int | None = None) -> tuple[list[np.ndarray], np.ndarray]:
         """The n-gram that ends at each word and at the end of each text, place by place, and their number per text."""
         words = Words.of(texts)

@@ -54,7 +54,7 @@ def wrap(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([buckets[bounds[:-1]], np.diff(bounds), contents], schema=_ARROW_SCHEMA)
 
 
-def unwrap(parcels: pa.Table, fields: int, dtype: type = np.int64) -> np.ndarray:
+def unwrap(parcels: pa.Table | pa.RecordBatch, fields: int, dtype: type = np.int64) -> np.ndarray:
     """The records of all the parcels."""
     bounds, codec = bounds_of(np.asarray(parcels["records"])), pa.Codec("zstd")
     records = np.empty((fields, bounds[-1]), dtype)
@@ -68,7 +68,7 @@ def unwrap(parcels: pa.Table, fields: int, dtype: type = np.int64) -> np.ndarray
 def for_each_bucket(
     rows: DataFrame, buckets: int, work: Callable[[int, pa.Table], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """Call ``work`` with each ``bucket`` and its rows. Buckets go to tasks in turn, so no task gets more than others."""
+    """Call ``work`` with each ``bucket`` and its rows. Buckets go to tasks in turn, so they get equally many."""
 
     def run(table: pa.Table) -> pa.Table:
         batches = list(work(table["bucket"][0].as_py(), table))
