@@ -48,9 +48,10 @@ class Features:
         key_type = np.promote_types(np.min_scalar_type(len(texts) << bits), np.uint32)
         row_keys = np.arange(len(texts) + 1, dtype=key_type) << bits
         keys = np.empty((4, len(words.hashes)), key_type)
-        for pair_row, tokens in ((1, words.hashes), (3, _shapes(words, is_first[:-1]))):
+        for kind, tokens in enumerate((words.hashes, _shapes(words, is_first[:-1]))):
             previous = np.where(is_first[:-1], GOLDEN_GAMMA, np.roll(tokens, 1))
-            keys[pair_row - 1], keys[pair_row] = tokens >> (64 - bits), (previous * GOLDEN_GAMMA + tokens) >> (64 - bits)
+            keys[2 * kind] = tokens >> (64 - bits)
+            keys[2 * kind + 1] = (previous * GOLDEN_GAMMA + tokens) >> (64 - bits)
         keys |= row_keys[:-1].repeat(words.counts)
         keys = np.sort(keys, axis=None)
         runs = run_bounds(keys)

@@ -3,7 +3,7 @@
     <folder>/ids/<shard>.bin        little-endian ids and nothing else; in name order, the corpus in key order
     <folder>/index/<bucket>.arrow   a minimal perfect hash of the bucket's keys, and for each of its numbers the
                                     key's fingerprint and the place of its ids
-    <folder>/store.json             the type of the ids and the number of buckets; written last
+    <folder>/store.json             the type of the ids and the numbers of files; written last
 
 The index holds no keys. The 64-bit fingerprint is what tells a stored key from any other that gets its number.
 """
@@ -45,6 +45,7 @@ class TokenStore:
 
     folder: str
     id_type: str
+    shards: int
     buckets: int
 
     @classmethod
@@ -66,13 +67,13 @@ class TokenStore:
         docs = one_row_per_key(docs.select("doc_id", "text"), "doc_id")
         rows, size = corpus_size(docs)
         id_type = "<u2" if vocabulary.largest_id < 1 << 16 else "<u4"
-        store = cls(new_folder(spark, folder), id_type, bucket_count(spark, rows, bucket_keys))
-        shards = bucket_count(spark, size, shard_text_bytes)
+        shards, buckets = bucket_count(spark, size, shard_text_bytes), bucket_count(spark, rows, bucket_keys)
+        store = cls(new_folder(spark, folder), id_type, shards, buckets)
         in_order = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
         schema = f"doc_id {_key_type(docs)}, shard int, offset bigint, n_tokens bigint"
         places = materialize(map_texts(in_order, partial(store._write_shard, vocabulary), schema, PORTION_BYTES))
         documents, tokens = store._write_index(_with_starts(places, shards))
-        summary = {"id_type": id_type, "buckets": store.buckets, "documents": documents, "tokens": tokens}
+        summary = {"id_type": id_type, "shards": shards, "buckets": buckets, "documents": documents, "tokens": tokens}
         files.write_json(spark, f"{store.folder}/store.json", summary)
         return store
 
@@ -80,7 +81,7 @@ class TokenStore:
     def open(cls, spark: SparkSession, folder: str) -> TokenStore:
         """Reopen a store; FileNotFoundError unless it was finished."""
         summary = files.read_json(spark, f"{folder}/store.json")
-        return cls(files.absolute(spark, folder), summary["id_type"], summary["buckets"])
+        return cls(files.absolute(spark, folder), summary["id_type"], summary["shards"], summary["buckets"])
 
     def get(self, key: int | str) -> np.ndarray | None:
         """The ids of one document, or None. This needs no Spark, so a training process can call it."""
@@ -106,13 +107,9 @@ class TokenStore:
 
     def fetch(self, keys: DataFrame) -> DataFrame:
         """``locate``, with each document's ``ids`` as read from its shard: little-endian, 32 bits each."""
-        places = self.locate(keys).repartition(self._readers(keys), "shard").sortWithinPartitions("shard", "offset")
+        places = self.locate(keys).repartitionById(self.shards, "shard").sortWithinPartitions("shard", "offset")
         return places.mapInArrow(self._with_ids, f"doc_id {_key_type(keys)}, {_PLACE_SCHEMA}, ids binary")
 
-    def _readers(self, keys: DataFrame) -> int:
-        """A place is far smaller than its ids, so Spark must not size the reading tasks by the places."""
-        return bucket_count(keys.sparkSession, self.buckets, 1)
-
     def _write_shard(self, vocabulary: Vocabulary, portions: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(portions, None)) is None:
             return
