@@ -2,7 +2,7 @@
 
 The leading bits of sorted hashes follow from their position. A small ``directory`` tells where each value of those
 bits begins, and only the bits after them are stored. Most n-grams have the same few counts, so each distinct row is
-stored once and named by a short code. That makes about six bytes per entry.
+stored once and named by a short code. That makes just over five bytes per entry.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import pyarrow as pa
 from shelfscout.llm.arrays import bounds_of, hash_sequences
 from shelfscout.llm.shard_files import map_arrays, write_arrays
 
-_ENTRIES_PER_SLOT = 8
+_ENTRIES_PER_SLOT = 32
 
 
 @dataclass(frozen=True)
@@ -71,13 +71,15 @@ class HashArray:
         offsets = hashes - first
         slots = np.minimum(offsets >> below_slot, len(self.directory)).view(np.int64)
         wanted = (offsets >> dropped).astype(self.remainders.dtype)
-        places, ends = (self.directory.take(slots + step, mode="clip").astype(np.int64) for step in (0, 1))
+        places = self.directory.take(slots, mode="clip").astype(np.int64)
+        lengths = self.directory.take(slots + 1, mode="clip") - places
         codes = np.zeros(len(hashes), np.int64)
-        if longest := int((ends - places).max(initial=0)):
-            ends -= 1
-            for power in reversed(range((longest - 1).bit_length())):
-                ahead = np.minimum(places + (1 << power), ends)
-                places += np.maximum(ahead - places, 0) * (self.remainders.take(ahead, mode="clip") <= wanted)
-            is_found = (places <= ends) & (self.remainders.take(places, mode="clip") == wanted)
+        if longest := int(lengths.max(initial=0)):
+            for _ in range((longest - 1).bit_length()):
+                halves = lengths >> 1
+                lengths -= halves
+                halves *= self.remainders.take(places + halves, mode="clip") <= wanted
+                places += halves
+            is_found = (lengths > 0) & (self.remainders.take(places, mode="clip") == wanted)
             codes += self.codes.take(places, mode="clip") * is_found
         return self.distinct_counts.take(codes, axis=1)

@@ -131,16 +131,22 @@ class CountTables:
             yield self._gram_parcels(np.vstack([records[1:], np.ones_like(counts), occurrences]))
 
     def _gram_parcels(self, records: np.ndarray) -> pa.RecordBatch:
-        """``records`` are an n-gram's words, its count and its plain count."""
+        """``records`` are an n-gram's words, its count and its plain count.
+
+        Within a parcel they are grouped by their first word, whose repeats then compress to almost nothing.
+        """
         ngrams = records[:-2]
         keys, examples, sums = sum_by_key(self.keys(Table("grams", len(ngrams)), ngrams), records[-2:])
-        return self._parcels("grams", np.vstack([ngrams.take(examples, axis=1), sums]), keys)
+        shards = share_of(keys, self.shards)
+        order = np.argsort(shards << 32 | ngrams[0, examples].astype(np.uint32))
+        records = np.vstack([ngrams.take(examples[order], axis=1), sums.take(order, axis=1)])
+        return _marked("grams", wrap(records, shards, effort=3))
 
     def _context_parcels(self, ngrams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         amounts = np.array([counts, counts == 1, counts == 2, counts > 2], np.uint64)
         keys, _, sums = sum_by_key(self.keys(Table("contexts", len(ngrams)), ngrams), amounts)
-        return self._parcels("contexts", np.vstack([keys, sums]), keys)
+        return _marked("contexts", wrap(np.vstack([keys, sums]), share_of(keys, self.shards)))
+
 
-    def _parcels(self, kind: str, records: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
-        parcels = wrap(records, share_of(keys, self.shards))
-        return parcels.append_column("kind", pa.repeat(kind, len(parcels)))
+def _marked(kind: str, parcels: pa.RecordBatch) -> pa.RecordBatch:
+    return parcels.append_column("kind", pa.repeat(kind, len(parcels)))

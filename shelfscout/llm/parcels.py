@@ -44,12 +44,12 @@ def gathered(portions: Iterable[np.ndarray], least: int = BUCKET_RECORDS // 2) -
         yield np.hstack(waiting)
 
 
-def wrap(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """One parcel for each bucket that gets any of the records."""
+def wrap(records: np.ndarray, buckets: np.ndarray, effort: int = 1) -> pa.RecordBatch:
+    """One parcel for each bucket that gets any of the records. ``effort`` is the level of compression."""
     if (buckets[1:] < buckets[:-1]).any():
         order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
         records, buckets = records.take(order, axis=1), buckets[order]
-    bounds, codec = run_bounds(buckets), pa.Codec("zstd", 1)
+    bounds, codec = run_bounds(buckets), pa.Codec("zstd", effort)
     contents = [codec.compress(records[:, start:end].tobytes(), asbytes=True) for start, end in pairwise(bounds)]
     return pa.record_batch([buckets[bounds[:-1]], np.diff(bounds), contents], schema=_ARROW_SCHEMA)
 
