@@ -1,7 +1,7 @@
 """Cross-polytope hashing of unit vectors, with multiprobe (Andoni et al., 2015).
 
-One hash rotates a vector and names the signed axis nearest to it. The rotation is three rounds of random signs and a
-fast Hadamard transform. A table's bucket joins several such hashes, the last of which may use only some of the axes.
+One hash rotates a vector and names the signed axis nearest to it. The rotation is random signs and a fast Hadamard
+transform, three times over. A table's bucket joins several such hashes, the last of which may use only some axes.
 """
 
 from __future__ import annotations
