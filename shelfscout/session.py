@@ -15,6 +15,9 @@ SETTINGS = {
     # A narrow shuffled row stands for much vector work, so small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job is many short queries, whose generated code is worth keeping and should load without a detour.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Both make the calls between Python and the JVM cheaper.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.python.unix.domain.socket.enabled": "true",
