@@ -47,7 +47,7 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Lay the documents out in sequences of 2,048 tokens."""
-    return packing_layout(read_table(spark, data_dir, "documents"), tokenizer)
+    return packing_layout(_on_all_cores(read_table(spark, data_dir, "documents")), tokenizer)
 
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def language_model_scores(spark: SparkSession, data_dir: str, output_dir: str |
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(7) == 2
     model = LanguageModel.train(docs.where(~held_out), output_dir)
     train_tokens = F.lit(model.train_tokens).cast("bigint").alias("train_tokens")
-    return model.score(docs).select(
+    return model.score(_on_all_cores(docs)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 
@@ -112,5 +112,11 @@ def packing_layout(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def _on_all_cores(table: DataFrame) -> DataFrame:
+    """A small table is read by a task or two. Tokenizing or scoring its texts costs far more than shuffling them."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores, "doc_id") if table.rdd.getNumPartitions() < cores else table
+
+
 def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
