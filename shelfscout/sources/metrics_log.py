@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscout.bounded import local_frame
+from shelfscout.sources import files
 from shelfscout.workspace import new_id
 
 # The logged metrics: mean cosine similarity, and its Pearson correlation with the grades.
@@ -33,7 +35,9 @@ class MetricsLog:
         return run_id
 
     def read(self, run_id: str | None = None) -> DataFrame:
-        """One row per metric, of one run or of all."""
+        """One row per metric, of one run or of all; none before the first run."""
+        if not files.exists(self._spark, self._path):
+            return local_frame(self._spark, SCHEMA)
         reader = self._spark.read.schema(SCHEMA).option("basePath", self._path)
         return reader.parquet(self._run_path(run_id) if run_id else self._path)
 

@@ -103,7 +103,7 @@ def test_served_search_finds_most_exact_hits_also_among_updated_products(spark,
 
 
 @runs_on("tables", "awkward_tables")
-def test_the_gate_releases_only_what_is_better_on_held_out_queries(spark, data_dir, tmp_path):
+def test_the_gate_releases_only_what_is_better_on_held_out_queries(spark, data_dir, tables, tmp_path):
     result = rows_of(serving.model_release_gate(spark, data_dir, str(tmp_path)))
     releases, expected_stages, best = Releases(spark, str(tmp_path)), [], -np.inf
     for version, _, *figures in result:
@@ -119,7 +119,8 @@ def test_the_gate_releases_only_what_is_better_on_held_out_queries(spark, data_d
     assert [row[:2] for row in result] == list(zip((1, 2, 3), expected_stages))
     decisions = releases.metrics.read().where("metric = 'promoted' AND variant = 'candidate'")
     assert decisions.agg(F.count("*"), F.sum("metric_value")).first() == (2, 2 - expected_stages.count("None"))
-    if result[0][2] >= 1000:
+    # The awkward tables are graded at random, so nothing can be learned from them.
+    if data_dir == tables:
         assert result[1][5] <= 0.8 * result[0][5] and result[1][4] >= result[0][4] + 0.05
 
 
