@@ -20,7 +20,7 @@ STEP_BACK = 0.3
 REMEMBERED_STEPS = 10
 
 MOST_STEPS = 100
-TOLERANCE = 0.01
+TOLERANCE = 0.002
 
 BlockLoss = Callable[[Block, np.ndarray], tuple[float, np.ndarray]]
 
