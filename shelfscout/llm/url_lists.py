@@ -3,6 +3,9 @@
 Only DataFrame operations are used. A pattern is a host, which covers its subdomains, with or without a path, which
 covers what lies below it: ``example.com/forum`` matches ``https://www.example.com/forum/12?page=2`` but not
 ``example.com/forums``. Scheme, user, port, query, fragment, empty path segments and the case of hosts do not count.
+
+Times are dates or timestamps. One pattern may have a large share of the entries and of the captures at once: its
+history is never sorted in one task, and a capture meets only those of its intervals that lie near the fetch time.
 """
 
 from __future__ import annotations
@@ -18,6 +21,13 @@ BLOCK, ALLOW, REMOVE = "block", "allow", "remove"
 # The first group is the host, which may be an IPv6 address in brackets, and the second the path.
 _URL_PATTERN = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
 
+# A capture meets all intervals of a pattern that has at most this many.
+_SHORT_HISTORY = 16
+
+# Time is cut into periods of 2 ** scale microseconds. The scales in use lie a step apart.
+_SCALE_STEP, _ABOUT_A_DAY, _ALL_TIME = 4, 36, 63
+_EARLIEST, _LATEST = -(1 << 63), (1 << 63) - 1
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """Turn dated entries (list_name, pattern, action, dated_at) into the times during which each rule held.
@@ -39,11 +49,11 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.lower(F.trim("action")).alias("action"),
         strength.alias("strength"),
     )
-    # After this aggregate, a pattern's history has at most a row for each release of its list.
     settled = known.groupBy("list_name", "pattern", "valid_from").agg(F.max_by("action", "strength").alias("action"))
-    history = Window.partitionBy("list_name", "pattern").orderBy("valid_from")
-    changes = settled.withColumn("before", F.lag("action").over(history)).where("action IS DISTINCT FROM before")
-    intervals = changes.withColumn("valid_to", F.lead("valid_from").over(history)).where(F.col("action") != REMOVE)
+    day = F.shiftright(_microseconds("valid_from", dict(settled.dtypes)["valid_from"]), _ABOUT_A_DAY)
+    history = _with_neighbour(settled.withColumn("day", day), "action", -1, "before")
+    changes = history.where("action IS DISTINCT FROM before")
+    intervals = _with_neighbour(changes, "valid_from", 1, "valid_to").where(F.col("action") != REMOVE)
     return intervals.select("list_name", "pattern", "action", "valid_from", "valid_to")
 
 
@@ -64,7 +74,7 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
 
     captures = captures.select("page_id", "url", "fetched_at")
     asked = _with_covering_patterns(captures, most_labels or 1, most_segments or 0)
-    active = lookup_join(asked, rules, "pattern").where(
+    active = rules_near_fetch_time(asked, rules).where(
         "coalesce(rule.valid_from <= fetched_at, true) AND (rule.valid_to IS NULL OR fetched_at < rule.valid_to)"
     )
     return (
@@ -79,6 +89,56 @@ def judge_captures(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     )
 
 
+def rules_near_fetch_time(asked: DataFrame, rules: DataFrame) -> DataFrame:
+    """Join (pattern, fetched_at, ...) with each (pattern, rule) that held then, once, and with only a few others.
+
+    In a long history, an interval is filed under the one or two periods that it touches, at the finest scale whose
+    periods are as long as itself. A list's intervals do not overlap, so at most 18 of them share a period. A capture
+    asks for its own period at each scale that its pattern uses. Open intervals and short histories span all time.
+    """
+    time_type = asked.select("fetched_at").union(rules.select("rule.valid_from")).dtypes[0][1]
+    start, end, time = (_microseconds(name, time_type) for name in ("rule.valid_from", "rule.valid_to", "fetched_at"))
+    own_scale = F.least(F.ceil(F.log2(end - start) / _SCALE_STEP) * _SCALE_STEP, F.lit(_ALL_TIME)).cast("int")
+    histories = rules.groupBy("pattern").agg(F.count("*").alias("length"), F.collect_set(own_scale).alias("scales"))
+    long = materialize(histories.where(F.col("length") > _SHORT_HISTORY).drop("length"))
+
+    def period(microseconds: Column, if_null: int) -> Column:
+        return F.call_function("shiftright", F.coalesce(microseconds, F.lit(if_null)), F.col("scale"))
+
+    slot = F.struct("pattern", "scale", "period").alias("slot")
+    filed = (
+        lookup_join(rules, long, "pattern", "left")
+        .withColumn("scale", F.when(F.col("scales").isNull(), _ALL_TIME).otherwise(own_scale))
+        .withColumn("period", F.explode(F.sequence(period(start, _EARLIEST), period(end, _LATEST))))
+    )
+    probes = (
+        lookup_join(asked, long, "pattern", "left")
+        .withColumn("scale", F.explode(F.coalesce("scales", F.lit([_ALL_TIME]))))
+        .withColumn("period", period(time, _LATEST))
+    )
+    return lookup_join(probes.select(*asked.columns, slot), filed.select(slot, "rule"), "slot").drop("slot")
+
+
+def _with_neighbour(history: DataFrame, column: str, step: int, name: str) -> DataFrame:
+    """Add ``column`` of the entry one ``step`` later (1) or earlier (-1) in its list's history of the pattern.
+
+    Entries find it within their ``day``. Only the first and the last of each day meet those of other days.
+    """
+    in_day = Window.partitionBy("list_name", "pattern", "day").orderBy("valid_from")
+    is_inner = F.lag("action").over(in_day).isNotNull() & F.lead("action").over(in_day).isNotNull()
+    marked = history.withColumns({name: F.lead(column, step).over(in_day), "inner_day": F.when(is_inner, F.col("day"))})
+    across_days = Window.partitionBy("list_name", "pattern", "inner_day").orderBy("valid_from")
+    return marked.withColumn(name, F.coalesce(name, F.lead(column, step).over(across_days))).drop("inner_day")
+
+
+def _microseconds(time: str, time_type: str) -> Column:
+    """A number in the order of the times. Those without a zone get none, as a change of clocks would upset it."""
+    if time_type not in ("date", "timestamp_ntz"):
+        return F.unix_micros(F.col(time).cast("timestamp"))
+    elapsed = F.col(time).cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return (elapsed.cast("decimal(19, 6)") * 1_000_000).cast("bigint")
+
+
 def _with_covering_patterns(captures: DataFrame, most_labels: int, most_segments: int) -> DataFrame:
     """A row for each pattern that would match the capture and is no longer than the longest in the lists."""
     return (

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
-from datetime import datetime
+from bisect import bisect_right
+from datetime import datetime, timedelta
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
-from shelfscout.llm.url_lists import judge_captures, validity_intervals
+from shelfscout.llm.url_lists import judge_captures, rules_near_fetch_time, validity_intervals
 from tests.helpers import frame, plan_of, rows_of
 
 ENTRIES = "list_name string, pattern string, action string, dated_at timestamp_ntz"
@@ -87,6 +89,40 @@ def test_verdicts_match_a_replay_of_the_lists(spark, configure, budgets):
     assert rows_of(judged.select("page_id", "blocked")) == [(number, is_blocked(*rest)) for number, *rest in captures]
 
 
+@pytest.mark.parametrize(
+    ("time_type", "settings"),
+    [
+        ("timestamp_ntz", {"spark.sql.session.timeZone": "Europe/Berlin"}),
+        ("timestamp", {BROADCAST_BYTES_SETTING: 1, HOT_KEY_ROWS_SETTING: 500}),
+    ],
+)
+def test_a_long_history_matches_its_replay_also_across_a_change_of_clocks(spark, configure, time_type, settings):
+    configure(settings)
+    pick, tick = random.Random(0).choice, timedelta(microseconds=1)
+    gaps = [tick * 7 ** pick(range(11 if number < 500 else 16)) for number in range(900)]
+    times = list(accumulate(gaps, initial=datetime(2024, 3, 31, 1)))
+    actions = [pick(["block", "allow", "remove"]) for _ in times]
+    fetch_times = [*(time + shift * tick for time in times for shift in (-1, 0, 1)), None]
+
+    def is_blocked(time: datetime | None) -> bool:
+        known = bisect_right(times, time or datetime.max)
+        return known > 0 and actions[known - 1] == "block"
+
+    listed = frame(spark, ENTRIES, [("spam", "example.com", *entry) for entry in zip(actions, times)])
+    fetched = frame(spark, CAPTURES, [(number, "example.com", time) for number, time in enumerate(fetch_times)])
+    intervals = validity_intervals(listed.withColumn("dated_at", F.col("dated_at").cast(time_type)))
+    judged = judge_captures(fetched.withColumn("fetched_at", F.col("fetched_at").cast(time_type)), intervals)
+    assert rows_of(judged.select("page_id", "blocked")) == list(enumerate(map(is_blocked, fetch_times)))
+
+
+def test_a_capture_meets_few_intervals_of_a_long_history(spark):
+    days = spark.range(20_000).selectExpr("'example.com' AS pattern", "DATE '1960-01-01' + int(id) AS day")
+    rules = days.selectExpr("pattern", "struct(day AS valid_from, day + 1 AS valid_to) AS rule")
+    met = rules_near_fetch_time(days.withColumnRenamed("day", "fetched_at"), rules)
+    held, pairs = met.selectExpr("count_if(rule.valid_from = fetched_at)", "count(*)").first()
+    assert held == 20_000 and pairs <= 18 * held
+
+
 def test_empty_lists_block_nothing_and_no_captures_give_no_rows(spark):
     nothing = validity_intervals(frame(spark, ENTRIES, []))
     assert not judge_captures(frame(spark, CAPTURES, [(1, "example.com", day(1))]), nothing).first().blocked
