@@ -7,8 +7,9 @@ another width, not finite or zero neither searches nor is found. If queries have
 counts only from its ``valid_from`` until just before its ``valid_to``, where null is open.
 
 Pairs are scored inside tasks and never become rows: a task emits at most ``k`` hits per query.
-Queries that fit the broadcast budget go to every task, and the products are scanned where they lie.
-Otherwise both sides are shuffled into tiles of bounded size, and a large group spans many tiles.
+Queries that fit the broadcast budget go to every task, and the products are scanned where they lie, or
+for very many queries are first spread over the cluster. Otherwise both sides are shuffled into tiles of
+bounded size, and a large group spans many tiles.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from shelfscout.bounded import broadcast_if_small, shuffle_partitions, store_and_weigh, task_bytes
 from shelfscout.operators.ordering import top_per_group, with_position
-from shelfscout.operators.scoring import Scoring, search_batches
+from shelfscout.operators.scoring import Scoring, search_batches, search_by_metric
 from shelfscout.operators.skew import salted_join
 from shelfscout.workspace import materialize
 
@@ -36,6 +37,9 @@ TOP_K = 5
 _RANGES_IN_A_FILTER = 8
 _ROW_BYTES = 64
 
+# Scoring a product against this many queries costs far more than shuffling it.
+_QUERIES_WORTH_A_SHUFFLE = 20_000
+
 TaskSearch = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -54,14 +58,24 @@ def nearest(
     and near numbers tend to be searched together, ``groups_per_district`` of them share a tile, so a query is
     shuffled fewer times.
     """
-    if k < 1:
-        raise ValueError(f"A search returns at least one hit per query, not {k}.")
     found = _hits_of_all_tasks(queries, products, scoring, k, carry, groups_per_district)
     keys = _key_columns(queries)
     best = top_per_group(found, keys, ["cost", "product_id"], k)
     return best.select(*keys, "rank", "product_id", scoring.column, *carry)
 
 
+def nearest_by_each(
+    queries: DataFrame, products: DataFrame, width: int, metrics: Sequence[str], k: int = TOP_K
+) -> DataFrame:
+    """``nearest`` under several metrics from one scan of the products, with the ``metric`` and its ``value``."""
+    scorings = [Scoring(width, metric) for metric in dict.fromkeys(metrics)]
+    asking = queries.withColumn("metric", F.explode(F.lit([scoring.metric for scoring in scorings])))
+    search, keys = partial(search_by_metric, scorings=scorings, k=k), _key_columns(asking)
+    found = _hits_of_all_tasks(asking, products, scorings[0], k, search=search)
+    best = top_per_group(found, keys, ["cost", "product_id"], k)
+    return best.select(*keys, "rank", "product_id", F.col(scorings[0].column).alias("value"))
+
+
 def within_radius(queries: DataFrame, products: DataFrame, scoring: Scoring, radius: float) -> DataFrame:
     """Every product whose value is no worse than ``radius``, ranked within its query however many there are."""
     found = _hits_of_all_tasks(queries, products, replace(scoring, cutoff=radius), k=None)
@@ -75,10 +89,15 @@ def _hits_of_all_tasks(
     k: int | None,
     carry: Sequence[str] = (),
     groups_per_district: int = 1,
+    search: TaskSearch | None = None,
 ) -> DataFrame:
+    """A given ``search`` replaces the plain one. It may answer equal vectors differently, so none is taken out."""
+    if k is not None and k < 1:
+        raise ValueError(f"A search returns at least one hit per query, not {k}.")
     narrowing = ["group"] * ("groups" in queries.columns) + ["valid_from", "valid_to"] * ("as_of" in queries.columns)
     products = products.select(*dict.fromkeys(["product_id", "embedding", *narrowing, *carry]))
-    search = partial(search_batches, scoring=scoring, k=k, carry=carry)
+    copies_count = bool(narrowing or search) or k is None
+    search = search or partial(search_batches, scoring=scoring, k=k, carry=carry)
 
     def schema_for(askers: DataFrame) -> StructType:
         fields = [askers.schema[name] for name in _key_columns(askers)]
@@ -96,7 +115,7 @@ def _hits_of_all_tasks(
     queries, is_small = store_and_weigh(queries, query_bytes)
     if is_small:
         return _search_in_place(queries.toArrow().combine_chunks(), products, search, schema_for(queries))
-    return in_tiles(queries, products) if narrowing or k is None else _without_copies(queries, products, k, in_tiles)
+    return in_tiles(queries, products) if copies_count else _without_copies(queries, products, k, in_tiles)
 
 
 def _without_copies(
@@ -127,6 +146,8 @@ def _search_in_place(queries: pa.Table, products: DataFrame, search: TaskSearch,
         searched = pc.unique(pc.list_flatten(queries["groups"])).drop_null()
         if pa.types.is_integer(searched.type) and len(searched):
             products = products.where(_covering_ranges(np.sort(searched)))
+    elif len(queries) >= _QUERIES_WORTH_A_SHUFFLE:
+        products = products.repartition(shuffle_partitions(products.sparkSession), "product_id")
     shared = products.sparkSession.sparkContext.broadcast(queries)
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

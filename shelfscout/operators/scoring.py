@@ -76,18 +76,47 @@ def search_batches(
 
     Rows have the query's own columns, then product_id and the ``carry`` columns, the value and its cost.
     """
-    keys = queries.drop_columns([name for name in ("embedding", "groups") if name in queries.column_names])
-    screen, held, block_rows = _Screen(queries, scoring, k), [], _NUMBERS_PER_BLOCK // scoring.width
-    for block in (batch[part] for batch in products for part in portions(len(batch), block_rows)):
-        for numbers, rows, values in screen.matches(block):
-            found = {name: block[name].take(rows) for name in ("product_id", *carry)}
-            held.append(pa.table(found | {scoring.column: values, "cost": scoring.costs(values), "query_no": numbers}))
-            if k is None:
-                yield from _with_keys(held.pop(), keys)
-            elif sum(map(len, held)) > 2 * k * len(keys):
-                held = [screen.keep_best(pa.concat_tables(held))]
-    if held:
-        yield from _with_keys(screen.keep_best(pa.concat_tables(held)), keys)
+    return _scan(products, [_Search(queries, scoring, k, carry, scoring.column)])
+
+
+def search_by_metric(
+    queries: pa.Table, products: Iterable[pa.RecordBatch], scorings: Sequence[Scoring], k: int
+) -> Iterator[pa.RecordBatch]:
+    """``search_batches`` for queries that each name their ``metric``. All values go into the first scoring's column."""
+    shares = ((queries.filter(pc.field("metric") == scoring.metric).combine_chunks(), scoring) for scoring in scorings)
+    return _scan(products, [_Search(own, scoring, k, (), scorings[0].column) for own, scoring in shares if len(own)])
+
+
+def _scan(products: Iterable[pa.RecordBatch], searches: Sequence[_Search]) -> Iterator[pa.RecordBatch]:
+    for batch in products:
+        for search in searches:
+            yield from search.offer(batch)
+    for search in searches:
+        yield from search.finish()
+
+
+class _Search:
+    """Some queries and the hits that they hold so far. Without ``k``, hits are passed on as they are found."""
+
+    def __init__(self, queries: pa.Table, scoring: Scoring, k: int | None, carry: Sequence[str], column: str):
+        self.scoring, self.k, self.carry, self.column = scoring, k, carry, column
+        self.keys = queries.drop_columns([name for name in ("embedding", "groups") if name in queries.column_names])
+        self.screen, self.held = _Screen(queries, scoring, k), []
+
+    def offer(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for block in (batch[part] for part in portions(len(batch), _NUMBERS_PER_BLOCK // self.scoring.width)):
+            for numbers, rows, values in self.screen.matches(block):
+                found = {name: block[name].take(rows) for name in ("product_id", *self.carry)}
+                found |= {self.column: values, "cost": self.scoring.costs(values), "query_no": numbers}
+                self.held.append(pa.table(found))
+                if self.k is None:
+                    yield from _with_keys(self.held.pop(), self.keys)
+                elif sum(map(len, self.held)) > 2 * self.k * len(self.keys):
+                    self.held = [self.screen.keep_best(pa.concat_tables(self.held))]
+
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        if self.held:
+            yield from _with_keys(self.screen.keep_best(pa.concat_tables(self.held)), self.keys)
 
 
 class _Screen:

@@ -6,7 +6,6 @@ Ties always go to the smaller product_id. A vector that is unusable or zero neit
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,7 @@ from shelfscout.model import ProductSearch
 from shelfscout.operators import search
 from shelfscout.operators.catalog import deciding_updates, distinct_requests
 from shelfscout.operators.history import listing_history, replay_requests
-from shelfscout.operators.neighbours import TOP_K, nearest, within_radius
+from shelfscout.operators.neighbours import TOP_K, nearest, nearest_by_each, within_radius
 from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.search import ProductFilter
 from shelfscout.plans import inputs
@@ -51,13 +50,8 @@ def knn_squared_distance(spark: SparkSession, data_dir: str, k: int = TOP_K, wid
 
 def knn_cosine_and_dot(spark: SparkSession, data_dir: str, k: int = TOP_K, width: int = DELIVERED_WIDTH) -> DataFrame:
     """The most similar products by cosine and by dot product, which differ where vectors are not of unit length."""
-    queries, products = inputs.delivered_vectors(spark, data_dir)
-
-    def hits(metric: str) -> DataFrame:
-        found = nearest(queries, products, Scoring(width, metric), k)
-        return found.selectExpr(f"'{metric}' AS metric", "query_id", "rank", "product_id", f"{metric} AS similarity")
-
-    return reduce(DataFrame.unionByName, map(hits, ("cosine", "dot")))
+    hits = nearest_by_each(*inputs.delivered_vectors(spark, data_dir), width, ("cosine", "dot"), k)
+    return hits.selectExpr("metric", "query_id", "rank", "product_id", "value AS similarity")
 
 
 def search_hashed_text(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:

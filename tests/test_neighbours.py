@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 
 from shelfscout.bounded import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
 from shelfscout.matrices import to_vectors
-from shelfscout.operators.neighbours import nearest, within_radius
+from shelfscout.operators.neighbours import nearest, nearest_by_each, within_radius
 from shelfscout.operators.scoring import Scoring, search_batches
 from shelfscout.plans import search
 from tests.brute_force import squared_distances, stored_vectors, unit
-from tests.helpers import assert_same_rows, frame, rows_of, runs_on
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of, runs_on
 
 LAYOUTS = {
     "broadcast": {},
@@ -62,6 +62,29 @@ def test_nearest_matches_brute_force(spark, layout, points, metric):
     assert_same_rows(rows_of(hits), expected)
 
 
+def test_several_metrics_at_once_match_brute_force(spark, layout, points):
+    expected = [
+        (number, metric, *hit)
+        for number, query in enumerate(points[0])
+        for metric in ("dot", "l2sq")
+        for hit in ranked(query, points[1], metric)[:6]
+    ]
+    assert_same_rows(rows_of(nearest_by_each(*frames(spark, points), 4, ["l2sq", "dot", "dot"], k=6)), expected)
+
+
+def test_two_metrics_share_one_scan(spark, small_tables):
+    one, two = (plan_of(job(spark, small_tables)) for job in (search.knn_squared_distance, search.knn_cosine_and_dot))
+    assert one.count("Scan parquet") == two.count("Scan parquet") > 0
+
+
+def test_very_many_queries_spread_the_products_of_one_split_over_tasks(spark, points):
+    queries = spark.range(20_000).selectExpr("id AS query_id", "array(1F, 2F, 3F, 4F) AS embedding")
+    hits = nearest(queries, frames(spark, points)[1].coalesce(1), Scoring(4))
+    assert "hashpartitioning(product_id" in plan_of(hits)
+    expected = [(*hit, 20_000) for hit in ranked(np.arange(1.0, 5), points[1])[:5]]
+    assert_same_rows(rows_of(hits.groupBy("rank", "product_id", "distance").count()), expected)
+
+
 @pytest.mark.parametrize("groups_per_district", [1, 3])
 def test_a_query_searches_only_its_groups(spark, layout, points, groups_per_district):
     queries, products = frames(spark, points)
