@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import posixpath
 import re
-import shutil
-import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -52,14 +50,12 @@ def write_arrays(address: str, arrays: Mapping[str, np.ndarray]) -> None:
 
 
 def map_arrays(address: str) -> dict[str, np.ndarray]:
-    """The arrays of ``write_arrays``, memory-mapped. A remote file is mapped from a copy that goes with them."""
+    """The arrays of ``write_arrays``, memory-mapped. A remote file cannot be mapped, and is read into memory."""
     file_system, path = _locate(address)
-    if isinstance(file_system, fs.LocalFileSystem):
-        return _map_local(path)
-    with file_system.open_input_file(path) as remote, tempfile.NamedTemporaryFile() as copy:
-        shutil.copyfileobj(remote, copy)
-        copy.flush()
-        return _map_local(copy.name)
+    opened = pa.memory_map if isinstance(file_system, fs.LocalFileSystem) else file_system.open_input_file
+    with opened(path) as source:
+        row = pa.ipc.open_file(source).get_batch(0)
+    return {name: row[name].values.to_numpy() for name in row.schema.names}
 
 
 def is_mounted(address: str) -> bool:
@@ -67,12 +63,6 @@ def is_mounted(address: str) -> bool:
     return address.startswith("file:")
 
 
-def _map_local(path: str) -> dict[str, np.ndarray]:
-    with pa.memory_map(path) as mapped:
-        row = pa.ipc.open_file(mapped).get_batch(0)
-    return {name: row[name].values.to_numpy() for name in row.schema.names}
-
-
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
     if is_mounted(address):
         return fs.LocalFileSystem(), re.sub("^file:/+", "/", address)
