@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, from cross-polytope hash tables with exact reranking.
 
 Vectors and queries meet in the buckets that the queries probe. A crowded bucket is cut into tiles on both sides. A
-tile passes on only each query's best, so no row is ever made for a mere candidate.
+tile passes on only each query's best, so no row is ever made for a mere candidate. Of many equal vectors only the
+first few can be hits, and only those go to the tiles, so a crowd of copies does not cost the square of its size.
 
 A vector that is null, empty, zero or not finite takes no part, nor does a row without an id. Of rows that share an id,
 the smallest vector counts. Vectors of different widths never meet. Other columns are ignored.
@@ -11,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil
 
@@ -27,6 +28,7 @@ from shelfscout.llm.cross_polytope import CrossPolytopes
 from shelfscout.llm.parcels import PARCELS, bucket_count, for_each_bucket, unwrap, wrap
 from shelfscout.llm.vectors import directions, is_usable, usual_width
 from shelfscout.matrices import pair_dots, portions, to_matrix, to_vectors
+from shelfscout.operators.ordering import top_per_group
 from shelfscout.operators.skew import lookup_join
 from shelfscout.operators.unique import one_row_per_key
 from shelfscout.workspace import materialize, materialize_with_total
@@ -72,19 +74,33 @@ class PolytopeIndex:
 
         Without a number of ``probes`` per table, ``probes_for_recall`` chooses it.
         """
-        queries = materialize(_usable(queries, "query_id"))
-        probes = probes or self.probes_for_recall(queries, k, recall, sample_queries)
+        queries, index = materialize(_usable(queries, "query_id")), self.for_top(k)
+        probes = probes or index.probes_for_recall(queries, k, recall, sample_queries)
         probing = _with_buckets(queries, self.family.width, partial(self.family.probes, count=probes))
-        hits = materialize(self._best_in_buckets(self.rows, materialize(probing), k))
+        hits = materialize(self._best_in_buckets(index.rows, materialize(probing), k))
         answered = hits.where(F.col("rank") == k).select("query_id")
         unanswered, count = materialize_with_total(queries.join(answered, "query_id", "left_anti"), F.lit(1))
         if not count:
             return hits
-        return hits.join(answered, "query_id", "left_semi").union(self._compare_all(unanswered, k))
+        return hits.join(answered, "query_id", "left_semi").union(index._compare_all(unanswered, k))
 
     def search_exactly(self, queries: DataFrame, k: int) -> DataFrame:
         """Like ``search``, by brute force over tiles."""
-        return self._compare_all(materialize(_usable(queries, "query_id")), k)
+        return self.for_top(k)._compare_all(materialize(_usable(queries, "query_id")), k)
+
+    def for_top(self, k: int) -> PolytopeIndex:
+        """An index that gives every query the same ``k`` hits, without the copies that always lose their tie.
+
+        Of equal vectors, the ``k + 1`` smallest ids stay, since one of them may be the query's own.
+        """
+        hashed = self.rows.withColumn("content", F.xxhash64("embedding"))
+        crowds = hashed.groupBy("content").count().where(F.col("count") > k + 1).select("content")
+        crowds, count = materialize_with_total(crowds, F.lit(1))
+        if not count:
+            return self
+        copies, others = (lookup_join(hashed, crowds, "content", how) for how in ("left_semi", "left_anti"))
+        firsts = materialize(top_per_group(copies, ["embedding"], ["vec_id"], k + 1).drop("rank"))
+        return replace(self, rows=others.unionByName(firsts).drop("content"))
 
     def probes_for_recall(self, queries: DataFrame, k: int, recall: float, sample_queries: int) -> int:
         """The fewest probes per table that find this share of the true neighbours of a sample of usable queries."""
@@ -171,7 +187,6 @@ def _best_in_tile(queries: pa.Table, rows: pa.Table, k: int) -> np.ndarray:
     width = len(rows["embedding"][0])
     asked, stored = to_matrix(queries["embedding"], width), to_matrix(rows["embedding"], width)
     query_ids, vec_ids, found = np.asarray(queries["id"]), np.asarray(rows["id"]), []
-    vec_ids, stored = _without_spare_copies(vec_ids, stored, k + 1)
     errors = 1e-12 * np.abs(asked).sum(axis=1, keepdims=True) * np.abs(stored).max()
     for part in portions(len(asked), _NUMBERS_AT_ONCE // len(stored)):
         is_other = query_ids[part, None] != vec_ids
@@ -184,16 +199,6 @@ def _best_in_tile(queries: pa.Table, rows: pa.Table, k: int) -> np.ndarray:
     return np.hstack(found)
 
 
-def _without_spare_copies(vec_ids: np.ndarray, stored: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ties go to the smaller id, so only the first few of many equal vectors can ever be a hit."""
-    leading = np.sort(stored[:, 0])
-    if not (leading[most:] == leading[:-most]).any():
-        return vec_ids, stored
-    _, contents, copies = np.unique(stored, axis=0, return_inverse=True, return_counts=True)
-    kept = np.lexsort((vec_ids, contents))[spans(0, copies) < most]
-    return vec_ids[kept], stored[kept]
-
-
 def _top_hits(hits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``k`` best distinct hits, and their ranks from 0."""
     hits = hits.take(np.lexsort((hits[1], -hits[2].view(np.float64), hits[0])), axis=1)

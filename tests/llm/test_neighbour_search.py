@@ -69,6 +69,20 @@ def test_recall_holds_beyond_the_sample_with_uneven_lengths_and_a_third_of_copie
     assert probes * index.family.tables <= (1 << index.family.bits) / 4
 
 
+def test_a_crowd_of_copies_sends_only_its_first_few_to_the_tiles_and_loses_no_hit(spark):
+    matrix = np.random.default_rng(0).integers(1, 9, (600, 6)).astype(float)
+    matrix[::3] = 7
+    vectors = frame(spark, VECTORS, list(enumerate(matrix.tolist()))[::-1])
+    index = PolytopeIndex.build(vectors, tile_rows=150)
+    kept = sorted(index.for_top(4).rows.toPandas().vec_id)
+    assert kept == [number for number in range(600) if number % 3 or number < 15]
+
+    scores = matrix @ matrix.T
+    np.fill_diagonal(scores, -np.inf)
+    hits = index.search_exactly(as_queries(vectors), 4).toPandas().sort_values(["query_id", "rank"])
+    assert hits.vec_id.tolist() == np.argsort(-scores, kind="stable")[:, :4].ravel().tolist()
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0]), (4, [-1.0, 0.5]), (4, [-1.0, 0.5]), (None, [9.0, 9.0])]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 1.0, 1.0]], 10)
