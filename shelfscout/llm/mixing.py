@@ -17,6 +17,10 @@ from shelfscout.workspace import materialize, materialize_with_total
 
 MOST_EPOCHS = 3
 
+# To close the last gap to its target, a source looks this many of its longest documents' sizes ahead,
+# and passes over this many documents that do not fit.
+_LOOK_AHEAD, _PATIENCE = 4, 64
+
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """(source, weight): the sources by code point, null last, take the weights of ``cycle`` in turn."""
@@ -50,8 +54,9 @@ class Mix:
     """How often each document is taken.
 
     ``sources`` has a row per source with its source_size, weight and target. All its documents are taken
-    ``whole_epochs`` times, and those whose seeded draw is at most ``last_draw`` once more. So a document's copies
-    follow from its id and its source's row, and applying a mix does not shuffle the texts.
+    ``whole_epochs`` times, and those whose seeded draw is at most ``last_draw`` once more, but for a few that are
+    ``passed_over``. So a document's copies follow from its id and its source's row, and applying a mix does not
+    shuffle the texts.
     """
 
     sources: DataFrame
@@ -70,14 +75,15 @@ class Mix:
 
         ``sizes`` is read several times and should be stored. A source that ``weights`` (source, weight) does not give
         a positive weight gets nothing; repeated weights add up. The last, partial epoch takes documents in the order
-        of their draws for as long as that brings it nearer to its target, so it misses that by at most half a
-        document. Rows of a source with the same doc_id, or without one, have one draw and go together.
+        of their draws, passes over those too long for what is left, and ends where it comes nearest to its target.
+        It misses that by at most half a document, and mostly by a few words. Rows of a source with the same doc_id,
+        or without one, have one draw and go together.
         """
         sizes = sizes.select(_source_key(), _draw(seed), F.greatest("size", F.lit(0)).cast("bigint").alias("size"))
         given = weights.where("weight > 0 AND weight < double('inf')").groupBy(_source_key())
         sources, total = materialize_with_total(
             sizes.groupBy("source_key")
-            .agg(F.sum("size").alias("source_size"))
+            .agg(F.sum("size").alias("source_size"), F.max("size").alias("longest"))
             .join(given.agg(F.sum("weight").cast("double").alias("weight")), "source_key", "left")
             .fillna(0.0, ["weight"]),
             F.col("source_size"),
@@ -87,8 +93,8 @@ class Mix:
             .withColumn("whole_epochs", F.expr("int(coalesce(floor(try_divide(target, source_size)), 0))"))
             .withColumn("rest", F.expr("target - whole_epochs * source_size"))
         )
-        last_draws = _last_draws(sizes, targets.where("rest > 0").select("source_key", "rest"))
-        planned = targets.join(last_draws, "source_key", "left").drop("rest")
+        partial = _partial_epochs(sizes, targets.where("rest > 0").select("source_key", "rest", "longest"))
+        planned = targets.join(partial, "source_key", "left").drop("rest", "longest")
         return cls(materialize(planned.select("source_key.source", "*").drop("source_key")), seed)
 
     def with_copies(self, docs: DataFrame) -> DataFrame:
@@ -103,18 +109,51 @@ class Mix:
 
     def _counted(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(_source_key(), _draw(self.seed), F.struct("*").alias("row"))
-        sources = self.sources.select(_source_key(), "source_size", "target", "whole_epochs", "last_draw")
-        copies = F.expr("coalesce(whole_epochs, 0) + if(draw <= last_draw, 1, 0)")
+        sources = self.sources.select(_source_key(), "*").drop("source", "weight")
+        is_drawn = "draw <= last_draw AND NOT array_contains(passed_over, draw)"
+        copies = F.expr(f"coalesce(whole_epochs, 0) + if({is_drawn}, 1, 0)")
         return lookup_join(rows, sources, "source_key", "left").withColumn("copies", copies)
 
 
-def _last_draws(sizes: DataFrame, rests: DataFrame) -> DataFrame:
-    """Where each source's partial epoch ends. The running size is added up slice by slice, also for a huge source."""
-    open_sources = lookup_join(sizes, rests, "source_key")
-    drawn = open_sources.groupBy("source_key", "rest", "draw").agg(F.sum("size").alias("size"))
+def _partial_epochs(sizes: DataFrame, rests: DataFrame) -> DataFrame:
+    """Each source's last_draw and passed_over. The running size is added up slice by slice, also for a huge source.
+
+    Only the documents just behind the first that does not fit are gathered. Their sizes add up to a few times the
+    ``longest``, which bounds their number however large the source is.
+    """
+    drawn = lookup_join(sizes, rests, "source_key").groupBy(*rests.columns, "draw").agg(F.sum("size").alias("size"))
     sliced = drawn.withColumn("slice", slice_of_hash(drawn, "draw"))
     summed = running_total(sliced, ["draw"], F.col("size"), "so_far", ["source_key"])
-    return summed.where("so_far - size / 2 < rest").groupBy("source_key").agg(F.max("draw").alias("last_draw"))
+    fits = F.col("so_far") <= F.col("rest")
+    ends = (
+        summed.where(f"so_far - size < rest + {_LOOK_AHEAD}D * longest")
+        .groupBy("source_key", "rest")
+        .agg(
+            F.max(F.when(fits, F.col("draw"))).alias("last_draw"),
+            (F.col("rest") - F.max(F.when(fits, F.col("so_far")).otherwise(0))).alias("gap"),
+            F.sort_array(F.collect_list(F.when(~fits & (F.col("size") > 0), F.struct("draw", "size")))).alias("ahead"),
+        )
+    )
+    return ends.select("source_key", _close_gap().alias("end")).selectExpr(
+        "source_key", "end.last_draw", "array_remove(end.passed_over, end.last_draw) AS passed_over"
+    )
+
+
+def _close_gap() -> Column:
+    """Walk through the documents ``ahead``, taking those that fit the ``gap``, and note which would be the best last."""
+
+    def step(walk: Column, doc: Column) -> Column:
+        fits, miss = doc.size <= walk.gap, F.abs(walk.gap - doc.size)
+        onward = F.struct(
+            F.when(fits, miss).otherwise(walk.gap).alias("gap"),
+            F.least(miss, walk.miss).alias("miss"),
+            F.when(miss < walk.miss, doc.draw).otherwise(walk.last_draw).alias("last_draw"),
+            F.when(fits, walk.passed_over).otherwise(F.array_append(walk.passed_over, doc.draw)).alias("passed_over"),
+        )
+        return F.when(F.size(walk.passed_over) < _PATIENCE, onward).otherwise(walk)
+
+    start = F.expr("struct(gap, gap AS miss, last_draw, CAST(array() AS array<bigint>) AS passed_over)")
+    return F.aggregate("ahead", start, step)
 
 
 def _source_key() -> Column:

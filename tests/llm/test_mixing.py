@@ -54,6 +54,22 @@ def test_each_source_comes_within_half_a_document_of_its_target(sizes):
     assert not re.search("Python|Pandas|Arrow", plan_of(mixed))
 
 
+def test_long_documents_do_not_throw_a_source_off_its_target(spark):
+    own_sizes = [50_000] * 5 + [10] * 60 + [0, None]
+    rows = [(100 * source + key, str(source), size) for source in range(20) for key, size in enumerate(own_sizes)]
+    docs = frame(spark, SIZES, rows)
+    mixed = Mix.plan(docs, cycled_weights(docs, [1]), budget=20 * 100).apply(docs)
+    assert mixed.toPandas().groupby("source")["size"].sum().tolist() == [100] * 20
+
+
+@pytest.mark.parametrize(("budget", "taken"), [(99, [100]), (45, [40]), (15, [])])
+def test_a_partial_epoch_overshoots_only_to_come_nearer(spark, budget, taken):
+    first, second = spark.range(2).orderBy(F.xxhash64(F.lit(0), F.col("id").cast("string"))).toPandas().id
+    docs = frame(spark, SIZES, [(first, "a", 100), (second, "a", 40)])
+    mixed = Mix.plan(docs, frame(spark, WEIGHTS, [("a", 1.0)]), budget).apply(docs)
+    assert [size for _, _, size in rows_of(mixed)] == taken
+
+
 def test_only_the_seed_changes_the_choice(spark, configure, sizes):
     weights = frame(spark, WEIGHTS, [("web", 1.0), ("web", 1.0), (None, 1.0), ("Books", None), ("unknown", 4.0)])
 
