@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import broadcast_if_few
@@ -31,6 +31,7 @@ from shelfscout.matrices import pair_dots, portions, to_matrix, to_vectors
 from shelfscout.operators.ordering import top_per_group
 from shelfscout.operators.skew import lookup_join
 from shelfscout.operators.unique import one_row_per_key
+from shelfscout.sources import files
 from shelfscout.workspace import materialize, materialize_with_total
 
 logger = logging.getLogger(__name__)
@@ -58,6 +59,19 @@ class PolytopeIndex:
         family = CrossPolytopes(usual_width(usable), tables, max((count // bucket_rows).bit_length() - 1, 4), seed)
         return cls(materialize(_with_buckets(usable, family.width, family.buckets)), family, tile_rows)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> PolytopeIndex:
+        """Reopen a saved index; FileNotFoundError unless it was finished."""
+        saved = files.read_json(spark, f"{folder}/index.json")
+        rows = spark.read.schema(saved["schema"]).parquet(f"{folder}/rows")
+        return cls(rows, CrossPolytopes(**saved["family"]), saved["tile_rows"])
+
+    def save(self, folder: str) -> None:
+        """Write the index to a new folder, so that later searches need not hash the vectors again."""
+        self.rows.write.parquet(f"{folder}/rows")
+        summary = {"family": asdict(self.family), "tile_rows": self.tile_rows, "schema": self.rows.schema.toDDL()}
+        files.write_json(self.rows.sparkSession, f"{folder}/index.json", summary)
+
     def search(
         self,
         queries: DataFrame,

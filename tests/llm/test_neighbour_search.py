@@ -83,6 +83,16 @@ def test_a_crowd_of_copies_sends_only_its_first_few_to_the_tiles_and_loses_no_hi
     assert hits.vec_id.tolist() == np.argsort(-scores, kind="stable")[:, :4].ravel().tolist()
 
 
+def test_a_reopened_index_gives_the_same_hits(spark, tmp_path):
+    vectors = frame(spark, VECTORS, list(enumerate(np.random.default_rng(0).normal(size=(300, 8)).tolist())))
+    built, queries = PolytopeIndex.build(vectors, tables=2, seed=7), as_queries(vectors.where("vec_id < 10"))
+    with pytest.raises(FileNotFoundError):
+        PolytopeIndex.open(spark, str(tmp_path))
+    built.save(str(tmp_path))
+    hits = rows_of(PolytopeIndex.open(spark, str(tmp_path)).search(queries, 3, probes=1))
+    assert len(hits) == 30 and hits == rows_of(built.search(queries, 3, probes=1))
+
+
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [2.0, 0.0]), (4, [-1.0, 0.5]), (4, [-1.0, 0.5]), (None, [9.0, 9.0])]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [1.0, 1.0, 1.0]], 10)
