@@ -11,7 +11,9 @@ from shelfscout.llm import jobs
 from shelfscout.llm.jaccard_join import drop_near_duplicates
 from shelfscout.llm.mixing import Mix, cycled_weights
 from shelfscout.llm.quality import QualityModel
-from shelfscout.sources.tables import store_table
+from shelfscout.sources import files
+from shelfscout.sources.ledger import Ledger
+from shelfscout.sources.tables import publish_table, published_table
 from shelfscout.workspace import output_folder
 
 
@@ -44,9 +46,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to the stored documents. Each stage's result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to the stored documents. Each stage's result is written as Parquet and read back.
+
+    Another run into the same ``output_dir`` writes new editions. With ``resume`` it keeps the stages that the last
+    run there finished, and raises ValueError if that run read another folder.
+    """
     docs, folder = jobs.read_table(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    progress, corpus, finished = Ledger(spark, f"{folder}/progress"), files.absolute(spark, sf_dir), []
+    if resume and progress.last_number():
+        last_run = progress.newest()
+        if last_run["corpus"] != corpus:
+            raise ValueError(f"The last run in {folder} read {last_run['corpus']}, not {corpus}.")
+        finished = last_run["finished"]
+    else:
+        progress.append({"corpus": corpus, "finished": finished})
     for name, stage in STAGES:
-        docs = store_table(stage(spark, docs, sf_dir), folder, name)
+        if name in finished:
+            docs = published_table(spark, folder, name)
+        else:
+            docs = publish_table(stage(spark, docs, sf_dir), folder, name)
+            finished.append(name)
+            progress.append({"corpus": corpus, "finished": finished})
     return docs
