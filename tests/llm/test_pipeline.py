@@ -4,21 +4,24 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
 import corpus_pipeline
-from shelfscout.sources.tables import table_path
+from shelfscout.sources.tables import published_table, table_path
 from tests.llm.corpus import components, token_ids
 from tests.llm.test_jaccard_join import links_of, shingles
 
+STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
+
 
 def test_every_stage_takes_effect(spark, small_tables, tmp_path):
     packed = corpus_pipeline.run(spark, small_tables, str(tmp_path)).toPandas()
     docs, labels = (pd.read_parquet(table_path(small_tables, name)) for name in ("documents", "labels"))
-    good, distinct, mixed = (pd.read_parquet(table_path(str(tmp_path), name)) for name, _ in corpus_pipeline.STAGES[:3])
+    good, distinct, mixed = (published_table(spark, str(tmp_path), name).toPandas() for name in STAGE_NAMES[:3])
     assert all(stage.dtypes.equals(docs.dtypes) for stage in (good, distinct, mixed))
 
     assert (labels.doc_id.isin(good.doc_id) == labels.quality).mean() >= 0.97
@@ -44,4 +47,26 @@ def test_the_stages_pass_odd_tables_on(spark, tmp_path, rows):
     spark.range(rows).selectExpr("id AS doc_id", *nulls).write.parquet(table_path(str(tmp_path), "documents"))
     spark.range(0).selectExpr("id AS doc_id", "1 AS quality").write.parquet(table_path(str(tmp_path), "labels"))
     assert corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/stages").collect() == []
-    assert spark.read.parquet(table_path(f"{tmp_path}/stages", "near_duplicates")).count() == rows
+    assert published_table(spark, f"{tmp_path}/stages", "near_duplicates").count() == rows
+
+
+def test_a_stopped_rerun_resumes_behind_its_own_finished_stages(spark, small_tables, tables, tmp_path, monkeypatch):
+    started, broken = [], set()
+
+    def stage(name, session, docs, _):
+        started.append(name)
+        if name in broken:
+            raise InterruptedError(name)
+        return docs.selectExpr("doc_id", f"{len(started)} AS call")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(stage, name)) for name in "abc"])
+    run = partial(corpus_pipeline.run, spark, output_dir=str(tmp_path))
+    run(small_tables, resume=True)
+    broken.add("b")
+    with pytest.raises(InterruptedError):
+        run(small_tables)
+    broken.clear()
+    assert run(small_tables, resume=True).first().call == 7
+    assert "".join(started) == "abc" + "ab" + "bc"
+    with pytest.raises(ValueError, match="The last run"):
+        run(tables, resume=True)
