@@ -6,8 +6,9 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +42,22 @@ _JOB_MODULES = (builds, serving, ingest, catalog, encoding, indexing, search, ap
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+    _execute(_parser(), argv)
+
+
+def run_jobs(program: str, description: str, jobs: Sequence[Callable], argv: Sequence[str] | None = None) -> None:
+    """A command line that only lists and runs the given jobs, each of which takes a session and a folder of tables."""
+    parser = argparse.ArgumentParser(program, description=description)
+    _add_job_commands(parser.add_subparsers(dest="command", required=True), {job.__name__: job for job in jobs})
+    _execute(parser, argv)
+
+
+def _execute(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> None:
     options = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("shelfscout").setLevel(logging.INFO)
     if options.command == "jobs":
-        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in available_jobs().items()))
+        print("\n".join(f"{name:28}{inspect.getdoc(job).splitlines()[0]}" for name, job in options.jobs.items()))
         return
     try:
         result = options.action(get_spark(options.master), options)
@@ -131,7 +142,7 @@ def _list_versions(spark: SparkSession, releases: Releases) -> DataFrame:
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    job = available_jobs()[options.job]
+    job = options.jobs[options.job]
     try:
         arguments = inspect.signature(job).bind(spark, options.tables, **dict(options.settings))
     except TypeError as error:
@@ -150,15 +161,7 @@ def _setting(text: str) -> tuple[str, object]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shelfscout", description="Semantic search over a product catalogue, on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs that 'run' accepts")
-
-    def command(name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
-        sub = commands.add_parser(name, help=summary, description=summary)
-        sub.add_argument("--master", help="Spark master; by default that of the environment")
-        sub.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder")
-        sub.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print without --save")
-        sub.set_defaults(action=action)
-        return sub
+    command = partial(_add_command, commands)
 
     ingest = command("ingest", _ingest, "load tab-separated files into Parquet tables")
     ingest.add_argument("files", help="folder with product.csv, query.csv and label.csv")
@@ -197,10 +200,25 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (search, update, cells, compact, versions):
         sub.add_argument("--model", choices=[BASE, TUNED], default=BASE)
 
-    run = command("run", _run, "run one job on a folder of stored tables")
-    run.add_argument("job", choices=available_jobs(), metavar="job")
+    _add_job_commands(commands, available_jobs())
+    return parser
+
+
+def _add_command(commands, name: str, action: Callable, summary: str) -> argparse.ArgumentParser:
+    sub = commands.add_parser(name, help=summary, description=summary)
+    sub.add_argument("--master", help="Spark master; by default that of the environment")
+    sub.add_argument("--save", metavar="PATH", help="write the result as Parquet to a new folder")
+    sub.add_argument("--show", metavar="ROWS", type=int, default=50, help="rows to print without --save")
+    sub.set_defaults(action=action)
+    return sub
+
+
+def _add_job_commands(commands, jobs: Mapping[str, Callable]) -> None:
+    commands.add_parser("jobs", help="list the jobs that 'run' accepts").set_defaults(jobs=jobs)
+    run = _add_command(commands, "run", _run, "run one job on a folder of stored tables")
+    run.set_defaults(jobs=jobs)
+    run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("tables")
     run.add_argument(
         "settings", nargs="*", type=_setting, metavar="name=value", help="arguments of the job, as JSON or text"
     )
-    return parser
