@@ -4,6 +4,8 @@
     labels          doc_id, quality (1 for good, 0 for bad)
     embeddings      vec_id, embedding, label
     conversations   conv_id, turn, role, text
+    captures        page_id, url, fetched_at
+    url_lists       list_name, pattern, action (block, allow or remove), dated_at
 """
 
 from __future__ import annotations
@@ -18,11 +20,12 @@ from shelfscout.llm.jaccard_join import near_duplicate_groups
 from shelfscout.llm.kneser_ney import LanguageModel
 from shelfscout.llm.mixing import Mix, cycled_weights
 from shelfscout.llm.neighbour_search import PolytopeIndex
-from shelfscout.llm.packing import cut_pieces, pack
+from shelfscout.llm.packing import assemble, cut_pieces, pack
 from shelfscout.llm.perspectives import rotate_perspectives
 from shelfscout.llm.quality import ACCEPTED_SCORE, QualityModel
 from shelfscout.llm.token_store import TokenStore
 from shelfscout.llm.tokens import Vocabulary
+from shelfscout.llm.url_lists import judge_captures, validity_intervals
 from shelfscout.llm.words import word_count
 from shelfscout.sources.tables import table_path
 from shelfscout.workspace import materialize
@@ -50,6 +53,12 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None =
     return packing_layout(_on_all_cores(read_table(spark, data_dir, "documents")), tokenizer)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:
+    """Pack the documents, and return each sequence with its token ids and the bounds of its documents."""
+    docs = _on_all_cores(read_table(spark, data_dir, "documents"))
+    return assemble(pack(cut_pieces(docs, Vocabulary.load(spark, tokenizer, end_id))))
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render every conversation once for each of its roles as the assistant."""
     return rotate_perspectives(read_table(spark, data_dir, "conversations"))
@@ -77,6 +86,12 @@ def source_mix(spark: SparkSession, data_dir: str, weights: Sequence[float] = SO
     return mixed.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies")
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge every capture by the list entries that were active when it was fetched."""
+    intervals = validity_intervals(read_table(spark, data_dir, "url_lists"))
+    return judge_captures(read_table(spark, data_dir, "captures"), intervals)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by a classifier that has seen four fifths of the labels."""
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0

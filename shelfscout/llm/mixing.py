@@ -140,7 +140,7 @@ def _partial_epochs(sizes: DataFrame, rests: DataFrame) -> DataFrame:
 
 
 def _close_gap() -> Column:
-    """Walk through the documents ``ahead``, taking those that fit the ``gap``, and note which would be the best last."""
+    """Take those of the documents ``ahead`` that fit the ``gap``, and note which would best be the last."""
 
     def step(walk: Column, doc: Column) -> Column:
         fits, miss = doc.size <= walk.gap, F.abs(walk.gap - doc.size)
