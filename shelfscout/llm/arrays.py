@@ -55,10 +55,36 @@ def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def sort_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes in order, and the place that each had. Equal ones keep their order.
+
+    A plain sort is several times faster than an argsort, so each place travels in its hash's low bits. Hashes that
+    differ only there are rare, and are put right afterwards.
+    """
+    low_bits = hashes.dtype.type((1 << len(hashes).bit_length()) - 1)
+    packed = hashes & ~low_bits
+    packed |= np.arange(len(hashes), dtype=hashes.dtype)
+    packed.sort()
+    packed &= low_bits
+    places = packed.view(np.int64)
+    hashes = hashes.take(places)
+    if (hashes[1:] < hashes[:-1]).any():
+        mended = np.argsort(hashes, kind="stable")
+        return hashes[mended], places[mended]
+    return hashes, places
+
+
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and which of them each of the given ones is."""
+    hashes, places = sort_hashes(hashes)
+    bounds, numbers = run_bounds(hashes), np.empty_like(places)
+    numbers[places] = np.arange(len(bounds) - 1).repeat(np.diff(bounds))
+    return hashes[bounds[:-1]], numbers
+
+
 def sum_by_key(keys: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct keys in order, one record that has each, and their sums for every row of ``amounts``."""
-    order = np.argsort(keys)
-    keys = keys[order]
+    keys, order = sort_hashes(keys)
     bounds = run_bounds(keys)
     totals = np.zeros((len(amounts), len(keys) + 1), amounts.dtype)
     np.cumsum(amounts.take(order, axis=1), axis=1, out=totals[:, 1:])

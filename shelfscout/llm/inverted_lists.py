@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import hot_key_rows
-from shelfscout.llm.arrays import bounds_of, hash_sequences, run_bounds, scramble, share_of, spans, sum_by_key
+from shelfscout.llm.arrays import (
+    bounds_of,
+    hash_sequences,
+    run_bounds,
+    scramble,
+    share_of,
+    sort_hashes,
+    spans,
+    sum_by_key,
+)
 from shelfscout.llm.parcels import PARCELS, bucket_count, for_each_bucket, gathered, unwrap, wrap
 from shelfscout.llm.words import USUAL_WORD_BYTES, Words, corpus_size, map_texts
 from shelfscout.matrices import to_lists
@@ -138,8 +147,8 @@ def _merge_lists(entries: np.ndarray) -> np.ndarray:
     """Replace the entries of whole shingles by those of their merged lists, named by a hash of their documents."""
     is_gathered = entries[3] == _NOT_GATHERED
     doc_ids, shingles = entries[0, is_gathered], entries[1, is_gathered]
-    order = np.argsort(shingles)
-    bounds = run_bounds(shingles[order])
+    shingles, order = sort_hashes(shingles)
+    bounds = run_bounds(shingles)
     shared = np.flatnonzero(np.diff(bounds) > 1)
     lengths = bounds[shared + 1] - bounds[shared]
     members, starts = doc_ids[order[spans(bounds[shared], lengths)]], bounds_of(lengths)[:-1]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.llm.arrays import hash_sequences, run_bounds, share_of, spans
+from shelfscout.llm.arrays import distinct_hashes, hash_sequences, run_bounds, share_of, spans
 from shelfscout.llm.ngram_counts import CountTables, Table
 from shelfscout.llm.parcels import BUCKET_RECORDS, PARCELS, bucket_count, for_each_bucket, unwrap, wrap
 from shelfscout.llm.shard_files import is_mounted, new_folder
@@ -111,7 +111,7 @@ class LanguageModel:
             mapped = cache(self.counts.open)
 
             def look_up(table: Table, ngrams: list[np.ndarray]) -> np.ndarray:
-                keys, places = np.unique(self.counts.keys(table, ngrams), return_inverse=True)
+                keys, places = distinct_hashes(self.counts.keys(table, ngrams))
                 shards = share_of(keys, self.counts.shards)
                 parts = pairwise(run_bounds(shards))
                 found = [mapped(table, int(shards[start])).look_up(keys[start:end]) for start, end in parts]

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscout.llm.arrays import hash_sequences, scramble, share_of, spans, sum_by_key
+from shelfscout.llm.arrays import hash_sequences, scramble, share_of, sort_hashes, spans, sum_by_key
 from shelfscout.llm.hash_arrays import HashArray
 from shelfscout.llm.parcels import PARCELS, for_each_bucket, gathered, unwrap, wrap
 from shelfscout.llm.words import Words, map_texts
@@ -137,8 +137,8 @@ class CountTables:
         """
         ngrams = records[:-2]
         keys, examples, sums = sum_by_key(self.keys(Table("grams", len(ngrams)), ngrams), records[-2:])
-        shards = share_of(keys, self.shards)
-        order = np.argsort(shards << 32 | ngrams[0, examples].astype(np.uint32))
+        shards, shard_bits = share_of(keys, self.shards), self.shards.bit_length()
+        _, order = sort_hashes(shards.view(np.uint64) << (64 - shard_bits) | ngrams[0, examples] >> shard_bits)
         records = np.vstack([ngrams.take(examples[order], axis=1), sums.take(order, axis=1)])
         return _marked("grams", wrap(records, shards, effort=3))
 

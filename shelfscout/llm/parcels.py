@@ -8,7 +8,7 @@ matters to the receiver, so a task that is run again may wrap its records differ
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import ceil
 
 import numpy as np
@@ -45,24 +45,32 @@ def gathered(portions: Iterable[np.ndarray], least: int = BUCKET_RECORDS // 2) -
 
 
 def wrap(records: np.ndarray, buckets: np.ndarray, effort: int = 1) -> pa.RecordBatch:
-    """One parcel for each bucket that gets any of the records. ``effort`` is the level of compression."""
+    """One parcel for each bucket that gets any of the records. ``effort`` is the level of compression.
+
+    A field takes only as many bytes as its largest number needs, and a parcel begins with these widths.
+    """
+    fields = [np.ascontiguousarray(row, np.min_scalar_type(row.max(initial=0))) for row in records.view(np.uint64)]
     if (buckets[1:] < buckets[:-1]).any():
         order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
-        records, buckets = records.take(order, axis=1), buckets[order]
-    bounds, codec = run_bounds(buckets), pa.Codec("zstd", effort)
-    contents = [codec.compress(records[:, start:end].tobytes(), asbytes=True) for start, end in pairwise(bounds)]
+        fields, buckets = [field.take(order) for field in fields], buckets[order]
+    bounds, codec, widths = run_bounds(buckets), pa.Codec("zstd", effort), bytes(field.itemsize for field in fields)
+    plains = (b"".join(field[start:end] for field in fields) for start, end in pairwise(bounds.tolist()))
+    contents = [widths + codec.compress(plain, asbytes=True) for plain in plains]
     return pa.record_batch([buckets[bounds[:-1]], np.diff(bounds), contents], schema=_ARROW_SCHEMA)
 
 
 def unwrap(parcels: pa.Table | pa.RecordBatch, fields: int, dtype: type = np.int64) -> np.ndarray:
     """The records of all the parcels."""
     bounds, codec = bounds_of(np.asarray(parcels["records"])), pa.Codec("zstd")
-    records = np.empty((fields, bounds[-1]), dtype)
-    for (start, end), content in zip(pairwise(bounds.tolist()), parcels["content"]):
-        if end > start:
-            plain = codec.decompress(content.as_buffer(), 8 * fields * (end - start))
-            records[:, start:end] = np.frombuffer(plain, dtype).reshape(fields, -1)
-    return records
+    records = np.empty((fields, bounds[-1]), np.uint64)
+    for (start, end), parcel in zip(pairwise(bounds.tolist()), parcels["content"]):
+        if count := end - start:
+            content = parcel.as_buffer()
+            widths = content[:fields].to_pybytes()
+            plain = codec.decompress(content[fields:], sum(widths) * count)
+            for field, width, before in zip(records, widths, accumulate(widths, initial=0)):
+                field[start:end] = np.frombuffer(plain, f"u{width}", count, before * count)
+    return records.view(dtype)
 
 
 def for_each_bucket(

@@ -14,6 +14,7 @@ from pyarrow import fs
 
 from shelfscout.bounded import HOT_KEY_ROWS_SETTING
 from shelfscout.llm import shard_files
+from shelfscout.llm.arrays import distinct_hashes, sort_hashes
 from shelfscout.llm.components import connected_components
 from shelfscout.llm.parcels import gathered, unwrap, wrap
 from shelfscout.llm.tokens import TextEncoder, Vocabulary
@@ -67,6 +68,19 @@ def test_ids_are_those_of_the_whole_text(spark, name, cuts):
     settings(deadline=None, max_examples=300)(given(TEXTS)(check))()
 
 
+@given(st.lists(st.integers(-9, 9) | st.integers(-(1 << 63), (1 << 63) - 1)), st.sampled_from([np.int64, np.uint64]))
+def test_hashes_sort_stably_even_if_they_differ_only_in_their_low_bits(numbers, dtype):
+    hashes = np.array(numbers, np.int64).view(dtype)
+    np.testing.assert_equal(sort_hashes(hashes), (np.sort(hashes), np.argsort(hashes, kind="stable")))
+    np.testing.assert_equal(distinct_hashes(hashes), np.unique(hashes, return_inverse=True))
+
+
+def test_parcels_keep_numbers_of_every_width():
+    largest = [0, 255, 256, 65_535, 65_536, (1 << 32) - 1, 1 << 32, -1, -(1 << 63)]
+    records = np.array([[0, number, 1] for number in largest])
+    np.testing.assert_equal(unwrap(wrap(records, np.array([5, 2, 5])), len(largest)), records[:, [1, 0, 2]])
+
+
 def test_parcels_bring_every_record_to_its_bucket():
     records = np.random.default_rng(0).integers(-(2**63), 2**63, (3, 1000))
     portions = list(gathered(np.array_split(records, 10, axis=1), least=250))
