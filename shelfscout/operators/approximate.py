@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscout.encoders import Encoder
 from shelfscout.functions.vectors import fingerprint, shown_distance
 from shelfscout.operators.catalog import distinct_requests
-from shelfscout.operators.cell_tree import REACH, TEXT_REACH, CellTree
+from shelfscout.operators.cell_tree import CELL_ROWS, REACH, TEXT_REACH, CellTree
 from shelfscout.operators.cells import Cells
 from shelfscout.operators.neighbours import TOP_K, nearest
 from shelfscout.operators.ordering import top_per_group
@@ -19,6 +20,9 @@ from shelfscout.operators.skew import lookup_join, salted_join
 from shelfscout.operators.stored_vectors import StoredVectors
 from shelfscout.workspace import materialize, output_folder
 
+# The larger a catalogue, the more similar products a choice of small cells misses. Beyond this, districts stay whole.
+_MOST_IN_SMALL_CELLS = 10_000
+
 
 def answer_requests_approximately(
     requests: DataFrame,
@@ -91,15 +95,17 @@ def recall_curve(
     )
 
 
-def _tree_of(vectors: DataFrame, width: int, seed: int) -> CellTree:
+def _tree_of(vectors: DataFrame, width: int, seed: int, most_in_small_cells: float = math.inf) -> CellTree:
     tree = CellTree(vectors.sparkSession, output_folder(vectors.sparkSession, None))
-    tree.build(StoredVectors.of(vectors, width), seed=seed)
+    stored = StoredVectors.of(vectors, width)
+    tree.build(stored, CELL_ROWS if len(stored) <= most_in_small_cells else None, seed=seed)
     return tree
 
 
 def _near_others(vectors: DataFrame, width: int, k: int, reach: float, seed: int) -> DataFrame:
     """Each product asks for one hit more, because it finds itself."""
-    hits = _tree_of(vectors, width, seed).search(vectors.withColumnRenamed("product_id", "source_id"), k + 1, reach)
+    tree = _tree_of(vectors, width, seed, _MOST_IN_SMALL_CELLS)
+    hits = tree.search(vectors.withColumnRenamed("product_id", "source_id"), k + 1, reach)
     others = top_per_group(hits.where("product_id != source_id"), ["source_id"], ["distance", "product_id"], k)
     ranked = others.select("source_id", "rank", "product_id", shown_distance())
     return ranked.toDF("product_id", "rank", "neighbour_id", "distance")

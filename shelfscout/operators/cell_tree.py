@@ -9,6 +9,9 @@ squared distance to the centre plus the cluster's ``spread``. The smallest of th
 nearest product. It searches every cluster whose members would beat that bound if they leaned towards it by the cosine
 ``reach``. So a query inside a tight cluster looks at little else, and one between clusters looks at them all.
 
+Neighbouring districts are searched together, as a ward; see ``wards``. A query that looks into several wards chooses
+its cells in each as if there were no other, which can only add to them.
+
     <path>/<id>/       the regions of a build, and its members in one folder per shelf of districts; or the
                        changed members and the recounted cells of an update
     <path>/states/     which of these are current
@@ -18,26 +21,27 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pandas.util import hash_array
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscout.bounded import broadcast_if_few, hot_key_rows, task_bytes
+from shelfscout.bounded import broadcast_if_few, hot_key_rows, local_frame, task_bytes
 from shelfscout.functions.vectors import is_searchable
-from shelfscout.matrices import portions, row_squares, to_lists, to_matrix, to_vectors
+from shelfscout.matrices import row_squares, to_lists, to_matrix, to_vectors
 from shelfscout.operators import clustering
 from shelfscout.operators.blocks import Block
 from shelfscout.operators.clustering import LAYOUT_TOLERANCE
-from shelfscout.operators.neighbours import TOP_K, nearest
+from shelfscout.operators.neighbours import TOP_K
 from shelfscout.operators.scoring import Scoring
-from shelfscout.operators.skew import Salting
 from shelfscout.operators.stored_vectors import StoredVectors
+from shelfscout.operators.tiles import stacked, unstacked
+from shelfscout.operators.wards import HITS_SCHEMA, PLACE_SCHEMA, Clusters, Probing, Ward, find_visits, form_wards
 from shelfscout.sources import files
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.segments import ROWS_PER_FILE
@@ -53,48 +57,12 @@ TEXT_REACH = 0.45
 FEWEST_CANDIDATES = 200
 
 _FEWEST_SHELVES = 16
-_SCORES_AT_ONCE = 1 << 18
+
+# Fewer visits are not worth another copy of their ward.
+_FEWEST_TILE_VISITS = 2048
 
 _MEMBER_COLUMNS = ["product_id", "embedding", "shelf", "cell", "distance"]
 _CELL_COLUMNS = ["shelf", "cell", "centre", "spread", "size"]
-_NEAR_CELLS = "array<struct<best_case: double, mean: double, distance: double, cell: bigint, size: bigint>>"
-
-
-@dataclass(frozen=True)
-class Clusters:
-    """Regions or cells. A spread is the mean squared distance of the members from the centre."""
-
-    centres: np.ndarray
-    spreads: np.ndarray
-    sizes: np.ndarray
-
-
-@dataclass(frozen=True)
-class Probing:
-    """A query searches the clusters within ``reach``, or its best ``probes``, and more until they hold ``fewest``."""
-
-    reach: float
-    fewest: int
-    probes: int | None = None
-
-    def choose(self, queries: np.ndarray, clusters: Clusters) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per portion of queries: how many clusters each takes, which those are, and their three distances."""
-        centre_squares = row_squares(clusters.centres)
-        for part in portions(len(queries), _SCORES_AT_ONCE // len(centre_squares)):
-            distances = row_squares(queries[part])[:, None] + centre_squares - 2 * queries[part] @ clusters.centres.T
-            means = distances.clip(min=0, out=distances) + clusters.spreads
-            best_cases = means - 2 * self.reach * np.sqrt(distances * clusters.spreads)
-            order = np.argsort(best_cases, axis=1)
-            counts = self.probes or (best_cases <= means.min(axis=1, keepdims=True)).sum(axis=1, keepdims=True)
-            held = clusters.sizes[order]
-            is_taken = (np.arange(order.shape[1]) < counts) | (np.cumsum(held, axis=1) - held < self.fewest)
-            taken = np.nonzero(is_taken)[0], order[is_taken]
-            yield is_taken.sum(axis=1), taken[1], np.array([best_cases[taken], means[taken], distances[taken]])
-
-    def takes(self, cell: str, so_far: str, bound: str) -> str:
-        """The same rule in SQL, for cells in the order of their best case."""
-        is_wanted = f"{so_far}.cells < {self.probes}" if self.probes else f"{cell}.best_case <= {bound}"
-        return f"{is_wanted} OR {so_far}.products < {self.fewest}"
 
 
 class CellTree:
@@ -113,14 +81,19 @@ class CellTree:
     def build(
         self,
         vectors: StoredVectors,
-        cell_rows: int = CELL_ROWS,
+        cell_rows: int | None = CELL_ROWS,
         tolerance: float = LAYOUT_TOLERANCE,
         seed: int = 0,
         source: int = 0,
     ) -> None:
-        """Lay the vectors out afresh. k-means goes on at both levels until a pass gains at most ``tolerance``."""
+        """Lay the vectors out afresh. k-means goes on at both levels until a pass gains at most ``tolerance``.
+
+        Without ``cell_rows``, each district stays one cell. That compares more products, but at far less cost each.
+        """
         regions = _find_regions(vectors, seed, tolerance)
-        district_rows = max(min(4 * len(regions.sizes), task_bytes(self._spark) // (8 * vectors.width)), cell_rows)
+        district_rows = min(4 * len(regions.sizes), task_bytes(self._spark) // (8 * vectors.width))
+        cell_rows = cell_rows or max(district_rows, CELL_ROWS)
+        district_rows = max(district_rows, cell_rows)
         firsts = np.append(0, np.cumsum(-(-regions.sizes // district_rows)))
         shelves = max(_FEWEST_SHELVES, len(vectors) // ROWS_PER_FILE)
         state = {
@@ -160,12 +133,15 @@ class CellTree:
         """
         number, state = self._states.last_number(), self._states.newest()
         usable = vectors.select("product_id", "embedding").where(is_searchable("embedding", state["width"]))
-        placed = self._route(usable, state, Probing(reach=0, fewest=1, probes=1))[0].selectExpr(
+        usable, probing = materialize(usable), Probing(reach=0, fewest=1, probes=1)
+        offers = self._visit_wards(usable, state, probing, Ward.place, PLACE_SCHEMA)
+        homes = offers.groupBy("asker.product_id").agg(F.expr("min(struct(mean, distance, cell)) AS home"))
+        placed = homes.join(usable.hint("merge"), "product_id").selectExpr(
             "product_id",
             f"CAST(embedding AS {state['embedding_type']}) AS embedding",
-            f"near[0].cell DIV {state['district_cells'] * state['shelf_districts']} AS shelf",
-            "near[0].cell AS cell",
-            "near[0].distance AS distance",
+            f"home.cell DIV {state['district_cells'] * state['shelf_districts']} AS shelf",
+            "home.cell AS cell",
+            "home.distance AS distance",
         )
         changes = product_ids.select("product_id").distinct().join(placed, "product_id", "full")
         if state["update"]:
@@ -190,72 +166,80 @@ class CellTree:
     ) -> DataFrame:
         """Each query's own columns, candidates, and its ``k`` nearest in the cells within ``reach``, as ``nearest``.
 
-        With ``probes``, it searches that many cells instead. It always searches enough of them for ``k`` hits. Only
-        the shelves that some query needs are read. Cells are chosen by distance, so another ``metric`` suits only
-        vectors of unit length.
+        With ``probes``, it searches that many cells of each ward that it visits instead. It always searches enough of
+        them for ``k`` hits. Only the shelves that some query needs are read. Cells are chosen by distance, so another
+        ``metric`` suits only vectors of unit length.
         """
         if probes is not None and probes < 1:
             raise ValueError(f"A query searches at least one cell, not {probes}.")
         state, probing = self._states.newest(), Probing(reach, k if probes else max(k, FEWEST_CANDIDATES), probes)
-        routed, shelves = self._route(queries.where(is_searchable("embedding", state["width"])), state, probing)
-        hits = nearest(
-            routed.selectExpr("*", "near.cell AS groups").drop("near"),
-            self._members(state).where(F.col("shelf").isin(shelves)).withColumnRenamed("cell", "group"),
-            Scoring(state["width"], metric),
-            k,
-            carry=["group"],
-            groups_per_district=state["district_cells"],
+        usable, scoring = queries.where(is_searchable("embedding", state["width"])), Scoring(state["width"], metric)
+        search = partial(Ward.search, scoring=scoring, k=k)
+        found = self._visit_wards(usable, state, probing, search, HITS_SCHEMA, with_members=True)
+        best = found.groupBy("asker").agg(
+            F.sum("candidates").alias("candidates"),
+            F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, k).alias("hits"),
         )
-        return hits.withColumnRenamed("group", "cell")
-
-    def _route(self, queries: DataFrame, state: dict, probing: Probing) -> tuple[DataFrame, list[int]]:
-        """The queries with their ``near`` cells, best first, and those cells' ``candidates``; and their shelves."""
-        visits, seen = self._visits(queries, state, probing), Observation()
-        shelves = F.collect_set(F.expr(f"district DIV {state['shelf_districts']}")).alias("shelves")
-        visits = materialize(visits.observe(seen, shelves, F.count("*").alias("visits")))
-        cells = self._cells(state).where(F.col("shelf").isin(shelves := list(seen.get["shelves"])))
-        is_crowded = seen.get["visits"] > hot_key_rows(self._spark)
-        salting = Salting.measure("district", visits) if is_crowded else Salting("district")
-        visits, cells, salts = salting.apply(visits, cells.withColumn("district", _district(state)))
-
-        schema = f"{visits.select('asker', 'embedding').schema.toNullable().toDDL()}, near {_NEAR_CELLS}"
-        together = visits.groupBy("district", *salts).cogroup(cells.groupBy("district", *salts))
-        offered = together.applyInArrow(lambda asking, own: _near_cells(asking, own, state["width"], probing), schema)
-        taken = f"""aggregate(near, struct(0 AS cells, 0L AS products), (so_far, cell) -> if(
-            {probing.takes("cell", "so_far", "bound")},
-            struct(so_far.cells + 1 AS cells, so_far.products + cell.size AS products), so_far))"""
-        routed = (
-            offered.groupBy("asker")
-            .agg(
-                F.any_value("embedding", True).alias("embedding"),
-                F.sort_array(F.flatten(F.collect_list("near"))).alias("near"),
-                F.min(F.array_min("near.mean")).alias("bound"),
-            )
-            .selectExpr("*", f"{taken} AS taken")
-            .selectExpr("asker.*", "embedding", "slice(near, 1, taken.cells) AS near", "taken.products AS candidates")
+        return best.selectExpr("asker", "candidates", "posexplode(hits) AS (place, hit)").selectExpr(
+            "asker.*", "candidates", "place + 1 AS rank", "hit.product_id", f"hit.value AS {scoring.column}", "hit.cell"
         )
-        return routed, shelves
 
-    def _visits(self, queries: DataFrame, state: dict, probing: Probing) -> DataFrame:
-        """A row for each query and each district of the regions that it looks into."""
+    def _visit_wards(
+        self, queries: DataFrame, state: dict, probing: Probing, work: Callable, schema: str, with_members: bool = False
+    ) -> DataFrame:
+        """Each ``asker`` with the ``schema`` that ``work``, a method of ``Ward``, gives in the wards that it visits.
+
+        A tile holds the cells of a ward, one part of its visits and, if they are wanted, one part of its members.
+        """
         regions, firsts = self._load_regions(state)
-        filled = np.flatnonzero(regions.sizes)
-        regions = Clusters(regions.centres[filled], regions.spreads[filled], regions.sizes[filled])
-        # Cells hold cell_rows products at most on average, so twice as many surely fill the probes.
-        widely = Probing(max(probing.reach, REACH), max(probing.fewest, 2 * (probing.probes or 0) * state["cell_rows"]))
-
-        @F.arrow_udf("array<array<bigint>>")
-        def find_districts(embeddings: pa.Array) -> pa.Array:
-            lengths, chosen, _ = zip(*widely.choose(to_matrix(embeddings, state["width"]), regions))
-            districts = to_lists(np.arange(firsts[-1]), np.diff(firsts))
-            return to_lists(districts.take(filled[np.concatenate(chosen)]), np.concatenate(lengths))
-
-        asker = F.struct(*queries.drop("embedding").columns).alias("asker")
-        return (
-            queries.where(F.lit(len(filled) > 0))
-            .select(asker, "embedding", find_districts.asNondeterministic()("embedding").alias("districts"))
-            .selectExpr("asker", "embedding", "posexplode(flatten(districts)) AS (stop, district)")
-        )
+        shares, number_bytes = np.diff(firsts), 4 if state["embedding_type"] == "array<float>" else 8
+        sizes = np.repeat(regions.sizes // np.maximum(shares, 1), shares)
+        ward_rows = max(task_bytes(self._spark) // (2 * number_bytes * state["width"]), 1)
+        wards = form_wards(np.repeat(regions.centres, shares, axis=0), sizes, ward_rows)
+        visits = _visits(queries, state, regions, firsts, wards, probing)
+        plan, tiles = self._plan_tiles(visits, wards, sizes, ward_rows)
+        is_needed = F.col("shelf").isin(np.unique(plan["district"] // state["shelf_districts"]).tolist())
+        parts = F.broadcast(local_frame(self._spark, ", ".join(f"{name} int" for name in plan), plan))
+
+        def dealt(rows: DataFrame, district: Column, content: str, **own_parts: str) -> DataFrame:
+            rows = rows.withColumn("district", district).join(parts, "district")
+            for side in ("visit", "member"):
+                own = f"pmod(xxhash64({own_parts[side]}), {side}_parts)" if side in own_parts else None
+                rows = rows.withColumn(f"{side}_part", F.expr(own or f"explode(sequence(0, {side}_parts - 1))"))
+            return rows.selectExpr("int(first_tile + visit_part * member_parts + member_part) AS tile", content)
+
+        cells, first_district = self._cells(state).where(is_needed), F.col("districts")[0]
+        sides = {
+            "cells": dealt(cells, _district(state), "struct(cell, centre, spread, size) AS cells"),
+            "visits": dealt(visits, first_district, "struct(asker, embedding, districts) AS visits", visit="asker"),
+        }
+        if with_members:
+            members, content = self._members(state).where(is_needed), "struct(product_id, embedding, cell) AS members"
+            sides["members"] = dealt(members, _district(state), content, member="product_id")
+        names = list(sides)
+
+        def work_on_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            own_cells, *others = tables = unstacked(batches, names)
+            if all(map(len, tables)):
+                yield from work(Ward(own_cells, state["width"], state["district_cells"], probing), *others)
+
+        schema = f"{visits.select('asker').schema.toNullable().toDDL()}, {schema}"
+        return stacked(sides).repartitionById(max(tiles, 1), "tile").groupBy("tile").applyInArrow(work_on_tile, schema)
+
+    def _plan_tiles(self, visits: DataFrame, wards: np.ndarray, sizes: np.ndarray, ward_rows: int) -> tuple[dict, int]:
+        """How the ward of each visited district is cut into tiles, by column; and the number of tiles."""
+        stops = visits.selectExpr("posexplode(districts) AS (stop, district)")
+        counted = stops.groupBy("district").agg(F.count("*"), F.expr("count_if(stop = 0)")).toArrow()
+        districts, visitors, first_stops = map(np.asarray, counted.columns)
+        own, cores = wards[districts], self._spark.sparkContext.defaultParallelism
+        arrivals, work = np.bincount(own, first_stops), np.bincount(own, visitors * sizes[districts])
+        for_memory = arrivals / min(ward_rows, hot_key_rows(self._spark))
+        for_balance = np.minimum(2 * cores * work / max(work.sum(), 1), arrivals / _FEWEST_TILE_VISITS)
+        visit_parts = np.ceil(np.maximum(for_memory, for_balance)).astype(int)
+        member_parts = np.ceil(np.bincount(own, sizes[districts]) / ward_rows).astype(int).clip(min=1)
+        tiles = visit_parts * member_parts
+        by_ward = {"visit_parts": visit_parts, "member_parts": member_parts, "first_tile": np.cumsum(tiles) - tiles}
+        return {"district": districts} | {name: values[own] for name, values in by_ward.items()}, int(tiles.sum())
 
     def _recount_regions(self, state: dict, regions: Clusters, firsts: np.ndarray) -> None:
         districts, sizes = self._cells(state).groupBy(_district(state)).sum("size").toArrow().columns
@@ -334,16 +318,22 @@ def _split(district: pa.Table, state: dict, seed: int, tolerance: float) -> pa.T
     return pa.table(columns | {name: district[name].take(order) for name in ("product_id", "embedding", "shelf")})
 
 
-def _near_cells(visits: pa.Table, cells: pa.Table, width: int, probing: Probing) -> pa.Table:
-    """What each query would search of this district if there were no other. One of its visits keeps its embedding."""
-    columns = {"best_case": [], "mean": [], "distance": [], "cell": np.zeros(0, int), "size": np.zeros(0, int)}
-    lengths = np.zeros(len(visits), int)
-    if len(visits) and len(cells):
-        cells = cells.sort_by("cell")
-        clusters = Clusters(to_matrix(cells["centre"], width), np.asarray(cells["spread"]), np.asarray(cells["size"]))
-        parts = zip(*probing.choose(to_matrix(visits["embedding"], width), clusters))
-        lengths, chosen, distances = map(partial(np.concatenate, axis=-1), parts)
-        columns = dict(zip(columns, [*distances, np.asarray(cells["cell"])[chosen], clusters.sizes[chosen]]))
-    near = to_lists(pa.StructArray.from_arrays(list(map(np.asarray, columns.values())), list(columns)), lengths)
-    first_stops = pa.array(np.arange(len(visits)), mask=np.asarray(visits["stop"]) > 0)
-    return pa.table({"asker": visits["asker"], "embedding": visits["embedding"].take(first_stops), "near": near})
+def _visits(
+    queries: DataFrame, state: dict, regions: Clusters, firsts: np.ndarray, wards: np.ndarray, probing: Probing
+) -> DataFrame:
+    """(asker, embedding, districts) for each query and each ward that it looks into. A query is stored only once."""
+    filled = np.flatnonzero(regions.sizes)
+    regions = Clusters(regions.centres[filled], regions.spreads[filled], regions.sizes[filled])
+    districts = to_lists(np.arange(firsts[-1], dtype=np.int32), np.diff(firsts)).take(filled)
+    # Cells hold cell_rows products at most on average, so twice as many surely fill the probes.
+    widely = Probing(max(probing.reach, REACH), max(probing.fewest, 2 * (probing.probes or 0) * state["cell_rows"]))
+
+    @F.arrow_udf("array<array<int>>")
+    def find_districts(embeddings: pa.Array) -> pa.Array:
+        return find_visits(to_matrix(embeddings, state["width"]), regions, districts, wards, widely)
+
+    keys = queries.drop("embedding")
+    asker = F.struct(*keys.columns).cast(keys.schema.toNullable()).alias("asker")
+    visited = find_districts.asNondeterministic()("embedding").alias("visited")
+    routed = materialize(queries.where(F.lit(len(filled) > 0)).select(asker, "embedding", visited))
+    return routed.select("asker", "embedding", F.explode("visited").alias("districts"))

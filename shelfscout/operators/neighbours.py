@@ -29,6 +29,7 @@ from shelfscout.bounded import broadcast_if_small, shuffle_partitions, store_and
 from shelfscout.operators.ordering import top_per_group, with_position
 from shelfscout.operators.scoring import Scoring, search_batches, search_by_metric
 from shelfscout.operators.skew import salted_join
+from shelfscout.operators.tiles import stacked, unstacked
 from shelfscout.workspace import materialize
 
 # Hits per query.
@@ -172,15 +173,13 @@ def _search_in_tiles(
         )
 
     def search_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tile = pa.Table.from_batches(list(batches))
-        asking, offered = tile["asker"].drop_null(), tile["item"].drop_null()
-        if len(asking) and len(offered):
-            queries, products = (pa.Table.from_struct_array(side).combine_chunks() for side in (asking, offered))
+        queries, products = unstacked(batches, ["asker", "item"])
+        if len(queries) and len(products):
             yield from search(queries, products.to_batches())
 
-    both = dealt(askers, "asker", "item").unionByName(dealt(items, "item", "asker"), allowMissingColumns=True)
+    both = stacked({"asker": dealt(askers, "asker", "item"), "item": dealt(items, "item", "asker")})
     tiles = _dealt_to_tasks(both).groupBy("district", "asker_part", "item_part", "task")
-    return tiles.applyInArrow(search_tile, schema)
+    return tiles.applyInArrow(search_tile, schema.toNullable())
 
 
 def _dealt_to_tasks(tiles: DataFrame) -> DataFrame:

@@ -202,7 +202,7 @@ class _Screen:
             names, turns = self.groups
             groups = np.asarray(pc.index_in(block["group"], names).fill_null(-1))
         winners = self.k if self.k and self.times is None else len(block)
-        rows = _rows_that_can_win(groups, np.asarray(block["product_id"]), vectors, winners)
+        rows = rows_that_can_win(groups, np.asarray(block["product_id"]), vectors, winners)
         runs = [
             (group, rows[members[part]])
             for group, members in rows_by_value(groups[rows])
@@ -220,7 +220,7 @@ def _validity(block: pa.RecordBatch) -> list[np.ndarray]:
     return [np.asarray(block[name].cast(pa.int64()).fill_null(limit)) for name, limit in limits.items()]
 
 
-def _rows_that_can_win(groups: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+def rows_that_can_win(groups: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
     """The non-zero rows of searched groups. Of equal vectors in a group only the ``k`` smallest ids can be hits."""
     fingerprints = np.einsum("ij,j->i", vectors, np.sqrt(np.arange(vectors.shape[1]) + 2.0))
     order = np.lexsort((ids, fingerprints, groups))

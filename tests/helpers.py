@@ -82,3 +82,10 @@ def _close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=2e-7, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     return left == right
+
+
+def shuffled_bytes(spark) -> int:
+    """The bytes that the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shelfscout.bounded import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from shelfscout.bounded import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, TASK_BYTES_SETTING
 from shelfscout.matrices import to_vectors
 from shelfscout.operators.approximate import similar_to_each
 from shelfscout.operators.cell_index import CellIndex
@@ -22,7 +22,7 @@ from shelfscout.plans import approximate, inputs
 from shelfscout.sources.tables import table_path
 from tests import brute_force
 from tests.brute_force import Vectors, checked_recall, kth_distances, squared_distances, stored_vectors
-from tests.helpers import frame, rows_of, runs_on
+from tests.helpers import frame, rows_of, runs_on, shuffled_bytes
 
 
 def searchable(data_dir: str) -> tuple[Vectors, Vectors]:
@@ -138,6 +138,34 @@ def test_every_product_gets_similar_ones(spark, data_dir):
     assert checked_recall(hits, "product_id", products, products, "neighbour_id") >= 0.9
 
 
+def test_a_product_is_not_shuffled_to_each_of_the_many_districts_within_its_reach(spark):
+    matrix = np.random.default_rng(0).normal(size=(3000, 64)).astype(np.float32)
+    before = shuffled_bytes(spark)
+    assert len(rows_of(similar_to_each(vector_frame(spark, matrix), 64))) == 5 * 3000
+    assert shuffled_bytes(spark) - before < 12 * matrix.nbytes
+
+
+def test_similar_products_of_a_large_noisy_catalogue_keep_their_recall(spark):
+    random = np.random.default_rng(0)
+    matrix = random.normal(random.choice(random.normal(size=(3, 64)), 12_000)).astype(np.float32).astype(float)
+    hits = similar_to_each(vector_frame(spark, matrix), 64).toPandas()
+    assert len(hits) == 5 * len(matrix)
+    some = hits[hits.product_id < 200]
+    assert (some.distance <= kth_distances(matrix[:200], matrix, 6)[some.product_id] + 1e-9).mean() >= 0.9
+
+
+def test_small_and_overfilled_wards_lose_no_hit_and_count_each_candidate_once(spark, configure, tmp_path):
+    matrix = np.random.default_rng(0).normal(size=(700, 4))
+    matrix[400:] = 1 + matrix[400:] / 100
+    products, queries = vector_frame(spark, matrix), vector_frame(spark, matrix[::20]).toDF("query_id", "embedding")
+    tree, new = CellTree(spark, str(tmp_path)), products.where("product_id >= 400")
+    tree.build(StoredVectors.of(products.where("product_id < 400"), 4))
+    configure({TASK_BYTES_SETTING: 3200})
+    tree.update(new, new)
+    exact = nearest(queries, products, Scoring(4)).selectExpr("*", "700L AS candidates")
+    assert rows_of(tree.search(queries, probes=700).select(exact.columns)) == rows_of(exact)
+
+
 def test_similar_products_of_a_tiny_catalogue_are_all_the_others(spark):
     hits = similar_to_each(vector_frame(spark, np.array([[1.0, 0], [1, 0], [0, 2]])), width=2)
     assert rows_of(hits) == [(0, 1, 1, 0), (0, 2, 2, 5), (1, 1, 0, 0), (1, 2, 2, 5), (2, 1, 0, 5), (2, 2, 1, 5)]
