@@ -14,6 +14,9 @@ from shelfscout.operators.scoring import Scoring
 from shelfscout.operators.skew import salted_join
 from shelfscout.workspace import materialize
 
+# How many changing listings are noted for a text, per hit that is wanted.
+_LISTED_PER_HIT = 4
+
 
 def listing_history(documents: DataFrame, updates: DataFrame) -> DataFrame:
     """Every text that a product had in the index: product_id, product_text, update_id, valid_from and valid_to.
@@ -58,17 +61,42 @@ def listing_history(documents: DataFrame, updates: DataFrame) -> DataFrame:
 def replay_requests(requests: DataFrame, history: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
     """What each request was shown on arrival: request_id, rank, product_id, update_id and score.
 
-    Listings that never changed are searched once per distinct text. Only the others are searched per request,
-    each counting while it was valid.
+    Each distinct text is searched once among the listings that never changed, and then among the others for a short
+    list of those that are at least as near. A request takes the first that were valid when it arrived. Only if too
+    few were, and the list may go on, does it search the changing listings by itself.
     """
     requests = materialize(requests.select("request_id", "query", F.col("received_at").alias("as_of")).distinct())
     listings = materialize(encoder.encode_readable(history, "product_text").drop("product_text"))
     is_constant, scoring = F.expr("valid_from IS NULL AND valid_to IS NULL"), Scoring(encoder.width)
 
-    texts = encoder.encode_readable(requests.select("query").distinct(), "query")
-    constant = salted_join(requests, nearest(texts, listings.where(is_constant), scoring, k), "query")
-    timed = encoder.encode_readable(requests, "query").drop("query")
-    changing = nearest(timed, listings.where(~is_constant), scoring, k, carry=["update_id"])
-    both = changing.unionByName(constant, allowMissingColumns=True)
-    best = top_per_group(both, ["request_id"], ["distance", "product_id"], k)
+    texts = materialize(encoder.encode_readable(requests.select("query").distinct(), "query"))
+    constant = materialize(nearest(texts, listings.where(is_constant), scoring, k))
+    ceilings = constant.where(F.col("rank") == k).selectExpr("query", "distance AS ceiling")
+    texts, changing, depth = texts.join(ceilings, "query", "left"), listings.where(~is_constant), _LISTED_PER_HIT * k
+    rivals = nearest(texts, changing, scoring, depth, carry=["update_id", "valid_from", "valid_to"])
+
+    lists = _short_lists(constant, rivals, depth).join(ceilings, "query", "left")
+    is_valid = "hit -> (as_of < hit.valid_from OR as_of >= hit.valid_to) IS NOT TRUE"
+    answers = materialize(
+        salted_join(requests, lists.hint("merge"), "query")
+        .withColumn("hits", F.expr(f"slice(filter(hits, {is_valid}), 1, {k})"))
+        .withColumn("is_settled", F.isnull("horizon") | (F.size("hits") == k))
+        .drop("horizon")
+    )
+    settled = answers.where("is_settled").select("request_id", F.inline("hits")).drop("valid_from", "valid_to")
+    unsettled = materialize(answers.where("NOT is_settled").select(*requests.columns, "ceiling"))
+    timed = nearest(encoder.encode(unsettled, "query").drop("query"), changing, scoring, k, carry=["update_id"])
+    searched = timed.unionByName(salted_join(unsettled, constant, "query"), allowMissingColumns=True)
+    hits = settled.unionByName(searched.select(*settled.columns))
+    best = top_per_group(hits, ["request_id"], ["distance", "product_id"], k)
     return best.select("request_id", "rank", "product_id", "update_id", shown_distance().alias("score"))
+
+
+def _short_lists(constant: DataFrame, rivals: DataFrame, depth: int) -> DataFrame:
+    """Per query, its ``hits`` in order. If it has all ``depth`` rivals, they end at the last one, the ``horizon``."""
+    hit = F.struct("distance", "product_id", "update_id", "valid_from", "valid_to")
+    last = F.when(F.col("rank") == depth, F.struct("distance", "product_id"))
+    both = rivals.unionByName(constant, allowMissingColumns=True)
+    lists = both.groupBy("query").agg(F.sort_array(F.collect_list(hit)).alias("hits"), F.max(last).alias("horizon"))
+    is_sure = "hit -> horizon IS NULL OR struct(hit.distance, hit.product_id) <= horizon"
+    return lists.withColumn("hits", F.expr(f"filter(hits, {is_sure})"))

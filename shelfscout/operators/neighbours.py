@@ -4,7 +4,8 @@
 and ``embedding``. If products also have a ``group`` and queries a list of ``groups``, a query searches
 those groups only, which is how classes, cells and buckets narrow a search. A vector that is null, of
 another width, not finite or zero neither searches nor is found. If queries have a time ``as_of``, a product
-counts only from its ``valid_from`` until just before its ``valid_to``, where null is open.
+counts only from its ``valid_from`` until just before its ``valid_to``, where null is open. If queries have a
+``ceiling``, a product counts only if its cost is not above that; null is no ceiling.
 
 Pairs are scored inside tasks and never become rows: a task emits at most ``k`` hits per query.
 Queries that fit the broadcast budget go to every task, and the products are scanned where they lie, or
@@ -97,7 +98,7 @@ def _hits_of_all_tasks(
         raise ValueError(f"A search returns at least one hit per query, not {k}.")
     narrowing = ["group"] * ("groups" in queries.columns) + ["valid_from", "valid_to"] * ("as_of" in queries.columns)
     products = products.select(*dict.fromkeys(["product_id", "embedding", *narrowing, *carry]))
-    copies_count = bool(narrowing or search) or k is None
+    copies_count = bool(narrowing or search) or k is None or "ceiling" in queries.columns
     search = search or partial(search_batches, scoring=scoring, k=k, carry=carry)
 
     def schema_for(askers: DataFrame) -> StructType:

@@ -122,8 +122,8 @@ class _Search:
 class _Screen:
     """The queries of a task, each with the ``limit`` that a product's cost must not exceed.
 
-    A limit starts at the cutoff and falls as hits are found. Where costs are rounded it lies half a rounding step
-    higher, so that a product which would tie still passes.
+    A limit starts at the cutoff or the query's ceiling and falls as hits are found. Where costs are rounded it lies
+    half a rounding step higher, so that a product which would tie still passes.
     """
 
     def __init__(self, queries: pa.Table, scoring: Scoring, k: int | None):
@@ -131,7 +131,9 @@ class _Screen:
         vectors, self.read_products = scoring.read(queries["embedding"], scoring.width)
         self.vectors = scoring.prepared(vectors)
         self.squares = row_squares(self.vectors)
-        self.worst = np.inf if scoring.cutoff is None else float(scoring.costs(np.float64(scoring.cutoff)))
+        cutoff = np.inf if scoring.cutoff is None else float(scoring.costs(np.float64(scoring.cutoff)))
+        ceilings = np.asarray(queries["ceiling"]) if "ceiling" in queries.column_names else np.inf
+        self.worst = np.fmin(np.full(len(queries), cutoff), ceilings)
         self.half_step = 0.0 if scoring.decimals is None else 0.51 * 10.0**-scoring.decimals
         self.limit = np.where(self.squares > 0, self.worst + self.half_step, -np.inf)
         self.groups = _searchers_by_group(queries["groups"]) if "groups" in queries.column_names else None
@@ -146,7 +148,7 @@ class _Screen:
             still_open = (floors <= self.limit[numbers]) & (floors < np.inf)
             numbers, rows = numbers[still_open], rows[still_open]
             values = matrices.for_row_pairs(self.scoring.values, self.vectors, vectors, numbers, rows)
-            counts = self.scoring.costs(values) <= self.worst
+            counts = self.scoring.costs(values) <= self.worst[numbers]
             yield numbers[counts], rows[counts], values[counts]
 
     def keep_best(self, hits: pa.Table) -> pa.Table:
