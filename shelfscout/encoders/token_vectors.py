@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfscout.bounded import broadcast_bytes
 from shelfscout.encoders.base import Encoder, once_per_text
-from shelfscout.encoders.tokenizing import Occurrences
+from shelfscout.encoders.tokenizing import Occurrences, text_portions
 from shelfscout.functions.text import tokens
 from shelfscout.functions.vectors import normalize
 from shelfscout.matrices import to_matrix, to_vectors, unit_rows
@@ -28,6 +28,16 @@ class Vocabulary(NamedTuple):
     tokens: pa.Array
     vectors: np.ndarray
 
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """(tokens, known_tokens, embedding) of each text."""
+        return pa.concat_arrays([self._encode_portion(portion) for portion in text_portions(texts)])
+
+    def _encode_portion(self, texts: pa.Array) -> pa.Array:
+        found = Occurrences.in_texts(texts)
+        counts = found.counts(self.tokens)
+        columns = [found.per_text(), counts.row_sums().astype(np.int64), to_vectors(unit_rows(counts @ self.vectors))]
+        return pa.StructArray.from_arrays(columns, ["tokens", "known_tokens", "embedding"])
+
 
 class TokenVectorEncoder(Encoder):
     """A text's vector is the unit-length sum of the vectors of its known tokens.
@@ -93,11 +103,7 @@ class TokenVectorEncoder(Encoder):
 
         @F.arrow_udf("tokens bigint, known_tokens bigint, embedding array<double>")
         def sum_token_vectors(texts: pa.Array) -> pa.Array:
-            known, vectors = shared.value
-            found = Occurrences.in_texts(texts)
-            counts = found.counts(known)
-            columns = [found.per_text(), counts.row_sums().astype(np.int64), to_vectors(unit_rows(counts @ vectors))]
-            return pa.StructArray.from_arrays(columns, ["tokens", "known_tokens", "embedding"])
+            return Vocabulary(*shared.value).encode(texts)
 
         # Marked so that Spark does not run it a second time to test a filter on its result.
         return sum_token_vectors.asNondeterministic()

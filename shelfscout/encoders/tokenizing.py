@@ -7,6 +7,7 @@ times faster if it receives whole texts than if the JVM sends it every token as
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,16 @@ _TOKEN_BYTES = bytes(byte if re.fullmatch(TOKEN_PATTERN, chr(byte)) else ord(" "
 # The only letters beyond ASCII whose lower case holds an ASCII letter.
 _LOWERED_INTO_ASCII = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
 
+# Counting tokens takes many times the memory of the text itself.
+_PORTION_BYTES = 1 << 20
+
+
+def text_portions(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts, each whole and in order, in portions of about a megabyte that have buffers of their own."""
+    ends = np.cumsum(np.asarray(pc.binary_length(texts).fill_null(0)))
+    cuts = [0, *(np.flatnonzero(np.diff(ends // _PORTION_BYTES)) + 1), len(texts)]
+    return (pa.concat_arrays([texts[start:end]]) for start, end in zip(cuts, cuts[1:]))
+
 
 @dataclass(frozen=True)
 class Occurrences:

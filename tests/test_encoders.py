@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pytest
 
 from shelfscout.bounded import BROADCAST_BYTES_SETTING
 from shelfscout.encoders import HashingEncoder, SentenceModelEncoder, load_encoder
+from shelfscout.encoders.token_vectors import Vocabulary
 from shelfscout.encoders.tokenizing import Occurrences
 from shelfscout.functions.text import tokens
 from shelfscout.plans import inputs, tuning
@@ -56,6 +58,18 @@ def test_token_vectors_add_up(spark, configure, awkward_tables, tmp_path, budget
     )
 
 
+def test_a_large_batch_is_encoded_whole_in_less_memory_than_it_takes_itself():
+    texts = pa.array([None, "walnut wardrobe " * 500, "wardrobe"] * 3000)
+    tracemalloc.start()
+    try:
+        encodings = Vocabulary(pa.array(["walnut", "wardrobe"]), np.eye(2)).encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert encodings.field("known_tokens").to_pylist() == [0, 1000, 1] * 3000
+    assert peak < texts.nbytes
+
+
 def test_hashing_adds_signed_counts(spark, tmp_path):
     digests = {word: hashlib.md5(word.encode()).hexdigest() for word in "oak table lamp zzz red vase".split()}
     weights = {
