@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,10 @@ class Encoder(ABC):
         """The rows whose text the encoder can read, with its ``embedding``. Only these can search or be found."""
         return self.encode(frame, text).where(is_nonzero("embedding"))
 
+    def task_function(self) -> Callable[[pa.Array], pa.Array] | None:
+        """How a task can get the vectors of some texts by itself, if this encoder offers that."""
+        return None
+
     @property
     def identity(self) -> dict:
         """What an index records of its encoder. It is equal for encoders that give the same vectors."""

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,12 @@ class TokenVectorEncoder(Encoder):
     def encode(self, frame: DataFrame, text: str, output: str = "embedding") -> DataFrame:
         return self._with_encoding(frame, text).withColumn(output, F.col("encoding.embedding")).drop("encoding")
 
+    def task_function(self) -> Callable[[pa.Array], pa.Array] | None:
+        if self.vocabulary is None:
+            return None
+        shared = self._shared_vocabulary
+        return lambda texts: Vocabulary(*shared.value).encode(texts).field("embedding")
+
     def encode_with_counts(self, frame: DataFrame, text: str) -> DataFrame:
         """Add ``tokens`` and ``known_tokens``, which count occurrences, and ``embedding``."""
         return self._with_encoding(frame, text).select(*frame.columns, "encoding.*")
@@ -97,9 +104,13 @@ class TokenVectorEncoder(Encoder):
             return once_per_text(frame, text, self._encode_by_join)
         return frame.withColumn("encoding", self._encode_in_task(text))
 
+    @cached_property
+    def _shared_vocabulary(self) -> Broadcast:
+        return self.weights.sparkSession.sparkContext.broadcast(tuple(self.vocabulary))
+
     @cached_property
     def _encode_in_task(self) -> Callable[[str], Column]:
-        shared = self.weights.sparkSession.sparkContext.broadcast(tuple(self.vocabulary))
+        shared = self._shared_vocabulary
 
         @F.arrow_udf("tokens bigint, known_tokens bigint, embedding array<double>")
         def sum_token_vectors(texts: pa.Array) -> pa.Array:

@@ -44,6 +44,9 @@ _QUERIES_WORTH_A_SHUFFLE = 20_000
 
 TaskSearch = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+# A column of the products, and the function that gives their embeddings from it.
+Source = tuple[str, Callable[[pa.Array], pa.Array]]
+
 
 def nearest(
     queries: DataFrame,
@@ -53,14 +56,16 @@ def nearest(
     *,
     carry: Sequence[str] = (),
     groups_per_district: int = 1,
+    source: Source | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best products: its own columns, rank, product_id and the scoring's column.
 
     Ties go to the smaller product_id. ``carry`` names small product columns to keep. Where groups are numbers
     and near numbers tend to be searched together, ``groups_per_district`` of them share a tile, so a query is
-    shuffled fewer times.
+    shuffled fewer times. Given the ``source`` of embeddings that are not stored, a task that scans the products
+    computes them itself, which saves it a second Python worker.
     """
-    found = _hits_of_all_tasks(queries, products, scoring, k, carry, groups_per_district)
+    found = _hits_of_all_tasks(queries, products, scoring, k, carry, groups_per_district, source=source)
     keys = _key_columns(queries)
     best = top_per_group(found, keys, ["cost", "product_id"], k)
     return best.select(*keys, "rank", "product_id", scoring.column, *carry)
@@ -92,12 +97,15 @@ def _hits_of_all_tasks(
     carry: Sequence[str] = (),
     groups_per_district: int = 1,
     search: TaskSearch | None = None,
+    source: Source | None = None,
 ) -> DataFrame:
     """A given ``search`` replaces the plain one. It may answer equal vectors differently, so none is taken out."""
     if k is not None and k < 1:
         raise ValueError(f"A search returns at least one hit per query, not {k}.")
     narrowing = ["group"] * ("groups" in queries.columns) + ["valid_from", "valid_to"] * ("as_of" in queries.columns)
-    products = products.select(*dict.fromkeys(["product_id", "embedding", *narrowing, *carry]))
+    columns = list(dict.fromkeys(["product_id", "embedding", *narrowing, *carry]))
+    scanned = (products.withColumn("embedding", F.col(source[0])) if source else products).select(*columns)
+    products = products.select(*columns)
     copies_count = bool(narrowing or search) or k is None or "ceiling" in queries.columns
     search = search or partial(search_batches, scoring=scoring, k=k, carry=carry)
 
@@ -116,10 +124,18 @@ def _hits_of_all_tasks(
     query_bytes = vector_bytes + (k or 0) * (vector_bytes if "embedding" in carry else _ROW_BYTES)
     queries, is_small = store_and_weigh(queries, query_bytes)
     if is_small:
-        return _search_in_place(queries.toArrow().combine_chunks(), products, search, schema_for(queries))
+        scan = partial(_embed_and_search, embed=source[1], search=search) if source else search
+        return _search_in_place(queries.toArrow().combine_chunks(), scanned, scan, schema_for(queries))
     return in_tiles(queries, products) if copies_count else _without_copies(queries, products, k, in_tiles)
 
 
+def _embed_and_search(
+    queries: pa.Table, products: Iterable[pa.RecordBatch], embed: Callable, search: TaskSearch
+) -> Iterator[pa.RecordBatch]:
+    ready = (rows.drop_columns("embedding").append_column("embedding", embed(rows["embedding"])) for rows in products)
+    return search(queries, ready)
+
+
 def _without_copies(
     queries: DataFrame, products: DataFrame, k: int, search: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> DataFrame:

@@ -84,8 +84,9 @@ def lexical_hits(queries: DataFrame, documents: DataFrame, encoder: HashingEncod
 
 def semantic_hits(queries: DataFrame, documents: DataFrame, encoder: Encoder, k: int = TOP_K) -> DataFrame:
     """The nearest documents for each row of ``queries``, encoding both sides on the way."""
-    products = encoder.encode(documents, "product_text")
-    return nearest(encoder.encode(queries, "query"), products, Scoring(encoder.width), k)
+    products, embed = encoder.encode(documents, "product_text"), encoder.task_function()
+    source = ("product_text", embed) if embed else None
+    return nearest(encoder.encode(queries, "query"), products, Scoring(encoder.width), k, source=source)
 
 
 def fuse_rankings(rankings: Mapping[str, DataFrame], keys: list[str], k: int = TOP_K) -> DataFrame:

@@ -9,9 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfscout.bounded import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
+from shelfscout.encoders import TokenVectorEncoder
 from shelfscout.matrices import to_vectors
 from shelfscout.operators.neighbours import nearest, nearest_by_each, within_radius
 from shelfscout.operators.scoring import Scoring, search_batches
+from shelfscout.operators.search import semantic_hits
 from shelfscout.plans import search
 from tests.brute_force import squared_distances, stored_vectors, unit
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of, runs_on
@@ -167,3 +169,15 @@ def test_diversified_picks_match_brute_force(spark, data_dir):
             picks.append(min((-round(margin, 9), product) for product, margin in margins.items())[1])
             expected.append((query_id, rank, products.ids[picks[-1]], left.pop(picks[-1])))
     assert_same_rows(rows_of(search.search_diversified(spark, data_dir)), expected)
+
+
+def text_frames(spark):
+    documents = frame(spark, "product_id long, product_text string", [(1, "lamp"), (2, "oak lamp"), (3, "Oak")])
+    return frame(spark, "query string", [("oak",)]), documents
+
+
+def test_a_search_by_meaning_needs_one_python_worker_per_task(spark):
+    weights = frame(spark, "token string, vector array<float>", [("oak", [1, 0]), ("lamp", [0, 1])])
+    hits = semantic_hits(*text_frames(spark), TokenVectorEncoder(weights, 2))
+    assert "ArrowEvalPython" not in plan_of(hits)
+    assert_same_rows(rows_of(hits), [("oak", 1, 3, 0.0), ("oak", 2, 2, 2 - 2**0.5), ("oak", 3, 1, 2.0)])
