@@ -165,7 +165,7 @@ def _search_in_place(queries: pa.Table, products: DataFrame, search: TaskSearch,
         if pa.types.is_integer(searched.type) and len(searched):
             products = products.where(_covering_ranges(np.sort(searched)))
     elif len(queries) >= _QUERIES_WORTH_A_SHUFFLE:
-        products = products.repartition(shuffle_partitions(products.sparkSession), "product_id")
+        products = _in_few_long_tasks(products)
     shared = products.sparkSession.sparkContext.broadcast(queries)
 
     def search_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,6 +174,11 @@ def _search_in_place(queries: pa.Table, products: DataFrame, search: TaskSearch,
     return products.mapInArrow(search_partition, schema)
 
 
+def _in_few_long_tasks(products: DataFrame) -> DataFrame:
+    """Every task emits hits for all queries, and skips the more products the more it has seen."""
+    return products.repartition(max(products.sparkSession.sparkContext.defaultParallelism, 2), "product_id")
+
+
 def _search_in_tiles(
     askers: DataFrame, items: DataFrame, splits: DataFrame, search: TaskSearch, schema: StructType
 ) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 
 from shelfscout import matrices
 from shelfscout.matrices import Lists, portions, row_dots, row_squares, rows_by_value
+from shelfscout.operators.bundles import FEWEST_QUERIES, Bundles
 
 # The name of the result column under each metric.
 METRIC_COLUMNS = {"l2sq": "distance", "cosine": "cosine", "dot": "dot"}
@@ -139,12 +140,14 @@ class _Screen:
         self.groups = _searchers_by_group(queries["groups"]) if "groups" in queries.column_names else None
         self.times = np.asarray(queries["as_of"].cast(pa.int64())) if "as_of" in queries.column_names else None
         self.left_factors = {}
+        are_many = self.groups is None and np.count_nonzero(self.squares) >= FEWEST_QUERIES
+        self.bundles = Bundles(self.vectors) if are_many and scoring.metric == "l2sq" else None
 
     def matches(self, block: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(query number, row of the block, exact value) of the pairs that pass, in bounded portions."""
         vectors = self.scoring.prepared(self.read_products(block["embedding"]))
         candidates = self._candidates(block, vectors)
-        for numbers, rows, floors in _gathered(candidates, _NUMBERS_PER_BLOCK):
+        for numbers, rows, floors in _gathered(candidates, _SCORES_AT_ONCE):
             still_open = (floors <= self.limit[numbers]) & (floors < np.inf)
             numbers, rows = numbers[still_open], rows[still_open]
             values = matrices.for_row_pairs(self.scoring.values, self.vectors, vectors, numbers, rows)
@@ -205,6 +208,9 @@ class _Screen:
             groups = np.asarray(pc.index_in(block["group"], names).fill_null(-1))
         winners = self.k if self.k and self.times is None else len(block)
         rows = rows_that_can_win(groups, np.asarray(block["product_id"]), vectors, winners)
+        if self.bundles:
+            near = self.bundles.runs(vectors[rows], self.limit, _PRODUCTS_AT_ONCE)
+            return ((searchers, rows[run]) for searchers, run in near)
         runs = [
             (group, rows[members[part]])
             for group, members in rows_by_value(groups[rows])

@@ -12,7 +12,7 @@ from shelfscout.bounded import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
 from shelfscout.encoders import TokenVectorEncoder
 from shelfscout.matrices import to_vectors
 from shelfscout.operators.neighbours import nearest, nearest_by_each, within_radius
-from shelfscout.operators.scoring import Scoring, search_batches
+from shelfscout.operators.scoring import Scoring, _Screen, search_batches
 from shelfscout.operators.search import semantic_hits
 from shelfscout.plans import search
 from tests.brute_force import squared_distances, stored_vectors, unit
@@ -181,3 +181,24 @@ def test_a_search_by_meaning_needs_one_python_worker_per_task(spark):
     hits = semantic_hits(*text_frames(spark), TokenVectorEncoder(weights, 2))
     assert "ArrowEvalPython" not in plan_of(hits)
     assert_same_rows(rows_of(hits), [("oak", 1, 3, 0.0), ("oak", 2, 2, 2 - 2**0.5), ("oak", 3, 1, 2.0)])
+
+
+@pytest.mark.parametrize(("lengths", "most_scored"), [([1.0], 0.25), ([0.8, 1.3], 0.5), ([1e-30, 1.0, 1e8], 1.0)])
+def test_many_queries_skip_products_that_point_elsewhere_and_lose_no_hit(monkeypatch, lengths, most_scored):
+    random, scoring = np.random.default_rng(0), Scoring(8)
+    directions = unit(random.normal(random.choice(random.normal(size=(12, 8)), 6100), 0.1))
+    queries, products = np.split(directions * random.choice(lengths, (6100, 1)), [2100])
+    products[::50] = products[0]
+    scored, with_a_chance = [], _Screen._with_a_chance
+
+    def counted(screen, numbers, floors):
+        scored.append(floors.size)
+        return with_a_chance(screen, numbers, floors)
+
+    monkeypatch.setattr(_Screen, "_with_a_chance", counted)
+    batches = pa.table({"product_id": range(4000), "embedding": to_vectors(products)}).to_batches(3900)
+    asking = pa.table({"query_id": range(2100), "embedding": to_vectors(queries)})
+    found = pa.Table.from_batches(search_batches(asking, batches, scoring, 5, ()))
+    expected = [np.argsort(scoring.values(query, products), kind="stable")[:5] for query in queries]
+    np.testing.assert_array_equal(found["product_id"], np.ravel(expected))
+    assert sum(scored) <= most_scored * len(queries) * len(products)
