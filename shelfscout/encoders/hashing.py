@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscout.encoders.base import Encoder
-from shelfscout.encoders.tokenizing import Occurrences
+from shelfscout.encoders.tokenizing import Occurrences, text_portions
 from shelfscout.matrices import Lists, element_rows, to_lists, to_vectors
 
 BUCKETS = 1024
@@ -52,6 +53,10 @@ class HashingEncoder(Encoder):
 
         return hash_to_buckets.asNondeterministic()(text)
 
+    def bucket_sums_function(self) -> Callable[[pa.Array], pa.Array]:
+        """How a task can get the ``bucket_sums`` of some texts by itself."""
+        return partial(_bucket_sums, buckets=self.width)
+
     def _save_weights(self, spark: SparkSession, path: str) -> dict:
         return {"buckets": self.width}
 
@@ -77,7 +82,11 @@ def _unit_weights(sums: Lists, wanted: pa.Array) -> np.ndarray:
 
 
 def _bucket_sums(texts: pa.Array, buckets: int) -> pa.Array:
-    """Each distinct token of a batch is hashed once."""
+    return pa.concat_arrays([_sums_of_portion(portion, buckets) for portion in text_portions(texts)])
+
+
+def _sums_of_portion(texts: pa.Array, buckets: int) -> pa.Array:
+    """Each distinct token of a portion is hashed once."""
     found = Occurrences.in_texts(texts)
     digests = [hashlib.md5(token.encode(), usedforsecurity=False).hexdigest() for token in found.distinct.to_pylist()]
     bucket_of = np.array([int(digest[:8], 16) % buckets for digest in digests], dtype=np.int64)

@@ -78,6 +78,7 @@ def lexical_hits(queries: DataFrame, documents: DataFrame, encoder: HashingEncod
         documents.withColumn("embedding", encoder.bucket_sums("product_text")),
         Scoring(encoder.width, "dot", DECIMALS, cutoff=10.0**-DECIMALS, read=read_asked_buckets),
         k,
+        source=("product_text", encoder.bucket_sums_function()),
     )
     return hits.withColumnRenamed("dot", "cosine")
 

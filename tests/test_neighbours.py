@@ -9,11 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfscout.bounded import BROADCAST_BYTES_SETTING, TASK_BYTES_SETTING
-from shelfscout.encoders import TokenVectorEncoder
+from shelfscout.encoders import HashingEncoder, TokenVectorEncoder
 from shelfscout.matrices import to_vectors
 from shelfscout.operators.neighbours import nearest, nearest_by_each, within_radius
 from shelfscout.operators.scoring import Scoring, _Screen, search_batches
-from shelfscout.operators.search import semantic_hits
+from shelfscout.operators.search import lexical_hits, semantic_hits
 from shelfscout.plans import search
 from tests.brute_force import squared_distances, stored_vectors, unit
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of, runs_on
@@ -202,3 +202,9 @@ def test_many_queries_skip_products_that_point_elsewhere_and_lose_no_hit(monkeyp
     expected = [np.argsort(scoring.values(query, products), kind="stable")[:5] for query in queries]
     np.testing.assert_array_equal(found["product_id"], np.ravel(expected))
     assert sum(scored) <= most_scored * len(queries) * len(products)
+
+
+def test_a_search_by_shared_words_needs_one_python_worker_per_task(spark):
+    hits = lexical_hits(*text_frames(spark), HashingEncoder())
+    assert "ArrowEvalPython" not in plan_of(hits)
+    assert_same_rows(rows_of(hits), [("oak", 1, 3, 1.0), ("oak", 2, 2, 0.5**0.5)])
