@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfscout.bounded import task_bytes
-from shelfscout.workspace import materialize_with_total
+from shelfscout.workspace import materialize_with_total, session_settings
 
 Block = dict[str, np.ndarray]
 
+# A stored block is one large row, so a batch of the usual number of rows would hold a task's whole input.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+
 _ENTRY_BYTES = 12
 
 
@@ -61,7 +64,8 @@ class Blocks:
         entries = self.map_tasks(summarise_task, "position int, value double")
         if not self._tasks_fit_one_fetch(size):
             entries = entries.groupBy("position").agg(F.sum("value").alias("value"))
-        table = entries.toArrow()
+        with session_settings(self.frame.sparkSession, SMALL_BATCHES):
+            table = entries.toArrow()
         sums = np.bincount(np.asarray(table["position"]), np.asarray(table["value"]), size)
         return sums.astype(np.float64).reshape(shape)
 
@@ -77,7 +81,8 @@ class Blocks:
             return pa.record_batch({"rows": [len(block[counted])], "block": [content.getvalue()]})
 
         packed = self.map(pack, "rows bigint, block binary")
-        packed, rows = materialize_with_total(packed.hint("rebalance") if rebalance else packed, F.col("rows"))
+        with session_settings(self.frame.sparkSession, SMALL_BATCHES):
+            packed, rows = materialize_with_total(packed.hint("rebalance") if rebalance else packed, F.col("rows"))
         return StoredBlocks(packed, _unpack, rows, packed.rdd.getNumPartitions())
 
     def _tasks_fit_one_fetch(self, size: int) -> bool:

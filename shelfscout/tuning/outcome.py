@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from shelfscout.encoders import Encoder
 from shelfscout.functions.moments import Moments
 from shelfscout.matrices import pair_dots, unit_rows
-from shelfscout.operators.blocks import Block, Blocks
+from shelfscout.operators.blocks import SMALL_BATCHES, Block, Blocks
 from shelfscout.operators.evaluation import agreement_by_variant
 from shelfscout.operators.pairs import JudgedPairs, PairBatch
 from shelfscout.sources.index import BASE, TUNED
+from shelfscout.workspace import materialize, session_settings
 
 # Gives the vectors of a block's queries and of its products.
 Sides = Callable[[Block], Sequence[np.ndarray]]
@@ -51,4 +52,5 @@ class TuningOutcome:
             return pa.record_batch({"score": block["scores"], "weight": block["weights"].astype(np.int64), **cosines})
 
         measured = self.pairs.map(measure, f"score double, weight bigint, {BASE} double, {TUNED} double")
-        return agreement_by_variant(measured, {name: Moments(name, weight="weight") for name in sides})
+        with session_settings(measured.sparkSession, SMALL_BATCHES):
+            return materialize(agreement_by_variant(measured, {name: Moments(name, weight="weight") for name in sides}))
