@@ -29,7 +29,7 @@ def shuffled_pair_batches(pairs: JudgedPairs, batch_size: int = TRAINING_BATCH_S
 
     A pair's place follows from a hash of the seed, its content and its number among its copies. So copies are
     dealt apart, and neither row order nor partitioning changes the batches. Product texts are joined last, so
-    they are shuffled once per product and not once per pair.
+    they are shuffled once per product and not once per pair. Further columns of the products come with them.
     """
     texts = materialize(pairs.products.withColumn("listing", F.xxhash64("product_id", "product_text")))
     tallies = pairs.pairs.groupBy("query_id", "product_id", "score").count()
@@ -43,4 +43,5 @@ def shuffled_pair_batches(pairs: JudgedPairs, batch_size: int = TRAINING_BATCH_S
     dealt = with_batch_no(repeat_rows(distinct, "copies", "copy_no").select(lot, *content), ["lot"], batch_size)
 
     joined = Salting.measure("listing", dealt).join(dealt.drop("lot"), texts, "product_id")
-    return joined.select("query_id", "product_id", "query", "product_text", "score", "batch_no")
+    further = pairs.products.drop("product_id", "product_text", "weight").columns
+    return joined.select("query_id", "product_id", "query", "product_text", "score", "batch_no", *further)

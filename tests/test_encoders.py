@@ -14,10 +14,11 @@ from shelfscout.encoders import HashingEncoder, SentenceModelEncoder, load_encod
 from shelfscout.encoders.token_vectors import Vocabulary
 from shelfscout.encoders.tokenizing import Occurrences
 from shelfscout.functions.text import tokens
+from shelfscout.operators.pairs import text_pairs
 from shelfscout.plans import inputs, tuning
-from shelfscout.tuning.sentence_head import Schedule
+from shelfscout.tuning.sentence_head import Schedule, fine_tune
 from tests import brute_force, tiny_model
-from tests.helpers import frame
+from tests.helpers import frame, shuffled_bytes
 
 TEXTS = ["oak table", "Table, OAK!", "oak table", "oak oak lamp zzz", "", None, "диван", "red " * 3000 + "vase " * 2000]
 
@@ -113,6 +114,22 @@ def test_fine_tuning_does_not_depend_on_the_partitioning(spark, configure, small
     assert few["tuned"] < 0.9 * few["base"] and losses(64) == pytest.approx(few)
 
 
+def test_fine_tuning_shuffles_less_than_a_full_vector_per_pair(spark, configure, tmp_path):
+    weights = {f"w{number}": row for number, row in enumerate(np.random.default_rng(0).normal(size=(200, 128)))}
+    encoder = SentenceModelEncoder(spark, tiny_model.write(tmp_path / "model", weights))
+    words = spark.range(200).selectExpr("id", "concat('w', id) AS word")
+    pairs = text_pairs(
+        words.where("id < 40").selectExpr("id AS product_id", "word AS product_name", "word AS product_description"),
+        words.toDF("query_id", "query"),
+        spark.range(8000).selectExpr("id % 200 AS query_id", "id DIV 200 AS product_id", "'Partial' AS label"),
+    )
+    before = shuffled_bytes(spark)
+    head = fine_tune(encoder, pairs).encoder.head
+    assert shuffled_bytes(spark) - before < 8000 * 128 * 8 * 0.8
+    configure({BROADCAST_BYTES_SETTING: 1})
+    np.testing.assert_allclose(fine_tune(encoder, pairs).encoder.head, head, atol=1e-9)
+
+
 def test_the_learning_rate_warms_up_and_then_falls():
     rates = [Schedule(1.0, warmup_steps=4, steps=8).rate(step) for step in range(8)]
     assert rates == [0.25, 0.5, 0.75, 1.0, 1.0, 0.75, 0.5, 0.25]
