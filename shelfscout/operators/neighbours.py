@@ -175,8 +175,14 @@ def _search_in_place(queries: pa.Table, products: DataFrame, search: TaskSearch,
 
 
 def _in_few_long_tasks(products: DataFrame) -> DataFrame:
-    """Every task emits hits for all queries, and skips the more products the more it has seen."""
-    return products.repartition(max(products.sparkSession.sparkContext.defaultParallelism, 2), "product_id")
+    """Every task emits hits for all queries, and skips the more products the more it has seen.
+
+    Products are shuffled only if their splits would leave half the cores idle: a stream searches them in every batch.
+    """
+    cores = max(products.sparkSession.sparkContext.defaultParallelism, 2)
+    if 2 * products.rdd.getNumPartitions() <= cores:
+        return products.repartition(cores, "product_id")
+    return products.coalesce(2 * cores)
 
 
 def _search_in_tiles(

@@ -208,3 +208,11 @@ def test_a_search_by_shared_words_needs_one_python_worker_per_task(spark):
     hits = lexical_hits(*text_frames(spark), HashingEncoder())
     assert "ArrowEvalPython" not in plan_of(hits)
     assert_same_rows(rows_of(hits), [("oak", 1, 3, 1.0), ("oak", 2, 2, 0.5**0.5)])
+
+
+def test_very_many_queries_search_well_spread_products_without_shuffling_them(spark):
+    queries = spark.range(20_000).selectExpr("id AS query_id", "array(1F, 0F) AS embedding")
+    splits = spark.range(500, numPartitions=5 * spark.sparkContext.defaultParallelism)
+    hits = nearest(queries, splits.selectExpr("id AS product_id", "array(1F, float(id)) AS embedding"), Scoring(2), k=2)
+    assert "hashpartitioning(product_id" not in plan_of(hits) and "Coalesce" in plan_of(hits)
+    assert rows_of(hits.groupBy("rank", "product_id").count()) == [(1, 0, 20_000), (2, 1, 20_000)]
