index_compaction: keep updated products in files of their own

Symptom: After the first compaction, every daily merge read the whole index, and every compaction shuffled all of it.
Evidence: With 152,250 product rows and 40,800 updates, 24 merges read over 150,000 rows each, because compaction dealt the updated rows over all files and Parquet could skip none.
Fix: Compaction writes updated rows apart and copies the others without a shuffle, so merges skip those files; the vector count skips them too, and a compacted index is counted once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 838 -> 795 s, shuffle 5.16 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.23 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2472 -> 2062 s, shuffle 30.94 -> 5.85 GB, spill 0.00 -> 0.00 GB, read 38.50 -> 37.29 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 774 -> 768 s, shuffle 5.16 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 6.39 -> 6.23 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -70,9 +70,9 @@ def index_compaction(spark: SparkSession, data_dir: str, output_dir: str | None
     updates = publish_table(updates.hint("rebalance", "day"), output_folder(spark, None), "updates", ["day"])
 
     def answers(phase: str) -> DataFrame:
-        current, stored = model.index.read(), model.index.stored_rows().where("withdrawn IS NOT TRUE")
+        current, (listed, vectors) = model.index.read(), model.index.sizes()
         hits = fetch_details(model.search(queries, k), current.select("product_id", "update_id"), "product_id")
-        sizes = f"{current.count()}L AS documents", f"{stored.count()}L AS stored_vectors"
+        sizes = f"{listed}L AS documents", f"{vectors}L AS stored_vectors"
         return hits.selectExpr(f"'{phase}' phase", *queries.columns, "rank", "product_id", "score", "update_id", *sizes)
 
     days = sorted(row.day for row in updates.select("day").distinct().collect())

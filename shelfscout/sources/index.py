@@ -81,6 +81,13 @@ class VectorIndex:
         snapshot = self.snapshot()
         return self.segments.read([*snapshot.documents, *snapshot.changes])
 
+    def sizes(self) -> tuple[int, int]:
+        """The number of listed products, and that of the vectors in the files in use, outdated ones included."""
+        snapshot, withdrawals = self.snapshot(), self.stored_rows().where("withdrawn").count()
+        vectors = total_rows([*snapshot.documents, *snapshot.changes]) - withdrawals
+        listed = self.read(snapshot.number).count() if snapshot.changes else vectors
+        return listed, vectors
+
     def known_versions(self) -> DataFrame:
         """(product_id, changed_at, update_id) of every stored row."""
         return self.stored_rows().select("product_id", "changed_at", "update_id")
@@ -115,11 +122,20 @@ class VectorIndex:
         return self._add("changes", rows.withColumn("embedding", F.expr("if(withdrawn, NULL, embedding)")), encoder)
 
     def compact(self) -> Snapshot:
-        """Fold all segments into one, which makes reading a plain scan again. Nothing is encoded."""
+        """Fold all segments into one, which makes reading a plain scan again. Nothing is encoded.
+
+        Rows that came from an update get files of their own. A merge asks only for those, so Parquet's statistics
+        let it skip all other files. The other rows are shuffled only if they lie scattered over several segments.
+        """
         snapshot = self.snapshot()
         if len(snapshot.documents) <= 1 and not snapshot.changes:
             return snapshot
-        folded = self.segments.write(self._current_rows(snapshot).hint("rebalance"))
+        kept = self._unchanged_documents(snapshot)
+        updated = kept.where("update_id IS NOT NULL").unionByName(self._newest_changes(snapshot))
+        original = kept.where("update_id IS NULL")
+        if len(snapshot.documents) > 1:
+            original = original.hint("rebalance")
+        folded = self.segments.write(original.unionByName(updated.hint("rebalance")))
         return self._publish(replace(snapshot, documents=[folded], changes=[]))
 
     def compact_changes(self) -> Snapshot:
@@ -136,12 +152,16 @@ class VectorIndex:
         return segment["rows"]
 
     def _current_rows(self, snapshot: Snapshot) -> DataFrame:
+        kept = self._unchanged_documents(snapshot)
+        return kept.unionByName(self._newest_changes(snapshot)) if snapshot.changes else kept
+
+    def _unchanged_documents(self, snapshot: Snapshot) -> DataFrame:
         documents = self.segments.read(snapshot.documents)
         if not snapshot.changes:
             return documents
         changed_ids = self.segments.read(snapshot.changes).select("product_id")
         changed_ids = broadcast_if_few(changed_ids, total_rows(snapshot.changes))
-        return documents.join(changed_ids, "product_id", "left_anti").unionByName(self._newest_changes(snapshot))
+        return documents.join(changed_ids, "product_id", "left_anti")
 
     def _newest_changes(self, snapshot: Snapshot) -> DataFrame:
         changes = self.segments.read(snapshot.changes)

@@ -10,14 +10,15 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from shelfscout.bounded import BROADCAST_BYTES_SETTING
 from shelfscout.encoders import HashingEncoder, TokenVectorEncoder
-from shelfscout.operators.indexing import BatchedBuild, append_documents, create_index, merge_updates
+from shelfscout.operators.indexing import BatchedBuild, append_documents, create_index, merge_updates, store_changes
 from shelfscout.plans import indexing
 from shelfscout.plans.indexing_sql import INDEX_CREATE
 from shelfscout.sources.index import EmptyBuildError, EncoderMismatchError, VectorIndex
 from shelfscout.sources.ledger import Ledger
 from shelfscout.sources.tables import published_table
-from tests.helpers import assert_same_result, frame, rows_of, run_sql, runs_on
+from tests.helpers import assert_same_result, frame, rows_of, run_sql, runs_on, shuffled_bytes
 
 
 class LengthEncoder(HashingEncoder):
@@ -141,6 +142,44 @@ def test_compaction_keeps_rows_and_withdrawals(spark, index, compact):
     assert texts_in(index) == before
 
 
+@pytest.mark.parametrize("budget", [1, 1 << 20], ids=["shuffled", "broadcast"])
+def test_compaction_keeps_updated_rows_in_files_of_their_own(spark, configure, index, budget):
+    configure({BROADCAST_BYTES_SETTING: budget, "spark.sql.autoBroadcastJoinThreshold": -1})
+    create_index(index, documents(spark, dict.fromkeys(range(100), "a")), LengthEncoder())
+    for changes in ([(1, 1, 1, "b"), (2, 2, 1, None)], [(3, 1, 2, "c"), (4, 500, 2, "new")]):
+        store_changes(index, updates(spark, *changes), LengthEncoder())
+        index.compact()
+    by_file = index.stored_rows().groupBy(F.input_file_name()).agg(F.count("update_id"), F.count("*"))
+    assert sorted(row[1:] for row in rows_of(by_file)) == [(0, 98), (3, 3)]
+
+
+def test_compaction_does_not_shuffle_products_without_an_update(spark, index):
+    create_index(index, spark.range(5000).selectExpr("id product_id", "md5(string(id)) product_text"), LengthEncoder())
+    store_changes(index, updates(spark, (1, 1, 1, "b")), LengthEncoder())
+    before = shuffled_bytes(spark)
+    index.compact()
+    assert shuffled_bytes(spark) - before < 5000
+
+
+def test_compaction_gathers_appended_segments_into_few_files(spark, index):
+    for number in range(3):
+        append_documents(index, documents(spark, {number: "a"}), LengthEncoder())
+    assert index.compact() == index.compact()
+    assert len(index.stored_rows().inputFiles()) == 1 and index.sizes() == (3, 3)
+
+
+def test_rows_and_sizes_around_a_compaction_of_odd_updates(spark, index):
+    assert index.sizes() == (0, 0)
+    create_index(index, documents(spark, {1: "a", 2: "a", 3: "a", 4: "a", 5: ""}), LengthEncoder())
+    odd = updates(spark, (1, 1, 1, "b"), (1, 1, 1, "b"), (2, 2, 1, None), (3, None, 1, "c"), (None, 3, 1, "no id"))
+    unflagged = updates(spark, (4, 1, 2, ""), (5, 4, 2, None)).withColumn("withdrawn", F.lit(None).cast("boolean"))
+    assert [store_changes(index, rows, LengthEncoder()) for rows in (odd, unflagged, updates(spark))] == [3, 1, 0]
+    expected = [(1, ""), (3, "no id"), (4, "a"), (5, "")]
+    assert (texts_in(index), index.sizes()) == (expected, (4, 8))
+    index.compact()
+    assert (texts_in(index), index.sizes()) == (expected, (4, 4))
+
+
 def test_a_resumed_build_encodes_only_unfinished_batches(spark, index, tmp_path):
     texts, folder = {number: f"text {number}" for number in range(60)}, str(tmp_path / "build")
     create_index(index, documents(spark, {999: "old"}), LengthEncoder())
