@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfscout.bounded import store_and_weigh
 from shelfscout.operators.ordering import Order, repeat_rows, with_position
 from shelfscout.operators.pairs import JudgedPairs
 from shelfscout.operators.skew import Salting, lookup_join
@@ -28,20 +29,42 @@ def shuffled_pair_batches(pairs: JudgedPairs, batch_size: int = TRAINING_BATCH_S
     """All ``text_pairs``, shuffled as a whole: (query_id, product_id, query, product_text, score, batch_no).
 
     A pair's place follows from a hash of the seed, its content and its number among its copies. So copies are
-    dealt apart, and neither row order nor partitioning changes the batches. Product texts are joined last, so
-    they are shuffled once per product and not once per pair. Further columns of the products come with them.
+    dealt apart, and neither row order nor partitioning changes the batches. A pair travels as the row numbers of its
+    texts, which are joined last; only queries beyond the broadcast budget travel with it. Further columns of the
+    products come with their texts.
     """
-    texts = materialize(pairs.products.withColumn("listing", F.xxhash64("product_id", "product_text")))
-    tallies = pairs.pairs.groupBy("query_id", "product_id", "score").count()
-    listed = texts.select("product_id", "listing", F.col("weight").alias("product_rows"))
-    with_listings = replace(pairs.salting, hot_in_left=None).join(tallies, listed)
+    listing, row_no = F.xxhash64("product_id", "product_text"), F.monotonically_increasing_id()
+    texts = materialize(pairs.products.withColumns({"listing": listing, "listing_no": row_no}))
+    queries, are_few = store_and_weigh(pairs.queries.withColumn("query_no", row_no))
+    listed = texts.select("product_id", "listing", "listing_no", F.col("weight").alias("product_rows"))
+    with_listings = replace(pairs.salting, hot_in_left=None).join(_tallies(pairs), listed)
 
     content = ["listing", "product_id", "query_id", "query", "score"]
     copies = F.expr("count * product_rows * weight AS copies")
-    distinct = materialize(lookup_join(with_listings, pairs.queries, "query_id").select(*content, copies))
+    distinct = lookup_join(with_listings, queries, "query_id").select(*content, "listing_no", "query_no", copies)
+    repeated = repeat_rows(materialize(distinct), "copies", "copy_no")
     lot = F.xxhash64(F.lit(seed), *content, "copy_no").alias("lot")
-    dealt = with_batch_no(repeat_rows(distinct, "copies", "copy_no").select(lot, *content), ["lot"], batch_size)
+    query_columns = ["query_no"] if are_few else ["query_id", "query"]
+    dealt = with_batch_no(repeated.select(lot, "listing_no", *query_columns, "score"), ["lot"], batch_size)
 
-    joined = Salting.measure("listing", dealt).join(dealt.drop("lot"), texts, "product_id")
+    joined = Salting.measure("listing_no", dealt).join(dealt.drop("lot"), texts)
+    if are_few:
+        joined = joined.join(F.broadcast(queries), "query_no")
     further = pairs.products.drop("product_id", "product_text", "weight").columns
     return joined.select("query_id", "product_id", "query", "product_text", "score", "batch_no", *further)
+
+
+def _tallies(pairs: JudgedPairs) -> DataFrame:
+    """Each distinct (product_id, query_id, score) with its ``count``.
+
+    Counting shares the shuffle and the sort of the join on product_id that follows. A hot product would then fill one
+    task, so if there is any, equal rows are counted in a shuffle of their own.
+    """
+    key = ["product_id", "query_id", "score"]
+    if pairs.salting.hot_in_left is not None or pairs.salting.hot_in_right is not None:
+        return pairs.pairs.groupBy(*key).count()
+    equal = Window.partitionBy(*key).orderBy("score")
+    count = F.count("*").over(equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    by_product = pairs.pairs.select(*key).repartition("product_id")
+    counted = by_product.withColumns({"count": count, "place": F.row_number().over(equal)})
+    return counted.where("place = 1").drop("place")

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from shelfscout.bounded import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from shelfscout.operators import ordering
 from shelfscout.operators.batching import shuffled_pair_batches
+from shelfscout.operators.catalog import graded_rows
 from shelfscout.operators.ordering import number_sorted, repeat_rows, running_total, sort_into_slices, with_position
 from shelfscout.operators.pairs import text_pairs
 from shelfscout.operators.ranking import average_precision
 from shelfscout.plans import catalog, inputs
 from shelfscout.workspace import materialize
 from tests.brute_force import graded_texts
-from tests.helpers import assert_same_rows, frame, rows_of, runs_on
+from tests.helpers import assert_same_rows, frame, rows_of, runs_on, shuffled_bytes
 
 
 @pytest.fixture
@@ -102,3 +103,44 @@ def test_the_seed_alone_decides_the_batches(spark, small_tables):
     first = rows_of(shuffled_pair_batches(pairs, seed=1))
     assert rows_of(shuffled_pair_batches(rearranged, seed=1)) == first
     assert rows_of(shuffled_pair_batches(pairs, seed=2)) != first
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{}, {BROADCAST_BYTES_SETTING: 1}, {HOT_KEY_ROWS_SETTING: 3}],
+    ids=["plain", "queries beyond the budget", "hot keys"],
+)
+def test_odd_and_repeated_pairs_are_dealt_by_the_hash_of_their_content(spark, configure, settings):
+    configure(settings | {"spark.sql.autoBroadcastJoinThreshold": -1})
+    listed = [(1, "n", "oak"), (1, "m", "oak"), (1, "pine", None), (2, None, ""), (3, None, None), (None, "n", "elm")]
+    asked = [(1, "desk"), (1, "desk"), (1, "table"), (2, ""), (3, None), (None, "rug")]
+    judged = [*itertools.product([1, 2, 3, 4, None], [1, 2, 3, 4, None], ["Exact", "exact", "Partial", None])]
+    products = frame(spark, "product_id bigint, product_name string, product_description string", listed)
+    queries = frame(spark, "query_id bigint, query string", asked)
+    judgments = frame(spark, "query_id bigint, product_id bigint, label string", judged)
+
+    content = "xxhash64(product_id, product_text), product_id, query_id, query, score"
+    expected = (
+        graded_rows(products, queries, judgments)
+        .dropna(subset=["query", "product_text"])
+        .withColumn("copy", F.expr(f"row_number() OVER (PARTITION BY {content} ORDER BY score) - 1L"))
+        .withColumn("batch_no", F.expr(f"(row_number() OVER (ORDER BY xxhash64(7, {content}, copy)) - 1) DIV 3"))
+        .drop("product_name", "copy")
+    )
+    dealt = rows_of(shuffled_pair_batches(text_pairs(products, queries, judgments), batch_size=3, seed=7))
+    assert len(dealt) == 64 and dealt == rows_of(expected)
+    assert rows_of(shuffled_pair_batches(text_pairs(products, queries, judgments.where("query_id = 4")))) == []
+
+
+def test_the_texts_of_few_queries_are_not_shuffled_with_every_pair(spark):
+    products = spark.range(50).selectExpr("id product_id", "'name' product_name", "string(id) product_description")
+    judgments = spark.range(20_000).selectExpr("id % 400 query_id", "id DIV 400 product_id", "'Exact' label")
+
+    def shuffled_with(words: int) -> int:
+        text = f"array_join(transform(sequence(1, {words}), word -> md5(concat(id, '/', word))), ' ') query"
+        pairs = text_pairs(products, spark.range(400).selectExpr("id query_id", text), judgments)
+        before = shuffled_bytes(spark)
+        assert len(rows_of(shuffled_pair_batches(pairs))) == 20_000
+        return shuffled_bytes(spark) - before
+
+    assert shuffled_with(words=10) < 1.5 * shuffled_with(words=1)
