@@ -88,7 +88,7 @@ class ProductSearch:
         return changed
 
     def copy_to(self, spark: SparkSession, folder: str) -> ProductSearch:
-        """The same model in another folder, where it can change without affecting this one. Nothing is encoded."""
+        """The same model in another folder, where it can change without affecting this one. Index files are shared."""
         copy = self.start(spark, self.encoder, folder, self.index.variant)
         copy.index.copy_from(self.index)
         if self.has_current_cells:

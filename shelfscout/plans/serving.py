@@ -28,7 +28,9 @@ def production_model_update(spark: SparkSession, data_dir: str, output_dir: str
     """Release the listing updates on top of whatever encoder is in production; returns every version's documents."""
     releases, documents = Releases(spark, output_folder(spark, output_dir)), inputs.documents(spark, data_dir)
     for encoder in inputs.token_encoders(spark, data_dir).values():
-        releases.release(documents, encoder)
+        released = releases.release(documents, encoder)
+        # The next encoder takes the documents as stored, which saves picking them from the products again.
+        documents = releases.load(released.version).index.read().select(*documents.columns)
     releases.update_production(load_table(spark, data_dir, "product_updates"))
     contents = (
         releases.load(each.version)

@@ -7,7 +7,8 @@ Its home folder can be used again and again:
     metrics/            the figures of every run
     registry/<model>/   the versions of each model, and which is in production
 
-A version is written in full before it is promoted, so a failure at any point leaves production as it was.
+A version is complete before it is promoted, so a failure at any point leaves production as it was. One that an
+update made shares index files with the versions before it, and needs their folders.
 """
 
 from __future__ import annotations

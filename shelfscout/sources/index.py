@@ -101,17 +101,20 @@ class VectorIndex:
         """Replace this variant by ``rows``, which hold each product_id once."""
         return self.create_from([self.segments.write(rows)], encoder)
 
-    def create_from(self, segments: Sequence[Segment], encoder: dict) -> Snapshot:
-        """Replace this variant by segments that are already written."""
-        if total_rows(segments) == 0:
+    def create_from(self, segments: Sequence[Segment], encoder: dict, changes: Sequence[Segment] = ()) -> Snapshot:
+        """Replace this variant by segments that are already written, and any ``changes`` to them."""
+        if total_rows([*segments, *changes]) == 0:
             raise EmptyBuildError(f"No documents to build variant '{self.variant}' of {self.path} from.")
         number = self._snapshots.last_number()
-        return self._publish(Snapshot(number, segments, encoder=encoder, content=number + 1))
+        return self._publish(Snapshot(number, segments, changes, encoder, content=number + 1))
 
     def copy_from(self, other: VectorIndex) -> Snapshot:
-        """Replace this variant by what ``other`` holds now, withdrawals included."""
-        snapshot = other.snapshot()
-        return self.create(other._current_rows(snapshot), snapshot.encoder)
+        """Replace this variant by what ``other`` holds now, withdrawals included.
+
+        Its files are shared, so they must stay. None is ever rewritten, so neither index sees the other's changes.
+        """
+        snapshot, share = other.snapshot(), other.segments.share
+        return self.create_from(share(snapshot.documents), snapshot.encoder, share(snapshot.changes))
 
     def add_documents(self, rows: DataFrame, encoder: dict) -> int:
         """Add rows of products that the index has never held; returns their number."""

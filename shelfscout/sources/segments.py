@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
-from typing import TypedDict
+from functools import reduce
+from typing import NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfscout.bounded import local_frame
+from shelfscout.sources import files
 from shelfscout.workspace import new_id
 
 ROWS_PER_FILE = 500_000
 
 
 class Segment(TypedDict):
+    """Only a segment that is shared with another ``SegmentFolder`` names the ``folder`` in which it lies."""
+
     name: str
     rows: int
+    folder: NotRequired[str]
 
 
 class SegmentFolder:
@@ -39,7 +45,7 @@ class SegmentFolder:
         ]
         name, written = new_id(), Observation()
         rows = frame.selectExpr(*columns).observe(written, F.expr("count(1) AS rows"))
-        rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(self._path(name))
+        rows.write.option("maxRecordsPerFile", self._rows_per_file).parquet(_path(self._folder, name))
         return Segment(name=name, rows=written.get["rows"])
 
     def read(self, segments: Sequence[Segment]) -> DataFrame:
@@ -47,12 +53,22 @@ class SegmentFolder:
         schema = f"{self._schema}, segment string"
         if not segments:
             return local_frame(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", self._folder)
-        return reader.parquet(*(self._path(segment["name"]) for segment in segments))
+        paths = defaultdict(list)
+        for segment in segments:
+            folder = segment.get("folder", self._folder)
+            paths[folder].append(_path(folder, segment["name"]))
+        scans = (self._spark.read.schema(schema).option("basePath", folder).parquet(*paths[folder]) for folder in paths)
+        return reduce(DataFrame.union, scans)
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/segment={name}"
+    def share(self, segments: Sequence[Segment]) -> list[Segment]:
+        """``segments`` as any other folder can read them, where they lie."""
+        folder = files.absolute(self._spark, self._folder)
+        return [{"folder": folder} | segment for segment in segments]
 
 
 def total_rows(segments: Sequence[Segment]) -> int:
     return sum(segment["rows"] for segment in segments)
+
+
+def _path(folder: str, name: str) -> str:
+    return f"{folder}/segment={name}"

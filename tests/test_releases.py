@@ -16,10 +16,11 @@ from shelfscout.operators.indexing import compact_index, merge_updates
 from shelfscout.plans import serving
 from shelfscout.plans.indexing_sql import INDEX_UPSERT
 from shelfscout.releases import Releases
+from shelfscout.sources.index import EmptyBuildError, VectorIndex
 from tests import brute_force
 from tests.brute_force import Vectors, checked_recall, kth_distances, squared_distances
 from tests.helpers import frame, rows_of, run_sql, runs_on
-from tests.test_index import updates
+from tests.test_index import texts_in, updates
 
 DOCUMENTS = "product_id bigint, product_name string, product_text string"
 
@@ -60,6 +61,45 @@ def test_an_update_reaches_both_indexes_of_a_new_version_and_a_rollback_undoes_i
     assert best_hits(spark, releases.load(), "lamp", "table", "vase", mode=APPROXIMATE) == [("lamp", 1), ("table", 0)]
 
 
+def test_an_update_writes_only_the_changed_products_into_the_new_version(spark, releases):
+    releases.update_production(updates(spark, (1, 0, 1, "glass vase")))
+    old, new = releases.load(1).index, releases.load(2).index
+    written = set(new.stored_rows().inputFiles()) - set(old.stored_rows().inputFiles())
+    assert rows_of(spark.read.parquet(*written).select("product_id")) == [(0,)]
+    assert texts_in(new) == [(0, "glass vase"), *texts_in(old)[1:]]
+
+
+def test_versions_keep_their_own_documents_through_odd_updates_and_compactions(spark, releases):
+    original = texts_in(releases.load().index)
+    releases.update_production(updates(spark, (1, 0, 5, ""), (1, 0, 5, ""), (2, 1, 5, None), (3, None, 5, "no id")))
+    releases.update_production(updates(spark))
+    releases.update_production(updates(spark, (4, 1, 2, "older than the withdrawal"), (5, 0, 6, "glass vase")))
+    releases.load(1).update(updates(spark, (6, 9, 1, None)))
+    second, last = [(0, ""), *original[2:]], [(0, "glass vase"), *original[2:]]
+    indexes = [releases.load(version).index for version in (1, 2, 3, 4)]
+    assert [texts_in(index) for index in indexes] == [original[:-1], second, second, last]
+    for index in indexes[1::2]:
+        compact_index(index)
+    assert [texts_in(index) for index in indexes] == [original[:-1], second, second, last]
+
+
+def test_an_empty_index_is_not_copied(spark, releases, tmp_path):
+    with pytest.raises(EmptyBuildError):
+        releases.load().index.copy_from(VectorIndex(spark, f"{tmp_path}/empty"))
+
+
+def test_the_documents_of_both_encoders_are_picked_from_the_products_once(spark, awkward_tables, monkeypatch):
+    release, reads_products = Releases.release, []
+
+    def watched(self, documents, encoder):
+        reads_products.append(any("products.parquet" in path for path in documents.inputFiles()))
+        return release(self, documents, encoder)
+
+    monkeypatch.setattr(Releases, "release", watched)
+    serving.production_model_update(spark, awkward_tables)
+    assert reads_products == [True, False]
+
+
 def test_cells_that_missed_an_update_are_not_searched(spark, releases):
     model = releases.load()
     model.build_cells()
